@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     split is then dealt out over all cores; a larger one is read as it lies.
     """
     path = f"{folder}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = read_batch(spark, path, name)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         split_bytes = sizing.byte_setting(spark, "spark.sql.files.maxPartitionBytes")
@@ -48,6 +48,11 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return table
 
 
+def read_batch(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files that have the columns of table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land under ``path`` and have the columns of table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)

@@ -28,7 +28,7 @@ class WindowedSimilarityJoin(StreamJob):
         "matches": "r_id bigint, s_id bigint, sim double, matched_at timestamp",
     }
 
-    def __init__(self, spark: SparkSession, root: str, threshold: float, window: timedelta = timedelta(hours=48)):
+    def __init__(self, spark: SparkSession, root: str, threshold: float = 0.5, window: timedelta = timedelta(hours=48)):
         pruning_bound(threshold)
         super().__init__(spark, root, threshold=threshold, window=window.total_seconds())
         self.threshold = threshold
