@@ -39,7 +39,7 @@ def test_simple_paths(spark, any_size, k):
 
 
 def test_cycles_of_several_lengths(spark, any_size):
-    found = cycles.CycleSearch(structure.simple_edges(frame(spark, DENSE, EDGES))).cycles([2, 3, 4, 7])
+    found = cycles.CycleSearch(frame(spark, DENSE, EDGES)).cycles([2, 3, 4, 7])
     assert rows(found.select(cycles.from_smallest("cycle"))) == [(c,) for c in brute_force.cycles(DENSE, 2, 3, 4, 7)]
 
 

@@ -1,6 +1,5 @@
 """Set operators against brute force."""
 
-import random
 from collections import Counter
 from itertools import combinations, permutations
 from math import log10

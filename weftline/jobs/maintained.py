@@ -66,6 +66,6 @@ def not_superseded(rows: DataFrame | Snapshot, changes: Snapshot, keys: Sequence
     """The rows whose key has no entry in ``changes`` with a later ``version`` than their own."""
     if not changes.n_rows:
         return as_frame(rows)
-    latest = changes.view(lambda frame: frame.groupBy(*keys).agg(F.max("version").alias("changed_in")))
+    latest = changes.grouped(list(keys), changed_in=F.max("version"))
     current = lookup(rows, latest, keys, "left").where("changed_in IS NULL OR changed_in <= version")
     return current.select(as_frame(rows).columns)

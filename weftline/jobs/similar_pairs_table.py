@@ -59,7 +59,7 @@ class SimilarPairsTable(MaintainedTables):
         if name == "records":
             return not_superseded(rows, replaced, _RECORD)
         for side, end in ((LEFT, "r_id"), (RIGHT, "s_id")):
-            rows = not_superseded(rows, replaced.where(F.col("side") == side).pick(**{end: "id"}, version="version"), [end])
+            rows = not_superseded(rows, replaced.where(F.col("side") == side).select(**{end: "id"}, version="version"), [end])
         return rows
 
     def _changes(self, offered: DataFrame, version: Version) -> DataFrame:

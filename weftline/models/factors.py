@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weftline.functions import vectors
 from weftline.operators.ratings.history import HIGHEST_STARS, LOWEST_STARS, within_scale
-from weftline.plans.joins import lookup
+from weftline.plans.joins import RepeatedLookup, lookup
 from weftline.plans.snapshots import Snapshot, advance, snapshot
 from weftline.sources.store import TableStore, publish
 
@@ -47,14 +47,15 @@ class FactorModel:
         solution = vectors.solve_symmetric(*sums, rank + 1).alias("vector")
 
         def solved(rated: DataFrame, key: str) -> DataFrame:
-            return rated.groupBy(key).agg(F.count("*").alias("n_ratings"), solution)
+            return rated.groupBy(key).agg(solution)
 
         start = F.array_prepend(vectors.random_vector("item_id", rank, scale=0.5), 0.0)
-        users = snapshot(solved(stored.frame.withColumn("vector", start), "user_id"))
-        items = snapshot(solved(lookup(stored, users, "user_id", load="n_ratings"), "item_id"))
-        for _ in range(1, iterations):
-            users = advance(users, solved(lookup(stored, items, "item_id", load="n_ratings"), "user_id"))
-            items = advance(items, solved(lookup(stored, users, "user_id", load="n_ratings"), "item_id"))
+        with RepeatedLookup(stored, "user_id") as by_user, RepeatedLookup(stored, "item_id") as by_item:
+            users = snapshot(solved(stored.frame.withColumn("vector", start), "user_id"))
+            items = snapshot(solved(by_user.join(users), "item_id"))
+            for _ in range(1, iterations):
+                users = advance(users, solved(by_item.join(items), "user_id"))
+                items = advance(items, solved(by_user.join(users), "item_id"))
         return cls(users, items, mean, rank)
 
     def save(self, path: str) -> None:
@@ -72,8 +73,8 @@ class FactorModel:
 
         An unknown user or item counts as average, so the prediction rests on the other's bias.
         """
-        known = lookup(wanted, self.users.pick(user_id="user_id", tastes="vector"), "user_id", "left")
-        known = lookup(known, self.items.pick(item_id="item_id", traits="vector"), "item_id", "left")
+        known = lookup(wanted, self.users.select("user_id", tastes="vector"), "user_id", "left")
+        known = lookup(known, self.items.select("item_id", traits="vector"), "item_id", "left")
         terms = ["tastes[0]", "traits[0]", *(f"tastes[{i}] * traits[{i}]" for i in range(1, self.rank + 1))]
         estimate = F.expr(" + ".join(f"coalesce({term}, 0)" for term in terms)) + self.mean
         is_cold = F.col("tastes").isNull() | F.col("traits").isNull()

@@ -59,17 +59,17 @@ def _candidates(edges: DataFrame, k: int) -> DataFrame:
     )
     by_popularity = [F.desc("fans"), "dst"]
     neighbours = lookup(ties, vertices, "dst", load="degree").drop("degree")
-    neighbours = lookup(neighbours, vertices.pick(src="dst", degree="degree"), "src", load="degree")
+    neighbours = lookup(neighbours, vertices.select("degree", src="dst"), "src", load="degree")
     lists = snapshot(with_place(neighbours, ["src"], by_popularity))
     chart = with_place(vertices.frame.select("dst", "fans"), [], by_popularity)
 
     answers = lists.frame.where(F.col("tie") == _INCOMING).withColumn("rule", F.lit(_ANSWER))
-    readers = first_places(vertices.pick(src="dst", n="n_needed").frame, F.col("n"))
+    readers = first_places(vertices.select(src="dst", n="n_needed").frame, F.col("n"))
     popular = lookup(readers, chart, "place").withColumn("rule", F.expr(f"{_POPULAR} + int(log2(place + 1))"))
-    visits = lists.pick(middle="src", src="dst", first_tie="tie", degree="degree", n="n_needed").frame
+    visits = lists.select("degree", middle="src", src="dst", first_tie="tie", n="n_needed").frame
     shared = lookup(
         first_places(visits, F.least("n", "degree")),
-        lists.pick(middle="src", place="place", dst="dst", fans="fans"),
+        lists.select("place", "dst", "fans", middle="src"),
         ["middle", "place"],
     ).withColumn("rule", F.expr(f"{_SHARED} * first_tie + int(log2(degree))"))
     columns = ["src", "dst", "rule", "fans"]

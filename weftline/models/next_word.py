@@ -44,8 +44,8 @@ class NextWordModel:
             .groupBy(by, context_before(2).alias("two_words"), context_before(1).alias("one_word"), "word")
             .agg(F.count("*").alias("n"))
         )
-        cases = lookup(cases, self.predictions.pick(two_words="context", first="predicted"), "two_words", "left")
-        cases = lookup(cases, self.predictions.pick(one_word="context", second="predicted"), "one_word", "left")
+        cases = lookup(cases, self.predictions.select(two_words="context", first="predicted"), "two_words", "left")
+        cases = lookup(cases, self.predictions.select(one_word="context", second="predicted"), "one_word", "left")
         predicted, n = F.coalesce("first", "second"), F.col("n")
         totals = cases.groupBy(by).agg(
             F.sum(n).alias("n_cases"),

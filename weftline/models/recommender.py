@@ -19,14 +19,14 @@ LIKED_STARS = 4
 _STRENGTH = 1_000_000
 
 
-def item_links(histories: DataFrame) -> DataFrame:
+def item_links(histories: DataFrame | Snapshot) -> DataFrame:
     """``item_id, other_id, strength`` from whole users' current ratings.
 
     Each rating has a ``sign``: 1 in a history to be added, and -1 in one to be taken back.
     """
     owner = ["user_id", "sign"]
-    rows = histories.select(*owner, "item_id", "stars", "rated_at")
-    activity = rows.groupBy(owner).agg(F.count("*").alias("n_rated"))
+    rows = as_snapshot(histories).select(*owner, "item_id", "stars", "rated_at")
+    activity = rows.grouped(owner, n_rated=F.count("*"))
     placed = lookup(with_place(rows, owner, ["rated_at", "item_id"]), activity, owner, load="n_rated")
     history = snapshot(placed.withColumn("stretch", quotient(F.col("place"), WINDOW)))
     liked = history.where(F.col("stars") >= LIKED_STARS).select(
@@ -49,7 +49,7 @@ def item_totals(histories: DataFrame) -> DataFrame:
 
 
 def recommend(
-    ratings: DataFrame | Snapshot, links: DataFrame, totals: DataFrame, k: int = 10, n_related: int = 50
+    ratings: Snapshot, links: DataFrame, totals: Snapshot, k: int = 10, n_related: int = 50
 ) -> DataFrame:
     """``user_id, rank, item_id, score``: ``k`` unrated items for each user in ``ratings``.
 
@@ -57,16 +57,16 @@ def recommend(
     the root of the other item's likes, or best-sellers would win every list. The most liked items fill
     any places that are left, with scores of 0 or less.
     """
-    rated = as_snapshot(ratings).select("user_id", "item_id")
+    rated = ratings.select("user_id", "item_id")
     items = snapshot(with_place(totals, [], [F.desc("n_likes"), F.desc("n_ratings"), "item_id"]))
     weighed = lookup(links, items.select("item_id", "n_ratings"), "item_id", load="n_ratings")
-    weighed = lookup(weighed, items.pick(other_id="item_id", n_likes="n_likes"), "other_id", load="n_likes")
+    weighed = lookup(weighed, items.select("n_likes", other_id="item_id"), "other_id", load="n_likes")
     vote = F.col("strength") / _STRENGTH / (F.col("n_ratings") + 1) / F.sqrt(F.col("n_likes") + 1)
     votes = weighed.select("item_id", "other_id", vote.alias("vote"))
     related = top_k(votes, ["item_id"], [F.desc("vote"), "other_id"], n_related).drop("rank")
 
     activity = rated.frame.groupBy("user_id").count()
-    popular = lookup(first_places(activity, F.col("count") + k), items.pick(place="place", other_id="item_id"), "place")
+    popular = lookup(first_places(activity, F.col("count") + k), items.select("place", other_id="item_id"), "place")
     own = rated.frame.select("user_id", F.col("item_id").alias("other_id"), F.lit(True).alias("is_rated"))
     scores = (
         pair_join(rated, related, "item_id")
@@ -80,7 +80,7 @@ def recommend(
     return best.select("user_id", "rank", F.col("other_id").alias("item_id"), "score")
 
 
-def top_recommendations(ratings: DataFrame, k: int = 10) -> DataFrame:
+def top_recommendations(ratings: DataFrame | Snapshot, k: int = 10) -> DataFrame:
     """Learn the links from ``ratings`` and recommend to all of their users."""
-    histories = ratings.withColumn("sign", F.lit(1))
-    return recommend(ratings, item_links(histories), item_totals(histories), k)
+    histories = as_snapshot(ratings).select("*", F.lit(1).alias("sign"))
+    return recommend(histories, item_links(histories), histories.summary(item_totals), k)

@@ -1,15 +1,11 @@
-"""PageRank, on plain graphs and on any table of transition probabilities."""
-
-from functools import reduce
+"""PageRank, on plain and on weighted graphs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.structure import both_ways
-from weftline.plans.joins import hot_keys, lookup, salted_join
-from weftline.plans.snapshots import Snapshot, snapshot
-
-_STEPS_PER_JOB = 5
+from weftline.plans.joins import RepeatedLookup
+from weftline.plans.snapshots import advance, snapshot
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -21,56 +17,25 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 def weighted_pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``vertex_id, score`` for a walk that leaves each vertex in proportion to the edges' ``weight``.
 
-    Teleports and dead ends add the same amount to every vertex. The scores are therefore a mixture of
-    the uniform start after 0, 1, 2, ... plain steps, and only the mixing weights depend on global
-    sums. Those are worked out at the end, so several steps can run in one job and share one shuffle
-    of the edges.
+    A score is what flows in along the edges plus a ``base`` that teleports and dead ends give to all
+    vertices alike. The base follows from a sum taken while the inflow is written, so an iteration is
+    a single job.
     """
     stored = snapshot(edges.select("src", "dst", "weight"))
-    leaves = F.col("is_forward") & (F.col("weight") > 0)
-    vertices = snapshot(
-        both_ways(stored.frame)
-        .groupBy("src")
-        .agg(F.count_if(leaves).alias("n_out"), F.sum(F.when(leaves, F.col("weight"))).alias("total"))
-    )
-    shares = lookup(stored.where("weight > 0"), vertices, "src", load="n_out")
-    transitions = snapshot(shares.select("src", "dst", (damping * F.col("weight") / F.col("total")).alias("share")))
-
-    walks, totals = _walk(transitions, vertices, iterations)
-    mixture = F.array(*map(F.lit, _mixing_weights(totals)))
-    return walks.groupBy(F.col("src").alias("vertex_id")).agg(F.sum(mixture[F.col("step")] * F.col("mass")).alias("score"))
-
-
-def _walk(transitions: Snapshot, vertices: Snapshot, n_steps: int) -> tuple[DataFrame, list[float]]:
-    """``src, mass, step`` for a unit of mass put on every vertex, and the total left after each step."""
-    moves = transitions.frame.dropna()
-    hot = None if vertices.is_small else hot_keys(vertices.frame, "src", F.col("n_out"))
-
-    def stepped(masses: DataFrame) -> DataFrame:
-        # There is at most one mass per vertex, so the size of ``vertices`` bounds the broadcast.
-        joined = salted_join(moves, masses, "src", hot) if hot else moves.join(F.broadcast(masses), "src")
-        return joined.groupBy("dst").agg(F.expr("sum(share * mass)")).toDF("src", "mass")
-
-    masses = vertices.frame.select("src", F.lit(1.0).alias("mass"))
-    walks, totals = [masses.withColumn("step", F.lit(0))], [float(vertices.n_rows)]
-    for first in range(1, n_steps + 1, _STEPS_PER_JOB):
-        steps = range(first, min(first + _STEPS_PER_JOB, n_steps + 1))
-        levels = []
-        for step in steps:
-            masses = stepped(masses)
-            levels.append(masses.withColumn("step", F.lit(step)))
-        sums = {f"step_{step}": F.expr(f"sum(if(step = {step}, mass, 0))") for step in steps}
-        stored = snapshot(reduce(DataFrame.union, levels), **sums)
-        totals.extend(stored.metrics[name] or 0.0 for name in sums)
-        walks.append(stored.frame)
-        masses = stored.frame.where(F.col("step") == steps[-1]).drop("step")
-    return reduce(DataFrame.union, walks), totals
-
-
-def _mixing_weights(totals: list[float]) -> list[float]:
-    """The weight of each step's masses. Every update ages them by a step and tops the sum up to 1."""
-    weights: list[float] = []
-    for _ in totals:
-        kept = sum(weight * total for weight, total in zip(weights, totals[1:]))
-        weights.insert(0, (1 - kept) / max(totals[0], 1))
-    return weights
+    out_weight = F.expr("nullif(sum(if(is_forward, weight, 0)), 0) AS out_weight")
+    state = snapshot(both_ways(stored.frame).groupBy("src").agg(out_weight, F.lit(0.0).alias("inflow")))
+    n_vertices = max(state.n_rows, 1)
+    base = 1 / n_vertices
+    with RepeatedLookup(stored.where("weight > 0"), "src") as links:
+        for _ in range(iterations):
+            rates = state.select("src", ((F.col("inflow") + base) / F.col("out_weight")).alias("rate"))
+            flows = links.join(rates).selectExpr("dst", "NULL", "rate * weight")
+            updated = (
+                state.frame.selectExpr("src", "out_weight", "0D AS flow")
+                .union(flows)
+                .groupBy("src")
+                .agg(F.max("out_weight").alias("out_weight"), (F.sum("flow") * damping).alias("inflow"))
+            )
+            state = advance(state, updated, total_inflow=F.zeroifnull(F.sum("inflow")))
+            base = (1 - state.metrics["total_inflow"]) / n_vertices
+    return state.frame.select("src", F.col("inflow") + base).toDF("vertex_id", "score")

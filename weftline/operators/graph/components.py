@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weftline.functions import kernels
 from weftline.operators.graph.structure import both_ways, graph_vertices, simple_edges
 from weftline.plans import sizing
-from weftline.plans.joins import deal, lookup
+from weftline.plans.joins import RepeatedLookup, deal, lookup, restrict
 from weftline.plans.snapshots import Snapshot, advance, as_frame, as_snapshot, snapshot
 
 _SMALLEST_LONG = -(2**63)
@@ -31,99 +31,107 @@ def component_labels(edges: DataFrame | Snapshot) -> DataFrame:
     n_tasks = sizing.tasks_for(spark, 2 * edges.n_rows)
     generations = []
     while True:
-        dealt = deal(edges.select("src", "dst").union(edges.pick(src="dst", dst="src")), "src", n_tasks)
+        dealt = deal(edges.select("src", "dst").union(edges.select(src="dst", dst="src")), "src", n_tasks)
         local = dealt.groupBy("task").applyInPandas(kernels.link_to_smallest, "vertex bigint, root bigint")
         # A vertex has at most one root per task, which bounds the list.
         rooted = snapshot(
             local.groupBy("vertex").agg(F.collect_set("root").alias("roots"), F.min("root").alias("parent")),
             n_ties=F.count_if(F.size("roots") > 1),
         )
-        generations.append(rooted.select("vertex", "parent"))
+        generations.append(rooted.select("vertex", label="parent"))
         if not rooted.metrics["n_ties"]:
             break
         edges = snapshot(simple_edges(rooted.frame.select(F.explode("roots"), "parent").toDF("src", "dst")))
         n_tasks = -(-2 * edges.n_rows // sizing.task_rows(spark))
 
-    labels = generations.pop().pick(parent="vertex", label="parent")
+    labels = generations.pop()
     while generations:
-        inherited = lookup(generations.pop(), labels, "parent", "left")
-        labels = inherited.select("vertex", F.coalesce("label", "parent")).toDF("parent", "label")
-    return as_frame(labels).toDF("vertex", "label")
+        labels = _relabelled(generations.pop(), "label", as_snapshot(labels))
+    return as_frame(labels).select("vertex", "label")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """``vertex_id, component_id, component_size`` for groups whose vertices all reach one another.
 
-    Each pass finds for every vertex the leading ``ancestor`` that reaches it and the leading
-    ``descendant`` that it reaches. Where the two agree, the vertex is in that leader's component. No
-    component spans different pairs of leaders, so the rest falls into independent pieces. Those that
-    fit a task are finished there, and the others take another pass.
+    A pass finds for every vertex the leading ``ancestor`` that reaches it and the leading
+    ``descendant`` that it reaches. Where the two agree, the vertex is in that leader's component. The
+    first pass is cut short and only merges such vertices, which removes the bulk of a giant component.
+    After a complete pass no component spans different pairs of leaders, so the rest falls into
+    independent pieces. Those that fit a task are finished there, and the others take another pass.
 
     The passes work on hashed ids, whose order is unrelated to the graph's shape. XXH64 maps different
     64-bit numbers to different hashes.
     """
-    spark = edges.sparkSession
-    remaining = snapshot(simple_edges(edges).select(F.xxhash64("src"), F.xxhash64("dst")).toDF("src", "dst"))
-    found = [graph_vertices(edges).withColumn("vertex", F.xxhash64("vertex_id"))]
-    is_settled = F.col("ancestor") == F.col("descendant")
-    while True:
-        leaders = _leaders(remaining)
-        found.append(leaders.where(is_settled).pick(vertex="vertex", label="ancestor").frame)
-        pieces = snapshot(_edges_within_pieces(remaining, leaders.where(~is_settled)))
-        oversized = snapshot(pieces.frame.groupBy("piece").count().where(F.col("count") > sizing.task_rows(spark)))
-        task = F.pmod("piece", F.lit(sizing.tasks_for(spark, pieces.n_rows)))
-        by_task = lookup(pieces, oversized, "piece", "anti", load="count").groupBy(task)
-        found.append(by_task.applyInPandas(kernels.label_strong_components, "vertex bigint, label bigint"))
-        if not oversized.n_rows:
-            break
-        remaining = snapshot(lookup(pieces, oversized, "piece", "semi", load="count").drop("piece"))
+    hashed = snapshot(simple_edges(edges).select(F.xxhash64("src"), F.xxhash64("dst")).toDF("src", "dst"))
+    merged = _leaders(hashed, quiet_share=0.05).where("ancestor = descendant").select("vertex", label="ancestor")
+    contracted = simple_edges(_relabelled(_relabelled(hashed, "src", merged), "dst", merged))
+    remaining_labels = _labels_of_pieces(snapshot(contracted.withColumn("piece", F.lit(0))))
 
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
-    labels = merged.groupBy("vertex").agg(F.max("vertex_id"), F.coalesce(F.max("label"), "vertex"))
-    return _with_sizes(labels.drop("vertex").toDF("vertex", "label"))
+    vertices = graph_vertices(edges).select("vertex_id", F.xxhash64("vertex_id")).toDF("vertex", "label")
+    return _with_sizes(_relabelled(_relabelled(vertices, "label", merged), "label", snapshot(remaining_labels)))
 
 
 def _with_sizes(labels: DataFrame) -> DataFrame:
     members = snapshot(labels)
-    components = members.frame.groupBy("label").agg(F.min("vertex").alias("smallest"), F.count("*").alias("size"))
+    components = members.grouped("label", smallest=F.min("vertex"), size=F.count("*"))
     described = lookup(members, components, "label", load="size").select("vertex", "smallest", "size")
     return described.toDF("vertex_id", "component_id", "component_size")
 
 
-def _leaders(edges: Snapshot) -> Snapshot:
+def _relabelled(rows: DataFrame | Snapshot, column: str, labels: Snapshot) -> DataFrame:
+    """Replace the vertex in ``column`` with its label, if ``labels`` has one for it."""
+    found = lookup(rows, labels.select(**{column: "vertex", "_new": "label"}), column, "left")
+    return found.withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+
+def _labels_of_pieces(pieces: Snapshot) -> DataFrame:
+    """``vertex, label`` for edges with a ``piece``. A vertex that is left out is a component by itself."""
+    spark = pieces.frame.sparkSession
+    found = []
+    while True:
+        oversized = snapshot(pieces.frame.groupBy("piece").count().where(F.col("count") > sizing.task_rows(spark)))
+        task = F.pmod("piece", F.lit(sizing.tasks_for(spark, pieces.n_rows)))
+        by_task = lookup(pieces, oversized, "piece", "anti", load="count").groupBy(task)
+        found.append(by_task.applyInPandas(kernels.label_strong_components, "vertex bigint, label bigint"))
+        if not oversized.n_rows:
+            return reduce(DataFrame.union, found)
+        edges = restrict(pieces, oversized, "piece").select("src", "dst")
+        leaders = _leaders(edges)
+        found.append(leaders.frame.where("ancestor = descendant").select("vertex", "ancestor"))
+        pieces = snapshot(_edges_within_pieces(edges, leaders.where("ancestor != descendant")))
+
+
+def _leaders(edges: Snapshot, quiet_share: float = 0.0) -> Snapshot:
     """``vertex, ancestor, descendant``: the vertices of lowest ticket up and down stream of each vertex.
 
     A ticket is the id XOR a mask, chosen so that the busiest vertex leads: it is the likeliest member
     of a giant component. Besides hearing from its neighbours, a vertex hears from its current leader,
-    which shortens long chains geometrically.
+    which shortens long chains geometrically. The search ends when no more than ``quiet_share`` of the
+    answers still change.
     """
-    arcs = edges.select("*", F.lit(True).alias("is_forward")).union(
-        edges.pick(src="dst", dst="src").select("*", F.lit(False).alias("is_forward"))
-    )
     traffic = F.count_if("is_forward").cast("double") * F.count_if(~F.col("is_forward"))
-    busiest = both_ways(edges.frame).groupBy("src").agg(traffic.alias("n")).orderBy(F.desc("n"), "src").first()
-    mask = (busiest.src if busiest else 0) ^ _SMALLEST_LONG
-    leader = F.col("ticket").bitwiseXOR(mask)
-
-    state = snapshot(
-        graph_vertices(edges.frame).select(
-            F.col("vertex_id").alias("dst"),
-            F.explode(F.array(F.lit(True), F.lit(False))).alias("is_forward"),
-            F.col("vertex_id").bitwiseXOR(mask).alias("ticket"),
-        )
+    vertices = snapshot(
+        both_ways(edges.frame).groupBy("src").agg(traffic.alias("traffic")),
+        busiest=F.zeroifnull(F.max_by("src", F.struct("traffic", "src"))),
     )
-    news = state
-    while news.n_rows:
-        listeners = arcs.union(state.select(leader.alias("src"), "dst", "is_forward"))
-        heard = lookup(listeners, news.pick(src="dst", is_forward="is_forward", offer="ticket"), ["src", "is_forward"])
-        updated = (
-            state.frame.unionByName(heard, allowMissingColumns=True)
-            .groupBy("dst", "is_forward")
-            .agg(F.least(F.min("offer"), F.min("ticket")), F.min("offer") < F.min("ticket"))
-            .toDF("dst", "is_forward", "ticket", "has_changed")
-        )
-        state = advance(state, updated, n_changed=F.count_if("has_changed"))
-        news = state.counted("has_changed", state.metrics["n_changed"])
+    mask = vertices.metrics["busiest"] ^ _SMALLEST_LONG
+    leader = F.col("ticket").bitwiseXOR(mask)
+    forward, backward = (F.lit(way).alias("is_forward") for way in (True, False))
+    own = vertices.select(F.col("src").bitwiseXOR(mask).alias("ticket"), dst="src")
+    state = news = own.select("*", forward).union(own.select("*", backward))
+
+    arcs = edges.select("*", forward).union(edges.select(backward, src="dst", dst="src"))
+    with RepeatedLookup(arcs, ["src", "is_forward"]) as neighbours:
+        while news.n_rows > quiet_share * state.n_rows:
+            offers = news.select("is_forward", src="dst", offer="ticket")
+            followers = lookup(state.select(leader.alias("src"), "dst", "is_forward"), offers, ["src", "is_forward"])
+            updated = (
+                state.frame.unionByName(neighbours.join(offers).unionByName(followers), allowMissingColumns=True)
+                .groupBy("dst", "is_forward")
+                .agg(F.expr("least(min(offer), min(ticket)) AS ticket"), F.expr("min(offer) < min(ticket) AS is_news"))
+            )
+            state = advance(state, updated, n_news=F.count_if("is_news"))
+            news = state.where("is_news", n_rows=state.metrics["n_news"])
 
     return snapshot(
         state.frame.groupBy(F.col("dst").alias("vertex")).agg(
@@ -136,5 +144,5 @@ def _leaders(edges: Snapshot) -> Snapshot:
 def _edges_within_pieces(edges: Snapshot, leaders: Snapshot) -> DataFrame:
     """The edges whose ends have the same two leaders. Pieces whose hashes collide merely stay together."""
     pieces = leaders.select("vertex", F.xxhash64("ancestor", "descendant").alias("piece"))
-    from_piece = lookup(edges, pieces.pick(src="vertex", piece="piece"), "src")
-    return lookup(from_piece, pieces.pick(dst="vertex", piece="piece"), ["dst", "piece"], "semi")
+    from_piece = lookup(edges, pieces.select("piece", src="vertex"), "src")
+    return lookup(from_piece, pieces.select("piece", dst="vertex"), ["dst", "piece"], "semi")

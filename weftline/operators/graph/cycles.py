@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from weftline.functions.arrays import elements
 from weftline.operators.graph.components import component_labels
-from weftline.operators.graph.structure import both_ways, outranks, simple_edges
+from weftline.operators.graph.structure import both_ways, outranks
 from weftline.plans.joins import lookup, pair_join
-from weftline.plans.snapshots import Snapshot, as_snapshot, snapshot
+from weftline.plans.snapshots import Snapshot, snapshot
 
 
 def check_length(k: int) -> None:
@@ -26,24 +26,25 @@ def check_length(k: int) -> None:
 
 
 class CycleSearch:
-    """A graph prepared for searching, from distinct ``edges`` without self-loops.
+    """A graph prepared for searching.
 
-    Any further columns of the edges are carried along; a cycle gets the greatest value on its edges.
+    The ``carried`` columns of the edges are taken along; a cycle gets the greatest value on its edges.
     """
 
-    def __init__(self, edges: DataFrame | Snapshot):
-        edges = as_snapshot(edges)
-        self._carried = [name for name in edges.frame.columns if name not in ("src", "dst")]
-        ends = both_ways(edges.frame).groupBy("src")
-        counted = ends.agg(F.count("*").alias("degree"), F.count_if("is_forward").alias("n_out"))
+    def __init__(self, edges: DataFrame, carried: Sequence[str] = ()):
+        self._carried = list(carried)
+        links = edges.where("src != dst").select("src", "dst", *carried)
+        # Any order of the vertices is correct, so repeated edges may count towards the degree.
+        counted = both_ways(links).groupBy("src").agg(F.expr("count(1) AS degree"), F.expr("count_if(is_forward) AS n_out"))
         passable = snapshot(counted.where("n_out > 0 AND n_out < degree"))
-        ranked = lookup(edges, passable.pick(src="src", src_degree="degree"), "src", load="src_degree")
-        ranked = lookup(ranked, passable.pick(dst="src", dst_degree="degree"), "dst", load="dst_degree")
-        two_steps = F.expr(
-            "stack(2, true, src, src_degree, dst, dst_degree, false, dst, dst_degree, src, src_degree)"
-            " AS (is_forward, tip, tip_degree, following, following_degree)"
-        )
-        self._steps = snapshot(ranked.select(two_steps, *self._carried))
+        ranked = lookup(links.distinct(), passable.select("src", src_degree="degree"), "src", load="src_degree")
+        ranked = snapshot(lookup(ranked, passable.select(dst="src", dst_degree="degree"), "dst", load="dst_degree"))
+
+        def steps(tip: str, following: str) -> Snapshot:
+            ends = {"tip": tip, "tip_degree": f"{tip}_degree", "following": following, "following_degree": f"{following}_degree"}
+            return ranked.select(F.lit(tip == "src").alias("is_forward"), *carried, **ends)
+
+        self._steps = steps("src", "dst").union(steps("dst", "src"))
 
     def first_steps(self) -> Snapshot:
         """The paths of one edge, forwards or backwards, from an ``anchor`` down to a lower ``tip``."""
@@ -71,7 +72,7 @@ class CycleSearch:
 
         outward = reduce(Snapshot.union, (paths[n] for n in {(k + 1) // 2 for k in lengths})).where("is_forward")
         homeward = reduce(Snapshot.union, (paths[n] for n in {k // 2 for k in lengths})).where("NOT is_forward")
-        way_home = homeward.pick(
+        way_home = homeward.select(
             anchor="anchor", tip="tip", back="between", **{f"other_{name}": name for name in self._carried}
         )
         n_out, n_back = F.size("between"), F.size("back")
@@ -179,9 +180,9 @@ def cycle_rings(edges: DataFrame, lengths: Sequence[int] = (3, 4)) -> DataFrame:
     """``vertex_id, ring_id, ring_size, ring_cycles``, merging short cycles that share a vertex."""
     visits = _search(edges, lengths).select(F.get("cycle", 0).alias("src"), F.explode("cycle").alias("dst"))
     spokes = snapshot(visits.groupBy("src", "dst").agg(F.count("*").alias("n_cycles")))
-    anchored = spokes.where("src = dst").pick(vertex="src", n_cycles="n_cycles")
+    anchored = spokes.where("src = dst").select("n_cycles", vertex="src")
     members = snapshot(lookup(component_labels(spokes), anchored, "vertex", "left"))
-    rings = members.frame.groupBy("label").agg(F.count("*").alias("size"), F.sum("n_cycles").alias("ring_cycles"))
+    rings = members.grouped("label", size=F.count("*"), ring_cycles=F.sum("n_cycles"))
     return (
         lookup(members, rings, "label", load="size")
         .select("vertex", "label", "size", "ring_cycles")
@@ -191,4 +192,4 @@ def cycle_rings(edges: DataFrame, lengths: Sequence[int] = (3, 4)) -> DataFrame:
 
 def _search(edges: DataFrame, lengths: Sequence[int]) -> DataFrame:
     check_length(min(lengths))
-    return CycleSearch(simple_edges(edges)).cycles(lengths)
+    return CycleSearch(edges).cycles(lengths)

@@ -12,7 +12,7 @@ SCREENING_RATIO = 64
 
 
 def cycles_with_new_edges(stored: Snapshot, new: Snapshot, k: int) -> DataFrame:
-    """Each ``cycle`` of length ``k`` that uses a ``new`` edge, with further columns as in ``CycleSearch``.
+    """Each ``cycle`` of length ``k`` that uses a ``new`` edge, with the greatest value of any further column.
 
     The two inputs have the same columns, no self-loops, and no edge twice between them.
     """
@@ -20,16 +20,17 @@ def cycles_with_new_edges(stored: Snapshot, new: Snapshot, k: int) -> DataFrame:
     edges = stored.select("*", F.lit(False).alias("is_new")).union(new.select("*", F.lit(True).alias("is_new")))
     if stored.n_rows > SCREENING_RATIO * new.n_rows:
         edges = snapshot(_within_reach(edges, new.frame, k))
-    return CycleSearch(edges).cycles([k]).where("is_new").drop("is_new")
+    carried = [name for name in edges.frame.columns if name not in ("src", "dst")]
+    return CycleSearch(edges.frame, carried).cycles([k]).where("is_new").drop("is_new")
 
 
 def _within_reach(edges: Snapshot, new: DataFrame, k: int) -> DataFrame:
     """The edges among vertices that lie on a walk of at most ``k - 1`` steps between new edges."""
     after_new = _distances(edges.select("src", "dst"), new.select("dst"), k - 1).toDF("vertex", "after")
-    before_new = _distances(edges.pick(src="dst", dst="src"), new.select("src"), k - 1).toDF("vertex", "before")
+    before_new = _distances(edges.select(src="dst", dst="src"), new.select("src"), k - 1).toDF("vertex", "before")
     near = snapshot(after_new.join(before_new, "vertex").where(F.col("after") + F.col("before") < k))
-    from_near = lookup(edges, near.pick(src="vertex"), "src", "semi")
-    return lookup(from_near, near.pick(dst="vertex"), "dst", "semi")
+    from_near = lookup(edges, near.select(src="vertex"), "src", "semi")
+    return lookup(from_near, near.select(dst="vertex"), "dst", "semi")
 
 
 def _distances(edges: Snapshot, starts: DataFrame, max_hops: int) -> DataFrame:

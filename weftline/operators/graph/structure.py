@@ -59,7 +59,7 @@ def simple_paths(edges: DataFrame, k: int) -> DataFrame:
     levels = [graph_vertices(edges).select("vertex_id", "vertex_id", F.array("vertex_id")).toDF(*paths.columns), paths]
     for length in range(3, k + 1):
         longer = (
-            pair_join(paths, steps.pick(dst="src", following="dst"), "dst")
+            pair_join(paths, steps.select(dst="src", following="dst"), "dst")
             .where(~F.array_contains("path", F.col("following")))
             .select("src", F.col("following").alias("dst"), F.concat("path", F.array("following")).alias("path"))
         )
@@ -80,7 +80,7 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
     is_link = F.col("src") != F.col("dst")
     degrees = snapshot(both_ways(links.frame).groupBy("src").agg(F.count_if(is_link).alias("degree")))
     ranked = lookup(links.where(is_link), degrees, "src", load="degree")
-    ranked = lookup(ranked, degrees.pick(dst="src", dst_degree="degree"), "dst", load="dst_degree")
+    ranked = lookup(ranked, degrees.select(dst="src", dst_degree="degree"), "dst", load="dst_degree")
     points_down = outranks("degree", "src", "dst_degree", "dst")
     higher = snapshot(
         ranked.groupBy(F.when(points_down, F.col("dst")).otherwise(F.col("src")).alias("low")).agg(
@@ -88,7 +88,7 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
         )
     )
     wedges = elements(higher.frame.where(F.size("above") > 1), "above", "middle")
-    closed = lookup(wedges, higher.pick(middle="low", above_middle="above"), "middle")
+    closed = lookup(wedges, higher.select(middle="low", above_middle="above"), "middle")
     triangles = elements(closed, F.array_intersect("above", "above_middle"), "high")
     corners = triangles.select(F.explode(F.array("low", "middle", "high")).alias("src"), F.lit(1).alias("corner"))
 

@@ -55,10 +55,10 @@ def time_ordered_cycles(
 
 def _ranked_events(edges: DataFrame) -> DataFrame:
     timed = edges.where("src != dst AND created_at IS NOT NULL")
-    events = snapshot(timed.select("src", "dst", F.unix_micros("created_at").alias("time")).distinct())
-    degrees = snapshot(both_ways(events.frame).groupBy("src").count())
-    ranked = lookup(events, degrees.pick(src="src", src_degree="count"), "src", load="src_degree")
-    return lookup(ranked, degrees.pick(dst="src", dst_degree="count"), "dst", load="dst_degree")
+    events = timed.select("src", "dst", F.unix_micros("created_at").alias("time"))
+    degrees = snapshot(both_ways(events).groupBy("src").count())
+    ranked = lookup(events.distinct(), degrees.select("src", src_degree="count"), "src", load="src_degree")
+    return lookup(ranked, degrees.select(dst="src", dst_degree="count"), "dst", load="dst_degree")
 
 
 def _extended(paths: DataFrame, events: Snapshot, within: timedelta, may_close: bool, may_go_on: bool) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.structure import both_ways, graph_vertices, simple_edges
-from weftline.plans.joins import lookup, pair_join
+from weftline.plans.joins import lookup, pair_join, restrict
 from weftline.plans.snapshots import Snapshot, advance, snapshot
 
 # A search that is still running after this many steps is following chains, and starts to shorten them.
@@ -32,7 +32,7 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     for step in count():
         if not state.metrics["n_changed"]:
             return state.frame.select("vertex_id", F.col("hops").cast("int"), "watched_id")
-        news = state.counted("has_changed", state.metrics["n_changed"])
+        news = state.where("has_changed", state.metrics["n_changed"])
         state = advance(state, _relaxed(state, news, steps), n_changed=n_changed)
         if step >= STEPS_BEFORE_SHORTCUTS:
             steps = advance(steps, _with_shortcuts(steps, state))
@@ -56,19 +56,19 @@ def shortest_cycles(edges: DataFrame, watched: DataFrame) -> DataFrame:
             "CAST(1 AS decimal(38, 0)) AS paths_back",
         )
     )
-    searching, finished = state.frame, []
+    searching, finished = state, []
     for depth in count(1):
         state = advance(state, _widened(searching, arcs, depth))
         outcomes = snapshot(_outcomes(state.frame, depth), n_open=F.count_if("is_open"))
         finished.append(outcomes.frame.where("NOT is_open").drop("is_open"))
         if not outcomes.metrics["n_open"]:
             return reduce(DataFrame.union, finished)
-        searching = lookup(state, outcomes.where("is_open"), "vertex_id", "semi")
+        searching = restrict(state, outcomes.where("is_open"), "vertex_id")
 
 
 def _relaxed(state: Snapshot, news: Snapshot, steps: Snapshot) -> DataFrame:
     """Let every vertex with an edge to one whose answer changed take that answer, if it is better."""
-    offers = lookup(steps, news.pick(dst="vertex_id", hops="hops", watched_id="watched_id"), "dst").select(
+    offers = lookup(steps, news.select("hops", "watched_id", dst="vertex_id"), "dst").select(
         "src", F.col("hops") + F.col("length"), "watched_id", F.lit(True)
     )
     answers = state.frame.withColumn("has_changed", F.lit(False)).union(offers)
@@ -80,7 +80,7 @@ def _with_shortcuts(steps: Snapshot, state: Snapshot) -> DataFrame:
     """Lead edges past the unreached vertices that have a single way out, halving every chain of them."""
     exits = steps.frame.groupBy("src").agg(F.min("dst").alias("exit"), F.max("dst").alias("last"), F.min("length"))
     single = exits.where("exit = last").drop("last").toDF("dst", "exit", "further")
-    passable = lookup(single, state.where("hops IS NULL").pick(dst="vertex_id"), "dst", "semi")
+    passable = lookup(single, state.where("hops IS NULL").select(dst="vertex_id"), "dst", "semi")
     return (
         lookup(steps, passable, "dst", "left")
         .selectExpr("src", "coalesce(exit, dst) AS dst", "length + coalesce(further, 0) AS length")
@@ -88,17 +88,21 @@ def _with_shortcuts(steps: Snapshot, state: Snapshot) -> DataFrame:
     )
 
 
-def _widened(state: DataFrame, arcs: Snapshot, depth: int) -> DataFrame:
+def _widened(state: Snapshot, arcs: Snapshot, depth: int) -> DataFrame:
     """Move both fronts to ``depth``. A vertex keeps the distances and counts that it already has."""
-    fronts = state.selectExpr(
-        "vertex_id", "src", "stack(2, true, hops_out, paths_out, false, hops_back, paths_back) AS (is_forward, hops, n)"
-    ).where(F.col("hops") == depth - 1)
-    arrivals = pair_join(arcs, fronts.drop("hops"), ["src", "is_forward"]).drop("src").withColumnRenamed("dst", "src")
+    outward, homeward = (
+        state.where(f"hops_{way} = {depth - 1}").select(
+            "vertex_id", "src", F.lit(way == "out").alias("is_forward"), n=f"paths_{way}"
+        )
+        for way in ("out", "back")
+    )
+    moved = pair_join(arcs, outward.union(homeward), ["src", "is_forward"])
+    arrivals = moved.drop("src").withColumnRenamed("dst", "src")
     columns = []
     for way, heading in (("out", "is_forward"), ("back", "NOT is_forward")):
         columns.append(F.expr(f"coalesce(max(hops_{way}), max(if({heading}, {depth}, NULL))) AS hops_{way}"))
         columns.append(F.expr(f"coalesce(max(paths_{way}), sum(if({heading}, n, NULL))) AS paths_{way}"))
-    return state.unionByName(arrivals, allowMissingColumns=True).groupBy("vertex_id", "src").agg(*columns)
+    return state.frame.unionByName(arrivals, allowMissingColumns=True).groupBy("vertex_id", "src").agg(*columns)
 
 
 def _outcomes(state: DataFrame, depth: int) -> DataFrame:

@@ -73,7 +73,7 @@ class _ItemSpace:
     def similarities(self) -> DataFrame:
         """``item_id, neighbour_id, n_common, sim`` for all neighbours, in both directions."""
         others = self.centred.where(~F.col("user_id").isin(self._busiest))
-        sides = (others.pick(**{"user_id": "user_id", end: "item_id", f"value_{end}": "value"}) for end in "ab")
+        sides = (others.select("user_id", **{end: "item_id", f"value_{end}": "value"}) for end in "ab")
         pairs = (
             pair_join(*sides, "user_id")
             .where("a < b")
@@ -81,7 +81,7 @@ class _ItemSpace:
             .agg(F.count("*").alias("n"), F.expr("sum(value_a * value_b) AS dot"))
         )
         for end in "ab":
-            details = self.items.pick(**{end: "item_id", f"length_{end}": "length", f"busiest_{end}": "of_busiest"})
+            details = self.items.select(**{end: "item_id", f"length_{end}": "length", f"busiest_{end}": "of_busiest"})
             pairs = lookup(pairs, details, end)
         n_common, dot = F.col("n"), F.col("dot")
         for place in range(len(self._busiest)):
@@ -101,10 +101,10 @@ def _rated_neighbours(wanted: DataFrame, centred: Snapshot, similarities: Snapsh
     Each pair goes through the shorter of two lists, the user's items or the item's neighbours, so
     neither a busy user nor a popular item multiplies the work.
     """
-    rated = centred.pick(user_id="user_id", neighbour_id="item_id", value="value")
+    rated = centred.select("user_id", "value", neighbour_id="item_id")
     similar = similarities.select("item_id", "neighbour_id", "sim")
-    with_user = lookup(wanted, rated.frame.groupBy("user_id").agg(F.count("*").alias("n_rated")), "user_id")
-    sized = snapshot(lookup(with_user, similar.frame.groupBy("item_id").agg(F.count("*").alias("n_similar")), "item_id"))
+    with_user = lookup(wanted, rated.grouped("user_id", n_rated=F.count("*")), "user_id")
+    sized = snapshot(lookup(with_user, similar.grouped("item_id", n_similar=F.count("*")), "item_id"))
     by_user = lookup(pair_join(sized.where("n_rated <= n_similar"), rated, "user_id"), similar, ["item_id", "neighbour_id"])
     by_item = lookup(pair_join(sized.where("n_rated > n_similar"), similar, "item_id"), rated, ["user_id", "neighbour_id"])
     return by_user.unionByName(by_item).drop("n_rated", "n_similar")

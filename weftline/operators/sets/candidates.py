@@ -15,7 +15,6 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftline.functions.arrays import elements
 from weftline.operators.sets.catalog import LEFT, RIGHT, SetCatalog
 from weftline.plans.joins import lookup, pair_join
 from weftline.plans.snapshots import Snapshot, snapshot
@@ -24,26 +23,21 @@ _BITS_PER_TOKEN = 4
 _MAX_BITMAP_WORDS = 8
 
 
-def held_tokens(catalog: SetCatalog) -> DataFrame:
-    """A row per distinct set and ``token``."""
-    return elements(catalog.sets.frame, "tokens", "token").select("side", "set_key", *catalog.apart, "token")
-
-
 def jaccard_candidates(
     catalog: SetCatalog,
     bound: float,
     two_sided: bool = True,
-    weighted_tokens: DataFrame | None = None,
+    weights: Snapshot | None = None,
     condition: Column | None = None,
 ) -> DataFrame:
     """``a_key, b_key`` for the pairs of different sets whose Jaccard similarity may reach ``bound``.
 
-    Two-sided pairs have the left set first. ``weighted_tokens`` is :func:`held_tokens` with a
-    ``weight``. ``condition`` may test the catalog's ``apart`` columns, prefixed ``a_`` and ``b_``, and
-    must treat the two alike.
+    Two-sided pairs have the left set first. ``weights`` may give each ``token`` a positive ``weight``,
+    beside its ``n_holders``. ``condition`` may test the catalog's ``apart`` columns, prefixed ``a_`` and
+    ``b_``, and must treat the two alike.
     """
     size, rest = F.col("size"), F.col("rest")
-    entries = snapshot(_entries(catalog, two_sided, weighted_tokens).where(rest >= bound * size))
+    entries = snapshot(_entries(catalog, two_sided, weights).where(rest >= bound * size))
     # The smaller set of a pair must share a larger part of itself, so a shorter prefix will do for it.
     smaller = _as_role(entries.where(rest >= 2 * bound / (1 + bound) * size), "b")
     larger = _as_role(entries, "a")
@@ -74,14 +68,16 @@ def containment_candidates(catalog: SetCatalog, bound: float) -> DataFrame:
     return likely.select("a_set_key", "b_set_key").toDF("a_key", "b_key").distinct()
 
 
-def _entries(catalog: SetCatalog, two_sided: bool, weighted_tokens: DataFrame | None) -> DataFrame:
+def _entries(catalog: SetCatalog, two_sided: bool, weights: Snapshot | None) -> DataFrame:
     """A row per set and token that some partner could share, with what the filters need to know."""
-    plain = held_tokens(catalog)
-    held = plain.withColumn("weight", F.lit(1)) if weighted_tokens is None else weighted_tokens
     token_hash = F.xxhash64("token").alias("hash")
     n_sets, n_left = F.count("*"), F.count_if(F.col("side") == LEFT)
     n_meetings = n_left.cast("double") * (n_sets - n_left) if two_sided else n_sets - 1
-    shared = plain.groupBy(token_hash).agg(n_sets.alias("n_sets"), n_meetings.alias("cost")).where("cost > 0")
+    costs = catalog.held_tokens().groupBy(token_hash).agg(n_sets.alias("n_sets"), n_meetings.alias("cost"))
+    shared = snapshot(costs.where("cost > 0"))
+
+    held = catalog.held_tokens(by_set=shared.is_small)
+    held = lookup(held, weights, "token", load="n_holders") if weights else held.withColumn("weight", F.lit(1))
     hashed = held.select("side", "set_key", *catalog.apart, "weight", token_hash)
     ranked = lookup(hashed, shared, "hash", "left", load="n_sets")
 
@@ -109,7 +105,7 @@ def _entries(catalog: SetCatalog, two_sided: bool, weighted_tokens: DataFrame |
 
 
 def _as_role(entries: Snapshot, role: str) -> Snapshot:
-    return entries.pick(hash="hash", **{f"{role}_{name}": name for name in entries.frame.columns if name != "hash"})
+    return entries.select("hash", **{f"{role}_{name}": name for name in entries.frame.columns if name != "hash"})
 
 
 def _bitmap_words(catalog: SetCatalog) -> int:

@@ -10,10 +10,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftline.functions.arrays import as_set, fingerprint
+from weftline.functions.arrays import as_set, elements, fingerprint
 from weftline.functions.numbers import jaccard
 from weftline.plans import sizing
-from weftline.plans.joins import lookup, pair_join
+from weftline.plans.joins import expand_pairs, lookup, pair_join
 from weftline.plans.snapshots import Snapshot, snapshot
 
 LEFT = "R"
@@ -30,11 +30,6 @@ def both_sides(r: DataFrame, s: DataFrame, *extra: str) -> DataFrame:
     return one_side(r, LEFT, *extra).unionByName(one_side(s, RIGHT, *extra))
 
 
-def spell_out(set_pairs: DataFrame | Snapshot, left: Snapshot, right: Snapshot) -> DataFrame:
-    """Pair everything listed under each ``a_key`` in ``left`` with everything under ``b_key`` in ``right``."""
-    return pair_join(pair_join(set_pairs, left, "a_key").drop("a_key"), right, "b_key").drop("b_key")
-
-
 class SetCatalog:
     """Built from ``side, id, tokens`` rows whose tokens are distinct and ascending.
 
@@ -49,8 +44,11 @@ class SetCatalog:
         self.records = records.withColumn("set_key", fingerprint(*identity)).drop("tokens")
         # Emptiness is tested on an aggregate, or the filter would sink to the scan and build each set twice.
         counted = records.groupBy(*identity).agg(F.count_if(F.size("tokens") > 0).alias("n_records"))
-        spread = counted.where("n_records > 0").repartition(sizing.parallelism(records.sparkSession), *identity)
-        self.sets = snapshot(spread.withColumn("set_key", fingerprint(*identity)), mean_size=F.avg(F.size("tokens")))
+        self.sets = snapshot(
+            counted.where("n_records > 0").withColumn("set_key", fingerprint(*identity)),
+            mean_size=F.avg(F.size("tokens")),
+            most_copies=F.max("n_records"),
+        )
 
     @cached_property
     def members(self) -> Snapshot:
@@ -60,22 +58,28 @@ class SetCatalog:
     @property
     def left_ids(self) -> Snapshot:
         """``a_key, r_id`` for the left collection."""
-        return self.members.where(F.col("side") == LEFT).pick(a_key="set_key", r_id="id")
+        return self.members.where(F.col("side") == LEFT).select(a_key="set_key", r_id="id")
 
     @property
     def right_ids(self) -> Snapshot:
         """``b_key, s_id`` for the right collection."""
-        return self.members.where(F.col("side") == RIGHT).pick(b_key="set_key", s_id="id")
+        return self.members.where(F.col("side") == RIGHT).select(b_key="set_key", s_id="id")
 
-    def members_of(self, set_pairs: Snapshot) -> DataFrame:
-        """The ``members`` of the sets that occur in some pair."""
-        paired = set_pairs.frame.select(F.explode(F.array("a_key", "b_key")).alias("set_key")).distinct()
-        return lookup(self.members, paired, "set_key", "semi")
+    def held_tokens(self, by_set: bool = False) -> DataFrame:
+        """A row per set and ``token``.
+
+        Rows that will only meet broadcast tables before they are grouped by set should be asked for
+        ``by_set``. Whole sets are then shuffled beforehand, instead of all their tokens afterwards.
+        """
+        sets = self.sets.frame
+        if by_set:
+            sets = sets.repartition(sizing.parallelism(sets.sparkSession), "set_key")
+        return elements(sets, "tokens", "token").drop("tokens", "index")
 
     def with_tokens(self, set_pairs: DataFrame) -> DataFrame:
         """Add ``a_tokens`` and ``b_tokens`` to pairs of ``a_key`` and ``b_key``."""
-        first = lookup(set_pairs, self.sets.pick(a_key="set_key", a_tokens="tokens"), "a_key")
-        return lookup(first, self.sets.pick(b_key="set_key", b_tokens="tokens"), "b_key")
+        first = lookup(set_pairs, self.sets.select(a_key="set_key", a_tokens="tokens"), "a_key")
+        return lookup(first, self.sets.select(b_key="set_key", b_tokens="tokens"), "b_key")
 
     def with_overlap(self, set_pairs: DataFrame) -> DataFrame:
         """Add ``n_shared``, ``a_size`` and ``b_size`` to pairs of ``a_key`` and ``b_key``."""
@@ -91,9 +95,13 @@ class SetCatalog:
         sim = jaccard(F.col("n_shared"), F.col("a_size"), F.col("b_size"))
         return self.with_overlap(set_pairs).withColumn("sim", sim).drop("a_size", "b_size")
 
+    def spell_out(self, set_pairs: DataFrame | Snapshot, left: Snapshot, right: Snapshot) -> DataFrame:
+        """Pair all members listed under each ``a_key`` in ``left`` with all under ``b_key`` in ``right``."""
+        return expand_pairs(set_pairs, left, right, self.sets.metrics["most_copies"] or 0)
+
     def best_per_id_pair(self, set_pairs: DataFrame) -> DataFrame:
         """``r_id, s_id, sim`` from scored pairs of sets; two ids score the best of their records."""
-        pairs = spell_out(set_pairs.select("a_key", "b_key", "sim"), self.left_ids, self.right_ids)
+        pairs = self.spell_out(set_pairs.select("a_key", "b_key", "sim"), self.left_ids, self.right_ids)
         return pairs.groupBy("r_id", "s_id").agg(F.max("sim").alias("sim"))
 
     def score_id_pairs(self, pairs: DataFrame) -> DataFrame:

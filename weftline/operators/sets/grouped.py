@@ -21,22 +21,21 @@ def similar_groups(
     resemble another large group; those few are compared exactly by counting the rows they share.
     """
     bound = pruning_bound(threshold)
-    rows = snapshot(memberships.select("id", "token").dropna().distinct())
-    size = F.col("size")
+    listed = memberships.select("id", "token").dropna()
+    if (listed.groupBy("id").count().agg(F.max("count")).first()[0] or 0) <= max_array_tokens:
+        return _through_arrays(listed, threshold, min_size)
+
+    rows, size = snapshot(listed.distinct()), F.col("size")
     large_sizes = snapshot(
-        rows.frame.groupBy("id").agg(F.count("*").alias("size")).where(size >= max(min_size, bound * max_array_tokens)),
-        largest=F.max(size),
+        rows.frame.groupBy("id").agg(F.count("*").alias("size")).where(size >= max(min_size, bound * max_array_tokens))
     )
-    if (large_sizes.metrics["largest"] or 0) <= max_array_tokens:
-        return _through_arrays(rows.frame, threshold, min_size)
-
     ordinary = lookup(rows, large_sizes.where(size > max_array_tokens), "id", "anti", load="size")
     large = snapshot(lookup(rows, large_sizes, "id", load="size"))
     sizes = F.col("a_size"), F.col("b_size")
     counted = (
         pair_join(
-            large.pick(token="token", id_a="id", a_size="size"),
-            large.pick(token="token", id_b="id", b_size="size"),
+            large.select("token", id_a="id", a_size="size"),
+            large.select("token", id_b="id", b_size="size"),
             "token",
         )
         .where(F.col("id_a") < F.col("id_b"))
@@ -49,5 +48,5 @@ def similar_groups(
 
 
 def _through_arrays(rows: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    sets = rows.groupBy("id").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") >= min_size)
+    sets = rows.groupBy("id").agg(F.collect_set("token").alias("tokens")).where(F.size("tokens") >= min_size)
     return similar_records(snapshot(sets).frame, threshold)

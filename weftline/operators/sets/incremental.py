@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weftline.functions.arrays import elements, fingerprint
 from weftline.functions.numbers import pruning_bound
 from weftline.operators.sets.candidates import jaccard_candidates
-from weftline.operators.sets.catalog import LEFT, RIGHT, SetCatalog, spell_out
+from weftline.operators.sets.catalog import LEFT, RIGHT, SetCatalog
 from weftline.plans.joins import lookup
 from weftline.plans.snapshots import Snapshot
 
@@ -30,10 +30,10 @@ def pairs_with_new_records(stored: Snapshot, new: Snapshot, threshold: float) ->
 
     carried = [name for name in new.frame.columns if name not in ("side", "tokens")]
     left, right = (catalog.members.where(F.col("side") == side) for side in (LEFT, RIGHT))
-    return spell_out(
+    return catalog.spell_out(
         set_pairs,
-        left.pick(a_key="set_key", **{f"r_{name}": name for name in carried}),
-        right.pick(b_key="set_key", **{f"s_{name}": name for name in carried}),
+        left.select(a_key="set_key", **{f"r_{name}": name for name in carried}),
+        right.select(b_key="set_key", **{f"s_{name}": name for name in carried}),
     )
 
 

@@ -26,7 +26,7 @@ def similarity_clusters(r: DataFrame, s: DataFrame, threshold: float) -> DataFra
     catalog = SetCatalog(both_sides(r, s))
     members = _clustered_members(snapshot(similar_sets(catalog, threshold)), catalog.members)
     ids = snapshot(members.select("side", "id", "cluster_id").distinct())
-    sizes = ids.frame.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    sizes = ids.grouped("cluster_id", cluster_size=F.count("*"))
     return lookup(ids, sizes, "cluster_id", load="cluster_size").select("side", "id", "cluster_id", "cluster_size")
 
 
@@ -43,7 +43,7 @@ def one_to_one_matching(r: DataFrame, s: DataFrame, threshold: float) -> DataFra
     matched = None
     while True:
         clustered = snapshot(_clustered_members(set_pairs, members))
-        clusters_of_sets = clustered.pick(a_key="set_key", cluster_id="cluster_id").view(DataFrame.distinct)
+        clusters_of_sets = clustered.distinct("cluster_id", "set_key").select("cluster_id", a_key="set_key")
         paired = snapshot(lookup(set_pairs, clusters_of_sets, "a_key"))
         sizes = clustered.select("cluster_id").union(paired.select("cluster_id")).frame.groupBy("cluster_id").count()
         oversized = snapshot(sizes.where(F.col("count") > limit))
@@ -67,16 +67,11 @@ def _clustered_members(set_pairs: Snapshot, members: Snapshot) -> DataFrame:
     Each set is represented by an ``anchor``: the smallest left id that is in it or paired with it.
     Anchors are connected where their sets are paired or have a member in common.
     """
-    left_members = members.frame.where(F.col("side") == LEFT)
-    heads = left_members.groupBy(F.col("set_key").alias("a_key")).agg(F.min("id").alias("head"))
+    heads = members.where(F.col("side") == LEFT).select("id", a_key="set_key").grouped("a_key", head=F.min("id"))
     reach = lookup(set_pairs, heads, "a_key").select(F.explode(F.array("a_key", "b_key")).alias("set_key"), "head")
     anchors = snapshot(reach.groupBy("set_key").agg(F.min("head").alias("anchor")))
     anchored = snapshot(lookup(members, anchors, "set_key"))
-    spanning = (
-        anchored.frame.groupBy("side", "id")
-        .agg(F.min("anchor").alias("head"), F.count("*").alias("n_sets"))
-        .where("n_sets > 1")
-    )
+    spanning = anchored.grouped(["side", "id"], head=F.min("anchor"), n_sets=F.count("*")).where("n_sets > 1")
     through_pairs = lookup(reach, anchors, "set_key").select("anchor", "head")
     through_members = lookup(anchored, spanning, ["side", "id"], load="n_sets").select("anchor", "head")
     labels = component_labels(simple_edges(through_pairs.union(through_members).toDF("src", "dst")))
@@ -108,7 +103,7 @@ def _certain_matches(set_pairs: Snapshot, members: Snapshot) -> DataFrame:
     best = offers.where("rank = 1")
     mutual = lookup(
         best.select("set_key", "other_key", (-F.col("offer.cost")).alias("sim")),
-        best.pick(other_key="set_key", set_key="other_key"),
+        best.select(other_key="set_key", set_key="other_key"),
         ["set_key", "other_key"],
         "semi",
     )
@@ -116,9 +111,9 @@ def _certain_matches(set_pairs: Snapshot, members: Snapshot) -> DataFrame:
     queued = snapshot(with_place(seated, ["set_key"], ["id"]))
     zipped = (
         queued.where(F.col("side") == LEFT)
-        .pick(a_key="set_key", place="place", r_id="id", r_temptation="temptation", sim="sim")
+        .select("place", "sim", a_key="set_key", r_id="id", r_temptation="temptation")
         .frame.join(
-            queued.pick(a_key="other_key", place="place", s_id="id", s_temptation="temptation").frame,
+            queued.select("place", a_key="other_key", s_id="id", s_temptation="temptation").frame,
             ["a_key", "place"],
         )
     )
@@ -153,7 +148,7 @@ def _with_temptation(members: Snapshot, offers: Snapshot) -> DataFrame:
             F.min(F.when(rank == 2, F.col("offer"))).alias("next_best"),
         )
     )
-    second_offers = offers.where("rank = 2").pick(set_key="set_key", rival="offer")
+    second_offers = offers.where("rank = 2").select("set_key", rival="offer")
     informed = lookup(lookup(members, per_id, ["side", "id"]), second_offers, "set_key", "left")
     elsewhere = F.when(F.col("set_key") == F.col("best_set"), F.col("next_best")).otherwise(F.col("best"))
     return informed.select("side", "id", "set_key", F.least("rival", elsewhere).alias("temptation"))
@@ -163,5 +158,5 @@ def _still_free(set_pairs: Snapshot, members: Snapshot, matched: DataFrame) -> t
     taken = matched.selectExpr(f"stack(2, '{LEFT}', r_id, '{RIGHT}', s_id) AS (side, id)")
     free = snapshot(lookup(members, taken, ["side", "id"], "anti"))
     occupied = snapshot(free.frame.select("set_key").distinct())
-    with_left = lookup(set_pairs, occupied.pick(a_key="set_key"), "a_key", "semi")
-    return snapshot(lookup(with_left, occupied.pick(b_key="set_key"), "b_key", "semi")), free
+    with_left = lookup(set_pairs, occupied.select(a_key="set_key"), "a_key", "semi")
+    return snapshot(lookup(with_left, occupied.select(b_key="set_key"), "b_key", "semi")), free

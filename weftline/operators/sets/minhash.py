@@ -36,8 +36,8 @@ def approx_similarity_join(r: DataFrame, s: DataFrame, threshold: float, recall:
     catalog = SetCatalog(both_sides(r, s))
     buckets = snapshot(_buckets(catalog.sets.frame, n_bands))
     colliding = pair_join(
-        buckets.where(F.col("side") == LEFT).pick(bucket="bucket", a_key="set_key", a_size="size"),
-        buckets.where(F.col("side") == RIGHT).pick(bucket="bucket", b_key="set_key", b_size="size"),
+        buckets.where(F.col("side") == LEFT).select("bucket", a_key="set_key", a_size="size"),
+        buckets.where(F.col("side") == RIGHT).select("bucket", b_key="set_key", b_size="size"),
         "bucket",
     ).where(F.least("a_size", "b_size") >= bound * F.greatest("a_size", "b_size"))
     scored = catalog.with_jaccard(colliding.select("a_key", "b_key").distinct())
@@ -48,7 +48,7 @@ def approx_similarity_join(r: DataFrame, s: DataFrame, threshold: float, recall:
     if not crowded.n_rows:
         return catalog.score_id_pairs(found)
     left, right = (crowded.where(F.col("side") == side).select("id") for side in (LEFT, RIGHT))
-    found = lookup(lookup(found, left.pick(r_id="id"), "r_id", "anti"), right.pick(s_id="id"), "s_id", "anti")
+    found = lookup(lookup(found, left.select(r_id="id"), "r_id", "anti"), right.select(s_id="id"), "s_id", "anti")
     return catalog.score_id_pairs(found).unionByName(_exact_pairs_of(left, right, r, s, threshold))
 
 

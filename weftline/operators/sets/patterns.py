@@ -41,14 +41,14 @@ def association_rules(
 
     pairs = held.where(~is_long).select("token_a", F.explode("tokens").alias("token_b"), "copies")
     in_long = snapshot(lookup(held.where(is_long).select("set_key", "token_a", "copies"), tokens, "token_a", load="n_long"))
-    partners = in_long.pick(set_key="set_key", token_b="token_a")
+    partners = in_long.select("set_key", token_b="token_a")
     is_deferred = F.col("n_long") < F.col("needed")
     long_pairs = pair_join(in_long.where(~is_deferred), partners, "set_key").select(*pairs.columns)
     seen = pairs.union(long_pairs).where("token_a != token_b").groupBy("token_a", "token_b").agg(support.alias("n"))
     at_most = F.col("n") + F.when(is_deferred, F.col("n_long")).otherwise(0)
     likely = snapshot(lookup(seen, tokens, "token_a", load="n_a").where(at_most >= F.col("needed")))
 
-    consulted = pair_join(likely.frame.drop("n"), in_long.where(is_deferred).pick(token_a="token_a", set_key="set_key", n="copies"), "token_a")
+    consulted = pair_join(likely.frame.drop("n"), in_long.where(is_deferred).select("token_a", "set_key", n="copies"), "token_a")
     confirmed = lookup(consulted, partners, ["set_key", "token_b"], "semi").drop("set_key")
     rules = (
         likely.frame.unionByName(confirmed)
@@ -58,7 +58,7 @@ def association_rules(
     )
     share = F.col("n_both") / F.col("n_a")
     lift = share * float(sets.metrics["n_records"] or 0) / F.col("n_b")
-    return lookup(rules, tokens.pick(token_b="token_a", n_b="n_a"), "token_b", load="n_b").select(
+    return lookup(rules, tokens.select(token_b="token_a", n_b="n_a"), "token_b", load="n_b").select(
         "token_a", "token_b", "n_both", share.alias("confidence"), lift.alias("lift")
     )
 

@@ -52,8 +52,8 @@ def candidate_pairs(r: DataFrame, s: DataFrame, threshold: float) -> DataFrame:
     catalog = SetCatalog(both_sides(r, s))
     prefixes = snapshot(prefix_index(_ordered_sets(catalog), threshold).select("side", "set_key", "token"))
     sharing = pair_join(
-        prefixes.where(F.col("side") == LEFT).pick(token="token", a_key="set_key"),
-        prefixes.where(F.col("side") == RIGHT).pick(token="token", b_key="set_key"),
+        prefixes.where(F.col("side") == LEFT).select("token", a_key="set_key"),
+        prefixes.where(F.col("side") == RIGHT).select("token", b_key="set_key"),
         "token",
     )
     return catalog.best_per_id_pair(catalog.with_jaccard(sharing.select("a_key", "b_key").distinct()))
@@ -65,10 +65,9 @@ def jaccard_scores(pairs: DataFrame, r: DataFrame, s: DataFrame) -> DataFrame:
 
 
 def _ordered_sets(catalog: SetCatalog) -> DataFrame:
-    held = elements(catalog.sets.frame, "tokens", "token").select("side", "set_key", "n_records", "token")
-    frequencies = held.groupBy("token").agg(F.sum("n_records").alias("freq"))
+    frequencies = snapshot(catalog.held_tokens().groupBy("token").agg(F.sum("n_records").alias("freq")))
     return (
-        lookup(held, frequencies, "token", load="freq")
+        lookup(catalog.held_tokens(by_set=frequencies.is_small), frequencies, "token", load="freq")
         .groupBy("side", "set_key", "n_records")
         .agg(F.sort_array(F.collect_list(F.struct("freq", "token")))["token"].alias("tokens"))
     )

@@ -118,8 +118,8 @@ def word_association(lines: DataFrame, min_count: int = 5, min_lift: int = 2) ->
     roles = snapshot(word_roles(stored.frame).where(F.greatest("as_first", "as_second") >= min_count))
     count, first, second = F.col("pair_count"), F.col("as_first"), F.col("as_second")
     pairs = pair_counts(stored).drop("n_lines").where(count >= min_count)
-    pairs = lookup(pairs, roles.pick(w1="word", as_first="as_first"), "w1", load="as_first")
-    pairs = lookup(pairs, roles.pick(w2="word", as_second="as_second"), "w2", load="as_second")
+    pairs = lookup(pairs, roles.select("as_first", w1="word"), "w1", load="as_first")
+    pairs = lookup(pairs, roles.select("as_second", w2="word"), "w2", load="as_second")
     pmi = F.log2(count * float(total) / (first.cast("double") * second))
     return pairs.where(lift_at_least(count, first, second, total, min_lift)).select("w1", "w2", count, pmi.alias("pmi"))
 

@@ -3,14 +3,14 @@
 Terms are put in bands from rare to common. Say ``rest`` is the length of the part of a unit vector
 that lies in a given band or later. By Cauchy-Schwarz, those bands add at most ``rest_a * rest_b`` to
 a dot product. So only the early bands, where that product is large, need to be joined, and common
-terms never are. Vectors stay in rows throughout; no document is gathered into one value.
+terms never are. Vectors stay in rows throughout, and of equal ones only the first is compared.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftline.functions.numbers import pruning_bound, rounded
-from weftline.plans.joins import lookup, pair_join
+from weftline.plans.joins import expand_pairs, lookup, pair_join, restrict
 from weftline.plans.snapshots import Snapshot, snapshot
 
 _BANDS_PER_DOUBLING = 4
@@ -22,26 +22,45 @@ _MARGIN = 0.125
 def similar_documents(postings: DataFrame, threshold: float) -> DataFrame:
     """``doc_a, doc_b, cosine`` for all ``doc_a < doc_b`` whose rounded cosine reaches ``threshold``."""
     bound = pruning_bound(threshold)
-    vectors = snapshot(_unit_vectors(postings))
-    candidates = snapshot(_candidates(vectors, bound))
-    terms_of_a = pair_join(vectors.pick(doc_a="doc_id", term="term", value_a="value"), candidates, "doc_a")
-    shared = lookup(terms_of_a, vectors.pick(doc_b="doc_id", term="term", value_b="value"), ["doc_b", "term"])
-    return _dot_products(shared, "cosine").where(rounded("cosine") >= threshold)
-
-
-def _unit_vectors(postings: DataFrame) -> DataFrame:
     band = F.floor(F.log2("df") * _BANDS_PER_DOUBLING).alias("band")
     banded = snapshot(postings.where("weight > 0").select("doc_id", "term", "weight", band))
+    copies = snapshot(_with_first_copy(banded), largest_group=F.max("n_copies"))
+    originals = copies.where("doc_id = first_id")
+
+    vectors = snapshot(_unit_vectors(banded, originals))
+    different = _cosines(snapshot(_candidates(vectors, bound)), vectors).where(rounded("cosine") >= threshold)
+    equal = originals.frame.where("n_copies > 1").select("doc_id", "doc_id", F.lit(1.0))
+    pairs = expand_pairs(
+        different.union(equal).withColumn("is_copy", F.col("a_key") == F.col("b_key")),
+        copies.select(a_key="first_id", first="doc_id"),
+        copies.select(b_key="first_id", second="doc_id"),
+        copies.metrics["largest_group"] or 0,
+    )
+    return pairs.where("first < second OR NOT is_copy").selectExpr(
+        "least(first, second) AS doc_a", "greatest(first, second) AS doc_b", "cosine"
+    )
+
+
+def _with_first_copy(banded: Snapshot) -> DataFrame:
+    """``doc_id, first_id, n_copies``, comparing documents by a 128-bit digest of their postings."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "term", "weight")).alias(half) for half in ("high", "low"))
+    digests = banded.grouped("doc_id", digest=F.struct(*halves))
+    groups = digests.grouped("digest", first_id=F.min("doc_id"), n_copies=F.count("*"))
+    return lookup(digests, groups, "digest", load="n_copies").drop("digest")
+
+
+def _unit_vectors(banded: Snapshot, documents: Snapshot) -> DataFrame:
     document = Window.partitionBy("doc_id")
     total = F.sum("mass").over(document)
     from_band = F.sum("mass").over(document.orderBy(F.desc("band")))
     lengths = (
-        banded.frame.groupBy("doc_id", "band")
-        .agg(F.sum(F.col("weight") ** 2).alias("mass"), F.count("*").alias("n_terms"))
+        lookup(banded, documents, "doc_id", "semi")
+        .groupBy("doc_id", "band")
+        .agg(F.expr("sum(weight * weight) AS mass"), F.count("*").alias("n_terms"))
         .select("doc_id", "band", "n_terms", F.sqrt(total).alias("length"), F.sqrt(from_band / total).alias("rest"))
     )
-    return lookup(banded, lengths, ["doc_id", "band"], load="n_terms").select(
-        "doc_id", "term", (F.col("weight") / F.col("length")).alias("value"), "rest"
+    return lookup(banded, lengths, ["doc_id", "band"], load="n_terms").selectExpr(
+        "doc_id", "term", "weight / length AS value", "rest"
     )
 
 
@@ -49,12 +68,18 @@ def _candidates(vectors: Snapshot, bound: float) -> DataFrame:
     unseen = bound * (1 - _MARGIN)
     early = vectors.where(F.col("rest") >= unseen)
     seen = pair_join(
-        early.pick(term="term", doc_a="doc_id", value_a="value", rest_a="rest"),
-        early.pick(term="term", doc_b="doc_id", value_b="value", rest_b="rest"),
+        early.select("term", a_key="doc_id", value_a="value", rest_a="rest"),
+        early.select("term", b_key="doc_id", value_b="value", rest_b="rest"),
         "term",
-    ).where((F.col("doc_a") < F.col("doc_b")) & (F.col("rest_a") * F.col("rest_b") >= unseen))
+    ).where((F.col("a_key") < F.col("b_key")) & (F.col("rest_a") * F.col("rest_b") >= unseen))
     return _dot_products(seen, "seen").where(F.col("seen") + unseen >= bound).drop("seen")
 
 
+def _cosines(candidates: Snapshot, vectors: Snapshot) -> DataFrame:
+    first = pair_join(vectors.select("term", a_key="doc_id", value_a="value"), candidates, "a_key")
+    second = restrict(vectors.select("term", b_key="doc_id", value_b="value"), candidates.distinct("b_key"), "b_key")
+    return _dot_products(lookup(first, second, ["b_key", "term"]), "cosine")
+
+
 def _dot_products(shared_terms: DataFrame, name: str) -> DataFrame:
-    return shared_terms.groupBy("doc_a", "doc_b").agg(F.sum(F.col("value_a") * F.col("value_b")).alias(name))
+    return shared_terms.groupBy("a_key", "b_key").agg(F.expr("sum(value_a * value_b)").alias(name))

@@ -58,8 +58,8 @@ def signature_overlap(signatures: DataFrame, group: str) -> DataFrame:
     The result has a row for every two groups, so each group fetches the signatures that sort before it.
     """
     placed = snapshot(with_place(signatures, [], [group]))
-    later = placed.pick(name_b=group, signature_b="signature", bins_b="bins", n_earlier="place")
-    earlier = placed.pick(name_a=group, signature_a="signature", bins_a="bins", place="place")
+    later = placed.select(name_b=group, signature_b="signature", bins_b="bins", n_earlier="place")
+    earlier = placed.select(name_a=group, signature_a="signature", bins_a="bins", place="place")
     pairs = lookup(first_places(later.frame, F.col("n_earlier")), earlier, "place")
     estimate = F.size(F.array_intersect("signature_a", "signature_b")) / F.size(F.array_union("bins_a", "bins_b"))
     return pairs.select("name_a", "name_b", estimate).toDF(f"{group}_a", f"{group}_b", "estimate")

@@ -13,6 +13,7 @@ from weftline.functions.arrays import elements
 from weftline.functions.numbers import quotient, rounded
 from weftline.plans.joins import lookup
 from weftline.plans.ranking import top_k, with_place
+from weftline.plans.snapshots import Snapshot, as_frame
 
 
 def tokenize(texts: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -84,10 +85,14 @@ def posting_counts(docs: DataFrame) -> DataFrame:
     return count_mentions(term_mentions(docs), "term", "doc_id")
 
 
-def weigh_postings(counts: DataFrame, n_docs: Column | int) -> DataFrame:
+def weigh_postings(counts: DataFrame | Snapshot, n_docs: Column | int) -> DataFrame:
     """Turn :func:`posting_counts` into :func:`tf_idf` postings. Each term needs all of its rows."""
-    dictionary = counts.groupBy("term").agg(F.sum("n_records").alias("df"))
-    return _weighted(counts.select("term", "doc_id", "tf"), dictionary.withColumn("idf", idf(n_docs)))
+
+    def dictionary(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("term").agg(F.sum("n_records").alias("df")).withColumn("idf", idf(n_docs))
+
+    terms = counts.summary(dictionary) if isinstance(counts, Snapshot) else dictionary(counts)
+    return _weighted(as_frame(counts).select("term", "doc_id", "tf"), terms)
 
 
 def inverted_index(postings: DataFrame, num_partitions: int) -> DataFrame:
@@ -151,6 +156,6 @@ def document_keywords(postings: DataFrame, k: int = 5) -> DataFrame:
     return best.select("doc_id", "rank", "term", "weight")
 
 
-def _weighted(frequencies: DataFrame, dictionary: DataFrame) -> DataFrame:
+def _weighted(frequencies: DataFrame, dictionary: DataFrame | Snapshot) -> DataFrame:
     postings = lookup(frequencies, dictionary, "term", load="df")
     return postings.select("term", "doc_id", "tf", "df", (F.col("tf") * F.col("idf")).alias("weight"))

@@ -29,12 +29,8 @@ def ngram_frequencies(lines: DataFrame, max_order: int = 3, min_count: int = 2)
     """The runs seen at least ``min_count`` times, with ``rel_freq`` among all runs of their context."""
     counts = snapshot(ngram_counts(lines, range(1, max_order + 1)))
     is_listed = F.col("n_occurrences") >= min_count
-    totals = (
-        counts.frame.groupBy("context")
-        .agg(F.sum("n_occurrences").alias("total"), F.count_if(is_listed).alias("n_listed"))
-        .where("n_listed > 0")
-    )
-    return lookup(counts.where(is_listed), totals, "context", load="n_listed").select(
+    totals = counts.grouped("context", total=F.sum("n_occurrences"), n_listed=F.count_if(is_listed))
+    return lookup(counts.where(is_listed), totals.where("n_listed > 0"), "context", load="n_listed").select(
         "n", "context", "word", "n_occurrences", (F.col("n_occurrences") / F.col("total")).alias("rel_freq")
     )
 
@@ -49,9 +45,9 @@ def similar_words(lines: DataFrame, threshold: float = 0.5, min_count: int = 2,
     bigrams = snapshot(ngram_counts(lines, [2]).drop("n"), total=F.sum(count))
     repeated = bigrams.frame.where(count >= min_count)
     for end in ("context", "word"):
-        totals = bigrams.frame.groupBy(end).agg(F.sum(count).alias(f"{end}_total"))
+        totals = bigrams.grouped(end, **{f"{end}_total": F.sum(count)})
         repeated = lookup(repeated, totals, end, load=f"{end}_total")
     total = bigrams.metrics["total"] or 0
     typical = repeated.where(lift_at_least(count, F.col("context_total"), F.col("word_total"), total, min_lift))
-    pairs = similar_groups(typical.select("context", "word").toDF("id", "token"), threshold, min_size=2)
+    pairs = similar_groups(snapshot(typical).select(id="context", token="word").frame, threshold, min_size=2)
     return pairs.toDF("word_a", "word_b", "n_shared", "sim")

@@ -20,7 +20,7 @@ def ranked_search(docs: DataFrame, searches: DataFrame, k: int = 10) -> DataFram
     """``search_id, rank, doc_id, n_matched, score``: the best ``k`` by summed TF-IDF weight."""
     sought = snapshot(_search_terms(searches))
     counts = snapshot(index.count_mentions(_only(index.term_mentions(docs), sought), "term", "doc_id"))
-    return _rank(index.weigh_postings(counts.frame, index.corpus_size(docs).scalar()), sought, k)
+    return _rank(index.weigh_postings(counts, index.corpus_size(docs).scalar()), sought, k)
 
 
 def bm25_search(docs: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -30,15 +30,11 @@ def bm25_search(docs: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1
     matches = _only(index.document_terms(docs), sought)
     counts = snapshot(matches.groupBy("term", "doc_id").agg(F.count("*").alias("tf")))
 
-    df, tf = F.count("*"), F.col("tf")
-    rarity = counts.frame.groupBy("term").agg(F.log(1 + (lengths.n_rows - df + 0.5) / (df + 0.5)).alias("idf"))
-    relative_length = F.col("length") / (lengths.metrics["mean"] or 1.0)
-    saturated = lookup(counts, lengths, "doc_id").select(
-        "term", "doc_id", ((k1 + 1) * tf / (tf + k1 * (1 - b + b * relative_length))).alias("strength")
-    )
-    hits = pair_join(saturated, lookup(sought, rarity, "term"), "term")
-    scores = hits.groupBy("search_id", "doc_id").agg(F.sum(F.col("idf") * F.col("strength")).alias("score"))
-    return _best(scores, "doc_id", k).select("search_id", "rank", "doc_id", "score")
+    df, tf = F.col("df"), F.col("tf")
+    rarity = F.log(1 + (lengths.n_rows - df + 0.5) / (df + 0.5))
+    saturation = (k1 + 1) * tf / (tf + k1 * (1 - b + b * F.col("length") / (lengths.metrics["mean"] or 1.0)))
+    postings = lookup(lookup(counts, lengths, "doc_id"), counts.grouped("term", df=F.count("*")), "term", load="df")
+    return _rank(postings.withColumn("weight", rarity * saturation), sought, k).drop("n_matched")
 
 
 def boolean_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
@@ -69,9 +65,7 @@ def phrase_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
     phrase = F.col("phrase")
     listed = searches.select("search_id", text.terms("text").alias("phrase")).where(F.size(phrase) > 0)
     phrases = snapshot(listed.withColumn("term", F.get(phrase, 0)), longest=F.max(F.size(phrase)))
-    openings = phrases.view(
-        lambda rows: rows.groupBy("term").agg(F.max(F.size(phrase)).alias("reach"))
-    )
+    openings = phrases.grouped("term", reach=F.max(F.size(phrase)))
 
     pos = F.col("index") + 1
     starts = elements(docs, "terms", "term").select(
@@ -116,7 +110,7 @@ def search_expansion(docs: DataFrame, searches: DataFrame, n_documents: int = 10
     sought = snapshot(_search_terms(searches))
     postings = snapshot(index.tf_idf(docs).select("term", "doc_id", "weight"))
     best = snapshot(_rank(_only(postings, sought), sought, n_documents).select("search_id", "doc_id"))
-    in_best = lookup(postings, best.view(lambda rows: rows.select("doc_id").distinct()), "doc_id", "semi")
+    in_best = lookup(postings, best.distinct("doc_id"), "doc_id", "semi")
     scores = pair_join(in_best, best, "doc_id").groupBy("search_id", "term").agg(F.sum("weight").alias("score"))
     further = lookup(scores, sought, ["search_id", "term"], "anti")
     return _best(further, "term", k).select("search_id", "rank", "term", "score")
@@ -127,7 +121,7 @@ def _search_terms(searches: DataFrame) -> DataFrame:
 
 
 def _only(rows: DataFrame | Snapshot, sought: Snapshot) -> DataFrame:
-    return lookup(rows, sought.view(lambda terms: terms.select("term").distinct()), "term", "semi")
+    return lookup(rows, sought.distinct("term"), "term", "semi")
 
 
 def _rank(postings: DataFrame, sought: Snapshot, k: int) -> DataFrame:

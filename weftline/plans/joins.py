@@ -6,6 +6,8 @@ a fixed fraction of the whole, so there are at most twice as many such keys as t
 can always be broadcast. Salts are hashes of the row, which a retried task reproduces.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +19,11 @@ from weftline.plans.snapshots import Snapshot, as_frame, as_snapshot, snapshot
 Keys = str | Sequence[str]
 
 # Key sizes are estimated from this many rows, or from this share of them if that is more.
-_SAMPLE_ROWS = 100_000
+_SAMPLE_ROWS = 20_000
 _SAMPLE_SHARE = 0.01
 # A key is never cut into pieces smaller than this share of what one task can hold.
 _SMALLEST_PIECE = 0.001
+_SALTS = ["_left_salt", "_right_salt"]
 
 
 def lookup(
@@ -40,15 +43,21 @@ def lookup(
     if table.is_small:
         return as_frame(rows).join(F.broadcast(table.frame), keys, how)
     if load:
-        return salted_join(as_frame(rows), table.frame, keys, hot_keys(table.frame, keys, F.col(load)), how)
+        salting = _Salting(table.frame, keys, F.col(load))
+        return salting.join(salting.left(as_frame(rows)), table.frame, how)
     rows = as_snapshot(rows)
     if rows.is_small and how == "inner":
         return F.broadcast(rows.frame).join(table.frame, keys)
     if rows.is_small:
         wanted = table.frame.join(F.broadcast(rows.frame.select(*keys)), keys, "semi")
         return rows.frame.join(wanted, keys, how)
-    hot = hot_keys(_estimate_sizes(rows, keys, "n"), keys, F.col("n"))
-    return salted_join(rows.frame, table.frame, keys, hot, how)
+    salting = _Salting(_sampled_sizes(keys, n=rows), keys, F.col("n"))
+    return salting.join(salting.left(rows.frame), table.frame, how)
+
+
+def restrict(rows: Snapshot, table: DataFrame | Snapshot, on: Keys, how: str = "semi") -> Snapshot:
+    """A ``semi`` or ``anti`` :func:`lookup` as a view of ``rows``, which keeps their size bounds."""
+    return rows.view(lambda _: lookup(rows, table, on, how).select(rows.frame.columns))
 
 
 def pair_join(left: DataFrame | Snapshot, right: DataFrame | Snapshot, on: Keys) -> DataFrame:
@@ -59,77 +68,122 @@ def pair_join(left: DataFrame | Snapshot, right: DataFrame | Snapshot, on: Keys)
     """
     keys = _as_list(on)
     right = as_snapshot(right)
-    tasks = sizing.parallelism(right.frame.sparkSession)
-    if right.is_small:
-        return as_frame(left).repartition(tasks).join(F.broadcast(right.frame), keys)
+    if right.is_small and not isinstance(left, Snapshot):
+        return left.repartition(sizing.parallelism(left.sparkSession)).join(F.broadcast(right.frame), keys)
     left = as_snapshot(left)
-    if left.is_small:
-        wanted = right.frame.join(F.broadcast(left.frame), keys, "semi")
-        return F.broadcast(left.frame).join(wanted.repartition(tasks), keys)
-    sizes = _estimate_sizes(left, keys, "n_left").join(_estimate_sizes(right, keys, "n_right"), keys, "full")
-    hot = hot_keys(sizes, keys, F.coalesce("n_left", F.lit(1)), F.coalesce("n_right", F.lit(1)))
-    return salted_join(left.frame, right.frame, keys, hot)
+    if left.is_small and (left.n_rows < right.n_rows or not right.is_small):
+        return F.broadcast(left.frame).join(right.spread(), keys)
+    if right.is_small:
+        return left.spread().join(F.broadcast(right.frame), keys)
+    salting = _Salting(_sampled_sizes(keys, n_left=left, n_right=right), keys, F.col("n_left"), F.col("n_right"))
+    return salting.join(salting.left(left.frame), right.frame)
 
 
-def hot_keys(
-    sizes: DataFrame, on: Keys, n_left: Column, n_right: Column | None = None, n_tasks: int | None = None
-) -> Snapshot:
-    """The keys to salt, with the number of slices for each side, from a table with one row per key.
+def expand_pairs(pairs: DataFrame | Snapshot, left: Snapshot, right: Snapshot, largest_group: int) -> DataFrame:
+    """From pairs of groups to pairs of members, listed by ``a_key`` in ``left`` and ``b_key`` in ``right``."""
+    join = lookup if largest_group**2 <= sizing.task_rows(left.frame.sparkSession) * _SMALLEST_PIECE else pair_join
+    return join(join(pairs, left, "a_key").drop("a_key"), right, "b_key").drop("b_key")
 
-    Without ``n_right`` only the left side is sliced, as outer, semi and anti joins require.
+
+class RepeatedLookup:
+    """Inner lookups from the same ``rows`` into one table after another, as in an iteration.
+
+    When a table is too large to broadcast, the rows are salted, partitioned and sorted once and stay
+    cached until the ``with`` block ends, so that each step shuffles only its table. Partitions that
+    are lost with an executor are rebuilt from the snapshot.
     """
-    spark = sizes.sparkSession
-    n_right = F.lit(1) if n_right is None else n_right
-    cost = n_left.cast("double") * n_right
-    share = sizes.agg(F.sum(cost) / (2 * (n_tasks or sizing.parallelism(spark)))).scalar()
-    tiles = F.ceil(cost / F.greatest(share, F.lit(sizing.task_rows(spark) * _SMALLEST_PIECE)))
-    right_slices = F.greatest(F.lit(1), F.floor(F.least(F.sqrt(tiles * n_right / n_left), tiles, n_right)))
-    return snapshot(
-        sizes.where(tiles > 1).select(
-            *_as_list(on),
-            F.ceil(tiles / right_slices).cast("int").alias("_left_slices"),
-            right_slices.cast("int").alias("_right_slices"),
-        )
-    )
 
+    def __init__(self, rows: Snapshot, on: Keys):
+        self._rows = rows
+        self._keys = _as_list(on)
+        self._salting: _Salting | None = None
+        self._cached: DataFrame | None = None
 
-def salted_join(left: DataFrame, right: DataFrame, on: Keys, hot: Snapshot, how: str = "inner") -> DataFrame:
-    """Shuffle join that spreads the keys listed in ``hot``, a result of :func:`hot_keys`."""
-    keys = _as_list(on)
-    if not hot.n_rows:
-        return left.join(right.hint("merge"), keys, how)
-    salts = ["_left_salt", "_right_salt"]
-    salted_left = _with_salts(left, keys, hot, own="_left", other="_right")
-    salted_right = _with_salts(right, keys, hot, own="_right", other="_left")
-    return salted_left.join(salted_right.hint("merge"), keys + salts, how).drop(*salts)
+    def __enter__(self) -> RepeatedLookup:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+
+    def join(self, table: Snapshot) -> DataFrame:
+        """The rows that have a match in ``table``, with its columns."""
+        if table.is_small:
+            return self._rows.frame.join(F.broadcast(table.frame), self._keys)
+        if self._cached is None:
+            self._salting = _Salting(_sampled_sizes(self._keys, n=self._rows), self._keys, F.col("n"))
+            salted, keys = self._salting.left(self._rows.frame), self._salting.keys
+            partitioned = salted.repartition(sizing.parallelism(salted.sparkSession), *keys)
+            self._cached = partitioned.sortWithinPartitions(*keys).persist()
+        return self._salting.join(self._cached, table.frame)
 
 
 def deal(rows: Snapshot, key: str, n_tasks: int) -> DataFrame:
     """Add ``task``, from 0 to ``n_tasks - 1``. The rows of a key stay together unless the key is hot."""
-    if rows.n_rows <= sizing.task_rows(rows.frame.sparkSession):
-        salted = rows.frame.withColumn("_left_salt", F.lit(0))
-    else:
-        hot = hot_keys(_estimate_sizes(rows, [key], "n"), key, F.col("n"), n_tasks=n_tasks)
-        salted = _with_salts(rows.frame, [key], hot, own="_left", other="_right")
-    return salted.select(*rows.frame.columns, F.pmod(F.xxhash64(key, "_left_salt"), F.lit(n_tasks)).alias("task"))
-
-
-def _with_salts(side: DataFrame, keys: list[str], hot: Snapshot, own: str, other: str) -> DataFrame:
-    """Put each row in one slice of its own side, and copy it to every slice of the other."""
-    own_slices = F.col(f"{own}_slices")
-    own_salt = F.when(own_slices > 1, F.pmod(F.xxhash64(*side.columns), own_slices)).otherwise(0)
-    other_salts = F.sequence(F.lit(0), F.coalesce(f"{other}_slices", F.lit(1)) - 1)
-    return side.join(F.broadcast(hot.frame), keys, "left").select(
-        *side.columns, own_salt.cast("int").alias(f"{own}_salt"), F.explode(other_salts).alias(f"{other}_salt")
-    )
-
-
-def _estimate_sizes(rows: Snapshot, keys: list[str], name: str) -> DataFrame:
-    """Rows per key, from a sample. It steers the salting only; the join itself sees every row."""
-    share = min(1.0, max(_SAMPLE_SHARE, _SAMPLE_ROWS / max(rows.n_rows, 1)))
-    # Most keys that are drawn just once are rare, so the first draw stands only for itself.
-    estimate = (F.count("*") - 1) / share + 1
-    return rows.frame.select(*keys).sample(share, seed=0).groupBy(*keys).agg(estimate.alias(name))
+    if n_tasks == 1:
+        return rows.frame.withColumn("task", F.lit(0))
+    salting = _Salting(_sampled_sizes([key], n=rows), [key], F.col("n"), n_tasks=n_tasks)
+    task = F.pmod(F.xxhash64(*salting.keys), F.lit(n_tasks))
+    return salting.left(rows.frame).select(*rows.frame.columns, task.alias("task"))
+
+
+class _Salting:
+    """How to cut up the hot keys of a join, from a table ``sizes`` with one row per key.
+
+    Without ``n_right`` only the left side is sliced, as outer, semi and anti joins require. ``keys``
+    are the columns to join on, which include the salts if any key is hot.
+    """
+
+    def __init__(
+        self, sizes: DataFrame, on: list[str], n_left: Column, n_right: Column | None = None, n_tasks: int | None = None
+    ):
+        spark = sizes.sparkSession
+        n_right = F.lit(1) if n_right is None else n_right
+        cost = n_left.cast("double") * n_right
+        total, largest = sizes.agg(F.zeroifnull(F.sum(cost)), F.zeroifnull(F.max(cost))).first()
+        fair_share = total / (n_tasks or sizing.parallelism(spark))
+        piece = max(fair_share / 2, sizing.task_rows(spark) * _SMALLEST_PIECE, 1)
+
+        self._on = self.keys = on
+        self._hot = None
+        if largest > piece:
+            tiles = F.ceil(cost / piece)
+            right_slices = F.greatest(F.lit(1), F.floor(F.least(F.sqrt(tiles * n_right / n_left), tiles, n_right)))
+            slices = F.ceil(tiles / right_slices).alias("_left_slices"), right_slices.alias("_right_slices")
+            self._hot = snapshot(sizes.where(tiles > 1).select(*on, *slices)).frame
+            self.keys = on + _SALTS
+
+    def left(self, rows: DataFrame) -> DataFrame:
+        """The left side, ready for :meth:`join`."""
+        return self._salted(rows, own="_left", other="_right")
+
+    def join(self, salted_left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """The shuffle join. The hint keeps Spark from broadcasting on a mere estimate of size."""
+        salted_right = self._salted(right, own="_right", other="_left")
+        return salted_left.join(salted_right.hint("merge"), self.keys, how).drop(*_SALTS)
+
+    def _salted(self, side: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row in one slice of its own side, and copy it to every slice of the other."""
+        if self._hot is None:
+            return side
+        own_slices = F.col(f"{own}_slices")
+        own_salt = F.when(own_slices > 1, F.pmod(F.xxhash64(*side.columns), own_slices)).otherwise(0)
+        other_salts = F.sequence(F.lit(0), F.coalesce(f"{other}_slices", F.lit(1)) - 1)
+        return side.join(F.broadcast(self._hot), self._on, "left").select(
+            *side.columns, own_salt.alias(f"{own}_salt"), F.explode(other_salts).alias(f"{other}_salt")
+        )
+
+
+def _sampled_sizes(keys: list[str], **sides: Snapshot) -> DataFrame:
+    """Each side's rows per key, from a sample. It steers the salting only; the join sees every row."""
+    drawn, estimates = None, []
+    for name, rows in sides.items():
+        share = min(1.0, max(_SAMPLE_SHARE, _SAMPLE_ROWS / max(rows.n_rows, 1)))
+        sample = rows.frame.select(*keys, F.lit(name).alias("_side")).sample(share, seed=0)
+        drawn = sample if drawn is None else drawn.union(sample)
+        # Most keys that are drawn just once are rare, so the first draw stands only for itself.
+        estimates.append(F.expr(f"greatest(count_if(_side = '{name}') - 1, 0) / {share}D + 1 AS {name}"))
+    return drawn.groupBy(*keys).agg(*estimates)
 
 
 def _as_list(on: Keys) -> list[str]:

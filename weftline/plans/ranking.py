@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftline.plans import sizing
-from weftline.plans.snapshots import snapshot
+from weftline.plans.snapshots import Snapshot, as_frame, snapshot
 
 Order = Sequence[Column | str]
 
+# A table of up to this share of what one task can hold is too small for any group to need splitting.
+_FEW = 0.1
 # Long runs of numbers are generated in pieces of this length.
 _RUN_LENGTH = 4096
 
@@ -24,14 +26,23 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def total_before(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+def total_before(rows: DataFrame | Snapshot, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add column ``name``: the sum of ``value`` over the earlier rows of the same group.
 
-    The rows are cut into even ranges of (group, order), and summed within each range. Only a range's
-    first group can have begun in an earlier range, so the table of carried-over sums has at most one
-    row per range and is safe to broadcast.
+    Unless they are known to be few, the rows are cut into even ranges of (group, order) and summed
+    within each range. Only a range's first group can have begun in an earlier range, so the table of
+    carried-over sums has at most one row per range and is safe to broadcast.
     """
-    ranges = rows.repartitionByRange(sizing.parallelism(rows.sparkSession), *keys, *order)
+
+    def running(*groups: str) -> Column:
+        so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(value).over(so_far) - value
+
+    frame = as_frame(rows)
+    if isinstance(rows, Snapshot) and rows.n_rows <= sizing.task_rows(frame.sparkSession) * _FEW:
+        return frame.withColumn(name, running(*keys))
+
+    ranges = frame.repartitionByRange(sizing.parallelism(frame.sparkSession), *keys, *order)
     ranged = snapshot(ranges.withColumn("_range", F.spark_partition_id())).frame
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range")
     carried = (
@@ -40,15 +51,14 @@ def total_before(rows: DataFrame, keys: Sequence[str], order: Order, value: Colu
         .select("_range", *keys, (F.sum("_total").over(earlier_ranges) - F.col("_total")).alias("_carried"))
         .where(F.col("_carried") != 0)
     )
-    in_range = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumn("_local", F.sum(value).over(in_range) - value)
+        ranged.withColumn("_local", running("_range", *keys))
         .join(F.broadcast(carried), ["_range", *keys], "left")
-        .select(*rows.columns, (F.col("_local") + F.coalesce("_carried", F.lit(0))).alias(name))
+        .select(*frame.columns, (F.col("_local") + F.zeroifnull("_carried")).alias(name))
     )
 
 
-def with_place(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def with_place(rows: DataFrame | Snapshot, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``place``: each row's position in its group, from 0, however large the group is."""
     return total_before(rows, keys, order, F.lit(1), "place")
 

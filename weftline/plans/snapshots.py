@@ -65,6 +65,7 @@ class Snapshot:
     frame: DataFrame
     n_rows: int
     n_bytes: int
+    n_files: int = 1
     metrics: Mapping[str, Any] = field(default_factory=dict)
     folder: files.OwnedFolder | None = None
 
@@ -74,31 +75,45 @@ class Snapshot:
         spark = self.frame.sparkSession
         return self.n_bytes <= sizing.broadcast_bytes(spark) and self.n_rows <= sizing.task_rows(spark)
 
+    def spread(self) -> DataFrame:
+        """The rows, for a step that multiplies them: dealt out first if they lie in too few files."""
+        tasks = sizing.parallelism(self.frame.sparkSession)
+        return self.frame if 2 * self.n_files > tasks else self.frame.repartition(tasks)
+
     def view(self, narrow: Callable[[DataFrame], DataFrame]) -> Snapshot:
         """Apply a step that neither adds rows nor widens them much, keeping the size bounds."""
-        return Snapshot(narrow(self.frame), self.n_rows, self.n_bytes, self.metrics)
+        return replace(self, frame=narrow(self.frame), folder=None)
+
+    def summary(self, aggregate: Callable[[DataFrame], DataFrame]) -> Snapshot:
+        """An aggregate of the rows. It is stored and measured unless the rows themselves are small."""
+        return replace(self.view(aggregate), n_files=1) if self.is_small else snapshot(aggregate(self.frame))
 
-    def select(self, *columns: Column | str) -> Snapshot:
-        """A view of some columns."""
-        return self.view(lambda frame: frame.select(*columns))
+    def distinct(self, *columns: str) -> Snapshot:
+        """A :meth:`summary` with the distinct values of some columns."""
+        return self.summary(lambda frame: frame.select(*columns).distinct())
 
-    def where(self, condition: Column | str) -> Snapshot:
-        """A view of some rows."""
-        return self.view(lambda frame: frame.where(condition))
+    def grouped(self, keys: str | list[str], **aggregates: Column) -> Snapshot:
+        """A :meth:`summary` with some named aggregates per key."""
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return self.summary(lambda frame: frame.groupBy(keys).agg(*named))
 
-    def counted(self, condition: Column | str, n_rows: int) -> Snapshot:
-        """A view of rows of even width whose number is known, for example from ``metrics``."""
-        return Snapshot(self.frame.where(condition), n_rows, self.n_bytes * n_rows // max(self.n_rows, 1))
+    def select(self, *columns: Column | str, **renamed: str) -> Snapshot:
+        """A view of some columns. Those to rename are given as ``new_name="old_name"``."""
+        aliased = [F.expr(f"`{old}` AS `{new}`") for new, old in renamed.items()]
+        return self.view(lambda frame: frame.select(*columns, *aliased))
 
-    def pick(self, **columns: str) -> Snapshot:
-        """A view of some columns under new names, given as ``new_name="old_name"``."""
-        return self.view(lambda frame: frame.select(*columns.values()).toDF(*columns))
+    def where(self, condition: Column | str, n_rows: int | None = None) -> Snapshot:
+        """A view of some rows. If they are of even width, their known number ``n_rows`` tightens the bounds."""
+        kept = self.view(lambda frame: frame.where(condition))
+        if n_rows is None:
+            return kept
+        return replace(kept, n_rows=n_rows, n_bytes=self.n_bytes * n_rows // max(self.n_rows, 1))
 
     def union(self, other: Snapshot) -> Snapshot:
         """A view of the rows of both."""
-        return Snapshot(
-            self.frame.unionByName(other.frame), self.n_rows + other.n_rows, self.n_bytes + other.n_bytes
-        )
+        n_files = max(self, other, key=lambda part: part.n_rows).n_files
+        both = self.frame.unionByName(other.frame)
+        return Snapshot(both, self.n_rows + other.n_rows, self.n_bytes + other.n_bytes, n_files)
 
     def in_session(self, spark: SparkSession) -> Snapshot:
         """The same files, read under another session's settings."""
@@ -115,10 +130,11 @@ def write_snapshot(frame: DataFrame, folder: files.OwnedFolder, **metrics: Colum
     spark = frame.sparkSession
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    frame.observe(observation, F.expr("count(1) AS n_rows"), *aggregates).write.parquet(folder.path)
+    with sizing.fine_partitions(spark):
+        frame.observe(observation, F.expr("count(1) AS n_rows"), *aggregates).write.parquet(folder.path)
     measured = observation.get
     stored = spark.read.schema(frame.schema).parquet(folder.path)
-    return Snapshot(stored, measured.pop("n_rows"), files.total_bytes(spark, folder.path), measured, folder)
+    return Snapshot(stored, measured.pop("n_rows"), *files.bytes_and_files(spark, folder.path), measured, folder)
 
 
 def snapshot(frame: DataFrame, **metrics: Column) -> Snapshot:

@@ -23,10 +23,11 @@ def split_path(spark: SparkSession, path: str) -> tuple[str, str]:
     return absolute.getParent().toString(), absolute.getName()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
+def bytes_and_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The total size and the number of the files at or under ``path``."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -70,7 +70,7 @@ class Version:
             return Snapshot(spark.range(1).select(*columns).limit(0), 0, 0)
         reader = spark.read.schema(StructType.fromJson(self._manifest["schemas"][name]))
         frame = reader.parquet(*(f"{self._store.root}/data/{part['name']}" for part in parts))
-        return Snapshot(frame, sum(part["rows"] for part in parts), sum(part["bytes"] for part in parts))
+        return Snapshot(frame, *(sum(part[measure] for part in parts) for measure in ("rows", "bytes", "files")))
 
 
 class Transaction(Version):
@@ -197,7 +197,7 @@ def publish(root: str, tables: Mapping[str, DataFrame], **properties: Any) -> Ve
 
 
 def _describe(part: Snapshot) -> dict[str, Any]:
-    return {"name": part.folder.name, "rows": part.n_rows, "bytes": part.n_bytes}
+    return {"name": part.folder.name, "rows": part.n_rows, "bytes": part.n_bytes, "files": part.n_files}
 
 
 def _first_to_merge(sizes: list[int]) -> int:

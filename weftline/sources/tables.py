@@ -42,8 +42,8 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     table = read_batch(spark, path, name)
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        split_bytes = sizing.byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-        if files.total_bytes(spark, path) < cores * split_bytes and len(table.inputFiles()) < cores:
+        n_bytes, n_files = files.bytes_and_files(spark, path)
+        if n_files < cores and n_bytes < cores * sizing.byte_setting(spark, "spark.sql.files.maxPartitionBytes"):
             return table.repartition(cores)
     return table
 

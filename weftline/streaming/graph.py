@@ -106,10 +106,10 @@ class RecentCounts(StreamJob):
         if first < transaction.properties.get("now", first):
             raise ValueError("events must be read in the order of arrived_at")
         transaction.properties["now"] = last
-        instants = batch.frame.groupBy("vertex_id", "latest").agg(F.col("latest").alias("earliest"), F.count("*").alias("n"))
+        instants = batch.grouped(["vertex_id", "latest"], earliest=F.col("latest"), n=F.count("*"))
         self._append(transaction, "buckets", self.fold("buckets", instants, transaction))
 
-    def fold(self, name: str, rows: DataFrame, version: Version) -> DataFrame:
+    def fold(self, name: str, rows: DataFrame | Snapshot, version: Version) -> DataFrame:
         """Drop expired buckets, and merge those whose events lie on one step of a geometric scale of age."""
         live = rows.where(F.col("latest") > version.properties.get("now", 0) - self.horizon_days * _DAY)
         aged = total_before(live, ["vertex_id"], [F.desc("latest"), F.desc("earliest")], F.col("n"), "n_later")

@@ -39,12 +39,13 @@ class RecommendationUpdates(StreamJob):
         earlier = lookup(stored, users, "user_id", "semi")
         before = current_ratings(earlier).withColumn("sign", F.lit(-1))
         histories = snapshot(before.union(current_ratings(earlier.union(added.frame)).withColumn("sign", F.lit(1))))
-        self._append(transaction, "links", recommender.item_links(histories.frame).where("strength != 0"))
+        self._append(transaction, "links", recommender.item_links(histories).where("strength != 0"))
         self._append(transaction, "totals", recommender.item_totals(histories.frame))
 
         now = histories.where("sign = 1")
-        needed = lookup(transaction.table("links"), now.view(lambda rows: rows.select("item_id").distinct()), "item_id", "semi")
-        lists = recommender.recommend(now, self.fold("links", needed, transaction), self.read("totals", transaction), self.k)
+        links = lookup(transaction.table("links"), now.distinct("item_id"), "item_id", "semi")
+        totals = transaction.table("totals").summary(lambda rows: self.fold("totals", rows, transaction))
+        lists = recommender.recommend(now, self.fold("links", links, transaction), totals, self.k)
         self._append(transaction, "lists", lists.select("*", stamp))
 
     def fold(self, name: str, rows: DataFrame, version: Version) -> DataFrame:
