@@ -129,6 +129,15 @@ def test_shortest_cycles(spark, any_size):
     assert rows(found) == [(vertex, *brute_force.shortest_cycles(graph, vertex)) for vertex in ids]
 
 
+def test_shortest_cycles_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "STEPS_BEFORE_SHORTCUTS", 3)
+    detours = [*pairwise([20, *range(1001, 1010), 30]), *pairwise([100, *range(2001, 2060), 150]), (200, 1005)]
+    edges = ring(0, 400) + detours + ring(3000, 31) + list(pairwise(range(4000, 4060)))
+    graph, ids = brute_force.successors(edges), [0, 25, 2030, 3000, 4030]
+    found = traversal.shortest_cycles(frame(spark, edges, EDGES), watched(spark, ids))
+    assert rows(found) == [(vertex, *brute_force.shortest_cycles(graph, vertex)) for vertex in ids]
+
+
 def test_pagerank(spark, any_size):
     weights = {vertex: Counter(targets) for vertex, targets in brute_force.successors(SPARSE).items()}
     scores = dict(rows(centrality.pagerank(frame(spark, SPARSE, EDGES), iterations=7)))

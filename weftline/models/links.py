@@ -13,6 +13,7 @@ entries plus k from each list gives the exact top k, and the neighbours of a hub
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftline.functions.numbers import quotient
 from weftline.operators.graph.structure import both_ways
 from weftline.plans.joins import lookup
 from weftline.plans.ranking import first_places, top_k, with_place
@@ -24,6 +25,8 @@ _POPULAR = 100
 _SHARED = 1000
 # How a vertex is tied to a neighbour; both bits are set if edges run both ways.
 _OUTGOING, _INCOMING = 1, 2
+# Lists of neighbours are fetched this many entries at a time.
+_PAGE = 16
 
 
 def predict_links(edges: DataFrame, k: int = 5, replayed_share: float = 0.15) -> DataFrame:
@@ -61,24 +64,28 @@ def _candidates(edges: DataFrame, k: int) -> DataFrame:
     neighbours = lookup(ties, vertices, "dst", load="degree").drop("degree")
     neighbours = lookup(neighbours, vertices.select("degree", src="dst"), "src", load="degree")
     lists = snapshot(with_place(neighbours, ["src"], by_popularity))
-    chart = with_place(vertices.frame.select("dst", "fans"), [], by_popularity)
+    chart = with_place(vertices.select("dst", "fans"), [], by_popularity)
 
     answers = lists.frame.where(F.col("tie") == _INCOMING).withColumn("rule", F.lit(_ANSWER))
     readers = first_places(vertices.select(src="dst", n="n_needed").frame, F.col("n"))
     popular = lookup(readers, chart, "place").withColumn("rule", F.expr(f"{_POPULAR} + int(log2(place + 1))"))
-    visits = lists.select("degree", middle="src", src="dst", first_tie="tie", n="n_needed").frame
-    shared = lookup(
-        first_places(visits, F.least("n", "degree")),
-        lists.select("place", "dst", "fans", middle="src"),
-        ["middle", "place"],
-    ).withColumn("rule", F.expr(f"{_SHARED} * first_tie + int(log2(degree))"))
+    pages = lists.frame.groupBy(F.col("src").alias("middle"), quotient(F.col("place"), _PAGE).alias("page")).agg(
+        F.collect_list(F.struct("place", "dst", "fans")).alias("entries"), F.max("degree").alias("n_readers")
+    )
+    visits = lists.frame.selectExpr("src AS middle", "dst AS src", "tie", "degree", "least(n_needed, degree) AS n")
+    reading = first_places(visits, F.ceil(F.col("n") / _PAGE)).withColumnRenamed("place", "page")
+    shared = (
+        lookup(reading, pages, ["middle", "page"], load="n_readers")
+        .select("src", "n", F.expr(f"{_SHARED} * tie + int(log2(degree)) AS rule"), F.inline("entries"))
+        .where("place < n")
+    )
     columns = ["src", "dst", "rule", "fans"]
     return answers.select(columns).union(popular.select(columns)).union(shared.select(columns)).where("src != dst")
 
 
 def _hit_rates(candidates: DataFrame, edges: DataFrame) -> dict[int, float]:
     """The share of each rule's new candidates that ``came_true``. There are a few hundred rules at most."""
-    judged = lookup(candidates, edges, ["src", "dst"], "left").where("came_true IS NOT FALSE")
+    judged = candidates.join(edges, ["src", "dst"], "left").where("came_true IS NOT FALSE")
     rates = {_ANSWER: 0.0} | dict(judged.groupBy("rule").agg(F.count("came_true") / (F.count("*") + 1)).collect())
     # A lower place in the chart must not score higher, or reading only the top of it would not be enough.
     for rule in sorted(rule for rule in rates if _POPULAR < rule < _SHARED):

@@ -123,10 +123,11 @@ def _leaders(edges: Snapshot, quiet_share: float = 0.0) -> Snapshot:
     arcs = edges.select("*", forward).union(edges.select(backward, src="dst", dst="src"))
     with RepeatedLookup(arcs, ["src", "is_forward"]) as neighbours:
         while news.n_rows > quiet_share * state.n_rows:
-            offers = news.select("is_forward", src="dst", offer="ticket")
-            followers = lookup(state.select(leader.alias("src"), "dst", "is_forward"), offers, ["src", "is_forward"])
+            changed, current = (rows.select("is_forward", src="dst", offer="ticket") for rows in (news, state))
+            followers = state.select(leader.alias("src"), "dst", "is_forward")
+            offers = neighbours.join(changed).unionByName(lookup(followers, current, ["src", "is_forward"]))
             updated = (
-                state.frame.unionByName(neighbours.join(offers).unionByName(followers), allowMissingColumns=True)
+                state.frame.unionByName(offers, allowMissingColumns=True)
                 .groupBy("dst", "is_forward")
                 .agg(F.expr("least(min(offer), min(ticket)) AS ticket"), F.expr("min(offer) < min(ticket) AS is_news"))
             )

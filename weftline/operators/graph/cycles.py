@@ -176,6 +176,13 @@ def vertex_cycle_counts(edges: DataFrame, lengths: Sequence[int] = (2, 3, 4)) ->
     )
 
 
+def edge_cycle_counts(edges: DataFrame, lengths: Sequence[int] = (3, 4, 5)) -> DataFrame:
+    """``src, dst, n_cycles, shortest``: the cycles that removing an edge would break, and their least length."""
+    k = F.size("cycle")
+    hops = elements(_search(edges, lengths), "cycle", "src").withColumn("dst", F.get("cycle", (F.col("index") + 1) % k))
+    return hops.groupBy("src", "dst").agg(F.count("*").alias("n_cycles"), F.min(k).alias("shortest"))
+
+
 def cycle_rings(edges: DataFrame, lengths: Sequence[int] = (3, 4)) -> DataFrame:
     """``vertex_id, ring_id, ring_size, ring_cycles``, merging short cycles that share a vertex."""
     visits = _search(edges, lengths).select(F.get("cycle", 0).alias("src"), F.explode("cycle").alias("dst"))

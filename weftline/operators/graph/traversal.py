@@ -1,4 +1,8 @@
-"""Breadth-first searches around a list of watched vertices, which has a ``vertex_id`` column."""
+"""Breadth-first searches around a list of watched vertices, which has a ``vertex_id`` column.
+
+No search has a limit on its depth. One that runs long is following chains, and from then on every
+step also halves the chains that lie ahead of it.
+"""
 
 from functools import reduce
 from itertools import count
@@ -6,12 +10,16 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftline.operators.graph.structure import both_ways, graph_vertices, simple_edges
+from weftline.operators.graph.structure import graph_vertices, simple_edges
 from weftline.plans.joins import lookup, pair_join, restrict
+from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, advance, snapshot
 
-# A search that is still running after this many steps is following chains, and starts to shorten them.
-STEPS_BEFORE_SHORTCUTS = 12
+STEPS_BEFORE_SHORTCUTS = 10
+# A search whose state grows by less than this in a step has stopped fanning out.
+_SLOW_GROWTH = 1.25
+# Path counts can outgrow 64 bits at vertices that turn out not to matter.
+_ONE_PATH = "CAST(1 AS decimal(38, 0))"
 
 
 def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -19,23 +27,17 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     Both are null where no target can be reached.
     """
-    steps = snapshot(simple_edges(edges).withColumn("length", F.lit(1).cast("bigint")))
-    listed = targets.select("vertex_id").distinct().withColumn("hops", F.lit(0).cast("bigint"))
-    is_target = F.col("hops").isNotNull()
-    n_changed = F.count_if("has_changed")
-    state = snapshot(
-        lookup(graph_vertices(edges), listed, "vertex_id", "left").withColumns(
-            {"watched_id": F.when(is_target, F.col("vertex_id")), "has_changed": is_target}
-        ),
-        n_changed=n_changed,
-    )
+    steps = _steps(edges)
+    listed = snapshot(targets.select("vertex_id").distinct().selectExpr("*", "0L AS hops", "vertex_id AS watched_id"))
+    start = lookup(graph_vertices(edges), listed, "vertex_id", "left").withColumn("is_news", F.col("hops") == 0)
+    state = snapshot(start, n_news=F.count_if("is_news"))
     for step in count():
-        if not state.metrics["n_changed"]:
+        if not state.metrics["n_news"]:
             return state.frame.select("vertex_id", F.col("hops").cast("int"), "watched_id")
-        news = state.where("has_changed", state.metrics["n_changed"])
-        state = advance(state, _relaxed(state, news, steps), n_changed=n_changed)
+        state = advance(state, _with_better_answers(state, steps), n_news=F.count_if("is_news"))
         if step >= STEPS_BEFORE_SHORTCUTS:
-            steps = advance(steps, _with_shortcuts(steps, state))
+            reached = state.where("hops IS NOT NULL")
+            steps = advance(steps, _with_shortcuts(steps, keep=reached, max_length=state.n_rows))
 
 
 def shortest_cycles(edges: DataFrame, watched: DataFrame) -> DataFrame:
@@ -44,65 +46,58 @@ def shortest_cycles(edges: DataFrame, watched: DataFrame) -> DataFrame:
     Every vertex is searched from in both directions at once, counting shortest paths. Its search ends
     when the two fronts meet, or when either runs dry, which leaves a null ``k``.
     """
-    arcs = snapshot(both_ways(simple_edges(edges)))
-    sources = watched.select("vertex_id").distinct()
-    state = snapshot(
-        sources.selectExpr(
-            "vertex_id",
-            "vertex_id AS src",
-            "0 AS hops_out",
-            "CAST(1 AS decimal(38, 0)) AS paths_out",
-            "0 AS hops_back",
-            "CAST(1 AS decimal(38, 0)) AS paths_back",
-        )
-    )
-    searching, finished = state, []
+    steps = _steps(edges)
+    at_start = [f"{value} AS {name}_{way}" for way in ("out", "back") for name, value in (("hops", 0), ("paths", _ONE_PATH))]
+    state = searching = snapshot(watched.select("vertex_id").distinct().selectExpr("*", "vertex_id AS src", *at_start))
+    finished = []
     for depth in count(1):
-        state = advance(state, _widened(searching, arcs, depth))
+        previous_size = state.n_rows
+        state = advance(state, _widened(searching, steps, depth))
         outcomes = snapshot(_outcomes(state.frame, depth), n_open=F.count_if("is_open"))
         finished.append(outcomes.frame.where("NOT is_open").drop("is_open"))
         if not outcomes.metrics["n_open"]:
-            return reduce(DataFrame.union, finished)
+            break
         searching = restrict(state, outcomes.where("is_open"), "vertex_id")
+        if depth >= STEPS_BEFORE_SHORTCUTS and previous_size < state.n_rows < previous_size * _SLOW_GROWTH:
+            finished.append(_long_cycles(searching, steps, outcomes.where("is_open")))
+            break
+    return reduce(DataFrame.union, finished)
 
 
-def _relaxed(state: Snapshot, news: Snapshot, steps: Snapshot) -> DataFrame:
-    """Let every vertex with an edge to one whose answer changed take that answer, if it is better."""
-    offers = lookup(steps, news.select("hops", "watched_id", dst="vertex_id"), "dst").select(
-        "src", F.col("hops") + F.col("length"), "watched_id", F.lit(True)
-    )
-    answers = state.frame.withColumn("has_changed", F.lit(False)).union(offers)
-    best = F.min(F.when(F.col("hops").isNotNull(), F.struct("hops", "watched_id", "has_changed")))
-    return answers.groupBy("vertex_id").agg(best.alias("best")).select("vertex_id", "best.*")
+def _steps(edges: DataFrame) -> Snapshot:
+    return snapshot(simple_edges(edges).selectExpr("*", "1L AS length"))
 
 
-def _with_shortcuts(steps: Snapshot, state: Snapshot) -> DataFrame:
-    """Lead edges past the unreached vertices that have a single way out, halving every chain of them."""
-    exits = steps.frame.groupBy("src").agg(F.min("dst").alias("exit"), F.max("dst").alias("last"), F.min("length"))
-    single = exits.where("exit = last").drop("last").toDF("dst", "exit", "further")
-    passable = lookup(single, state.where("hops IS NULL").select(dst="vertex_id"), "dst", "semi")
+def _with_shortcuts(steps: Snapshot, keep: Snapshot, max_length: int) -> DataFrame:
+    """Lead steps past the vertices that have a single way out, except for those listed in ``keep``."""
+    exits = steps.grouped("src", n_exits=F.count("*"), beyond=F.min("dst"), further=F.min("length"))
+    single = exits.where("n_exits = 1").select("beyond", "further", dst="src")
     return (
-        lookup(steps, passable, "dst", "left")
-        .selectExpr("src", "coalesce(exit, dst) AS dst", "length + coalesce(further, 0) AS length")
-        .where((F.col("src") != F.col("dst")) & (F.col("length") < state.n_rows))
+        lookup(steps, restrict(single, keep.select(dst="vertex_id"), "dst", "anti"), "dst", "left")
+        .selectExpr("src", "coalesce(beyond, dst) AS dst", "length + coalesce(further, 0) AS length")
+        .where(F.col("length") <= max_length)
     )
 
 
-def _widened(state: Snapshot, arcs: Snapshot, depth: int) -> DataFrame:
+def _with_better_answers(state: Snapshot, steps: Snapshot) -> DataFrame:
+    """Let every vertex with a step to one whose answer changed take that answer, if it is better."""
+    news = state.where("is_news", n_rows=state.metrics["n_news"]).select("hops", "watched_id", dst="vertex_id")
+    offers = lookup(steps, news, "dst").selectExpr("src", "hops + length", "watched_id", "true")
+    answers = state.frame.withColumn("is_news", F.lit(False)).union(offers)
+    best = F.min(F.when(F.col("hops").isNotNull(), F.struct("hops", "watched_id", "is_news")))
+    return answers.groupBy("vertex_id").agg(best.alias("best")).select("vertex_id", "best.*")
+
+
+def _widened(state: Snapshot, steps: Snapshot, depth: int) -> DataFrame:
     """Move both fronts to ``depth``. A vertex keeps the distances and counts that it already has."""
-    outward, homeward = (
-        state.where(f"hops_{way} = {depth - 1}").select(
-            "vertex_id", "src", F.lit(way == "out").alias("is_forward"), n=f"paths_{way}"
-        )
-        for way in ("out", "back")
-    )
-    moved = pair_join(arcs, outward.union(homeward), ["src", "is_forward"])
-    arrivals = moved.drop("src").withColumnRenamed("dst", "src")
-    columns = []
-    for way, heading in (("out", "is_forward"), ("back", "NOT is_forward")):
-        columns.append(F.expr(f"coalesce(max(hops_{way}), max(if({heading}, {depth}, NULL))) AS hops_{way}"))
-        columns.append(F.expr(f"coalesce(max(paths_{way}), sum(if({heading}, n, NULL))) AS paths_{way}"))
-    return state.frame.unionByName(arrivals, allowMissingColumns=True).groupBy("vertex_id", "src").agg(*columns)
+    rows, columns = state.frame, []
+    for way, arcs in (("out", steps.select("src", "dst")), ("back", steps.select(src="dst", dst="src"))):
+        front = state.where(f"hops_{way} = {depth - 1}").select("vertex_id", "src", f"paths_{way}")
+        arrivals = pair_join(arcs, front, "src").selectExpr("vertex_id", "dst AS src", f"paths_{way} AS new_{way}")
+        rows = rows.unionByName(arrivals, allowMissingColumns=True)
+        columns.append(F.expr(f"coalesce(max(hops_{way}), if(count(new_{way}) > 0, {depth}, NULL)) AS hops_{way}"))
+        columns.append(F.expr(f"coalesce(max(paths_{way}), sum(new_{way})) AS paths_{way}"))
+    return rows.groupBy("vertex_id", "src").agg(*columns)
 
 
 def _outcomes(state: DataFrame, depth: int) -> DataFrame:
@@ -119,3 +114,27 @@ def _outcomes(state: DataFrame, depth: int) -> DataFrame:
         "bigint(coalesce(n_odd, n_even, 0)) AS n_cycles",
         "has_fronts AND coalesce(n_odd, n_even) IS NULL AS is_open",
     )
+
+
+def _long_cycles(searching: Snapshot, steps: Snapshot, sources: Snapshot) -> DataFrame:
+    """Carry the outward fronts on alone, over shortcuts, until no more paths arrive anywhere.
+
+    Steps now differ in length, so a vertex may be reached again at the same or a shorter distance.
+    Each time it passes on just the paths that are ``unsent``.
+    """
+    front = searching.frame.agg(F.max("hops_out")).scalar()
+    reached = searching.frame.where("hops_out > 0").select(
+        "vertex_id", "src", "hops_out", "paths_out", F.when(F.col("hops_out") == front, F.col("paths_out"))
+    )
+    state = snapshot(reached.toDF("vertex_id", "src", "hops", "paths", "unsent"), n_news=F.count("unsent"))
+    max_length = steps.n_rows
+    while state.metrics["n_news"]:
+        steps = advance(steps, _with_shortcuts(steps, sources, max_length))
+        news = state.where("unsent IS NOT NULL", n_rows=state.metrics["n_news"])
+        arrivals = pair_join(steps, news, "src").selectExpr("vertex_id", "dst", "hops + length", "unsent", "unsent")
+        by_distance = state.frame.withColumn("unsent", F.lit(None)).union(arrivals).groupBy("vertex_id", "src", "hops")
+        counted = by_distance.agg(F.sum("paths").alias("paths"), F.sum("unsent").alias("unsent"))
+        nearest = top_k(counted, ["vertex_id", "src"], ["hops"], 1).drop("rank")
+        state = advance(state, nearest, n_news=F.count("unsent"))
+    returned = sources.frame.select("vertex_id").join(state.frame.where("src = vertex_id"), "vertex_id", "left")
+    return returned.selectExpr("vertex_id", "int(hops) AS k", "bigint(coalesce(paths, 0)) AS n_cycles")

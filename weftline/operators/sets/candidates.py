@@ -2,26 +2,20 @@
 
 Tokens are ordered from rare to common. A pair is met at the first token that it shares, where its
 overlap can be no more than the ``rest`` of either set from that token on. So a set is indexed only
-under tokens with enough rest, which leaves out the common ones (Xiao, Wang, Lin and Yu, 2008). A
-bitmap of each set's token hashes then rejects most chance meetings inside the join, before anything
-is shuffled (Sandes, Teodoro and Melo, 2020).
+under tokens with enough rest, which leaves out the common ones (Xiao, Wang, Lin and Yu, 2008).
+Bitmaps then reject most chance meetings.
 
 Tokens are replaced by their hashes throughout. A collision can only add a candidate.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weftline.operators.sets.bitmaps import Bitmaps
 from weftline.operators.sets.catalog import LEFT, RIGHT, SetCatalog
 from weftline.plans.joins import lookup, pair_join
 from weftline.plans.snapshots import Snapshot, snapshot
 
-_BITS_PER_TOKEN = 4
-_MAX_BITMAP_WORDS = 8
-
 
 def jaccard_candidates(
     catalog: SetCatalog,
@@ -39,8 +33,8 @@ def jaccard_candidates(
     size, rest = F.col("size"), F.col("rest")
     entries = snapshot(_entries(catalog, two_sided, weights).where(rest >= bound * size))
     # The smaller set of a pair must share a larger part of itself, so a shorter prefix will do for it.
-    smaller = _as_role(entries.where(rest >= 2 * bound / (1 + bound) * size), "b")
-    larger = _as_role(entries, "a")
+    smaller = as_role(entries.where(rest >= 2 * bound / (1 + bound) * size), "b")
+    larger = as_role(entries, "a")
     keys = ["hash"]
     if two_sided:
         larger = larger.select("*", (F.col("a_side") == LEFT).alias("left_is_larger"))
@@ -63,11 +57,16 @@ def containment_candidates(catalog: SetCatalog, bound: float) -> DataFrame:
     """``a_key, b_key`` where the right set may hold a share of at least ``bound`` of the left one."""
     is_left = F.col("side") == LEFT
     entries = snapshot(_entries(catalog, True, None).where(~is_left | (F.col("rest") >= bound * F.col("size"))))
-    pairs = pair_join(_as_role(entries.where(~is_left), "b"), _as_role(entries.where(is_left), "a"), "hash")
+    pairs = pair_join(as_role(entries.where(~is_left), "b"), as_role(entries.where(is_left), "a"), "hash")
     likely = pairs.where(_overlap_bound(catalog) >= bound * F.col("a_size"))
     return likely.select("a_set_key", "b_set_key").toDF("a_key", "b_key").distinct()
 
 
+def as_role(entries: Snapshot, role: str) -> Snapshot:
+    """One side of a join on ``hash``, with ``role`` put before the names of all other columns."""
+    return entries.select("hash", **{f"{role}_{name}": name for name in entries.frame.columns if name != "hash"})
+
+
 def _entries(catalog: SetCatalog, two_sided: bool, weights: Snapshot | None) -> DataFrame:
     """A row per set and token that some partner could share, with what the filters need to know."""
     token_hash = F.xxhash64("token").alias("hash")
@@ -83,13 +82,6 @@ def _entries(catalog: SetCatalog, two_sided: bool, weights: Snapshot | None) ->
 
     commonest_first = Window.partitionBy("set_key").orderBy(F.desc_nulls_last("cost"), "hash")
     whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_words = _bitmap_words(catalog)
-    bitmap = [
-        F.expr(f"bit_or(if(pmod(hash >> 6, {n_words}) = {word}, shiftleft(1L, int(hash & 63)), 0L))")
-        .over(whole_set)
-        .alias(f"bits{word}")
-        for word in range(n_words)
-    ]
     entries = ranked.select(
         "hash",
         "cost",
@@ -99,23 +91,14 @@ def _entries(catalog: SetCatalog, two_sided: bool, weights: Snapshot | None) ->
         F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0)).alias("rest"),
         F.sum("weight").over(whole_set).alias("size"),
         F.min("weight").over(whole_set).alias("lightest"),
-        *bitmap,
+        *(word.over(whole_set).alias(name) for name, word in Bitmaps(catalog).aggregates().items()),
     )
     return entries.where(F.col("cost").isNotNull()).drop("cost")
 
 
-def _as_role(entries: Snapshot, role: str) -> Snapshot:
-    return entries.select("hash", **{f"{role}_{name}": name for name in entries.frame.columns if name != "hash"})
-
-
-def _bitmap_words(catalog: SetCatalog) -> int:
-    return min(_MAX_BITMAP_WORDS, 1 + int((catalog.sets.metrics["mean_size"] or 0) * _BITS_PER_TOKEN) // 64)
-
-
 def _overlap_bound(catalog: SetCatalog) -> Column:
-    """The most that two entries can share. A bit set on one side only stands for an unshared token."""
-    bounds = [F.col("a_rest"), F.col("b_rest")]
-    for own, other in ("ab", "ba"):
-        unshared = (F.expr(f"bit_count({own}_bits{w} & ~{other}_bits{w})") for w in range(_bitmap_words(catalog)))
-        bounds.append(F.col(f"{own}_size") - F.col(f"{own}_lightest") * reduce(add, unshared))
-    return F.least(*bounds)
+    """The most that two entries can share, if they met at their first shared token."""
+    bitmaps = Bitmaps(catalog)
+    a_at_most = F.col("a_size") - F.col("a_lightest") * bitmaps.unshared("a", "b")
+    b_at_most = F.col("b_size") - F.col("b_lightest") * bitmaps.unshared("b", "a")
+    return F.least("a_rest", "b_rest", a_at_most, b_at_most)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weftline.functions.arrays import as_set, elements, fingerprint
 from weftline.functions.numbers import jaccard
 from weftline.plans import sizing
-from weftline.plans.joins import expand_pairs, lookup, pair_join
+from weftline.plans.joins import expand_pairs, lookup
 from weftline.plans.snapshots import Snapshot, snapshot
 
 LEFT = "R"
@@ -103,9 +103,3 @@ class SetCatalog:
         """``r_id, s_id, sim`` from scored pairs of sets; two ids score the best of their records."""
         pairs = self.spell_out(set_pairs.select("a_key", "b_key", "sim"), self.left_ids, self.right_ids)
         return pairs.groupBy("r_id", "s_id").agg(F.max("sim").alias("sim"))
-
-    def score_id_pairs(self, pairs: DataFrame) -> DataFrame:
-        """``r_id, s_id, sim``, comparing all the records of the given ``r_id, s_id`` pairs."""
-        with_left = pair_join(pairs.select("r_id", "s_id"), self.left_ids, "r_id")
-        scored = self.with_jaccard(pair_join(with_left, self.right_ids, "s_id"))
-        return scored.groupBy("r_id", "s_id").agg(F.max("sim").alias("sim"))

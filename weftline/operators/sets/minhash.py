@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from weftline.functions.arrays import elements
 from weftline.functions.numbers import pruning_bound
+from weftline.operators.sets.bitmaps import Bitmaps
+from weftline.operators.sets.candidates import as_role
 from weftline.operators.sets.catalog import LEFT, RIGHT, SetCatalog, both_sides
-from weftline.operators.sets.similarity import similarity_join
-from weftline.plans.joins import lookup, pair_join
-from weftline.plans.snapshots import Snapshot, snapshot
+from weftline.operators.sets.incremental import pairs_with_new_records
+from weftline.plans.joins import lookup, pair_join, restrict
+from weftline.plans.snapshots import snapshot
 
-HASHES_PER_BAND = 3
-# Ids with more different sets than this are scored by the exact join, not set by set.
-MAX_SETS_PER_ID = 16
+HASHES_PER_BAND = 2
+# Records are not left to chance if this many share their id or their set. The first would be costly
+# to rescore, and with the second a single miss would lose a great many pairs.
+CROWD = 32
 
 
 def bands_needed(threshold: float, recall: float) -> int:
@@ -33,35 +36,50 @@ def approx_similarity_join(r: DataFrame, s: DataFrame, threshold: float, recall:
     """``r_id, s_id, sim`` for nearly all similar pairs, and always for equal sets."""
     bound = pruning_bound(threshold)
     n_bands = bands_needed(threshold, recall)
-    catalog = SetCatalog(both_sides(r, s))
-    buckets = snapshot(_buckets(catalog.sets.frame, n_bands))
-    colliding = pair_join(
-        buckets.where(F.col("side") == LEFT).select("bucket", a_key="set_key", a_size="size"),
-        buckets.where(F.col("side") == RIGHT).select("bucket", b_key="set_key", b_size="size"),
-        "bucket",
-    ).where(F.least("a_size", "b_size") >= bound * F.greatest("a_size", "b_size"))
-    scored = catalog.with_jaccard(colliding.select("a_key", "b_key").distinct())
-    found = catalog.best_per_id_pair(scored.where(F.col("sim") >= threshold))
+    records = both_sides(r, s)
+    catalog = SetCatalog(records)
+    set_pairs = catalog.with_jaccard(_candidates(catalog, n_bands, bound)).where(F.col("sim") >= threshold)
 
+    crowded = snapshot(_crowded_ids(catalog))
+    left, right = catalog.left_ids, catalog.right_ids
+    if crowded.n_rows:
+        left = restrict(left, crowded.where(F.col("side") == LEFT).select(r_id="id"), "r_id", "anti")
+        right = restrict(right, crowded.where(F.col("side") == RIGHT).select(s_id="id"), "s_id", "anti")
+    found = catalog.spell_out(set_pairs, left, right).select("r_id", "s_id").distinct()
     # The best records of two ids need not be the ones that collided, so all of theirs are compared.
-    crowded = snapshot(catalog.members.frame.groupBy("side", "id").count().where(F.col("count") > MAX_SETS_PER_ID))
-    if not crowded.n_rows:
-        return catalog.score_id_pairs(found)
-    left, right = (crowded.where(F.col("side") == side).select("id") for side in (LEFT, RIGHT))
-    found = lookup(lookup(found, left.select(r_id="id"), "r_id", "anti"), right.select(s_id="id"), "s_id", "anti")
-    return catalog.score_id_pairs(found).unionByName(_exact_pairs_of(left, right, r, s, threshold))
+    scored = catalog.with_jaccard(lookup(lookup(found, left, "r_id"), right, "s_id")).select("r_id", "s_id", "sim")
+    if crowded.n_rows:
+        others, in_crowds = (snapshot(lookup(records, crowded, ["side", "id"], how)) for how in ("anti", "semi"))
+        scored = scored.unionByName(pairs_with_new_records(others, in_crowds, threshold))
+    return scored.groupBy("r_id", "s_id").agg(F.max("sim").alias("sim"))
 
 
-def _buckets(sets: DataFrame, n_bands: int) -> DataFrame:
-    """A row per set and band, with the hash of the band's minima as ``bucket``."""
-    hashed = elements(sets, "tokens", "token").select("side", "set_key", F.xxhash64("token").alias("hash"))
+def _candidates(catalog: SetCatalog, n_bands: int, bound: float) -> DataFrame:
+    """``a_key, b_key`` for sets that agree in all the minima of some band and pass the bitmap test."""
+    bitmaps = Bitmaps(catalog)
     seeds = [range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND) for band in range(n_bands)]
-    bands = (F.expr(f"xxhash64({', '.join(f'min(xxhash64({seed}, hash))' for seed in band)})") for band in seeds)
-    signatures = hashed.groupBy("side", "set_key").agg(F.count("*").alias("size"), F.array(*bands).alias("buckets"))
-    return elements(signatures, "buckets", "bucket").select("side", "set_key", "size", "bucket")
+    bands = [F.xxhash64(*(F.expr(f"min(xxhash64({seed}, hash))") for seed in band)) for band in seeds]
+    summaries = {"size": F.count("*"), "bands": F.array(*bands), **bitmaps.aggregates()}
+    signatures = (
+        catalog.held_tokens()
+        .withColumn("hash", F.xxhash64("token"))
+        .groupBy("side", "set_key")
+        .agg(*(summary.alias(name) for name, summary in summaries.items()))
+    )
+    buckets = snapshot(elements(signatures, "bands", "hash").drop("bands", "index"))
+    is_left = F.col("side") == LEFT
+    colliding = pair_join(as_role(buckets.where(is_left), "a"), as_role(buckets.where(~is_left), "b"), "hash")
+    a_size, b_size = F.col("a_size"), F.col("b_size")
+    most_shared = F.least(a_size - bitmaps.unshared("a", "b"), b_size - bitmaps.unshared("b", "a"))
+    likely = colliding.where(most_shared >= bound / (1 + bound) * (a_size + b_size))
+    return likely.select("a_set_key", "b_set_key").toDF("a_key", "b_key").distinct()
 
 
-def _exact_pairs_of(left: Snapshot, right: Snapshot, r: DataFrame, s: DataFrame, threshold: float) -> DataFrame:
-    with_left = similarity_join(lookup(r, left, "id", "semi"), s, threshold)
-    with_right_only = similarity_join(lookup(r, left, "id", "anti"), lookup(s, right, "id", "semi"), threshold)
-    return with_left.unionByName(with_right_only)
+def _crowded_ids(catalog: SetCatalog) -> DataFrame:
+    """``side, id`` for the ids with many sets, and for those with a set that many records have."""
+    crowded = catalog.members.frame.groupBy("side", "id").count().where(F.col("count") >= CROWD).drop("count")
+    if (catalog.sets.metrics["most_copies"] or 0) < CROWD:
+        return crowded
+    much_copied = catalog.sets.frame.where(F.col("n_records") >= CROWD).select("set_key", "n_records")
+    copies = lookup(catalog.members, much_copied, "set_key", "semi", load="n_records")
+    return crowded.union(copies.select("side", "id")).distinct()

@@ -5,6 +5,7 @@ distinct non-null tokens. Both collections are ordered by their joint token freq
 prefix filter is only complete under one shared order.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -59,9 +60,34 @@ def candidate_pairs(r: DataFrame, s: DataFrame, threshold: float) -> DataFrame:
     return catalog.best_per_id_pair(catalog.with_jaccard(sharing.select("a_key", "b_key").distinct()))
 
 
+def prefix_filter_cost(r: DataFrame, s: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """``threshold_pct, n_entries, n_meetings, most_per_token``: the work of a plain prefix join, unjoined.
+
+    ``n_entries`` is the size of the prefix index. ``n_meetings`` counts the pairs of a left and a right
+    entry under one token, and ``most_per_token`` is the most that a single token accounts for.
+    """
+    lengths = [F.struct(F.lit(percent).alias("threshold_pct"), _prefix_length(percent / 100).alias("n")) for percent in percents]
+    per_threshold = _ordered_sets(SetCatalog(both_sides(r, s))).select("*", F.inline(F.array(*lengths)))
+    entries = elements(per_threshold, F.slice("tokens", 1, F.col("n")), "token")
+    n_left, n_right = (F.sum(F.when(F.col("side") == side, F.col("n_records")).otherwise(0)) for side in (LEFT, RIGHT))
+    return (
+        entries.groupBy("threshold_pct", "token")
+        .agg(F.sum("n_records").alias("n_entries"), (n_left * n_right).alias("n_meetings"))
+        .groupBy("threshold_pct")
+        .agg(
+            F.sum("n_entries").alias("n_entries"),
+            F.sum("n_meetings").alias("n_meetings"),
+            F.max("n_meetings").alias("most_per_token"),
+        )
+    )
+
+
 def jaccard_scores(pairs: DataFrame, r: DataFrame, s: DataFrame) -> DataFrame:
     """``r_id, s_id, sim`` for given id pairs: the highest similarity among their non-empty records."""
-    return SetCatalog(both_sides(r, s)).score_id_pairs(pairs)
+    catalog = SetCatalog(both_sides(r, s))
+    with_left = pair_join(pairs.select("r_id", "s_id").distinct(), catalog.left_ids, "r_id")
+    scored = catalog.with_jaccard(pair_join(with_left, catalog.right_ids, "s_id"))
+    return scored.groupBy("r_id", "s_id").agg(F.max("sim").alias("sim"))
 
 
 def _ordered_sets(catalog: SetCatalog) -> DataFrame:

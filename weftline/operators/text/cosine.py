@@ -1,7 +1,7 @@
 """Exact all-pairs cosine similarity of TF-IDF vectors.
 
 Terms are put in bands from rare to common. Say ``rest`` is the length of the part of a unit vector
-that lies in a given band or later. By Cauchy-Schwarz, those bands add at most ``rest_a * rest_b`` to
+that lies in a given band or later. By Cauchy-Schwarz, those bands add at most ``a_rest * b_rest`` to
 a dot product. So only the early bands, where that product is large, need to be joined, and common
 terms never are. Vectors stay in rows throughout, and of equal ones only the first is compared.
 """
@@ -27,8 +27,9 @@ def similar_documents(postings: DataFrame, threshold: float) -> DataFrame:
     copies = snapshot(_with_first_copy(banded), largest_group=F.max("n_copies"))
     originals = copies.where("doc_id = first_id")
 
-    vectors = snapshot(_unit_vectors(banded, originals))
-    different = _cosines(snapshot(_candidates(vectors, bound)), vectors).where(rounded("cosine") >= threshold)
+    unseen = bound * (1 - _MARGIN)
+    candidates = snapshot(_candidates(snapshot(_early_terms(banded, originals, unseen)), bound, unseen))
+    different = _cosines(candidates, banded).where(rounded("cosine") >= threshold).select("a_key", "b_key", "cosine")
     equal = originals.frame.where("n_copies > 1").select("doc_id", "doc_id", F.lit(1.0))
     pairs = expand_pairs(
         different.union(equal).withColumn("is_copy", F.col("a_key") == F.col("b_key")),
@@ -49,37 +50,37 @@ def _with_first_copy(banded: Snapshot) -> DataFrame:
     return lookup(digests, groups, "digest", load="n_copies").drop("digest")
 
 
-def _unit_vectors(banded: Snapshot, documents: Snapshot) -> DataFrame:
+def _early_terms(banded: Snapshot, documents: Snapshot, min_rest: float) -> DataFrame:
+    """The postings of some documents in bands with enough ``rest``, with the vector's ``length``."""
     document = Window.partitionBy("doc_id")
     total = F.sum("mass").over(document)
     from_band = F.sum("mass").over(document.orderBy(F.desc("band")))
-    lengths = (
+    early_bands = (
         lookup(banded, documents, "doc_id", "semi")
         .groupBy("doc_id", "band")
         .agg(F.expr("sum(weight * weight) AS mass"), F.count("*").alias("n_terms"))
         .select("doc_id", "band", "n_terms", F.sqrt(total).alias("length"), F.sqrt(from_band / total).alias("rest"))
+        .where(F.col("rest") >= min_rest)
     )
-    return lookup(banded, lengths, ["doc_id", "band"], load="n_terms").selectExpr(
-        "doc_id", "term", "weight / length AS value", "rest"
-    )
+    return lookup(banded, early_bands, ["doc_id", "band"], load="n_terms").drop("band", "n_terms")
 
 
-def _candidates(vectors: Snapshot, bound: float) -> DataFrame:
-    unseen = bound * (1 - _MARGIN)
-    early = vectors.where(F.col("rest") >= unseen)
+def _candidates(early: Snapshot, bound: float, unseen: float) -> DataFrame:
+    """The pairs that could reach ``bound`` if the bands left out of the join added all of ``unseen``."""
     seen = pair_join(
-        early.select("term", a_key="doc_id", value_a="value", rest_a="rest"),
-        early.select("term", b_key="doc_id", value_b="value", rest_b="rest"),
+        early.select("term", a_key="doc_id", a_weight="weight", a_length="length", a_rest="rest"),
+        early.select("term", b_key="doc_id", b_weight="weight", b_length="length", b_rest="rest"),
         "term",
-    ).where((F.col("a_key") < F.col("b_key")) & (F.col("rest_a") * F.col("rest_b") >= unseen))
-    return _dot_products(seen, "seen").where(F.col("seen") + unseen >= bound).drop("seen")
+    ).where((F.col("a_key") < F.col("b_key")) & (F.col("a_rest") * F.col("b_rest") >= unseen))
+    return _summed_up(seen).where(F.col("cosine") + unseen >= bound).drop("cosine")
 
 
-def _cosines(candidates: Snapshot, vectors: Snapshot) -> DataFrame:
-    first = pair_join(vectors.select("term", a_key="doc_id", value_a="value"), candidates, "a_key")
-    second = restrict(vectors.select("term", b_key="doc_id", value_b="value"), candidates.distinct("b_key"), "b_key")
-    return _dot_products(lookup(first, second, ["b_key", "term"]), "cosine")
+def _cosines(candidates: Snapshot, banded: Snapshot) -> DataFrame:
+    first = pair_join(banded.select("term", a_key="doc_id", a_weight="weight"), candidates, "a_key")
+    second = restrict(banded.select("term", b_key="doc_id", b_weight="weight"), candidates.distinct("b_key"), "b_key")
+    return _summed_up(lookup(first, second, ["b_key", "term"]))
 
 
-def _dot_products(shared_terms: DataFrame, name: str) -> DataFrame:
-    return shared_terms.groupBy("a_key", "b_key").agg(F.expr("sum(value_a * value_b)").alias(name))
+def _summed_up(shared_terms: DataFrame) -> DataFrame:
+    pairs = shared_terms.groupBy("a_key", "b_key", "a_length", "b_length")
+    return pairs.agg(F.expr("sum(a_weight * b_weight) / (a_length * b_length) AS cosine"))

@@ -69,7 +69,8 @@ def pair_join(left: DataFrame | Snapshot, right: DataFrame | Snapshot, on: Keys)
     keys = _as_list(on)
     right = as_snapshot(right)
     if right.is_small and not isinstance(left, Snapshot):
-        return left.repartition(sizing.parallelism(left.sparkSession)).join(F.broadcast(right.frame), keys)
+        spread = left.repartition(sizing.parallelism(left.sparkSession), *_exact_columns(left))
+        return spread.join(F.broadcast(right.frame), keys)
     left = as_snapshot(left)
     if left.is_small and (left.n_rows < right.n_rows or not right.is_small):
         return F.broadcast(left.frame).join(right.spread(), keys)
@@ -167,7 +168,7 @@ class _Salting:
         if self._hot is None:
             return side
         own_slices = F.col(f"{own}_slices")
-        own_salt = F.when(own_slices > 1, F.pmod(F.xxhash64(*side.columns), own_slices)).otherwise(0)
+        own_salt = F.when(own_slices > 1, F.pmod(F.xxhash64(*_exact_columns(side)), own_slices)).otherwise(0)
         other_salts = F.sequence(F.lit(0), F.coalesce(f"{other}_slices", F.lit(1)) - 1)
         return side.join(F.broadcast(self._hot), self._on, "left").select(
             *side.columns, own_salt.alias(f"{own}_salt"), F.explode(other_salts).alias(f"{other}_salt")
@@ -186,5 +187,10 @@ def _sampled_sizes(keys: list[str], **sides: Snapshot) -> DataFrame:
     return drawn.groupBy(*keys).agg(*estimates)
 
 
+def _exact_columns(rows: DataFrame) -> list[str]:
+    """The columns that are safe to place rows by. A recomputed floating-point sum may differ in its last bit."""
+    return [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+
+
 def _as_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

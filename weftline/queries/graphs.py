@@ -12,6 +12,11 @@ from weftline.queries.inputs import edges
 from weftline.sources.tables import read_table
 
 
+def graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """The vertices of the graph, derived from the ends of its edges."""
+    return structure.graph_vertices(edges(spark, folder))
+
+
 def vertex_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex with its out, in and mutual degree."""
     return structure.vertex_degrees(edges(spark, folder))
@@ -49,6 +54,11 @@ def vertex_cycle_counts(spark: SparkSession, folder: str) -> DataFrame:
     return cycles.vertex_cycle_counts(edges(spark, folder), lengths=(2, 3, 4))
 
 
+def edge_cycle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of cycles of three to five vertices along each edge, to show which edges hold them together."""
+    return cycles.edge_cycle_counts(edges(spark, folder), lengths=(3, 4, 5))
+
+
 def cycle_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Overlapping cycles of three and four vertices merged into rings, to be looked at once each."""
     return cycles.cycle_rings(edges(spark, folder), lengths=(3, 4))

@@ -7,6 +7,8 @@ edges AS (SELECT DISTINCT src, dst FROM graph_edges WHERE src != dst),
 vertices AS (
     SELECT DISTINCT unnest([src, dst]) AS vertex_id FROM graph_edges WHERE src IS NOT NULL AND dst IS NOT NULL)"""
 
+GRAPH_VERTICES = f"WITH {_GRAPH} SELECT * FROM vertices"
+
 VERTEX_DEGREES = f"""
 WITH {_GRAPH}, mutual AS (SELECT * FROM edges INTERSECT SELECT dst, src FROM edges)
 SELECT vertex_id,
@@ -51,6 +53,12 @@ SELECT vertex_id, count(*) FILTER (k = 2) AS cycles_2, count(*) FILTER (k = 3) A
        count(*) FILTER (k = 4) AS cycles_4, len(list_distinct(flatten(list(route)))) - 1 AS n_partners
 FROM (SELECT *, unnest(route) AS vertex_id FROM cycles) GROUP BY vertex_id"""
 
+EDGE_CYCLE_COUNTS = f"""
+WITH RECURSIVE {cycles_of("graph_edges", 5)}
+SELECT src, dst, count(*) AS n_cycles, min(k) AS shortest
+FROM (SELECT k, unnest(route) AS src, unnest(route[2:] || route[:1]) AS dst FROM cycles WHERE k >= 3)
+GROUP BY src, dst"""
+
 TIME_ORDERED_CYCLES = """
 WITH RECURSIVE
 happenings AS (SELECT DISTINCT src, dst, epoch_us(created_at) AS t FROM graph_edges WHERE src != dst),

@@ -21,6 +21,21 @@ def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return index.term_frequency(corpus(spark, folder))
 
 
+def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records hold each term."""
+    return index.document_frequency(corpus(spark, folder))
+
+
+def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of records, the N of the weights."""
+    return index.corpus_size(read_table(spark, folder, "corpus_docs"))
+
+
+def inverse_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """The factor by which each term's counts are weighted."""
+    return index.inverse_document_frequency(corpus(spark, folder))
+
+
 def term_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Document frequency, total frequency and inverse document frequency of every term."""
     return index.term_dictionary(corpus(spark, folder))

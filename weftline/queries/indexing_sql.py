@@ -16,6 +16,12 @@ DOCUMENT_TERMS = f"WITH {_OCCURRENCES} SELECT doc_id, pos::INT AS pos, term FROM
 
 TERM_FREQUENCY = f"WITH {_OCCURRENCES} SELECT term, doc_id, count(*) AS tf FROM occurrences GROUP BY ALL"
 
+DOCUMENT_FREQUENCY = f"WITH {_POSTINGS} SELECT term, df FROM dictionary"
+
+CORPUS_SIZE = "SELECT count(*) AS n_docs FROM corpus_docs"
+
+INVERSE_DOCUMENT_FREQUENCY = f"WITH {_POSTINGS} SELECT term, df, idf FROM dictionary"
+
 TERM_DICTIONARY = f"WITH {_POSTINGS} SELECT * FROM dictionary"
 
 CORPUS_STATISTICS = f"""

@@ -25,6 +25,11 @@ def prefix_index(spark: SparkSession, folder: str) -> DataFrame:
     return entries.select("side", F.col("id").alias("record_id"), "token", "pos", "n_tokens")
 
 
+def prefix_filter_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """How large the prefix index and its join get at each threshold, to size a run before starting it."""
+    return tokens.prefix_filter_cost(*collections(spark, folder), percents=range(30, 101, 10))
+
+
 def candidate_pair_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs that share a prefix token at 0.8, with near misses beside the matches."""
     return tokens.candidate_pairs(*collections(spark, folder), 0.8).withColumn("is_match", F.col("sim") >= 0.8)

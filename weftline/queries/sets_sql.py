@@ -25,6 +25,16 @@ UNION ALL SELECT 'S', record_id, 0, '' FROM right_sets WHERE coalesce(len(list_d
 
 PREFIX_INDEX = f"WITH {_ORDERED} SELECT side, record_id, token, pos::INT AS pos, n AS n_tokens FROM prefixes"
 
+PREFIX_FILTER_COST = f"""
+WITH {_ORDERED},
+per_token AS (
+    SELECT threshold_pct, count(*) AS n, count(*) FILTER (side = 'R') * count(*) FILTER (side = 'S') AS meetings
+    FROM (SELECT *, unnest(generate_series(30, 100, 10))::INT AS threshold_pct FROM ordered)
+    WHERE pos <= n - (threshold_pct * n + 99) // 100 + 1 GROUP BY threshold_pct, token)
+SELECT threshold_pct, sum(n)::BIGINT AS n_entries, sum(meetings)::BIGINT AS n_meetings,
+       max(meetings) AS most_per_token
+FROM per_token GROUP BY threshold_pct"""
+
 CANDIDATE_PAIR_SCORES = f"""
 WITH {_ORDERED},
 candidates AS (

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
@@ -159,7 +160,7 @@ class TableStore:
             raise
         draft = f"{self.root}/versions/_draft-{uuid.uuid4().hex}"
         files.write_text(self.spark, draft, json.dumps(manifest))
-        files.move(self.spark, draft, f"{self.root}/versions/{manifest['number']:012d}.json")
+        files.move(self.spark, draft, self._manifest_path(transaction.number))
         self._retire_own_parts(transaction)
 
     def superseded(self) -> list[str]:
@@ -179,11 +180,22 @@ class TableStore:
         while self._retired and now - self._retired[0][0] >= self.reader_grace.total_seconds():
             self._retired.pop(0)[1].remove()
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/versions/{number:012d}.json"
+
     def _latest_manifest(self) -> dict[str, Any]:
-        names = [name for name in files.list_names(self.spark, f"{self.root}/versions") if name.endswith(".json")]
-        if not names:
+        """Versions are numbered without gaps, so the last is found by bisection, without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        if not latest:
             return {"number": 0, "applied": {}, "properties": {}, "schemas": {}, "parts": {}}
-        return json.loads(files.read_text(self.spark, f"{self.root}/versions/{names[-1]}"))
+        return json.loads(files.read_text(self.spark, self._manifest_path(latest)))
 
 
 def publish(root: str, tables: Mapping[str, DataFrame], **properties: Any) -> Version:
