@@ -24,19 +24,16 @@ def hits_relative_to_popularity(folder: str, lists: pd.DataFrame) -> float:
     ratings = table(folder, CURRENT_RATINGS)
     training, likes = ratings.query("trains"), ratings.query("not trains and stars >= 4")
     chart = training.item_id.value_counts().sort_index().sort_values(ascending=False, kind="stable").index
-    popular = pd.DataFrame(
-        [(user, item) for user, rated in training.groupby("user_id").item_id for item in chart[~chart.isin(rated)][:10]],
-        columns=["user_id", "item_id"],
-    )
+    histories = training.groupby("user_id").item_id
+    listed = [(user, item) for user, rated in histories for item in chart[~chart.isin(rated)][:10]]
+    popular = pd.DataFrame(listed, columns=["user_id", "item_id"])
     return len(lists.merge(likes)) / len(popular.merge(likes))
 
 
 def old_and_held_out_edges(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The edges of the history, and the later ones between its vertices."""
-    edges = table(
-        folder,
-        f"SELECT src, dst, min(arrived_at) < {HISTORY_END_LITERAL} AS is_old FROM graph_edges WHERE src != dst GROUP BY ALL",
-    )
+    is_old = f"min(arrived_at) < {HISTORY_END_LITERAL}"
+    edges = table(folder, f"SELECT src, dst, {is_old} AS is_old FROM graph_edges WHERE src != dst GROUP BY ALL")
     old = edges[edges.is_old]
     known = pd.concat([old.src, old.dst])
     return old, edges[~edges.is_old & edges.src.isin(known) & edges.dst.isin(known)]
@@ -51,7 +48,7 @@ def purity(folder: str, documents: pd.DataFrame, group: str) -> float:
 
 def most_that_can_be_kept(folder: str, rank: int) -> float:
     """The sum of the ``rank`` largest eigenvalues of the documents' matrix of cosines."""
-    postings = table(folder, f"WITH {postings_of('corpus_docs')} SELECT doc_id, term, weight FROM postings WHERE weight > 0")
+    postings = table(folder, f"WITH {postings_of('corpus_docs')} SELECT * FROM postings WHERE weight > 0")
     documents, ids = pd.factorize(postings.doc_id)
     weights = postings.weight.to_numpy()
     unit = weights / np.sqrt(np.bincount(documents, weights**2))[documents]

@@ -46,8 +46,8 @@ def test_pair_counts_do_not_depend_on_how_lines_are_cut(spark, segment_words):
 def test_a_very_long_line_counts_in_full(spark):
     n = 50_000
     counts = cooccurrence.pair_counts(lines_of(spark, ["a b " * n]))
-    within = n * (n - 1) // 2
-    assert rows(counts) == [("a", "a", within, 1), ("a", "b", within + n, 1), ("b", "a", within, 1), ("b", "b", within, 1)]
+    each = n * (n - 1) // 2
+    assert rows(counts) == [("a", "a", each, 1), ("a", "b", each + n, 1), ("b", "a", each, 1), ("b", "b", each, 1)]
 
 
 def test_pairs_and_marginals_agree(spark):

@@ -127,7 +127,8 @@ def test_awkward_file_names(spark, tmp_path):
 
 
 def test_sides_may_use_the_same_file_names(spark, tmp_path):
-    table, source = loading.SetTable(spark, str(tmp_path / "store")), write_files(tmp_path / "in", {"a.txt": "1 3 2 3\n"})
+    table = loading.SetTable(spark, str(tmp_path / "store"))
+    source = write_files(tmp_path / "in", {"a.txt": "1 3 2 3\n"})
     assert [table.load(source, side) for side in "RSR"] == [1, 1, 0]
     assert rows(table.read("records")) == [("R", 1, (2, 3)), ("S", 1, (2, 3))]
 

@@ -10,12 +10,13 @@ from weftline.functions import arrays, numbers, text, times
 
 
 def apply(spark, function, values, kind="string"):
-    return [row[0] for row in frame(spark, [(value,) for value in values], f"x {kind}").select(function(F.col("x"))).collect()]
+    inputs = frame(spark, [(value,) for value in values], f"x {kind}")
+    return [result for (result,) in inputs.select(function(F.col("x"))).collect()]
 
 
 def test_terms_split_at_spaces_and_line_breaks_only(spark):
-    texts = ["A  b\r\nÉ, c\td e ", "", None]
-    assert apply(spark, text.terms, texts) == [["a", "b", "é,", "c\td e"], [], []]
+    texts = ["A  b\r\nÉ, c\td\xa0e ", "", None]
+    assert apply(spark, text.terms, texts) == [["a", "b", "é,", "c\td\xa0e"], [], []]
 
 
 def test_empty_terms_can_be_kept(spark):
@@ -48,7 +49,7 @@ def test_integers_are_parsed_strictly(spark):
 
 
 def test_ids_sort_by_value_and_then_as_text(spark):
-    ordered = ["-" + "9" * 30, "-12", "-11", "-2", "+0", "-0", "0", "+2", "02", "2", "10", "1" + "0" * 30, "-", "1a", "b"]
+    ordered = f"{-(10**30)} -12 -11 -2 +0 -0 0 +2 02 2 10 {10**30} - 1a b".split()
     ids = frame(spark, [(name,) for name in sorted(ordered, reverse=True)], "id string")
     assert [row.id for row in ids.orderBy(text.id_order(F.col("id")), "id").collect()] == ordered
 
@@ -74,7 +75,11 @@ def test_thresholds_are_checked(threshold):
 
 def test_lift_is_compared_beyond_64_bits(spark):
     big = 10**15
-    assert apply(spark, lambda x: numbers.lift_at_least(x, F.lit(big), F.lit(big), big, 2), [2 * big, 2 * big - 1], "bigint") == [True, False]
+
+    def is_twice_chance(count):
+        return numbers.lift_at_least(count, F.lit(big), F.lit(big), big, 2)
+
+    assert apply(spark, is_twice_chance, [2 * big, 2 * big - 1], "bigint") == [True, False]
 
 
 def test_days_are_taken_in_utc(spark):

@@ -96,7 +96,8 @@ def test_time_ordered_cycles(spark, any_size):
             expected.append((route, len(starts), at(min(starts)).timestamp()))
 
     timed = [(src, dst, at(hour)) for src, dst, hour in events] + [(1, 2, None), (None, 1, at(3))]
-    trips = temporal.time_ordered_cycles(frame(spark, timed, f"{EDGES}, created_at timestamp"), 3, 5, timedelta(hours=10))
+    edges = frame(spark, timed, f"{EDGES}, created_at timestamp")
+    trips = temporal.time_ordered_cycles(edges, 3, 5, within=timedelta(hours=10))
     assert rows(trips.withColumn("first_start", F.unix_seconds("first_start"))) == sorted(expected)
 
 
@@ -122,7 +123,8 @@ def test_nearest_targets_at_any_depth(spark):
 
 def test_shortest_cycles(spark, any_size):
     layers = [[100], [101, 102], [103, 104, 105], [106], [107, 108], [100]]
-    edges = DENSE + ring(200, 6) + [edge for pair in pairwise(layers) for edge in product(*pair)] + [(100, 50), (50, 200)]
+    layered = [edge for pair in pairwise(layers) for edge in product(*pair)]
+    edges = DENSE + ring(200, 6) + layered + [(100, 50), (50, 200)]
     graph = brute_force.successors(edges)
     ids = sorted({*graph, 77777})
     found = traversal.shortest_cycles(frame(spark, edges, EDGES), watched(spark, ids * 2))

@@ -21,7 +21,14 @@ def docs(spark):
 
 
 def test_records_of_one_id_merge_for_tf_but_not_for_df(docs, any_size):
-    expected = [("fox", 1, 1, 2), ("fox", 2, 1, 2), ("hen", 1, 1, 2), ("hen", 2, 3, 2), ("owl", 10, 1, 1), ("red", 1, 3, 2)]
+    expected = [
+        ("fox", 1, 1, 2),
+        ("fox", 2, 1, 2),
+        ("hen", 1, 1, 2),
+        ("hen", 2, 3, 2),
+        ("owl", 10, 1, 1),
+        ("red", 1, 3, 2),
+    ]
     weighted = [(*row, pytest.approx(row[2] * log10(6 / row[3]))) for row in expected]
     assert rows(index.tf_idf(docs)) == weighted
     assert rows(index.weigh_postings(index.posting_counts(docs), 6)) == weighted
@@ -86,7 +93,8 @@ def test_cosine_pairs_equal_brute_force(spark, any_size, threshold):
 
 def test_vocabulary_overlap_from_fixed_size_signatures(spark):
     spans = {"a": range(30_000), "b": range(10_000, 40_000), "c": range(30_000), "d": range(-5, 0), "e": (), None: [1]}
-    feeds = frame(spark, [(feed, [str(n) for n in span]) for feed, span in spans.items()], "feed string, terms array<string>")
+    vocabularies = [(feed, [str(number) for number in span]) for feed, span in spans.items()]
+    feeds = frame(spark, vocabularies, "feed string, terms array<string>")
     signatures = estimates.vocabulary_signatures(feeds, "feed")
     assert signatures.agg(F.max(F.size("signature"))).first()[0] <= 4096
     half = pytest.approx(0.5, abs=0.035)

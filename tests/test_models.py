@@ -28,7 +28,8 @@ def assert_ranked_lists(lists, owner):
 
 
 def test_the_latest_valid_rating_counts(spark):
-    events = [(1, 1, 1, 2, at(1)), (3, 1, 1, 4, at(2)), (2, 1, 1, 3, at(2)), (4, 1, 1, 9, at(3)), (5, None, 1, 5, at(3))]
+    out_of_range, anonymous = (4, 1, 1, 9, at(3)), (5, None, 1, 5, at(3))
+    events = [(1, 1, 1, 2, at(1)), (3, 1, 1, 4, at(2)), (2, 1, 1, 3, at(2)), out_of_range, anonymous]
     assert rows(current_ratings(frame(spark, events * 2, SCHEMAS["user_ratings"])).select("stars")) == [(4,)]
 
 
@@ -44,7 +45,8 @@ def test_a_matrix_of_low_rank_is_recovered_exactly(spark, any_size):
     matrix = generator.normal(size=(30, 3)) @ generator.normal(size=(3, 12))
     cells = [(row, col, value) for (row, col), value in np.ndenumerate(matrix)]
     found = truncated_svd(frame(spark, cells, "row bigint, col bigint, value double"), rank=5)
-    directions, projections = (np.array([row[1] for row in rows(part)]) for part in (found.directions, found.projections))
+    directions = np.array([vector for _, vector in rows(found.directions)])
+    projections = np.array([vector for _, vector in rows(found.projections)])
     assert found.singular_values == pytest.approx(np.linalg.svd(matrix)[1][:5], abs=1e-8)
     assert directions.T @ directions == pytest.approx(np.diag([1, 1, 1, 0, 0]), abs=1e-8)
     assert projections @ directions.T == pytest.approx(matrix, abs=1e-8)
@@ -68,12 +70,13 @@ def test_the_classifier_labels_documents_without_terms(spark):
 
 def test_recommendations_end_when_candidates_run_out(spark):
     ratings = [(1, 1, 5), (1, 2, 5), (2, 1, 1), (3, 1, 1), (3, 2, 1), (3, 3, 1)]
-    stored = frame(spark, [(*row, at(0)) for row in ratings], "user_id bigint, item_id bigint, stars int, rated_at timestamp")
+    stored = frame(spark, [(0, *row, at(0)) for row in ratings], SCHEMAS["user_ratings"])
     assert rows(recommender.top_recommendations(stored).drop("score")) == [(1, 1, 3), (2, 1, 2), (2, 2, 3)]
 
 
 def test_predicted_links_are_all_that_is_possible_in_a_tiny_graph(spark):
-    edges = frame(spark, [(*edge, at(0)) for edge in [(1, 2), (1, 3), (2, 3), (4, 4)]], f"{EDGES}, arrived_at timestamp")
+    arrivals = [(1, 2, at(0)), (1, 3, at(0)), (2, 3, at(0)), (4, 4, at(0))]
+    edges = frame(spark, arrivals, f"{EDGES}, arrived_at timestamp")
     assert rows(links.predict_links(edges).select("src", "dst")) == [(2, 1), (3, 1), (3, 2)]
 
 

@@ -5,7 +5,7 @@ from importlib import import_module
 import pytest
 
 from tests.comparison import assert_same_rows, connect
-from weftline.cli import QUERIES
+from weftline.queries.registry import QUERIES
 
 STATEMENTS = {
     name: statement

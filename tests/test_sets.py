@@ -118,7 +118,9 @@ def test_pairs_with_new_records(spark, n_new):
 
 @pytest.mark.parametrize("crowded", [False, True], ids=["few records per id", "one id has a third of the records"])
 def test_minhash_join_misses_little_and_scores_exactly(spark, crowded):
-    r, s = ([(0 if crowded and i % 3 == 0 else i, members) for i, members in side] for side in random_collections(2, 150))
+    r, s = random_collections(2, 150)
+    if crowded:
+        r, s = ([(0 if i % 3 == 0 else i, members) for i, members in side] for side in (r, s))
     expected = best_scores(r, s, 0.5)
     found = set(rows(minhash.approx_similarity_join(frame(spark, r, SETS), frame(spark, s, SETS), 0.5)))
     assert found <= set(as_rows(expected))

@@ -61,7 +61,8 @@ def test_a_stream_catches_up_with_landed_files(spark, tmp_path):
 
 
 def test_trending_words_set_late_rows_aside(spark, tmp_path):
-    lines = [(1, "a b", at(1), at(1)), (2, "a a a b b", at(30), at(54)), (3, "b b", at(30), at(54.1)), (4, "b", None, at(9))]
+    late, undated = (3, "b b", at(30), at(54.1)), (4, "b", None, at(9))
+    lines = [(1, "a b", at(1), at(1)), (2, "a a a b b", at(30), at(54)), late, undated]
     job = TrendingWords(spark, str(tmp_path))
     feed(job, 0, frame(spark, [(line_id, None, *rest) for line_id, *rest in lines * 2], LINES))
     assert rows(job.result(min_count=2)) == [(date(2025, 3, 2), "a", 3, 1)]
@@ -85,14 +86,15 @@ def test_an_event_counts_once_across_batches(spark, tmp_path):
     job = EdgeSightings(spark, str(tmp_path))
     feed(job, 0, frame(spark, [(7, 1, 2, at(5), at(5)), (7, 3, 3, None, at(5)), (8, None, 2, at(5), at(5))], EVENTS))
     feed(job, 1, frame(spark, [(7, 1, 2, at(2), at(9)), (9, 1, 2, None, at(9))], EVENTS))
-    seen = job.result().selectExpr("src", "dst", "n_events", "unix_seconds(first_created)", "unix_seconds(last_created)")
+    seen = job.result().withColumns({name: F.unix_seconds(name) for name in ("first_created", "last_created")})
     assert rows(seen) == [(1, 2, 2, at(2).timestamp(), at(5).timestamp()), (3, 3, 1, None, None)]
     assert job.read("quarantine").count() == 1
 
 
 def test_an_alert_is_raised_once_by_the_closing_batch(spark, tmp_path):
     job, alert = CycleAlerts(spark, str(tmp_path)), ((1, 3, 2), at(1).timestamp())
-    for hour, (edges, expected) in enumerate([([(2, 1), (1, 3)], []), ([(3, 2)], [alert]), ([(3, 2), (2, 1)], [alert])]):
+    batches = [([(2, 1), (1, 3)], []), ([(3, 2)], [alert]), ([(3, 2), (2, 1)], [alert])]
+    for hour, (edges, expected) in enumerate(batches):
         feed(job, hour, frame(spark, [(0, *edge, None, at(hour)) for edge in edges], EVENTS))
         assert rows(job.result().select("cycle", F.unix_seconds("closed_at"))) == expected
 
@@ -102,7 +104,8 @@ def test_recent_counts_stay_close_with_little_state(spark, tmp_path):
     events = sorted((round(draw.uniform(0, 600), 2), min(int(draw.paretovariate(0.7)), 300)) for _ in range(30_000))
     job = RecentCounts(spark, str(tmp_path))
     for batch_id, end in enumerate(range(10_000, 30_001, 10_000)):
-        feed(job, batch_id, frame(spark, [(0, None, dst, None, at(hour)) for hour, dst in events[end - 10_000 : end]], EVENTS))
+        batch = [(0, None, dst, None, at(hour)) for hour, dst in events[end - 10_000 : end]]
+        feed(job, batch_id, frame(spark, batch, EVENTS))
         job.compact()
         now = at(events[end - 1][0])
         true = Counter((dst, days) for hour, dst in events[:end] for days in (1, 7, 14) if at(hour + 24 * days) > now)
@@ -136,7 +139,7 @@ def test_an_id_is_flagged_if_any_of_its_records_is_known(spark, tmp_path):
 
 def test_the_streamed_recommender_equals_one_trained_afresh(spark, tmp_path):
     draw = random.Random(2)
-    events = [(n, draw.randrange(12), draw.randrange(30), draw.randrange(7), at(draw.randrange(99))) for n in range(200)]
+    events = [(n, *map(draw.randrange, (12, 30, 7)), at(draw.randrange(99))) for n in range(200)]
     job = RecommendationUpdates(spark, str(tmp_path), k=3)
     for batch_id, batch in enumerate([events[:190], events[185:]]):
         feed(job, batch_id, frame(spark, batch, SCHEMAS["user_ratings"]))

@@ -16,7 +16,8 @@ def test_the_latest_edit_wins_whenever_it_arrives(spark, tmp_path):
     stored = EditableIndex(spark, str(tmp_path))
     stored.build(frame(spark, [(1, "old"), (1, "older"), (2, "gone"), (3, "kept"), (3, "kept"), (4, "wiped")], TEXTS))
     first = [(5, 1, "put", "new kept", at(9)), (4, 1, "put", "tied", at(9)), (6, 2, "delete", None, at(9))]
-    second = [(7, 2, "put", "stale", at(8)), (8, 4, "put", None, at(9)), (9, 3, "PUT", "x", at(9)), (10, 3, None, "x", at(9))]
+    unknown = [(9, 3, "PUT", "x", at(9)), (10, 3, None, "x", at(9))]
+    second = [(7, 2, "put", "stale", at(8)), (8, 4, "put", None, at(9)), *unknown]
     for batch, edits in [("a", first), ("b", second), ("b", second), ("resent", first + second)]:
         stored.apply(frame(spark, edits, EDITS), batch)
 

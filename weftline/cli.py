@@ -1,6 +1,5 @@
 """The command line. Each command is a function of a session and its parsed arguments."""
 
-import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,7 +11,7 @@ from weftline.jobs.cycle_table import CycleTable
 from weftline.jobs.editable_index import EditableIndex
 from weftline.jobs.similar_pairs_table import SimilarPairsTable
 from weftline.operators.sets.catalog import LEFT, RIGHT
-from weftline.queries import graphs, indexing, learning, sets, streams, upkeep, words
+from weftline.queries.registry import QUERIES
 from weftline.session import get_session
 from weftline.sources import tables
 from weftline.streaming.graph import CycleAlerts, EdgeSightings, RecentCounts
@@ -22,13 +21,6 @@ from weftline.streaming.text import IndexUpdates, LineSample, RelativeFrequencyU
 
 Command = Callable[[SparkSession, Namespace], None]
 
-QUERIES = {
-    name: query
-    for module in (graphs, indexing, learning, sets, streams, upkeep, words)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # Each streaming job, and the tables whose columns its input folders must have.
 STREAM_JOBS = {
     "index": (IndexUpdates, ["corpus_docs"]),

@@ -32,3 +32,8 @@ def elements(rows: DataFrame, values: Column | str, name: str) -> DataFrame:
     time. The outer form with a filter on the element gives the same rows without that.
     """
     return rows.select("*", F.posexplode_outer(values).alias("index", name)).where(F.col(name).isNotNull())
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a costly column in a way that later filters cannot be pushed through, and so compute again."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # Characters that separate index terms, as the inside of a regular-expression class.
 TERM_SEPARATORS = r" \r\n"
 # Characters that separate words: ASCII white space and punctuation.
-WORD_SEPARATORS = r"""\s*$&#/"',.:;?!\[\](){}<>~\-_"""
+WORD_SEPARATORS = r""" \t\n\x0B\f\r*$&#/"',.:;?!\[\](){}<>~\-_"""
 
 
 def terms(text: Column | str, keep_empty: bool = False) -> Column:
@@ -14,10 +14,11 @@ def terms(text: Column | str, keep_empty: bool = False) -> Column:
 
     With ``keep_empty``, two separators in a row enclose an empty term, except at the end of the text.
     """
-    piece = f"[^{TERM_SEPARATORS}]+"
-    if keep_empty:
-        piece += f"|(?<![^{TERM_SEPARATORS}])(?=[{TERM_SEPARATORS}]++[^{TERM_SEPARATORS}])"
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(piece), 0)
+    pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), f"[{TERM_SEPARATORS}]")
+    if not keep_empty:
+        return F.array_remove(pieces, "")
+    last_filled = F.array_max(F.transform(pieces, lambda piece, index: F.when(piece != "", index + 1).otherwise(0)))
+    return F.slice(pieces, 1, last_filled)
 
 
 def words(line: Column | str, letter_initial: bool = True) -> Column:
@@ -25,10 +26,11 @@ def words(line: Column | str, letter_initial: bool = True) -> Column:
 
     Without ``letter_initial`` every non-empty piece is a word.
     """
-    # Separators become spaces first, because the lower case of a sigma depends on what stands next to it.
-    spaced = F.regexp_replace(F.coalesce(line, F.lit("")), f"[{WORD_SEPARATORS}&&[^ ]]", " ")
-    piece = "(?<![^ ])[a-z][^ ]*" if letter_initial else "[^ ]+"
-    return F.regexp_extract_all(F.lower(spaced), F.lit(piece), 0)
+    content, inside = F.coalesce(line, F.lit("")), f"[^{WORD_SEPARATORS}]"
+    # A capital sigma is the one letter whose lower case depends on what stands beyond the punctuation.
+    isolated = F.when(content.contains("Σ"), F.regexp_replace(content, f"[{WORD_SEPARATORS}]", " ")).otherwise(content)
+    piece = f"(?<!{inside})[a-z]{inside}*" if letter_initial else f"{inside}+"
+    return F.regexp_extract_all(F.lower(isolated), F.lit(piece), 0)
 
 
 def lines(text: Column | str) -> Column:

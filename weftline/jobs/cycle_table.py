@@ -44,4 +44,6 @@ class CycleTable(MaintainedTables):
     def fold(self, name: str, rows: DataFrame, version: Version) -> DataFrame:
         if name == "edges":
             return rows
-        return rows.groupBy("vertices").agg(F.sum("n_cycles").alias("n_cycles"), F.max("first_batch").alias("first_batch"))
+        return rows.groupBy("vertices").agg(
+            F.sum("n_cycles").alias("n_cycles"), F.max("first_batch").alias("first_batch")
+        )

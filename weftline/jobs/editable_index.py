@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weftline.jobs.maintained import MaintainedTables, not_superseded
 from weftline.operators.text import index
-from weftline.plans.joins import lookup
+from weftline.plans.joins import lookup, restrict
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import snapshot
 from weftline.sources.store import Transaction, Version
@@ -48,9 +48,11 @@ class EditableIndex(MaintainedTables):
             return
         is_understood = F.col("edit_kind").isin(PUT, DELETE).eqNullSafe(True)
         with self.transaction(f"edits/{batch}") as transaction:
-            applied = self.read("edits", transaction).selectExpr("doc_id", "struct(edited_at, edit_id) AS applied")
-            latest = lookup(_latest_edits(edits.where(is_understood)), applied, "doc_id", "left")
-            winners = snapshot(latest.where("applied IS NULL OR struct(edited_at, edit_id) > applied")).frame
+            offered = snapshot(_latest_edits(edits.where(is_understood)))
+            earlier = restrict(transaction.table("edits"), offered.select("doc_id"), "doc_id")
+            applied = earlier.grouped("doc_id", applied=F.max(F.struct("edited_at", "edit_id")))
+            compared = lookup(offered, applied, "doc_id", "left")
+            winners = compared.where("applied IS NULL OR struct(edited_at, edit_id) > applied")
             self._append(transaction, "edits", winners.withColumn("version", F.lit(transaction.number)))
             self._add(transaction, winners.where(F.col("edit_kind") == PUT), transaction.number)
             self._append(transaction, "quarantine", edits.where(~is_understood))
@@ -73,7 +75,8 @@ class EditableIndex(MaintainedTables):
     def _add(self, transaction: Transaction, texts: DataFrame, version: int) -> None:
         stamp = F.lit(version).alias("version")
         docs = index.tokenize(texts.select("doc_id", "text"))
-        self._append(transaction, "postings", index.posting_counts(docs).select("*", stamp).sortWithinPartitions("term"))
+        counts = index.posting_counts(docs).select("*", stamp)
+        self._append(transaction, "postings", counts.sortWithinPartitions("term"))
         self._append(transaction, "documents", docs.groupBy("doc_id").agg(F.count("*").alias("n_records"), stamp))
 
 

@@ -59,7 +59,8 @@ class SimilarPairsTable(MaintainedTables):
         if name == "records":
             return not_superseded(rows, replaced, _RECORD)
         for side, end in ((LEFT, "r_id"), (RIGHT, "s_id")):
-            rows = not_superseded(rows, replaced.where(F.col("side") == side).select(**{end: "id"}, version="version"), [end])
+            on_side = replaced.where(F.col("side") == side).select("version", **{end: "id"})
+            rows = not_superseded(rows, on_side, [end])
         return rows
 
     def _changes(self, offered: DataFrame, version: Version) -> DataFrame:
@@ -67,16 +68,17 @@ class SimilarPairsTable(MaintainedTables):
         stored = lookup(self.read("records", version), offered.select(_RECORD).distinct(), _RECORD, "semi")
         is_stored = F.col("version").isNotNull()
         recency = F.rank().over(Window.partitionBy(*_RECORD).orderBy(F.desc("arrived_at")))
-        latest = offered.withColumn("recency", recency).where("recency = 1").unionByName(stored, allowMissingColumns=True)
-        counts = F.col("recency") == 1
+        latest = offered.withColumn("recency", recency).where("recency = 1")
+        is_current = F.col("recency") == 1
         return (
-            latest.withColumn("recency", recency)
+            latest.unionByName(stored, allowMissingColumns=True)
+            .withColumn("recency", recency)
             .groupBy(*_RECORD)
             .agg(
-                as_set(F.flatten(F.collect_set(F.when(counts, F.col("tokens"))))).alias("tokens"),
+                as_set(F.flatten(F.collect_set(F.when(is_current, F.col("tokens"))))).alias("tokens"),
                 F.max("arrived_at").alias("arrived_at"),
                 F.bool_or(is_stored).alias("was_stored"),
-                F.bool_or(counts & ~is_stored).alias("has_changed"),
+                F.bool_or(is_current & ~is_stored).alias("has_changed"),
             )
             .where("has_changed")
         )

@@ -35,14 +35,21 @@ class CycleSearch:
         self._carried = list(carried)
         links = edges.where("src != dst").select("src", "dst", *carried)
         # Any order of the vertices is correct, so repeated edges may count towards the degree.
-        counted = both_ways(links).groupBy("src").agg(F.expr("count(1) AS degree"), F.expr("count_if(is_forward) AS n_out"))
+        ends = both_ways(links).groupBy("src")
+        counted = ends.agg(F.count("*").alias("degree"), F.count_if("is_forward").alias("n_out"))
         passable = snapshot(counted.where("n_out > 0 AND n_out < degree"))
         ranked = lookup(links.distinct(), passable.select("src", src_degree="degree"), "src", load="src_degree")
         ranked = snapshot(lookup(ranked, passable.select(dst="src", dst_degree="degree"), "dst", load="dst_degree"))
 
         def steps(tip: str, following: str) -> Snapshot:
-            ends = {"tip": tip, "tip_degree": f"{tip}_degree", "following": following, "following_degree": f"{following}_degree"}
-            return ranked.select(F.lit(tip == "src").alias("is_forward"), *carried, **ends)
+            return ranked.select(
+                F.lit(tip == "src").alias("is_forward"),
+                *carried,
+                tip=tip,
+                tip_degree=f"{tip}_degree",
+                following=following,
+                following_degree=f"{following}_degree",
+            )
 
         self._steps = steps("src", "dst").union(steps("dst", "src"))
 
@@ -169,7 +176,8 @@ def vertex_cycle_counts(edges: DataFrame, lengths: Sequence[int] = (2, 3, 4)) ->
     """``vertex_id``, ``cycles_<k>`` for each length, and the ``n_partners`` that share such a cycle."""
     visits = elements(_search(edges, lengths), "cycle", "vertex_id").withColumn("k", F.size("cycle"))
     meetings = visits.select("vertex_id", "k", F.explode("cycle").alias("partner"))
-    shared = meetings.groupBy("vertex_id", "partner").agg(*(F.count_if(F.col("k") == k).alias(f"n{k}") for k in lengths))
+    per_length = [F.count_if(F.col("k") == k).alias(f"n{k}") for k in lengths]
+    shared = meetings.groupBy("vertex_id", "partner").agg(*per_length)
     # A vertex is listed as its own partner on all of its cycles, so that row holds the largest counts.
     return shared.groupBy("vertex_id").agg(
         *(F.max(f"n{k}").alias(f"cycles_{k}") for k in lengths), (F.count("*") - 1).alias("n_partners")

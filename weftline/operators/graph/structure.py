@@ -103,10 +103,10 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
 
 def _links(edges: DataFrame) -> DataFrame:
     """One row per pair of ends with ``src <= dst``, telling which ways an edge runs between them."""
-    src, dst = F.col("src"), F.col("dst")
     return (
         edges.dropna(subset=["src", "dst"])
-        .select(F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst"), (src < dst).alias("up"), (src > dst).alias("down"))
-        .groupBy("src", "dst")
-        .agg(F.bool_or("up").alias("upward"), F.bool_or("down").alias("downward"))
+        .selectExpr("least(src, dst) AS low", "greatest(src, dst) AS high", "src < dst AS up", "src > dst AS down")
+        .groupBy("low", "high")
+        .agg(F.bool_or("up"), F.bool_or("down"))
+        .toDF("src", "dst", "upward", "downward")
     )

@@ -47,7 +47,7 @@ def shortest_cycles(edges: DataFrame, watched: DataFrame) -> DataFrame:
     when the two fronts meet, or when either runs dry, which leaves a null ``k``.
     """
     steps = _steps(edges)
-    at_start = [f"{value} AS {name}_{way}" for way in ("out", "back") for name, value in (("hops", 0), ("paths", _ONE_PATH))]
+    at_start = ["0 AS hops_out", f"{_ONE_PATH} AS paths_out", "0 AS hops_back", f"{_ONE_PATH} AS paths_back"]
     state = searching = snapshot(watched.select("vertex_id").distinct().selectExpr("*", "vertex_id AS src", *at_start))
     finished = []
     for depth in count(1):

@@ -105,6 +105,8 @@ def _rated_neighbours(wanted: DataFrame, centred: Snapshot, similarities: Snapsh
     similar = similarities.select("item_id", "neighbour_id", "sim")
     with_user = lookup(wanted, rated.grouped("user_id", n_rated=F.count("*")), "user_id")
     sized = snapshot(lookup(with_user, similar.grouped("item_id", n_similar=F.count("*")), "item_id"))
-    by_user = lookup(pair_join(sized.where("n_rated <= n_similar"), rated, "user_id"), similar, ["item_id", "neighbour_id"])
-    by_item = lookup(pair_join(sized.where("n_rated > n_similar"), similar, "item_id"), rated, ["user_id", "neighbour_id"])
+    users_items = pair_join(sized.where("n_rated <= n_similar"), rated, "user_id")
+    items_neighbours = pair_join(sized.where("n_rated > n_similar"), similar, "item_id")
+    by_user = lookup(users_items, similar, ["item_id", "neighbour_id"])
+    by_item = lookup(items_neighbours, rated, ["user_id", "neighbour_id"])
     return by_user.unionByName(by_item).drop("n_rated", "n_similar")

@@ -1,14 +1,17 @@
-"""Tokens that occur together in the records of one collection, which has a ``tokens`` column."""
+"""Tokens that occur together in the records of one collection, which has a ``tokens`` column.
+
+Equal records are counted together, and tokens too rare to matter are removed before any are combined.
+"""
 
 import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.arrays import after, as_set, elements, fingerprint
-from weftline.plans import sizing
+from weftline.functions.numbers import quotient
 from weftline.plans.joins import lookup, pair_join
 from weftline.plans.snapshots import Snapshot, snapshot
 
@@ -25,84 +28,81 @@ def association_rules(
     in a short record too. Its long records are then only consulted about those candidates.
     """
     sets = _distinct_sets(collection)
-    copies, is_long = F.col("copies"), F.col("is_long")
-    held = elements(sets.frame.withColumn("is_long", F.size("tokens") > long_record), "tokens", "token_a")
-    support = F.sum(copies)
+    is_long = F.size("tokens") > long_record
+    n_long = F.sum(F.when(is_long, F.col("copies")).otherwise(0)).alias("n_long")
+    frequent = _frequent(elements(sets.frame, "tokens", "token"), "token", min_count, n_long)
+    premises = frequent.select("n_long", token_a="token", n_a="support")
     confidence = Fraction(str(min_confidence))
-    tokens = snapshot(
-        held.groupBy("token_a")
-        .agg(support.alias("n_a"), F.sum(F.when(is_long, copies).otherwise(0)).alias("n_long"))
-        .withColumn(
-            "needed",
-            F.expr(f"greatest({min_count}, (n_a * {confidence.numerator} - 1) div {confidence.denominator} + 1)"),
-        )
-        .where(F.col("n_a") >= min_count)
-    )
+    needed = F.greatest(F.lit(min_count), quotient(F.col("n_a") * confidence.numerator - 1, confidence.denominator) + 1)
+    is_deferred = F.col("n_long") < needed
 
-    pairs = held.where(~is_long).select("token_a", F.explode("tokens").alias("token_b"), "copies")
-    in_long = snapshot(lookup(held.where(is_long).select("set_key", "token_a", "copies"), tokens, "token_a", load="n_long"))
+    held_in_long = elements(sets.frame.where(is_long), "tokens", "token_a").select("set_key", "copies", "token_a")
+    in_long = snapshot(lookup(held_in_long, premises, "token_a", load="n_long"))
     partners = in_long.select("set_key", token_b="token_a")
-    is_deferred = F.col("n_long") < F.col("needed")
-    long_pairs = pair_join(in_long.where(~is_deferred), partners, "set_key").select(*pairs.columns)
-    seen = pairs.union(long_pairs).where("token_a != token_b").groupBy("token_a", "token_b").agg(support.alias("n"))
-    at_most = F.col("n") + F.when(is_deferred, F.col("n_long")).otherwise(0)
-    likely = snapshot(lookup(seen, tokens, "token_a", load="n_a").where(at_most >= F.col("needed")))
-
-    consulted = pair_join(likely.frame.drop("n"), in_long.where(is_deferred).select("token_a", "set_key", n="copies"), "token_a")
-    confirmed = lookup(consulted, partners, ["set_key", "token_b"], "semi").drop("set_key")
-    rules = (
-        likely.frame.unionByName(confirmed)
-        .groupBy("token_a", "token_b", "n_a", "needed")
-        .agg(F.sum("n").alias("n_both"))
-        .where("n_both >= needed")
-    )
-    share = F.col("n_both") / F.col("n_a")
-    lift = share * float(sets.metrics["n_records"] or 0) / F.col("n_b")
-    return lookup(rules, tokens.select(token_b="token_a", n_b="n_a"), "token_b", load="n_b").select(
-        "token_a", "token_b", "n_both", share.alias("confidence"), lift.alias("lift")
+    long_pairs = pair_join(in_long.where(~is_deferred), partners, "set_key")
+    in_short = elements(_reduced(sets.where(~is_long), frequent), "tokens", "token_a")
+    short_pairs = in_short.select("token_a", F.explode("tokens").alias("token_b"), "copies")
+    seen = _pair_totals(short_pairs, long_pairs).where("token_a != token_b")
+    at_most = F.col("copies") + F.when(is_deferred, F.col("n_long")).otherwise(0)
+    likely = snapshot(lookup(seen, premises, "token_a", load="n_a").where(at_most >= needed))
+
+    consulted = pair_join(likely.select("token_a", "token_b"), in_long.where(is_deferred), "token_a")
+    confirmed = lookup(consulted, partners, ["set_key", "token_b"], "semi")
+    rules = _pair_totals(likely.frame, confirmed, "n_a").where(F.col("copies") >= needed)
+    share = F.col("copies") / F.col("n_a")
+    lift = share * float(sets.metrics["n_records"]) / F.col("n_b")
+    return lookup(rules, frequent.select(token_b="token", n_b="support"), "token_b", load="n_b").select(
+        "token_a", "token_b", F.col("copies").alias("n_both"), share.alias("confidence"), lift.alias("lift")
     )
 
 
 def frequent_sets(collection: DataFrame, max_size: int = 4, min_count: int = 5, min_share: float = 0.01) -> DataFrame:
     """``tokens, support`` for the groups of up to ``max_size`` tokens that enough records hold.
 
-    Level by level, as in Apriori: records are reduced to their frequent tokens, and within a record
-    only groups already known to be frequent are extended.
+    Level by level, as in Apriori: within a record, only groups already known to be frequent are extended.
     """
     sets = _distinct_sets(collection)
-    needed = max(min_count, math.ceil(Fraction(str(min_share)) * (sets.metrics["n_records"] or 0)))
-
-    def frequent(rows: DataFrame, key: str) -> Snapshot:
-        return snapshot(rows.groupBy(key).agg(F.sum("copies").alias("support")).where(F.col("support") >= needed))
-
-    held = elements(sets.frame, "tokens", "token").select("set_key", "copies", "token")
-    singles = frequent(held, "token")
-    reduced = (
-        lookup(held, singles, "token", "semi", load="support")
-        .groupBy("set_key", "copies")
-        .agg(F.sort_array(F.collect_list("token")).alias("later"))
-    )
-    baskets = reduced.groupBy("later").agg(F.sum("copies").alias("copies")).where(F.size("later") > 1)
-    spread = snapshot(baskets.repartition(sizing.parallelism(collection.sparkSession), "later"))
-    growing = spread.frame.withColumn("tokens", F.slice("later", 1, 0))
+    needed = max(min_count, math.ceil(Fraction(str(min_share)) * sets.metrics["n_records"]))
+    singles = _frequent(elements(sets.frame, "tokens", "token"), "token", needed)
+    baskets = snapshot(_reduced(sets, singles).groupBy("tokens").agg(F.sum("copies").alias("copies")))
 
     levels = [singles.select(F.array("token").alias("tokens"), "support")]
-    growing = _extended(growing)
+    growing = _extended(baskets.spread().selectExpr("slice(tokens, 1, 0) AS tokens", "tokens AS later", "copies"))
     while len(levels) < max_size and levels[-1].n_rows > len(levels):
         growing = _extended(growing)
-        levels.append(frequent(growing, "tokens"))
+        levels.append(_frequent(growing, "tokens", needed))
         growing = lookup(growing, levels[-1], "tokens", "semi", load="support")
     return reduce(Snapshot.union, levels).frame
 
 
 def _distinct_sets(collection: DataFrame) -> Snapshot:
     counted = collection.groupBy(as_set("tokens").alias("tokens")).agg(F.count("*").alias("copies"))
-    spread = counted.repartition(sizing.parallelism(collection.sparkSession), "tokens")
-    return snapshot(spread.withColumn("set_key", fingerprint("tokens")), n_records=F.sum("copies"))
+    return snapshot(counted.withColumn("set_key", fingerprint("tokens")), n_records=F.zeroifnull(F.sum("copies")))
+
+
+def _frequent(rows: DataFrame, key: str, needed: int, *further: Column) -> Snapshot:
+    counted = rows.groupBy(key).agg(F.sum("copies").alias("support"), *further)
+    return snapshot(counted.where(F.col("support") >= needed))
+
+
+def _reduced(sets: Snapshot, frequent: Snapshot) -> DataFrame:
+    """``tokens, copies``: the sets with only their ``frequent`` tokens, if at least two are left."""
+    held = elements(sets.frame, "tokens", "token").select("set_key", "copies", "token")
+    return (
+        lookup(held, frequent, "token", "semi", load="support")
+        .groupBy("set_key", "copies")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .where(F.size("tokens") > 1)
+        .drop("set_key")
+    )
+
+
+def _pair_totals(first: DataFrame, second: DataFrame, *kept: str) -> DataFrame:
+    both = first.unionByName(second, allowMissingColumns=True)
+    return both.groupBy("token_a", "token_b", *kept).agg(F.sum("copies").alias("copies"))
 
 
 def _extended(groups: DataFrame) -> DataFrame:
     """Add each of a record's ``later`` tokens in turn to the group ``tokens``."""
-    return elements(groups, "later", "token").select(
-        F.array_append("tokens", F.col("token")).alias("tokens"), after("later", F.col("index")).alias("later"), "copies"
-    )
+    longer, remaining = F.array_append("tokens", F.col("token")), after("later", F.col("index"))
+    return elements(groups, "later", "token").select(longer.alias("tokens"), remaining.alias("later"), "copies")

@@ -66,7 +66,7 @@ def prefix_filter_cost(r: DataFrame, s: DataFrame, percents: Sequence[int]) -> D
     ``n_entries`` is the size of the prefix index. ``n_meetings`` counts the pairs of a left and a right
     entry under one token, and ``most_per_token`` is the most that a single token accounts for.
     """
-    lengths = [F.struct(F.lit(percent).alias("threshold_pct"), _prefix_length(percent / 100).alias("n")) for percent in percents]
+    lengths = [F.struct(F.lit(pct).alias("threshold_pct"), _prefix_length(pct / 100).alias("n")) for pct in percents]
     per_threshold = _ordered_sets(SetCatalog(both_sides(r, s))).select("*", F.inline(F.array(*lengths)))
     entries = elements(per_threshold, F.slice("tokens", 1, F.col("n")), "token")
     n_left, n_right = (F.sum(F.when(F.col("side") == side, F.col("n_records")).otherwise(0)) for side in (LEFT, RIGHT))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from weftline.functions import text
 from weftline.functions.arrays import after, elements, fingerprint
-from weftline.functions.numbers import lift_at_least
+from weftline.functions.numbers import lift_at_least, quotient
 from weftline.plans import sizing
 from weftline.plans.joins import lookup
 from weftline.plans.ranking import top_k
-from weftline.plans.snapshots import Snapshot, snapshot
+from weftline.plans.snapshots import Snapshot, as_frame, snapshot
 
 # Lines of more words than this are cut into segments, and counted by many tasks.
 SEGMENT_WORDS = 512
@@ -35,21 +35,34 @@ def word_pairs(lines: DataFrame) -> DataFrame:
     return elements(lines, "words", "w1").select("w1", F.explode(after("words", F.col("index"))).alias("w2"))
 
 
-def word_roles(lines: DataFrame) -> DataFrame:
+def store_lines(lines: DataFrame) -> Snapshot:
+    """The distinct ``words`` with their number of ``copies``, the ``longest`` line and the total ``n_pairs``.
+
+    The counting operators take this in place of ``lines``, so that several can share one tokenising.
+    """
+    length = F.size("words").cast("bigint")
+    return snapshot(
+        lines.groupBy("words").agg(F.count("*").alias("copies")),
+        longest=F.zeroifnull(F.max(length)),
+        n_pairs=F.zeroifnull(F.sum(quotient(length * (length - 1), 2) * F.col("copies"))),
+    )
+
+
+def word_roles(lines: DataFrame | Snapshot) -> DataFrame:
     """Per ``word``: its ``n_occurrences`` and the pairs it starts and ends, found without forming any."""
-    index = F.col("index")
+    index, copies = F.col("index"), F.col("copies") if isinstance(lines, Snapshot) else F.lit(1)
     return (
-        elements(lines.withColumn("length", F.size("words")), "words", "word")
+        elements(as_frame(lines).withColumn("length", F.size("words")), "words", "word")
         .groupBy("word")
         .agg(
-            F.count("*").alias("n_occurrences"),
-            F.sum(F.col("length") - index - 1).alias("as_first"),
-            F.sum(index).alias("as_second"),
+            F.sum(copies).alias("n_occurrences"),
+            F.sum((F.col("length") - index - 1) * copies).alias("as_first"),
+            F.sum(index * copies).alias("as_second"),
         )
     )
 
 
-def word_marginals(lines: DataFrame) -> DataFrame:
+def word_marginals(lines: DataFrame | Snapshot) -> DataFrame:
     """``w1, total``: the number of pairs that start with each word, if any do."""
     return word_roles(lines).where("as_first > 0").select("word", "as_first").toDF("w1", "total")
 
@@ -66,24 +79,18 @@ def pair_counts(lines: DataFrame | Snapshot, segment_words: int = SEGMENT_WORDS)
 def partial_pair_counts(lines: DataFrame | Snapshot, segment_words: int = SEGMENT_WORDS) -> DataFrame:
     """Rows that add up to :func:`pair_counts`, for aggregates that need no exact count per pair."""
     stored = lines if isinstance(lines, Snapshot) else store_lines(lines)
-    if (stored.metrics["longest"] or 0) <= segment_words:
-        return _pairs_of_short_lines(stored.frame)
+    if stored.metrics["longest"] <= segment_words:
+        return _pairs_of_short_lines(stored.spread())
     is_short = F.size("words") <= segment_words
-    return _pairs_of_short_lines(stored.frame.where(is_short)).unionByName(
+    return _pairs_of_short_lines(stored.spread().where(is_short)).unionByName(
         _pairs_of_long_lines(stored.frame.where(~is_short), segment_words)
     )
 
 
-def store_lines(lines: DataFrame) -> Snapshot:
-    """Tokenise once for several passes, noting the ``longest`` line and the total ``n_pairs``."""
-    length = F.size("words").cast("bigint")
-    return snapshot(lines.select("words"), longest=F.max(length), n_pairs=F.sum(F.shiftright(length * (length - 1), 1)))
-
-
 def relative_frequency(lines: DataFrame) -> DataFrame:
     """``w1, w2, pair_count, rel_freq``: each pair's share of all pairs that start with its ``w1``."""
     stored = store_lines(lines)
-    return divide_by_marginals(pair_counts(stored), word_marginals(stored.frame))
+    return divide_by_marginals(pair_counts(stored), word_marginals(stored))
 
 
 def divide_by_marginals(counts: DataFrame, marginals: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def top_followers(lines: DataFrame, k: int = 5) -> DataFrame:
     stored = store_lines(lines)
     best = top_k(pair_counts(stored).drop("n_lines"), ["w1"], [F.desc("pair_count"), "w2"], k)
     covered = best.withColumn("covered", F.sum("pair_count").over(Window.partitionBy("w1").orderBy("rank")))
-    return lookup(covered, word_marginals(stored.frame), "w1").select(
+    return lookup(covered, word_marginals(stored), "w1").select(
         "w1",
         "rank",
         "w2",
@@ -114,14 +121,15 @@ def top_followers(lines: DataFrame, k: int = 5) -> DataFrame:
 def word_association(lines: DataFrame, min_count: int = 5, min_lift: int = 2) -> DataFrame:
     """``w1, w2, pair_count, pmi`` for pairs at least ``min_lift`` times as frequent as chance."""
     stored = store_lines(lines)
-    total = stored.metrics["n_pairs"] or 0
-    roles = snapshot(word_roles(stored.frame).where(F.greatest("as_first", "as_second") >= min_count))
+    total = stored.metrics["n_pairs"]
+    roles = snapshot(word_roles(stored).where(F.greatest("as_first", "as_second") >= min_count))
     count, first, second = F.col("pair_count"), F.col("as_first"), F.col("as_second")
     pairs = pair_counts(stored).drop("n_lines").where(count >= min_count)
     pairs = lookup(pairs, roles.select("as_first", w1="word"), "w1", load="as_first")
     pairs = lookup(pairs, roles.select("as_second", w2="word"), "w2", load="as_second")
     pmi = F.log2(count * float(total) / (first.cast("double") * second))
-    return pairs.where(lift_at_least(count, first, second, total, min_lift)).select("w1", "w2", count, pmi.alias("pmi"))
+    associated = pairs.where(lift_at_least(count, first, second, total, min_lift))
+    return associated.select("w1", "w2", count, pmi.alias("pmi"))
 
 
 def window_cooccurrence(lines: DataFrame, max_distance: int = 5) -> DataFrame:
@@ -142,7 +150,8 @@ def _pairs_of_short_lines(lines: DataFrame) -> DataFrame:
     starts = starts.withColumn("is_first", F.array_position("words", F.col("w1")) == F.col("index") + 1)
     pairs = starts.select("*", F.posexplode(after("words", F.col("index"))).alias("gap", "w2"))
     counts_line = F.col("is_first") & F.get("is_last", F.col("index") + F.col("gap") + 1)
-    return pairs.select("w1", "w2", F.lit(1).alias("pair_count"), counts_line.cast("int").alias("n_lines"))
+    n_lines = F.when(counts_line, F.col("copies")).otherwise(0)
+    return pairs.select("w1", "w2", F.col("copies").alias("pair_count"), n_lines.alias("n_lines"))
 
 
 def _pairs_of_long_lines(lines: DataFrame, segment_words: int) -> DataFrame:
@@ -152,7 +161,7 @@ def _pairs_of_long_lines(lines: DataFrame, segment_words: int) -> DataFrame:
     segments through their counts.
     """
     tasks = sizing.parallelism(lines.sparkSession)
-    distinct = lines.groupBy("words").agg(F.count("*").alias("copies")).withColumn("line", fingerprint("words"))
+    distinct = lines.groupBy("words").agg(F.sum("copies").alias("copies")).withColumn("line", fingerprint("words"))
     cuts = elements(distinct, F.sequence(F.lit(1), F.size("words"), F.lit(segment_words)), "start")
     segments = snapshot(
         cuts.select(

@@ -32,10 +32,10 @@ def heavy_pairs(lines: DataFrame, one_in: int = 2000) -> DataFrame:
     bounds the number of counters whatever the corpus and leaves the counts exact.
     """
     stored = cooccurrence.store_lines(lines)
-    needed = max(1, -(-(stored.metrics["n_pairs"] or 0) // one_in))
-    roles = cooccurrence.word_roles(stored.frame).where(F.greatest("as_first", "as_second") >= needed)
+    needed = max(1, -(-stored.metrics["n_pairs"] // one_in))
+    roles = cooccurrence.word_roles(stored).where(F.greatest("as_first", "as_second") >= needed)
     heavy_words = [row.word for row in roles.select("word").collect()]
-    reduced = stored.select(F.filter("words", lambda word: word.isin(heavy_words)).alias("words"))
+    reduced = stored.select(F.filter("words", lambda word: word.isin(heavy_words)).alias("words"), "copies")
     return cooccurrence.pair_counts(reduced).where(F.col("pair_count") >= needed).drop("n_lines")
 
 
@@ -46,7 +46,8 @@ def vocabulary_signatures(docs: DataFrame, group: str, n_bins: int = 4096) -> Da
     ``n_bins`` numbers however large the vocabulary is.
     """
     hashed = elements(docs.where(F.col(group).isNotNull()), "terms", "term").withColumn("hash", F.xxhash64("term"))
-    minima = hashed.groupBy(group, F.pmod("hash", F.lit(n_bins)).cast("int").alias("bin")).agg(F.min("hash").alias("hash"))
+    binned = hashed.withColumn("bin", F.pmod("hash", F.lit(n_bins)).cast("int"))
+    minima = binned.groupBy(group, "bin").agg(F.min("hash").alias("hash"))
     return minima.groupBy(group).agg(
         F.sort_array(F.collect_list("hash")).alias("signature"), F.sort_array(F.collect_list("bin")).alias("bins")
     )

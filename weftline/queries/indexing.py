@@ -54,7 +54,8 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
 def tf_idf_table(spark: SparkSession, folder: str) -> DataFrame:
     """The weights of the long, multi-line ``documents``, published as a table clustered by term."""
     postings = index.tf_idf(corpus(spark, folder, "documents")).select("term", "doc_id", "weight")
-    return publish(scratch_folder(spark, "tf-idf").path, {"postings": index.clustered_by_term(postings)}).read("postings")
+    stored = publish(scratch_folder(spark, "tf-idf").path, {"postings": index.clustered_by_term(postings)})
+    return stored.read("postings")
 
 
 def posting_blocks(spark: SparkSession, folder: str) -> DataFrame:

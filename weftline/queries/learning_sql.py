@@ -27,7 +27,8 @@ ITEM_BASED_PREDICTIONS = f"""
 WITH ratings AS ({CURRENT_RATINGS}), known AS (FROM ratings WHERE trains), {_SIMILARITIES},
 nearest AS (
     SELECT w.user_id, w.item_id, sim, part
-    FROM ratings w JOIN similarities USING (item_id) JOIN centred c ON c.user_id = w.user_id AND c.item_id = neighbour_id
+    FROM ratings w JOIN similarities USING (item_id)
+    JOIN centred c ON c.user_id = w.user_id AND c.item_id = neighbour_id
     WHERE NOT trains
     QUALIFY row_number() OVER (PARTITION BY w.user_id, w.item_id ORDER BY sim DESC, neighbour_id) <= 10)
 SELECT user_id, item_id, stars, count(sim)::INT AS n_neighbours,

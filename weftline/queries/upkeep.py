@@ -21,7 +21,8 @@ _N_BATCHES = 2
 def input_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Good and bad lines per input file and reason."""
     tables = {"docs": "doc_files", "edges": "edge_files", "sets": "set_files"}
-    return reduce(DataFrame.union, (line_report(read_table(spark, folder, name), kind) for kind, name in tables.items()))
+    reports = (line_report(read_table(spark, folder, name), kind) for kind, name in tables.items())
+    return reduce(DataFrame.union, reports)
 
 
 def index_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weftline.functions.arrays import computed_once, joined
 from weftline.operators.graph.centrality import weighted_pagerank
 from weftline.operators.text import cooccurrence, estimates, ngrams
 from weftline.queries.inputs import document_lines, text_lines
@@ -10,8 +11,8 @@ from weftline.queries.inputs import document_lines, text_lines
 
 def line_words(spark: SparkSession, folder: str) -> DataFrame:
     """Each line of ``documents`` that has words, reduced to those words."""
-    lines = document_lines(spark, folder).withColumn("n_words", F.size("words")).where("n_words > 0")
-    return lines.select("doc_id", "line_no", "n_words", F.array_join("words", " ").alias("words"))
+    lines = computed_once(document_lines(spark, folder), "words", F.col("words")).where(F.size("words") > 0)
+    return lines.select("doc_id", "line_no", F.size("words").alias("n_words"), joined("words", " ").alias("words"))
 
 
 def word_marginals(spark: SparkSession, folder: str) -> DataFrame:

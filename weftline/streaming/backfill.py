@@ -24,7 +24,7 @@ def backfill(job: StreamJob, *histories: DataFrame, n_batches: int = 3) -> DataF
                 files.make_folder(spark, f"{staging}/released/{source}")
 
     streams = [
-        spark.readStream.schema(history.schema).option("recursiveFileLookup", True).parquet(f"{folder}/released/{source}")
+        spark.readStream.schema(history.schema).parquet(f"{folder}/released/{source}", recursiveFileLookup=True)
         for source, history in enumerate(histories)
     ]
     for number in range(n_batches):

@@ -75,8 +75,8 @@ class CycleAlerts(StreamJob):
         stored = transaction.table("edges")
         arrived = batch.frame.groupBy("src", "dst").agg(F.min("arrived_at").alias("arrived_at"))
         new = self._append(transaction, "edges", lookup(arrived, stored, ["src", "dst"], "anti"))
-        closed = cycles_with_new_edges(stored, new, self.k)
-        self._append(transaction, "alerts", closed.select(from_smallest("cycle"), "arrived_at").toDF("cycle", "closed_at"))
+        closed = cycles_with_new_edges(stored, new, self.k).select(from_smallest("cycle"), "arrived_at")
+        self._append(transaction, "alerts", closed.toDF("cycle", "closed_at"))
 
     def result(self) -> DataFrame:
         """Each ``cycle`` from its smallest id, and ``closed_at``, when the last of its edges first arrived."""
