@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.plans.joins import lookup
-from weftline.plans.snapshots import Snapshot, as_frame
+from weftline.plans.snapshots import Snapshot, as_frame, scratch_scope
 from weftline.sources.store import TableStore, Transaction, Version
 
 
@@ -33,8 +33,8 @@ class MaintainedTables:
 
     @contextmanager
     def transaction(self, source: str | None = None, batch_id: int = 0) -> Iterator[Transaction]:
-        """A transaction of the store that also records the settings."""
-        with self.store.transaction(source, batch_id) as transaction:
+        """A transaction of the store that also records the settings, and leaves no scratch data behind."""
+        with scratch_scope(self.spark), self.store.transaction(source, batch_id) as transaction:
             transaction.properties["settings"] = self._settings
             yield transaction
 

@@ -32,8 +32,8 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks to spread a heavy step over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of tasks to spread a heavy step over: the cores, or the shuffle width if that was set higher."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
