@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import EDGES, at, frame, random_graph, rows
-from weftline.operators.graph import centrality, components, cycles, estimates, structure, temporal, traversal
+from weftline.operators.graph import centrality, components, cycles, estimates, strong, structure, temporal, traversal
 from weftline.operators.graph.incremental import cycles_with_new_edges
 from weftline.plans.snapshots import snapshot
 
@@ -108,7 +108,7 @@ def test_weak_components(spark, any_size):
 
 def test_strong_components(spark, any_size):
     edges = SPARSE + ring(1000, 60) + ring(2000, 3) + ring(2003, 3) + [(1000, 2000), (2000, 2003)]
-    assert rows(components.strong_components(frame(spark, edges, EDGES))) == brute_force.strong_components(edges)
+    assert rows(strong.strong_components(frame(spark, edges, EDGES))) == brute_force.strong_components(edges)
 
 
 def test_nearest_targets_at_any_depth(spark):

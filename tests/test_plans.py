@@ -67,6 +67,17 @@ def test_pair_join_broadcasts_whichever_side_is_small(spark, capsys, n_left, n_r
         assert rows(paired) == rows(left.join(right, "key"))
 
 
+def test_repeated_lookups_reuse_one_layout_and_free_it(spark, as_if_large, capsys):
+    facts = snapshots.snapshot(skewed(spark, "fact", 300))
+    with joins.RepeatedLookup(facts, "key") as repeated:
+        for step in range(2):
+            table = snapshots.snapshot(spark.range(100).selectExpr("id AS key", f"id + {step} AS value"))
+            joined = repeated.join(table)
+            assert rows(joined) == rows(facts.frame.join(table.frame, "key"))
+            assert "InMemoryTableScan" in plan_of(joined, capsys)
+    assert "InMemoryTableScan" not in plan_of(joined.select("*"), capsys)
+
+
 def test_many_well_compressed_rows_are_not_broadcast(spark, capsys):
     table = snapshots.snapshot(spark.range(1000).toDF("key"))
     with settings(spark, {sizing.TASK_ROWS_SETTING: "999"}):

@@ -4,10 +4,13 @@ from math import log10
 
 import pytest
 
+from tests.comparison import assert_same_rows, connect
 from tests.helpers import EDGES, SETS, TEXTS, at, frame, rows
+from weftline import cli
 from weftline.jobs.cycle_table import CycleTable
 from weftline.jobs.editable_index import EditableIndex
 from weftline.jobs.similar_pairs_table import SimilarPairsTable
+from weftline.queries.upkeep_sql import INDEX_UPSERT
 
 EDITS = "edit_id bigint, doc_id bigint, edit_kind string, text string, edited_at timestamp"
 
@@ -55,3 +58,10 @@ def test_pairs_follow_replaced_records(spark, tmp_path):
     for _ in range(2):
         apply([emptied, tied, outdated], [added], "second")
     assert rows(stored.pairs()) == [(2, 2, 0.666667), (3, 3, 1.0), (4, 4, 1.0), (4, 9, 0.5)]
+
+
+def test_updates_from_the_command_line(spark, data_dir, tmp_path):
+    tables, output = f"{data_dir}/sf0.001", str(tmp_path / "postings")
+    arguments = ["update-index", str(tmp_path / "store"), "monday", f"{tables}/doc_edits.parquet"]
+    assert cli.main([*arguments, "--documents", f"{tables}/corpus_docs.parquet", "--output", output]) == 0
+    assert_same_rows(spark.read.parquet(output).drop("df").toArrow(), connect(tables), INDEX_UPSERT)

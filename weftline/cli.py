@@ -4,6 +4,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from weftline.jobs import file_jobs, loading, validation
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.run(get_session(f"weftline {options.command}"), options)
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"weftline: {error}", file=sys.stderr)
         return 1
     return 0
@@ -150,7 +151,7 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="weftline", description="Text, graph and set analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 
     def add(name: str, run: Command, *positional: str, has_result: bool = False) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

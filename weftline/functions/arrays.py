@@ -25,6 +25,11 @@ def fingerprint(*columns: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32))
 
 
+def group_fingerprint(*columns: str) -> Column:
+    """An aggregate of 128 bits that is equal for groups of the same distinct rows, in whatever order."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("high", "low")))
+
+
 def elements(rows: DataFrame, values: Column | str, name: str) -> DataFrame:
     """One row per non-null element of ``values``, adding it as ``name`` and its zero-based ``index``.
 

@@ -24,7 +24,7 @@ def link_to_smallest(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def label_strong_components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Give each ``vertex`` one member of its strong component as ``label`` (Kosaraju's algorithm)."""
+    """Give each ``vertex`` the smallest of its strong component as ``label`` (Kosaraju's algorithm)."""
     successors, predecessors = defaultdict(list), defaultdict(list)
     for src, dst in zip(edges["src"].tolist(), edges["dst"].tolist()):
         successors[src].append(dst)
@@ -49,7 +49,8 @@ def label_strong_components(edges: pd.DataFrame) -> pd.DataFrame:
             if vertex not in labels:
                 labels[vertex] = leader
                 pending.extend(predecessors[vertex])
-    return pd.DataFrame({"vertex": labels.keys(), "label": labels.values()}, dtype="int64")
+    members = pd.DataFrame({"vertex": labels.keys(), "label": labels.values()}, dtype="int64")
+    return members.assign(label=members.groupby("label")["vertex"].transform("min"))
 
 
 def match_best_first(set_pairs: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:

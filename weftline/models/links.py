@@ -85,8 +85,8 @@ def _candidates(edges: DataFrame, k: int) -> DataFrame:
 
 def _hit_rates(candidates: DataFrame, edges: DataFrame) -> dict[int, float]:
     """The share of each rule's new candidates that ``came_true``. There are a few hundred rules at most."""
-    judged = candidates.join(edges, ["src", "dst"], "left").where("came_true IS NOT FALSE")
-    rates = {_ANSWER: 0.0} | dict(judged.groupBy("rule").agg(F.count("came_true") / (F.count("*") + 1)).collect())
+    replayed = candidates.join(edges, ["src", "dst"], "left").where("came_true IS NOT FALSE")
+    rates = {_ANSWER: 0.0} | dict(replayed.groupBy("rule").agg(F.count("came_true") / (F.count("*") + 1)).collect())
     # A lower place in the chart must not score higher, or reading only the top of it would not be enough.
     for rule in sorted(rule for rule in rates if _POPULAR < rule < _SHARED):
         rates[rule] = min(rates[rule], rates.get(rule - 1, 0.0))

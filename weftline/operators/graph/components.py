@@ -1,22 +1,18 @@
-"""Weakly and strongly connected components, in a number of passes that hardly depends on the depth."""
-
-from functools import reduce
+"""Connected components, in a number of passes that hardly depends on the depth."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions import kernels
-from weftline.operators.graph.structure import both_ways, graph_vertices, simple_edges
+from weftline.operators.graph.structure import simple_edges
 from weftline.plans import sizing
-from weftline.plans.joins import RepeatedLookup, deal, lookup, restrict
-from weftline.plans.snapshots import Snapshot, advance, as_frame, as_snapshot, snapshot
-
-_SMALLEST_LONG = -(2**63)
+from weftline.plans.joins import deal, lookup
+from weftline.plans.snapshots import Snapshot, as_frame, as_snapshot, snapshot
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """``vertex_id, component_id, component_size``, ignoring direction; the id is the smallest member."""
-    return _with_sizes(component_labels(edges.select("src", "dst").dropna().distinct()))
+    return as_components(component_labels(edges.select("src", "dst").dropna().distinct()))
 
 
 def component_labels(edges: DataFrame | Snapshot) -> DataFrame:
@@ -46,104 +42,19 @@ def component_labels(edges: DataFrame | Snapshot) -> DataFrame:
 
     labels = generations.pop()
     while generations:
-        labels = _relabelled(generations.pop(), "label", as_snapshot(labels))
+        labels = relabelled(generations.pop(), "label", as_snapshot(labels))
     return as_frame(labels).select("vertex", "label")
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """``vertex_id, component_id, component_size`` for groups whose vertices all reach one another.
-
-    A pass finds for every vertex the leading ``ancestor`` that reaches it and the leading
-    ``descendant`` that it reaches. Where the two agree, the vertex is in that leader's component. The
-    first pass is cut short and only merges such vertices, which removes the bulk of a giant component.
-    After a complete pass no component spans different pairs of leaders, so the rest falls into
-    independent pieces. Those that fit a task are finished there, and the others take another pass.
-
-    The passes work on hashed ids, whose order is unrelated to the graph's shape. XXH64 maps different
-    64-bit numbers to different hashes.
-    """
-    hashed = snapshot(simple_edges(edges).select(F.xxhash64("src"), F.xxhash64("dst")).toDF("src", "dst"))
-    merged = _leaders(hashed, quiet_share=0.05).where("ancestor = descendant").select("vertex", label="ancestor")
-    contracted = simple_edges(_relabelled(_relabelled(hashed, "src", merged), "dst", merged))
-    remaining_labels = _labels_of_pieces(snapshot(contracted.withColumn("piece", F.lit(0))))
-
-    vertices = graph_vertices(edges).select("vertex_id", F.xxhash64("vertex_id")).toDF("vertex", "label")
-    return _with_sizes(_relabelled(_relabelled(vertices, "label", merged), "label", snapshot(remaining_labels)))
-
-
-def _with_sizes(labels: DataFrame) -> DataFrame:
+def as_components(labels: DataFrame) -> DataFrame:
+    """From ``vertex, label`` to ``vertex_id, component_id, component_size``; the id is the smallest member."""
     members = snapshot(labels)
     components = members.grouped("label", smallest=F.min("vertex"), size=F.count("*"))
     described = lookup(members, components, "label", load="size").select("vertex", "smallest", "size")
     return described.toDF("vertex_id", "component_id", "component_size")
 
 
-def _relabelled(rows: DataFrame | Snapshot, column: str, labels: Snapshot) -> DataFrame:
+def relabelled(rows: DataFrame | Snapshot, column: str, labels: Snapshot) -> DataFrame:
     """Replace the vertex in ``column`` with its label, if ``labels`` has one for it."""
     found = lookup(rows, labels.select(**{column: "vertex", "_new": "label"}), column, "left")
     return found.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _labels_of_pieces(pieces: Snapshot) -> DataFrame:
-    """``vertex, label`` for edges with a ``piece``. A vertex that is left out is a component by itself."""
-    spark = pieces.frame.sparkSession
-    found = []
-    while True:
-        oversized = snapshot(pieces.frame.groupBy("piece").count().where(F.col("count") > sizing.task_rows(spark)))
-        task = F.pmod("piece", F.lit(sizing.tasks_for(spark, pieces.n_rows)))
-        by_task = lookup(pieces, oversized, "piece", "anti", load="count").groupBy(task)
-        found.append(by_task.applyInPandas(kernels.label_strong_components, "vertex bigint, label bigint"))
-        if not oversized.n_rows:
-            return reduce(DataFrame.union, found)
-        edges = restrict(pieces, oversized, "piece").select("src", "dst")
-        leaders = _leaders(edges)
-        found.append(leaders.frame.where("ancestor = descendant").select("vertex", "ancestor"))
-        pieces = snapshot(_edges_within_pieces(edges, leaders.where("ancestor != descendant")))
-
-
-def _leaders(edges: Snapshot, quiet_share: float = 0.0) -> Snapshot:
-    """``vertex, ancestor, descendant``: the vertices of lowest ticket up and down stream of each vertex.
-
-    A ticket is the id XOR a mask, chosen so that the busiest vertex leads: it is the likeliest member
-    of a giant component. Besides hearing from its neighbours, a vertex hears from its current leader,
-    which shortens long chains geometrically. The search ends when no more than ``quiet_share`` of the
-    answers still change.
-    """
-    traffic = F.count_if("is_forward").cast("double") * F.count_if(~F.col("is_forward"))
-    vertices = snapshot(
-        both_ways(edges.frame).groupBy("src").agg(traffic.alias("traffic")),
-        busiest=F.zeroifnull(F.max_by("src", F.struct("traffic", "src"))),
-    )
-    mask = vertices.metrics["busiest"] ^ _SMALLEST_LONG
-    leader = F.col("ticket").bitwiseXOR(mask)
-    forward, backward = (F.lit(way).alias("is_forward") for way in (True, False))
-    own = vertices.select(F.col("src").bitwiseXOR(mask).alias("ticket"), dst="src")
-    state = news = own.select("*", forward).union(own.select("*", backward))
-
-    arcs = edges.select("*", forward).union(edges.select(backward, src="dst", dst="src"))
-    with RepeatedLookup(arcs, ["src", "is_forward"]) as neighbours:
-        while news.n_rows > quiet_share * state.n_rows:
-            changed, current = (rows.select("is_forward", src="dst", offer="ticket") for rows in (news, state))
-            followers = state.select(leader.alias("src"), "dst", "is_forward")
-            offers = neighbours.join(changed).unionByName(lookup(followers, current, ["src", "is_forward"]))
-            updated = (
-                state.frame.unionByName(offers, allowMissingColumns=True)
-                .groupBy("dst", "is_forward")
-                .agg(F.expr("least(min(offer), min(ticket)) AS ticket"), F.expr("min(offer) < min(ticket) AS is_news"))
-            )
-            state = advance(state, updated, n_news=F.count_if("is_news"))
-            news = state.where("is_news", n_rows=state.metrics["n_news"])
-
-    return snapshot(
-        state.frame.groupBy(F.col("dst").alias("vertex")).agg(
-            F.max(F.when(F.col("is_forward"), leader)).alias("ancestor"),
-            F.max(F.when(~F.col("is_forward"), leader)).alias("descendant"),
-        )
-    )
-
-
-def _edges_within_pieces(edges: Snapshot, leaders: Snapshot) -> DataFrame:
-    """The edges whose ends have the same two leaders. Pieces whose hashes collide merely stay together."""
-    pieces = leaders.select("vertex", F.xxhash64("ancestor", "descendant").alias("piece"))
-    from_piece = lookup(edges, pieces.select("piece", src="vertex"), "src")
-    return lookup(from_piece, pieces.select("piece", dst="vertex"), ["dst", "piece"], "semi")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weftline.functions.arrays import elements
 from weftline.plans.joins import lookup, pair_join
-from weftline.plans.snapshots import snapshot
+from weftline.plans.snapshots import as_frame, as_snapshot, snapshot
 
 
 def simple_edges(edges: DataFrame) -> DataFrame:
@@ -55,19 +55,16 @@ def simple_paths(edges: DataFrame, k: int) -> DataFrame:
     if k < 1:
         raise ValueError(f"a path has at least one vertex, so k cannot be {k}")
     steps = snapshot(simple_edges(edges))
-    paths = steps.frame.withColumn("path", F.array("src", "dst"))
-    levels = [graph_vertices(edges).select("vertex_id", "vertex_id", F.array("vertex_id")).toDF(*paths.columns), paths]
-    for length in range(3, k + 1):
-        longer = (
-            pair_join(paths, steps.select(dst="src", following="dst"), "dst")
+    alone = graph_vertices(edges).selectExpr("vertex_id AS src", "vertex_id AS dst", "array(vertex_id) AS path")
+    levels = [alone, steps.select("*", F.array("src", "dst").alias("path"))]
+    while len(levels) < k:
+        levels[-1] = as_snapshot(levels[-1])
+        levels.append(
+            pair_join(levels[-1], steps.select(dst="src", following="dst"), "dst")
             .where(~F.array_contains("path", F.col("following")))
-            .select("src", F.col("following").alias("dst"), F.concat("path", F.array("following")).alias("path"))
+            .selectExpr("src", "following AS dst", "concat(path, array(following)) AS path")
         )
-        if length < k:
-            paths = snapshot(longer)
-            longer = paths.frame
-        levels.append(longer)
-    return reduce(DataFrame.unionByName, levels[:k])
+    return reduce(DataFrame.unionByName, map(as_frame, levels[:k]))
 
 
 def clustering_coefficients(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ class Bitmaps:
     """Bitmaps wide enough for the typical set of a catalog, as one column per 64-bit word."""
 
     def __init__(self, catalog: SetCatalog):
-        n_bits = int((catalog.sets.metrics["mean_size"] or 0) * _BITS_PER_TOKEN)
+        n_bits = int(catalog.mean_size * _BITS_PER_TOKEN)
         self.columns = [f"bits{word}" for word in range(min(_MAX_WORDS, n_bits // 64 + 1))]
 
     def aggregates(self) -> dict[str, Column]:

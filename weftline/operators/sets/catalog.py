@@ -49,6 +49,8 @@ class SetCatalog:
             mean_size=F.avg(F.size("tokens")),
             most_copies=F.max("n_records"),
         )
+        self.mean_size: float = self.sets.metrics["mean_size"] or 0.0
+        self.most_copies: int = self.sets.metrics["most_copies"] or 0
 
     @cached_property
     def members(self) -> Snapshot:
@@ -97,7 +99,7 @@ class SetCatalog:
 
     def spell_out(self, set_pairs: DataFrame | Snapshot, left: Snapshot, right: Snapshot) -> DataFrame:
         """Pair all members listed under each ``a_key`` in ``left`` with all under ``b_key`` in ``right``."""
-        return expand_pairs(set_pairs, left, right, self.sets.metrics["most_copies"] or 0)
+        return expand_pairs(set_pairs, left, right, self.most_copies)
 
     def best_per_id_pair(self, set_pairs: DataFrame) -> DataFrame:
         """``r_id, s_id, sim`` from scored pairs of sets; two ids score the best of their records."""

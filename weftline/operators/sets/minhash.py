@@ -16,13 +16,15 @@ from weftline.operators.sets.candidates import as_role
 from weftline.operators.sets.catalog import LEFT, RIGHT, SetCatalog, both_sides
 from weftline.operators.sets.incremental import pairs_with_new_records
 from weftline.plans.joins import lookup, pair_join, restrict
-from weftline.plans.snapshots import snapshot
+from weftline.plans.snapshots import Snapshot, snapshot
 
 HASHES_PER_BAND = 2
 # Records are not left to chance if this many share their id or their set. The first would be costly
 # to rescore, and with the second a single miss would lose a great many pairs.
 CROWD = 32
 
+_RECORD = ["side", "id"]
+
 
 def bands_needed(threshold: float, recall: float) -> int:
     """The number of bands with which a pair right at ``threshold`` is found with probability ``recall``."""
@@ -40,17 +42,15 @@ def approx_similarity_join(r: DataFrame, s: DataFrame, threshold: float, recall:
     catalog = SetCatalog(records)
     set_pairs = catalog.with_jaccard(_candidates(catalog, n_bands, bound)).where(F.col("sim") >= threshold)
 
-    crowded = snapshot(_crowded_ids(catalog))
-    left, right = catalog.left_ids, catalog.right_ids
-    if crowded.n_rows:
-        left = restrict(left, crowded.where(F.col("side") == LEFT).select(r_id="id"), "r_id", "anti")
-        right = restrict(right, crowded.where(F.col("side") == RIGHT).select(s_id="id"), "s_id", "anti")
-    found = catalog.spell_out(set_pairs, left, right).select("r_id", "s_id").distinct()
-    # The best records of two ids need not be the ones that collided, so all of theirs are compared.
-    scored = catalog.with_jaccard(lookup(lookup(found, left, "r_id"), right, "s_id")).select("r_id", "s_id", "sim")
-    if crowded.n_rows:
-        others, in_crowds = (snapshot(lookup(records, crowded, ["side", "id"], how)) for how in ("anti", "semi"))
-        scored = scored.unionByName(pairs_with_new_records(others, in_crowds, threshold))
+    sets_per_id = catalog.members.grouped(_RECORD, n_sets=F.count("*"))
+    members = snapshot(lookup(catalog.members, sets_per_id, _RECORD, load="n_sets"), most_sets=F.max("n_sets"))
+    if max(members.metrics["most_sets"] or 0, catalog.most_copies) < CROWD:
+        scored = _rescored(catalog, set_pairs, members)
+    else:
+        crowded = snapshot(_crowded_ids(catalog, members))
+        others, in_crowds = (snapshot(lookup(records, crowded, _RECORD, how)) for how in ("anti", "semi"))
+        exact = pairs_with_new_records(others, in_crowds, threshold)
+        scored = _rescored(catalog, set_pairs, restrict(members, crowded, _RECORD, "anti")).unionByName(exact)
     return scored.groupBy("r_id", "s_id").agg(F.max("sim").alias("sim"))
 
 
@@ -75,11 +75,18 @@ def _candidates(catalog: SetCatalog, n_bands: int, bound: float) -> DataFrame:
     return likely.select("a_set_key", "b_set_key").toDF("a_key", "b_key").distinct()
 
 
-def _crowded_ids(catalog: SetCatalog) -> DataFrame:
+def _rescored(catalog: SetCatalog, set_pairs: DataFrame, members: Snapshot) -> DataFrame:
+    """``r_id, s_id, sim`` for the ids of paired sets, and for all their other records, which may score higher."""
+    left = members.where(F.col("side") == LEFT).select(a_key="set_key", r_id="id", r_sets="n_sets")
+    right = members.where(F.col("side") == RIGHT).select(b_key="set_key", s_id="id", s_sets="n_sets")
+    found = snapshot(catalog.spell_out(set_pairs, left, right))
+    in_doubt = found.where("r_sets * s_sets > 1 AND sim < 1").distinct("r_id", "s_id")
+    alternatives = catalog.with_jaccard(lookup(lookup(in_doubt, left, "r_id"), right, "s_id"))
+    return found.frame.select("r_id", "s_id", "sim").union(alternatives.select("r_id", "s_id", "sim"))
+
+
+def _crowded_ids(catalog: SetCatalog, members: Snapshot) -> DataFrame:
     """``side, id`` for the ids with many sets, and for those with a set that many records have."""
-    crowded = catalog.members.frame.groupBy("side", "id").count().where(F.col("count") >= CROWD).drop("count")
-    if (catalog.sets.metrics["most_copies"] or 0) < CROWD:
-        return crowded
     much_copied = catalog.sets.frame.where(F.col("n_records") >= CROWD).select("set_key", "n_records")
-    copies = lookup(catalog.members, much_copied, "set_key", "semi", load="n_records")
-    return crowded.union(copies.select("side", "id")).distinct()
+    marked = lookup(members, much_copied, "set_key", "left", load="n_records")
+    return marked.where(F.greatest("n_sets", "n_records") >= CROWD).select(_RECORD).distinct()

@@ -9,8 +9,9 @@ terms never are. Vectors stay in rows throughout, and of equal ones only the fir
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weftline.functions.arrays import group_fingerprint
 from weftline.functions.numbers import pruning_bound, rounded
-from weftline.plans.joins import expand_pairs, lookup, pair_join, restrict
+from weftline.plans.joins import expand_unordered_pairs, lookup, pair_join, restrict
 from weftline.plans.snapshots import Snapshot, snapshot
 
 _BANDS_PER_DOUBLING = 4
@@ -31,21 +32,14 @@ def similar_documents(postings: DataFrame, threshold: float) -> DataFrame:
     candidates = snapshot(_candidates(snapshot(_early_terms(banded, originals, unseen)), bound, unseen))
     different = _cosines(candidates, banded).where(rounded("cosine") >= threshold).select("a_key", "b_key", "cosine")
     equal = originals.frame.where("n_copies > 1").select("doc_id", "doc_id", F.lit(1.0))
-    pairs = expand_pairs(
-        different.union(equal).withColumn("is_copy", F.col("a_key") == F.col("b_key")),
-        copies.select(a_key="first_id", first="doc_id"),
-        copies.select(b_key="first_id", second="doc_id"),
-        copies.metrics["largest_group"] or 0,
-    )
-    return pairs.where("first < second OR NOT is_copy").selectExpr(
-        "least(first, second) AS doc_a", "greatest(first, second) AS doc_b", "cosine"
-    )
+    members = copies.select(key="first_id", id="doc_id")
+    pairs = expand_unordered_pairs(different.union(equal), members, copies.metrics["largest_group"] or 0)
+    return pairs.toDF("doc_a", "doc_b", "cosine")
 
 
 def _with_first_copy(banded: Snapshot) -> DataFrame:
-    """``doc_id, first_id, n_copies``, comparing documents by a 128-bit digest of their postings."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "term", "weight")).alias(half) for half in ("high", "low"))
-    digests = banded.grouped("doc_id", digest=F.struct(*halves))
+    """``doc_id``, the ``first_id`` that has the same vector, and how many do."""
+    digests = banded.grouped("doc_id", digest=group_fingerprint("term", "weight"))
     groups = digests.grouped("digest", first_id=F.min("doc_id"), n_copies=F.count("*"))
     return lookup(digests, groups, "digest", load="n_copies").drop("digest")
 

@@ -86,6 +86,22 @@ def expand_pairs(pairs: DataFrame | Snapshot, left: Snapshot, right: Snapshot, l
     return join(join(pairs, left, "a_key").drop("a_key"), right, "b_key").drop("b_key")
 
 
+def expand_unordered_pairs(pairs: DataFrame, members: Snapshot, largest_group: int) -> DataFrame:
+    """:func:`expand_pairs` within one table of ``key, id``, giving ``id_a < id_b``.
+
+    Each pair of groups is listed once, in either order. A group may be paired with itself.
+    """
+    expanded = expand_pairs(
+        pairs.withColumn("_is_one_group", F.col("a_key") == F.col("b_key")),
+        members.select(a_key="key", _first="id"),
+        members.select(b_key="key", _second="id"),
+        largest_group,
+    )
+    return expanded.where("_first < _second OR (_first > _second AND NOT _is_one_group)").selectExpr(
+        "least(_first, _second) AS id_a", "greatest(_first, _second) AS id_b", *pairs.drop("a_key", "b_key").columns
+    )
+
+
 class RepeatedLookup:
     """Inner lookups from the same ``rows`` into one table after another, as in an iteration.
 

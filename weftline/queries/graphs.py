@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.functions.arrays import joined
-from weftline.operators.graph import centrality, components, cycles, estimates, structure, temporal, traversal
+from weftline.operators.graph import centrality, components, cycles, estimates, strong, structure, temporal, traversal
 from weftline.operators.sets.grouped import similar_groups
 from weftline.queries.inputs import edges
 from weftline.sources.tables import read_table
@@ -83,7 +83,7 @@ def similar_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 def strong_components(spark: SparkSession, folder: str) -> DataFrame:
     """The groups whose vertices all reach one another; every cycle lies within one."""
-    return components.strong_components(edges(spark, folder))
+    return strong.strong_components(edges(spark, folder))
 
 
 def weak_components(spark: SparkSession, folder: str) -> DataFrame:
