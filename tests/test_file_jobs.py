@@ -34,6 +34,13 @@ def test_index_files(spark, tmp_path):
     assert quarantined(spark, output / "_quarantine") == [("b.txt", "  ", "blank"), ("b.txt", " no id", "no_id")]
 
 
+def test_the_empty_term_can_be_indexed(spark, tmp_path):
+    source, output = write_files(tmp_path / "in", {"a.txt": "1 a  b \n"}), str(tmp_path / "index")
+    assert cli.main(["index", source, output, "0"]) == 1
+    assert cli.main(["index", source, output, "1", "--keep-empty"]) == 0
+    assert rows(text_output.read_inverted_index(spark, output)) == [("", "1", 0.0), ("a", "1", 0.0), ("b", "1", 0.0)]
+
+
 def test_an_index_is_replaced_only_on_request(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a.txt": "".join(f"{n} t{n % 20} t{n % 7}\n" for n in range(100))})
     output = write_files(tmp_path / "index", {"precious.txt": "keep"})

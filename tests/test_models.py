@@ -7,10 +7,11 @@ from tests import quality
 from tests.helpers import EDGES, TEXTS, at, frame, rows
 from weftline.models import links, recommender, semantics
 from weftline.models.decomposition import truncated_svd
-from weftline.models.topics import TopicClassifier
+from weftline.models.factors import FactorModel
+from weftline.models.topics import TopicClassifier, TopicModel
 from weftline.operators.ratings import neighbours
 from weftline.operators.ratings.history import current_ratings
-from weftline.operators.text import index
+from weftline.operators.text import cooccurrence, index
 from weftline.queries import learning
 from weftline.sources.tables import SCHEMAS
 
@@ -59,6 +60,42 @@ def test_few_and_odd_documents_can_be_clustered(spark):
     assert clusters[1] == clusters[2] != clusters[3]
 
 
+def test_a_small_corpus_keeps_all_of_its_length(spark, tmp_path):
+    texts = [(1, "a b b"), (2, "B a b"), (3, "b c"), (3, "d"), (4, None), (5, " ")]
+    postings = semantics.unit_length(index.tf_idf(index.tokenize(frame(spark, texts, TEXTS))))
+    semantics.SemanticSpace.fit(postings, rank=4).save(str(tmp_path))
+    first, copy, other = rows(semantics.SemanticSpace.load(spark, str(tmp_path)).project(postings))
+    assert first[1:] == copy[1:]
+    assert (first[1], other[1]) == pytest.approx((1, 1))
+    assert other[2][2:] == (0, 0)
+
+
+def test_two_plain_themes_are_told_apart(spark):
+    texts = ["oar sail", "sail mast oar oar", "mast oar", "hoof mane", "mane hay hoof", "hay hay hay", None]
+    model = TopicModel.fit(index.term_frequency(index.tokenize(frame(spark, enumerate(texts), TEXTS))), n_themes=2)
+    mixtures = rows(model.mixtures)
+    sea = mixtures[0][2]
+    assert [row[1:3] for row in mixtures] == [(2, sea), (4, sea), (2, sea), (2, 1 - sea), (3, 1 - sea), (3, 1 - sea)]
+    assert dict(rows(model.top_terms(1).select("theme", "term"))) == {sea: "oar", 1 - sea: "hay"}
+
+
+def test_a_word_that_stands_alone_still_gets_a_vector(spark):
+    texts = ["oar sail mast", "hoof mane hay", "lonely", "", None] * 5 + ["rare oar"]
+    embedded = semantics.word_embeddings(cooccurrence.line_words(frame(spark, zip(texts), "line string")))
+    vector = {word: np.array(components) for word, _, components in rows(embedded)}
+    assert vector.keys() == {"oar", "sail", "mast", "hoof", "mane", "hay", "lonely"}
+    assert np.linalg.norm(list(vector.values()), axis=1) == pytest.approx(1)
+    assert vector["oar"] @ vector["sail"] > 0.3 > vector["oar"] @ vector["hay"]
+
+
+def test_opposite_tastes_are_learned(spark):
+    ratings = [(user << 32, -item, 5 if (user + item) % 2 else 1) for user in range(20) for item in range(20)]
+    schema, strangers = "user_id bigint, item_id bigint, stars int", [(7, 0, 3), (7, 99, 3)]
+    model = FactorModel.fit(frame(spark, ratings[2:], schema), rank=2, iterations=3)
+    for user, _, stars, is_cold, predicted in rows(model.predict(frame(spark, ratings[:2] + strangers, schema))):
+        assert (is_cold, predicted) == (user == 7, pytest.approx(stars, abs=0.5))
+
+
 def test_the_classifier_labels_documents_without_terms(spark):
     texts = frame(spark, [(1, "oar sail"), (2, "oar"), (3, "hoof mane"), (4, "hoof hoof hoof " * 9), (5, None)], TEXTS)
     counts = index.term_frequency(index.tokenize(texts))

@@ -23,3 +23,15 @@ def test_query_equals_its_statement(spark, data_dir, capsys, name):
     result.explain()
     plan = capsys.readouterr().out
     assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+
+
+def test_scans_read_only_the_columns_that_are_needed(spark, data_dir, capsys):
+    QUERIES["vertex_degrees"](spark, f"{data_dir}/sf0.001").explain("formatted")
+    assert "ReadSchema: struct<src:bigint,dst:bigint>" in capsys.readouterr().out
+    QUERIES["document_frequency"](spark, f"{data_dir}/sf0.001").explain("formatted")
+    assert "ReadSchema: struct<text:string>" in capsys.readouterr().out
+
+
+def test_a_lookup_by_term_reaches_the_published_files(spark, data_dir, capsys):
+    QUERIES["tf_idf_table"](spark, f"{data_dir}/sf0.001").where("term = 'fox'").explain("formatted")
+    assert "EqualTo(term,fox)" in capsys.readouterr().out

@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _index(spark: SparkSession, options: Namespace) -> None:
     """Build a TF-IDF inverted index from document files."""
-    file_jobs.build_index(spark, options.input, options.output, options.files, options.replace)
+    file_jobs.build_index(spark, options.input, options.output, options.files, options.replace, options.keep_empty)
 
 
 def _relative_frequency(spark: SparkSession, options: Namespace) -> None:
@@ -165,6 +165,7 @@ def _parser() -> ArgumentParser:
     command = add("index", _index, "input", "output")
     command.add_argument("files", type=int, help="number of output files")
     command.add_argument("--replace", action="store_true", help="supersede an existing output folder")
+    command.add_argument("--keep-empty", action="store_true", help="index the empty term between two spaces")
 
     command = add("relative-frequency", _relative_frequency, "input", "output")
     command.add_argument("--all-tokens", action="store_true", help="keep tokens that do not start with a to z")
