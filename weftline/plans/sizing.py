@@ -1,14 +1,10 @@
 """The session settings that decide how work is divided. None of them changes a result."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.weftline.taskRows"
 DEFAULT_TASK_ROWS = 1_000_000
 
-_SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # Powers of 1024 by the first letter of a Spark size suffix.
 _SIZE_UNITS = "bkmgtp"
 
@@ -39,20 +35,3 @@ def parallelism(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to use the whole cluster, and for each to hold its share of ``n_rows`` in memory."""
     return max(parallelism(spark), -(-n_rows // task_rows(spark)))
-
-
-@contextmanager
-def fine_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep small shuffles spread over the cores within the block, unless the session says otherwise.
-
-    Spark merges partitions up to a megabyte, which for narrow rows that are about to be multiplied
-    leaves a lot of work to one task. Large shuffles are not affected.
-    """
-    if spark.conf.get(_SMALLEST_PARTITION, None) is not None:
-        yield
-        return
-    spark.conf.set(_SMALLEST_PARTITION, "96k")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SMALLEST_PARTITION)

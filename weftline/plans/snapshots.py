@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from weftline import session
 from weftline.plans import sizing
 from weftline.sources import files
 
@@ -30,8 +31,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="weftline-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, prefix: str) -> files.OwnedFolder:
@@ -130,7 +130,8 @@ def write_snapshot(frame: DataFrame, folder: files.OwnedFolder, **metrics: Colum
     spark = frame.sparkSession
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    with sizing.fine_partitions(spark):
+    session.prefer(spark, session.FINE_PARTITIONS)
+    with session.discarding_shuffles(spark):
         frame.observe(observation, F.expr("count(1) AS n_rows"), *aggregates).write.parquet(folder.path)
     measured = observation.get
     stored = spark.read.schema(frame.schema).parquet(folder.path)

@@ -1,9 +1,16 @@
 """A Spark session with the settings that suit these jobs. The operators work in any session."""
 
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-# Applied only where the deployment has not chosen a value of its own.
-PREFERRED_SETTINGS = {
+# Spark merges partitions up to a megabyte, which leaves one task many narrow rows that are about to be multiplied.
+FINE_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "96k"}
+
+PREFERRED_SETTINGS = FINE_PARTITIONS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -11,11 +18,43 @@ PREFERRED_SETTINGS = {
     ),
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_open_blocks: Counter[SparkSession] = Counter()
+_lock = threading.Lock()
+
 
 def get_session(app_name: str = "weftline") -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in PREFERRED_SETTINGS.items():
+    prefer(spark, PREFERRED_SETTINGS)
+    return spark
+
+
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply, for good, those of the settings for which the deployment has not chosen a value."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
+
+
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have writes within the block free their shuffle files when they end, unless the session says otherwise.
+
+    This is not set for good, since a DataFrame that is collected twice reads its shuffle files again.
+    Blocks may overlap in several threads: the setting stays until the last of them ends.
+    """
+    with _lock:
+        is_ours = spark in _open_blocks or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _open_blocks[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            if is_ours:
+                _open_blocks[spark] -= 1
+                if not _open_blocks[spark]:
+                    del _open_blocks[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -33,18 +33,19 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``.
-
-    Ask for ``spread`` when heavy per-row work follows. A table too small to give every core a file
-    split is then dealt out over all cores; a larger one is read as it lies.
-    """
+    """Read ``<folder>/<name>.parquet``. Ask for ``spread`` when heavy per-row work follows."""
     path = f"{folder}/{name}.parquet"
     table = read_batch(spark, path, name)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        n_bytes, n_files = files.bytes_and_files(spark, path)
-        if n_files < cores and n_bytes < cores * sizing.byte_setting(spark, "spark.sql.files.maxPartitionBytes"):
-            return table.repartition(cores)
+    return spread_if_small(table, path) if spread else table
+
+
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal the table read from ``path`` out over all cores, unless its files give each of them a split."""
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    n_bytes, n_files = files.bytes_and_files(spark, path)
+    if n_files < cores and n_bytes < cores * sizing.byte_setting(spark, "spark.sql.files.maxPartitionBytes"):
+        return table.repartition(cores)
     return table
 
 
