@@ -6,6 +6,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from weftline import session
 
 BLOCK_BYTES = 2 << 20
 
@@ -13,6 +16,11 @@ BLOCK_BYTES = 2 << 20
 _ROW_BYTES = 32
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that Spark hands to Python, each of which is held several times over, unless that is set."""
+    session.prefer(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BLOCK_BYTES)})
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs begins, followed by where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

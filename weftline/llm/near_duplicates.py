@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.kernels import link_to_smallest
-from weftline.llm.batches import binary_array, blocks, equal_runs, whole_groups
+from weftline.llm.batches import binary_array, blocks, equal_runs, prefer_small_batches, whole_groups
 from weftline.llm.chosen_paths import candidate_cells
 from weftline.llm.keys import KEY, KEY_SCHEMA, attach, keyed
 from weftline.llm.shingles import N_HASHES, jaccard_matrix, shingle_sets, signatures
@@ -104,6 +104,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> Snapshot:
+    prefer_small_batches(docs.sparkSession)
     sketches = keyed(docs).drop("row").mapInArrow(partial(_sketch, similarity.n_words), _SKETCHES)
     # Texts without words would all have one digest, which would be a hot key that matches nothing.
     own_digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.unhex(F.hex("_tie")))

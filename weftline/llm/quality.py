@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftline.llm.batches import blocks
+from weftline.llm.batches import blocks, prefer_small_batches
 from weftline.llm.text_profiles import CLASSES, TextProfiles, jensen_shannon_distance
 from weftline.plans.joins import lookup
 from weftline.plans.ranking import top_k
@@ -53,6 +53,7 @@ def learn_references(docs: DataFrame, n_common: int = 12, min_docs: int = 10) ->
     A common word must hold a letter, and ``word_shares`` end with the share of all other words. A null
     language is the language ``""``, and one with fewer than ``min_docs`` such documents gets no reference.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(_language(), F.coalesce("text", F.lit("")).alias("text"))
     tallies = texts.mapInArrow(_tally, "lang string, word string, class bigint, share bigint, n bigint")
     summed = snapshot(tallies.groupBy("lang", "word", "class", "share").agg(F.sum("n").alias("n")))
@@ -104,6 +105,7 @@ def _language() -> Column:
 
 
 def _judged(docs: DataFrame, references: DataFrame | None, limits: Limits) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     references = learn_references(docs) if references is None else references
     shares = F.struct("class_shares", "common_words", "word_shares").alias("reference")
     largest = references.orderBy(F.desc("n_docs"), "lang").select(shares).take(_FALLBACK_LANGUAGES)

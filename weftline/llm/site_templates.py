@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from weftline.llm.batches import blocks
+from weftline.llm.batches import blocks, prefer_small_batches
 from weftline.llm.markup import IN_ARTICLE, OUTSIDE, Page
 from weftline.plans.joins import lookup
 from weftline.plans.snapshots import advance, snapshot
@@ -43,6 +43,7 @@ def learn_templates(
     A template is thus at most ``1 / min_share`` times as long as an average page. Copies of a page
     count once, and pages without a host not at all.
     """
+    prefer_small_batches(pages.sparkSession)
     hosted = pages.select(_host(), _html()).where("host != ''")
     fingerprints = hosted.mapInArrow(_fingerprint, from_arrow_schema(_FINGERPRINTS))
     distinct = snapshot(fingerprints.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")))
@@ -66,6 +67,7 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     mostly links. Character references are decoded, white space within a block becomes one space, and
     blocks are joined by an empty line. Null HTML gives an empty text; a null URL has no template.
     """
+    prefer_small_batches(pages.sparkSession)
     templates = learn_templates(pages) if templates is None else templates
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), _host(), _html())
     with_templates = lookup(rows, templates, "host", "left", load="n_pages").drop("host", "n_pages")

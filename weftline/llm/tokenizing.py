@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from weftline.llm.batches import binary_array, bounds_of, raw_bytes
+from weftline.llm.batches import binary_array, bounds_of, prefer_small_batches, raw_bytes
 
 # Texts are best encoded in blocks of this size: a larger one holds fewer distinct pieces per byte.
 ENCODING_BYTES = 8 << 20
@@ -40,6 +40,7 @@ class SharedTokenizer:
     """A tokenizer file, broadcast to the executors. Each worker keeps its pieces from one task to the next."""
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
+        prefer_small_batches(spark)
         self._state = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
         self._end_id = end_id
 

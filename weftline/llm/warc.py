@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from weftline.llm.batches import prefer_small_batches
 from weftline.llm.keys import KEY, KEY_SCHEMA, key_columns
 from weftline.llm.shards import ShardFolder, commit_shards, open_shards
 from weftline.llm.warc_records import info_record, page_record, read_pages
@@ -71,6 +72,7 @@ def write_warc(
     where the next compressed record would take the current one beyond ``file_bytes``.
     """
     spark = pages.sparkSession
+    prefer_small_batches(spark)
     n_shards = n_shards or sizing.parallelism(spark)
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     records = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string"), payload)
