@@ -62,8 +62,11 @@ class PieceEncoder:
         self._tokenizer = tokenizer
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        # White space ahead of an added token is encoded as if the text ended there.
+        self._opens_word = _VISIBLE & ~_byte_set(*(token.encode()[:1] for token in added))
         self._may_cut = True
-        probe = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values()) + " a"
+        probe = f"{_PROBE}{' '.join(added)} a"
         whole = tokenizer.encode(probe, add_special_tokens=False).ids
         self._may_cut = self.encode(pa.array([probe]))[0].tolist() == whole
 
@@ -73,7 +76,9 @@ class PieceEncoder:
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[text_bounds] = True
         if self._may_cut:
-            is_bound[_safe_cuts(data)] = True
+            at = np.flatnonzero(data[1:-1] < ord("A")) + 1
+            before_word = _BLANK[data[at]] & self._opens_word[data[at + 1]] & ~is_bound[at + 1]
+            is_bound[at[before_word | (_STOP[data[at]] & _LETTER[data[at - 1]])]] = True
         piece_bounds = np.flatnonzero(is_bound)
         pieces = binary_array(data, piece_bounds).dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
@@ -101,9 +106,3 @@ class PieceEncoder:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return pa.LargeListArray.from_arrays(bounds_of(lengths), np.array(encoding.ids, np.uint32))
-
-
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    places = np.flatnonzero(data[1:-1] < ord("A")) + 1
-    here = data[places]
-    return places[(_BLANK[here] & _VISIBLE[data[places + 1]]) | (_STOP[here] & _LETTER[data[places - 1]])]
