@@ -3,9 +3,9 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from tests.helpers import AS_IF_LARGE, settings
+from tests.helpers import AS_IF_LARGE, plan_of, settings
 
 
 @pytest.fixture(scope="session")
@@ -29,9 +29,24 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plan of every table that is written during the test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Treat every table as too large to broadcast or to hold in one task."""

@@ -1,7 +1,8 @@
 """Small tools and made-up inputs that several test modules share."""
 
+import io
 import random
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -46,6 +47,26 @@ def rows(result):
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def record_sizes(monkeypatch, owner, name):
+    """A list that gets the number of rows of every DataFrame which function ``name`` of ``owner`` returns."""
+    sizes, original = [], getattr(owner, name)
+
+    def counting(*arguments, **options):
+        result = original(*arguments, **options)
+        sizes.append(result.count())
+        return result
+
+    monkeypatch.setattr(owner, name, counting)
+    return sizes
+
+
 def at(hours):
     """The instant some hours into March 2025, in UTC."""
     return datetime(2025, 3, 1, tzinfo=timezone.utc) + timedelta(hours=hours)
