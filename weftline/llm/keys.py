@@ -37,9 +37,8 @@ def digest(content: Column | str) -> Column:
 
 
 def attach(rows: DataFrame, findings: DataFrame | Snapshot, how: str = "inner", on: list[str] = KEY) -> DataFrame:
-    """Join ``rows`` to at most one finding each, which are broadcast only if their measured size allows.
+    """Join ``rows`` to at most one finding each. Findings grow with the corpus, so they are never broadcast.
 
     Only a row that is repeated whole can make a key hot, and Spark's skew join splits that.
     """
-    findings = as_snapshot(findings)
-    return rows.join(F.broadcast(findings.frame) if findings.is_small else findings.frame.hint("merge"), on, how)
+    return rows.join(as_snapshot(findings).frame.hint("merge"), on, how)

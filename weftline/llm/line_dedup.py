@@ -50,7 +50,8 @@ def _rewritten(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     docs = keyed(docs)
-    marked = attach(docs, _repeats(docs, max_edits, min_chars), "left").withColumn("lines", F.split("text", "\n"))
+    marked = attach(docs.drop("text"), _repeats(docs, max_edits, min_chars), "left")
+    marked = marked.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.concat("exact", "near"))
     shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     return marked.select(
