@@ -11,12 +11,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftline.llm.batches import blocks, prefer_small_batches
-from weftline.llm.text_profiles import CLASSES, TextProfiles, jensen_shannon_distance
+from weftline.llm.text_profiles import CLASSES, SIGNS, TextProfiles, jensen_shannon_distance
 from weftline.plans.joins import lookup
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import advance, snapshot
@@ -38,20 +37,20 @@ class Limits:
     limit is widened by its ``slack`` over the number of characters or words.
     """
 
-    char_distance: float = 0.2
+    char_distance: float = 0.17
     min_chars: int = 80
     char_slack: float = 25.0
-    word_distance: float = 0.33
+    word_distance: float = 0.3
     min_words: int = 20
-    word_slack: float = 5.0
+    word_slack: float = 4.0
 
 
 def learn_references(docs: DataFrame, n_common: int = 12, min_docs: int = 10) -> DataFrame:
     """``lang, n_docs, class_shares, common_words, word_shares`` from the documents that pass the base rules.
 
     Class shares are medians over documents, so junk in a minority of them does not shift the reference.
-    A common word must hold a letter, and ``word_shares`` end with the share of all other words. A null
-    language is the language ``""``, and one with fewer than ``min_docs`` such documents gets no reference.
+    Words of signs alone count as one common word, and ``word_shares`` end with the share of all others.
+    A null language is the language ``""``. One with fewer than ``min_docs`` documents gets no reference.
     """
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(_language(), F.coalesce("text", F.lit("")).alias("text"))
@@ -68,7 +67,7 @@ def learn_references(docs: DataFrame, n_common: int = 12, min_docs: int = 10) ->
         .where(F.col("n_docs") >= min_docs)
     )
     words = summed.frame.where("word IS NOT NULL")
-    common = top_k(words.where(F.col("word").rlike(r"\p{L}")), ["lang"], [F.desc("n"), "word"], n_common)
+    common = top_k(words, ["lang"], [F.col("word") != SIGNS, F.desc("n"), "word"], n_common)
     common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("common"))
     references = classes.join(common, "lang").join(words.groupBy("lang").agg(F.sum("n").alias("total")), "lang")
     shares = references.selectExpr(
@@ -138,7 +137,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiles = TextProfiles(block["text"])
         languages = block["lang"].dictionary_encode()
         language = languages.indices.to_numpy().astype(np.int64)
-        lowered = pc.utf8_lower(profiles.vocabulary).dictionary_encode()
+        lowered = profiles.plain_words().dictionary_encode()
         sound = ~profiles.base_failed
 
         def count(text: np.ndarray, item: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from weftline.llm.words import WHITE_SPACE, hash_strings, split_words, window_ha
 
 CLASSES = ["lower", "upper", "caseless", "digit", "space", "punctuation", "emphasis", "markup", "symbol", "unprintable"]
 
+SIGNS = ""
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
@@ -49,10 +50,15 @@ class TextProfiles:
         self.n_repeat_words = totals(self._in_repeated_window(), self.n_words)
         self.base_failed = (self.n_words < MIN_WORDS) | (100 * self.n_repeat_words > MAX_REPEAT_PERCENT * self.n_words)
 
+    def plain_words(self) -> pa.Array:
+        """The vocabulary in lower case, with ``SIGNS`` for every word that holds no letter or digit."""
+        is_word = pc.match_substring_regex(self.vocabulary, r"[\p{L}\p{N}]")
+        return pc.if_else(is_word, pc.utf8_lower(self.vocabulary), SIGNS)
+
     def word_counts(self, wanted: list[str], rows: np.ndarray) -> np.ndarray:
-        """How often some texts hold each wanted word in any case, and last all other words."""
+        """How often some texts hold each of the wanted :meth:`plain_words`, and last all other words."""
         n_bins = len(wanted) + 1
-        bins = pc.index_in(pc.utf8_lower(self.vocabulary), pa.array(wanted, pa.string())).fill_null(len(wanted))
+        bins = pc.index_in(self.plain_words(), pa.array(wanted, pa.string())).fill_null(len(wanted))
         cells = self.text_of_word * n_bins + bins.to_numpy()[self.words]
         return np.bincount(cells, minlength=len(self.n_words) * n_bins).reshape(-1, n_bins)[rows]
 
