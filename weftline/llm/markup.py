@@ -62,7 +62,7 @@ class Page:
     """The ``nodes`` of a page that hold any text, parents first. Broken markup is read as browsers would."""
 
     def __init__(self, html: str):
-        root = Node("")
+        root = Node("body")
         self.nodes = [root]
         self._open, self._n_open = [root], Counter()
         self._pending, self._n_link_chars, self._in_link = [], 0, False
@@ -86,7 +86,8 @@ class Page:
             node.is_clutter = node.parent.is_clutter or (node.is_clutter and not is_wrapper)
 
     def _add_text(self, text: str) -> None:
-        if not self._open[-1].is_clutter or self._open[-1].tag in _BLOCKS:
+        # Inline elements are followed only where they are clutter or lie within it.
+        if self._open[-1].tag in _BLOCKS:
             self._pending.append(unescape(text))
             self._n_link_chars += len(text.strip()) if self._in_link else 0
 
@@ -126,7 +127,7 @@ class Page:
 
     def _end_block(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
-            parent = next(node for node in reversed(self._open) if node.tag in _BLOCKS or not node.tag)
+            parent = next(node for node in reversed(self._open) if node.tag in _BLOCKS)
             block = Node("", parent, scope=parent.scope, text=text, n_chars=len(text), n_link_chars=self._n_link_chars)
             self.nodes.append(block)
             _hand_up(block, text, parent.path)

@@ -82,10 +82,9 @@ def main_blocks(page: Page, template: set[int]) -> tuple[list[str], int]:
             deleted.add(node)
     left = [node for node in page.nodes if node.text and not node.is_clutter and node not in deleted]
     scope = max((node.scope for node in left), default=OUTSIDE)
-    texts = [
-        node.text for node in left if node.scope == scope and (scope != OUTSIDE or 2 * node.n_link_chars <= node.n_chars)
-    ]
-    return texts, sum(bool(node.text) for node in deleted)
+    if scope == OUTSIDE:
+        left = [node for node in left if 2 * node.n_link_chars <= node.n_chars]
+    return [node.text for node in left if node.scope == scope], sum(bool(node.text) for node in deleted)
 
 
 def _host() -> Column:
