@@ -40,5 +40,6 @@ def documents(spark, values, schema=TEXTS):
 
 def token_ids(tokenizer_file, texts, end_id=2):
     """The ids of each text, encoded whole by the library, as little-endian bytes."""
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*encoding.ids, end_id], "<u4").tobytes() for encoding in encodings]

@@ -25,7 +25,8 @@ def test_blocks_are_bounded_and_keep_every_row():
 
 def test_no_group_is_split():
     source = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1], [2, 2], [2, 3], [3, 4])]
-    assert [block["key"].to_pylist() for block in batches.whole_groups(source, "key")] == [[1] * 3, [2] * 3, [3, 3], [4]]
+    regrouped = [block["key"].to_pylist() for block in batches.whole_groups(source, "key")]
+    assert regrouped == [[1] * 3, [2] * 3, [3, 3], [4]]
 
 
 @given(AWKWARD_TEXTS)

@@ -11,7 +11,6 @@ import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame

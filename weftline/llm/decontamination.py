@@ -125,7 +125,8 @@ def _matches(docs: DataFrame, index: DataFrame, windows: Snapshot, slop: int, n_
         raise ValueError("slop must not be negative and n_lists must be positive")
     phrases = windows.distinct("phrase", "words")
     postings = index.select("term", sortable_id("doc_id"), "_tie", "position")
-    candidates = lookup(_intersect(postings, _rarest_terms(postings, phrases, n_lists), n_lists, slop), phrases, "phrase")
+    agreeing = _intersect(postings, _rarest_terms(postings, phrases, n_lists), n_lists, slop)
+    candidates = lookup(agreeing, phrases, "phrase")
     per_document = candidates.groupBy(*KEY).agg(F.collect_set(F.struct("phrase", "words", "start")).alias("sought"))
 
     def follow(words: Column, sought: Column) -> Column:
@@ -172,8 +173,8 @@ def _intersect(postings: DataFrame, phrases: Snapshot, n_lists: int, slop: int)
     start = F.col("position") - probe(0)["offset"] - F.col("slack")
     candidates = anchored.select(*KEY, "phrase", "probes", start.alias("start")).where("start >= 0")
     for rank in range(1, n_lists):
-        position = F.col("start") + probe(rank)["offset"] + F.col("slack")
-        expected = candidates.withColumn("slack", slack).withColumns({"term": probe(rank)["term"], "position": position})
+        posting = {"term": probe(rank)["term"], "position": F.col("start") + probe(rank)["offset"] + F.col("slack")}
+        expected = candidates.withColumn("slack", slack).withColumns(posting)
         agreeing = expected.join(lists(rank).hint("merge"), [*KEY, "position", "term"], "semi")
         candidates = agreeing.select(candidates.columns)
     return candidates.drop("probes")

@@ -184,7 +184,8 @@ def _within_bound(pairs: DataFrame, max_edits: int) -> DataFrame:
 
     def common(end: Callable[[Column, Column], Column], at_most: Column) -> Column:
         def longer(n: Column, step: Column) -> Column:
-            return F.when((step <= at_most - n) & (end(line, n + step) == end(earlier, n + step)), n + step).otherwise(n)
+            agree = (step <= at_most - n) & (end(line, n + step) == end(earlier, n + step))
+            return F.when(agree, n + step).otherwise(n)
 
         return F.aggregate(F.lit([1 << power for power in reversed(range(31))]), F.lit(0), longer)
 
