@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weftline.functions.arrays import as_set, elements, fingerprint
 from weftline.functions.numbers import jaccard
 from weftline.plans import sizing
-from weftline.plans.joins import expand_pairs, lookup
+from weftline.plans.joins import adaptive_lookup, expand_pairs
 from weftline.plans.snapshots import Snapshot, snapshot
 
 LEFT = "R"
@@ -80,8 +80,8 @@ class SetCatalog:
 
     def with_tokens(self, set_pairs: DataFrame) -> DataFrame:
         """Add ``a_tokens`` and ``b_tokens`` to pairs of ``a_key`` and ``b_key``."""
-        first = lookup(set_pairs, self.sets.select(a_key="set_key", a_tokens="tokens"), "a_key")
-        return lookup(first, self.sets.select(b_key="set_key", b_tokens="tokens"), "b_key")
+        first = adaptive_lookup(set_pairs, self.sets.select(a_key="set_key", a_tokens="tokens"), "a_key")
+        return adaptive_lookup(first, self.sets.select(b_key="set_key", b_tokens="tokens"), "b_key")
 
     def with_overlap(self, set_pairs: DataFrame) -> DataFrame:
         """Add ``n_shared``, ``a_size`` and ``b_size`` to pairs of ``a_key`` and ``b_key``."""

@@ -55,6 +55,15 @@ def lookup(
     return salting.join(salting.left(rows.frame), table.frame, how)
 
 
+def adaptive_lookup(rows: DataFrame | Snapshot, table: DataFrame | Snapshot, on: Keys, how: str = "inner") -> DataFrame:
+    """A :func:`lookup` that does not store the ``rows`` to measure them, but leaves hot keys to Spark's skew join.
+
+    Spark splits them only if the result is not grouped or joined by the same key next.
+    """
+    table = as_snapshot(table)
+    return as_frame(rows).join(F.broadcast(table.frame) if table.is_small else table.frame.hint("merge"), on, how)
+
+
 def restrict(rows: Snapshot, table: DataFrame | Snapshot, on: Keys, how: str = "semi") -> Snapshot:
     """A ``semi`` or ``anti`` :func:`lookup` as a view of ``rows``, which keeps their size bounds."""
     return rows.view(lambda _: lookup(rows, table, on, how).select(rows.frame.columns))
@@ -82,7 +91,8 @@ def pair_join(left: DataFrame | Snapshot, right: DataFrame | Snapshot, on: Keys)
 
 def expand_pairs(pairs: DataFrame | Snapshot, left: Snapshot, right: Snapshot, largest_group: int) -> DataFrame:
     """From pairs of groups to pairs of members, listed by ``a_key`` in ``left`` and ``b_key`` in ``right``."""
-    join = lookup if largest_group**2 <= sizing.task_rows(left.frame.sparkSession) * _SMALLEST_PIECE else pair_join
+    is_even = largest_group**2 <= sizing.task_rows(left.frame.sparkSession) * _SMALLEST_PIECE
+    join = adaptive_lookup if is_even else pair_join
     return join(join(pairs, left, "a_key").drop("a_key"), right, "b_key").drop("b_key")
 
 
