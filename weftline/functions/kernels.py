@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 
@@ -23,6 +24,16 @@ def link_to_smallest(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"vertex": vertices, "root": vertices[parent]})
 
 
+def link_to_leader(edges: pd.DataFrame) -> pd.DataFrame:
+    """Like :func:`link_to_smallest`, but the ``root`` is the vertex of lowest ``rank``, a one-to-one hash of its id."""
+    ids = edges[["src", "dst"]].to_numpy().ravel()
+    ranks = pd.util.hash_array(ids).view(np.int64)
+    linked = link_to_smallest(pd.DataFrame(ranks.reshape(-1, 2), columns=["src", "dst"]))
+    vertices = ids[np.unique(ranks, return_index=True)[1]]
+    roots = vertices[np.searchsorted(linked["vertex"], linked["root"])]
+    return pd.DataFrame({"vertex": vertices, "root": roots, "rank": linked["root"]})
+
+
 def label_strong_components(edges: pd.DataFrame) -> pd.DataFrame:
     """Give each ``vertex`` the smallest of its strong component as ``label`` (Kosaraju's algorithm)."""
     successors, predecessors = defaultdict(list), defaultdict(list)
@@ -53,6 +64,29 @@ def label_strong_components(edges: pd.DataFrame) -> pd.DataFrame:
     return members.assign(label=members.groupby("label")["vertex"].transform("min"))
 
 
+def count_round_trips(arcs: pa.Array, sizes: pa.Array) -> pa.Array:
+    """For many tiny graphs at once, the number of cycles through all vertices (Held and Karp, 1962).
+
+    A graph has the vertices 0 to its size less one, and a list of ``arcs`` from ``i`` to ``j``.
+    """
+    size = sizes.to_numpy()
+    largest = int(size.max())
+    adjacent = np.zeros((len(size), largest, largest))
+    graph = np.repeat(np.arange(len(size)), arcs.value_lengths())
+    adjacent[graph, arcs.flatten().field("i").to_numpy(), arcs.flatten().field("j").to_numpy()] = 1
+
+    trips = np.zeros(len(size))
+    paths = {1: np.tile(np.eye(largest)[0], (len(size), 1))}
+    for visited in range(1, 1 << largest, 2):
+        onward = np.einsum("gi,gij->gj", paths.pop(visited), adjacent)
+        is_complete = (1 << size) - 1 == visited
+        trips[is_complete] = onward[is_complete, 0]
+        for vertex in range(largest):
+            if not visited >> vertex & 1:
+                paths.setdefault(visited | 1 << vertex, np.zeros_like(onward))[:, vertex] = onward[:, vertex]
+    return pa.array(trips)
+
+
 def match_best_first(set_pairs: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     """Greedy one-to-one matching, in the order (``sim`` descending, ``r_id``, ``s_id``).
 

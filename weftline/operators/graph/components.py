@@ -16,11 +16,12 @@ def weak_components(edges: DataFrame) -> DataFrame:
 
 
 def component_labels(edges: DataFrame | Snapshot) -> DataFrame:
-    """``vertex, label`` for the ends of distinct edges; the label is the smallest connected vertex.
+    """``vertex, label`` for the ends of distinct edges; the label is one vertex of the component.
 
-    Each task gets the edges of some vertices and links what they connect to its smallest vertex, the
-    root. A vertex that several tasks saw ties their roots together, which gives a much smaller graph
-    of roots to repeat this on. The labels are then handed back down.
+    Each task gets the edges of some vertices and links what they connect to one root. A vertex that
+    several tasks saw ties their roots together, which gives a smaller graph of roots to repeat this on.
+    The labels are then handed back down. Roots are chosen by hashed id, since along a chain of rising
+    ids every vertex would be the smallest for some task, and nothing would shrink.
     """
     edges = as_snapshot(edges)
     spark = edges.frame.sparkSession
@@ -28,10 +29,10 @@ def component_labels(edges: DataFrame | Snapshot) -> DataFrame:
     generations = []
     while True:
         dealt = deal(edges.select("src", "dst").union(edges.select(src="dst", dst="src")), "src", n_tasks)
-        local = dealt.groupBy("task").applyInPandas(kernels.link_to_smallest, "vertex bigint, root bigint")
+        local = dealt.groupBy("task").applyInPandas(kernels.link_to_leader, "vertex bigint, root bigint, rank bigint")
         # A vertex has at most one root per task, which bounds the list.
         rooted = snapshot(
-            local.groupBy("vertex").agg(F.collect_set("root").alias("roots"), F.min("root").alias("parent")),
+            local.groupBy("vertex").agg(F.collect_set("root").alias("roots"), F.min_by("root", "rank").alias("parent")),
             n_ties=F.count_if(F.size("roots") > 1),
         )
         generations.append(rooted.select("vertex", label="parent"))

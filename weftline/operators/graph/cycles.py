@@ -6,7 +6,7 @@ from the anchor through lower vertices only, and are joined where they meet. So
 the cycle's length, and none leads through a hub and multiplies its in-edges by its out-edges.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from weftline.functions.arrays import elements
 from weftline.operators.graph.components import component_labels
-from weftline.operators.graph.structure import both_ways, outranks
+from weftline.operators.graph.structure import outranks, without_dead_ends
 from weftline.plans.joins import lookup, pair_join
 from weftline.plans.snapshots import Snapshot, snapshot
 
@@ -33,16 +33,11 @@ class CycleSearch:
 
     def __init__(self, edges: DataFrame, carried: Sequence[str] = ()):
         self._carried = list(carried)
-        links = edges.where("src != dst").select("src", "dst", *carried)
-        # Any order of the vertices is correct, so repeated edges may count towards the degree.
-        ends = both_ways(links).groupBy("src")
-        counted = ends.agg(F.count("*").alias("degree"), F.count_if("is_forward").alias("n_out"))
-        passable = snapshot(counted.where("n_out > 0 AND n_out < degree"))
-        ranked = lookup(links.distinct(), passable.select("src", src_degree="degree"), "src", load="src_degree")
-        ranked = snapshot(lookup(ranked, passable.select(dst="src", dst_degree="degree"), "dst", load="dst_degree"))
+        # Any order of the vertices is correct, so repeated and trimmed edges may count towards the degree.
+        self.edges = without_dead_ends(edges.where("src != dst").select("src", "dst", *carried))
 
         def steps(tip: str, following: str) -> Snapshot:
-            return ranked.select(
+            return self.edges.select(
                 F.lit(tip == "src").alias("is_forward"),
                 *carried,
                 tip=tip,
@@ -64,14 +59,15 @@ class CycleSearch:
             *self._carried,
         )
 
-    def cycles(self, lengths: Iterable[int], first_steps: Snapshot | None = None) -> DataFrame:
-        """Each ``cycle`` of one of the ``lengths``, in travel order from its anchor.
+    def cycles(self, lengths: Sequence[int]) -> DataFrame:
+        """Each ``cycle`` of one of the ``lengths``, in travel order from its anchor."""
+        return self.closed(*self.halves(lengths, self.first_steps()), lengths)
 
-        ``first_steps`` may restrict the search to some anchors.
-        """
+    def halves(self, lengths: Sequence[int], first_steps: Snapshot) -> tuple[Snapshot, Snapshot]:
+        """The paths out from an anchor and those home to it that can be the halves of such a cycle."""
         lengths = sorted(lengths)
         check_length(lengths[0])
-        paths = {1: first_steps or self.first_steps()}
+        paths = {1: first_steps}
         for n_edges in range(2, (lengths[-1] + 1) // 2 + 1):
             only_forward = n_edges > lengths[-1] // 2
             shorter = paths[n_edges - 1]
@@ -79,16 +75,20 @@ class CycleSearch:
 
         outward = reduce(Snapshot.union, (paths[n] for n in {(k + 1) // 2 for k in lengths})).where("is_forward")
         homeward = reduce(Snapshot.union, (paths[n] for n in {k // 2 for k in lengths})).where("NOT is_forward")
-        way_home = homeward.select(
-            anchor="anchor", tip="tip", back="between", **{f"other_{name}": name for name in self._carried}
-        )
+        renamed = {f"other_{name}": name for name in self._carried}
+        way_home = homeward.select("anchor", "tip", back="between", **renamed)
+        return outward.select("anchor", "between", "tip", *self._carried), way_home
+
+    def closed(self, outward: Snapshot, homeward: Snapshot, lengths: Sequence[int], *agreeing: str) -> DataFrame:
+        """Each ``cycle`` of two :meth:`halves` that meet, and that are equal in any ``agreeing`` columns."""
         n_out, n_back = F.size("between"), F.size("back")
         return (
-            pair_join(outward.select("anchor", "between", "tip", *self._carried), way_home, ["anchor", "tip"])
-            .where((n_out - n_back).between(0, 1) & (n_out + n_back + 2).isin(lengths))
+            pair_join(outward, homeward, ["anchor", "tip", *agreeing])
+            .where((n_out - n_back).between(0, 1) & (n_out + n_back + 2).isin(list(lengths)))
             .where(~F.arrays_overlap("between", "back"))
             .select(
                 F.concat(F.array("anchor"), "between", F.array("tip"), F.reverse("back")).alias("cycle"),
+                *agreeing,
                 *self._merged_values(),
             )
         )
@@ -197,10 +197,10 @@ def cycle_rings(edges: DataFrame, lengths: Sequence[int] = (3, 4)) -> DataFrame:
     spokes = snapshot(visits.groupBy("src", "dst").agg(F.count("*").alias("n_cycles")))
     anchored = spokes.where("src = dst").select("n_cycles", vertex="src")
     members = snapshot(lookup(component_labels(spokes), anchored, "vertex", "left"))
-    rings = members.grouped("label", size=F.count("*"), ring_cycles=F.sum("n_cycles"))
+    rings = members.grouped("label", smallest=F.min("vertex"), size=F.count("*"), ring_cycles=F.sum("n_cycles"))
     return (
         lookup(members, rings, "label", load="size")
-        .select("vertex", "label", "size", "ring_cycles")
+        .select("vertex", "smallest", "size", "ring_cycles")
         .toDF("vertex_id", "ring_id", "ring_size", "ring_cycles")
     )
 

@@ -4,38 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftline.operators.graph.cycles import CycleSearch, check_length
-from weftline.plans.joins import lookup
-from weftline.plans.snapshots import Snapshot, advance, snapshot
+from weftline.plans.joins import lookup, pair_join
+from weftline.plans.snapshots import Snapshot, snapshot
 
-# The search is confined to the surroundings of the batch when stored edges outnumber it by more than this.
-SCREENING_RATIO = 64
+_END = ["tip", "is_forward"]
 
 
 def cycles_with_new_edges(stored: Snapshot, new: Snapshot, k: int) -> DataFrame:
     """Each ``cycle`` of length ``k`` that uses a ``new`` edge, with the greatest value of any further column.
 
-    The two inputs have the same columns, no self-loops, and no edge twice between them.
+    The two inputs have the same columns, no self-loops, and no edge twice between them. Paths grow from
+    the new edges, so the stored ones are only scanned. A batch that is most of the graph is searched
+    together with it.
     """
     check_length(k)
+    carried = [name for name in new.frame.columns if name not in ("src", "dst")]
     edges = stored.select("*", F.lit(False).alias("is_new")).union(new.select("*", F.lit(True).alias("is_new")))
-    if stored.n_rows > SCREENING_RATIO * new.n_rows:
-        edges = snapshot(_within_reach(edges, new.frame, k))
-    carried = [name for name in edges.frame.columns if name not in ("src", "dst")]
-    return CycleSearch(edges.frame, carried).cycles([k]).where("is_new").drop("is_new")
-
-
-def _within_reach(edges: Snapshot, new: DataFrame, k: int) -> DataFrame:
-    """The edges among vertices that lie on a walk of at most ``k - 1`` steps between new edges."""
-    after_new = _distances(edges.select("src", "dst"), new.select("dst"), k - 1).toDF("vertex", "after")
-    before_new = _distances(edges.select(src="dst", dst="src"), new.select("src"), k - 1).toDF("vertex", "before")
-    near = snapshot(after_new.join(before_new, "vertex").where(F.col("after") + F.col("before") < k))
-    from_near = lookup(edges, near.select(src="vertex"), "src", "semi")
-    return lookup(from_near, near.select(dst="vertex"), "dst", "semi")
-
-
-def _distances(edges: Snapshot, starts: DataFrame, max_hops: int) -> DataFrame:
-    reached = snapshot(starts.toDF("src").distinct().withColumn("hops", F.lit(0)))
-    for hops in range(max_hops):
-        following = lookup(edges, reached.where(F.col("hops") == hops), "src").select("dst", F.col("hops") + 1)
-        reached = advance(reached, reached.frame.union(following).groupBy("src").agg(F.min("hops").alias("hops")))
-    return reached.frame
+    if stored.n_rows <= new.n_rows:
+        return CycleSearch(edges.frame, [*carried, "is_new"]).cycles([k]).where("is_new").drop("is_new")
+
+    edge = F.struct("src", "dst")
+    others = edges.select("src", "dst", F.when(F.col("is_new"), edge).alias("rival"), **{f"_{c}": c for c in carried})
+    steps = others.select("*", F.lit(True).alias("is_forward"), tip="src", following="dst").union(
+        others.select("*", F.lit(False).alias("is_forward"), tip="dst", following="src")
+    )
+    # A cycle with several new edges is grown from the smallest of them only.
+    is_own = F.expr("rival IS NULL OR rival > seed")
+    merged = [F.greatest(name, f"_{name}").alias(name) for name in carried]
+
+    paths = new.select(F.array("src", "dst").alias("cycle"), edge.alias("seed"), *carried)
+    for _ in range(k - 2):
+        longer = pair_join(_at_narrower_end(paths, steps), steps, _END).where("NOT array_contains(cycle, following)")
+        path = F.expr("if(is_forward, array_append(cycle, following), array_prepend(cycle, following)) AS cycle")
+        paths = snapshot(longer.where(is_own).select(path, "seed", *merged))
+    open_ends = paths.select("*", F.element_at("cycle", -1).alias("src"), F.element_at("cycle", 1).alias("dst"))
+    return lookup(open_ends, others, ["src", "dst"]).where(is_own).select("cycle", *merged)
+
+
+def _at_narrower_end(paths: Snapshot, steps: Snapshot) -> Snapshot:
+    """Each path with the end that has fewer ways to go on, which keeps it from fanning out at a hub."""
+    ended = paths.select("*", F.element_at("cycle", -1).alias("last"), F.element_at("cycle", 1).alias("first"))
+    ends = ended.frame.selectExpr("stack(2, last, true, first, false) AS (tip, is_forward)").distinct()
+    fans = snapshot(lookup(steps, ends, _END, "semi").groupBy(*_END).count())
+    sized = lookup(ended, fans.where("is_forward").select(last="tip", n_out="count"), "last")
+    sized = lookup(sized, fans.where("NOT is_forward").select(first="tip", n_in="count"), "first")
+    choice = ["n_out <= n_in AS is_forward", "if(n_out <= n_in, last, first) AS tip"]
+    return snapshot(sized.selectExpr(*paths.frame.columns, *choice))

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from weftline.functions.arrays import elements
 from weftline.plans.joins import lookup, pair_join
-from weftline.plans.snapshots import as_frame, as_snapshot, snapshot
+from weftline.plans.snapshots import Snapshot, as_frame, as_snapshot, snapshot
+
+# Dead ends are trimmed again only if the last round removed more than this share of the edges.
+_WORTH_TRIMMING = 0.25
 
 
 def simple_edges(edges: DataFrame) -> DataFrame:
@@ -31,6 +34,36 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.expr("stack(2, src, dst, true, dst, src, false) AS (src, dst, is_forward)"), *others)
 
 
+def neighbour_pairs(edges: DataFrame) -> DataFrame:
+    """``src, dst`` both ways for every two different vertices that an edge joins in either direction."""
+    return simple_edges(both_ways(edges.select("src", "dst")))
+
+
+def neighbour_counts(edges: DataFrame, pairs: Snapshot) -> DataFrame:
+    """``src, degree`` from the :func:`neighbour_pairs` of some edges, with 0 for a vertex that has only a loop."""
+    loops = edges.where("src = dst").select("src", F.lit(None))
+    return pairs.frame.union(loops).groupBy("src").agg(F.count("dst").alias("degree"))
+
+
+def without_dead_ends(edges: DataFrame) -> Snapshot:
+    """Distinct edges, less many that no cycle can use, with ``src_degree`` and ``dst_degree`` before trimming.
+
+    Vertices without a way in or a way out are removed, again and again while that pays.
+    """
+    while True:
+        ends = both_ways(edges).groupBy("src")
+        counted = ends.agg(F.count("*").alias("degree"), F.count_if("is_forward").alias("n_out"))
+        is_passable = F.expr("n_out > 0 AND n_out < degree")
+        lost_share = F.try_divide(F.sum(F.when(~is_passable, F.col("degree"))), F.sum("n_out"))
+        vertices = snapshot(counted, lost_share=F.zeroifnull(lost_share))
+        passable = vertices.where(is_passable)
+        kept = lookup(edges.distinct(), passable.select("src", src_degree="degree"), "src", load="src_degree")
+        kept = snapshot(lookup(kept, passable.select(dst="src", dst_degree="degree"), "dst", load="dst_degree"))
+        if vertices.metrics["lost_share"] <= _WORTH_TRIMMING:
+            return kept
+        edges = kept.frame.select(edges.columns)
+
+
 def outranks(degree: str, vertex: str, other_degree: str, other: str) -> Column:
     """Whether one vertex comes after another in the order of (degree, id)."""
     return F.expr(f"{degree} > {other_degree} OR ({degree} = {other_degree} AND {vertex} > {other})")

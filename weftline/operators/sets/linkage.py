@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions import kernels
-from weftline.operators.graph.components import component_labels
+from weftline.operators.graph.components import weak_components
 from weftline.operators.graph.structure import simple_edges
 from weftline.operators.sets.catalog import LEFT, RIGHT, SetCatalog, both_sides
 from weftline.operators.sets.similarity import similar_sets
@@ -74,8 +74,8 @@ def _clustered_members(set_pairs: Snapshot, members: Snapshot) -> DataFrame:
     spanning = anchored.grouped(["side", "id"], head=F.min("anchor"), n_sets=F.count("*")).where("n_sets > 1")
     through_pairs = lookup(reach, anchors, "set_key").select("anchor", "head")
     through_members = lookup(anchored, spanning, ["side", "id"], load="n_sets").select("anchor", "head")
-    labels = component_labels(simple_edges(through_pairs.union(through_members).toDF("src", "dst")))
-    return lookup(anchored, labels.toDF("anchor", "label"), "anchor", "left").select(
+    clusters = weak_components(simple_edges(through_pairs.union(through_members).toDF("src", "dst")))
+    return lookup(anchored, clusters.drop("component_size").toDF("anchor", "label"), "anchor", "left").select(
         "side", "id", "set_key", F.coalesce("label", "anchor").alias("cluster_id")
     )
 
