@@ -1,86 +1,95 @@
-"""Top-k recommendations of the kind "people who rated this also liked that".
+"""Top-k recommendations of the kind "people with your taste liked this".
 
-Two items are linked when one user rated them within ``WINDOW`` ratings of each other and liked the
-second. Every rating takes part, and the work per rating is the same for the busiest user as for any
-other. Link strengths are whole numbers that add up over users, so they can be kept current exactly.
+Users are sorted into taste groups by the items that they rate, with as many groups as the data call
+for. An item's score is the share of the user's group who liked it. Every rating takes part, and no two
+ratings are ever paired, so the work is linear in the ratings however busy a user or an item is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftline.functions.numbers import quotient
-from weftline.plans.joins import lookup, pair_join
+from weftline.plans.joins import lookup
 from weftline.plans.ranking import first_places, top_k, with_place
 from weftline.plans.snapshots import Snapshot, as_snapshot, snapshot
 
-WINDOW = 50
 LIKED_STARS = 4
-# Each rating shares this much strength among the ratings around it.
-_STRENGTH = 1_000_000
+# Every group is joined by this many users of average taste, which steadies the shares of small groups.
+PRIOR_USERS = 20
 
 
-def item_links(histories: DataFrame | Snapshot) -> DataFrame:
-    """``item_id, other_id, strength`` from whole users' current ratings.
+def taste_groups(
+    ratings: Snapshot, start: Snapshot | None = None, others: DataFrame | None = None, tolerance: float = 0.01
+) -> Snapshot:
+    """``user_id, degree, label``: each user's number of ratings and group.
 
-    Each rating has a ``sign``: 1 in a history to be added, and -1 in one to be taken back.
+    Items and users take turns in joining the group that they meet most above chance, until a round
+    raises the bipartite modularity by less than ``tolerance`` (Barber, 2007). Users begin alone, or with
+    their label in ``start``. ``others`` are the :func:`group_tallies` of further users, who stay put.
     """
-    owner = ["user_id", "sign"]
-    rows = as_snapshot(histories).select(*owner, "item_id", "stars", "rated_at")
-    activity = rows.grouped(owner, n_rated=F.count("*"))
-    placed = lookup(with_place(rows, owner, ["rated_at", "item_id"]), activity, owner, load="n_rated")
-    history = snapshot(placed.withColumn("stretch", quotient(F.col("place"), WINDOW)))
-    liked = history.where(F.col("stars") >= LIKED_STARS).select(
-        *owner, "stretch", F.col("item_id").alias("other_id"), F.col("place").alias("other_place")
-    )
-    around = history.frame.withColumn("stretch", F.expr("explode(sequence(greatest(stretch - 1, 0), stretch + 1))"))
-    share = quotient(F.lit(_STRENGTH), F.least("n_rated", F.lit(2 * WINDOW)))
-    return (
-        pair_join(around, liked, [*owner, "stretch"])
-        .where(F.abs(F.col("place") - F.col("other_place")).between(1, WINDOW))
-        .groupBy("item_id", "other_id")
-        .agg(F.sum(F.col("sign") * share).alias("strength"))
-    )
-
-
-def item_totals(histories: DataFrame) -> DataFrame:
-    """``item_id, n_ratings, n_likes``, from the same rows as :func:`item_links`."""
-    likes = F.when(F.col("stars") >= LIKED_STARS, F.col("sign")).otherwise(0)
-    return histories.groupBy("item_id").agg(F.sum("sign").alias("n_ratings"), F.sum(likes).alias("n_likes"))
-
-
-def recommend(
-    ratings: Snapshot, links: DataFrame, totals: Snapshot, k: int = 10, n_related: int = 50
-) -> DataFrame:
-    """``user_id, rank, item_id, score``: ``k`` unrated items for each user in ``ratings``.
-
-    Each of a user's items votes for its ``n_related`` most strongly linked items. Votes are divided by
-    the root of the other item's likes, or best-sellers would win every list. The most liked items fill
-    any places that are left, with scores of 0 or less.
+    users = ratings.frame.groupBy("user_id").agg(F.count("*").alias("degree"))
+    users = lookup(users, start.select("user_id", "label"), "user_id", "left") if start else users
+    users = snapshot(users.withColumn("label", F.coalesce("label", "user_id") if start else F.col("user_id")))
+
+    own = ratings.frame.select("item_id", F.col("user_id").alias("label"), F.lit(1).alias("n"))
+    fixed = own.limit(0) if others is None else others.select(own.columns)
+    degrees = snapshot(own.union(fixed).groupBy("item_id").agg(F.sum("n").alias("degree")), total=F.sum("degree"))
+    total, fits = degrees.metrics["total"] or 1, []
+    # The first rounds gain little on a large table, so the gain must also have begun to fall.
+    while len(fits) < 3 or fits[-1] - fits[-2] > max(min(tolerance, fits[-2] - fits[-3]), 0):
+        by_users = lookup(ratings, users, "user_id", load="degree").select("item_id", "label", F.lit(1).alias("n"))
+        volumes = users.frame.select("label", "degree").union(fixed.select("label", "n"))
+        items = _best_labels(by_users.union(fixed), "item_id", degrees, volumes, total)
+        by_items = lookup(ratings, items, "item_id", load="degree").select("user_id", "label", F.lit(1).alias("n"))
+        earlier, users = users, _best_labels(by_items, "user_id", users, items.frame, total)
+        earlier.release()
+        items.release()
+        fits.append(items.metrics["modularity"] or 0.0)
+    return users.select("user_id", "degree", "label")
+
+
+def group_tallies(ratings: DataFrame | Snapshot, groups: Snapshot) -> DataFrame:
+    """``item_id, label, n, n_likes``: how many users of each group rated an item, and how many liked it."""
+    grouped = lookup(ratings, groups, "user_id", load="degree").groupBy("item_id", "label")
+    return grouped.agg(F.count("*").alias("n"), F.count_if(F.col("stars") >= LIKED_STARS).alias("n_likes"))
+
+
+def recommend(ratings: DataFrame, groups: Snapshot, tallies: Snapshot, k: int = 10) -> DataFrame:
+    """``user_id, rank, item_id, score``: exactly the ``k`` best items that each user has not rated.
+
+    All users of a group share one chart, and a user skips at most their own ratings, so that many
+    entries plus ``k`` are enough to read. Items that nobody in the group rated keep their order of the
+    overall chart, of which the same number is enough. Ties go to the item that is more liked overall.
     """
-    rated = ratings.select("user_id", "item_id")
-    items = snapshot(with_place(totals, [], [F.desc("n_likes"), F.desc("n_ratings"), "item_id"]))
-    weighed = lookup(links, items.select("item_id", "n_ratings"), "item_id", load="n_ratings")
-    weighed = lookup(weighed, items.select("n_likes", other_id="item_id"), "other_id", load="n_likes")
-    vote = F.col("strength") / _STRENGTH / (F.col("n_ratings") + 1) / F.sqrt(F.col("n_likes") + 1)
-    votes = weighed.select("item_id", "other_id", vote.alias("vote"))
-    related = top_k(votes, ["item_id"], [F.desc("vote"), "other_id"], n_related).drop("rank")
-
-    activity = rated.frame.groupBy("user_id").count()
-    popular = lookup(first_places(activity, F.col("count") + k), items.select("place", other_id="item_id"), "place")
-    own = rated.frame.select("user_id", F.col("item_id").alias("other_id"), F.lit(True).alias("is_rated"))
-    scores = (
-        pair_join(rated, related, "item_id")
-        .unionByName(popular, allowMissingColumns=True)
-        .unionByName(own, allowMissingColumns=True)
-        .groupBy("user_id", "other_id")
-        .agg(F.coalesce(F.sum("vote"), -F.min("place")).alias("score"), F.count("is_rated").alias("n_own"))
-        .where("n_own = 0")
-    )
-    best = top_k(scores, ["user_id"], [F.desc("score"), "other_id"], k)
-    return best.select("user_id", "rank", F.col("other_id").alias("item_id"), "score")
+    totals = tallies.grouped("item_id", n_all=F.sum("n"), all_likes=F.sum("n_likes"))
+    items = snapshot(with_place(totals, [], [F.desc("all_likes"), F.desc("n_all"), "item_id"]))
+    sizes = groups.grouped("label", n_users=F.count("*"), depth=F.max("degree") + k)
+    popular = lookup(first_places(sizes.frame, F.col("depth")), items, "place").select("item_id", "label", F.lit(0))
+    entries = tallies.frame.select("item_id", "label", "n_likes").union(popular)
+    entries = entries.groupBy("item_id", "label").agg(F.sum("n_likes").alias("n_likes"))
+    entries = lookup(lookup(entries, items, "item_id", load="n_all"), sizes, "label", load="n_users")
+
+    expected_likes = PRIOR_USERS * F.col("all_likes") / max(groups.frame.count(), 1)
+    score = (F.col("n_likes") + expected_likes) / (F.col("n_users") + PRIOR_USERS)
+    scored = snapshot(entries.select("label", "item_id", score.alias("score"), F.col("place").alias("overall")))
+    charts = with_place(scored, ["label"], [F.desc("score"), "overall"])
+    read = lookup(first_places(groups.frame, F.col("degree") + k), charts, ["label", "place"])
+    unrated = read.join(ratings.hint("merge"), ["user_id", "item_id"], "anti")
+    return top_k(unrated, ["user_id"], ["place"], k).select("user_id", "rank", "item_id", "score")
 
 
 def top_recommendations(ratings: DataFrame | Snapshot, k: int = 10) -> DataFrame:
-    """Learn the links from ``ratings`` and recommend to all of their users."""
-    histories = as_snapshot(ratings).select("*", F.lit(1).alias("sign"))
-    return recommend(histories, item_links(histories), histories.summary(item_totals), k)
+    """Learn the groups from ``user_id, item_id, stars`` and recommend to all of those users."""
+    stored = as_snapshot(ratings.select("user_id", "item_id", "stars"))
+    groups = taste_groups(stored)
+    return recommend(stored.frame, groups, snapshot(group_tallies(stored, groups)), k)
+
+
+def _best_labels(ties: DataFrame, node: str, nodes: Snapshot, labelled: DataFrame, total: int) -> Snapshot:
+    """Give each ``node`` the label to which it has most ``ties`` beyond what the sizes of both would give."""
+    volumes = labelled.groupBy("label").agg(F.sum("degree").alias("volume"))
+    counted = ties.groupBy(node, "label").agg(F.sum("n").alias("n"))
+    sized = lookup(lookup(counted, volumes, "label", load="volume"), nodes.select(node, "degree"), node, load="degree")
+    gain = (F.col("n") - F.col("degree") / total * F.col("volume")).alias("gain")
+    best = sized.groupBy(node, "degree").agg(F.max(F.struct(gain, F.xxhash64("label"), "label")).alias("best"))
+    chosen = best.select(node, "degree", "best.label", "best.gain")
+    return snapshot(chosen, modularity=F.round(F.sum("gain") / total, 6))

@@ -3,64 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftline.jobs.maintained import not_superseded, summed
+from weftline.jobs.maintained import summed
 from weftline.models import recommender
 from weftline.operators.ratings.history import current_ratings
 from weftline.plans.joins import lookup
+from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, snapshot
 from weftline.sources.store import Transaction, Version
 from weftline.streaming.job import StreamJob
 
 
 class RecommendationUpdates(StreamJob):
-    """Keeps the item links of the recommender current, and the list of every user who rates.
+    """Keeps the recommender's taste groups and their tallies current.
 
-    The model is a sum over users. A batch takes back what its users had contributed and adds what
-    they contribute now, which leaves exactly the model that training from the start would give.
+    A batch takes back what its users had contributed, lets them move on from the groups that they were
+    in, and adds what they contribute now. Lists are drawn from the model when they are read, so those
+    of users who have not rated lately are just as fresh.
     """
 
     schemas = {
         "ratings": "user_id bigint, item_id bigint, stars int, rated_at timestamp, rating_id bigint",
-        "links": "item_id bigint, other_id bigint, strength bigint",
-        "totals": "item_id bigint, n_ratings bigint, n_likes bigint",
-        "lists": "user_id bigint, rank int, item_id bigint, score double, version bigint",
-        "refreshed": "user_id bigint, version bigint",
+        "groups": "user_id bigint, degree bigint, label bigint, version bigint",
+        "tallies": "item_id bigint, label bigint, n bigint, n_likes bigint",
     }
 
     def __init__(self, spark: SparkSession, root: str, k: int = 10):
-        super().__init__(spark, root, k=k)
+        super().__init__(spark, root)
         self.k = k
 
     def merge(self, batch: Snapshot, transaction: Transaction) -> None:
-        stamp = F.lit(transaction.number).alias("version")
         stored = transaction.table("ratings")
         added = self._append(transaction, "ratings", current_ratings(batch.frame))
-        users = self._append(transaction, "refreshed", added.frame.select("user_id", stamp).distinct())
-        earlier = lookup(stored, users, "user_id", "semi")
-        before = current_ratings(earlier).withColumn("sign", F.lit(-1))
-        histories = snapshot(before.union(current_ratings(earlier.union(added.frame)).withColumn("sign", F.lit(1))))
-        self._append(transaction, "links", recommender.item_links(histories).where("strength != 0"))
-        self._append(transaction, "totals", recommender.item_totals(histories.frame))
-
-        now = histories.where("sign = 1")
-        links = lookup(transaction.table("links"), now.distinct("item_id"), "item_id", "semi")
-        totals = transaction.table("totals").summary(lambda rows: self.fold("totals", rows, transaction))
-        lists = recommender.recommend(now, self.fold("links", links, transaction), totals, self.k)
-        self._append(transaction, "lists", lists.select("*", stamp))
+        users = added.distinct("user_id")
+        earlier = snapshot(current_ratings(lookup(stored, users, "user_id", "semi"))).frame
+        memberships = lookup(transaction.table("groups"), users, "user_id", "semi")
+        start = snapshot(self.fold("groups", memberships, transaction))
+
+        taken_back = recommender.group_tallies(earlier, start).withColumns({n: -F.col(n) for n in ("n", "n_likes")})
+        self._append(transaction, "tallies", taken_back)
+        ratings = snapshot(current_ratings(earlier.union(added.frame)))
+        groups = recommender.taste_groups(ratings, start, others=snapshot(self.read("tallies", transaction)).frame)
+        self._append(transaction, "tallies", recommender.group_tallies(ratings, groups))
+        self._append(transaction, "groups", groups.frame.withColumn("version", F.lit(transaction.number)))
 
     def fold(self, name: str, rows: DataFrame, version: Version) -> DataFrame:
         match name:
             case "ratings":
                 return current_ratings(rows)
-            case "links":
-                return summed(rows, "item_id", "other_id").where("strength != 0")
-            case "totals":
-                return summed(rows, "item_id")
-            case "lists":
-                return not_superseded(rows, version.table("refreshed"), ["user_id"])
+            case "groups":
+                return top_k(rows, ["user_id"], [F.desc("version")], 1).drop("rank")
             case _:
-                return rows.groupBy("user_id").agg(F.max("version").alias("version"))
+                return summed(rows, "item_id", "label").where("n != 0 OR n_likes != 0")
 
     def result(self) -> DataFrame:
-        """``user_id, rank, item_id, score``, each list as of the last batch in which its user rated."""
-        return self.read("lists").drop("version")
+        """``user_id, rank, item_id, score`` for all users, from the model as of the last batch."""
+        version = self.store.latest()
+        groups, tallies = (snapshot(self.read(name, version)) for name in ("groups", "tallies"))
+        return recommender.recommend(version.read("ratings"), groups, tallies, self.k)
