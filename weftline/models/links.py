@@ -10,19 +10,23 @@ by popularity. A vertex has to skip at most itself and its present targets, so r
 entries plus k from each list gives the exact top k, and the neighbours of a hub are never paired up.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.numbers import quotient
 from weftline.operators.graph.structure import both_ways
-from weftline.plans.joins import lookup
+from weftline.plans.joins import adaptive_lookup, lookup, pair_join
 from weftline.plans.ranking import first_places, top_k, with_place
-from weftline.plans.snapshots import snapshot
+from weftline.plans.snapshots import Snapshot, snapshot
 
 # Rules are numbered: one for answering, a range for places in the chart and a range for shared neighbours.
 _ANSWER = 0
 _POPULAR = 100
 _SHARED = 1000
+_POPULAR_RULE = f"{_POPULAR} + int(log2(place + 1))"
+_SHARED_RULE = f"{_SHARED} * tie + int(log2(degree))"
 # How a vertex is tied to a neighbour; both bits are set if edges run both ways.
 _OUTGOING, _INCOMING = 1, 2
 # Lists of neighbours are fetched this many entries at a time.
@@ -36,8 +40,7 @@ def predict_links(edges: DataFrame, k: int = 5, replayed_share: float = 0.15) ->
     first, last = known.metrics["first"] or 0, known.metrics["last"] or 0
     is_recent = F.col("time") > last - int((last - first) * replayed_share)
 
-    proposed = _candidates(known.frame.where(~is_recent), k)
-    rates = _hit_rates(proposed, known.frame.select("src", "dst", is_recent.alias("came_true")))
+    rates = _hit_rates(known.select("src", "dst", is_recent.alias("came_true")))
     rate = F.try_element_at(F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values()))), F.col("rule"))
     scores = (
         _candidates(known.frame, k)
@@ -49,26 +52,31 @@ def predict_links(edges: DataFrame, k: int = 5, replayed_share: float = 0.15) ->
     return top_k(scores, ["src"], [F.desc("score"), F.desc("fans"), "dst"], k).select("src", "rank", "dst", "score")
 
 
-def _candidates(edges: DataFrame, k: int) -> DataFrame:
-    """``src, dst, rule, fans``, where ``fans`` is the target's in-degree. Present edges may be among them."""
+def _ties_and_vertices(edges: DataFrame) -> tuple[Snapshot, Snapshot]:
+    """``src, dst, tie, degree`` for all neighbours of each ``src``, and ``dst, degree, fans, n_targets, place``."""
     tie = F.bit_or(F.when(F.col("is_forward"), _OUTGOING).otherwise(_INCOMING))
     ties = snapshot(both_ways(edges.select("src", "dst")).groupBy("src", "dst").agg(tie.alias("tie")))
-    vertices = snapshot(
-        ties.frame.groupBy(F.col("src").alias("dst")).agg(
-            F.count("*").alias("degree"),
-            F.count_if(F.col("tie") != _OUTGOING).alias("fans"),
-            (F.count_if(F.col("tie") != _INCOMING) + k + 1).alias("n_needed"),
-        )
+    counted = ties.frame.groupBy(F.col("src").alias("dst")).agg(
+        F.count("*").alias("degree"),
+        F.count_if(F.col("tie") != _OUTGOING).alias("fans"),
+        F.count_if(F.col("tie") != _INCOMING).alias("n_targets"),
     )
-    by_popularity = [F.desc("fans"), "dst"]
-    neighbours = lookup(ties, vertices, "dst", load="degree").drop("degree")
-    neighbours = lookup(neighbours, vertices.select("degree", src="dst"), "src", load="degree")
-    lists = snapshot(with_place(neighbours, ["src"], by_popularity))
-    chart = with_place(vertices.select("dst", "fans"), [], by_popularity)
+    vertices = snapshot(with_place(snapshot(counted), [], [F.desc("fans"), "dst"]))
+    degrees = vertices.select("degree", src="dst")
+    return ties.view(lambda rows: lookup(rows, degrees, "src", load="degree")), vertices
+
+
+def _candidates(edges: DataFrame, k: int) -> DataFrame:
+    """``src, dst, rule, fans``, where ``fans`` is the target's in-degree. Present edges may be among them."""
+    ties, vertices = _ties_and_vertices(edges)
+    chart = vertices.select("dst", "fans", "place")
+    vertices = vertices.select("dst", "fans", (F.col("n_targets") + k + 1).alias("n_needed"), load="degree")
+    neighbours = lookup(ties, vertices, "dst", load="load").drop("load")
+    lists = snapshot(with_place(neighbours, ["src"], [F.desc("fans"), "dst"]))
 
     answers = lists.frame.where(F.col("tie") == _INCOMING).withColumn("rule", F.lit(_ANSWER))
     readers = first_places(vertices.select(src="dst", n="n_needed").frame, F.col("n"))
-    popular = lookup(readers, chart, "place").withColumn("rule", F.expr(f"{_POPULAR} + int(log2(place + 1))"))
+    popular = lookup(readers, chart, "place").withColumn("rule", F.expr(_POPULAR_RULE))
     pages = lists.frame.groupBy(F.col("src").alias("middle"), quotient(F.col("place"), _PAGE).alias("page")).agg(
         F.collect_list(F.struct("place", "dst", "fans")).alias("entries"), F.max("degree").alias("n_readers")
     )
@@ -76,17 +84,39 @@ def _candidates(edges: DataFrame, k: int) -> DataFrame:
     reading = first_places(visits, F.ceil(F.col("n") / _PAGE)).withColumnRenamed("place", "page")
     shared = (
         lookup(reading, pages, ["middle", "page"], load="n_readers")
-        .select("src", "n", F.expr(f"{_SHARED} * tie + int(log2(degree)) AS rule"), F.inline("entries"))
+        .select("src", "n", F.expr(_SHARED_RULE).alias("rule"), F.inline("entries"))
         .where("place < n")
     )
     columns = ["src", "dst", "rule", "fans"]
     return answers.select(columns).union(popular.select(columns)).union(shared.select(columns)).where("src != dst")
 
 
-def _hit_rates(candidates: DataFrame, edges: DataFrame) -> dict[int, float]:
-    """The share of each rule's new candidates that ``came_true``. There are a few hundred rules at most."""
-    replayed = candidates.join(edges, ["src", "dst"], "left").where("came_true IS NOT FALSE")
-    rates = {_ANSWER: 0.0} | dict(replayed.groupBy("rule").agg(F.count("came_true") / (F.count("*") + 1)).collect())
+def _hit_rates(edges: Snapshot) -> dict[int, float]:
+    """Of all new edges that each rule suggests on the earlier graph, the share that ``came_true``.
+
+    Suggestions are counted from the lengths of whole lists. Those that are edges, old or new, are found
+    from the edge's end with fewer neighbours. There are a few hundred rules at most.
+    """
+    ties, vertices = _ties_and_vertices(edges.frame.where("NOT came_true"))
+    sized = lookup(edges, vertices.select(src="dst", src_degree="degree"), "src", load="src_degree")
+    sized = snapshot(lookup(sized, vertices.select("dst", "place", dst_degree="degree"), "dst", load="dst_degree"))
+
+    near, far = (F.expr(f"if(src_degree <= dst_degree, {ends})") for ends in ("src, dst", "dst, src"))
+    oriented = sized.select("src", "came_true", near.alias("near"), far.alias("far"))
+    wedges = pair_join(oriented, ties.select("degree", middle="src", near="dst", near_tie="tie"), "near")
+    closed = adaptive_lookup(wedges, ties.select(middle="src", far="dst", far_tie="tie"), ["middle", "far"])
+    closed = closed.withColumn("tie", F.expr("if(near = src, near_tie, far_tie)"))
+    unanswered = ties.where(F.col("tie") == _INCOMING).select("src", "dst")
+    tallies = [
+        ties.frame.selectExpr(_SHARED_RULE, "degree - 1", "0"),
+        closed.selectExpr(_SHARED_RULE, "-int(NOT came_true)", "int(came_true)"),
+        vertices.frame.selectExpr(_POPULAR_RULE, f"{vertices.n_rows - 1}D - fans", "0"),
+        sized.frame.selectExpr(_POPULAR_RULE, "0", "int(came_true)"),
+        unanswered.frame.selectExpr(str(_ANSWER), "1", "0"),
+        lookup(sized, unanswered, ["src", "dst"], "semi").selectExpr(str(_ANSWER), "0", "1"),
+    ]
+    counted = reduce(DataFrame.union, (rows.toDF("rule", "n_suggested", "n_true") for rows in tallies))
+    rates = {_ANSWER: 0.0} | dict(counted.groupBy("rule").agg(F.sum("n_true") / (F.sum("n_suggested") + 1)).collect())
     # A lower place in the chart must not score higher, or reading only the top of it would not be enough.
     for rule in sorted(rule for rule in rates if _POPULAR < rule < _SHARED):
         rates[rule] = min(rates[rule], rates.get(rule - 1, 0.0))
