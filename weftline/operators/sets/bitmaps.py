@@ -22,11 +22,18 @@ class Bitmaps:
 
     def aggregates(self) -> dict[str, Column]:
         """Each column as an aggregate over the ``hash`` of a set's tokens."""
-        word_of_token, bit = f"pmod(hash >> 6, {len(self.columns)})", "shiftleft(1L, int(hash & 63))"
-        return {
-            name: F.expr(f"bit_or(if({word_of_token} = {word}, {bit}, 0L))") for word, name in enumerate(self.columns)
-        }
+        return {name: F.expr(f"bit_or({self._bit(word)})") for word, name in enumerate(self.columns)}
+
+    def of(self, hashes: str) -> list[Column]:
+        """Each column from an array of a set's hashed tokens."""
+        return [
+            F.expr(f"aggregate({hashes}, 0L, (bits, hash) -> bits | {self._bit(word)}) AS {name}")
+            for word, name in enumerate(self.columns)
+        ]
 
     def unshared(self, own: str, other: str) -> Column:
         """At least this many tokens of the set with column prefix ``own`` are missing from ``other``."""
         return F.expr(" + ".join(f"bit_count({own}_{name} & ~{other}_{name})" for name in self.columns))
+
+    def _bit(self, word: int) -> str:
+        return f"if(pmod(hash >> 6, {len(self.columns)}) = {word}, shiftleft(1L, int(hash & 63)), 0L)"

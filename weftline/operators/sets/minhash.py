@@ -1,92 +1,80 @@
 """An approximate similarity join by MinHash and banding (Broder, 1997; Indyk and Motwani, 1998).
 
-It needs no token frequencies and shuffles a fixed number of rows per set, however long the sets are.
-Candidates are scored exactly, so pairs can be missed but none is false.
+It needs no token frequencies and joins a fixed number of rows per distinct set, however long the sets
+are. Whether two sets meet depends on their tokens alone. Candidates are scored exactly, so pairs can
+be missed but none is false.
 """
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.arrays import elements
 from weftline.functions.numbers import pruning_bound
+from weftline.functions.sketches import minhash_bands
 from weftline.operators.sets.bitmaps import Bitmaps
 from weftline.operators.sets.candidates import as_role
 from weftline.operators.sets.catalog import LEFT, RIGHT, SetCatalog, both_sides
-from weftline.operators.sets.incremental import pairs_with_new_records
-from weftline.plans.joins import lookup, pair_join, restrict
+from weftline.operators.sets.similarity import similarity_join
+from weftline.plans import sizing
+from weftline.plans.joins import lookup, pair_join
 from weftline.plans.snapshots import Snapshot, snapshot
 
-HASHES_PER_BAND = 2
-# Records are not left to chance if this many share their id or their set. The first would be costly
-# to rescore, and with the second a single miss would lose a great many pairs.
-CROWD = 32
+# A band has enough hashes that a pair right at the threshold agrees in it at most this often.
+_BAND_CHANCE = 1 / 8
+_WIDEST_BAND = 16
 
-_RECORD = ["side", "id"]
 
-
-def bands_needed(threshold: float, recall: float) -> int:
-    """The number of bands with which a pair right at ``threshold`` is found with probability ``recall``."""
+def band_layout(threshold: float, recall: float) -> tuple[int, int]:
+    """The number of bands and of hashes in each that find a pair right at ``threshold`` with probability ``recall``."""
     if not 0 < recall < 1:
         raise ValueError(f"the recall must lie between 0 and 1, not {recall}")
-    per_band = threshold**HASHES_PER_BAND
-    return 1 if per_band == 1 else math.ceil(math.log1p(-recall) / math.log1p(-per_band))
+    width = next((width for width in range(1, _WIDEST_BAND) if threshold**width <= _BAND_CHANCE), _WIDEST_BAND)
+    return 1 if threshold == 1 else math.ceil(math.log1p(-recall) / math.log1p(-(threshold**width))), width
 
 
 def approx_similarity_join(r: DataFrame, s: DataFrame, threshold: float, recall: float = 0.95) -> DataFrame:
     """``r_id, s_id, sim`` for nearly all similar pairs, and always for equal sets."""
     bound = pruning_bound(threshold)
-    n_bands = bands_needed(threshold, recall)
-    records = both_sides(r, s)
-    catalog = SetCatalog(records)
-    set_pairs = catalog.with_jaccard(_candidates(catalog, n_bands, bound)).where(F.col("sim") >= threshold)
-
-    sets_per_id = catalog.members.grouped(_RECORD, n_sets=F.count("*"))
-    members = snapshot(lookup(catalog.members, sets_per_id, _RECORD, load="n_sets"), most_sets=F.max("n_sets"))
-    if max(members.metrics["most_sets"] or 0, catalog.most_copies) < CROWD:
-        scored = _rescored(catalog, set_pairs, members)
+    layout = band_layout(threshold, recall)
+    catalog = SetCatalog(both_sides(r, s))
+    set_pairs = catalog.with_jaccard(_candidates(catalog, *layout, bound)).where(F.col("sim") >= threshold)
+
+    sets_per_id = catalog.members.grouped(["side", "id"], n_sets=F.count("*"))
+    found = catalog.best_per_id_pair(set_pairs)
+    for side, end in ((LEFT, "r"), (RIGHT, "s")):
+        own = sets_per_id.where(F.col("side") == side).select(**{f"{end}_id": "id", f"{end}_sets": "n_sets"})
+        found = lookup(found, own, f"{end}_id")
+    n_scores = F.when(F.expr("sim < 1 AND r_sets + s_sets > 2"), F.col("r_sets").cast("double") * F.col("s_sets"))
+    found = snapshot(found.select("r_id", "s_id", "sim", n_scores.alias("n")), n_scores=F.zeroifnull(F.sum("n")))
+
+    # Other records of two paired ids may score higher. Both plans find the same best score.
+    in_doubt = found.where("n IS NOT NULL").select("r_id", "s_id")
+    if found.metrics["n_scores"] <= max(catalog.members.n_rows, sizing.task_rows(r.sparkSession)):
+        others = catalog.with_jaccard(lookup(lookup(in_doubt, catalog.left_ids, "r_id"), catalog.right_ids, "s_id"))
     else:
-        crowded = snapshot(_crowded_ids(catalog, members))
-        others, in_crowds = (snapshot(lookup(records, crowded, _RECORD, how)) for how in ("anti", "semi"))
-        exact = pairs_with_new_records(others, in_crowds, threshold)
-        scored = _rescored(catalog, set_pairs, restrict(members, crowded, _RECORD, "anti")).unionByName(exact)
-    return scored.groupBy("r_id", "s_id").agg(F.max("sim").alias("sim"))
+        r, s = (lookup(rows, in_doubt.select(id=end).distinct("id"), "id") for rows, end in ((r, "r_id"), (s, "s_id")))
+        others = lookup(similarity_join(r, s, threshold), in_doubt, ["r_id", "s_id"], "semi")
+    scores = found.frame.drop("n").union(others.select("r_id", "s_id", "sim"))
+    return scores.groupBy("r_id", "s_id").agg(F.max("sim").alias("sim"))
 
 
-def _candidates(catalog: SetCatalog, n_bands: int, bound: float) -> DataFrame:
+def _candidates(catalog: SetCatalog, n_bands: int, width: int, bound: float) -> DataFrame:
     """``a_key, b_key`` for sets that agree in all the minima of some band and pass the bitmap test."""
     bitmaps = Bitmaps(catalog)
-    seeds = [range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND) for band in range(n_bands)]
-    bands = [F.xxhash64(*(F.expr(f"min(xxhash64({seed}, hash))") for seed in band)) for band in seeds]
-    summaries = {"size": F.count("*"), "bands": F.array(*bands), **bitmaps.aggregates()}
-    signatures = (
-        catalog.held_tokens()
-        .withColumn("hash", F.xxhash64("token"))
-        .groupBy("side", "set_key")
-        .agg(*(summary.alias(name) for name, summary in summaries.items()))
-    )
-    buckets = snapshot(elements(signatures, "bands", "hash").drop("bands", "index"))
-    is_left = F.col("side") == LEFT
-    colliding = pair_join(as_role(buckets.where(is_left), "a"), as_role(buckets.where(~is_left), "b"), "hash")
+    sets = catalog.sets
+
+    def buckets(side: str, role: str) -> Snapshot:
+        hashed = sets.frame.where(F.col("side") == side)
+        hashed = hashed.withColumn("hashes", F.transform("tokens", lambda token: F.xxhash64(token)))
+        signed = hashed.select("set_key", *bitmaps.of("hashes"), F.size("hashes").alias("size"), "hashes")
+        banded = elements(signed, minhash_bands("hashes", n_bands, width), "hash").drop("hashes", "index")
+        return as_role(replace(sets, frame=banded, n_rows=sets.n_rows * n_bands, n_bytes=sets.n_bytes * n_bands), role)
+
+    colliding = pair_join(buckets(LEFT, "a"), snapshot(buckets(RIGHT, "b").frame), "hash")
     a_size, b_size = F.col("a_size"), F.col("b_size")
     most_shared = F.least(a_size - bitmaps.unshared("a", "b"), b_size - bitmaps.unshared("b", "a"))
     likely = colliding.where(most_shared >= bound / (1 + bound) * (a_size + b_size))
     return likely.select("a_set_key", "b_set_key").toDF("a_key", "b_key").distinct()
-
-
-def _rescored(catalog: SetCatalog, set_pairs: DataFrame, members: Snapshot) -> DataFrame:
-    """``r_id, s_id, sim`` for the ids of paired sets, and for all their other records, which may score higher."""
-    left = members.where(F.col("side") == LEFT).select(a_key="set_key", r_id="id", r_sets="n_sets")
-    right = members.where(F.col("side") == RIGHT).select(b_key="set_key", s_id="id", s_sets="n_sets")
-    found = snapshot(catalog.spell_out(set_pairs, left, right))
-    in_doubt = found.where("r_sets * s_sets > 1 AND sim < 1").distinct("r_id", "s_id")
-    alternatives = catalog.with_jaccard(lookup(lookup(in_doubt, left, "r_id"), right, "s_id"))
-    return found.frame.select("r_id", "s_id", "sim").union(alternatives.select("r_id", "s_id", "sim"))
-
-
-def _crowded_ids(catalog: SetCatalog, members: Snapshot) -> DataFrame:
-    """``side, id`` for the ids with many sets, and for those with a set that many records have."""
-    much_copied = catalog.sets.frame.where(F.col("n_records") >= CROWD).select("set_key", "n_records")
-    marked = lookup(members, much_copied, "set_key", "left", load="n_records")
-    return marked.where(F.greatest("n_sets", "n_records") >= CROWD).select(_RECORD).distinct()
