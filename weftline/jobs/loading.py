@@ -1,14 +1,16 @@
 """Load text files into typed tables as they land.
 
-A file is known by its name, so one that is offered again, from whichever folder, is not even read.
-Its records, its rejected lines and its entry in the list of loaded files are committed together.
+A file is known by its name and a digest of its lines, so one that is offered again, from whichever
+folder, counts once, and a different file under a known name is refused. A file that still lies
+unchanged where it was seen before is not even read. Its records, its rejected lines and its entry in
+the list of files are committed together.
 """
 
 import re
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from weftline.jobs.maintained import MaintainedTables, summed
@@ -17,13 +19,13 @@ from weftline.sources.store import Version
 from weftline.sources.text_input import Paths
 
 _BOOKKEEPING = {
-    "files": "collection string, file_name string, length bigint",
+    "files": "collection string, file_name string, length bigint, digest decimal(38), path string, modified timestamp",
     "quarantine": "collection string, file_name string, line string, reason string",
 }
 
 
 class ChangedFileError(ValueError):
-    """A file has the name of another one, loaded earlier or offered with it, but a different size."""
+    """A file has the name of another one, loaded earlier or offered with it, but a different content."""
 
 
 class _FileLoader(MaintainedTables):
@@ -35,38 +37,55 @@ class _FileLoader(MaintainedTables):
         table: str,
         shape: Callable[[DataFrame], DataFrame],
     ) -> int:
-        new_files = self._new_files(source, collection)
-        if not new_files:
-            return 0
-        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file.path)) for file in new_files]
         label = F.lit(collection).alias("collection")
-        parsed = parse(text_input.read_lines(self.spark, paths)).select("*", label)
+        known = self.read("files").where(F.col("collection") == collection)
+        # Like any file listing in Spark, the paths are held locally.
+        unseen = self._listing(source).join(known, ["path", "length", "modified"], "anti").select("path").collect()
+        if not unseen:
+            return 0
         with self.transaction() as transaction:
-            self._append(transaction, table, shape(text_input.accepted(parsed)))
-            self._append(transaction, "quarantine", text_input.rejected(parsed))
-            self._append(transaction, "files", self._listing(paths).select("*", label).coalesce(1))
+            offered = self._append(transaction, "files", self._with_digests(_literal(unseen)).select("*", label))
+            paths = _literal(_new_files(offered.frame, known))
+            if paths:
+                parsed = parse(text_input.read_lines(self.spark, paths)).select("*", label)
+                self._append(transaction, table, shape(text_input.accepted(parsed)))
+                self._append(transaction, "quarantine", text_input.rejected(parsed))
         return len(paths)
 
     def _listing(self, source: Paths) -> DataFrame:
         found = self.spark.read.format("binaryFile").load(source if isinstance(source, str) else list(source))
-        return found.select(text_input.file_name(), "length", F.col("_metadata.file_path").alias("path"))
-
-    def _new_files(self, source: Paths, collection: str) -> list:
-        """One row per offered file that is not loaded yet. Like any file listing, it is held locally."""
-        loaded = self.read("files").where(F.col("collection") == collection).select("file_name", "length")
-        is_loaded, has_changed = F.count("path") < F.count("*"), F.min("length") != F.max("length")
-        pending = (
-            self._listing(source)
-            .unionByName(loaded, allowMissingColumns=True)
-            .groupBy("file_name")
-            .agg(F.min("path").alias("path"), is_loaded.alias("is_loaded"), has_changed.alias("has_changed"))
-            .where("has_changed OR NOT is_loaded")
-            .collect()
-        )
-        changed = sorted(file.file_name for file in pending if file.has_changed)
-        if changed:
-            raise ChangedFileError(f"different files are offered under one name: {', '.join(changed)}")
-        return pending
+        return found.select(text_input.file_name(), "length", _path(), F.col("modificationTime").alias("modified"))
+
+    def _with_digests(self, paths: list[str]) -> DataFrame:
+        """The listing with the sum of each file's line hashes, to which all splits of a large file can add."""
+        lines = self.spark.read.text(paths, lineSep="\n").select(_path(), F.xxhash64("value").alias("hash"))
+        digests = lines.groupBy("path").agg(F.sum(F.col("hash").cast("decimal(38)")).alias("digest"))
+        return self._listing(paths).join(digests, "path", "left")
+
+
+def _path() -> Column:
+    return F.col("_metadata.file_path").alias("path")
+
+
+def _literal(listed: list[Row]) -> list[str]:
+    """Listed paths in a form that Spark does not take for patterns."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file.path)) for file in listed]
+
+
+def _new_files(offered: DataFrame, known: DataFrame) -> list[Row]:
+    """One ``path`` for each name that is not known yet. Fails if a name stands for different contents."""
+    content = F.struct("length", "digest")
+    pending = (
+        offered.withColumn("is_new", F.lit(True))
+        .union(known.withColumn("is_new", F.lit(False)))
+        .groupBy("file_name")
+        .agg(F.min("path").alias("path"), F.every("is_new").alias("is_new"), F.count_distinct(content).alias("n"))
+        .where("is_new OR n > 1")
+        .collect()
+    )
+    if changed := sorted(file.file_name for file in pending if file.n > 1):
+        raise ChangedFileError(f"different files are offered under one name: {', '.join(changed)}")
+    return pending
 
 
 class DocumentTable(_FileLoader):
