@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weftline.functions.numbers import rounded
 from weftline.operators.ratings.history import within_scale
-from weftline.plans.joins import lookup, pair_join
+from weftline.plans.joins import adaptive_lookup, lookup, pair_join
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, snapshot
 
@@ -46,34 +46,36 @@ def item_based_predictions(ratings: DataFrame, wanted: DataFrame, k: int = 10, m
 class _ItemSpace:
     """Centred ratings and the similarities between items.
 
-    A user contributes a term to every pair of their items. But neighbours need ``min_common`` users,
-    so the ``min_common - 1`` busiest users can never make a pair by themselves. Their ratings are
-    kept with the items instead, and added to the pairs that the other users give.
+    A user contributes a term to every pair of their items. But neighbours need ``min_common`` users, so
+    each item can leave its ``min_common - 1`` busiest raters out of the join and still meet them all.
+    Those ratings are kept with the item as its ``tail``, and added to the pairs that the others give.
     """
 
     def __init__(self, ratings: DataFrame, min_common: int):
         self._min_common = min_common
-        activity = ratings.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
-        self._busiest = [row.user_id for row in activity.take(min_common - 1)]
-        mean = F.avg("stars")
-        of_busiest = (F.max(F.when(F.col("user_id") == user, F.col("stars"))) - mean for user in self._busiest)
         self.items = snapshot(
             ratings.groupBy("item_id").agg(
                 F.count("*").alias("n_ratings"),
-                mean.alias("mean"),
+                F.avg("stars").alias("mean"),
                 F.sqrt(F.var_pop("stars") * F.count("*")).alias("length"),
-                F.array(*of_busiest).cast("array<double>").alias("of_busiest"),
             ),
             overall_mean=F.expr("sum(mean * n_ratings) / sum(n_ratings)"),
         )
         comparable = self.items.where(F.col("n_ratings") >= min_common).where("length > 0")
         centred = lookup(ratings, comparable, "item_id", load="n_ratings")
-        self.centred = snapshot(centred.selectExpr("user_id", "item_id", "stars - mean AS value"))
+        self.centred = snapshot(centred.selectExpr("user_id", "item_id", "stars - mean AS value", "length"))
 
     def similarities(self) -> DataFrame:
         """``item_id, neighbour_id, n_common, sim`` for all neighbours, in both directions."""
-        others = self.centred.where(~F.col("user_id").isin(self._busiest))
-        sides = (others.select("user_id", **{end: "item_id", f"value_{end}": "value"}) for end in "ab")
+        ranked = lookup(self.centred, self.centred.grouped("user_id", load=F.count("*")), "user_id", load="load")
+        rater = F.struct("load", "user_id", "value")
+        busiest = top_k(ranked, ["item_id"], [F.desc("load"), F.desc("user_id")], self._min_common)
+        tail = F.sort_array(F.collect_list(F.when(F.col("rank") < self._min_common, rater))).alias("tail")
+        details = snapshot(busiest.groupBy("item_id").agg(F.max("length").alias("length"), tail))
+        with_tails = adaptive_lookup(ranked, details.select("item_id", "tail"), "item_id")
+        joined = snapshot(with_tails.where("NOT array_contains(tail.user_id, user_id)").drop("tail", "length", "load"))
+
+        sides = (joined.select("user_id", **{end: "item_id", f"value_{end}": "value"}) for end in "ab")
         pairs = (
             pair_join(*sides, "user_id")
             .where("a < b")
@@ -81,11 +83,16 @@ class _ItemSpace:
             .agg(F.count("*").alias("n"), F.expr("sum(value_a * value_b) AS dot"))
         )
         for end in "ab":
-            details = self.items.select(**{end: "item_id", f"length_{end}": "length", f"busiest_{end}": "of_busiest"})
-            pairs = lookup(pairs, details, end)
+            own = details.select(**{end: "item_id", f"length_{end}": "length", f"tail_{end}": "tail"})
+            pairs = adaptive_lookup(pairs, own, end)
+        # All common raters that the join missed are in the tail that begins with the less busy user.
+        pairs = pairs.selectExpr("*", "least(tail_a, tail_b) AS tail", "if(tail_a <= tail_b, b, a) AS item_id")
         n_common, dot = F.col("n"), F.col("dot")
-        for place in range(len(self._busiest)):
-            product = F.get("busiest_a", place) * F.get("busiest_b", place)
+        for place in range(self._min_common - 1):
+            theirs = self.centred.select("user_id", "item_id", **{f"other_{place}": "value"})
+            asking = pairs.withColumn("user_id", F.col("tail")[place]["user_id"])
+            pairs = adaptive_lookup(asking, theirs, ["user_id", "item_id"], "left")
+            product = F.col("tail")[place]["value"] * F.col(f"other_{place}")
             n_common, dot = n_common + product.isNotNull().cast("int"), dot + F.zeroifnull(product)
         sim = rounded(dot / (F.col("length_a") * F.col("length_b")))
         return (

@@ -1,26 +1,29 @@
 """Run a whole table of searches against a corpus at once.
 
 ``docs`` has ``doc_id`` and ``terms``; ``searches`` has a unique ``search_id`` and ``text``. Occurrences
-of terms that nobody seeks are dropped as the corpus is scanned, before any shuffle.
+of terms that nobody seeks are dropped as the corpus is scanned, before any shuffle. No search is
+paired with all postings of a common term unless they can all be hits.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftline.functions import text
 from weftline.functions.arrays import elements
-from weftline.functions.numbers import jaccard, pruning_bound, rounded
+from weftline.functions.numbers import PLACES, jaccard, pruning_bound, rounded
 from weftline.operators.text import index
-from weftline.plans.joins import lookup, pair_join
+from weftline.plans.joins import adaptive_lookup, lookup, pair_join
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, snapshot
 
+_ROUNDING = 10.0**-PLACES
+
 
 def ranked_search(docs: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
     """``search_id, rank, doc_id, n_matched, score``: the best ``k`` by summed TF-IDF weight."""
     sought = snapshot(_search_terms(searches))
     counts = snapshot(index.count_mentions(_only(index.term_mentions(docs), sought), "term", "doc_id"))
-    return _rank(index.weigh_postings(counts, index.corpus_size(docs).scalar()), sought, k)
+    return _rank(snapshot(index.weigh_postings(counts, index.corpus_size(docs).scalar())), sought, k)
 
 
 def bm25_search(docs: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -34,7 +37,7 @@ def bm25_search(docs: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1
     rarity = F.log(1 + (lengths.n_rows - df + 0.5) / (df + 0.5))
     saturation = (k1 + 1) * tf / (tf + k1 * (1 - b + b * F.col("length") / (lengths.metrics["mean"] or 1.0)))
     postings = lookup(lookup(counts, lengths, "doc_id"), counts.grouped("term", df=F.count("*")), "term", load="df")
-    return _rank(postings.withColumn("weight", rarity * saturation), sought, k).drop("n_matched")
+    return _rank(snapshot(postings.withColumn("weight", rarity * saturation)), sought, k).drop("n_matched")
 
 
 def boolean_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
@@ -46,9 +49,11 @@ def boolean_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
             "search_id", "n_wanted", "term", (F.col("index") < F.col("n_wanted")).alias("is_wanted")
         )
     )
-    held = _only(index.document_terms(docs), sought).select("term", "doc_id").distinct()
+    held = snapshot(_only(index.document_terms(docs), sought).select("term", "doc_id").distinct())
+    rarest = _rarest(sought.where("is_wanted"), held.grouped("term", n=F.count("*")))
+    candidates = pair_join(held, rarest.select("search_id", "term"), "term").drop("term")
     return (
-        pair_join(held, sought, "term")
+        adaptive_lookup(adaptive_lookup(candidates, sought, "search_id"), held, ["term", "doc_id"], "semi")
         .groupBy("search_id", "doc_id")
         .agg((F.bool_and("is_wanted") & (F.count("*") == F.max("n_wanted"))).alias("is_hit"))
         .where("is_hit")
@@ -59,26 +64,29 @@ def boolean_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
 def phrase_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
     """``search_id, doc_id, n_matches, first_pos`` for a search's terms side by side in one record.
 
-    Each place where some phrase could start is cut out with the terms that follow it, and equal
-    excerpts of a document are merged before they meet the phrases.
+    Wherever the rarest term of some phrase occurs, the stretch that the phrase would cover is cut out.
+    These excerpts meet the phrases by their whole content.
     """
-    phrase = F.col("phrase")
-    listed = searches.select("search_id", text.terms("text").alias("phrase")).where(F.size(phrase) > 0)
-    phrases = snapshot(listed.withColumn("term", F.get(phrase, 0)), longest=F.max(F.size(phrase)))
-    openings = phrases.grouped("term", reach=F.max(F.size(phrase)))
-
-    pos = F.col("index") + 1
-    starts = elements(docs, "terms", "term").select(
-        "doc_id", "term", pos.alias("pos"), F.slice("terms", pos, phrases.metrics["longest"] or 1).alias("rest")
-    )
+    phrases = snapshot(searches.select("search_id", text.terms("text").alias("phrase")))
+    sought = snapshot(elements(phrases.frame.withColumn("length", F.size("phrase")), "phrase", "term").drop("phrase"))
+    frequencies = _only(index.document_terms(docs), sought).groupBy("term").agg(F.count("*").alias("n"))
+    stretches = _rarest(sought, frequencies).select("term", "length", F.col("index").alias("before")).distinct()
+    stretches = snapshot(stretches, before=F.max("before"), after=F.max(F.col("length") - F.col("before")))
+    before, after = (stretches.metrics[side] or 0 for side in ("before", "after"))
+
+    # An occurrence takes along only as much of its record as the longest stretch can need.
+    skipped = F.greatest(F.col("index") - before, F.lit(0))
+    context = F.slice("terms", skipped + 1, before + after).alias("context")
+    occurrences = elements(docs, "terms", "term").select("doc_id", "term", "index", context)
+    pos = F.col("index") - F.col("before") + 1
     excerpts = (
-        lookup(starts, openings, "term")
-        .groupBy("term", "doc_id", F.slice("rest", 1, F.col("reach")).alias("excerpt"))
-        .agg(F.count("*").alias("n"), F.min("pos").alias("pos"))
+        adaptive_lookup(occurrences, stretches, "term")
+        .where(pos > 0)
+        .groupBy("doc_id", F.slice("context", pos - skipped, F.col("length")).alias("phrase"))
+        .agg(F.count("*").alias("n"), F.min(pos).alias("pos"))
     )
     return (
-        pair_join(excerpts, phrases, "term")
-        .where(F.slice("excerpt", 1, F.size(phrase)) == phrase)
+        pair_join(excerpts, phrases, "phrase")
         .groupBy("search_id", "doc_id")
         .agg(F.sum("n").alias("n_matches"), F.min("pos").alias("first_pos"))
     )
@@ -87,18 +95,24 @@ def phrase_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
 def spelling_suggestions(docs: DataFrame, searches: DataFrame, threshold: float = 0.3, k: int = 3) -> DataFrame:
     """``unknown_term, rank, suggestion, sim, df``: indexed terms that resemble unindexed search terms.
 
-    Terms are compared by the Jaccard similarity of their letter triples.
+    Terms are compared by the Jaccard similarity of their letter triples. A match shares so many of the
+    unknown term's triples that its commonest ones can be left out of the join.
     """
     bound = pruning_bound(threshold)
     vocabulary = snapshot(index.document_frequency(docs))
     unknown = lookup(_search_terms(searches).select("term").distinct(), vocabulary.select("term"), "term", "anti")
-    asked = _triples(unknown).select("triple", F.col("term").alias("unknown_term"), F.col("n").alias("n_asked"))
+    asked = snapshot(_triples(unknown).select("triple", "term", "n").toDF("triple", "unknown_term", "n_asked"))
+    offered = snapshot(adaptive_lookup(_triples(vocabulary.frame), asked.distinct("triple"), "triple", "semi"))
+
+    rest = F.row_number().over(Window.partitionBy("unknown_term").orderBy(F.desc("n_terms"), "triple"))
+    ranked = lookup(asked, offered.grouped("triple", n_terms=F.count("*")), "triple").withColumn("rest", rest)
     sizes = F.col("n"), F.col("n_asked")
+    n_shared = F.size(F.array_intersect(text.letter_triples("unknown_term"), text.letter_triples("suggestion")))
     scores = (
-        pair_join(_triples(vocabulary.frame), asked, "triple")
-        .where(F.least(*sizes) >= bound * F.greatest(*sizes))
-        .groupBy("unknown_term", F.col("term").alias("suggestion"), "df", *sizes)
-        .agg(jaccard(F.count("*"), *sizes).alias("sim"))
+        pair_join(offered, ranked.where(F.col("rest") >= bound * F.col("n_asked")), "triple")
+        .where(F.least("rest", "n") >= bound / (1 + bound) * sum(sizes))
+        .groupBy("unknown_term", F.col("term").alias("suggestion"), "df")
+        .agg(jaccard(n_shared, *map(F.max, sizes)).alias("sim"))
         .where(F.col("sim") >= threshold)
     )
     best = top_k(scores, ["unknown_term"], [F.desc("sim"), F.desc("df"), "suggestion"], k)
@@ -109,7 +123,7 @@ def search_expansion(docs: DataFrame, searches: DataFrame, n_documents: int = 10
     """``search_id, rank, term, score``: the heaviest other terms of each search's best documents."""
     sought = snapshot(_search_terms(searches))
     postings = snapshot(index.tf_idf(docs).select("term", "doc_id", "weight"))
-    best = snapshot(_rank(_only(postings, sought), sought, n_documents).select("search_id", "doc_id"))
+    best = snapshot(_rank(snapshot(_only(postings, sought)), sought, n_documents).select("search_id", "doc_id"))
     in_best = lookup(postings, best.distinct("doc_id"), "doc_id", "semi")
     scores = pair_join(in_best, best, "doc_id").groupBy("search_id", "term").agg(F.sum("weight").alias("score"))
     further = lookup(scores, sought, ["search_id", "term"], "anti")
@@ -124,8 +138,46 @@ def _only(rows: DataFrame | Snapshot, sought: Snapshot) -> DataFrame:
     return lookup(rows, sought.distinct("term"), "term", "semi")
 
 
-def _rank(postings: DataFrame, sought: Snapshot, k: int) -> DataFrame:
-    hits = pair_join(postings.select("term", "doc_id", "weight"), sought, "term")
+def _rarest(sought: Snapshot, frequencies: DataFrame | Snapshot) -> DataFrame:
+    """Of each search's rows, that of the term with the lowest ``n``, or of one that occurs nowhere."""
+    return top_k(lookup(sought, frequencies, "term", "left"), ["search_id"], [F.asc_nulls_first("n"), "term"], 1)
+
+
+def _contenders(postings: Snapshot, sought: Snapshot, k: int) -> DataFrame:
+    """``search_id, doc_id`` for all documents that can be among a search's best ``k`` (Turtle and Flood, 1995).
+
+    The best ``k`` of each single term are in, and the last of them sets a score to beat. Any other
+    document is reached through its strongest term, and only if the weaker ones could lift it that far.
+    """
+    weight = F.col("weight")
+    best_of_term = top_k(postings.frame, ["term"], [F.desc(rounded(weight)), "doc_id"], k).groupBy("term")
+    leaders = best_of_term.agg(
+        F.collect_list("doc_id").alias("doc_ids"),
+        F.max(weight).alias("most"),
+        F.when(F.count("*") == k, F.min(weight)).otherwise(0).alias("least"),
+    )
+    known = lookup(sought, leaders, "term")
+
+    search = Window.partitionBy("search_id")
+    weaker = F.sum("most").over(search.orderBy("most", "term").rowsBetween(Window.unboundedPreceding, -1))
+    to_beat = F.max("least").over(search) - (F.count("*").over(search) + 1) * _ROUNDING
+    needs = known.withColumns({"weaker": weaker, "needed": to_beat - weaker, "top": F.col("most") + _ROUNDING})
+    bands = F.explode(F.sequence(_band("needed"), _band("top"))).alias("band")
+    hopeful = needs.where("weaker > 0 AND needed <= top").select("search_id", "term", "needed", bands)
+    reached = pair_join(postings.select("*", _band("weight").alias("band")), hopeful, ["term", "band"])
+    seeds = known.select("search_id", F.explode("doc_ids").alias("doc_id"))
+    return seeds.union(reached.where("weight >= needed").select("search_id", "doc_id")).distinct()
+
+
+def _band(weight: str) -> Column:
+    """Weights in steps of the square root of two, so that a lower limit on them can be part of a join key."""
+    return F.floor(2 * F.log2(F.greatest(weight, F.lit(_ROUNDING))))
+
+
+def _rank(postings: Snapshot, sought: Snapshot, k: int) -> DataFrame:
+    postings = postings.select("term", "doc_id", "weight")
+    asked = adaptive_lookup(_contenders(postings, sought, k), sought, "search_id")
+    hits = adaptive_lookup(asked, postings, ["term", "doc_id"])
     scores = hits.groupBy("search_id", "doc_id").agg(
         F.count("*").cast("int").alias("n_matched"), F.sum("weight").alias("score")
     )
