@@ -67,30 +67,29 @@ def word_marginals(lines: DataFrame | Snapshot) -> DataFrame:
     return word_roles(lines).where("as_first > 0").select("word", "as_first").toDF("w1", "total")
 
 
-def pair_counts(lines: DataFrame | Snapshot, segment_words: int = SEGMENT_WORDS) -> DataFrame:
-    """``w1, w2, pair_count, n_lines``: each pair's occurrences, and the lines that hold one."""
-    return (
-        partial_pair_counts(lines, segment_words)
-        .groupBy("w1", "w2")
-        .agg(F.sum("pair_count").alias("pair_count"), F.sum("n_lines").alias("n_lines"))
-    )
+def pair_counts(lines: DataFrame | Snapshot, segment_words: int = SEGMENT_WORDS, with_lines: bool = True) -> DataFrame:
+    """``w1, w2, pair_count``: each pair's occurrences, and ``with_lines`` also the ``n_lines`` that hold one."""
+    parts = partial_pair_counts(lines, segment_words, with_lines)
+    return parts.groupBy("w1", "w2").agg(*(F.sum(name).alias(name) for name in parts.columns[2:]))
 
 
-def partial_pair_counts(lines: DataFrame | Snapshot, segment_words: int = SEGMENT_WORDS) -> DataFrame:
+def partial_pair_counts(
+    lines: DataFrame | Snapshot, segment_words: int = SEGMENT_WORDS, with_lines: bool = False
+) -> DataFrame:
     """Rows that add up to :func:`pair_counts`, for aggregates that need no exact count per pair."""
     stored = lines if isinstance(lines, Snapshot) else store_lines(lines)
+    pairs_of = _pairs_and_lines if with_lines else _pairs
     if stored.metrics["longest"] <= segment_words:
-        return _pairs_of_short_lines(stored.spread())
+        return pairs_of(stored.spread())
     is_short = F.size("words") <= segment_words
-    return _pairs_of_short_lines(stored.spread().where(is_short)).unionByName(
-        _pairs_of_long_lines(stored.frame.where(~is_short), segment_words)
-    )
+    short = pairs_of(stored.spread().where(is_short))
+    return short.union(_pairs_of_long_lines(stored.frame.where(~is_short), segment_words).select(short.columns))
 
 
 def relative_frequency(lines: DataFrame) -> DataFrame:
     """``w1, w2, pair_count, rel_freq``: each pair's share of all pairs that start with its ``w1``."""
     stored = store_lines(lines)
-    return divide_by_marginals(pair_counts(stored), word_marginals(stored))
+    return divide_by_marginals(pair_counts(stored, with_lines=False), word_marginals(stored))
 
 
 def divide_by_marginals(counts: DataFrame, marginals: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def order_followers(frequencies: DataFrame) -> DataFrame:
 def top_followers(lines: DataFrame, k: int = 5) -> DataFrame:
     """``w1, rank, w2, rel_freq, cum_freq`` for the ``k`` likeliest followers of each word."""
     stored = store_lines(lines)
-    best = top_k(pair_counts(stored).drop("n_lines"), ["w1"], [F.desc("pair_count"), "w2"], k)
+    best = top_k(pair_counts(stored, with_lines=False), ["w1"], [F.desc("pair_count"), "w2"], k)
     covered = best.withColumn("covered", F.sum("pair_count").over(Window.partitionBy("w1").orderBy("rank")))
     return lookup(covered, word_marginals(stored), "w1").select(
         "w1",
@@ -124,7 +123,7 @@ def word_association(lines: DataFrame, min_count: int = 5, min_lift: int = 2) ->
     total = stored.metrics["n_pairs"]
     roles = snapshot(word_roles(stored).where(F.greatest("as_first", "as_second") >= min_count))
     count, first, second = F.col("pair_count"), F.col("as_first"), F.col("as_second")
-    pairs = pair_counts(stored).drop("n_lines").where(count >= min_count)
+    pairs = pair_counts(stored, with_lines=False).where(count >= min_count)
     pairs = lookup(pairs, roles.select("as_first", w1="word"), "w1", load="as_first")
     pairs = lookup(pairs, roles.select("as_second", w2="word"), "w2", load="as_second")
     pmi = F.log2(count * float(total) / (first.cast("double") * second))
@@ -142,7 +141,12 @@ def window_cooccurrence(lines: DataFrame, max_distance: int = 5) -> DataFrame:
     )
 
 
-def _pairs_of_short_lines(lines: DataFrame) -> DataFrame:
+def _pairs(lines: DataFrame) -> DataFrame:
+    following = F.explode(after("words", F.col("index"))).alias("w2")
+    return elements(lines, "words", "w1").select("w1", following, F.col("copies").alias("pair_count"))
+
+
+def _pairs_and_lines(lines: DataFrame) -> DataFrame:
     """A row per occurrence. The one from the first ``w1`` to the last ``w2`` also counts the line."""
     backwards = lines.withColumn("backwards", F.reverse("words"))
     is_last = F.transform("words", lambda word, i: F.array_position("backwards", word) + i == F.size("words"))

@@ -36,7 +36,7 @@ def heavy_pairs(lines: DataFrame, one_in: int = 2000) -> DataFrame:
     roles = cooccurrence.word_roles(stored).where(F.greatest("as_first", "as_second") >= needed)
     heavy_words = [row.word for row in roles.select("word").collect()]
     reduced = stored.select(F.filter("words", lambda word: word.isin(heavy_words)).alias("words"), "copies")
-    return cooccurrence.pair_counts(reduced).where(F.col("pair_count") >= needed).drop("n_lines")
+    return cooccurrence.pair_counts(reduced, with_lines=False).where(F.col("pair_count") >= needed)
 
 
 def vocabulary_signatures(docs: DataFrame, group: str, n_bins: int = 4096) -> DataFrame:

@@ -46,9 +46,9 @@ def idf(n_docs: Column | int) -> Column:
     return F.log10(F.lit(n_docs) / F.col("df"))
 
 
-def inverse_document_frequency(docs: DataFrame) -> DataFrame:
-    """``term, df, idf``."""
-    return document_frequency(docs).withColumn("idf", idf(corpus_size(docs).scalar()))
+def inverse_document_frequency(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
+    """``term, df, idf``. The records are counted unless their number ``n_docs`` is given."""
+    return document_frequency(docs).withColumn("idf", idf(corpus_size(docs).scalar() if n_docs is None else n_docs))
 
 
 def term_mentions(docs: DataFrame) -> DataFrame:
@@ -75,9 +75,9 @@ def term_dictionary(docs: DataFrame) -> DataFrame:
     return dictionary.withColumn("idf", idf(corpus_size(docs).scalar()))
 
 
-def tf_idf(docs: DataFrame) -> DataFrame:
+def tf_idf(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
     """The postings ``term, doc_id, tf, df, weight``. A term in every record stays, with weight 0."""
-    return _weighted(term_frequency(docs), inverse_document_frequency(docs))
+    return _weighted(term_frequency(docs), inverse_document_frequency(docs, n_docs))
 
 
 def posting_counts(docs: DataFrame) -> DataFrame:

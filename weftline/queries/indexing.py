@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weftline.functions.arrays import joined
 from weftline.operators.text import cosine, estimates, index, search
-from weftline.plans import sizing
 from weftline.plans.snapshots import scratch_folder
 from weftline.queries.inputs import corpus
 from weftline.sources.store import publish
@@ -47,8 +46,8 @@ def corpus_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus's weighted postings, partitioned by term and sorted by term and document."""
-    return index.inverted_index(index.tf_idf(corpus(spark, folder)), sizing.parallelism(spark))
+    """The corpus's weighted postings in even ranges, sorted by term and document. A common term spans several."""
+    return index.clustered_by_term(index.tf_idf(corpus(spark, folder)).select("term", "doc_id", "weight"))
 
 
 def tf_idf_table(spark: SparkSession, folder: str) -> DataFrame:

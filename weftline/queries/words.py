@@ -68,5 +68,5 @@ def approx_heavy_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """Words ranked by a random walk that moves to their followers by relative frequency."""
-    followers = cooccurrence.pair_counts(text_lines(spark, folder)).drop("n_lines").toDF("src", "dst", "weight")
+    followers = cooccurrence.pair_counts(text_lines(spark, folder), with_lines=False).toDF("src", "dst", "weight")
     return weighted_pagerank(followers, iterations=10).withColumnRenamed("vertex_id", "word")
