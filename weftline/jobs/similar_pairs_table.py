@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weftline.functions.arrays import as_set
 from weftline.functions.numbers import pruning_bound
 from weftline.jobs.maintained import MaintainedTables, not_superseded
 from weftline.operators.sets.catalog import LEFT, RIGHT, both_sides
@@ -73,9 +72,10 @@ class SimilarPairsTable(MaintainedTables):
         return (
             latest.unionByName(stored, allowMissingColumns=True)
             .withColumn("recency", recency)
+            .withColumn("token", F.explode_outer(F.when(is_current, F.col("tokens"))))
             .groupBy(*_RECORD)
             .agg(
-                as_set(F.flatten(F.collect_set(F.when(is_current, F.col("tokens"))))).alias("tokens"),
+                F.sort_array(F.collect_set("token")).alias("tokens"),
                 F.max("arrived_at").alias("arrived_at"),
                 F.bool_or(is_stored).alias("was_stored"),
                 F.bool_or(is_current & ~is_stored).alias("has_changed"),

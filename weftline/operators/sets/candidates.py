@@ -8,6 +8,8 @@ Bitmaps then reject most chance meetings.
 Tokens are replaced by their hashes throughout. A collision can only add a candidate.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +25,13 @@ def jaccard_candidates(
     two_sided: bool = True,
     weights: Snapshot | None = None,
     condition: Column | None = None,
+    period: str | None = None,
 ) -> DataFrame:
     """``a_key, b_key`` for the pairs of different sets whose Jaccard similarity may reach ``bound``.
 
     Two-sided pairs have the left set first. ``weights`` may give each ``token`` a positive ``weight``,
     beside its ``n_holders``. ``condition`` may test the catalog's ``apart`` columns, prefixed ``a_`` and
-    ``b_``, and must treat the two alike.
+    ``b_``, and must treat the two alike. ``period`` may name one of them in which a pair differs by 1 at most.
     """
     size, rest = F.col("size"), F.col("rest")
     entries = snapshot(_entries(catalog, two_sided, weights).where(rest >= bound * size))
@@ -40,6 +43,11 @@ def jaccard_candidates(
         larger = larger.select("*", (F.col("a_side") == LEFT).alias("left_is_larger"))
         smaller = smaller.select("*", (F.col("b_side") == RIGHT).alias("left_is_larger"))
         keys.append("left_is_larger")
+    if period:
+        larger = larger.select("*", **{period: f"a_{period}"})
+        nearby = (smaller.select("*", (F.col(f"b_{period}") + shift).alias(period)) for shift in (-1, 0, 1))
+        smaller = reduce(Snapshot.union, nearby)
+        keys.append(period)
 
     a_key, b_key, a_size, b_size = map(F.col, ("a_set_key", "b_set_key", "a_size", "b_size"))
     is_ordered = (a_size > b_size) | ((a_size == b_size) & (a_key > b_key))

@@ -14,18 +14,19 @@ from weftline.plans.snapshots import Snapshot
 SCREENING_RATIO = 8
 
 
-def pairs_with_new_records(stored: Snapshot, new: Snapshot, threshold: float) -> DataFrame:
+def pairs_with_new_records(stored: Snapshot, new: Snapshot, threshold: float, period: str | None = None) -> DataFrame:
     """The similar left and right records of which at least one is new.
 
     Both inputs have ``side``, ``id`` and ``tokens`` as a sorted set. The result has ``sim``, and ``id``
-    and any further columns twice, prefixed ``r_`` and ``s_``.
+    and any further columns twice, prefixed ``r_`` and ``s_``. If ``period`` names an integer column, only
+    records of the same or of adjacent periods meet.
     """
     bound = pruning_bound(threshold)
     is_large = stored.n_rows > SCREENING_RATIO * new.n_rows
     known = _possible_partners(stored, new.frame, bound) if is_large else stored.frame
     records = known.withColumn("is_new", F.lit(False)).unionByName(new.frame.withColumn("is_new", F.lit(True)))
-    catalog = SetCatalog(records, apart=["is_new"])
-    likely = jaccard_candidates(catalog, bound, condition=F.col("a_is_new") | F.col("b_is_new"))
+    catalog = SetCatalog(records, apart=["is_new", period] if period else ["is_new"])
+    likely = jaccard_candidates(catalog, bound, condition=F.col("a_is_new") | F.col("b_is_new"), period=period)
     set_pairs = catalog.with_jaccard(likely).where(F.col("sim") >= threshold).drop("n_shared")
 
     carried = [name for name in new.frame.columns if name not in ("side", "tokens")]

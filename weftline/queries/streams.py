@@ -9,7 +9,7 @@ from weftline.streaming.backfill import backfill
 from weftline.streaming.graph import CycleAlerts, EdgeSightings, RecentCounts
 from weftline.streaming.ratings import RecommendationUpdates
 from weftline.streaming.sets import MembershipFlags, WindowedSimilarityJoin
-from weftline.streaming.text import IndexUpdates, LineSample, RelativeFrequencyUpdates, TrendingWords
+from weftline.streaming.text import IndexUpdates, LineSample, RelativeFrequencyUpdates, TrendingWords, VocabularyGrowth
 
 
 def stream_index_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +27,11 @@ def stream_trending_words(spark: SparkSession, folder: str) -> DataFrame:
     return backfill(TrendingWords(spark, _new_store(spark)), read_table(spark, folder, "text_lines"))
 
 
+def stream_vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many distinct terms each day's documents hold, and all documents up to that day."""
+    return backfill(VocabularyGrowth(spark, _new_store(spark)), read_table(spark, folder, "corpus_docs", spread=True))
+
+
 def stream_line_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A uniform sample of 200 lines of the stream."""
     return backfill(LineSample(spark, _new_store(spark), size=200), read_table(spark, folder, "text_lines"))
@@ -62,7 +67,7 @@ def stream_membership_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_recommendation_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every user's ten recommendations, refreshed whenever the user rates."""
+    """Every user's ten recommendations, from a model that each batch of ratings brings up to date."""
     return backfill(RecommendationUpdates(spark, _new_store(spark), k=10), read_table(spark, folder, "user_ratings"))
 
 

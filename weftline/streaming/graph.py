@@ -12,34 +12,36 @@ from weftline.operators.graph.cycles import check_length, from_smallest
 from weftline.operators.graph.incremental import cycles_with_new_edges
 from weftline.plans.joins import lookup
 from weftline.plans.ranking import total_before
-from weftline.plans.snapshots import Snapshot, snapshot
+from weftline.plans.snapshots import Snapshot
 from weftline.sources.store import Transaction, Version
 from weftline.streaming.job import StreamJob
 
 _DAY = micros(timedelta(days=1))
+_HAS_ENDS = "src IS NOT NULL AND dst IS NOT NULL"
 
 
 class EdgeSightings(StreamJob):
-    """A table of distinct edges with their number of different events and their first and last creation."""
+    """A table of distinct edges with their number of different events and their first and last creation.
+
+    The events seen so far are keyed state, so a batch touches only its own. A repeat may come at any
+    time, which is why they never expire.
+    """
 
     schemas = {
         "edges": "src bigint, dst bigint, n_events bigint, first_created timestamp, last_created timestamp",
-        "events": "src bigint, dst bigint, edge_id bigint",
         "quarantine": "edge_id bigint, src bigint, dst bigint, created_at timestamp, arrived_at timestamp",
     }
 
-    def merge(self, batch: Snapshot, transaction: Transaction) -> None:
-        has_ends = F.col("src").isNotNull() & F.col("dst").isNotNull()
-        event = ["src", "dst", "edge_id"]
-        sighted = batch.frame.where(has_ends).groupBy(event).agg(
-            F.min("created_at").alias("first_created"), F.max("created_at").alias("last_created")
-        )
+    def prepare(self, stream: DataFrame) -> DataFrame:
         # A known event adds nothing to the count, but may still bring a new time.
-        known = transaction.table("events").select(*event, F.lit(0).alias("n_events"))
-        counted = snapshot(lookup(sighted, known, event, "left").fillna({"n_events": 1})).frame
-        self._append(transaction, "events", counted.where("n_events = 1"))
-        self._append(transaction, "edges", self.fold("edges", counted, transaction))
-        self._append(transaction, "quarantine", batch.frame.where(~has_ends))
+        first_seen = stream.where(_HAS_ENDS).select("edge_id", "src", "dst").distinct().withColumn("n_events", F.lit(1))
+        return stream.withColumn("n_events", F.lit(0)).unionByName(first_seen, allowMissingColumns=True)
+
+    def merge(self, batch: Snapshot, transaction: Transaction) -> None:
+        times = dict.fromkeys(["first_created", "last_created"], F.col("created_at"))
+        sightings = batch.frame.where(_HAS_ENDS).withColumns(times)
+        self._append(transaction, "edges", self.fold("edges", sightings, transaction))
+        self._append(transaction, "quarantine", batch.frame.where(f"NOT ({_HAS_ENDS})"))
 
     def fold(self, name: str, rows: DataFrame, version: Version) -> DataFrame:
         if name != "edges":

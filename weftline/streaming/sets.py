@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.functions.numbers import pruning_bound
-from weftline.functions.times import micros
+from weftline.functions.times import micros, period_number
 from weftline.operators.sets.catalog import LEFT, RIGHT, both_sides
 from weftline.operators.sets.incremental import pairs_with_new_records
 from weftline.operators.sets.membership import SetFilter
@@ -47,8 +47,9 @@ class WindowedSimilarityJoin(StreamJob):
             progress[span.side] = span.latest
 
         recent = transaction.table("recent")
+        period = period_number(time, max(self.window, timedelta.resolution)).alias("period")
         matches = (
-            pairs_with_new_records(recent, batch, self.threshold)
+            pairs_with_new_records(recent.select("*", period), batch.select("*", period), self.threshold, "period")
             .where(F.abs(F.unix_micros("r_arrived_at") - F.unix_micros("s_arrived_at")) <= window)
             .select("r_id", "s_id", "sim", F.greatest("r_arrived_at", "s_arrived_at").alias("matched_at"))
             .distinct()

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weftline.functions.arrays import elements
+from weftline.functions.sketches import distinct_estimate
 from weftline.functions.times import micros, utc_day
 from weftline.jobs.maintained import summed
 from weftline.operators.text import cooccurrence, index
-from weftline.plans.snapshots import Snapshot
+from weftline.plans.joins import lookup
+from weftline.plans.snapshots import Snapshot, snapshot
 from weftline.sources.store import Transaction, Version
 from weftline.streaming.job import StreamJob
 
@@ -54,7 +56,8 @@ class RelativeFrequencyUpdates(StreamJob):
         return stream.select("line_id", "line").dropDuplicates(["line_id"])
 
     def merge(self, batch: Snapshot, transaction: Transaction) -> None:
-        self._append(transaction, "pairs", cooccurrence.pair_counts(cooccurrence.line_words(batch.frame)))
+        lines = cooccurrence.line_words(batch.frame)
+        self._append(transaction, "pairs", cooccurrence.pair_counts(lines, with_lines=False))
 
     def fold(self, name: str, rows: DataFrame, version: Version) -> DataFrame:
         return summed(rows, "w1", "w2")
@@ -71,32 +74,60 @@ class TrendingWords(StreamJob):
 
     A row is late by its own two timestamps, not by a watermark, so the outcome does not depend on how
     the stream is cut into batches. Late and undated lines go to table ``set_aside``.
+
+    A row that is sent again keeps its first ``arrived_at``. So an id is forgotten once the stream has
+    moved ``memory`` past its arrival, and a row older than that is taken for a repeat. It is set aside as
+    ``expired`` rather than dropped. First deliveries must not lag the stream by more than ``memory``.
     """
 
     schemas = {
         "daily_counts": "day date, word string, n bigint",
         "set_aside": "line_id bigint, line string, written_at timestamp, arrived_at timestamp, reason string",
+        "seen": "line_id bigint, arrived_at timestamp",
     }
 
-    def __init__(self, spark: SparkSession, root: str, max_delay: timedelta = timedelta(hours=24)):
-        super().__init__(spark, root, max_delay=max_delay.total_seconds())
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        max_delay: timedelta = timedelta(hours=24),
+        memory: timedelta = timedelta(days=31),
+    ):
+        super().__init__(spark, root, max_delay=max_delay.total_seconds(), memory=memory.total_seconds())
         self.max_delay = max_delay
+        self.memory = memory
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")
-        reason = F.when(F.col("written_at").isNull(), "undated").when(delay > micros(self.max_delay), "late")
-        lines = stream.select("line_id", "line", "written_at", "arrived_at", reason.alias("reason"))
-        return lines.dropDuplicates(["line_id"])
+        return stream.select("line_id", "line", "written_at", "arrived_at")
 
     def merge(self, batch: Snapshot, transaction: Transaction) -> None:
-        words = elements(cooccurrence.line_words(batch.frame.where("reason IS NULL")), "words", "word")
+        arrival = F.unix_micros("arrived_at")
+        first, last = batch.frame.agg(F.min(arrival), F.max(arrival)).first()
+        seen = transaction.table("seen").where(arrival.between(first, last)).select("line_id")
+        reason = (
+            F.when(self._is_forgotten(transaction), "expired")
+            .when(F.col("written_at").isNull(), "undated")
+            .when(arrival - F.unix_micros("written_at") > micros(self.max_delay), "late")
+        )
+        lines = snapshot(lookup(batch, seen, "line_id", "anti").distinct().withColumn("reason", reason)).frame
+
+        words = elements(cooccurrence.line_words(lines.where("reason IS NULL")), "words", "word")
         counts = words.groupBy(utc_day("written_at").alias("day"), "word").agg(F.count("*").alias("n"))
         self._append(transaction, "daily_counts", counts)
-        self._append(transaction, "set_aside", batch.frame.where("reason IS NOT NULL"))
+        self._append(transaction, "set_aside", lines.where("reason IS NOT NULL"))
+        transaction.properties["now"] = max(last, transaction.properties.get("now", last))
+        self._append(transaction, "seen", self.fold("seen", lines, transaction))
 
     def fold(self, name: str, rows: DataFrame, version: Version) -> DataFrame:
+        if name == "seen":
+            return rows.where(~self._is_forgotten(version))
         return summed(rows, "day", "word") if name == "daily_counts" else rows
 
+    def _is_forgotten(self, version: Version) -> Column:
+        if "now" not in version.properties:
+            return F.lit(False)
+        return F.unix_micros("arrived_at") < version.properties["now"] - micros(self.memory)
+
     def result(self, min_count: int = 5, min_growth: int = 3) -> DataFrame:
         """``day, word, n_today, n_before`` for words at least ``min_growth`` times as frequent as the day before."""
         day_before = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
@@ -106,6 +137,38 @@ class TrendingWords(StreamJob):
         return counts.where(F.col("n_today") >= F.greatest(F.lit(min_count), F.col("n_before") * min_growth))
 
 
+class VocabularyGrowth(StreamJob):
+    """About how many distinct terms a stream of documents brings each day, and has brought so far.
+
+    A day is one HyperLogLog sketch of ``2 ** precision`` registers, so no term is kept, and late or
+    repeated rows simply merge in. Rows without ``posted_at`` are ignored.
+    """
+
+    schemas = {"days": "day date, n_docs bigint, sketch binary"}
+
+    def __init__(self, spark: SparkSession, root: str, precision: int = 14):
+        super().__init__(spark, root, precision=precision)
+        self.precision = precision
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where("posted_at IS NOT NULL").select(utc_day("posted_at").alias("day"), "text")
+
+    def merge(self, batch: Snapshot, transaction: Transaction) -> None:
+        terms = index.tokenize(batch.frame).select("day", F.posexplode_outer("terms").alias("place", "term"))
+        n_docs = F.count_if(F.zeroifnull("place") == 0).alias("n_docs")
+        days = terms.groupBy("day").agg(n_docs, F.hll_sketch_agg("term", self.precision).alias("sketch"))
+        self._append(transaction, "days", days)
+
+    def fold(self, name: str, rows: DataFrame, version: Version) -> DataFrame:
+        return rows.groupBy("day").agg(F.sum("n_docs").alias("n_docs"), F.hll_union_agg("sketch").alias("sketch"))
+
+    def result(self) -> DataFrame:
+        """``day, n_docs, day_terms, terms_so_far``."""
+        days = self.read("days").withColumn("so_far", F.hll_union_agg("sketch").over(Window.orderBy("day")))
+        estimates = days.select("day", "n_docs", distinct_estimate("sketch"), distinct_estimate("so_far"))
+        return estimates.toDF("day", "n_docs", "day_terms", "terms_so_far")
+
+
 class LineSample(StreamJob):
     """A uniform sample of ``size`` distinct lines from a stream of unknown length.
 
