@@ -18,7 +18,7 @@ from weftline.sources import tables
 from weftline.streaming.graph import CycleAlerts, EdgeSightings, RecentCounts
 from weftline.streaming.ratings import RecommendationUpdates
 from weftline.streaming.sets import MembershipFlags, WindowedSimilarityJoin
-from weftline.streaming.text import IndexUpdates, LineSample, RelativeFrequencyUpdates, TrendingWords
+from weftline.streaming.text import IndexUpdates, LineSample, RelativeFrequencyUpdates, TrendingWords, VocabularyGrowth
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -27,6 +27,7 @@ STREAM_JOBS = {
     "index": (IndexUpdates, ["corpus_docs"]),
     "relative-frequency": (RelativeFrequencyUpdates, ["text_lines"]),
     "trending-words": (TrendingWords, ["text_lines"]),
+    "vocabulary-growth": (VocabularyGrowth, ["corpus_docs"]),
     "line-sample": (LineSample, ["text_lines"]),
     "edge-table": (EdgeSightings, ["graph_edges"]),
     "cycle-alerts": (CycleAlerts, ["graph_edges"]),
@@ -66,6 +67,11 @@ def _count_cycles(spark: SparkSession, options: Namespace) -> None:
     print(counted.first().n_cycles)
 
 
+def _break_cycles(spark: SparkSession, options: Namespace) -> None:
+    """Remove few edges from the graph in edge files, so that no cycle remains."""
+    file_jobs.break_cycles_in_files(spark, options.input, options.output, options.strict)
+
+
 def _similarity_join(spark: SparkSession, options: Namespace) -> None:
     """Write the pairs of two collections whose Jaccard similarity reaches a threshold."""
     file_jobs.join_set_files(spark, options.r, options.s, options.output, options.threshold, options.strict)
@@ -176,6 +182,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--quarantine", help="new folder for invalid lines; without one, they fail the job")
     command.add_argument("--strict", action="store_true", help="fail on invalid lines even with a quarantine")
 
+    command = add("break-cycles", _break_cycles, "input", "output")
+    command.add_argument("--strict", action="store_true", help="fail on invalid lines")
+
     command = add("similarity-join", _similarity_join, "r", "s", "output")
     command.add_argument("threshold", type=float, help="above 0 and at most 1")
     command.add_argument("--strict", action="store_true", help="fail on invalid lines")

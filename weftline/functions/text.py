@@ -9,12 +9,12 @@ TERM_SEPARATORS = r" \r\n"
 WORD_SEPARATORS = r""" \t\n\x0B\f\r*$&#/"',.:;?!\[\](){}<>~\-_"""
 
 
-def terms(text: Column | str, keep_empty: bool = False) -> Column:
-    """Lower-cased pieces of ``text`` between spaces and line breaks. Tabs and punctuation stay inside.
+def terms(text: Column | str, keep_empty: bool = False, separators: str = TERM_SEPARATORS) -> Column:
+    """Lower-cased pieces of ``text`` between separators: spaces and line breaks, but not tabs or punctuation.
 
     With ``keep_empty``, two separators in a row enclose an empty term, except at the end of the text.
     """
-    pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), f"[{TERM_SEPARATORS}]")
+    pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), f"[{separators}]")
     if not keep_empty:
         return F.array_remove(pieces, "")
     last_filled = F.array_max(F.transform(pieces, lambda piece, index: F.when(piece != "", index + 1).otherwise(0)))

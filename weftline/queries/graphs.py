@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from weftline.functions.arrays import joined
 from weftline.operators.graph import centrality, components, cycles, estimates, strong, structure, temporal, traversal
+from weftline.operators.graph.communities import communities
+from weftline.operators.graph.cores import core_numbers
 from weftline.operators.sets.grouped import similar_groups
 from weftline.queries.inputs import edges
 from weftline.sources.tables import read_table
@@ -91,6 +93,16 @@ def weak_components(spark: SparkSession, folder: str) -> DataFrame:
     return components.weak_components(edges(spark, folder))
 
 
+def graph_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vertices that link far more to one another than to the rest."""
+    return communities(edges(spark, folder))
+
+
+def vertex_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vertex, the largest k for which it lies in a group whose members all have k neighbours in it."""
+    return core_numbers(edges(spark, folder))
+
+
 def watched_distances(spark: SparkSession, folder: str) -> DataFrame:
     """For every vertex, the nearest watched vertex that it reaches, and in how many steps."""
     return traversal.nearest_targets(edges(spark, folder), read_table(spark, folder, "watched_vertices"))
