@@ -70,9 +70,9 @@ def phrase_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
     phrases = snapshot(searches.select("search_id", text.terms("text").alias("phrase")))
     sought = snapshot(elements(phrases.frame.withColumn("length", F.size("phrase")), "phrase", "term").drop("phrase"))
     frequencies = _only(index.document_terms(docs), sought).groupBy("term").agg(F.count("*").alias("n"))
-    stretches = _rarest(sought, frequencies).select("term", "length", F.col("index").alias("before")).distinct()
-    stretches = snapshot(stretches, before=F.max("before"), after=F.max(F.col("length") - F.col("before")))
-    before, after = (stretches.metrics[side] or 0 for side in ("before", "after"))
+    anchored = lookup(_rarest(sought, frequencies).withColumnRenamed("index", "before"), phrases, "search_id")
+    anchored = snapshot(anchored, before=F.max("before"), after=F.max(F.col("length") - F.col("before")))
+    before, after = (anchored.metrics[side] or 0 for side in ("before", "after"))
 
     # An occurrence takes along only as much of its record as the longest stretch can need.
     skipped = F.greatest(F.col("index") - before, F.lit(0))
@@ -80,13 +80,13 @@ def phrase_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
     occurrences = elements(docs, "terms", "term").select("doc_id", "term", "index", context)
     pos = F.col("index") - F.col("before") + 1
     excerpts = (
-        adaptive_lookup(occurrences, stretches, "term")
+        adaptive_lookup(occurrences, anchored.distinct("term", "before", "length"), "term")
         .where(pos > 0)
-        .groupBy("doc_id", F.slice("context", pos - skipped, F.col("length")).alias("phrase"))
+        .groupBy("doc_id", "before", "length", F.slice("context", pos - skipped, F.col("length")).alias("phrase"))
         .agg(F.count("*").alias("n"), F.min(pos).alias("pos"))
     )
     return (
-        pair_join(excerpts, phrases, "phrase")
+        pair_join(excerpts, anchored, ["phrase", "before", "length"])
         .groupBy("search_id", "doc_id")
         .agg(F.sum("n").alias("n_matches"), F.min("pos").alias("first_pos"))
     )
@@ -140,7 +140,8 @@ def _only(rows: DataFrame | Snapshot, sought: Snapshot) -> DataFrame:
 
 def _rarest(sought: Snapshot, frequencies: DataFrame | Snapshot) -> DataFrame:
     """Of each search's rows, that of the term with the lowest ``n``, or of one that occurs nowhere."""
-    return top_k(lookup(sought, frequencies, "term", "left"), ["search_id"], [F.asc_nulls_first("n"), "term"], 1)
+    counted = lookup(sought, frequencies, "term", "left")
+    return top_k(counted, ["search_id"], [F.asc_nulls_first("n"), "term"], 1).drop("n", "rank")
 
 
 def _contenders(postings: Snapshot, sought: Snapshot, k: int) -> DataFrame:
