@@ -56,6 +56,17 @@ def weak_components(edges):
     return strong_components([*edges, *((dst, src) for src, dst in edges)])
 
 
+def core_numbers(edges):
+    """``(vertex, core number)``, by always removing a vertex with the fewest neighbours."""
+    graph, cores, level = successors([*edges, *((dst, src) for src, dst in edges)]), {}, 0
+    while graph:
+        vertex = min(graph, key=lambda candidate: len(graph[candidate]))
+        cores[vertex] = level = max(level, len(graph[vertex]))
+        for other in graph.pop(vertex):
+            graph[other].remove(vertex)
+    return sorted(cores.items())
+
+
 def shortest_cycles(graph, start):
     """The length and number of the shortest closed walks from ``start``, which are always cycles."""
     walks = Counter({start: 1})
@@ -119,3 +130,17 @@ def greedy_matching(scores):
         if all(r_id != left and s_id != right for left, right in matches):
             matches[r_id, s_id] = scores[r_id, s_id]
     return matches
+
+
+def recommendations(ratings, groups, k, prior_users=20):
+    """``(user, rank, item, score)`` from scoring every item for every user, whose ``groups`` are given."""
+    liked = [(user, item) for user, item, stars in ratings if stars >= 4]
+    in_group, overall = Counter((groups[user], item) for user, item in liked), Counter(item for _, item in liked)
+    n_ratings, sizes = Counter(item for _, item, _ in ratings), Counter(groups.values())
+    lists = []
+    for user, group in sorted(groups.items()):
+        unrated = n_ratings.keys() - {item for rater, item, _ in ratings if rater == user}
+        likes = {item: in_group[group, item] + prior_users * overall[item] / len(groups) for item in unrated}
+        best = sorted(unrated, key=lambda item: (-likes[item], -overall[item], -n_ratings[item], item))[:k]
+        lists += [(user, rank, item, likes[item] / (sizes[group] + prior_users)) for rank, item in enumerate(best, 1)]
+    return lists

@@ -39,6 +39,13 @@ def old_and_held_out_edges(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     return old, edges[~edges.is_old & edges.src.isin(known) & edges.dst.isin(known)]
 
 
+def modularity(folder: str, vertices: pd.DataFrame) -> float:
+    """The share of links inside communities, less the share that chance would put there."""
+    links = table(folder, "SELECT DISTINCT least(src, dst) a, greatest(src, dst) b FROM graph_edges WHERE src != dst")
+    ends = links.apply(lambda end: end.map(vertices.set_index("vertex_id").community_id))
+    return (ends.a == ends.b).mean() - (ends.stack().value_counts(normalize=True) ** 2).sum()
+
+
 def purity(folder: str, documents: pd.DataFrame, group: str) -> float:
     """The share of labelled documents whose label is the commonest in their group."""
     labels = table(folder, "SELECT doc_id, min(topic) AS label FROM corpus_docs WHERE topic IS NOT NULL GROUP BY ALL")

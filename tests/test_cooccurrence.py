@@ -89,3 +89,21 @@ def test_distinct_followers_are_close_and_repeatable(spark):
     estimated = rows(estimates.distinct_followers(words))
     assert estimated == [(word, totals[word], pytest.approx(followers[word], rel=0.06)) for word in sorted(followers)]
     assert rows(estimates.distinct_followers(words.repartition(3))) == estimated
+
+
+def test_top_followers_and_what_they_cover(spark):
+    followers = cooccurrence.top_followers(lines_of(spark, ["a b a c", "b c"]), k=2)
+    of_b = [("b", 1, "c", 2 / 3, 2 / 3), ("b", 2, "a", 1 / 3, 1.0)]
+    assert rows(followers) == [("a", 1, "c", 0.5, 0.5), ("a", 2, "a", 0.25, 0.75), *of_b]
+
+
+def test_associated_words_are_frequent_and_well_above_chance(spark):
+    """Of 16 pairs, "a b" has 8 times its share, "c d" 16/13 times, and "e f" is too rare."""
+    lines = lines_of(spark, ["a b"] * 2 + ["c d"] * 13 + ["e f"])
+    assert rows(cooccurrence.word_association(lines, min_count=2)) == [("a", "b", 2, pytest.approx(3.0))]
+
+
+def test_words_are_similar_by_their_typical_next_words(spark):
+    texts = ["red car", "red hat", "blue car", "blue hat", "blue sky", "big car", "old sky", "old man"] * 2
+    lines = lines_of(spark, [*texts, "red sky", *["x y"] * 200])
+    assert rows(ngrams.similar_words(lines)) == [("blue", "red", 2, 0.666667)]

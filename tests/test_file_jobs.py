@@ -126,6 +126,32 @@ def test_a_file_is_loaded_once_from_wherever_it_is_offered(spark, tmp_path):
         table.load(write_files(tmp_path / "other", {"a.txt": "0 8 9\n"}))
 
 
+def test_a_different_file_of_the_same_name_and_size_is_refused(spark, tmp_path):
+    table = loading.EdgeTable(spark, str(tmp_path / "store"))
+    first, second = (write_files(tmp_path / line[2], {"edges.txt": line}) for line in ("0 1 2\n", "0 3 4\n"))
+    with pytest.raises(loading.ChangedFileError):
+        table.load([first, second])
+    assert table.load(first) == 1
+    with pytest.raises(loading.ChangedFileError, match="edges.txt"):
+        table.load(second)
+    assert rows(table.read("edges")) == [(1, 2, 1)]
+
+
+def test_the_index_job_splits_at_spaces_only(spark, tmp_path):
+    file_jobs.build_index(spark, write_files(tmp_path / "in", {"a.txt": "1 x\ry\r\n"}), str(tmp_path / "out"), 1)
+    assert output_files(tmp_path / "out") == [["x\ry\t1,0.0"]]
+
+
+def test_the_cycle_breaking_job(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.txt": "0 1 2\r\n0 2 1\n0 2 3\n0 3 3\nbad\n"})
+    output = str(tmp_path / "out")
+    assert cli.main(["break-cycles", source, output, "--strict"]) == 1
+    assert [cli.main(["break-cycles", source, output]) for _ in range(2)] == [0, 1]
+    kept, removed = (rows(spark.read.parquet(f"{output}/{name}")) for name in ("kept", "removed"))
+    assert sorted(kept + removed) == [(1, 2, True), (2, 1, True), (2, 3, False)]
+    assert [on_cycle for *_, on_cycle in removed] == [True]
+
+
 def test_awkward_file_names(spark, tmp_path):
     name = "50% a+b [1].txt"
     table = loading.DocumentTable(spark, str(tmp_path / "store"))

@@ -3,16 +3,30 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import pairwise, permutations, product
+from itertools import combinations, pairwise, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests import brute_force
-from tests.helpers import EDGES, at, frame, random_graph, rows
-from weftline.operators.graph import centrality, components, cycles, estimates, strong, structure, temporal, traversal
-from weftline.operators.graph.incremental import cycles_with_new_edges
+from tests import brute_force, quality
+from tests.helpers import EDGES, at, frame, random_graph, record_sizes, rows, settings
+from weftline.operators.graph import (
+    centrality,
+    components,
+    cycles,
+    estimates,
+    incremental,
+    strong,
+    structure,
+    temporal,
+    traversal,
+)
+from weftline.operators.graph.acyclic import break_cycles
+from weftline.operators.graph.communities import communities
+from weftline.operators.graph.cores import core_numbers
+from weftline.plans.sizing import TASK_ROWS_SETTING
 from weftline.plans.snapshots import snapshot
+from weftline.queries import graphs
 
 DENSE = random_graph(1, n_vertices=14, n_edges=55)
 SPARSE = random_graph(2, n_vertices=120, n_edges=130)
@@ -32,6 +46,12 @@ def test_vertices_and_degrees(spark):
     assert rows(structure.vertex_degrees(edges)) == [(1, 1, 1, 1), (2, 2, 1, 1), (3, 0, 1, 0), (4, 0, 0, 0)]
 
 
+def test_clustering_coefficients(spark):
+    edges = frame(spark, [(1, 2), (2, 1), (2, 3), (1, 3), (3, 4), (5, 5)], EDGES)
+    expected = [(1, 2, 1, 1.0), (2, 2, 1, 1.0), (3, 3, 1, 1 / 3), (4, 1, 0, 0.0), (5, 0, 0, 0.0)]
+    assert rows(structure.clustering_coefficients(edges)) == expected
+
+
 @pytest.mark.parametrize("k", [1, 4])
 def test_simple_paths(spark, any_size, k):
     expected = sorted((path[0], path[-1], path) for path in brute_force.paths(DENSE, k))
@@ -65,23 +85,48 @@ def test_no_path_leads_through_a_hub(spark):
     assert rows(census) == [(2, 0, 0, 0), (3, n, n, 2 * n + 1), (4, 0, 0, 0), (5, 0, 0, 0), (6, 0, 0, 0)]
 
 
+def test_cycles_by_vertex_set_by_vertex_and_by_edge(spark):
+    edges, found = frame(spark, DENSE, EDGES), brute_force.cycles(DENSE, 3, 4)
+    by_set = Counter(tuple(sorted(cycle)) for cycle in found if len(cycle) == 4)
+    assert rows(cycles.cycle_vertex_sets(edges, 4)) == sorted(by_set.items())
+
+    at_vertex, on_edge = defaultdict(list), defaultdict(list)
+    for cycle in found:
+        for edge in pairwise((*cycle, cycle[0])):
+            at_vertex[edge[0]].append(cycle)
+            on_edge[edge].append(len(cycle))
+    assert rows(cycles.vertex_cycle_counts(edges, (3, 4))) == sorted(
+        (vertex, *(sum(len(cycle) == k for cycle in own) for k in (3, 4)), len(set().union(*own)) - 1)
+        for vertex, own in at_vertex.items()
+    )
+    assert rows(cycles.edge_cycle_counts(edges, (3, 4))) == sorted((*e, len(n), min(n)) for e, n in on_edge.items())
+
+
 def test_rings_join_cycles_that_share_a_vertex(spark):
     edges = ring(1, 3) + ring(3, 4) + ring(10, 3) + ring(20, 5) + ring(30, 2) + [(6, 10), (10, 6)]
     expected = [(vertex, 1, 6, 2) for vertex in range(1, 7)] + [(vertex, 10, 3, 1) for vertex in range(10, 13)]
     assert rows(cycles.cycle_rings(frame(spark, edges, EDGES))) == expected
 
 
-@pytest.mark.parametrize("n_new", [2, 40])
+@pytest.mark.parametrize("n_new", [2, 40, 120])
 def test_cycles_that_new_edges_close(spark, n_new):
     graph = brute_force.successors(random_graph(3, n_vertices=40, n_edges=220))
     edges = random.Random(0).sample([(src, dst) for src in graph for dst in graph[src]], 190)
     stored, new = edges[n_new:], edges[:n_new]
     expected = sorted(set(brute_force.cycles(edges, 4)) - set(brute_force.cycles(stored, 4)))
-    found = cycles_with_new_edges(snapshot(frame(spark, stored, EDGES)), snapshot(frame(spark, new, EDGES)), 4)
+    found = incremental.cycles_with_new_edges(*(snapshot(frame(spark, part, EDGES)) for part in (stored, new)), 4)
     assert expected
     assert rows(found.select(cycles.from_smallest("cycle"))) == [(cycle,) for cycle in expected]
 
 
+def test_a_new_edge_beside_a_hub_costs_only_its_own_paths(spark, monkeypatch):
+    paths = record_sizes(monkeypatch, incremental, "pair_join")
+    spokes = snapshot(spark.range(1, 20_000).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)"))
+    found = incremental.cycles_with_new_edges(spokes, snapshot(frame(spark, [(1, 2), (2, 3)], EDGES)), 4)
+    assert rows(found.select(cycles.from_smallest("cycle"))) == [((0, 1, 2, 3),)]
+    assert sum(paths) < 20
+
+
 def test_time_ordered_cycles(spark, any_size):
     draw = random.Random(4)
     events = [(draw.randrange(7), draw.randrange(7), draw.randrange(40)) for _ in range(170)]
@@ -106,6 +151,41 @@ def test_weak_components(spark, any_size):
     assert rows(components.weak_components(frame(spark, edges, EDGES))) == brute_force.weak_components(edges)
 
 
+def test_a_chain_of_consecutive_ids_shrinks_in_every_round(spark, monkeypatch):
+    sizes = record_sizes(monkeypatch, components, "simple_edges")
+    with settings(spark, {TASK_ROWS_SETTING: "200"}):
+        found = components.weak_components(spark.range(30_000).selectExpr("id AS src", "id + 1 AS dst"))
+    assert all(later < 0.8 * earlier for earlier, later in pairwise([30_000, *sizes]))
+    assert rows(found.select("component_id", "component_size").distinct()) == [(0, 30_001)]
+
+
+def test_cliques_on_a_ring_are_communities(spark):
+    cliques = [edge for first in range(0, 48, 8) for edge in combinations(range(first, first + 8), 2)]
+    edges = cliques + [(first, (first + 9) % 48) for first in range(0, 48, 8)] + [(90, 90), (None, 91)]
+    assert rows(communities(frame(spark, edges, EDGES))) == [*((v, v - v % 8, 8) for v in range(48)), (90, 90, 1)]
+
+
+def test_communities_of_a_graph_with_a_hub(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    assert quality.modularity(folder, graphs.graph_communities(spark, folder).toPandas()) >= 0.4
+
+
+def test_core_numbers_at_any_depth(spark):
+    edges = DENSE + SPARSE + list(pairwise([0, *range(1000, 3000)])) + ring(5000, 50)
+    assert rows(core_numbers(frame(spark, edges, EDGES))) == brute_force.core_numbers(edges)
+
+
+def test_breaking_cycles_leaves_none_and_spares_other_edges(spark):
+    edges = DENSE + ring(1000, 30) + [(1000, 2000), (2000, 2001)]
+    graph = brute_force.successors(edges)
+    judged = rows(break_cycles(frame(spark, edges, EDGES)))
+    on_cycle = sorted((src, dst, src in brute_force.distances(graph, dst)) for src in graph for dst in graph[src])
+    assert [row[:3] for row in judged] == on_cycle
+    assert all(size == 1 for *_, size in brute_force.strong_components([row[:2] for row in judged if not row[3]]))
+    assert all(row[2] for row in judged if row[3])
+    assert sum(row[3] for row in judged) <= 0.4 * sum(row[2] for row in judged)
+
+
 def test_strong_components(spark, any_size):
     edges = SPARSE + ring(1000, 60) + ring(2000, 3) + ring(2003, 3) + [(1000, 2000), (2000, 2003)]
     assert rows(strong.strong_components(frame(spark, edges, EDGES))) == brute_force.strong_components(edges)
@@ -174,3 +254,18 @@ def test_approx_cycle_count_from_a_sample(spark):
 def test_approx_cycle_count_widens_to_all_anchors_if_cycles_are_rare(spark):
     edges = ring(0, 5) + [edge for first in range(10, 20, 2) for edge in ring(first, 2)]
     assert rows(estimates.approx_cycle_count(frame(spark, edges, EDGES), [5, 6], first_sample=2)) == [(5, 1), (6, 0)]
+
+
+def test_a_million_cycles_through_hubs_are_estimated_from_a_few(spark, monkeypatch):
+    listed = record_sizes(monkeypatch, cycles.CycleSearch, "closed")
+    layers = [[-1], range(1000), [-2], range(1000, 2000), [-3], [-1]]
+    edges = [edge for pair in pairwise(layers) for edge in product(*pair)]
+    estimated = dict(rows(estimates.approx_cycle_count(frame(spark, edges, EDGES), [5])))
+    assert estimated == pytest.approx({5: 1_000_000}, rel=0.1)
+    assert sum(listed) < 10_000
+
+
+def test_vertex_sets_with_many_cycles_are_estimated_as_one(spark):
+    """Each set of seven of these vertices carries 720 cycles."""
+    estimated = dict(rows(estimates.approx_cycle_count(frame(spark, permutations(range(14), 2), EDGES), [5, 7])))
+    assert estimated == pytest.approx({5: 2002, 7: 3432}, rel=0.1)

@@ -39,6 +39,22 @@ def test_a_term_in_every_record_stays_with_weight_zero(spark):
     assert rows(postings.where("term = 'a'").select("doc_id", "weight")) == [(1, 0.0), (2, 0.0)]
 
 
+def test_positions_count_from_one_in_each_record(docs):
+    first = [(1, 1, "red"), (1, 1, "red"), (1, 2, "fox"), (1, 2, "hen"), (1, 3, "red")]
+    second = [(2, 1, "fox"), (2, 2, "hen"), (2, 3, "hen"), (2, 4, "hen")]
+    assert rows(index.document_terms(docs)) == [*first, *second, (10, 1, "owl")]
+
+
+def test_term_dictionary(docs):
+    expected = [("fox", 2, 2), ("hen", 2, 4), ("owl", 1, 1), ("red", 2, 3)]
+    assert rows(index.term_dictionary(docs)) == [(*row, pytest.approx(log10(6 / row[1]))) for row in expected]
+
+
+def test_keywords_of_equal_weight_go_by_term(docs):
+    keywords = index.document_keywords(index.tf_idf(docs), k=2).drop("weight")
+    assert rows(keywords) == [(1, 1, "red"), (1, 2, "fox"), (2, 1, "hen"), (2, 2, "fox"), (10, 1, "owl")]
+
+
 def test_corpus_statistics(docs):
     assert rows(index.corpus_size(docs)) == [(6,)]
     assert rows(index.corpus_statistics(docs)) == [(6, 5, 2, 10, 4, 6, 4)]

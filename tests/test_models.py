@@ -1,10 +1,16 @@
 """The learned models: exact properties on small inputs, and accuracy on held-out rows."""
 
+import random
+from collections import defaultdict
+from itertools import permutations
+from statistics import mean
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests import quality
-from tests.helpers import EDGES, TEXTS, at, frame, rows
+from tests import brute_force, quality
+from tests.helpers import EDGES, TEXTS, at, frame, random_graph, record_sizes, rows
 from weftline.models import links, recommender, semantics
 from weftline.models.decomposition import truncated_svd
 from weftline.models.factors import FactorModel
@@ -12,9 +18,12 @@ from weftline.models.topics import TopicClassifier, TopicModel
 from weftline.operators.ratings import neighbours
 from weftline.operators.ratings.history import current_ratings
 from weftline.operators.text import cooccurrence, index
+from weftline.plans.snapshots import snapshot
 from weftline.queries import learning
 from weftline.sources.tables import SCHEMAS
 
+RATINGS = "user_id bigint, item_id bigint, stars int"
+
 
 @pytest.fixture
 def folder(data_dir):
@@ -28,6 +37,12 @@ def assert_ranked_lists(lists, owner):
     assert np.isfinite(lists.score).all()
 
 
+def random_ratings(n_users, n_items, n_ratings):
+    draw = random.Random(3)
+    pairs = {(int(n_users * draw.random() ** 2), int(n_items * draw.random() ** 2)) for _ in range(n_ratings)}
+    return [(user, item, draw.randint(1, 5)) for user, item in sorted(pairs)]
+
+
 def test_the_latest_valid_rating_counts(spark):
     out_of_range, anonymous = (4, 1, 1, 9, at(3)), (5, None, 1, 5, at(3))
     events = [(1, 1, 1, 2, at(1)), (3, 1, 1, 4, at(2)), (2, 1, 1, 3, at(2)), out_of_range, anonymous]
@@ -41,6 +56,36 @@ def test_a_user_who_rates_everything_is_not_paired_out(spark):
     assert rows(neighbours.item_neighbours(everything.union(others))) == [(7, 1, 8, 3, 1.0), (8, 1, 7, 3, 1.0)]
 
 
+def test_ten_heavy_users_are_not_paired_out(spark, monkeypatch):
+    """Each item has two heavy raters and a light one. Pairing the heavy users' items would give 1.6 million rows."""
+    joined = record_sizes(monkeypatch, neighbours, "pair_join")
+    raters = ((item, (item % 10, (item + 1) % 10, 100 + item % 1000)) for item in range(2000))
+    ratings = [(user, item, stars) for item, users in raters for stars, user in enumerate(users, 1)]
+    expected = [(item, 1, (item + 1000) % 2000, 3, 1.0) for item in range(2000)]
+    assert rows(neighbours.item_neighbours(frame(spark, ratings, RATINGS))) == expected
+    assert sum(joined) <= 4000
+
+
+def test_predictions_from_neighbours_equal_brute_force(spark, any_size):
+    ratings, by_item = random_ratings(25, 15, 260), defaultdict(dict)
+    for user, item, stars in ratings:
+        by_item[item][user] = stars
+    centred = {item: {user: own[user] - mean(own.values()) for user in own} for item, own in by_item.items()}
+    similar = defaultdict(list)
+    for (item, own), (other, theirs) in permutations(centred.items(), 2):
+        if len(common := own.keys() & theirs.keys()) >= 3 and (dot := sum(own[u] * theirs[u] for u in common)) > 1e-9:
+            lengths = np.linalg.norm([*own.values()]) * np.linalg.norm([*theirs.values()])
+            similar[item].append((-round(dot / lengths, 6), other))
+
+    expected = []
+    for user, item in ((user, item) for user in range(25) for item in sorted(by_item) if user not in by_item[item]):
+        nearest = [(-cost, centred[other][user]) for cost, other in sorted(similar[item]) if user in centred[other]][:2]
+        shift = sum(sim * value for sim, value in nearest) / (sum(sim for sim, _ in nearest) or 1)
+        expected.append((user, item, len(nearest), pytest.approx(np.clip(mean(by_item[item].values()) + shift, 1, 5))))
+    wanted = frame(spark, expected, "user_id bigint, item_id bigint")
+    assert rows(neighbours.item_based_predictions(frame(spark, ratings, RATINGS), wanted, k=2)) == expected
+
+
 def test_a_matrix_of_low_rank_is_recovered_exactly(spark, any_size):
     generator = np.random.default_rng(0)
     matrix = generator.normal(size=(30, 3)) @ generator.normal(size=(3, 12))
@@ -111,6 +156,21 @@ def test_recommendations_end_when_candidates_run_out(spark):
     assert rows(recommender.top_recommendations(stored).drop("score")) == [(1, 1, 3), (2, 1, 2), (2, 2, 3)]
 
 
+def test_recommendations_are_the_best_of_all_unrated_items(spark, any_size):
+    ratings = random_ratings(60, 400, 1200)
+    stored = snapshot(frame(spark, ratings, RATINGS))
+    groups = stored.grouped("user_id", degree=F.count("*"), label=F.col("user_id") % 7)
+    lists = recommender.recommend(stored.frame, groups, snapshot(recommender.group_tallies(stored, groups)), k=5)
+    expected = brute_force.recommendations(ratings, {user: user % 7 for user, _, _ in ratings}, k=5)
+    assert rows(lists) == [pytest.approx(row) for row in expected]
+
+
+def test_the_best_links_do_not_depend_on_how_many_are_asked_for(spark):
+    arrivals = [(*edge, at(number % 100)) for number, edge in enumerate(random_graph(9, n_vertices=200, n_edges=900))]
+    edges = frame(spark, arrivals, f"{EDGES}, arrived_at timestamp")
+    assert rows(links.predict_links(edges, k=5)) == rows(links.predict_links(edges, k=200).where("rank <= 5"))
+
+
 def test_predicted_links_are_all_that_is_possible_in_a_tiny_graph(spark):
     arrivals = [(1, 2, at(0)), (1, 3, at(0)), (2, 3, at(0)), (4, 4, at(0))]
     edges = frame(spark, arrivals, f"{EDGES}, arrived_at timestamp")

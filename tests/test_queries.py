@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from tests.comparison import assert_same_rows, connect
+from tests.helpers import plan_of
 from weftline.queries.registry import QUERIES
 
 STATEMENTS = {
@@ -16,13 +17,12 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalP
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, data_dir, capsys, name):
+def test_query_equals_its_statement(spark, data_dir, stored_plans, name):
     folder = f"{data_dir}/sf0.001"
     result = QUERIES[name](spark, folder)
     assert_same_rows(result.toArrow(), connect(folder), STATEMENTS[name])
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+    plans = "".join([*stored_plans, plan_of(result)])
+    assert [operator for operator in UNWANTED_OPERATORS if operator in plans] == []
 
 
 def test_scans_read_only_the_columns_that_are_needed(spark, data_dir, capsys):

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import as_rows, best_scores, token_set
-from tests.helpers import SETS, frame, random_collections, rows, settings
-from weftline.operators.sets import grouped, incremental, linkage, minhash, patterns, similarity, tokens
+from tests.helpers import SETS, frame, random_collections, record_sizes, rows, settings
+from weftline.operators.sets import candidates, grouped, incremental, linkage, minhash, patterns, similarity, tokens
 from weftline.operators.sets.catalog import both_sides
 from weftline.operators.sets.membership import SetFilter
 from weftline.plans.sizing import TASK_ROWS_SETTING
@@ -117,7 +117,7 @@ def test_pairs_with_new_records(spark, n_new):
 
 
 @pytest.mark.parametrize("crowded", [False, True], ids=["few records per id", "one id has a third of the records"])
-def test_minhash_join_misses_little_and_scores_exactly(spark, crowded):
+def test_minhash_join_misses_little_and_scores_exactly(spark, any_size, crowded):
     r, s = random_collections(2, 150)
     if crowded:
         r, s = ([(0 if i % 3 == 0 else i, members) for i, members in side] for side in (r, s))
@@ -128,6 +128,32 @@ def test_minhash_join_misses_little_and_scores_exactly(spark, crowded):
     assert len(found) >= 0.9 * len(expected)
 
 
+def test_minhash_join_ignores_repeated_rows_and_copes_with_copies(spark):
+    def found(*sides, recall):
+        return rows(minhash.approx_similarity_join(*(frame(spark, side, SETS) for side in sides), 0.5, recall))
+
+    r, s = random_collections(3, 150)
+    assert found(r * 40, s * 40, recall=0.3) == found(r, s, recall=0.3) != as_rows(best_scores(r, s, 0.5))
+    r, s = (side + [(1000 + number, r[0][1]) for number in range(85)] for side in (r, s))
+    assert len(found(r, s, recall=0.95)) >= 0.9 * len(best_scores(r, s, 0.5))
+
+
+def test_token_frequencies_and_the_cost_of_a_prefix_join(spark):
+    r, s = frame(spark, [(1, [1, 2, 3, 3]), (2, [2, 3]), (3, None)], SETS), frame(spark, [(1, [3, 4]), (1, [3])], SETS)
+    assert rows(tokens.token_frequency(r, s)) == [(1, 1, 0, 1), (2, 2, 0, 2), (3, 2, 2, 4), (4, 0, 1, 1)]
+    # At 50% the prefixes are [1, 2] and [2, 3] against [4, 3] and [3]; at 100% only their first tokens.
+    assert rows(tokens.prefix_filter_cost(r, s, [50, 100])) == [(50, 7, 2, 2), (100, 4, 0, 0)]
+
+
+def test_records_of_distant_periods_never_meet(spark, monkeypatch):
+    """All 300 by 300 records are equal."""
+    meetings = record_sizes(monkeypatch, candidates, "pair_join")
+    records = snapshot(spark.range(300).selectExpr("stack(2, 'R', 'S') side", "id", "array(7L) tokens", "id AS day"))
+    found = incremental.pairs_with_new_records(records.where("false", n_rows=0), records, 0.5, period="day")
+    assert found.count() == 898
+    assert sum(meetings) <= 2 * 898
+
+
 def test_similarity_clusters(sides, any_size):
     links = [(("R", r_id), ("S", s_id)) for r_id, s_id in best_scores(R, S, 0.7)]
     expected = [(*member, smallest[1], size) for member, smallest, size in brute_force.weak_components(links)]

@@ -2,22 +2,22 @@
 
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.helpers import SETS, at, frame, rows
 from weftline import cli
-from weftline.models import recommender
 from weftline.operators.ratings.history import current_ratings
 from weftline.sources.tables import SCHEMAS
 from weftline.streaming.backfill import backfill
 from weftline.streaming.graph import CycleAlerts, EdgeSightings, RecentCounts
 from weftline.streaming.ratings import RecommendationUpdates
 from weftline.streaming.sets import MembershipFlags, WindowedSimilarityJoin
-from weftline.streaming.text import IndexUpdates, LineSample, RelativeFrequencyUpdates, TrendingWords
+from weftline.streaming.text import IndexUpdates, LineSample, RelativeFrequencyUpdates, TrendingWords, VocabularyGrowth
 
 LINES = SCHEMAS["text_lines"]
 EVENTS = SCHEMAS["graph_edges"]
@@ -69,6 +69,31 @@ def test_trending_words_set_late_rows_aside(spark, tmp_path):
     assert rows(job.read("set_aside").select("line_id", "reason")) == [(3, "late"), (4, "undated")]
 
 
+def test_trending_words_forget_old_ids_and_still_count_each_line_once(spark, tmp_path):
+    lines = [(day, None, "a", at(24 * day), at(24 * day)) for day in range(12)]
+    job = TrendingWords(spark, str(tmp_path), memory=timedelta(days=2))
+    for batch_id, batch in enumerate([lines[:6], [lines[0], *lines[4:]]]):
+        feed(job, batch_id, frame(spark, batch, LINES))
+    assert rows(job.read("daily_counts").select("n")) == [(1,)] * 12
+    assert rows(job.read("set_aside").select("line_id", "reason")) == [(0, "expired")]
+    job.compact()
+    assert job.store.latest().table("seen").n_rows == 3
+
+
+def test_vocabulary_growth_takes_late_and_repeated_rows(spark, tmp_path):
+    def document(terms, hours):
+        return 0, terms and " ".join(map(str, terms)), None, None, hours and at(hours)
+
+    job = VocabularyGrowth(spark, str(tmp_path))
+    first, second = document(range(30_000), 25), document(range(20_000, 60_000), 49)
+    for batch_id, batch in enumerate([[second, document("xy", None)], [first, second, document(None, 1)]]):
+        feed(job, batch_id, frame(spark, batch, SCHEMAS["corpus_docs"]))
+    days = rows(job.result())
+    assert [row[:2] for row in days] == [(date(2025, 3, 1), 1), (date(2025, 3, 2), 1), (date(2025, 3, 3), 2)]
+    assert [n for row in days for n in row[2:]] == pytest.approx([0, 0, 30_000, 30_000, 40_000, 60_000], rel=0.03)
+    assert all(len(row.sketch) < 17_000 for row in job.read("days").collect())
+
+
 def test_the_sample_is_even_and_independent_of_batching(spark, tmp_path):
     lines = spark.range(4000).selectExpr("id AS line_id", "if(id % 9 = 0, NULL, string(id)) AS line")
     at_once, in_parts = LineSample(spark, str(tmp_path / "a")), LineSample(spark, str(tmp_path / "b"))
@@ -84,9 +109,10 @@ def test_the_sample_is_even_and_independent_of_batching(spark, tmp_path):
 
 def test_an_event_counts_once_across_batches(spark, tmp_path):
     job = EdgeSightings(spark, str(tmp_path))
-    feed(job, 0, frame(spark, [(7, 1, 2, at(5), at(5)), (7, 3, 3, None, at(5)), (8, None, 2, at(5), at(5))], EVENTS))
-    feed(job, 1, frame(spark, [(7, 1, 2, at(2), at(9)), (9, 1, 2, None, at(9))], EVENTS))
-    seen = job.result().withColumns({name: F.unix_seconds(name) for name in ("first_created", "last_created")})
+    first = [(7, 1, 2, at(5), at(5)), (7, 3, 3, None, at(5)), (8, None, 2, at(5), at(5))]
+    edges = backfill(job, frame(spark, [*first, (7, 1, 2, at(2), at(9)), (9, 1, 2, None, at(9))], EVENTS), n_batches=2)
+    seen = edges.withColumns({name: F.unix_seconds(name) for name in ("first_created", "last_created")})
+    assert job.store.latest().number == 2
     assert rows(seen) == [(1, 2, 2, at(2).timestamp(), at(5).timestamp()), (3, 3, 1, None, None)]
     assert job.read("quarantine").count() == 1
 
@@ -137,16 +163,18 @@ def test_an_id_is_flagged_if_any_of_its_records_is_known(spark, tmp_path):
     assert rows(job.result()) == [(5, True), (6, False), (7, False), (8, False)]
 
 
-def test_the_streamed_recommender_equals_one_trained_afresh(spark, tmp_path):
+def test_a_user_who_rated_only_in_the_first_batch_gets_the_list_of_the_final_model(spark, tmp_path):
     draw = random.Random(2)
-    events = [(n, *map(draw.randrange, (12, 30, 7)), at(draw.randrange(99))) for n in range(200)]
+    users = [draw.randrange(n // 100, 12) for n in range(200)]
+    events = [(n, user, *map(draw.randrange, (30, 7)), at(draw.randrange(99))) for n, user in enumerate(users)]
     job = RecommendationUpdates(spark, str(tmp_path), k=3)
-    for batch_id, batch in enumerate([events[:190], events[185:]]):
-        feed(job, batch_id, frame(spark, batch, SCHEMAS["user_ratings"]))
+    feed(job, 0, frame(spark, events[:100], SCHEMAS["user_ratings"]))
+    early_list = rows(job.result().where("user_id = 0"))
+    feed(job, 1, frame(spark, [event for event in events[95:] if event[1]], SCHEMAS["user_ratings"]))
 
-    ratings = current_ratings(frame(spark, events, SCHEMAS["user_ratings"])).withColumn("sign", F.lit(1))
-    assert rows(job.read("links")) == rows(recommender.item_links(ratings))
-    assert rows(job.read("totals")) == rows(recommender.item_totals(ratings))
+    ratings = current_ratings(frame(spark, events, SCHEMAS["user_ratings"])).select("user_id", "item_id", "stars")
+    expected = brute_force.recommendations(rows(ratings), dict(rows(job.read("groups").select("user_id", "label"))), 3)
     lists = rows(job.result())
+    assert lists == [pytest.approx(row) for row in expected]
     assert [row[:2] for row in lists] == [(user, rank) for user in range(12) for rank in (1, 2, 3)]
-    assert {(row[0], row[2]) for row in lists}.isdisjoint(rows(ratings.select("user_id", "item_id")))
+    assert lists[:3] != early_list
