@@ -24,12 +24,13 @@ def component_labels(edges: DataFrame | Snapshot) -> DataFrame:
     ids every vertex would be the smallest for some task, and nothing would shrink.
     """
     edges = as_snapshot(edges)
-    spark = edges.frame.sparkSession
-    n_tasks = sizing.tasks_for(spark, 2 * edges.n_rows)
+    return merge_roots(_local_roots(edges, sizing.tasks_for(edges.frame.sparkSession, 2 * edges.n_rows)))
+
+
+def merge_roots(local: DataFrame) -> DataFrame:
+    """:func:`component_labels` from the ``vertex, root`` that tasks have found, with the root's hashed ``rank``."""
     generations = []
     while True:
-        dealt = deal(edges.select("src", "dst").union(edges.select(src="dst", dst="src")), "src", n_tasks)
-        local = dealt.groupBy("task").applyInPandas(kernels.link_to_leader, "vertex bigint, root bigint, rank bigint")
         # A vertex has at most one root per task, which bounds the list.
         rooted = snapshot(
             local.groupBy("vertex").agg(F.collect_set("root").alias("roots"), F.min_by("root", "rank").alias("parent")),
@@ -39,7 +40,7 @@ def component_labels(edges: DataFrame | Snapshot) -> DataFrame:
         if not rooted.metrics["n_ties"]:
             break
         edges = snapshot(simple_edges(rooted.frame.select(F.explode("roots"), "parent").toDF("src", "dst")))
-        n_tasks = -(-2 * edges.n_rows // sizing.task_rows(spark))
+        local = _local_roots(edges, -(-2 * edges.n_rows // sizing.task_rows(local.sparkSession)))
 
     labels = generations.pop()
     while generations:
@@ -59,3 +60,8 @@ def relabelled(rows: DataFrame | Snapshot, column: str, labels: Snapshot) -> Dat
     """Replace the vertex in ``column`` with its label, if ``labels`` has one for it."""
     found = lookup(rows, labels.select(**{column: "vertex", "_new": "label"}), column, "left")
     return found.withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+
+def _local_roots(edges: Snapshot, n_tasks: int) -> DataFrame:
+    dealt = deal(edges.select("src", "dst").union(edges.select(src="dst", dst="src")), "src", n_tasks)
+    return dealt.groupBy("task").applyInPandas(kernels.link_to_leader, "vertex bigint, root bigint, rank bigint")
