@@ -79,10 +79,11 @@ def phrase_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
     context = F.slice("terms", skipped + 1, before + after).alias("context")
     occurrences = elements(docs, "terms", "term").select("doc_id", "term", "index", context)
     pos = F.col("index") - F.col("before") + 1
+    excerpt = F.slice("context", F.greatest(pos - skipped, F.lit(1)), F.col("length"))
     excerpts = (
         adaptive_lookup(occurrences, anchored.distinct("term", "before", "length"), "term")
         .where(pos > 0)
-        .groupBy("doc_id", "before", "length", F.slice("context", pos - skipped, F.col("length")).alias("phrase"))
+        .groupBy("doc_id", "before", "length", excerpt.alias("phrase"))
         .agg(F.count("*").alias("n"), F.min(pos).alias("pos"))
     )
     return (
