@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from weftline.llm.batches import binary_array, blocks, bounds_of, owners, ranges
 from weftline.llm.keys import keyed
-from weftline.llm.tokenizing import ENCODING_BYTES, SharedTokenizer
+from weftline.llm.tokenizing import SharedTokenizer
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+_POOL_BYTES = 6 << 20
 _SEQUENCES_PER_TASK = 1 << 32
 _ID_BYTES = 4
 
@@ -42,7 +43,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
-        for pool in blocks(batches, "text", ENCODING_BYTES):
+        for pool in blocks(batches, "text", _POOL_BYTES):
             ids, doc_tokens = tokenizer.encode(pool["text"])
             doc, start, length, window = plan_pool(doc_tokens, capacity, max_padding)
             yield pa.record_batch(
@@ -53,7 +54,7 @@ def pack_documents(
                     "doc_tokens": doc_tokens[doc],
                     "sequence_id": first_sequence + window,
                     "offset": _offsets(length, window),
-                    "ids": binary_array(ids.astype("<u4", copy=False), bounds_of(length)),
+                    "ids": binary_array(ids, bounds_of(length)),
                 }
             )
             first_sequence += int(window.max()) + 1

@@ -14,12 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from weftline.llm.batches import binary_array, bounds_of, prefer_small_batches, raw_bytes
+from weftline.llm.batches import binary_array, bounds_of, prefer_small_batches, raw_bytes, spans
 
-# Texts are best encoded in blocks of this size: a larger one holds fewer distinct pieces per byte.
-ENCODING_BYTES = 8 << 20
+# Texts are encoded this much at a time. More would hold fewer distinct pieces per byte, but take more memory.
+ENCODING_BYTES = 3 << 20
 
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 48 << 20
 _PIECES_PER_CALL = 256
 # A tokenizer that gives this text other ids in pieces than whole is given whole texts.
 _PROBE = "It's one, two.\nThree!\n\n  Four;five:6.5?  été \t x...\r\n(y), 'll www.a.com  z 中文 .\n"
@@ -49,8 +49,13 @@ class SharedTokenizer:
         state = self._state.value
         if "encoder" not in state:
             state["encoder"] = PieceEncoder(Tokenizer.from_str(state["definition"]))
-        ids, bounds = state["encoder"].encode(texts)
-        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
+        ended, lengths = [], []
+        for start, stop in spans(pc.binary_length(texts).to_numpy(), ENCODING_BYTES):
+            ids, bounds = state["encoder"].encode(texts[start:stop])
+            ended.append(np.insert(ids.astype("<u4"), bounds[1:], self._end_id))
+            lengths.append(np.diff(bounds) + 1)
+        pa.default_memory_pool().release_unused()
+        return np.concatenate(ended), np.concatenate(lengths, dtype=np.int64)
 
 
 class PieceEncoder:
@@ -61,7 +66,8 @@ class PieceEncoder:
         tokenizer.no_truncation()
         self._tokenizer = tokenizer
         self._pieces = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._id_type)))
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         # White space ahead of an added token is encoded as if the text ended there.
         self._opens_word = _VISIBLE & ~_byte_set(*(token.encode()[:1] for token in added))
@@ -105,4 +111,4 @@ class PieceEncoder:
         words = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(bounds_of(lengths), np.array(encoding.ids, np.uint32))
+        return pa.ListArray.from_arrays(bounds_of(lengths), np.array(encoding.ids, self._id_type))
