@@ -1,15 +1,24 @@
 """Tokenizer files for the tests of the corpus operators."""
 
+import os
+
 import pytest
 
 from weftline.llm import queries
 
 
 @pytest.fixture(scope="session")
-def word_tokenizer():
-    return queries.tokenizer_file(queries.PACKING_TOKENIZER)
+def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizer files")
+    return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(scope="session")
+def word_tokenizer(tokenizer_dir):
+    return queries.tokenizer_file(queries.PACKING_TOKENIZER, tokenizer_dir)
 
 
 @pytest.fixture(scope="session")
-def byte_tokenizer():
-    return queries.tokenizer_file(queries.STORAGE_TOKENIZER)
+def byte_tokenizer(tokenizer_dir):
+    return queries.tokenizer_file(queries.STORAGE_TOKENIZER, tokenizer_dir)

@@ -44,8 +44,8 @@ def assert_encodes_like_the_library(encoder, tokenizer, texts):
 
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, queries.STORAGE_TOKENIZER])
-def test_texts_get_the_same_ids_in_pieces_as_whole(name):
-    tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
+def test_texts_get_the_same_ids_in_pieces_as_whole(tokenizer_dir, name):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(name, tokenizer_dir))
     encoder = tokenizing.PieceEncoder(tokenizer)
 
     @given(AWKWARD_TEXTS)

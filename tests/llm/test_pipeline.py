@@ -42,7 +42,7 @@ def test_each_stage_takes_out_its_own_case(spark, folder, word_tokenizer):
     assert b"".join(piece.ids for piece in packed) == b"".join(token_ids(word_tokenizer, texts.values()))
 
 
-def test_a_run_on_an_empty_table(spark, folder):
+def test_a_run_on_an_empty_table(spark, folder, tokenizer_dir):
     frame(spark, [], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, folder)
     assert rows(packed) == [] and "sequence_id" in packed.columns
