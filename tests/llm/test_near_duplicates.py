@@ -40,8 +40,8 @@ def test_classes_equal_brute_force(spark):
 def test_split_buckets_tiles_and_further_runs_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(chosen_paths, "_EXPECTED_DEPTH", 1)
     docs = families()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "5000"}):
-        found = duplicate_classes(documents(spark, docs), Similarity(bucket_size=12))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "800"}):
+        found = duplicate_classes(documents(spark, docs), Similarity(bucket_size=4))
         assert rows(found) == brute_force.duplicate_classes(docs)
 
 

@@ -4,70 +4,89 @@ A run splits all sets into buckets by a few sampled tokens that they share, and
 again by tokens sampled afresh. Splitting ends where a bucket is small, or so uniform that it would not
 shrink. Runs are repeated until a pair at the threshold is found with the wanted probability.
 
-The result is not pairs but cells: groups of sets that have to be compared with each other.
+Spark splits a bucket until it fits a task, which then takes it the rest of the way. The result is not
+pairs but cells: groups of sets that have to be compared with each other.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.kernels import link_to_smallest
-from weftline.llm.batches import raw_bytes, whole_groups
-from weftline.llm.keys import attach
+from weftline.llm.batches import equal_runs, owners, ranges, raw_bytes, totals, whole_groups
 from weftline.llm.shingles import N_HASHES, fewest_agreeing, plausible_pairs, recall_bound
 from weftline.plans import sizing
 from weftline.plans.joins import lookup
-from weftline.plans.snapshots import Snapshot, snapshot
+from weftline.plans.snapshots import Snapshot, advance, snapshot
 
-# After the first split, buckets are counted only at every third, which saves passes over the data.
+# After the first split, Spark counts buckets only at every third, which saves passes over the data.
 _SPLITS_PER_PASS = 3
 # The first runs are as many as this depth needs. More follow if the data turn out deeper.
-_EXPECTED_DEPTH = 7
-# A bucket is uniform if this many random pairs of it average this share of the threshold.
-_PROBED_PAIRS = 4
+_EXPECTED_DEPTH = 12
+# A bucket is uniform if random pairs of it average this share of the threshold. Spark probes this many.
 _UNIFORM_SHARE = 0.75
+_PROBED_PAIRS = 4
+# What a set in a bucket counts for, in the rows that a task may hold.
+_ROWS_PER_SET = 50
 _TOKEN_BYTES = 4
 
+_CELLS = "cell bigint, set bigint, smallest bigint, depth bigint"
+
+
+@dataclass(frozen=True)
+class _Rules:
+    threshold: float
+    bucket_size: int
+    min_agreeing: int
+
 
 def candidate_cells(sets: Snapshot, threshold: float, recall: float, bucket_size: int) -> Snapshot:
     """``cell, set, smallest`` (its cell's) from ``set, digest, signature, sketch``.
 
     Two sets of at least the threshold's similarity share a cell with at least probability ``recall``.
     """
-    min_agreeing = fewest_agreeing(threshold, (1 - recall) / 10)
-    depths, stored, small, uniform = [], [], [], []
-    while recall_bound(threshold, min_agreeing, depths) < recall:
-        planned = []
-        while recall_bound(threshold, min_agreeing, depths + planned) < recall:
-            planned.append(max(depths, default=_EXPECTED_DEPTH))
-        runs = F.sequence(F.lit(len(depths)).cast("bigint"), F.lit(len(depths) + len(planned) - 1))
-        members, nodes, depth = sets, sets.frame.withColumn("path", F.explode(runs)), 0
-        while nodes is not None:
-            for _ in range(_SPLITS_PER_PASS if depth else 1):
-                nodes, depth = _split(nodes, threshold), depth + 1
-            members, largest = _with_shared_paths(nodes, members)
-            stored.append(members)
-            buckets = members.frame.select("*", F.inline("paths")).drop("paths")
-            small.append(buckets.where(F.col("n") <= bucket_size).select("path", "set", "sketch"))
-            nodes = None
-            if largest > bucket_size:
-                large = buckets.where(F.col("n") > bucket_size).drop("n")
-                verdicts = _uniformity(large, threshold)
-                judged = lookup(large, verdicts, "path", load="n")
-                uniform.append(judged.where("is_uniform").select("path", "set", "smallest"))
-                nodes = judged.where("NOT is_uniform").select(large.columns) if verdicts.metrics["n_mixed"] else None
-        depths += [depth] * len(planned)
-
-    leaves = reduce(DataFrame.union, small).repartition(sizing.parallelism(sets.frame.sparkSession), "path")
-    compared = leaves.sortWithinPartitions("path").mapInArrow(
-        partial(_brute_force, min_agreeing), "cell bigint, set bigint, smallest bigint"
-    )
-    cells = snapshot(reduce(DataFrame.union, uniform, compared))
+    rules = _Rules(threshold, bucket_size, fewest_agreeing(threshold, (1 - recall) / 10))
+    reached = partial(recall_bound, threshold, rules.min_agreeing)
+    depths, found = [], []
+    while reached(depths) < recall:
+        n_runs = next(n for n in count(1) if reached(depths + [max(depths, default=_EXPECTED_DEPTH)] * n) >= recall)
+        found.append(_run(sets, range(len(depths), len(depths) + n_runs), rules))
+        depths += [found[-1].metrics["deepest"] or 1] * n_runs
+    return reduce(Snapshot.union, found).where("cell IS NOT NULL").select("cell", "set", "smallest")
+
+
+def _run(sets: Snapshot, runs: range, rules: _Rules) -> Snapshot:
+    """The cells of some runs, and the ``deepest`` split that they made."""
+    spark = sets.frame.sparkSession
+    task_size = max(sizing.task_rows(spark) // _ROWS_PER_SET, rules.bucket_size)
+    members, nodes = sets, sets.frame.withColumn("path", F.explode(F.lit(list(runs)).cast("array<bigint>")))
+    depth, stored, fitting, uniform = 0, [], [], []
+    while nodes is not None:
+        for _ in range(_SPLITS_PER_PASS if depth else 1):
+            nodes, depth = _split(nodes, rules.threshold), depth + 1
+        members, largest = _with_shared_paths(nodes, members)
+        stored.append(members)
+        buckets = members.frame.select("*", F.inline("paths"), F.lit(depth).alias("depth")).drop("paths")
+        fitting.append(buckets.where(F.col("n") <= task_size).select("path", "set", "sketch", "depth"))
+        nodes = None
+        if largest > task_size:
+            large = buckets.where(F.col("n") > task_size).drop("n")
+            verdicts = _uniformity(large, rules.threshold)
+            judged = lookup(large, verdicts, "path", load="n")
+            uniform.append(judged.where("is_uniform").select("path", "set", "smallest", "depth"))
+            nodes = judged.where("NOT is_uniform").select(large.columns) if verdicts.metrics["n_mixed"] else None
+
+    dealt = reduce(DataFrame.union, fitting).repartition(sizing.parallelism(spark), "path")
+    finished = dealt.sortWithinPartitions("path").mapInArrow(partial(_finish, rules), _CELLS)
+    cells = snapshot(reduce(DataFrame.union, uniform, finished), deepest=F.max("depth"))
     for members in stored:
         members.release()
     return cells
@@ -88,11 +107,9 @@ def _with_shared_paths(nodes: DataFrame, sets: Snapshot) -> tuple[Snapshot, int]
     sizes = nodes.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
     sizes = snapshot(sizes, largest=F.zeroifnull(F.max("n")))
     shared = lookup(nodes.select("path", "set"), sizes, "path", load="n")
-    paths = snapshot(shared.groupBy("set").agg(F.collect_list(F.struct("path", "n")).alias("paths")))
-    members = snapshot(attach(sets.frame.select("set", "digest", "signature", "sketch"), paths, on=["set"]))
-    sizes.release()
-    paths.release()
-    return members, sizes.metrics["largest"]
+    paths = shared.groupBy("set").agg(F.collect_list(F.struct("path", "n")).alias("paths"))
+    members = sets.frame.select("set", "digest", "signature", "sketch").join(paths.hint("merge"), "set")
+    return advance(sizes, members), sizes.metrics["largest"]
 
 
 def _uniformity(large: DataFrame, threshold: float) -> Snapshot:
@@ -110,12 +127,46 @@ def _uniformity(large: DataFrame, threshold: float) -> Snapshot:
     return snapshot(verdicts, n_mixed=F.count_if(~F.col("is_uniform")))
 
 
-def _brute_force(min_agreeing: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the sketches of all sets of each small bucket. Those that plausible pairs connect form a cell."""
+def _finish(rules: _Rules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split whole buckets to the end. A row without a cell tells of a depth that was reached."""
     for block in whole_groups(batches, "path"):
-        block = block.sort_by([("path", "ascending"), ("set", "ascending")])
-        path, member = block["path"].to_numpy(), block["set"].to_numpy()
         sketches = raw_bytes(block["sketch"])[0].reshape(-1, N_HASHES)
-        linked = link_to_smallest(pd.DataFrame(plausible_pairs(path, sketches, min_agreeing), columns=["src", "dst"]))
-        row, root = linked["vertex"].to_numpy(), linked["root"].to_numpy()
-        yield pa.record_batch({"cell": path[row] + member[root], "set": member[row], "smallest": member[root]})
+        path, member, depth = (block[name].to_numpy().astype(np.int64) for name in ("path", "set", "depth"))
+        rows = np.arange(block.num_rows)
+        while len(rows):
+            order = np.lexsort((member[rows], path))
+            rows, path = rows[order], path[order]
+            joined, root, is_mixed = _settle(path, sketches[rows], rules)
+            smallest, none = member[rows[root]], pa.nulls(1, pa.int64())
+            cells = [path[joined] + smallest, member[rows[joined]], smallest, depth[rows[joined]]]
+            for columns in (cells, [none, none, none, [depth[rows].max()]]):
+                yield pa.record_batch(columns, names=["cell", "set", "smallest", "depth"])
+            rows, path = _children(rows[is_mixed], path[is_mixed], sketches, rules.threshold)
+            depth += 1
+
+
+def _settle(path: np.ndarray, sketches: np.ndarray, rules: _Rules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of rows sorted by ``path``: those that join a cell, that cell's first row, and those to be split again.
+
+    A uniform bucket is one cell. In a small one all sketches are compared, and plausible pairs connect cells.
+    """
+    edges = equal_runs(path)
+    sizes, bucket = np.diff(edges), owners(np.diff(edges))
+    is_large = sizes[bucket] > rules.bucket_size
+    agreeing = totals((sketches == np.roll(sketches, 1, axis=0)).sum(axis=1), sizes) / sizes
+    is_uniform = is_large & (agreeing[bucket] >= _UNIFORM_SHARE * rules.threshold * N_HASHES)
+
+    small = np.flatnonzero(~is_large)
+    pairs = small[plausible_pairs(path[small], sketches[small], rules.min_agreeing)]
+    linked = link_to_smallest(pd.DataFrame(pairs, columns=["src", "dst"]))
+    joined = np.concatenate([linked["vertex"], np.flatnonzero(is_uniform)])
+    return joined, np.concatenate([linked["root"], edges[bucket[is_uniform]]]), is_large & ~is_uniform
+
+
+def _children(rows: np.ndarray, path: np.ndarray, sketches: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """:func:`_split` within a task, where the one byte that a sketch has of each token is enough."""
+    mix = pd.util.hash_array
+    n_branches = (1 / threshold + mix(path) / 2.0**64).astype(np.int64)
+    parent = owners(n_branches)
+    branch = mix(path[parent] + ranges(1, n_branches))
+    return rows[parent], mix(branch + sketches[rows[parent], branch % np.uint64(N_HASHES)]).view(np.int64)

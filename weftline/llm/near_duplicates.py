@@ -26,7 +26,7 @@ from weftline.llm.batches import binary_array, blocks, equal_runs, prefer_small_
 from weftline.llm.chosen_paths import candidate_cells
 from weftline.llm.keys import KEY, KEY_SCHEMA, attach, keyed
 from weftline.llm.shingles import N_HASHES, jaccard_matrix, shingle_sets, signatures
-from weftline.operators.graph.components import component_labels
+from weftline.operators.graph.components import merge_roots
 from weftline.plans import sizing
 from weftline.plans.joins import lookup, pair_join
 from weftline.plans.snapshots import Snapshot, snapshot
@@ -86,10 +86,11 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     summarise = partial(_summarise_links, similarity)
     linked = snapshot(_tile_pairs(docs, sets, similarity).mapInArrow(summarise, "set bigint, root bigint, n bigint"))
 
-    labels = component_labels(linked.frame.select("set", "root").distinct().toDF("src", "dst")).toDF("set", "label")
-    partners = linked.frame.groupBy("set").agg(F.sum("n").alias("n_partners")).join(labels, "set")
+    labels = merge_roots(linked.frame.selectExpr("set AS vertex", "root", "xxhash64(root) AS rank"))
     related = snapshot(
-        attach(sets.frame.select("set", "digest", "first", "n_copies"), partners, "left", on=["set"])
+        sets.frame.select("set", "digest", "first", "n_copies")
+        .join(linked.frame.groupBy("set").agg(F.sum("n").alias("n_partners")).hint("merge"), "set", "left")
+        .join(labels.toDF("set", "label").hint("merge"), "set", "left")
         .where("n_copies > 1 OR label IS NOT NULL")
         .withColumns({"label": F.coalesce("label", "set"), "n_links": F.expr("n_copies - 1 + zeroifnull(n_partners)")})
     )
@@ -126,7 +127,7 @@ def _tile_pairs(docs: DataFrame, sets: Snapshot, similarity: Similarity) -> Data
     spark = docs.sparkSession
     cells = candidate_cells(sets, similarity.threshold, similarity.recall, similarity.bucket_size)
     homes = cells.frame.groupBy("set").agg(F.min("smallest").alias("home"))
-    housed = snapshot(attach(sets.frame.select("set", "first.*", "n_copies", "n_shingles"), homes, on=["set"]))
+    housed = snapshot(sets.frame.select("set", "first.*", "n_copies", "n_shingles").join(homes.hint("merge"), "set"))
 
     tile_weight = max(sizing.task_rows(spark) // 2, 4 * _LEAST_WEIGHT)
     n_tiles = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))) / tile_weight)
@@ -142,7 +143,6 @@ def _tile_pairs(docs: DataFrame, sets: Snapshot, similarity: Similarity) -> Data
     )
     texts = snapshot(attach(keyed(docs).drop("row"), members).dropDuplicates(KEY))
     rows = pair_join(texts, sides, "tile")
-    cells.release()
     return rows.repartition(sizing.parallelism(spark), "pair").sortWithinPartitions("pair", "left", "right", *KEY)
 
 

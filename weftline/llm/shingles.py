@@ -43,7 +43,7 @@ def plausible_pairs(buckets: np.ndarray, sketches: np.ndarray, min_agreeing: int
     edges = equal_runs(buckets)
     ends = np.repeat(edges[1:], np.diff(edges))
     rows, pairs = np.arange(len(buckets)), [np.empty((0, 2), np.int64)]
-    for distance in range(1, int(np.diff(edges).max())):
+    for distance in range(1, int(np.diff(edges).max(initial=0))):
         rows = rows[rows + distance < ends[rows]]
         close = rows[(sketches[rows] == sketches[rows + distance]).sum(axis=1, dtype=np.uint8) >= min_agreeing]
         pairs.append(np.stack([close, close + distance], axis=1))
