@@ -13,7 +13,7 @@ from weftline.llm.words import hash_strings, split_words, window_hashes
 N_HASHES = 128
 
 _MULTIPLIERS = hash_strings(pa.array(map(str, range(N_HASHES)))) | np.uint64(1)
-_SHINGLES_PER_PRODUCT = 2048
+_CELLS_PER_PRODUCT = 1 << 21
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -57,9 +57,10 @@ def jaccard_matrix(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray)
     is_shared = np.bincount(tokens) > 1
     holder, column = owners(sizes)[is_shared[tokens]], (np.cumsum(is_shared) - 1)[tokens[is_shared[tokens]]]
     common = np.zeros((len(left), len(right)))
-    for first in range(0, n_shared := int(is_shared.sum()), _SHINGLES_PER_PRODUCT):
-        inside = (column >= first) & (column < first + _SHINGLES_PER_PRODUCT)
-        holds = np.zeros((len(sets), min(_SHINGLES_PER_PRODUCT, n_shared - first)), np.float32)
+    n_shared, width = int(is_shared.sum()), -(-_CELLS_PER_PRODUCT // len(sets))
+    for first in range(0, n_shared, width):
+        inside = (column >= first) & (column < first + width)
+        holds = np.zeros((len(sets), min(width, n_shared - first)), np.float32)
         holds[holder[inside], column[inside] - first] = 1
         common += holds[left] @ holds[right].T
     return common / (sizes[left, None] + sizes[right] - common)
