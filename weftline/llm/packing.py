@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftline.llm.batches import binary_array, blocks, bounds_of, owners, ranges
+from weftline.llm.batches import binary_array, blocks, bounds_of, owners, prefer_small_batches, ranges
 from weftline.llm.keys import keyed
 from weftline.llm.tokenizing import SharedTokenizer
 
@@ -39,6 +39,7 @@ def pack_documents(
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive and max_padding must not be negative")
+    prefer_small_batches(docs.sparkSession)
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file, end_id)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftline.llm.batches import binary_array, blocks, bounds_of, spans
+from weftline.llm.batches import binary_array, blocks, bounds_of, prefer_small_batches, spans
 from weftline.llm.integers import pack_integers, unpack_integers
 from weftline.llm.keys import KEY, keyed
 from weftline.llm.rans import Coder, scaled_frequencies
@@ -64,6 +64,7 @@ def write_token_files(
     also a repeated one, and those without an id come last. A block ends with the document that fills it.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     tokenizer = SharedTokenizer(spark, tokenizer_file, end_id)
     ordered = keyed(docs).drop("row").repartitionByRange(sizing.parallelism(spark), *KEY).sortWithinPartitions(*KEY)
     tokenised = snapshot(ordered.mapInArrow(partial(_tokenise, tokenizer, block_tokens), _TOKENISED))

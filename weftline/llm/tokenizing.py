@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from weftline.llm.batches import binary_array, bounds_of, prefer_small_batches, raw_bytes, spans
+from weftline.llm.batches import binary_array, bounds_of, raw_bytes, spans
 
 # Texts are encoded this much at a time. More would hold fewer distinct pieces per byte, but take more memory.
 ENCODING_BYTES = 3 << 20
@@ -40,7 +40,6 @@ class SharedTokenizer:
     """A tokenizer file, broadcast to the executors. Each worker keeps its pieces from one task to the next."""
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
-        prefer_small_batches(spark)
         self._state = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
         self._end_id = end_id
 
