@@ -8,7 +8,7 @@ from math import hypot, log10
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import TEXTS, frame, rows
+from tests.helpers import TEXTS, frame, rows, settings
 from weftline.operators.text import cosine, estimates, index, search
 
 RECORDS = [(1, "Red fox red"), (1, "red hen"), (2, "fox\nHEN hen hen"), (10, "owl"), (11, ""), (12, None)]
@@ -67,6 +67,14 @@ def test_the_index_keeps_a_term_in_one_sorted_partition(docs):
     assert len({row[:2] for row in laid_out}) == 4
 
 
+def test_only_a_term_too_long_for_a_task_is_sliced(spark, as_if_large):
+    docs = index.tokenize(frame(spark, [(number, f"common t{number % 20}") for number in range(400)], TEXTS))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = index.sliced_by_term(index.tf_idf(docs)).select("term", F.spark_partition_id()).collect()
+    n_partitions = Counter(term for term, _ in set(placed))
+    assert len(placed) == 800 and n_partitions.pop("common") > 1 and set(n_partitions.values()) == {1}
+
+
 def test_blocks_of_a_term_that_is_in_every_document(spark):
     docs = index.tokenize(frame(spark, [(number * 3, "common") for number in range(100)], TEXTS))
     blocks = rows(index.posting_blocks(index.tf_idf(docs), block_size=16))

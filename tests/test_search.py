@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.brute_force import jaccard
-from tests.helpers import TEXTS, frame, record_sizes, rows
+from tests.helpers import TEXTS, frame, record_sizes, rows, settings
 from weftline.operators.text import index, search
+from weftline.plans.sizing import TASK_ROWS_SETTING
 
 SEARCHES = "search_id bigint, text string, without_text string"
 
@@ -49,7 +50,7 @@ def test_ranked_search(spark, any_size):
     assert rows(search.ranked_search(*tables(spark), k=5).drop("n_matched")) == expected
 
 
-def test_bm25_search(spark):
+def test_bm25_search(spark, any_size):
     expected = [row for number in range(len(ASKED)) for row in best_documents(number, bm25, 5)]
     assert rows(search.bm25_search(*tables(spark), k=5)) == expected
 
@@ -85,5 +86,6 @@ def test_searches_are_not_paired_with_a_term_that_is_in_every_document(spark, mo
     """That would take 200,000 rows."""
     joined = record_sizes(monkeypatch, search, "pair_join")
     corpus = [["the", f"t{number % 100}"] for number in range(2000)]
-    assert getattr(search, kind)(*tables(spark, corpus, corpus[:100])).count() >= 1000
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        assert getattr(search, kind)(*tables(spark, corpus, corpus[:100])).count() >= 1000
     assert sum(joined) <= 2000

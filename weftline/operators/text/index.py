@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from weftline.functions import text
 from weftline.functions.arrays import elements
 from weftline.functions.numbers import quotient, rounded
+from weftline.plans import sizing
 from weftline.plans.joins import lookup
 from weftline.plans.ranking import top_k, with_place
 from weftline.plans.snapshots import Snapshot, as_frame
@@ -99,7 +100,7 @@ def inverted_index(postings: DataFrame, num_partitions: int) -> DataFrame:
     """``term, doc_id, weight`` with each term in one partition, sorted by term and numeric id.
 
     This is the layout of the text index. A common term's list passes through one task here, as a
-    sort that can spill; :func:`clustered_by_term` has no such limit.
+    sort that can spill; :func:`sliced_by_term` has no such limit.
     """
     if num_partitions < 1:
         raise ValueError(f"at least one partition is needed, not {num_partitions}")
@@ -111,9 +112,14 @@ def inverted_index(postings: DataFrame, num_partitions: int) -> DataFrame:
     return keyed.sortWithinPartitions("term", "_id_order", "doc_id").drop("_id_order")
 
 
-def clustered_by_term(postings: DataFrame) -> DataFrame:
-    """Postings in even, sorted ranges, so that a filter on ``term`` skips most Parquet files."""
-    return postings.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id")
+def sliced_by_term(postings: DataFrame) -> DataFrame:
+    """``term, doc_id, weight`` in sorted partitions. A term lies in one, unless its list is too long for a task.
+
+    Stored as Parquet, a filter on ``term`` reads only the pages whose bounds admit it.
+    """
+    n_slices = F.ceil(F.col("df") / sizing.task_rows(postings.sparkSession))
+    sliced = postings.select("term", "doc_id", "weight", F.pmod(F.xxhash64("doc_id"), n_slices).alias("slice"))
+    return sliced.repartition("term", "slice").drop("slice").sortWithinPartitions("term", "doc_id")
 
 
 def corpus_statistics(docs: DataFrame) -> DataFrame:

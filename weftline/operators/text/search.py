@@ -1,8 +1,8 @@
 """Run a whole table of searches against a corpus at once.
 
 ``docs`` has ``doc_id`` and ``terms``; ``searches`` has a unique ``search_id`` and ``text``. Occurrences
-of terms that nobody seeks are dropped as the corpus is scanned, before any shuffle. No search is
-paired with all postings of a common term unless they can all be hits.
+of terms that nobody seeks are dropped as the corpus is scanned, before any shuffle. On a large
+corpus, no search is paired with all postings of a common term unless they can all be hits.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,7 @@ from weftline.functions import text
 from weftline.functions.arrays import elements
 from weftline.functions.numbers import PLACES, jaccard, pruning_bound, rounded
 from weftline.operators.text import index
+from weftline.plans import sizing
 from weftline.plans.joins import adaptive_lookup, lookup, pair_join
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, snapshot
@@ -23,7 +24,7 @@ def ranked_search(docs: DataFrame, searches: DataFrame, k: int = 10) -> DataFram
     """``search_id, rank, doc_id, n_matched, score``: the best ``k`` by summed TF-IDF weight."""
     sought = snapshot(_search_terms(searches))
     counts = snapshot(index.count_mentions(_only(index.term_mentions(docs), sought), "term", "doc_id"))
-    return _rank(snapshot(index.weigh_postings(counts, index.corpus_size(docs).scalar())), sought, k)
+    return _rank(counts.view(lambda _: index.weigh_postings(counts, index.corpus_size(docs).scalar())), sought, k)
 
 
 def bm25_search(docs: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -37,7 +38,7 @@ def bm25_search(docs: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1
     rarity = F.log(1 + (lengths.n_rows - df + 0.5) / (df + 0.5))
     saturation = (k1 + 1) * tf / (tf + k1 * (1 - b + b * F.col("length") / (lengths.metrics["mean"] or 1.0)))
     postings = lookup(lookup(counts, lengths, "doc_id"), counts.grouped("term", df=F.count("*")), "term", load="df")
-    return _rank(snapshot(postings.withColumn("weight", rarity * saturation)), sought, k).drop("n_matched")
+    return _rank(counts.view(lambda _: postings.withColumn("weight", rarity * saturation)), sought, k).drop("n_matched")
 
 
 def boolean_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
@@ -177,9 +178,16 @@ def _band(weight: str) -> Column:
 
 
 def _rank(postings: Snapshot, sought: Snapshot, k: int) -> DataFrame:
+    """Pruning takes several passes, which pay only if the plain join would be more than the tasks hold."""
+    spark = sought.frame.sparkSession
     postings = postings.select("term", "doc_id", "weight")
-    asked = adaptive_lookup(_contenders(postings, sought, k), sought, "search_id")
-    hits = adaptive_lookup(asked, postings, ["term", "doc_id"])
+    (most_searches,) = sought.frame.groupBy("term").count().agg(F.zeroifnull(F.max("count"))).first()
+    if postings.n_rows * most_searches <= sizing.parallelism(spark) * sizing.task_rows(spark):
+        hits = pair_join(postings, sought, "term")
+    else:
+        postings = snapshot(postings.frame)
+        asked = adaptive_lookup(_contenders(postings, sought, k), sought, "search_id")
+        hits = adaptive_lookup(asked, postings, ["term", "doc_id"])
     scores = hits.groupBy("search_id", "doc_id").agg(
         F.count("*").cast("int").alias("n_matched"), F.sum("weight").alias("score")
     )

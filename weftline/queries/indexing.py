@@ -46,15 +46,14 @@ def corpus_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus's weighted postings in even ranges, sorted by term and document. A common term spans several."""
-    return index.clustered_by_term(index.tf_idf(corpus(spark, folder)).select("term", "doc_id", "weight"))
+    """The corpus's weighted postings, partitioned and sorted by term. A very common term is cut into slices."""
+    return index.sliced_by_term(index.tf_idf(corpus(spark, folder)))
 
 
 def tf_idf_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The weights of the long, multi-line ``documents``, published as a table clustered by term."""
-    postings = index.tf_idf(corpus(spark, folder, "documents")).select("term", "doc_id", "weight")
-    stored = publish(scratch_folder(spark, "tf-idf").path, {"postings": index.clustered_by_term(postings)})
-    return stored.read("postings")
+    """The weights of the long, multi-line ``documents``, published as a table sorted by term."""
+    postings = index.sliced_by_term(index.tf_idf(corpus(spark, folder, "documents")))
+    return publish(scratch_folder(spark, "tf-idf").path, {"postings": postings}).read("postings")
 
 
 def posting_blocks(spark: SparkSession, folder: str) -> DataFrame:
