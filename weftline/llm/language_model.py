@@ -21,14 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.llm import interpolation
-from weftline.llm.batches import binary_array, blocks, bounds_of, raw_bytes, totals
+from weftline.llm.batches import binary_array, blocks, bounds_of, prefer_small_batches, raw_bytes, totals
 from weftline.llm.integers import pack_integers, unpack_integers
 from weftline.llm.interpolation import LEVELS, MAX_ORDER, Tokens
 from weftline.llm.words import hash_strings, split_words
 from weftline.plans import sizing
 from weftline.plans.snapshots import Snapshot, snapshot
 
-_BLOCK_BYTES = 3 << 20
 _BLOCKS_PER_TASK = 1 << 32
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
@@ -69,6 +68,7 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
+    prefer_small_batches(docs.sparkSession)
     is_training = F.lit(True) if held_out is None else ~F.coalesce(held_out, F.lit(False))
     texts = docs.select(
         F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), is_training.alias("is_training")
@@ -120,7 +120,7 @@ def _learn_weights(counted: DataFrame, corpus: _Corpus) -> np.ndarray:
 
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
-    for number, block in enumerate(blocks(batches, "text", _BLOCK_BYTES), first_block):
+    for number, block in enumerate(blocks(batches, "text"), first_block):
         vocabulary, words, n_words = split_words(pc.ascii_lower(block["text"]))
         tokens = np.insert(words, bounds_of(n_words)[1:], len(vocabulary))
         is_training = block["is_training"].to_numpy(zero_copy_only=False)
