@@ -86,19 +86,22 @@ def write_warc(
         .agg(F.max(F.struct("page_id", "_tie", "url")).alias("original"), F.count("*").alias("n_copies"))
         .where("n_copies > 1")
     )
-    is_original = F.col("original").isNull() | (F.col("original._tie") == F.col("_tie"))
+    # Notes on copies are sorted in just ahead of their pages, which saves the payloads a shuffle for a join.
+    notes = lookup(catalogue, originals, ["sha1", "n_bytes"], load="n_copies").select(*KEY, "original")
     sharded = (
-        lookup(records, originals, ["sha1", "n_bytes"], "left", load="n_copies")
-        .withColumns({"payload": F.when(is_original, F.col("payload")), "shard": _shard(catalogue.frame, n_shards)})
+        records.unionByName(notes, allowMissingColumns=True)
+        .withColumn("shard", _shard(catalogue.frame, n_shards))
         .repartitionById(n_shards, "shard")
-        .sortWithinPartitions("shard", *KEY)
+        .sortWithinPartitions("shard", *KEY, F.isnull("original"))
     )
-    catalogue.release()
 
     def write_files(folder: ShardFolder) -> DataFrame:
         return sharded.mapInArrow(partial(_write_shards, folder, date, file_bytes), from_arrow_schema(_MANIFEST))
 
-    return commit_shards(spark, path, write_files)
+    try:
+        return commit_shards(spark, path, write_files)
+    finally:
+        catalogue.release()
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -156,10 +159,15 @@ def _write_shards(
 
 
 def _records(pages: Iterator[dict], date: str) -> Iterator[tuple[int | None, bytes]]:
-    for _, copies in groupby(pages, itemgetter(*KEY)):
-        for copy, page in enumerate(copies):
-            original = page["original"] if copy or page["payload"] is None else None
-            yield page["page_id"], page_record(page, copy, original, date)
+    for (_, tie), rows in groupby(pages, itemgetter(*KEY)):
+        original, copy = None, 0
+        for row in rows:
+            if row["original"]:
+                original = row["original"]
+                continue
+            is_revisit = original and (copy or original["_tie"] != tie)
+            yield row["page_id"], page_record(row, copy, original if is_revisit else None, date)
+            copy += 1
 
 
 def _read_files(folder: ShardFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
