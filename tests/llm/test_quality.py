@@ -1,5 +1,7 @@
 """The quality rules: exact counts, and verdicts on made-up and on labelled documents."""
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from tests.helpers import rows
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING, documents, prose
 from weftline.llm import quality, queries
-from weftline.llm.text_profiles import TextProfiles, jensen_shannon_distance
+from weftline.llm.text_profiles import ECHO, SIGNS, TextProfiles, jensen_shannon_distance
 
 LANGUAGES = "doc_id bigint, text string, lang string"
 PIECES = ["a", "b", "é#", "<\xa0>", " ", " ", "\n", "\r\n", "\x0b", "a b a b a b a b a ", "😀"]
@@ -41,6 +43,24 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark):
     assert quality.keep_good(docs).columns[3:] == CLASHING
 
 
+def test_a_word_echoes_only_within_its_own_text():
+    profiles = TextProfiles(pa.array(["a a a b A", "A b -- b", ""]))
+    counts = profiles.word_counts([ECHO, SIGNS, "a"], np.arange(3))
+    assert counts.tolist() == [[2, 0, 2, 1], [0, 1, 1, 2], [0, 0, 0, 0]]
+    assert TextProfiles(pa.array([""])).word_counts([ECHO], np.arange(1)).tolist() == [[0, 0]]
+
+
+def test_short_stuttering_texts_go_even_if_the_reference_never_stutters(spark):
+    def stuttered(seed, n_words, times):
+        return " ".join(word for word, _ in groupby(prose(seed, n_words).split()) for _ in range(times))
+
+    fluent = [(number, stuttered(number, 200, times=1), "en") for number in range(20)]
+    references = quality.learn_references(documents(spark, fluent, LANGUAGES))
+    docs = documents(spark, [(times, stuttered(times, 60 // times, times), "en") for times in (1, 3, 5)], LANGUAGES)
+    verdicts = quality.judge_quality(docs, references).select("doc_id", "base_failed", "kept")
+    assert rows(verdicts) == [(1, False, True), (3, False, False), (5, False, False)]
+
+
 def test_without_any_reference_the_base_rules_decide(spark):
     judged = quality.judge_quality(documents(spark, [(1, prose(1, 40), None), (2, None, "en")], LANGUAGES))
     assert rows(judged.select("doc_id", "char_distance", "kept")) == [(1, None, True), (2, None, False)]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftline.llm.batches import blocks, prefer_small_batches
-from weftline.llm.text_profiles import CLASSES, SIGNS, TextProfiles, jensen_shannon_distance
+from weftline.llm.text_profiles import CLASSES, SPECIAL_WORDS, TextProfiles, jensen_shannon_distance
 from weftline.plans.joins import lookup
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import advance, snapshot
@@ -45,11 +45,12 @@ class Limits:
     word_slack: float = 4.0
 
 
-def learn_references(docs: DataFrame, n_common: int = 12, min_docs: int = 10) -> DataFrame:
+def learn_references(docs: DataFrame, n_common: int = 11, min_docs: int = 10) -> DataFrame:
     """``lang, n_docs, class_shares, common_words, word_shares`` from the documents that pass the base rules.
 
     Class shares are medians over documents, so junk in a minority of them does not shift the reference.
-    Words of signs alone count as one common word, and ``word_shares`` end with the share of all others.
+    Besides the ``n_common`` words, one entry stands for all words of signs alone, and one for all that
+    repeat the word before them. ``word_shares`` end with the share of all other words.
     A null language is the language ``""``. One with fewer than ``min_docs`` documents gets no reference.
     """
     prefer_small_batches(docs.sparkSession)
@@ -67,7 +68,8 @@ def learn_references(docs: DataFrame, n_common: int = 12, min_docs: int = 10) ->
         .where(F.col("n_docs") >= min_docs)
     )
     words = summed.frame.where("word IS NOT NULL")
-    common = top_k(words, ["lang"], [F.col("word") != SIGNS, F.desc("n"), "word"], n_common)
+    is_ordinary = ~F.col("word").isin(SPECIAL_WORDS)
+    common = top_k(words, ["lang"], [is_ordinary, F.desc("n"), "word"], len(SPECIAL_WORDS) + n_common)
     common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("common"))
     references = classes.join(common, "lang").join(words.groupBy("lang").agg(F.sum("n").alias("total")), "lang")
     shares = references.selectExpr(
@@ -137,7 +139,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiles = TextProfiles(block["text"])
         languages = block["lang"].dictionary_encode()
         language = languages.indices.to_numpy().astype(np.int64)
-        lowered = profiles.plain_words().dictionary_encode()
+        vocabulary, words = profiles.plain_words
         sound = ~profiles.base_failed
 
         def count(text: np.ndarray, item: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -145,11 +147,12 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items, own_language = np.divmod(cells.index.to_numpy(), len(languages.dictionary))
             return languages.dictionary.take(own_language), items, cells.to_numpy()
 
-        lang, word, n = count(profiles.text_of_word, lowered.indices.to_numpy().astype(np.int64)[profiles.words])
-        none = pa.nulls(len(n), pa.int64())
-        yield pa.record_batch(
-            {"lang": lang, "word": lowered.dictionary.take(word), "class": none, "share": none, "n": n}
-        )
+        lang, word, n = count(profiles.text_of_word, words.astype(np.int64))
+        yield _word_tallies(lang, vocabulary.take(word), n)
+        # A language has the special bins even if its own documents leave them empty.
+        zeros = np.zeros(len(languages.dictionary), np.int64)
+        for special in SPECIAL_WORDS:
+            yield _word_tallies(languages.dictionary, pa.array([special] * len(zeros), vocabulary.type), zeros)
 
         steps = np.rint(_SHARE_STEPS * profiles.classes / np.maximum(profiles.classes.sum(axis=1, keepdims=True), 1))
         text, kind = np.indices(steps.shape).reshape(2, -1)
@@ -160,6 +163,11 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _word_tallies(lang: pa.Array, word: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    none = pa.nulls(len(n), pa.int64())
+    return pa.record_batch({"lang": lang, "word": word, "class": none, "share": none, "n": n})
+
+
 def _measure(fallbacks: list[dict], block: pa.RecordBatch) -> pa.Array:
     profiles = TextProfiles(block["text"])
     nearest = np.full((2, block.num_rows), np.inf)

@@ -1,18 +1,21 @@
 """What the quality rules measure in a batch of texts."""
 
 import unicodedata
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weftline.llm.batches import bounds_of, owners, totals
+from weftline.llm.batches import bounds_of, equal_runs, owners, totals
 from weftline.llm.words import WHITE_SPACE, hash_strings, split_words, window_hashes
 
 CLASSES = ["lower", "upper", "caseless", "digit", "space", "punctuation", "emphasis", "markup", "symbol", "unprintable"]
 
-SIGNS = ""
+# Bins of every word histogram, named so that no word can equal them: words of signs alone, and stuttered words.
+SIGNS, ECHO = SPECIAL_WORDS = ["", " "]
+
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
@@ -50,16 +53,26 @@ class TextProfiles:
         self.n_repeat_words = totals(self._in_repeated_window(), self.n_words)
         self.base_failed = (self.n_words < MIN_WORDS) | (100 * self.n_repeat_words > MAX_REPEAT_PERCENT * self.n_words)
 
-    def plain_words(self) -> pa.Array:
-        """The vocabulary in lower case, with ``SIGNS`` for every word that holds no letter or digit."""
+    @cached_property
+    def plain_words(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words in lower case, and all words as indices into those.
+
+        A word that holds no letter or digit is ``SIGNS``, and one that equals the word before it is ``ECHO``.
+        """
         is_word = pc.match_substring_regex(self.vocabulary, r"[\p{L}\p{N}]")
-        return pc.if_else(is_word, pc.utf8_lower(self.vocabulary), SIGNS)
+        lowered = pc.if_else(is_word, pc.utf8_lower(self.vocabulary), SIGNS)
+        plain = pa.concat_arrays([lowered, pa.array([ECHO], lowered.type)]).dictionary_encode()
+        words = np.full(len(self.words), len(lowered))
+        fresh = equal_runs(self.text_of_word, self.words)[:-1]
+        words[fresh] = self.words[fresh]
+        return plain.dictionary, plain.indices.to_numpy()[words]
 
     def word_counts(self, wanted: list[str], rows: np.ndarray) -> np.ndarray:
-        """How often some texts hold each of the wanted :meth:`plain_words`, and last all other words."""
+        """How often some texts hold each of the wanted :attr:`plain_words`, and last all other words."""
         n_bins = len(wanted) + 1
-        bins = pc.index_in(self.plain_words(), pa.array(wanted, pa.string())).fill_null(len(wanted))
-        cells = self.text_of_word * n_bins + bins.to_numpy()[self.words]
+        vocabulary, words = self.plain_words
+        bins = pc.index_in(vocabulary, pa.array(wanted, pa.string())).fill_null(len(wanted))
+        cells = self.text_of_word * n_bins + bins.to_numpy()[words]
         return np.bincount(cells, minlength=len(self.n_words) * n_bins).reshape(-1, n_bins)[rows]
 
     def _in_repeated_window(self) -> np.ndarray:
