@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from tests.helpers import rows, settings
+from tests.helpers import record_sizes, rows, settings
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING, documents, prose
-from weftline.llm import chosen_paths
+from weftline.llm import chosen_paths, tiles
 from weftline.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes, similar_pairs
 from weftline.llm.shingles import fewest_agreeing, recall_bound
 from weftline.plans.sizing import TASK_ROWS_SETTING
@@ -45,6 +45,21 @@ def test_split_buckets_tiles_and_further_runs_change_nothing(spark, monkeypatch)
         assert rows(found) == brute_force.duplicate_classes(docs)
 
 
+def test_a_crowd_of_close_variants_is_counted_exactly_without_being_compared(spark, monkeypatch):
+    words = prose(7, 200).split()
+
+    def variant(*places):
+        return " ".join(f"{word}x{len(places)}" if at in places else word for at, word in enumerate(words))
+
+    close = [variant(at) for at in range(150)]
+    fringe = [variant(10, 60, 110), variant(20, 70, 120, 170), variant(30, 80, 130, 160, 190)]
+    docs = list(enumerate([*close, *close[:5], *fringe, prose(8, 200)]))
+    joined = record_sizes(monkeypatch, tiles, "pair_join")
+    with settings(spark, {TASK_ROWS_SETTING: "10000"}):
+        assert rows(duplicate_classes(documents(spark, docs))) == brute_force.duplicate_classes(docs)
+    assert max(joined[1:]) < 2 * len(docs)
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_below_it_are_not(spark):
     texts = [[f"w{seed}x{at}" for at in range(104)] for seed in range(1000)]
     docs = [(2 * seed, " ".join(words)) for seed, words in enumerate(texts)]

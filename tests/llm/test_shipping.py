@@ -13,6 +13,7 @@ from weftline.llm import (
     quality,
     site_templates,
     suffix_dedup,
+    tiles,
     token_files,
     warc,
 )
@@ -25,6 +26,7 @@ TASK_CODE = {
     quality: "_tally _measure",
     site_templates: "_fingerprint _extract",
     suffix_dedup: "_route _judge _cut_out",
+    tiles: "_centres _distances",
     token_files: "_tokenise _write_blocks _read_blocks",
     warc: "_write_shards _read_files",
 }

@@ -3,7 +3,8 @@
 Documents with equal n-gram sets are joined once, as one set. The chosen-path search says which sets
 must be compared. Sets that lie close together are then put in the same tile, and any two tiles that
 hold a candidate pair are compared in full and exactly. Every set has one tile, so a link is found once,
-and links can be counted and merged into classes inside the task without being listed.
+and links can be counted and merged into classes inside the task without being listed. Within a large
+group of close variants of one text, they follow from the triangle inequality without any comparison.
 
 No link is ever false. One at the threshold is found with at least the probability ``recall``, and
 closer ones almost surely.
@@ -25,16 +26,12 @@ from weftline.functions.kernels import link_to_smallest
 from weftline.llm.batches import binary_array, blocks, equal_runs, prefer_small_batches, whole_groups
 from weftline.llm.chosen_paths import candidate_cells
 from weftline.llm.keys import KEY, KEY_SCHEMA, attach, keyed
-from weftline.llm.shingles import N_HASHES, jaccard_matrix, shingle_sets, signatures
+from weftline.llm.shingles import N_HASHES, SHINGLING_BYTES, jaccard_matrix, shingle_sets, signatures
+from weftline.llm.tiles import clique_links, tile_pairs, tiled_texts, with_cliques
 from weftline.operators.graph.components import merge_roots
-from weftline.plans import sizing
-from weftline.plans.joins import lookup, pair_join
+from weftline.plans.joins import lookup
 from weftline.plans.snapshots import Snapshot, snapshot
 
-_SKETCHING_BYTES = 1 << 19
-# A set weighs at least this many shingles in a tile, which bounds the number of sets there too.
-_LEAST_WEIGHT = 1000
-
 _SKETCHES = f"{KEY_SCHEMA}, doc_id bigint, digest binary, n_shingles bigint, signature binary, sketch binary"
 
 
@@ -75,7 +72,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_a, doc_b, jaccard`` for each link between different n-gram sets, named by their first documents."""
     sets = _distinct_sets(_sketches(docs, similarity))
-    pairs = _tile_pairs(docs, sets, similarity)
+    cells = candidate_cells(sets, similarity.threshold, similarity.recall, similarity.bucket_size)
+    pairs = tile_pairs(tiled_texts(docs, sets, cells), cells)
     return pairs.mapInArrow(partial(_list_links, similarity), "doc_a bigint, doc_b bigint, jaccard double")
 
 
@@ -83,9 +81,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``KEY, doc_id, n_links`` and the ``first`` document of the class, for every row."""
     sketches = _sketches(docs, similarity)
     sets = _distinct_sets(sketches)
-    summarise = partial(_summarise_links, similarity)
-    linked = snapshot(_tile_pairs(docs, sets, similarity).mapInArrow(summarise, "set bigint, root bigint, n bigint"))
-
+    linked = _link_summaries(docs, sets, similarity)
     labels = merge_roots(linked.frame.selectExpr("set AS vertex", "root", "xxhash64(root) AS rank"))
     related = snapshot(
         sets.frame.select("set", "digest", "first", "n_copies")
@@ -104,6 +100,15 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return classes.frame
 
 
+def _link_summaries(docs: DataFrame, sets: Snapshot, similarity: Similarity) -> Snapshot:
+    """``set, root, n``: a set reaches each of its roots, and its ``n`` add up to the documents that it is linked to."""
+    cells = candidate_cells(sets, similarity.threshold, similarity.recall, similarity.bucket_size)
+    texts = with_cliques(tiled_texts(docs, sets, cells), similarity.threshold, similarity.n_words)
+    summarise = partial(_summarise_links, similarity)
+    compared = tile_pairs(texts, cells).mapInArrow(summarise, "set bigint, root bigint, n bigint")
+    return snapshot(compared.union(clique_links(texts)) if texts.metrics["n_in_cliques"] else compared)
+
+
 def _sketches(docs: DataFrame, similarity: Similarity) -> Snapshot:
     prefer_small_batches(docs.sparkSession)
     sketches = keyed(docs).drop("row").mapInArrow(partial(_sketch, similarity.n_words), _SKETCHES)
@@ -122,32 +127,8 @@ def _distinct_sets(sketches: Snapshot) -> Snapshot:
     return snapshot(sets.withColumn("set", F.monotonically_increasing_id()))
 
 
-def _tile_pairs(docs: DataFrame, sets: Snapshot, similarity: Similarity) -> DataFrame:
-    """The texts of both tiles of each ``pair`` that must be compared, with the rows of a pair together."""
-    spark = docs.sparkSession
-    cells = candidate_cells(sets, similarity.threshold, similarity.recall, similarity.bucket_size)
-    homes = cells.frame.groupBy("set").agg(F.min("smallest").alias("home"))
-    housed = snapshot(sets.frame.select("set", "first.*", "n_copies", "n_shingles").join(homes.hint("merge"), "set"))
-
-    tile_weight = max(sizing.task_rows(spark) // 2, 4 * _LEAST_WEIGHT)
-    n_tiles = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))) / tile_weight)
-    sizes = housed.grouped("home", n=F.count("*"), n_tiles=n_tiles)
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("set"), F.col("n_tiles")))
-    members = snapshot(lookup(housed, sizes, "home", load="n").select(*KEY, "set", "n_copies", tile.alias("tile")))
-
-    met = snapshot(lookup(cells, members.select("set", "tile"), "set").select("cell", "tile").distinct())
-    pairs = pair_join(met.select("cell", left="tile"), met.select("cell", right="tile"), "cell")
-    pairs = pairs.where("left <= right").select("left", "right").distinct()
-    sides = pairs.selectExpr(
-        "xxhash64(left, right) AS pair", "left", "right", "explode(array_distinct(array(left, right))) AS tile"
-    )
-    texts = snapshot(attach(keyed(docs).drop("row"), members).dropDuplicates(KEY))
-    rows = pair_join(texts, sides, "tile")
-    return rows.repartition(sizing.parallelism(spark), "pair").sortWithinPartitions("pair", "left", "right", *KEY)
-
-
 def _sketch(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text", _SKETCHING_BYTES):
+    for block in blocks(batches, "text", SHINGLING_BYTES):
         sets = shingle_sets(block["text"], n_words)
         tokens = signatures(sets).ravel()
         bounds = np.arange(len(sets) + 1) * N_HASHES
@@ -166,7 +147,7 @@ def _links(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of whole tile pairs, each with the earlier row, the later row and the similarity of its links."""
-    for block in whole_groups(blocks(batches, "text", _SKETCHING_BYTES), "pair"):
+    for block in whole_groups(blocks(batches, "text", SHINGLING_BYTES), "pair"):
         sets = shingle_sets(block["text"], similarity.n_words)
         tile, left_tile, right_tile = (block[name].to_numpy() for name in ("tile", "left", "right"))
         found = []

@@ -11,6 +11,8 @@ from weftline.llm.batches import bounds_of, equal_runs, owners
 from weftline.llm.words import hash_strings, split_words, window_hashes
 
 N_HASHES = 128
+# Texts are turned into sets this much at a time.
+SHINGLING_BYTES = 1 << 19
 
 _MULTIPLIERS = hash_strings(pa.array(map(str, range(N_HASHES)))) | np.uint64(1)
 _CELLS_PER_PRODUCT = 1 << 21
@@ -66,6 +68,18 @@ def jaccard_matrix(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray)
     return common / (sizes[left, None] + sizes[right] - common)
 
 
+def consensus(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that more than half of the sets hold."""
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * counts > len(sets)]
+
+
+def jaccard_distance(one: np.ndarray, other: np.ndarray) -> float:
+    """One less the similarity of two sets, which must not both be empty."""
+    n_common = len(np.intersect1d(one, other, assume_unique=True))
+    return 1 - n_common / (len(one) + len(other) - n_common)
+
+
 def fewest_agreeing(threshold: float, risk: float) -> int:
     """The number of agreeing hashes that a pair at the threshold falls short of with at most this risk."""
     return int(np.searchsorted(np.cumsum(_chances_of_agreeing(threshold)), risk, "right"))
