@@ -33,6 +33,12 @@ def test_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path, any_
     assert rows(records.select("refers_to_record").dropna().distinct()) == rows(response)
 
 
+def test_restored_pages_equal_the_archived_ones(spark, tmp_path, any_size):
+    pages = [*SITE, SITE[1], (None, "http://x.test", "<p>copy"), (1, "http://x.test", ""), (2, "http://x.test", None)]
+    warc.write_warc(documents(spark, pages, PAGES), str(tmp_path / "out"))
+    assert rows(warc.restore_pages(spark, str(tmp_path / "out"))) == rows(frame(spark, pages, PAGES).fillna(""))
+
+
 def test_files_are_sorted_rolled_listed_and_the_same_every_time(spark, tmp_path):
     layout = {"n_shards": 3, "file_bytes": 4000}
     manifest = warc.write_warc(frame(spark, SITE, PAGES).coalesce(1), str(tmp_path / "a"), **layout)

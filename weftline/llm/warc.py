@@ -22,7 +22,7 @@ from weftline.llm.keys import KEY, KEY_SCHEMA, key_columns
 from weftline.llm.shards import ShardFolder, commit_shards, open_shards
 from weftline.llm.warc_records import info_record, page_record, read_pages
 from weftline.plans import sizing
-from weftline.plans.joins import lookup
+from weftline.plans.joins import adaptive_lookup, lookup
 from weftline.plans.snapshots import snapshot
 
 _KEYS_PER_SHARD = 100
@@ -115,6 +115,21 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return listed.mapInArrow(partial(_read_files, folder), from_arrow_schema(_RECORDS))
 
 
+def restore_pages(spark: SparkSession, path: str) -> DataFrame:
+    """``page_id, url, html`` of every archived page, a revisit with the payload of its response.
+
+    URLs come back as they were written, and HTML that was null comes back empty.
+    """
+    records = snapshot(read_warc(spark, path))
+    responses = records.frame.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").select("page_id", "url", record_id="refers_to_record")
+    demand = revisits.grouped("record_id", n_revisits=F.count("*"))
+    revisited = adaptive_lookup(responses.select("record_id", "payload"), demand, "record_id")
+    copies = lookup(revisits, revisited, "record_id", load="n_revisits")
+    columns = ["page_id", "url", F.col("payload").cast("string").alias("html")]
+    return responses.select(columns).union(copies.select(columns))
+
+
 def _shard(keys: DataFrame, n_shards: int) -> Column:
     """The range of a row's key, found by bisection.
 
