@@ -54,15 +54,24 @@ def commit_shards(spark: SparkSession, path: str, write_files: Callable[[ShardFo
     temporary = files.OwnedFolder(spark, path, "_temporary")
     files.make_folder(spark, temporary.path)
     try:
-        manifest = write_files(ShardFolder(_uri(spark, path), temporary.name))
-        with session.discarding_shuffles(spark):
-            manifest.write.parquet(f"{temporary.path}/{_MANIFEST}")
-        files.move(spark, f"{temporary.path}/{_MANIFEST}", f"{path}/{_MANIFEST}")
+        commit_table(write_files(ShardFolder(_uri(spark, path), temporary.name)), f"{path}/{_MANIFEST}")
     finally:
         temporary.remove()
     return open_shards(spark, path)[1]
 
 
+def commit_table(table: DataFrame, path: str) -> None:
+    """Write Parquet files to the new folder ``path``, which appears only once they are complete."""
+    spark = table.sparkSession
+    temporary = files.OwnedFolder(spark, files.split_path(spark, path)[0], "_temporary")
+    try:
+        with session.discarding_shuffles(spark):
+            table.write.parquet(temporary.path)
+        files.move(spark, temporary.path, path)
+    finally:
+        temporary.remove()
+
+
 def open_shards(spark: SparkSession, path: str) -> tuple[ShardFolder, DataFrame]:
     """A committed folder and its manifest."""
     if not files.exists(spark, f"{path}/{_MANIFEST}"):
