@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its result
 is written as Parquet and read again by the next. All but the last return the columns of their input.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--stages FOLDER]
 """
 
 import argparse
@@ -17,8 +17,10 @@ from weftline.llm.near_duplicates import Similarity, drop_near_duplicates
 from weftline.llm.packing import pack_documents
 from weftline.llm.quality import keep_good
 from weftline.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_corpus_table, tokenizer_file
+from weftline.llm.shards import commit_table
 from weftline.plans.snapshots import scratch_folder, scratch_scope, write_snapshot
 from weftline.session import get_session
+from weftline.sources import files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,9 +74,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def resume(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result under ``stages_dir``, and skip the stages found there.
+
+    Results are filed under a fingerprint of the input files, so changed tables start afresh. After changing
+    a stage or the tokenizer, take a new folder.
+    """
+    docs, root = read_corpus_table(spark, sf_dir, "documents"), f"{stages_dir}/{_fingerprint(spark, sf_dir)}"
+    for number, (name, stage) in enumerate(STAGES, 1):
+        path = f"{root}/{number}-{name}"
+        if not files.exists(spark, path):
+            with scratch_scope(spark):
+                commit_table(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
+    return docs
+
+
+def _fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    tables = [f"{sf_dir}/documents.parquet", f"{sf_dir}/benchmark.parquet"]
+    listing = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return listing.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
+def main() -> None:
+    """Run the pipeline as the command line asks."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
-    arguments = parser.parse_args()
-    run(get_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("--stages", help="keep each stage's result here, so that a stopped run can be continued")
+    options = parser.parse_args()
+    spark = get_session("corpus-pipeline")
+    if files.exists(spark, options.output):
+        parser.error(f"{options.output} already exists")
+    pieces = resume(spark, options.tables, options.stages) if options.stages else run(spark, options.tables)
+    commit_table(pieces, options.output)
+
+
+if __name__ == "__main__":
+    main()
