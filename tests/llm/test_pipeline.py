@@ -1,6 +1,8 @@
 """The corpus pipeline on made-up documents with one planted case for each stage."""
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import frame, rows
@@ -42,6 +44,30 @@ def test_each_stage_takes_out_its_own_case(spark, folder, word_tokenizer):
     assert b"".join(piece.ids for piece in packed) == b"".join(token_ids(word_tokenizer, texts.values()))
 
 
+def test_a_stopped_run_goes_on_from_its_last_stage_unless_the_input_changed(spark, folder, monkeypatch):
+    started = []
+
+    def appending(name, suffix):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.withColumn("text", F.concat("text", suffix))
+
+        return name, stage
+
+    def resumed(last_suffix):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [appending("one", F.lit("1")), appending("two", last_suffix)])
+        return rows(corpus_pipeline.resume(spark, folder, f"{folder}/stages").select("text"))
+
+    frame(spark, [(1, "a")], COLUMNS).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(PySparkException, match="stopped"):
+        resumed(F.raise_error("stopped").cast("string"))
+    assert resumed(F.lit("2")) == resumed(F.lit("2")) == [("a12",)]
+    assert started == ["one", "two", "two"]
+
+    frame(spark, [(2, "b")], COLUMNS).write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert resumed(F.lit("2")) == [("a12",), ("b12",)]
+
+
 def test_a_run_on_an_empty_table(spark, folder, tokenizer_dir):
     frame(spark, [], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, folder)
