@@ -1,5 +1,7 @@
 """Helpers for code that works on Arrow batches inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -21,6 +23,13 @@ def prefer_small_batches(spark: SparkSession) -> None:
     session.prefer(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BLOCK_BYTES)})
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold it through later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs begins, followed by where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
@@ -87,6 +96,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = BLOCK_
                 held, room = [], n_bytes
     if held:
         yield pa.concat_batches(held)
+    release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -100,3 +110,4 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch[last_group:])
     if held:
         yield pa.concat_batches(held)
+    release_memory()
