@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,15 +69,14 @@ def test_trending_words_set_late_rows_aside(spark, tmp_path):
     assert rows(job.read("set_aside").select("line_id", "reason")) == [(3, "late"), (4, "undated")]
 
 
-def test_trending_words_forget_old_ids_and_still_count_each_line_once(spark, tmp_path):
-    lines = [(day, None, "a", at(24 * day), at(24 * day)) for day in range(12)]
-    job = TrendingWords(spark, str(tmp_path), memory=timedelta(days=2))
-    for batch_id, batch in enumerate([lines[:6], [lines[0], *lines[4:]]]):
-        feed(job, batch_id, frame(spark, batch, LINES))
-    assert rows(job.read("daily_counts").select("n")) == [(1,)] * 12
-    assert rows(job.read("set_aside").select("line_id", "reason")) == [(0, "expired")]
-    job.compact()
-    assert job.store.latest().table("seen").n_rows == 3
+@pytest.mark.parametrize("batches", [[[0, 1, 2]], [[2], [0, 2], [1, 0]]])
+def test_trending_words_count_a_feed_that_lags_by_months_and_each_line_once(spark, tmp_path, batches):
+    lines = [(number, None, word, at(1080 * number), at(1080 * number)) for number, word in enumerate("abc")]
+    job = TrendingWords(spark, str(tmp_path))
+    for batch_id, batch in enumerate(batches):
+        feed(job, batch_id, frame(spark, [lines[number] for number in batch], LINES))
+    assert rows(job.result(min_count=1)) == [(line[3].date(), line[2], 1, 0) for line in lines]
+    assert rows(job.read("set_aside")) == []
 
 
 def test_vocabulary_growth_takes_late_and_repeated_rows(spark, tmp_path):

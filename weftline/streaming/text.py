@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weftline.functions.arrays import elements
@@ -75,27 +75,21 @@ class TrendingWords(StreamJob):
     A row is late by its own two timestamps, not by a watermark, so the outcome does not depend on how
     the stream is cut into batches. Late and undated lines go to table ``set_aside``.
 
-    A row that is sent again keeps its first ``arrived_at``. So an id is forgotten once the stream has
-    moved ``memory`` past its arrival, and a row older than that is taken for a repeat. It is set aside as
-    ``expired`` rather than dropped. First deliveries must not lag the stream by more than ``memory``.
+    No id is ever forgotten, so a feed may lag the others by any length of time. A row that is sent again
+    keeps its first ``arrived_at``. The ids are therefore stored in order of arrival, and a batch reads only
+    the stretch that its own rows span.
     """
 
     schemas = {
         "daily_counts": "day date, word string, n bigint",
         "set_aside": "line_id bigint, line string, written_at timestamp, arrived_at timestamp, reason string",
-        "seen": "line_id bigint, arrived_at timestamp",
+        # In microseconds, since Spark's Parquet timestamps have no statistics that a filter could skip by.
+        "seen": "line_id bigint, arrival bigint",
     }
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        max_delay: timedelta = timedelta(hours=24),
-        memory: timedelta = timedelta(days=31),
-    ):
-        super().__init__(spark, root, max_delay=max_delay.total_seconds(), memory=memory.total_seconds())
+    def __init__(self, spark: SparkSession, root: str, max_delay: timedelta = timedelta(hours=24)):
+        super().__init__(spark, root, max_delay=max_delay.total_seconds())
         self.max_delay = max_delay
-        self.memory = memory
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("line_id", "line", "written_at", "arrived_at")
@@ -103,31 +97,22 @@ class TrendingWords(StreamJob):
     def merge(self, batch: Snapshot, transaction: Transaction) -> None:
         arrival = F.unix_micros("arrived_at")
         first, last = batch.frame.agg(F.min(arrival), F.max(arrival)).first()
-        seen = transaction.table("seen").where(arrival.between(first, last)).select("line_id")
-        reason = (
-            F.when(self._is_forgotten(transaction), "expired")
-            .when(F.col("written_at").isNull(), "undated")
-            .when(arrival - F.unix_micros("written_at") > micros(self.max_delay), "late")
-        )
+        seen = transaction.table("seen").where(F.col("arrival").between(first, last)).select("line_id")
+        delay = arrival - F.unix_micros("written_at")
+        reason = F.when(F.col("written_at").isNull(), "undated").when(delay > micros(self.max_delay), "late")
         lines = snapshot(lookup(batch, seen, "line_id", "anti").distinct().withColumn("reason", reason)).frame
 
         words = elements(cooccurrence.line_words(lines.where("reason IS NULL")), "words", "word")
         counts = words.groupBy(utc_day("written_at").alias("day"), "word").agg(F.count("*").alias("n"))
         self._append(transaction, "daily_counts", counts)
         self._append(transaction, "set_aside", lines.where("reason IS NOT NULL"))
-        transaction.properties["now"] = max(last, transaction.properties.get("now", last))
-        self._append(transaction, "seen", self.fold("seen", lines, transaction))
+        self._append(transaction, "seen", self.fold("seen", lines.withColumn("arrival", arrival), transaction))
 
     def fold(self, name: str, rows: DataFrame, version: Version) -> DataFrame:
         if name == "seen":
-            return rows.where(~self._is_forgotten(version))
+            return rows.select("line_id", "arrival").sortWithinPartitions("arrival")
         return summed(rows, "day", "word") if name == "daily_counts" else rows
 
-    def _is_forgotten(self, version: Version) -> Column:
-        if "now" not in version.properties:
-            return F.lit(False)
-        return F.unix_micros("arrived_at") < version.properties["now"] - micros(self.memory)
-
     def result(self, min_count: int = 5, min_growth: int = 3) -> DataFrame:
         """``day, word, n_today, n_before`` for words at least ``min_growth`` times as frequent as the day before."""
         day_before = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
