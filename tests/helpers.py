@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,7 +45,12 @@ def frame(spark, values, schema):
 def rows(result):
     """The rows as tuples, arrays as tuples too, in ascending order with nulls first."""
     plain = (tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in result.collect())
-    return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
+    return in_order(plain)
+
+
+def in_order(values):
+    """Tuples in ascending order with nulls first."""
+    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
 def plan_of(result):
@@ -72,6 +78,12 @@ def at(hours):
     return datetime(2025, 3, 1, tzinfo=timezone.utc) + timedelta(hours=hours)
 
 
+def in_hours(result):
+    """``result`` with each timestamp as the number of hours that :func:`at` would take."""
+    times = [name for name, kind in result.dtypes if kind == "timestamp"]
+    return result.withColumns({name: (F.unix_micros(name) - int(at(0).timestamp() * 1e6)) / 3.6e9 for name in times})
+
+
 def write_files(folder: Path, contents):
     """Create ``folder`` with text files, keeping their line ends as given."""
     folder.mkdir(parents=True, exist_ok=True)

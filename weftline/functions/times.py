@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weftline.functions.columns import named
 from weftline.functions.numbers import quotient
 
 
@@ -22,3 +23,22 @@ def period_number(instant_micros: Column, span: timedelta) -> Column:
 def utc_day(timestamp: Column | str) -> Column:
     """The calendar date in UTC."""
     return F.date_from_unix_date(period_number(F.unix_micros(timestamp), timedelta(days=1)).cast("int"))
+
+
+def instant(rows: DataFrame, name: str) -> Column:
+    """A column of integers as it is, and one of timestamps or UTC dates as microseconds since the epoch."""
+    kind = dict(rows.dtypes)[name]
+    if kind == "timestamp":
+        return F.unix_micros(named(name))
+    if kind == "timestamp_ntz":
+        return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), named(name))
+    if kind == "date":
+        return F.unix_date(named(name)) * F.lit(micros(timedelta(days=1)))
+    if kind in ("tinyint", "smallint", "int", "bigint"):
+        return named(name).cast("bigint")
+    raise ValueError(f"{name} must hold timestamps, dates or integers, not {kind}")
+
+
+def duration(span: timedelta) -> str:
+    """``span`` as windows and watermarks take it."""
+    return f"{micros(span)} microseconds"

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.functions.arrays import joined
-from weftline.operators.graph import centrality, components, cycles, estimates, strong, structure, temporal, traversal
+from weftline.operators.graph import (
+    activity,
+    centrality,
+    components,
+    cycles,
+    estimates,
+    strong,
+    structure,
+    temporal,
+    traversal,
+)
 from weftline.operators.graph.communities import communities
 from weftline.operators.graph.cores import core_numbers
 from weftline.operators.sets.grouped import similar_groups
@@ -72,6 +82,21 @@ def time_ordered_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return trips.select(joined("vertices").alias("vertices"), F.size("vertices").alias("k"), "n_trips", "first_start")
 
 
+def edge_predecessors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each edge event with the latest earlier event that led into its source, to trace a flow backwards."""
+    return activity.predecessors(edges(spark, folder))
+
+
+def edge_span_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """For each edge, how many others into the same vertex were active between its first and last sighting."""
+    return activity.span_overlaps(edges(spark, folder))
+
+
+def concurrent_relays(spark: SparkSession, folder: str) -> DataFrame:
+    """The routes of two edges that were active at the same time, and so could have relayed something."""
+    return activity.concurrent_relays(edges(spark, folder))
+
+
 def clustering_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """The triangles at each vertex, and how tightly its neighbours are linked."""
     return structure.clustering_coefficients(edges(spark, folder))

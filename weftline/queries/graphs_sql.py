@@ -71,6 +71,28 @@ SELECT array_to_string(route, ',') AS vertices, len(route)::INT AS k, count(*) A
        make_timestamp(min(first_t)) AS first_start
 FROM trips WHERE len(route) >= 3 AND tip = route[1] GROUP BY route"""
 
+_EVENTS = """
+events AS (SELECT DISTINCT src, dst, epoch_us(created_at) AS t FROM graph_edges WHERE src != dst AND t IS NOT NULL),
+spans AS (SELECT src, dst, min(t) AS first_t, max(t) AS last_t FROM events GROUP BY src, dst)"""
+
+EDGE_PREDECESSORS = f"""
+WITH {_EVENTS},
+arrivals AS (SELECT dst, t, min(src) AS src FROM events GROUP BY dst, t)
+SELECT e.src, e.dst, make_timestamp(e.t) AS created_at, a.src AS prev_src, make_timestamp(a.t) AS prev_created_at
+FROM events e ASOF LEFT JOIN arrivals a ON e.src = a.dst AND e.t > a.t"""
+
+EDGE_SPAN_OVERLAPS = f"""
+WITH {_EVENTS}
+SELECT a.src, dst, make_timestamp(a.first_t) AS first_created, make_timestamp(a.last_t) AS last_created,
+       count(*) - 1 AS n_overlaps
+FROM spans a JOIN spans b USING (dst) WHERE a.first_t <= b.last_t AND b.first_t <= a.last_t GROUP BY ALL"""
+
+CONCURRENT_RELAYS = f"""
+WITH {_EVENTS}
+SELECT a.src, a.dst AS via, b.dst, make_timestamp(greatest(a.first_t, b.first_t)) AS opened_at,
+       make_timestamp(least(a.last_t, b.last_t)) AS closed_at
+FROM spans a JOIN spans b ON a.dst = b.src WHERE a.src != b.dst AND opened_at <= closed_at"""
+
 CLUSTERING_COEFFICIENTS = f"""
 WITH {_GRAPH},
 links AS (SELECT * FROM edges UNION SELECT dst, src FROM edges),
