@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from weftline.plans.snapshots import scratch_folder
 from weftline.queries.inputs import collections, edges
 from weftline.sources.tables import read_table
+from weftline.streaming.answers import UnansweredEdges
 from weftline.streaming.backfill import backfill
 from weftline.streaming.graph import CycleAlerts, EdgeSightings, RecentCounts
 from weftline.streaming.ratings import RecommendationUpdates
+from weftline.streaming.sessions import RatingSessions
 from weftline.streaming.sets import MembershipFlags, WindowedSimilarityJoin
+from weftline.streaming.silences import SilentItems
 from weftline.streaming.text import IndexUpdates, LineSample, RelativeFrequencyUpdates, TrendingWords, VocabularyGrowth
 
 
@@ -71,5 +74,20 @@ def stream_recommendation_updates(spark: SparkSession, folder: str) -> DataFrame
     return backfill(RecommendationUpdates(spark, _new_store(spark), k=10), read_table(spark, folder, "user_ratings"))
 
 
+def stream_rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's sessions of ratings at most 30 minutes apart, also where a delayed rating joins two."""
+    return backfill(RatingSessions(spark, _new_store(spark)), read_table(spark, folder, "user_ratings"))
+
+
+def stream_unanswered_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The edge events that got no edge back within 24 hours, each reported once."""
+    return backfill(UnansweredEdges(spark, _new_store(spark)), edges(spark, folder))
+
+
+def stream_silent_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert whenever an item went two days without a rating, even if it was never rated again."""
+    return backfill(SilentItems(spark, _new_store(spark)), read_table(spark, folder, "user_ratings"))
+
+
 def _new_store(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream").path

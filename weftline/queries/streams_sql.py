@@ -36,3 +36,37 @@ FROM overlap
 JOIN (SELECT DISTINCT record AS r_record, epoch_us(arrived_at) AS r_time FROM r) USING (r_record)
 JOIN (SELECT DISTINCT record AS s_record, epoch_us(arrived_at) AS s_time FROM s) USING (s_record)
 WHERE sim >= 0.5 AND abs(r_time - s_time) <= 2 * 86400000000"""
+
+_HOUR = 3_600_000_000
+_TIMELY_RATINGS = f"""
+ratings AS (
+    SELECT DISTINCT rating_id, user_id, item_id, epoch_us(rated_at) AS t FROM user_ratings
+    WHERE epoch_us(arrived_at) - t BETWEEN 0 AND {24 * _HOUR})"""
+
+
+def _runs_of(key: str, gap: int) -> str:
+    """Common table ``runs``: the timely ratings of each ``key``, cut where two lie more than ``gap`` apart."""
+    return f"""{_TIMELY_RATINGS},
+marked AS (SELECT *, t - lag(t, 1, t) OVER (PARTITION BY {key} ORDER BY t) > {gap} AS is_new FROM ratings),
+numbered AS (SELECT *, sum(is_new::INT) OVER (PARTITION BY {key} ORDER BY t) AS run FROM marked),
+runs AS (SELECT {key}, min(t) AS first_t, max(t) AS last_t, count(*) AS n_ratings FROM numbered GROUP BY {key}, run)"""
+
+
+STREAM_RATING_SESSIONS = f"""
+WITH {_runs_of("user_id", _HOUR // 2)}
+SELECT user_id, make_timestamp(first_t) AS first_rated, make_timestamp(last_t) AS last_rated, n_ratings
+FROM runs WHERE user_id IS NOT NULL"""
+
+STREAM_SILENT_ITEMS = f"""
+WITH {_runs_of("item_id", 48 * _HOUR)}
+SELECT item_id, make_timestamp(last_t) AS last_rated, make_timestamp(last_t + {48 * _HOUR}) AS alert_at, n_ratings
+FROM runs WHERE last_t + {48 * _HOUR} < (SELECT max(t) FROM ratings)"""
+
+STREAM_UNANSWERED_EDGES = f"""
+WITH timely AS (
+    SELECT DISTINCT src, dst, epoch_us(created_at) AS t, t + {24 * _HOUR} AS due FROM graph_edges
+    WHERE src != dst AND epoch_us(arrived_at) - t BETWEEN 0 AND {24 * _HOUR})
+SELECT src, dst, make_timestamp(t) AS created_at, make_timestamp(due) AS due_at
+FROM timely e
+WHERE due < (SELECT max(t) FROM timely)
+  AND NOT EXISTS (FROM timely a WHERE a.src = e.dst AND a.dst = e.src AND a.t BETWEEN e.t AND e.due)"""

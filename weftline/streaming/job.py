@@ -20,6 +20,11 @@ class StreamJob(MaintainedTables, ABC):
     time and reflects whole batches only.
     """
 
+    @property
+    def checkpoint(self) -> str:
+        """The folder in which Spark keeps the stream's offsets and state."""
+        return f"{self.store.root}/checkpoint"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming steps that come before :meth:`merge`, such as removing duplicates."""
         return stream
@@ -38,7 +43,7 @@ class StreamJob(MaintainedTables, ABC):
         return (
             self.prepare(*streams)
             .writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.store.root}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )
@@ -50,4 +55,5 @@ class StreamJob(MaintainedTables, ABC):
             batch = snapshot(rows).in_session(self.spark)
             if batch.n_rows and not self.store.latest().has_applied(_SOURCE, batch_id):
                 with self.transaction(_SOURCE, batch_id) as transaction:
+                    transaction.properties["batch_id"] = batch_id
                     self.merge(batch, transaction)
