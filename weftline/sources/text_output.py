@@ -7,16 +7,23 @@
 Numbers are printed with enough digits to be read back unchanged. No writer overwrites anything.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weftline.functions.numbers import quotient
+from weftline.functions.text import id_order
 from weftline.operators.text.cooccurrence import order_followers
-from weftline.operators.text.index import inverted_index
+from weftline.plans.snapshots import Snapshot, snapshot
+from weftline.plans.sweeps import SLICE, Slices, smallest_slice
 from weftline.sources import files
+from weftline.sources.index_files import LAYOUT_FILE
+
+_LINES_PER_PIECE = 1024
 
 
 @contextmanager
@@ -40,14 +47,30 @@ def staged_output(spark: SparkSession, path: str, replace: bool = False) -> Iter
         raise
 
 
-def write_inverted_index(postings: DataFrame, path: str, num_partitions: int) -> None:
-    """Write at most ``num_partitions`` sorted files, with all postings of a term in the same one.
+def write_inverted_index(postings: DataFrame, path: str, num_partitions: int, n_docs: int | None = None) -> None:
+    """Write at most ``num_partitions`` files, sorted by term and numeric id, with all postings of a term in one.
+
+    A very common term is sorted in slices by many tasks, and its file's task only puts the finished pieces
+    together. If the number of documents ``n_docs`` shows that there can be no such term, none is looked for.
 
     Terms may hold tabs, so the last tab of a line is the separator. A tab within an id is written as
     a space, which an id read from a document file cannot hold.
     """
-    doc_id = F.replace(F.col("doc_id").cast("string"), F.lit("\t"), F.lit(" "))
-    _write(inverted_index(postings, num_partitions), path, F.col("term"), "\t", doc_id, ",", F.col("weight"))
+    if num_partitions < 1:
+        raise ValueError(f"at least one partition is needed, not {num_partitions}")
+    spark, doc_id = postings.sparkSession, F.col("doc_id")
+    place = F.struct(id_order(doc_id), doc_id) if dict(postings.dtypes)["doc_id"] == "string" else doc_id
+    line = _line(F.col("term"), "\t", F.replace(doc_id.cast("string"), F.lit("\t"), F.lit(" ")), ",", F.col("weight"))
+    pieces = postings.select("term", "doc_id", "weight", F.lit(None).cast("string").alias("lines"))
+    if n_docs is None or n_docs > smallest_slice(spark):
+        pieces = _with_sorted_pieces(snapshot(pieces), place, line)
+
+    number = F.pmod(F.crc32("term"), F.lit(num_partitions)).cast("int")
+    # As a column the place is computed once per row, rather than in every comparison.
+    ordered = pieces.repartitionById(num_partitions, number).withColumn("place", place)
+    text = ordered.sortWithinPartitions("term", "place").select(F.coalesce("lines", line))
+    text.write.option("maxRecordsPerFile", 0).text(path, compression="none")
+    files.write_text(spark, f"{path}/{LAYOUT_FILE}", json.dumps({"files": num_partitions}))
 
 
 def write_relative_frequency(frequencies: DataFrame, path: str) -> None:
@@ -91,8 +114,27 @@ def read_similar_pairs(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _with_sorted_pieces(postings: Snapshot, place: Column, line: Column) -> DataFrame:
+    """Replace the postings of each term that outgrows a task by runs of finished ``lines``, under their first id."""
+    placed = postings.select("*", place.alias("place"))
+    slices = Slices(placed, ["term"], ["place"])
+    if not slices:
+        return postings.frame
+    sliced = slices.number(placed.frame)
+    piece = quotient(F.row_number().over(Window.partitionBy("term", SLICE).orderBy("place")), _LINES_PER_PIECE)
+    lines = F.array_join(F.sort_array(F.collect_list(F.struct("place", line.alias("line"))))["line"], "\n")
+    runs = sliced.where(F.col(SLICE).isNotNull()).withColumn("piece", piece).groupBy("term", SLICE, "piece")
+    finished = runs.agg(F.min_by("doc_id", "place").alias("doc_id"), lines.alias("lines"))
+    whole = sliced.where(F.col(SLICE).isNull())
+    return whole.unionByName(finished, allowMissingColumns=True).select(postings.frame.columns)
+
+
+def _line(*pieces: Column | str) -> Column:
+    return F.concat(*(F.lit(piece).cast("string") for piece in pieces))
+
+
 def _write(rows: DataFrame, path: str, *pieces: Column | str) -> None:
-    rows.select(F.concat(*(F.lit(piece).cast("string") for piece in pieces))).write.text(path)
+    rows.select(_line(*pieces)).write.text(path)
 
 
 def _read_finished(spark: SparkSession, path: str) -> DataFrame:
