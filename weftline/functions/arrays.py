@@ -39,6 +39,21 @@ def elements(rows: DataFrame, values: Column | str, name: str) -> DataFrame:
     return rows.select("*", F.posexplode_outer(values).alias("index", name)).where(F.col(name).isNotNull())
 
 
+def element_counts(rows: DataFrame, values: str, name: str, count: str) -> DataFrame:
+    """Replace an array without nulls by one row per distinct element, with its ``count`` in that array.
+
+    The array is sorted and its runs are measured, so rows need no key and are not shuffled.
+    """
+    ends = F.transform(values, lambda value, index: F.when(~value.eqNullSafe(F.get(values, index + 1)), index + 1))
+    marked = computed_once(computed_once(rows, values, F.sort_array(values)), "_ends", F.array_compact(ends))
+
+    def run(end: Column, number: Column) -> Column:
+        length = end - F.zeroifnull(F.get("_ends", number - 1))
+        return F.struct(F.get(values, end - 1).alias(name), length.cast("bigint").alias(count))
+
+    return marked.select("*", F.inline(F.transform("_ends", run))).drop(values, "_ends")
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Set a costly column in a way that later filters cannot be pushed through, and so compute again."""
     return rows.withColumn(name, F.explode_outer(F.array(value)))

@@ -6,7 +6,7 @@ carry the version that wrote them, and an edit withdraws all earlier versions of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.jobs.maintained import MaintainedTables, not_superseded
@@ -46,16 +46,15 @@ class EditableIndex(MaintainedTables):
         """
         if self.store.latest().has_applied(f"edits/{batch}"):
             return
-        is_understood = F.col("edit_kind").isin(PUT, DELETE).eqNullSafe(True)
         with self.transaction(f"edits/{batch}") as transaction:
-            offered = snapshot(_latest_edits(edits.where(is_understood)))
+            offered = snapshot(latest_edits(edits.where(is_understood())))
             earlier = restrict(transaction.table("edits"), offered.select("doc_id"), "doc_id")
             applied = earlier.grouped("doc_id", applied=F.max(F.struct("edited_at", "edit_id")))
             compared = lookup(offered, applied, "doc_id", "left")
             winners = compared.where("applied IS NULL OR struct(edited_at, edit_id) > applied")
             self._append(transaction, "edits", winners.withColumn("version", F.lit(transaction.number)))
             self._add(transaction, winners.where(F.col("edit_kind") == PUT), transaction.number)
-            self._append(transaction, "quarantine", edits.where(~is_understood))
+            self._append(transaction, "quarantine", edits.where(~is_understood()))
 
     def postings(self, terms: Sequence[str] | None = None) -> DataFrame:
         """``term, doc_id, tf, df, weight`` as a fresh build would give them, for some terms or for all."""
@@ -67,7 +66,7 @@ class EditableIndex(MaintainedTables):
 
     def fold(self, name: str, rows: DataFrame, version: Version) -> DataFrame:
         if name == "edits":
-            return _latest_edits(rows)
+            return latest_edits(rows)
         if name == "quarantine":
             return rows.distinct()
         return not_superseded(rows, version.table("edits"), ["doc_id"])
@@ -80,5 +79,11 @@ class EditableIndex(MaintainedTables):
         self._append(transaction, "documents", docs.groupBy("doc_id").agg(F.count("*").alias("n_records"), stamp))
 
 
-def _latest_edits(edits: DataFrame) -> DataFrame:
+def is_understood() -> Column:
+    """Whether an edit is a put or a delete."""
+    return F.col("edit_kind").isin(PUT, DELETE).eqNullSafe(True)
+
+
+def latest_edits(edits: DataFrame) -> DataFrame:
+    """Each document's edit with the latest ``edited_at``, and of those the highest ``edit_id``."""
     return top_k(edits, ["doc_id"], [F.desc("edited_at"), F.desc("edit_id")], 1).drop("rank")

@@ -1,10 +1,12 @@
-"""Count good and bad input lines per file, to be looked at before a run."""
+"""Reports on input, to be looked at before a run: good and bad lines per file, and what JSON texts hold."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weftline.plans.snapshots import snapshot
+from weftline.operators.tables.json_profile import Profile, profile_json
+from weftline.plans.snapshots import scratch_scope, snapshot
 from weftline.sources import text_input
+from weftline.sources.store import publish
 from weftline.sources.text_input import Paths
 
 PARSERS = {"docs": text_input.parse_documents, "edges": text_input.parse_edges, "sets": text_input.parse_sets}
@@ -36,6 +38,14 @@ def file_report(spark: SparkSession, source: Paths, kind: str) -> DataFrame:
     )
 
 
+def publish_json_profile(rows: DataFrame, column: str, root: str) -> Profile:
+    """Profile a column of JSON texts, and store the tables ``paths`` and ``quarantine`` at ``root`` in one step."""
+    with scratch_scope(rows.sparkSession):
+        profile = profile_json(rows, column)
+        stored = publish(root, {"paths": profile.paths, "quarantine": profile.malformed})
+    return Profile(stored.read("paths"), stored.read("quarantine"))
+
+
 def _tally(lines: DataFrame, kind: str, *extra: str) -> DataFrame:
     groups = PARSERS[kind](lines).groupBy(F.lit(kind).alias("kind"), "file_name", "status", *extra)
     return groups.agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))

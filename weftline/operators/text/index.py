@@ -5,12 +5,15 @@ record. Records that share an id add up to one document for ``tf``, but count si
 for the corpus size N. A posting's weight is ``tf * log10(N / df)``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions import text
-from weftline.functions.arrays import elements
+from weftline.functions.arrays import element_counts, elements
 from weftline.functions.numbers import quotient, rounded
+from weftline.operators.tables.subtotals import Groupings, subtotals
 from weftline.plans import sizing
 from weftline.plans.joins import lookup
 from weftline.plans.ranking import top_k, with_place
@@ -32,6 +35,11 @@ def term_frequency(docs: DataFrame) -> DataFrame:
     return elements(docs, "terms", "term").groupBy("term", "doc_id").agg(F.count("*").alias("tf"))
 
 
+def record_postings(docs: DataFrame) -> DataFrame:
+    """``term, doc_id, tf`` for each record by itself, so that records which share an id can give equal rows."""
+    return element_counts(docs.select("doc_id", "terms"), "terms", "term", "tf").select("term", "doc_id", "tf")
+
+
 def document_frequency(docs: DataFrame) -> DataFrame:
     """``term, df``: the number of records that hold each term."""
     return elements(docs, F.array_distinct("terms"), "term").groupBy("term").agg(F.count("*").alias("df"))
@@ -99,8 +107,8 @@ def weigh_postings(counts: DataFrame | Snapshot, n_docs: Column | int) -> DataFr
 def inverted_index(postings: DataFrame, num_partitions: int) -> DataFrame:
     """``term, doc_id, weight`` with each term in one partition, sorted by term and numeric id.
 
-    This is the layout of the text index. A common term's list passes through one task here, as a
-    sort that can spill; :func:`sliced_by_term` has no such limit.
+    A common term's list passes through one task here, as a sort that can spill. Neither
+    :func:`sliced_by_term` nor the writer of the text index has that limit.
     """
     if num_partitions < 1:
         raise ValueError(f"at least one partition is needed, not {num_partitions}")
@@ -143,6 +151,12 @@ def corpus_statistics(docs: DataFrame) -> DataFrame:
     return postings.agg(*(F.zeroifnull(total).cast("bigint").alias(name) for name, total in totals.items()))
 
 
+def corpus_subtotals(docs: DataFrame, dimensions: Sequence[str], groupings: Groupings) -> DataFrame:
+    """``level``, the dimensions, and the exact ``n_docs, n_ids, n_occurrences, n_terms`` of each grouping's groups."""
+    totals = subtotals(docs, dimensions, groupings, ids=F.array("doc_id"), terms=F.col("terms"))
+    return totals.toDF("level", *dimensions, "n_docs", "n_ids", "n_occurrences", "n_terms")
+
+
 def posting_blocks(postings: DataFrame, block_size: int = 128) -> DataFrame:
     """Each term's ordered ``doc_ids`` in blocks, with the bounds that let a search skip a block."""
     placed = with_place(postings.select("term", "doc_id", "weight"), ["term"], ["doc_id"])

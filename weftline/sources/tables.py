@@ -18,6 +18,7 @@ SCHEMAS = {
     "doc_files": _FILE_LINES,
     "documents": "doc_id bigint, text string",
     "edge_files": _FILE_LINES,
+    "events": "event_id bigint, props string",
     "graph_edges": "edge_id bigint, src bigint, dst bigint, created_at timestamp, arrived_at timestamp",
     "left_sets": _SET_RECORDS,
     "lineitem": "l_orderkey bigint, l_partkey bigint",
