@@ -1,6 +1,6 @@
-"""Turn the similar pairs of two collections into entities, or into one-to-one links.
+"""Turn the similar pairs of two collections into entities, into a hierarchy, or into one-to-one links.
 
-Both work on pairs of distinct sets and on the members of those sets. Their results grow only with
+All work on pairs of distinct sets and on the members of those sets. Their results grow only with
 the number of ids, so the pairs between two groups of copies are never spelled out.
 """
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weftline.functions import kernels
 from weftline.operators.graph.components import weak_components
+from weftline.operators.graph.forests import spanning_forest
 from weftline.operators.graph.structure import simple_edges
 from weftline.operators.sets.catalog import LEFT, RIGHT, SetCatalog, both_sides
 from weftline.operators.sets.similarity import similar_sets
@@ -25,9 +26,38 @@ def similarity_clusters(r: DataFrame, s: DataFrame, threshold: float) -> DataFra
     """
     catalog = SetCatalog(both_sides(r, s))
     members = _clustered_members(snapshot(similar_sets(catalog, threshold)), catalog.members)
-    ids = snapshot(members.select("side", "id", "cluster_id").distinct())
-    sizes = ids.grouped("cluster_id", cluster_size=F.count("*"))
-    return lookup(ids, sizes, "cluster_id", load="cluster_size").select("side", "id", "cluster_id", "cluster_size")
+    return _with_sizes(members.select("side", "id", "cluster_id").distinct())
+
+
+def merge_tree(r: DataFrame, s: DataFrame, threshold: float) -> DataFrame:
+    """``r_id, s_id, sim``: of the similar pairs taken best first, ties by id, those that join two clusters.
+
+    For any higher threshold, the merges that reach it give the same clusters as all pairs that do, so
+    :func:`clusters_at` needs no further join.
+
+    Between two sets, only the pair of their smallest members can be a merge, and for any other member only
+    its pair with its set's best offer. Every other pair closes a ring of earlier ones.
+    """
+    catalog = SetCatalog(both_sides(r, s))
+    offers = snapshot(_offers(snapshot(similar_sets(catalog, threshold)), catalog.members))
+    heads = catalog.members.where(F.col("side") == LEFT).grouped(["set_key", "side"], id=F.min("id"))
+    best = offers.grouped("set_key", offer=F.min("offer"))
+    offered = lookup(catalog.members, best, "set_key").select("side", "id", "offer.*")
+    offered = offered.union(lookup(offers, heads, "set_key").select("side", "id", "offer.*"))
+    ids = f"if(side = '{LEFT}', id, partner) AS r_id", f"if(side = '{LEFT}', partner, id) AS s_id"
+    pairs = _with_vertices(snapshot(offered.selectExpr(*ids, "cost").distinct()))
+    merges = spanning_forest(pairs.select("src", "dst", F.struct("cost", "r_id", "s_id").alias("cost")))
+    return merges.selectExpr("cost.r_id", "cost.s_id", "-cost.cost AS sim")
+
+
+def clusters_at(merges: DataFrame, threshold: float) -> DataFrame:
+    """The :func:`similarity_clusters` at ``threshold``, from a :func:`merge_tree` that goes down at least as far."""
+    pairs = snapshot(merges.where(F.col("sim") >= threshold).select("r_id", "s_id"))
+    heads = pairs.grouped("s_id", head=F.min("r_id"))
+    lefts = snapshot(weak_components(lookup(pairs, heads, "s_id").selectExpr("r_id AS src", "head AS dst")))
+    rights = lookup(heads, lefts.select("component_id", head="vertex_id"), "head")
+    ids = lefts.frame.select(F.lit(LEFT), "vertex_id", "component_id")
+    return _with_sizes(ids.union(rights.select(F.lit(RIGHT), "s_id", "component_id")).toDF("side", "id", "cluster_id"))
 
 
 def one_to_one_matching(r: DataFrame, s: DataFrame, threshold: float) -> DataFrame:
@@ -61,6 +91,20 @@ def one_to_one_matching(r: DataFrame, s: DataFrame, threshold: float) -> DataFra
         set_pairs, members = _still_free(set_pairs, members, certain.frame)
 
 
+def _with_sizes(clustered: DataFrame) -> DataFrame:
+    ids = snapshot(clustered)
+    sizes = ids.grouped("cluster_id", cluster_size=F.count("*"))
+    return lookup(ids, sizes, "cluster_id", load="cluster_size").select("side", "id", "cluster_id", "cluster_size")
+
+
+def _with_vertices(pairs: Snapshot) -> DataFrame:
+    """Add ``src, dst``, which number the ids of both sides together, since each side may use all 64 bits."""
+    ids = pairs.frame.selectExpr("stack(2, true, r_id, false, s_id) AS (is_left, id)").distinct()
+    vertices = snapshot(ids.withColumn("vertex", F.monotonically_increasing_id()))
+    with_left = lookup(pairs, vertices.where("is_left").select(r_id="id", src="vertex"), "r_id")
+    return lookup(with_left, vertices.where("NOT is_left").select(s_id="id", dst="vertex"), "s_id")
+
+
 def _clustered_members(set_pairs: Snapshot, members: Snapshot) -> DataFrame:
     """The members of paired sets, with their ``cluster_id``.
 
