@@ -3,21 +3,27 @@
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from weftline.jobs import file_jobs, loading, validation
+from weftline.jobs.arrival_delays import PERCENTILES, ArrivalDelays
 from weftline.jobs.cycle_table import CycleTable
 from weftline.jobs.editable_index import EditableIndex
+from weftline.jobs.index_changes import publish_changes
 from weftline.jobs.similar_pairs_table import SimilarPairsTable
 from weftline.operators.sets.catalog import LEFT, RIGHT
 from weftline.queries.registry import QUERIES
 from weftline.session import get_session
 from weftline.sources import tables
+from weftline.streaming.answers import UnansweredEdges
 from weftline.streaming.graph import CycleAlerts, EdgeSightings, RecentCounts
 from weftline.streaming.ratings import RecommendationUpdates
+from weftline.streaming.sessions import RatingSessions
 from weftline.streaming.sets import MembershipFlags, WindowedSimilarityJoin
+from weftline.streaming.silences import SilentItems
 from weftline.streaming.text import IndexUpdates, LineSample, RelativeFrequencyUpdates, TrendingWords, VocabularyGrowth
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -32,9 +38,12 @@ STREAM_JOBS = {
     "edge-table": (EdgeSightings, ["graph_edges"]),
     "cycle-alerts": (CycleAlerts, ["graph_edges"]),
     "recent-counts": (RecentCounts, ["graph_edges"]),
+    "unanswered-edges": (UnansweredEdges, ["graph_edges"]),
     "similarity-join": (WindowedSimilarityJoin, ["left_sets", "right_sets"]),
     "membership": (MembershipFlags, ["right_sets"]),
     "recommendations": (RecommendationUpdates, ["user_ratings"]),
+    "rating-sessions": (RatingSessions, ["user_ratings"]),
+    "silent-items": (SilentItems, ["user_ratings"]),
 }
 
 
@@ -54,6 +63,12 @@ def _index(spark: SparkSession, options: Namespace) -> None:
     file_jobs.build_index(spark, options.input, options.output, options.files, options.replace, options.keep_empty)
 
 
+def _lookup(spark: SparkSession, options: Namespace) -> None:
+    """Fetch the postings of some terms from an index, without scanning it."""
+    searches = spark.createDataFrame([(term,) for term in options.terms], "text string")
+    _deliver(file_jobs.look_up(spark, options.index, searches), options)
+
+
 def _relative_frequency(spark: SparkSession, options: Namespace) -> None:
     """Write the share of each word that follows another on a line."""
     file_jobs.compute_relative_frequency(spark, options.input, options.output, not options.all_tokens)
@@ -72,6 +87,11 @@ def _break_cycles(spark: SparkSession, options: Namespace) -> None:
     file_jobs.break_cycles_in_files(spark, options.input, options.output, options.strict)
 
 
+def _layers(spark: SparkSession, options: Namespace) -> None:
+    """Write the vertices of the graph in edge files in dependency order."""
+    file_jobs.layer_graph_in_files(spark, options.input, options.output, options.strict)
+
+
 def _similarity_join(spark: SparkSession, options: Namespace) -> None:
     """Write the pairs of two collections whose Jaccard similarity reaches a threshold."""
     file_jobs.join_set_files(spark, options.r, options.s, options.output, options.threshold, options.strict)
@@ -82,6 +102,12 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     _deliver(validation.file_report(spark, options.input, options.kind).orderBy("file_name", "status"), options)
 
 
+def _profile_json(spark: SparkSession, options: Namespace) -> None:
+    """Store the paths and types in a column of JSON texts, and quarantine the malformed rows."""
+    profile = validation.publish_json_profile(spark.read.parquet(options.input), options.column, options.store)
+    _deliver(profile.paths.orderBy("path", "json_type"), options)
+
+
 def _load_documents(spark: SparkSession, options: Namespace) -> None:
     """Load new document files into a stored table."""
     print(f"{loading.DocumentTable(spark, options.store).load(options.input)} new files")
@@ -106,6 +132,22 @@ def _update_index(spark: SparkSession, options: Namespace) -> None:
     _deliver(stored.postings(), options)
 
 
+def _index_changes(spark: SparkSession, options: Namespace) -> None:
+    """Store the postings that some edits add and remove."""
+    texts = tables.read_batch(spark, options.documents, "corpus_docs")
+    _deliver(publish_changes(texts, tables.read_batch(spark, options.edits, "doc_edits"), options.store), options)
+
+
+def _update_delays(spark: SparkSession, options: Namespace) -> None:
+    """Merge a batch of edge events into the stored daily summaries of their delays."""
+    ArrivalDelays(spark, options.store).add(tables.read_batch(spark, options.edges, "graph_edges"), options.batch)
+
+
+def _delays(spark: SparkSession, options: Namespace) -> None:
+    """Estimate percentiles of the delays in a period from the stored summaries."""
+    _deliver(ArrivalDelays(spark, options.store).between(options.first, options.last, options.percentiles), options)
+
+
 def _update_cycles(spark: SparkSession, options: Namespace) -> None:
     """Merge a batch of edges into a stored graph, and list the vertex sets that it closes."""
     stored = CycleTable(spark, options.store, options.k)
@@ -173,6 +215,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--replace", action="store_true", help="supersede an existing output folder")
     command.add_argument("--keep-empty", action="store_true", help="index the empty term between two spaces")
 
+    add("lookup", _lookup, "index", has_result=True).add_argument("terms", nargs="+")
+
     command = add("relative-frequency", _relative_frequency, "input", "output")
     command.add_argument("--all-tokens", action="store_true", help="keep tokens that do not start with a to z")
 
@@ -182,14 +226,15 @@ def _parser() -> ArgumentParser:
     command.add_argument("--quarantine", help="new folder for invalid lines; without one, they fail the job")
     command.add_argument("--strict", action="store_true", help="fail on invalid lines even with a quarantine")
 
-    command = add("break-cycles", _break_cycles, "input", "output")
-    command.add_argument("--strict", action="store_true", help="fail on invalid lines")
+    for name, run in (("break-cycles", _break_cycles), ("layers", _layers)):
+        add(name, run, "input", "output").add_argument("--strict", action="store_true", help="fail on invalid lines")
 
     command = add("similarity-join", _similarity_join, "r", "s", "output")
     command.add_argument("threshold", type=float, help="above 0 and at most 1")
     command.add_argument("--strict", action="store_true", help="fail on invalid lines")
 
     add("report", _report, "input", has_result=True).add_argument("kind", choices=validation.PARSERS)
+    add("profile-json", _profile_json, "input", "column", "store", has_result=True)
     add("load-documents", _load_documents, "input", "store")
     add("load-edges", _load_edges, "input", "store")
     add("load-sets", _load_sets, "input", "store").add_argument("side", choices=[LEFT, RIGHT])
@@ -201,6 +246,13 @@ def _parser() -> ArgumentParser:
     command = add("update-pairs", _update_pairs, "store", "batch", "r", "s", has_result=True)
     command.add_argument("--threshold", type=float, default=0.5)
 
+    add("index-changes", _index_changes, "store", "documents", "edits", has_result=True)
+    add("update-delays", _update_delays, "store", "batch", "edges")
+    command = add("delays", _delays, "store", has_result=True)
+    command.add_argument("first", type=date.fromisoformat, help="the first day, such as 2025-03-01")
+    command.add_argument("last", type=date.fromisoformat, help="the last day")
+    command.add_argument("--percentiles", type=float, nargs="+", default=PERCENTILES)
+
     command = add("stream", _stream, has_result=True)
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("store")

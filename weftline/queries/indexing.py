@@ -1,9 +1,14 @@
 """Queries that build, inspect and search TF-IDF indexes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weftline.functions.arrays import joined
+from weftline.functions.times import utc_day
+from weftline.jobs import file_jobs
+from weftline.operators.tables.subtotals import cube
 from weftline.operators.text import cosine, estimates, index, search
+from weftline.plans import sizing
 from weftline.plans.snapshots import scratch_folder
 from weftline.queries.inputs import corpus
 from weftline.sources.store import publish
@@ -45,6 +50,13 @@ def corpus_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return index.corpus_statistics(corpus(spark, folder))
 
 
+def corpus_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, ids, occurrences and terms by feed, topic and UTC day, with every subtotal and the grand total."""
+    dimensions = ["feed", "topic", "day"]
+    docs = corpus(spark, folder).withColumn("day", utc_day("posted_at"))
+    return index.corpus_subtotals(docs, dimensions, cube(dimensions))
+
+
 def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus's weighted postings, partitioned and sorted by term. A very common term is cut into slices."""
     return index.sliced_by_term(index.tf_idf(corpus(spark, folder)))
@@ -56,6 +68,15 @@ def tf_idf_table(spark: SparkSession, folder: str) -> DataFrame:
     return publish(scratch_folder(spark, "tf-idf").path, {"postings": postings}).read("postings")
 
 
+def index_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the corpus's index as sorted text files, and seek the terms of all saved searches in them."""
+    path = scratch_folder(spark, "index").path
+    texts = read_table(spark, folder, "corpus_docs", spread=True)
+    file_jobs.publish_index(texts, path, num_files=max(sizing.parallelism(spark), 2))
+    postings = file_jobs.look_up(spark, path, read_table(spark, folder, "saved_searches"))
+    return postings.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+
+
 def posting_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's posting list in blocks of 128, with the bounds needed to skip a block."""
     return index.posting_blocks(index.tf_idf(corpus(spark, folder)), 128).withColumn("doc_ids", joined("doc_ids"))

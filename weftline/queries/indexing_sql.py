@@ -121,3 +121,14 @@ scores AS (
 SELECT search_id, row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, term)::INT AS rank,
        term, score
 FROM scores QUALIFY rank <= 5"""
+
+INDEX_LOOKUP_JOB = f"""
+WITH {_POSTINGS}, {_SOUGHT} SELECT term, doc_id, weight FROM postings SEMI JOIN sought USING (term)"""
+
+CORPUS_CUBE = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS record, *, make_timestamp(epoch_us(posted_at))::DATE AS day FROM corpus_docs),
+occurrences AS (SELECT record, unnest({terms_of("text")}) AS term FROM docs)
+SELECT grouping(feed, topic, day)::INT AS level, feed, topic, day, count(DISTINCT record) AS n_docs,
+       count(DISTINCT doc_id) AS n_ids, count(term) AS n_occurrences, count(DISTINCT term) AS n_terms
+FROM docs LEFT JOIN occurrences USING (record) GROUP BY CUBE (feed, topic, day)"""

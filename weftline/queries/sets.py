@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from weftline.functions.arrays import joined
 from weftline.operators.sets import grouped, linkage, minhash, patterns, similarity, tokens
+from weftline.plans.snapshots import scratch_folder
 from weftline.queries.inputs import collection, collections, corpus, describe_records
+from weftline.sources.store import publish
 from weftline.sources.tables import read_table
 
 
@@ -86,6 +88,12 @@ def similarity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.similarity_clusters(*collections(spark, folder), 0.5).withColumnRenamed("id", "record_id")
 
 
+def similarity_merge_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs at which clusters merge as the threshold falls to 0.5, published so that any level can be read off."""
+    merges = linkage.merge_tree(*collections(spark, folder), 0.5)
+    return publish(scratch_folder(spark, "merges").path, {"merges": merges}).read("merges")
+
+
 def one_to_one_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Links that give each id at most one partner, best matches first."""
     return linkage.one_to_one_matching(*collections(spark, folder), 0.5)

@@ -1,16 +1,19 @@
 """Queries that validate input, or bring stored tables up to date batch by batch."""
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.functions.arrays import joined
+from weftline.jobs.arrival_delays import ArrivalDelays
 from weftline.jobs.batches import arrival_period
 from weftline.jobs.cycle_table import CycleTable
 from weftline.jobs.editable_index import EditableIndex
+from weftline.jobs.index_changes import publish_changes
 from weftline.jobs.similar_pairs_table import SimilarPairsTable
-from weftline.jobs.validation import line_report
+from weftline.jobs.validation import line_report, publish_json_profile
 from weftline.plans.snapshots import scratch_folder
 from weftline.queries.inputs import HISTORY_END, collections, edges
 from weftline.sources.tables import read_table
@@ -25,6 +28,29 @@ def input_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def event_props_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The paths and value types in the events' JSON properties. Malformed rows go to a quarantine table."""
+    events = read_table(spark, folder, "events", spread=True)
+    return publish_json_profile(events, "props", scratch_folder(spark, "profile").path).paths
+
+
+def approx_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of how late edge events arrived in the 1, 7 and 28 days up to each day, from daily summaries."""
+    return _edge_delays(spark, folder).trailing(window_days=(1, 7, 28), percentiles=(50, 90, 95, 99))
+
+
+def approx_watermark_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """About what share of the edge events a stream would admit if it waited from a minute to three days for them."""
+    waits = [timedelta(minutes=minutes) for minutes in (1, 10, 60, 6 * 60, 24 * 60, 48 * 60, 72 * 60)]
+    return _edge_delays(spark, folder).coverage(waits)
+
+
+def index_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings that ``doc_edits`` adds and removes, checked against the whole index and published."""
+    texts, edits = read_table(spark, folder, "corpus_docs", spread=True), read_table(spark, folder, "doc_edits")
+    return publish_changes(texts, edits, scratch_folder(spark, "changes").path)
+
+
 def index_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored index of ``corpus_docs`` after ``doc_edits`` were merged into it."""
     stored = EditableIndex(spark, scratch_folder(spark, "index").path)
@@ -53,3 +79,9 @@ def similar_pairs_upsert(spark: SparkSession, folder: str) -> DataFrame:
     for number in range(_N_BATCHES):
         stored.apply(r.where(period == number), s.where(period == number), batch=str(number))
     return stored.pairs()
+
+
+def _edge_delays(spark: SparkSession, folder: str) -> ArrivalDelays:
+    delays = ArrivalDelays(spark, scratch_folder(spark, "delays").path)
+    delays.add(edges(spark, folder), batch="history")
+    return delays

@@ -1,6 +1,6 @@
 """What validation and the stored tables must come to, computed afresh in plain DuckDB SQL."""
 
-from weftline.queries.fragments_sql import HISTORY_END_LITERAL, cycles_of, overlaps_of, postings_of
+from weftline.queries.fragments_sql import HISTORY_END_LITERAL, cycles_of, occurrences_in, overlaps_of, postings_of
 
 CLASSIFIED_LINES = r"""
 WITH raw AS (
@@ -24,15 +24,26 @@ INPUT_FILE_REPORT = f"""
 SELECT kind, file_name, status, count(*) AS n_lines, min(line_id) AS first_line_id
 FROM ({CLASSIFIED_LINES}) GROUP BY ALL"""
 
-INDEX_UPSERT = f"""
-WITH winners AS (
+_EDITED = """
+winners AS (
     SELECT * FROM doc_edits WHERE edit_kind IN ('put', 'delete')
     QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY edited_at DESC, edit_id DESC) = 1),
 edited AS (
     SELECT doc_id, text FROM corpus_docs ANTI JOIN winners USING (doc_id)
-    UNION ALL SELECT doc_id, text FROM winners WHERE edit_kind = 'put'),
-{postings_of("edited")}
-SELECT term, doc_id, tf, weight FROM postings"""
+    UNION ALL SELECT doc_id, text FROM winners WHERE edit_kind = 'put')"""
+
+INDEX_UPSERT = f"WITH {_EDITED}, {postings_of('edited')} SELECT term, doc_id, tf, weight FROM postings"
+
+_PER_RECORD = "SELECT term, doc_id, count(*) AS tf FROM occurrences GROUP BY record, term, doc_id"
+
+INDEX_CHANGE_SET = f"""
+WITH {_EDITED},
+before AS (WITH {occurrences_in("corpus_docs")} {_PER_RECORD}),
+after AS (WITH {occurrences_in("edited")} {_PER_RECORD})
+SELECT *, count(*) AS n_copies
+FROM (SELECT *, 'added' AS change FROM (FROM after EXCEPT ALL FROM before)
+      UNION ALL SELECT *, 'removed' FROM (FROM before EXCEPT ALL FROM after))
+GROUP BY ALL"""
 
 _VERTEX_SETS = """
 SELECT array_to_string(list_sort(route), ',') AS vertices, count(*) AS n_cycles
