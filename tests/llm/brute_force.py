@@ -3,8 +3,12 @@
 import math
 import re
 import string
+import unicodedata
 from collections import Counter, defaultdict
+from functools import reduce
 from itertools import combinations
+from operator import add
+from statistics import median_low
 
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -152,3 +156,94 @@ def contamination(docs, items, width=10):
                     found |= holders[window]
         result.append((doc_id, len(own), len(hit), tuple(sorted(map(str, found - {None})))))
     return result
+
+
+def usable_vectors(values):
+    """``vec_id, vector, label`` with an id and finite components, one per id."""
+    whole = [row for row in values if None not in row and row[1] and None not in row[1]]
+    finite = [row for row in whole if all(map(math.isfinite, row[1]))]
+    return sorted({row[0]: row for row in sorted(finite, reverse=True)}.values())
+
+
+def ranked_by_product(vec_id, vector, values):
+    """``score, vec_id, label`` of the other vectors of equal length, best first."""
+
+    def product(other):
+        return reduce(add, (a * b for a, b in zip(vector, other)))
+
+    others = [row for row in values if row[0] != vec_id and len(row[1]) == len(vector)]
+    return sorted(((product(other), key, label) for key, other, label in others), key=lambda row: (-row[0], row[1]))
+
+
+def nearest_neighbours(values, is_query, k):
+    usable = [row for row in usable_vectors([(*row[:2], 0) for row in values]) if any(row[1])]
+    return [
+        (vec_id, rank, other, score)
+        for vec_id, vector, _ in usable
+        if is_query(vec_id)
+        for rank, (score, other, _) in enumerate(ranked_by_product(vec_id, vector, usable)[:k], 1)
+    ]
+
+
+def hard_negatives(values, is_anchor, n_positives=5, n_negatives=5, low=80, high=100):
+    usable = [(key, [math.floor(256 * x) for x in vector], label) for key, vector, label in usable_vectors(values)]
+    mined = []
+    for vec_id, vector, label in (row for row in usable if is_anchor(row[0])):
+        ranked = ranked_by_product(vec_id, vector, usable)
+        for bar, positive, _ in [row for row in ranked if row[2] == label][:n_positives]:
+            window = [row for row in ranked if row[2] != label and low * bar <= 100 * row[0] <= high * bar]
+            mined += [(vec_id, positive, n, row[1], bar, row[0]) for n, row in enumerate(window[:n_negatives], 1)]
+    return sorted(mined)
+
+
+def best_documents(docs, items, k=10, k1_tenths=8, b_percent=90):
+    def terms(text):
+        return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+    counted = [(doc_id, Counter(terms(text))) for doc_id, text in docs if terms(text)]
+    df, n_terms = Counter(term for _, tf in counted for term in tf), sum(tf.total() for _, tf in counted)
+    weights = {term: math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * n + 1))) for term, n in df.items()}
+
+    def score(sought, tf):
+        m = 100 - b_percent + b_percent * tf.total() * len(counted) // n_terms
+        return sum(weights[term] * (10**9 * tf[term] // (1000 * tf[term] + k1_tenths * m)) for term in sought & set(tf))
+
+    ranking = []
+    for item_id in {item_id for item_id, _ in items}:
+        sought = {term for key, text in items if key == item_id for term in terms(text)}
+        best = sorted((-score(sought, tf), doc_id is None, doc_id or 0, doc_id) for doc_id, tf in counted)[:k]
+        ranking += [(item_id, rank, row[3], -row[0]) for rank, row in enumerate(best, 1) if row[0]]
+    return ranking
+
+
+def _histograms(text):
+    """The counts of a text's character classes, and of its words with signs and stutters as two more."""
+    named = {" \t\n\v\f\r": "space", "#*$%&|<>": "markup", "!?¡¿": "emphasis", "\ufffd": "C"}
+
+    def kind(character):
+        category = unicodedata.category(character)
+        broad = category if category in ("Ll", "Lu") else {"M": "L", "Z": "P"}.get(category[0], category[0])
+        return next((name for members, name in named.items() if character in members), broad)
+
+    own = words(text)
+    plain = [" " if a == b else b.lower() if any(map(str.isalnum, b)) else "" for a, b in zip([None, *own], own)]
+    return Counter(map(kind, text)), Counter(plain)
+
+
+def _jensen_shannon(a, b):
+    shares = [(a[key] / sum(a.values()), b[key] / sum(b.values())) for key in {*a, *b}]
+    return math.sqrt(max(sum(x * math.log2(2 * x / sum(pair)) for pair in shares for x in pair if x) / 2, 0))
+
+
+def distances_from_language(texts):
+    """Each text's distance in characters and in words from the reference of all of them, which must have words."""
+    histograms = [_histograms(text) for text in texts]
+    sound = [pair for pair, text in zip(histograms, texts) if not base_counts(text)[-1]]
+    kinds, totals = (sum(counters, Counter()) for counters in zip(*sound))
+    classes = Counter({kind: median_low(round(1000 * own[kind] / own.total()) for own, _ in sound) for kind in kinds})
+    common = ["", " ", *sorted(set(totals) - {"", " "}, key=lambda word: (-totals[word], word))[:11]]
+
+    def binned(counts):
+        return Counter(word if word in common else None for word in counts.elements())
+
+    return [(_jensen_shannon(a, classes), _jensen_shannon(binned(b), binned(totals))) for a, b in histograms]

@@ -62,10 +62,48 @@ def test_short_stuttering_texts_go_even_if_the_reference_never_stutters(spark):
 
 
 def test_without_any_reference_the_base_rules_decide(spark):
-    judged = quality.judge_quality(documents(spark, [(1, prose(1, 40), None), (2, None, "en")], LANGUAGES))
+    none = quality.learn_references(documents(spark, [], LANGUAGES))
+    judged = quality.judge_quality(documents(spark, [(1, prose(1, 40), None), (2, None, "en")], LANGUAGES), none)
     assert rows(judged.select("doc_id", "char_distance", "kept")) == [(1, None, True), (2, None, False)]
 
 
+def in_language(number, text):
+    """The text in a made-up language that shares no word with another."""
+    return " ".join(f"{word}{chr(ord('а') + number)}" for word in text.split())
+
+
+def test_clean_texts_stay_however_small_their_language_is_and_however_many_there_are(spark):
+    sizes = [1, 2, 9, 10, *range(11, 27)]
+    labelled = [(n, in_language(lang, prose(n, 150)), str(lang)) for lang, k in enumerate(sizes) for n in range(k)]
+    references = quality.learn_references(documents(spark, labelled, LANGUAGES))
+    unlabelled = [(100 + lang, in_language(lang, prose(99, 400)), None) for lang in range(len(sizes) + 1)]
+    docs = [*labelled, *unlabelled, (200, unlabelled[-1][1], "unknown"), (201, unlabelled[4][1], "5")]
+    judged = quality.judge_quality(documents(spark, docs, LANGUAGES), references)
+    assert rows(judged.where("NOT kept").select("doc_id")) == [(100 + len(sizes),), (201,)]
+
+
+@pytest.mark.parametrize("n_languages", [0, 2])
+def test_distances_and_verdicts_equal_brute_force_with_languages_and_without(spark, n_languages):
+    def spoilt(seed):
+        own, share = prose(seed, 15 + 7 * seed).split(), seed % 8 / 8 * (seed % 3 == 0)
+        harm = [str.upper, "{0} {0}".format, "{} #!".format, "{}42".format][seed % 4]
+        return " ".join(harm(word) if place < share * len(own) else word for place, word in enumerate(own))
+
+    step, expected = max(n_languages, 1), {}
+    texts = [in_language(seed % step, spoilt(seed)) for seed in range(60)]
+    for lang in range(step):
+        distances = brute_force.distances_from_language(texts[lang::step])
+        for doc_id, (chars, words) in zip(range(lang, 60, step), distances):
+            n_words, n_chars, *_, failed = brute_force.base_counts(texts[doc_id])
+            strays = (n_chars >= 80 and chars**2 > 0.17**2 + 25 / n_chars) or words**2 > 0.3**2 + 4 / n_words
+            expected[doc_id] = pytest.approx((doc_id, chars, words, not failed and not strays))
+    docs = documents(spark, [(doc_id, text, str(doc_id % step)) for doc_id, text in enumerate(texts)], LANGUAGES)
+    judged = quality.judge_quality(docs if n_languages else docs.drop("lang"))
+    verdicts = rows(judged.select("doc_id", "char_distance", "word_distance", "kept"))
+    assert verdicts == [expected[doc_id] for doc_id in range(60)]
+    assert 40 < sum(kept for *_, kept in verdicts) < 58
+
+
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -6,7 +6,6 @@ document's Jensen-Shannon distance from it. Only counts are shuffled, never text
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,16 +15,15 @@ from pyspark.sql import functions as F
 
 from weftline.llm.batches import blocks, prefer_small_batches
 from weftline.llm.text_profiles import CLASSES, SPECIAL_WORDS, TextProfiles, jensen_shannon_distance
-from weftline.plans.joins import lookup
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import advance, snapshot
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+# All references are broadcast. A table with more is refused: the world has fewer than a tenth as many languages.
+MAX_LANGUAGES = 100_000
 
 # Shares of character classes are tallied in steps of one over this, which makes their median an aggregate.
 _SHARE_STEPS = 1000
-# A document whose language has no reference is compared with this many of the largest that have one.
-_FALLBACK_LANGUAGES = 16
 _BLOCK_BYTES = 3 << 20
 
 
@@ -45,16 +43,16 @@ class Limits:
     word_slack: float = 4.0
 
 
-def learn_references(docs: DataFrame, n_common: int = 11, min_docs: int = 10) -> DataFrame:
+def learn_references(docs: DataFrame, n_common: int = 11) -> DataFrame:
     """``lang, n_docs, class_shares, common_words, word_shares`` from the documents that pass the base rules.
 
     Class shares are medians over documents, so junk in a minority of them does not shift the reference.
     Besides the ``n_common`` words, one entry stands for all words of signs alone, and one for all that
     repeat the word before them. ``word_shares`` end with the share of all other words.
-    A null language is the language ``""``. One with fewer than ``min_docs`` documents gets no reference.
+    Every language gets a reference, from however few documents, and the unlabelled ones get one as ``""``.
     """
     prefer_small_batches(docs.sparkSession)
-    texts = docs.select(_language(), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(_language(docs), F.coalesce("text", F.lit("")).alias("text"))
     tallies = texts.mapInArrow(_tally, "lang string, word string, class bigint, share bigint, n bigint")
     summed = snapshot(tallies.groupBy("lang", "word", "class", "share").agg(F.sum("n").alias("n")))
 
@@ -65,7 +63,6 @@ def learn_references(docs: DataFrame, n_common: int = 11, min_docs: int = 10) ->
         .where("2 * so_far >= n_docs AND 2 * (so_far - n) < n_docs")
         .groupBy("lang", "n_docs")
         .agg(F.sort_array(F.collect_list(F.struct("class", "share"))).alias("classes"))
-        .where(F.col("n_docs") >= min_docs)
     )
     words = summed.frame.where("word IS NOT NULL")
     is_ordinary = ~F.col("word").isin(SPECIAL_WORDS)
@@ -84,13 +81,16 @@ def learn_references(docs: DataFrame, n_common: int = 11, min_docs: int = 10) ->
 
 
 def judge_quality(docs: DataFrame, references: DataFrame | None = None, limits: Limits = Limits()) -> DataFrame:
-    """Measurements and a verdict for every row of ``docs`` (``doc_id, text, lang``), repeated ones included.
+    """Measurements and a verdict for every row of ``docs``, repeated ones included, from its whole text.
 
     ``base_failed`` marks a text of under 20 words, as a null one is, or with over 30% of its words in
     8-word windows that it repeats. ``kept`` is false for those, and where ``char_distance`` or
-    ``word_distance`` exceeds the ``limits``. ``references`` default to those learned from ``docs``. A
-    document whose language is null or has none is held against the nearest of the largest languages. If
-    it has no words, or there is no reference at all, its distances are null and the base rules decide.
+    ``word_distance`` exceeds the ``limits``. ``references`` default to those learned from ``docs``.
+
+    A document with a ``lang`` is held against that language alone. One whose ``lang`` is null or empty, or whose
+    table has no such column, is held against the nearest of all references. If it has no words, or there is no
+    reference for it, its distances are null and the base rules decide. A very long text is measured in one
+    piece, which takes some 30 bytes of memory per character.
     """
     doc_id = F.col("row.doc_id").cast("bigint").alias("doc_id")
     return _judged(docs, references, limits).select(doc_id, "measured.*", "kept")
@@ -101,22 +101,23 @@ def keep_good(docs: DataFrame, references: DataFrame | None = None, limits: Limi
     return _judged(docs, references, limits).where("kept").select("row.*")
 
 
-def _language() -> Column:
-    return F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
+def _language(docs: DataFrame) -> Column:
+    label = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    return F.coalesce(label.cast("string"), F.lit("")).alias("lang")
 
 
 def _judged(docs: DataFrame, references: DataFrame | None, limits: Limits) -> DataFrame:
     prefer_small_batches(docs.sparkSession)
     references = learn_references(docs) if references is None else references
-    shares = F.struct("class_shares", "common_words", "word_shares").alias("reference")
-    largest = references.orderBy(F.desc("n_docs"), "lang").select(shares).take(_FALLBACK_LANGUAGES)
-    measure_block = partial(_measure, [row.reference.asDict() for row in largest])
+    if (n_languages := references.count()) > MAX_LANGUAGES:
+        raise ValueError(f"lang has {n_languages} different values, so it cannot be naming languages")
+    by_language = docs.sparkSession.sparkContext.broadcast({row.lang: row.asDict() for row in references.collect()})
     schema = ", ".join(f"{name} bigint" for name in COUNTS)
 
     @F.arrow_udf(f"{schema}, base_failed boolean, char_distance double, word_distance double")
-    def measure(text: pa.Array, lang: pa.Array, reference: pa.Array) -> pa.Array:
-        batch = pa.record_batch({"text": text.fill_null(""), "lang": lang, "reference": reference})
-        return pa.concat_arrays([measure_block(block) for block in blocks([batch], "text")])
+    def measure(text: pa.Array, lang: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"text": text.fill_null(""), "lang": lang})
+        return pa.concat_arrays([_measure(by_language.value, block) for block in blocks([batch], "text")])
 
     def strays(distance: str, limit: float, length: str, at_least: int, slack: float) -> Column:
         n = F.col("measured")[length]
@@ -128,9 +129,8 @@ def _judged(docs: DataFrame, references: DataFrame | None, limits: Limits) -> Da
         | strays("char_distance", limits.char_distance, "word_chars", limits.min_chars, limits.char_slack)
         | strays("word_distance", limits.word_distance, "n_words", limits.min_words, limits.word_slack)
     )
-    rows = docs.select(F.struct("*").alias("row"), _language())
-    referred = lookup(rows, references.select("lang", "n_docs", shares), "lang", "left", load="n_docs")
-    return referred.withColumn("measured", measure("row.text", "lang", "reference")).withColumn("kept", ~rejected)
+    rows = docs.select(F.struct("*").alias("row"), _language(docs))
+    return rows.withColumn("measured", measure("row.text", "lang")).withColumn("kept", ~rejected)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,15 +168,13 @@ def _word_tallies(lang: pa.Array, word: pa.Array, n: np.ndarray) -> pa.RecordBat
     return pa.record_batch({"lang": lang, "word": word, "class": none, "share": none, "n": n})
 
 
-def _measure(fallbacks: list[dict], block: pa.RecordBatch) -> pa.Array:
+def _measure(references: dict[str, dict], block: pa.RecordBatch) -> pa.Array:
     profiles = TextProfiles(block["text"])
     nearest = np.full((2, block.num_rows), np.inf)
-    language = block["lang"].dictionary_encode().indices.to_numpy()
-    language = np.where(block["reference"].is_valid(), language, -1)
-    for own_language in np.unique(language):
-        rows = np.flatnonzero(language == own_language)
-        own = block["reference"][rows[0]].as_py()
-        for reference in [own] if own and block["lang"][rows[0]].as_py() else fallbacks:
+    languages = block["lang"].dictionary_encode()
+    for number, label in enumerate(languages.dictionary.to_pylist()):
+        rows = np.flatnonzero(languages.indices.to_numpy() == number)
+        for reference in filter(None, map(references.get, [label] if label else sorted(references))):
             word_counts = profiles.word_counts(reference["common_words"], rows)
             distances = np.stack(
                 [

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weftline.llm.batches import bounds_of, equal_runs, owners, totals
+from weftline.llm.batches import bounds_of, equal_runs, owners, ranges, totals
 from weftline.llm.words import WHITE_SPACE, hash_strings, split_words, window_hashes
 
 CLASSES = ["lower", "upper", "caseless", "digit", "space", "punctuation", "emphasis", "markup", "symbol", "unprintable"]
@@ -72,8 +72,9 @@ class TextProfiles:
         n_bins = len(wanted) + 1
         vocabulary, words = self.plain_words
         bins = pc.index_in(vocabulary, pa.array(wanted, pa.string())).fill_null(len(wanted))
-        cells = self.text_of_word * n_bins + bins.to_numpy()[words]
-        return np.bincount(cells, minlength=len(self.n_words) * n_bins).reshape(-1, n_bins)[rows]
+        lengths = self.n_words[rows]
+        cells = owners(lengths) * n_bins + bins.to_numpy()[words[ranges(bounds_of(self.n_words)[rows], lengths)]]
+        return np.bincount(cells, minlength=len(rows) * n_bins).reshape(-1, n_bins)
 
     def _in_repeated_window(self) -> np.ndarray:
         windows = window_hashes(hash_strings(self.vocabulary)[self.words], REPEAT_WINDOW)
