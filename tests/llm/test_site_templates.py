@@ -1,11 +1,16 @@
 """Main-text extraction on made-up pages."""
 
+import random
+import re
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.comparison import connect
 from tests.helpers import rows
-from tests.llm.samples import PAGES, documents
+from tests.llm.samples import PAGES, documents, prose
 from weftline.llm.markup import Page
 from weftline.llm.site_templates import extract_text, main_blocks
 
@@ -36,6 +41,27 @@ def test_single_pages(html, expected):
     assert blocks(html) == expected
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="content has-sidebar"><h2>Title</h2><p>The quick fox.</p></div>',
+        '<div class="content sidebar-left"><h2>Title</h2><p>The quick fox.</p><aside>more</aside></div>',
+        '<article class="post category-social-media"><h2>Title</h2><p>The quick fox.</p></article>',
+        "<form><nav>menu</nav><h2>Title</h2><p>The quick fox.</p><button>Send</button></form>",
+        '<section id="binary-search"><h2 id="related-work">Title</h2><p>The quick fox.</p></section>',
+        '<h2 id="search">Title</h2>The <span class="search-hit">quick</span> <span class=comment>fox.</span>',
+        "<main><h2>Title</h2><p>The quick fox.</p></main><article>Teaser</article>",
+        "<h1>Title</h1>The quick fox.<div id=comments><h3>Replies</h3>" + "<p>I disagree at length." * 30,
+    ],
+)
+def test_no_hint_deletes_the_story(html):
+    assert blocks(html) == ["Title", "The quick fox."]
+
+
+def test_a_page_of_nothing_but_clutter_has_no_text():
+    assert blocks('<nav><h2>Menu</h2></nav><div class="ad">buy</div><article></article><footer>(c)</footer>') == []
+
+
 @given(st.lists(st.sampled_from([*"<>/='\" x", "<p>", "</p>", "<div>", "</div>", "<nav>", "<span hidden>", "</span>"])))
 @settings(deadline=None, max_examples=300)
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
@@ -66,6 +92,55 @@ def test_within_articles_only_what_nearly_all_share_goes(spark):
     assert texts == [f"story {n}" + "\n\nmotto" * (n < 7) for n in range(10)]
 
 
+def test_versions_of_one_story_are_not_taken_for_a_template(spark):
+    story = f"<h1>Title</h1><p>{prose(1, 40)}<p>{prose(2, 40)}"
+    pages = [(n, f"//counted.test/{n}", f"{story}<p>Viewed {n} times") for n in range(4)]
+    pages += [(n, f"//edited.test/{n}", f"{story}<p>{prose(n, 50)}") for n in range(4, 8)]
+    assert [row[2] for row in rows(extract_text(documents(spark, pages, PAGES)))] == [
+        "\n\n".join(blocks(html)) for *_, html in pages
+    ]
+
+
+def test_the_counting_equals_brute_force(spark):
+    draw = random.Random(9)
+    made = [
+        (draw.choice("aaaabbcd"), [f"notice {n}" for n in range(10) if draw.random() < n / 9], prose(number, 90))
+        for number in range(40)
+    ] + [("e", ["notice 9"], prose(number, 90)) for number in range(3)]
+    n_pages = Counter(host for host, *_ in made)
+    seen = Counter((host, notice) for host, notices, _ in made for notice in notices)
+    pages, expected = [], []
+    for number, (host, notices, story) in enumerate(made + made[-3:]):
+        pages.append((number, f"//{host}.test/", "".join(f"<p>{text}</p>" for text in [story, *notices])))
+        kept = [notice for notice in notices if seen[host, notice] < max(4, 0.9 * n_pages[host])]
+        expected.append(("\n\n".join([story, *kept]), len(notices) - len(kept)))
+    assert [row[2:] for row in rows(extract_text(documents(spark, pages, PAGES)))] == expected
+
+
+def test_menus_and_footers_whose_words_change_are_learned_by_their_shape(spark):
+    def page(n):
+        menu = "".join(f'<li><a href="/">{word}</a>' for word in prose(n, 3 + n % 4).split())
+        story = f'<h1><a href="/">{prose(n, 4)}</a></h1><p>{prose(n, 90)}</p><ul class="tags">{menu}</ul>'
+        return f"<ul>{menu}</ul><div>{story}</div><div><p>{prose(n + 50, 9)}</p></div><div>{prose(-n, 8)}</div>"
+
+    pages = [(n, f"//a.test/{n}", page(n)) for n in range(12)] + [(12, "//a.test/", f"<div>{prose(12, 50)}</div>")]
+    expected = ["\n\n".join([prose(n, 4), prose(n, 90), prose(n + 50, 9)]) for n in range(12)] + [prose(12, 50)]
+    assert [row[2] for row in rows(extract_text(documents(spark, pages, PAGES)))] == expected
+
+
+def test_templates_alone_clean_the_sample_pages_when_their_markup_gives_no_hint(spark, data_dir):
+    pages = connect(f"{data_dir}/sf0.1").sql("SELECT page_id, url, html FROM pages").fetchall()
+    plain = [(*page, re.sub('(?<=[</])(nav|footer|article|div class="ad")>', "div>", html)) for *page, html in pages]
+    hinted, learned = (rows(extract_text(documents(spark, table, PAGES))) for table in (pages, plain))
+    assert all(n_template_blocks > 0 for *_, n_template_blocks in hinted)
+    assert sum(a[2] == b[2] for a, b in zip(hinted, learned)) > 0.95 * len(pages)
+
+
+def test_a_very_long_page_among_others(spark):
+    pages = [(n, "//a.test/", f"<p>{n}" * (200_000 if n == 5 else 1)) for n in range(6)]
+    assert rows(extract_text(documents(spark, pages, PAGES)))[-1][2] == "\n\n".join("5" * 200_000)
+
+
 def test_odd_rows(spark):
     pages = [(None, "not a url", "<p>x"), (1, "http://a.test", None), (2, None, ""), *[(3, "http://a.test", "y")] * 2]
     expected = [(None, "x"), (1, ""), (2, ""), (3, "y"), (3, "y")]

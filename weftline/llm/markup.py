@@ -15,17 +15,26 @@ _BLOCKS = set(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot "
     "th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LANDMARKS = HEADINGS | {"article", "main", "pre"}
 # The open elements that a start tag ends by implication, besides a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# Elements, and words in a role, class or id, that mark something other than the article.
+# Elements and roles that mark something other than the article.
 _CLUTTER_TAGS = set("aside audio button canvas dialog footer form menu nav select svg template video".split())
-_CLUTTER_WORDS = set(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu menubar modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+_CLUTTER_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+# Words for such things in a class or id, and words that only say where or how they are shown.
+_ADVERT_WORDS = set("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_CLUTTER_WORDS = _ADVERT_WORDS | set(
+    "alert banner breadcrumb breadcrumbs comment comments consent cookie cookies dialog footer masthead menu menubar "
+    "modal nav navbar navigation newsletter notice pagination popup related replies reply search share sharing "
+    "sidebar social subscribe toolbar widget".split()
+)
+_LAYOUT_WORDS = set(
+    "area articles bar block body bottom box button buttons container content form global icons inline inner item "
+    "items left links list main page panel posts primary reader right secondary section side signup site slot text "
+    "top unit user wrap wrapper".split()
 )
 
 _TAG = re.compile(
@@ -38,33 +47,46 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-OUTSIDE, IN_MAIN, IN_ARTICLE = range(3)
-
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """A block-level element or a block of text. ``subtree`` hashes its tags, its text and the tags above it."""
+    """A block-level element, or with no tag a block of text.
+
+    ``path`` hashes the tags and classes from the root down to it. ``subtree`` hashes that together with all the
+    text within it, and ``shape`` together with the kinds of elements within it, whatever they say and however
+    many they are.
+    """
 
     tag: str
     parent: "Node | None" = None
     path: int = 0
-    scope: int = OUTSIDE
-    is_clutter: bool = False
-    has_title: bool = False
+    within: frozenset[str] = frozenset()
+    is_hinted: bool = False
+    is_hidden: bool = False
     text: str = ""
     n_chars: int = 0
     n_link_chars: int = 0
     subtree: int = 0
-    children: list[int] = field(default_factory=list)
+    shape: int = 0
+    children: list[tuple[int, int]] = field(default_factory=list)
+
+    @property
+    def is_mostly_links(self) -> bool:
+        """Whether more than half of its text lies in links."""
+        return 2 * self.n_link_chars > self.n_chars
 
 
 class Page:
-    """The ``nodes`` of a page that hold any text, parents first. Broken markup is read as browsers would."""
+    """The ``nodes`` of a page that hold any text, parents first. Broken markup is read as browsers would.
+
+    A node ``is_hinted`` if its own markup says that it is a menu, an advert or the like. ``within`` has those of
+    the landmarks ``article``, ``main`` and ``pre`` and of the headings that it is, or lies in.
+    """
 
     def __init__(self, html: str):
-        root = Node("body")
-        self.nodes = [root]
-        self._open, self._n_open = [root], Counter()
+        self.root = Node("body")
+        self.nodes = []
+        self._open, self._n_open = [self.root], Counter()
         self._pending, self._n_link_chars, self._in_link = [], 0, False
 
         parts = _TAG.split(html)
@@ -79,11 +101,7 @@ class Page:
         self._end_block()
         while len(self._open) > 1:
             self._close()
-
-        self.nodes = [node for node in self.nodes[1:] if node.n_chars]
-        for node in self.nodes:
-            is_wrapper = node.has_title and 2 * node.n_chars > root.n_chars
-            node.is_clutter = node.parent.is_clutter or (node.is_clutter and not is_wrapper)
+        self.nodes = [node for node in self.nodes if node.n_chars]
 
     def _add_text(self, text: str) -> None:
         # Inline elements are followed only where they are clutter or lie within it.
@@ -105,13 +123,13 @@ class Page:
             return
 
         parent = self._open[-1]
-        hints, is_hidden = _hints(attributes)
-        scope = IN_ARTICLE if tag == "article" else max(parent.scope, IN_MAIN if tag == "main" else OUTSIDE)
-        is_page_header = (tag == "header" or "header" in hints) and scope == OUTSIDE
-        is_clutter = tag in _CLUTTER_TAGS or is_page_header or is_hidden or not _CLUTTER_WORDS.isdisjoint(hints)
-        if tag in _BLOCKS or is_clutter or self._n_open[tag]:
-            path = xxhash.xxh3_64_intdigest(tag.encode(), parent.path + is_clutter)
-            node = Node(tag, parent, path, scope, is_clutter, has_title=tag in ("h1", "main"))
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+        is_hinted = _is_hinted(tag, values, parent.within)
+        if tag in _BLOCKS or is_hinted or is_hidden or self._n_open[tag]:
+            kind = " ".join([tag, *_NAME_PART.findall(values.get("class", ""))])
+            within = parent.within | {tag} if tag in _LANDMARKS else parent.within
+            node = Node(tag, parent, xxhash.xxh3_64_intdigest(kind.encode(), parent.path), within, is_hinted, is_hidden)
             self.nodes.append(node)
             self._open.append(node)
             self._n_open[tag] += 1
@@ -128,9 +146,10 @@ class Page:
     def _end_block(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
             parent = next(node for node in reversed(self._open) if node.tag in _BLOCKS)
-            block = Node("", parent, scope=parent.scope, text=text, n_chars=len(text), n_link_chars=self._n_link_chars)
+            block = Node("", parent, parent.path, parent.within, text=text, n_chars=len(text))
+            block.n_link_chars = min(self._n_link_chars, len(text))
             self.nodes.append(block)
-            _hand_up(block, text, parent.path)
+            _hand_up(block, text, "")
         self._pending, self._n_link_chars = [], 0
 
     def _close(self) -> None:
@@ -139,23 +158,31 @@ class Page:
         node = self._open.pop()
         self._n_open[node.tag] -= 1
         if node.n_chars:
-            _hand_up(node, str(node.children), node.path)
+            subtrees, shapes = zip(*node.children)
+            _hand_up(node, str(subtrees), str(sorted(set(shapes))))
 
 
-def _hand_up(node: Node, content: str, path: int) -> None:
-    """Hash a finished node, and add it to its parent. An element with one child stands or falls with it."""
+def _hand_up(node: Node, content: str, outline: str) -> None:
+    """Hash a finished node, and add it to its parent. An element with one child says no more than the child."""
     is_chain = len(node.children) == 1
-    node.subtree = node.children[0] if is_chain else xxhash.xxh3_64_intdigest(content.encode(), path) >> 1
-    node.parent.children.append(node.subtree)
+    node.subtree = node.children[0][0] if is_chain else xxhash.xxh3_64_intdigest(content.encode(), node.path) >> 1
+    node.shape = xxhash.xxh3_64_intdigest(outline.encode(), node.path) >> 1
+    node.parent.children.append((node.subtree, node.shape))
     node.parent.n_chars += node.n_chars
-    node.parent.has_title |= node.has_title
-
-
-def _hints(attributes: str) -> tuple[set[str], bool]:
-    """The words of an element's role, class and id, and whether it is hidden."""
-    if not attributes:
-        return set(), False
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("role", "class", "id"))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    return {part.lower() for part in _NAME_PART.findall(names)}, is_hidden
+    node.parent.n_link_chars += node.n_link_chars
+
+
+def _is_hinted(tag: str, attributes: dict[str, str], within: frozenset[str]) -> bool:
+    """Whether the tag, the role, or a whole class or id marks clutter. So ``top-ad`` does, but ``has-ad`` does not."""
+    is_outside = within.isdisjoint(("article", "main"))
+    if tag in _CLUTTER_TAGS or (tag == "header" and is_outside) or attributes.get("role") in _CLUTTER_ROLES:
+        return True
+    # A heading is named after its own text, and in a listing the classes are those of a syntax highlighter.
+    if not attributes or tag in _LANDMARKS - {"article"} or "pre" in within:
+        return False
+    telling = (_CLUTTER_WORDS | {"header"} if is_outside else _CLUTTER_WORDS) if tag in _BLOCKS else _ADVERT_WORDS
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        words = {part.lower() for part in _NAME_PART.findall(name)} - _LAYOUT_WORDS
+        if words and words <= telling:
+            return True
+    return False

@@ -4,20 +4,22 @@ A first pass hashes every element subtree, and Spark counts on how many pages of
 The frequent ones are that host's template. A second pass deletes them. Parsing twice is cheaper than
 storing and shuffling parsed pages.
 
-Adverts and reader comments differ from page to page, so counting cannot find them. They go by their
-tag, role, class or id, which also serves hosts with too few pages to learn from.
+Menus, adverts and footers often change their words from page to page. So a subtree is also hashed by its
+shape alone. A shape is counted only on the pages where it is mostly links, or is a thin part beside the story.
+
+Hosts with too few pages to learn from are served by the hints of the markup: tags, roles, classes and ids.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weftline.llm.batches import blocks, prefer_small_batches
-from weftline.llm.markup import IN_ARTICLE, OUTSIDE, Page
+from weftline.llm.markup import Page
+from weftline.llm.stories import Story
 from weftline.plans.joins import lookup
 from weftline.plans.snapshots import advance, snapshot
 
@@ -27,7 +29,7 @@ _FINGERPRINTS = pa.schema(
     {
         "host": pa.string(),
         "content": pa.binary(),
-        "subtrees": pa.list_(pa.struct({"subtree": pa.int64(), "in_article": pa.bool_()})),
+        "subtrees": pa.list_(pa.struct({"subtree": pa.int64(), "in_story": pa.bool_()})),
     }
 )
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_template_blocks": pa.int64()})
@@ -39,9 +41,9 @@ def learn_templates(
     """``host, n_pages, template`` for the hosts that have one; ``template`` lists hashes of subtrees.
 
     A subtree must recur on ``min_pages`` pages and on ``min_share`` of those of its host, or on
-    ``min_article_share`` if it lies within an ``article``, since authors do repeat their own paragraphs.
-    A template is thus at most ``1 / min_share`` times as long as an average page. Copies of a page
-    count once, and pages without a host not at all.
+    ``min_article_share`` if it mostly lies within the story, since authors do repeat their own paragraphs.
+    A template thus has at most ``1 / min_share`` times the hashes of an average page. Pages that tell the same
+    story count once, and pages without a host not at all.
     """
     prefer_small_batches(pages.sparkSession)
     hosted = pages.select(_host(), _html()).where("host != ''")
@@ -49,12 +51,12 @@ def learn_templates(
     distinct = snapshot(fingerprints.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")))
     recurring = (
         distinct.frame.select("host", F.inline("subtrees"))
-        .groupBy("host", "subtree", "in_article")
-        .agg(F.count("*").alias("n"))
+        .groupBy("host", "subtree")
+        .agg(F.count("*").alias("n"), F.expr("2 * count_if(in_story) > count(1) AS in_story"))
         .where(F.col("n") >= min_pages)
     )
     shares = lookup(recurring, distinct.grouped("host", n_pages=F.count("*")), "host", load="n_pages")
-    needed = F.when(F.col("in_article"), min_article_share).otherwise(min_share) * F.col("n_pages")
+    needed = F.when(F.col("in_story"), min_article_share).otherwise(min_share) * F.col("n_pages")
     frequent = shares.where(F.col("n") >= needed)
     return advance(distinct, frequent.groupBy("host", "n_pages").agg(F.collect_set("subtree").alias("template"))).frame
 
@@ -63,9 +65,10 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     """``page_id, url, text, n_template_blocks`` for every row of ``pages``, repeated ones included.
 
     ``templates`` default to those learned from ``pages``. Of what they and the markup's own hints leave,
-    the text is the ``article`` elements if there are any, else ``main``, else all blocks that are not
-    mostly links. Character references are decoded, white space within a block becomes one space, and
-    blocks are joined by an empty line. Null HTML gives an empty text; a null URL has no template.
+    the text is ``main`` and the ``article`` elements if they hold the most of it, and else all blocks that are
+    not mostly links. Character references are decoded, white space within a block becomes one space, and
+    blocks are joined by an empty line. Null HTML gives an empty text; a null URL has no template. A page is
+    read whole, however long or deeply nested, in time and memory proportional to its length.
     """
     prefer_small_batches(pages.sparkSession)
     templates = learn_templates(pages) if templates is None else templates
@@ -76,15 +79,9 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
 
 def main_blocks(page: Page, template: set[int]) -> tuple[list[str], int]:
     """The texts of the blocks that stay, and the number of blocks that lie in the template."""
-    deleted = set()
-    for node in page.nodes:
-        if node.subtree in template or node.parent in deleted:
-            deleted.add(node)
-    left = [node for node in page.nodes if node.text and not node.is_clutter and node not in deleted]
-    scope = max((node.scope for node in left), default=OUTSIDE)
-    if scope == OUTSIDE:
-        left = [node for node in left if 2 * node.n_link_chars <= node.n_chars]
-    return [node.text for node in left if node.scope == scope], sum(bool(node.text) for node in deleted)
+    story = Story(page)
+    deleted = story.template_blocks(template)
+    return [block.text for block in story.main_blocks(deleted)], len(deleted)
 
 
 def _host() -> Column:
@@ -99,9 +96,8 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "html"):
         rows = block.to_pylist()
         for row in rows:
-            page = Page(row["html"])
-            row["content"] = xxhash.xxh3_128_digest("\n".join(main_blocks(page, set())[0]).encode())
-            row["subtrees"] = sorted({(node.subtree, node.scope == IN_ARTICLE) for node in page.nodes})
+            story = Story(Page(row["html"]))
+            row["content"], row["subtrees"] = story.digest(), sorted(story.marks().items())
         yield pa.RecordBatch.from_pylist(rows, _FINGERPRINTS)
 
 
