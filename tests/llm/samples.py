@@ -10,8 +10,18 @@ from tests.helpers import TEXTS, frame
 
 PAGES = "page_id bigint, url string, html string"
 ITEMS = "item_id bigint, text string"
+VECTORS = "vec_id bigint, embedding array<double>, label int"
 # Names that the operators use for their own columns.
 CLASHING = "_id _tie row key n line data digest set first kept measured reference host shard a.b".split()
+CLASHING += "vector rank score item term".split()
+# Vectors that take no part, and then rows that repeat an id, differ in length, or are zero.
+ODD_VECTORS = [
+    (None, [1.0, 1.0], 0),
+    *((100 + n, vector, 0) for n, vector in enumerate([None, [], [1.0, None], [np.nan, 1.0], [1.0, -np.inf]])),
+    *[(110, [0.75, 0.5], 1), (110, [0.75, 0.5], 1), (110, [0.875, 0.0], 0), (111, [0.5, 0.75], None)],
+    *[(120, [1.0, 0.0, 0.5], 0), (121, [1.0, 0.25, 0.5], 0), (122, [0.875, 0.0, 0.5], 1), (123, [1.0], 0)],
+    *[(130, [0.0, -0.0], 0), (-(2**63), [0.5, 0.5], 1), (2**63 - 1, [0.5, 0.5], 1)],
+]
 
 _COMMON = "the of and to in a is that it was for on".split()
 
@@ -28,6 +38,13 @@ def prose(seed, n_words):
     return " ".join(word() for _ in range(n_words))
 
 
+def clustered_vectors(seed, n_rows, n_dimensions, n_clusters, spread):
+    """Vectors of about unit length around some centres."""
+    draw = np.random.default_rng(seed)
+    centres = draw.normal(size=(n_clusters, n_dimensions))[draw.integers(n_clusters, size=n_rows)]
+    return (centres + spread * draw.normal(size=centres.shape)) / n_dimensions**0.5
+
+
 def with_clashing_columns(table):
     """A table with further columns that have the operators' internal names."""
     return table.select("*", *(F.lit(name).alias(name) for name in CLASHING))

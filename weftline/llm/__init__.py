@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-Documents have ``doc_id`` and ``text``; pages have ``page_id``, ``url`` and ``html``. Unless an operator
-says otherwise:
+Documents have ``doc_id`` and ``text``; pages have ``page_id``, ``url`` and ``html``; embeddings have ``vec_id``
+and ``embedding``. Unless an operator says otherwise:
 
 - A null text is an empty one, and an empty table gives an empty result with the usual columns.
 - Rows are ordered by id. Null ids come last, and rows that share an id are ordered by a hash of their
