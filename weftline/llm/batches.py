@@ -84,7 +84,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = BLOCK_
     """Regroup rows into batches with about ``n_bytes`` in ``column``, which bounds a task's memory."""
     held, room = [], n_bytes
     for batch in batches:
-        bounds = bounds_of(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)
+        bounds = bounds_of(_sizes(batch[column]) + _ROW_BYTES)
         start = 0
         while start < batch.num_rows:
             stop = min(int(np.searchsorted(bounds, bounds[start] + room)), batch.num_rows)
@@ -111,3 +111,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     if held:
         yield pa.concat_batches(held)
     release_memory()
+
+
+def _sizes(column: pa.Array) -> np.ndarray:
+    """The bytes in each string, or in each list of numbers."""
+    if pa.types.is_list(column.type):
+        return column.value_lengths().to_numpy() * column.type.value_type.byte_width
+    return pc.binary_length(column).to_numpy()

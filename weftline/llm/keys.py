@@ -8,12 +8,12 @@ from weftline.plans.snapshots import Snapshot, as_snapshot
 KEY = ["_id", "_tie"]
 KEY_SCHEMA = "_id bigint, _tie bigint"
 
-_LAST_ID = 2**63 - 1
+LAST_ID = 2**63 - 1
 
 
 def sortable_id(id_column: str) -> Column:
     """The first column of ``KEY``: the id, with null after all others."""
-    return F.coalesce(F.col(id_column).cast("bigint"), F.lit(_LAST_ID)).alias("_id")
+    return F.coalesce(F.col(id_column).cast("bigint"), F.lit(LAST_ID)).alias("_id")
 
 
 def key_columns(id_column: str, *content: str) -> list[Column]:
