@@ -89,3 +89,14 @@ def test_language_model_scores(spark, folder, docs):
 
 def test_benchmark_overlap(spark, folder):
     assert_same_rows(queries.benchmark_overlap(spark, folder).toArrow(), connect(folder), queries_sql.BENCHMARK_OVERLAP)
+
+
+def test_nearest_vectors(spark, folder):
+    values = connect(folder).sql("SELECT vec_id, embedding FROM embeddings").fetchall()
+    expected = brute_force.nearest_neighbours(values, lambda vec_id: vec_id % 20 == 0, k=20)
+    found = rows(queries.nearest_vectors(spark, folder))
+    assert len(found) == len(expected) and len(set(found) & set(expected)) >= 0.9 * len(expected)
+
+
+def test_best_documents(spark, folder):
+    assert_same_rows(queries.best_documents(spark, folder).toArrow(), connect(folder), queries_sql.BEST_DOCUMENTS)

@@ -7,8 +7,11 @@ from pyspark import cloudpickle
 
 from weftline.llm import (
     chosen_paths,
+    hard_negatives,
     language_model,
+    lexical_search,
     near_duplicates,
+    neighbours,
     packing,
     quality,
     site_templates,
@@ -20,8 +23,11 @@ from weftline.llm import (
 
 TASK_CODE = {
     chosen_paths: "_finish",
+    hard_negatives: "grow_tree _search",
     language_model: "_tokenise _request _answer _deleted_events _score",
+    lexical_search: "_item_terms _restrict _search _Searches",
     near_duplicates: "_sketch _list_links _summarise_links",
+    neighbours: "_build _search _graph_proposer _exact_proposer",
     packing: "SharedTokenizer plan_pool",
     quality: "_tally _measure",
     site_templates: "_fingerprint _extract",

@@ -6,12 +6,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weftline.llm import (
     decontamination,
+    hard_negatives,
     language_model,
+    lexical_search,
     line_dedup,
     near_duplicates,
+    neighbours,
     packing,
     quality,
     site_templates,
@@ -55,7 +59,7 @@ def _read_warc(spark: SparkSession, options: Namespace) -> DataFrame:
 def _extract_text(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn pages into documents that hold their main text."""
     texts = site_templates.extract_text(spark.read.parquet(options.input))
-    return texts.selectExpr("page_id AS doc_id", "text", "string(NULL) AS lang", "url")
+    return texts.selectExpr("page_id AS doc_id", "text", "url")
 
 
 def _filter_quality(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -110,6 +114,30 @@ def _read_tokens(spark: SparkSession, options: Namespace) -> DataFrame:
     return token_files.read_token_files(spark, options.input)
 
 
+def _mine_negatives(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Find rows of another label that score nearly as high as an anchor's positives."""
+    mining = hard_negatives.Mining(options.positives, options.negatives, *options.percent)
+    return hard_negatives.mine_hard_negatives(spark.read.parquet(options.input), F.expr(options.anchors), mining)
+
+
+def _index_vectors(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the graphs that find a vector's nearest neighbours."""
+    return neighbours.build_index(spark.read.parquet(options.input))
+
+
+def _search_vectors(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Find the nearest neighbours of some vectors in a stored index."""
+    index, queries = spark.read.parquet(options.input), spark.read.parquet(options.queries)
+    found = neighbours.nearest_neighbours(index, queries, options.k, options.width)
+    return neighbours.recall(found, neighbours.exact_neighbours(index, queries, options.k)) if options.recall else found
+
+
+def _search_texts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rank the documents for each of some texts."""
+    docs, items = spark.read.parquet(options.input), spark.read.parquet(options.items)
+    return lexical_search.rank_documents(docs, items, options.k)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="weftline.llm", description="Prepare a text corpus for training a language model.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
@@ -156,4 +184,21 @@ def _parser() -> ArgumentParser:
 
     add("write-tokens", _write_tokens, tokenises=True)
     add("read-tokens", _read_tokens)
+
+    command = add("mine-negatives", _mine_negatives)
+    command.add_argument("--anchors", default="true", help="an SQL condition that the anchors meet")
+    command.add_argument("--positives", type=int, default=5, help="positives per anchor")
+    command.add_argument("--negatives", type=int, default=5, help="negatives per positive")
+    command.add_argument("--percent", type=int, nargs=2, default=(80, 100), help="bounds, of the positive's score")
+
+    add("index-vectors", _index_vectors)
+    command = add("search-vectors", _search_vectors)
+    command.add_argument("--queries", required=True, help="a table with vec_id and embedding")
+    command.add_argument("--k", type=int, default=20)
+    command.add_argument("--width", type=int, default=96, help="nodes in the beam of a search")
+    command.add_argument("--recall", action="store_true", help="write each query's recall against brute force instead")
+
+    command = add("search-texts", _search_texts)
+    command.add_argument("--items", required=True, help="a table with item_id and text")
+    command.add_argument("--k", type=int, default=10)
     return parser

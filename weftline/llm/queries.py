@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from weftline.llm import (
     decontamination,
     language_model,
+    lexical_search,
     line_dedup,
     near_duplicates,
+    neighbours,
     packing,
     quality,
     site_templates,
@@ -119,3 +121,16 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest inner product that are found among all, with every twentieth id as a query."""
+    embeddings = read_corpus_table(spark, folder, "embeddings", spread=False)
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read_corpus_table(spark, folder, "documents")
+    benchmark = read_corpus_table(spark, folder, "benchmark", spread=False)
+    return lexical_search.rank_documents(docs, benchmark, k=10, scoring=lexical_search.Bm25(k1_tenths=8, b_percent=90))
