@@ -1,5 +1,6 @@
 """Graph operators against brute force."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force, quality
-from tests.helpers import EDGES, at, frame, random_graph, record_sizes, rows, settings
+from tests.helpers import EDGES, at, frame, in_hours, random_graph, record_sizes, rows, settings
 from weftline.operators.graph import (
     centrality,
     components,
@@ -146,6 +147,22 @@ def test_time_ordered_cycles(spark, any_size):
     assert rows(trips.withColumn("first_start", F.unix_seconds("first_start"))) == sorted(expected)
 
 
+def test_trips_over_busy_edges_are_counted_without_pairing_their_events(spark, any_size, monkeypatch):
+    n_minutes, limit = 3000, 24 * 60
+    minute = F.timestamp_seconds(int(at(0).timestamp()) + 60 * F.expr("id div 3")).alias("created_at")
+    edges = spark.range(3 * n_minutes).select(F.expr("id % 3 AS src"), F.expr("(id + 1) % 3 AS dst"), minute)
+    joined = record_sizes(monkeypatch, temporal, "pair_join")
+    n_trips = sum(math.comb(min(limit, n_later), 2) for n_later in range(n_minutes))
+    routes = [(0, 1, 2), (1, 2, 0), (2, 0, 1)]
+    assert rows(in_hours(temporal.time_ordered_cycles(edges, 3, 3))) == [(route, n_trips, 0) for route in routes]
+    assert max(joined) <= 9 * edges.count()
+
+
+def test_a_graph_without_trips(spark):
+    edges = frame(spark, [(1, 2, at(0)), (2, 3, at(1)), (3, 1, at(25))], f"{EDGES}, created_at timestamp")
+    assert rows(temporal.time_ordered_cycles(edges, 3, 3)) == []
+
+
 def test_weak_components(spark, any_size):
     edges = SPARSE + list(pairwise(range(1000, 1100)))
     assert rows(components.weak_components(frame(spark, edges, EDGES))) == brute_force.weak_components(edges)
@@ -211,6 +228,14 @@ def test_shortest_cycles(spark, any_size):
     assert rows(found) == [(vertex, *brute_force.shortest_cycles(graph, vertex)) for vertex in ids]
 
 
+def test_a_search_for_cycles_stores_each_vertex_once_per_direction(spark, monkeypatch):
+    layers = [[0], *(range(10 * depth, 10 * depth + 10) for depth in range(1, 8)), [0]]
+    edges = [edge for pair in pairwise(layers) for edge in product(*pair)] + [(25, 11), (35, 11)]
+    fronts = record_sizes(monkeypatch, traversal, "_next_fronts")
+    assert rows(traversal.shortest_cycles(frame(spark, edges, EDGES), watched(spark, [0]))) == [(0, 8, 10**7)]
+    assert fronts == [20] * 4
+
+
 def test_shortest_cycles_of_any_length(spark, monkeypatch):
     monkeypatch.setattr(traversal, "STEPS_BEFORE_SHORTCUTS", 3)
     detours = [*pairwise([20, *range(1001, 1010), 30]), *pairwise([100, *range(2001, 2060), 150]), (200, 1005)]

@@ -1,22 +1,31 @@
 """Round trips: cycles whose edges were created one after another within a time limit.
 
-As in the plain cycle search, each trip is followed from its vertex of highest degree, so that no path
-leads through a hub. Seen from there, the times rise all the way except for at most one step back, at
-the event where the trip really starts.
+Time is cut into periods as long as the limit, and the events of an edge in one period are a *leg*. The
+search only joins legs, so its work does not depend on how often an edge is used. As in the plain cycle
+search, it starts from a cycle's vertex of highest degree, so that no path leads through a hub. Seen from
+there, the times rise all the way except for at most one step back, where the trip really starts.
+
+The trips along each such *itinerary* are then counted without being listed. A trip lies in one period or
+in two. If in two, it keeps the limit exactly if it ends no later in the second than it began in the first.
+So read from its first event in the second period, its times of day rise all the way round, and such chains
+are counted by one running sum per leg.
 """
 
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.times import micros, period_number
 from weftline.operators.graph.cycles import check_length
 from weftline.operators.graph.structure import both_ways, outranks
+from weftline.operators.tables.asof import asof_aggregate
 from weftline.plans.joins import lookup, pair_join
 from weftline.plans.snapshots import Snapshot, snapshot
 
+_LEG = ["src", "dst", "period"]
+
 
 def time_ordered_cycles(
     edges: DataFrame, min_length: int = 3, max_length: int = 6, within: timedelta = timedelta(hours=24)
@@ -27,65 +36,100 @@ def time_ordered_cycles(
     last at most ``within`` after the first. ``vertices`` is its route from the first event on.
     """
     check_length(min_length)
-    events = snapshot(_ranked_events(edges).withColumn("period", period_number(F.col("time"), within)))
-    paths = events.where(outranks("src_degree", "src", "dst_degree", "dst")).select(
+    timed = edges.where("src != dst AND created_at IS NOT NULL")
+    distinct = timed.select("src", "dst", F.unix_micros("created_at").alias("time")).distinct()
+    events = snapshot(distinct.withColumn("period", period_number(F.col("time"), within)))
+    itineraries = _itineraries(_ranked_legs(events), min_length, max_length, micros(within))
+    return (
+        _counted(itineraries, events, micros(within))
+        .groupBy("vertices")
+        .agg(F.sum("n_trips").cast("bigint").alias("n_trips"), F.timestamp_micros(F.min("start")).alias("first_start"))
+    )
+
+
+def _ranked_legs(events: Snapshot) -> Snapshot:
+    legs = events.grouped(_LEG, earliest=F.min("time"), latest=F.max("time"))
+    degrees = snapshot(both_ways(legs.frame).groupBy("src").count())
+    ranked = lookup(legs, degrees.select("src", src_degree="count"), "src", load="src_degree")
+    return snapshot(lookup(ranked, degrees.select(dst="src", dst_degree="count"), "dst", load="dst_degree"))
+
+
+def _itineraries(legs: Snapshot, min_length: int, max_length: int, limit: int) -> DataFrame:
+    """``vertices, periods``: the cycles of legs whose first and last times allow a trip, from where it starts."""
+    paths = legs.where(outranks("src_degree", "src", "dst_degree", "dst")).select(
         F.array("src").alias("route"),
-        F.col("src_degree").alias("anchor_degree"),
-        F.col("dst").alias("src"),
-        F.col("time").alias("anchor_time"),
-        F.col("time").alias("last_time"),
+        F.array("period").alias("periods"),
         F.lit(0).alias("start_index"),
-        F.lit(1).cast("bigint").alias("n_trips"),
-        F.col("time").alias("first_start"),
+        anchor_degree="src_degree",
+        anchor_time="latest",
+        src="dst",
+        last_time="earliest",
     )
     is_closed = F.col("src") == F.get("route", 0)
-    trips = []
+    closed = []
     for length in range(2, max_length + 1):
-        longer = snapshot(_extended(paths.frame, events, within, length >= min_length, length < max_length))
-        trips.append(longer.frame.where(is_closed))
+        longer = snapshot(_extended(paths.frame, legs, limit, length >= min_length, length < max_length))
+        closed.append(longer.frame.where(is_closed))
         paths = longer.where(~is_closed)
 
-    vertices = F.slice(F.concat("route", "route"), F.col("start_index") + 1, F.size("route"))
-    return (
-        reduce(DataFrame.unionByName, trips)
-        .groupBy(vertices.alias("vertices"))
-        .agg(F.sum("n_trips").alias("n_trips"), F.timestamp_micros(F.min("first_start")).alias("first_start"))
-    )
+    def from_start(name: str) -> Column:
+        return F.slice(F.concat(name, name), F.col("start_index") + 1, F.size(name))
 
+    return reduce(DataFrame.union, closed).select(*map(from_start, ["route", "periods"])).toDF("vertices", "periods")
 
-def _ranked_events(edges: DataFrame) -> DataFrame:
-    timed = edges.where("src != dst AND created_at IS NOT NULL")
-    events = timed.select("src", "dst", F.unix_micros("created_at").alias("time"))
-    degrees = snapshot(both_ways(events).groupBy("src").count())
-    ranked = lookup(events.distinct(), degrees.select("src", src_degree="count"), "src", load="src_degree")
-    return lookup(ranked, degrees.select(dst="src", dst_degree="count"), "dst", load="dst_degree")
-
-
-def _extended(paths: DataFrame, events: Snapshot, within: timedelta, may_close: bool, may_go_on: bool) -> DataFrame:
-    """Add one event to each path, merging the paths that can be continued in the same ways."""
-    time, last_time, anchor_time = F.col("time"), F.col("last_time"), F.col("anchor_time")
-    has_started, limit = F.col("start_index") > 0, micros(within)
-    goes_on = (time > last_time) & F.when(has_started, time < anchor_time).otherwise(time <= anchor_time + limit)
-    starts_trip = ~has_started & (time < anchor_time) & (time >= last_time - limit)
+
+def _extended(paths: DataFrame, legs: Snapshot, limit: int, may_close: bool, may_go_on: bool) -> DataFrame:
+    """Add one leg to each path. ``last_time`` is as early, and ``anchor_time`` as late, as the legs permit."""
+    last_time, anchor_time, starts_trip = F.col("last_time"), F.col("anchor_time"), F.col("starts_trip")
+    has_started = F.col("start_index") > 0
+    time = F.greatest("earliest", F.when(starts_trip, last_time - limit).otherwise(last_time + 1))
+    deadline = F.when(has_started | starts_trip, anchor_time - 1).otherwise(anchor_time + limit)
     closes = F.lit(may_close) & (F.col("dst") == F.get("route", 0))
     is_lower = outranks("anchor_degree", "route[0]", "dst_degree", "dst")
     passes = F.lit(may_go_on) & is_lower & ~F.array_contains("route", F.col("dst"))
 
-    period = period_number(anchor_time, within)
-    asking = paths.withColumn("period", F.explode(F.array(period - 1, period, period + 1)))
+    # Before the step back, a leg lies in the anchor's period or the next; from there on, in it or the one before.
+    ways = paths.withColumn("starts_trip", F.explode(F.lit([False, True]))).where(~(has_started & starts_trip))
+    period = F.get("periods", 0) - (has_started | starts_trip).cast("int")
+    asking = ways.withColumn("period", F.explode(F.array(period, period + 1)))
     return (
-        pair_join(asking, events, ["src", "period"])
-        .where((goes_on | starts_trip) & (closes | passes))
-        .groupBy(
+        pair_join(asking, legs, ["src", "period"])
+        .where((time <= F.least("latest", deadline)) & (closes | passes))
+        .select(
             F.concat("route", F.array("src")).alias("route"),
+            F.concat("periods", F.array("period")).alias("periods"),
+            F.when(starts_trip, F.size("route")).otherwise(F.col("start_index")).alias("start_index"),
             "anchor_degree",
-            F.col("dst").alias("src"),
             "anchor_time",
+            F.col("dst").alias("src"),
             time.alias("last_time"),
-            F.when(starts_trip, F.size("route")).otherwise(F.col("start_index")).alias("start_index"),
-        )
-        .agg(
-            F.sum("n_trips").alias("n_trips"),
-            F.min(F.when(starts_trip, time).otherwise(F.col("first_start"))).alias("first_start"),
         )
     )
+
+
+def _counted(itineraries: DataFrame, events: Snapshot, limit: int) -> DataFrame:
+    """``vertices, n_trips`` and the earliest ``start`` for each itinerary that has a trip."""
+    k, index, first_period = F.size("vertices"), F.col("index"), F.get("periods", 0)
+    n_in_second_period = F.size(F.array_remove("periods", first_period))
+    legs = itineraries.select("*", F.posexplode("periods").alias("index", "period")).withColumns(
+        {
+            "src": F.get("vertices", index),
+            "dst": F.get("vertices", (index + 1) % k),
+            "turn": (index + n_in_second_period) % k,
+        }
+    )
+    # A trip may end at the very time of day at which it began, so the first period runs half a tick behind.
+    clock = 2 * F.pmod("time", F.lit(limit)) + (F.col("period") == first_period).cast("int")
+    stops = snapshot(pair_join(legs, events, _LEG).withColumn("clock", clock).drop(*_LEG), last_turn=F.max("turn"))
+
+    key = ["vertices", "periods"]
+    # Unfinished chains can outgrow 64 bits even where few of them lead to a trip.
+    reached = [stops.where("turn = 0").select("*", F.lit(1).cast("decimal(38)").alias("n_chains"))]
+    for turn in range(1, (stops.metrics["last_turn"] or 0) + 1):
+        own, so_far = stops.where(F.col("turn") == turn), F.col("n_chains")
+        summed = asof_aggregate(own, reached[-1], key, "clock", "clock", F.sum, so_far, "n_chains", inclusive=False)
+        reached.append(snapshot(summed.where("n_chains > 0")))
+    # If any chain is completed, so is the one that takes the earliest possible event of every leg.
+    totals = F.sum(F.when(F.col("turn") == k - 1, F.col("n_chains"))), F.min(F.when(index == 0, F.col("time")))
+    counts = reduce(Snapshot.union, reached).frame.groupBy(key).agg(*totals)
+    return counts.toDF(*key, "n_trips", "start").where("n_trips > 0")

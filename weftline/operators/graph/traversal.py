@@ -16,8 +16,8 @@ from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, advance, snapshot
 
 STEPS_BEFORE_SHORTCUTS = 10
-# A search whose state grows by less than this in a step has stopped fanning out.
-_SLOW_GROWTH = 1.25
+# A search whose front is less than this share of all that it has visited has stopped fanning out.
+_THIN_FRONT = 0.2
 # Path counts can outgrow 64 bits at vertices that turn out not to matter.
 _ONE_PATH = "CAST(1 AS decimal(38, 0))"
 
@@ -44,22 +44,25 @@ def shortest_cycles(edges: DataFrame, watched: DataFrame) -> DataFrame:
     """``vertex_id, k, n_cycles``: the length and number of the shortest cycles through each watched vertex.
 
     Every vertex is searched from in both directions at once, counting shortest paths. Its search ends
-    when the two fronts meet, or when either runs dry, which leaves a null ``k``.
+    when the two fronts meet, or when either runs dry, which leaves a null ``k``. Each step stores only
+    its new fronts.
     """
     steps = _steps(edges)
-    at_start = ["0 AS hops_out", f"{_ONE_PATH} AS paths_out", "0 AS hops_back", f"{_ONE_PATH} AS paths_back"]
-    state = searching = snapshot(watched.select("vertex_id").distinct().selectExpr("*", "vertex_id AS src", *at_start))
+    sources = watched.select("vertex_id").distinct()
+    at_start = "vertex_id", "explode(array(true, false)) AS is_outward", "vertex_id AS src", f"{_ONE_PATH} AS paths"
+    visited = front = snapshot(sources.selectExpr(*at_start, "0L AS hops"))
     finished = []
     for depth in count(1):
-        previous_size = state.n_rows
-        state = advance(state, _widened(searching, steps, depth))
-        outcomes = snapshot(_outcomes(state.frame, depth), n_open=F.count_if("is_open"))
+        following = snapshot(_next_fronts(front, visited, steps).withColumn("hops", F.lit(depth).cast("bigint")))
+        outcomes = snapshot(_outcomes(front.union(following).frame, depth), n_open=F.count_if("is_open"))
         finished.append(outcomes.frame.where("NOT is_open").drop("is_open"))
         if not outcomes.metrics["n_open"]:
             break
-        searching = restrict(state, outcomes.where("is_open"), "vertex_id")
-        if depth >= STEPS_BEFORE_SHORTCUTS and previous_size < state.n_rows < previous_size * _SLOW_GROWTH:
-            finished.append(_long_cycles(searching, steps, outcomes.where("is_open")))
+        searching = outcomes.where("is_open")
+        front, visited = restrict(following, searching, "vertex_id"), visited.union(following)
+        if depth >= STEPS_BEFORE_SHORTCUTS and following.n_rows < visited.n_rows * _THIN_FRONT:
+            reached = restrict(visited.where("is_outward AND hops > 0"), searching, "vertex_id")
+            finished.append(_long_cycles(reached, depth, steps, searching))
             break
     return reduce(DataFrame.union, finished)
 
@@ -88,25 +91,26 @@ def _with_better_answers(state: Snapshot, steps: Snapshot) -> DataFrame:
     return answers.groupBy("vertex_id").agg(best.alias("best")).select("vertex_id", "best.*")
 
 
-def _widened(state: Snapshot, steps: Snapshot, depth: int) -> DataFrame:
-    """Move both fronts to ``depth``. A vertex keeps the distances and counts that it already has."""
-    rows, columns = state.frame, []
-    for way, arcs in (("out", steps.select("src", "dst")), ("back", steps.select(src="dst", dst="src"))):
-        front = state.where(f"hops_{way} = {depth - 1}").select("vertex_id", "src", f"paths_{way}")
-        arrivals = pair_join(arcs, front, "src").selectExpr("vertex_id", "dst AS src", f"paths_{way} AS new_{way}")
-        rows = rows.unionByName(arrivals, allowMissingColumns=True)
-        columns.append(F.expr(f"coalesce(max(hops_{way}), if(count(new_{way}) > 0, {depth}, NULL)) AS hops_{way}"))
-        columns.append(F.expr(f"coalesce(max(paths_{way}), sum(new_{way})) AS paths_{way}"))
-    return rows.groupBy("vertex_id", "src").agg(*columns)
+def _next_fronts(front: Snapshot, visited: Snapshot, steps: Snapshot) -> DataFrame:
+    """The vertices that each search reaches for the first time, with the number of its shortest ``paths`` there."""
+    key = ["vertex_id", "is_outward", "src"]
+    outward = pair_join(steps.select("src", "dst"), front.where("is_outward"), "src")
+    inward = pair_join(steps.select(src="dst", dst="src"), front.where("NOT is_outward"), "src")
+    arrivals = outward.unionByName(inward).withColumn("src", F.col("dst"))
+    return lookup(arrivals.groupBy(key).agg(F.sum("paths").alias("paths")), visited.select(*key), key, "anti")
 
 
-def _outcomes(state: DataFrame, depth: int) -> DataFrame:
+def _outcomes(last_fronts: DataFrame, depth: int) -> DataFrame:
     """A shortest cycle of length 2d - 1 or 2d is counted at its one vertex that lies d steps out."""
-    meets = f"hops_out = {depth} AND hops_back"
-    totals = state.groupBy("vertex_id").agg(
-        F.expr(f"sum(if({meets} = {depth - 1}, paths_out * paths_back, NULL)) AS n_odd"),
-        F.expr(f"sum(if({meets} = {depth}, paths_out * paths_back, NULL)) AS n_even"),
-        F.expr(f"least(max(hops_out), max(hops_back)) = {depth} AS has_fronts"),
+    meetings = last_fronts.groupBy("vertex_id", "src").agg(
+        F.expr(f"max(if(is_outward AND hops = {depth}, paths, NULL)) AS n_out"),
+        F.expr(f"max(if(NOT is_outward AND hops = {depth}, paths, NULL)) AS n_back"),
+        F.expr(f"max(if(NOT is_outward AND hops < {depth}, paths, NULL)) AS n_back_sooner"),
+    )
+    totals = meetings.groupBy("vertex_id").agg(
+        F.expr("sum(n_out * n_back_sooner) AS n_odd"),
+        F.expr("sum(n_out * n_back) AS n_even"),
+        F.expr("least(count(n_out), count(n_back)) > 0 AS has_fronts"),
     )
     return totals.selectExpr(
         "vertex_id",
@@ -116,17 +120,14 @@ def _outcomes(state: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _long_cycles(searching: Snapshot, steps: Snapshot, sources: Snapshot) -> DataFrame:
+def _long_cycles(reached: Snapshot, depth: int, steps: Snapshot, sources: Snapshot) -> DataFrame:
     """Carry the outward fronts on alone, over shortcuts, until no more paths arrive anywhere.
 
     Steps now differ in length, so a vertex may be reached again at the same or a shorter distance.
     Each time it passes on just the paths that are ``unsent``.
     """
-    front = searching.frame.agg(F.max("hops_out")).scalar()
-    reached = searching.frame.where("hops_out > 0").select(
-        "vertex_id", "src", "hops_out", "paths_out", F.when(F.col("hops_out") == front, F.col("paths_out"))
-    )
-    state = snapshot(reached.toDF("vertex_id", "src", "hops", "paths", "unsent"), n_news=F.count("unsent"))
+    unsent = F.when(F.col("hops") == depth, F.col("paths")).alias("unsent")
+    state = snapshot(reached.frame.select("vertex_id", "src", "hops", "paths", unsent), n_news=F.count("unsent"))
     max_length = steps.n_rows
     while state.metrics["n_news"]:
         steps = advance(steps, _with_shortcuts(steps, sources, max_length))
