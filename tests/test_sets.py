@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import as_rows, best_scores, token_set
-from tests.helpers import SETS, frame, random_collections, record_sizes, rows, settings
+from tests.helpers import SETS, frame, plan_of, random_collections, record_sizes, rows, settings
 from weftline.operators.sets import candidates, grouped, incremental, linkage, minhash, patterns, similarity, tokens
 from weftline.operators.sets.catalog import both_sides
 from weftline.operators.sets.membership import SetFilter
@@ -165,6 +165,13 @@ def test_one_to_one_matching(sides):
     assert rows(linkage.one_to_one_matching(*sides, 0.5)) == as_rows(expected)
 
 
+def test_partners_that_prefer_each_other_are_matched_without_python(spark):
+    records = [(3 * group + n, [*range(10 * group, 10 * group + 4 + n)]) for group in range(50) for n in range(3)]
+    matches = linkage.one_to_one_matching(*[frame(spark, records, SETS)] * 2, 0.5)
+    assert rows(matches) == [(number, number, 1.0) for number in range(150)]
+    assert "Pandas" not in plan_of(matches)
+
+
 def test_matching_of_clusters_too_large_for_a_task(spark, sides):
     expected = brute_force.greedy_matching(best_scores(R, S, 0.5))
     with settings(spark, {TASK_ROWS_SETTING: "250"}):

@@ -4,6 +4,8 @@ All work on pairs of distinct sets and on the members of those sets. Their resul
 the number of ids, so the pairs between two groups of copies are never spelled out.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from weftline.plans.joins import lookup
 from weftline.plans.ranking import top_k, with_place
 from weftline.plans.snapshots import Snapshot, snapshot
 
+# Passes of the matching go on while one settles more than this share of all similar pairs.
+_WORTH_A_PASS = 0.05
+_AS_PAIR = f"if(side = '{LEFT}', id, partner) AS r_id", f"if(side = '{LEFT}', partner, id) AS s_id"
+
 
 def similarity_clusters(r: DataFrame, s: DataFrame, threshold: float) -> DataFrame:
     """``side, id, cluster_id, cluster_size`` for ids joined by chains of similar left-right pairs.
@@ -44,8 +50,7 @@ def merge_tree(r: DataFrame, s: DataFrame, threshold: float) -> DataFrame:
     best = offers.grouped("set_key", offer=F.min("offer"))
     offered = lookup(catalog.members, best, "set_key").select("side", "id", "offer.*")
     offered = offered.union(lookup(offers, heads, "set_key").select("side", "id", "offer.*"))
-    ids = f"if(side = '{LEFT}', id, partner) AS r_id", f"if(side = '{LEFT}', partner, id) AS s_id"
-    pairs = _with_vertices(snapshot(offered.selectExpr(*ids, "cost").distinct()))
+    pairs = _with_vertices(snapshot(offered.selectExpr(*_AS_PAIR, "cost").distinct()))
     merges = spanning_forest(pairs.select("src", "dst", F.struct("cost", "r_id", "s_id").alias("cost")))
     return merges.selectExpr("cost.r_id", "cost.s_id", "-cost.cost AS sim")
 
@@ -63,32 +68,39 @@ def clusters_at(merges: DataFrame, threshold: float) -> DataFrame:
 def one_to_one_matching(r: DataFrame, s: DataFrame, threshold: float) -> DataFrame:
     """``r_id, s_id, sim``: similar pairs taken best first, ties by id, skipping ids already taken.
 
-    Choices in different clusters do not interact, so clusters that fit a task are matched there, many
-    at a time. From larger ones, the pairs that are certain to be taken are removed in bulk until what
-    is left falls apart.
+    Two ids that are each other's best partner are sure to be taken. Such pairs are removed pass by pass,
+    for as long as that pays. What remains are groups of copies and chains of ids that wait for one another.
+    Choices in different clusters do not interact, so clusters that fit a task are finished there. From larger
+    ones, certain pairs are removed in bulk until what is left falls apart.
     """
     catalog = SetCatalog(both_sides(r, s))
     set_pairs, members = snapshot(similar_sets(catalog, threshold).drop("n_shared")), catalog.members
-    limit = sizing.task_rows(r.sparkSession)
-    matched = None
+    least_gain, matched = set_pairs.n_rows * _WORTH_A_PASS, []
     while True:
+        n_before = set_pairs.n_rows
+        matched.append(snapshot(_mutual_best(set_pairs, members)).frame)
+        set_pairs, members = _still_free(set_pairs, members, matched[-1])
+        if min(set_pairs.n_rows, n_before - set_pairs.n_rows) <= least_gain:
+            break
+
+    limit = sizing.task_rows(r.sparkSession)
+    while set_pairs.n_rows:
         clustered = snapshot(_clustered_members(set_pairs, members))
         clusters_of_sets = clustered.distinct("cluster_id", "set_key").select("cluster_id", a_key="set_key")
         paired = snapshot(lookup(set_pairs, clusters_of_sets, "a_key"))
         sizes = clustered.select("cluster_id").union(paired.select("cluster_id")).frame.groupBy("cluster_id").count()
         oversized = snapshot(sizes.where(F.col("count") > limit))
 
-        in_tasks = _match_in_tasks(paired, clustered, oversized)
-        matched = in_tasks if matched is None else matched.unionByName(in_tasks)
+        matched.append(_match_in_tasks(paired, clustered, oversized))
         if not oversized.n_rows:
-            return matched
+            break
         set_pairs, members = (
             snapshot(lookup(rows, oversized, "cluster_id", "semi", load="count").drop("cluster_id"))
             for rows in (paired, clustered)
         )
-        certain = snapshot(_certain_matches(set_pairs, members))
-        matched = matched.unionByName(certain.frame)
-        set_pairs, members = _still_free(set_pairs, members, certain.frame)
+        matched.append(snapshot(_certain_matches(set_pairs, members)).frame)
+        set_pairs, members = _still_free(set_pairs, members, matched[-1])
+    return reduce(DataFrame.unionByName, matched)
 
 
 def _with_sizes(clustered: DataFrame) -> DataFrame:
@@ -137,6 +149,14 @@ def _match_in_tasks(set_pairs: Snapshot, members: Snapshot, oversized: Snapshot)
     )
 
 
+def _mutual_best(set_pairs: Snapshot, members: Snapshot) -> DataFrame:
+    """``r_id, s_id, sim`` where each of the two ids has no better pair."""
+    best = _offers(set_pairs, members).groupBy("set_key").agg(F.min("offer").alias("offer"))
+    wishes = lookup(members, best, "set_key").groupBy("side", "id").agg(F.min("offer").alias("offer"))
+    pairs = wishes.select("side", "id", "offer.*").selectExpr(*_AS_PAIR, "-cost AS sim")
+    return pairs.groupBy("r_id", "s_id", "sim").count().where("count = 2").drop("count")
+
+
 def _certain_matches(set_pairs: Snapshot, members: Snapshot) -> DataFrame:
     """Pairs that the greedy order is sure to take; the very first pair is always among them.
 
