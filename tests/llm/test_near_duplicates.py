@@ -2,15 +2,19 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.helpers import record_sizes, rows, settings
+from tests.helpers import rows, settings
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING, documents, prose
-from weftline.llm import chosen_paths, tiles
+from weftline.llm import chosen_paths, overlaps, tiles
+from weftline.llm.keys import KEY, keyed, screen
 from weftline.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes, similar_pairs
 from weftline.llm.shingles import fewest_agreeing, recall_bound
 from weftline.plans.sizing import TASK_ROWS_SETTING
+from weftline.plans.snapshots import snapshot
 
 
 def families():
@@ -45,19 +49,75 @@ def test_split_buckets_tiles_and_further_runs_change_nothing(spark, monkeypatch)
         assert rows(found) == brute_force.duplicate_classes(docs)
 
 
-def test_a_crowd_of_close_variants_is_counted_exactly_without_being_compared(spark, monkeypatch):
-    words = prose(7, 200).split()
+def variant(places, mark=""):
+    """One text of 200 words, changed in some places."""
+    return " ".join(f"{word}x{mark}" if at in places else word for at, word in enumerate(prose(7, 200).split()))
 
-    def variant(*places):
-        return " ".join(f"{word}x{len(places)}" if at in places else word for at, word in enumerate(words))
 
-    close = [variant(at) for at in range(150)]
-    fringe = [variant(10, 60, 110), variant(20, 70, 120, 170), variant(30, 80, 130, 160, 190)]
-    docs = list(enumerate([*close, *close[:5], *fringe, prose(8, 200)]))
-    joined = record_sizes(monkeypatch, tiles, "pair_join")
+@pytest.fixture
+def compared(monkeypatch):
+    """For each join, the number of sets and of shingles that were sent to comparisons."""
+    sent, pairs = [], tiles.Tiling.pairs
+
+    def counting(tiling, settled):
+        result = pairs(tiling, settled)
+        sent.append(tuple(result.selectExpr("inline(sets)").selectExpr("count(1)", "sum(size(difference))").first()))
+        return result
+
+    monkeypatch.setattr(tiles.Tiling, "pairs", counting)
+    return sent
+
+
+def test_a_crowd_of_every_kind_of_variant_is_joined_exactly(spark):
+    draw = random.Random(1)
+    close = [variant({at}) for at in range(100)]
+    loose = [variant(draw.sample(range(0, 200, 9), 3)) for _ in range(200)]
+    with_own_ends = [f"{variant({})} {prose(seed, draw.randrange(10, 60))}" for seed in range(100, 200)]
+    drifting = [variant(range(0, 5 * n, 5)) for n in range(30)]
+    docs = list(enumerate([*close, *close[:5], *loose, *loose[:5], *with_own_ends, *drifting, prose(8, 200)]))
+    table, similarity = documents(spark, docs), Similarity(recall=1 - 1e-7)
     with settings(spark, {TASK_ROWS_SETTING: "10000"}):
-        assert rows(duplicate_classes(documents(spark, docs))) == brute_force.duplicate_classes(docs)
-    assert max(joined[1:]) < 2 * len(docs)
+        assert rows(duplicate_classes(table, similarity)) == brute_force.duplicate_classes(docs)
+        distinct = list({text: (doc_id, text) for doc_id, text in reversed(docs)}.values())[::-1]
+        pairs = rows(similar_pairs(table, similarity).select("doc_a", "doc_b"))
+    assert pairs == sorted(tuple(sorted(pair)) for pair in brute_force.similar_pairs(distinct))
+
+
+@pytest.mark.parametrize("n_own_words, n_links", [(2, 2999), (40, 0)])
+def test_a_template_with_endings_of_their_own_needs_no_comparison(spark, compared, n_own_words, n_links):
+    template = variant({})
+    docs = [(n, " ".join([template, *(f"w{n}x{at}" for at in range(n_own_words))])) for n in range(3000)]
+    assert rows(duplicate_classes(documents(spark, docs))) == [(n, 0 if n_links else n, n_links) for n in range(3000)]
+    assert compared[0][0] < 30
+
+
+def test_twice_as_many_loose_variants_send_twice_as_many_differences(spark, compared):
+    draw, words = random.Random(2), prose(7, 200).split()
+    changed = [draw.sample(range(200), 3) for _ in range(4000)]
+    docs = [(n, " ".join(f"x{n}" if at in own else w for at, w in enumerate(words))) for n, own in enumerate(changed)]
+    for size in (2000, 4000):
+        assert duplicate_classes(documents(spark, docs[:size])).where("n_links > 0").count() > size / 2
+        n_sets, n_shingles = compared[-1]
+        assert n_sets <= 3.1 * size and n_shingles <= 31 * n_sets
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_tiles_around_any_centres_give_the_true_similarities(monkeypatch, seed):
+    monkeypatch.setattr(overlaps, "_PAIRS_AT_ONCE", 500)
+    draw = random.Random(seed)
+
+    def drawn(n_sets):
+        centre = set(draw.sample(range(60), draw.choice([0, 30])))
+        changes = [{*draw.sample(range(60), 4), *draw.sample(range(60, 600), 3)} for _ in range(n_sets)]
+        sets = [{"n_shingles": len(centre ^ own), "difference": list(own)} for own in changes]
+        row = pa.record_batch({"centre": pa.array([list(centre)], pa.list_(pa.int64())), "sets": [sets]})
+        return overlaps.Tile(row.to_struct_array()[0]), [centre ^ own for own in changes]
+
+    (left, left_sets), (right, right_sets) = drawn(100), drawn(70)
+    for other, other_sets in [(right, right_sets), (left, left_sets)]:
+        found = np.vstack([jaccard for _, jaccard in overlaps.similarities(left, other)])
+        expected = np.array([[len(a & b) / len(a | b) for b in other_sets] for a in left_sets])
+        assert np.array_equal(found, np.triu(expected, 1) if other is left else expected)
 
 
 def test_pairs_right_at_the_threshold_are_found_and_those_below_it_are_not(spark):
@@ -85,6 +145,13 @@ def test_odd_rows(spark):
     assert classes == [(None, None, 0), (None, 4, 2), *empty, *[(4, 4, 2)] * 2, *[(5, 5, 0)] * 2, (6, 6, 1), (7, 6, 1)]
 
 
+def test_a_screen_lets_every_finding_through_and_few_other_rows(spark):
+    docs = keyed(spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text"))
+    suspects, others = screen(docs, snapshot(docs.where("doc_id % 20 = 0").select(*KEY)))
+    assert suspects.where("doc_id % 20 = 0").count() == 1000
+    assert suspects.count() < 1300 and suspects.count() + others.count() == 20_000
+
+
 def test_one_row_of_each_class_stays(spark):
     staying = [(None, "c"), (1, None), (2, None), (3, ""), (4, "a b"), (5, "d"), (5, "e")]
     assert rows(drop_near_duplicates(documents(spark, ODD))) == [(*row, *CLASHING) for row in staying]

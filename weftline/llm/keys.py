@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weftline.plans import sizing
 from weftline.plans.snapshots import Snapshot, as_snapshot
 
 KEY = ["_id", "_tie"]
@@ -10,6 +11,10 @@ KEY_SCHEMA = "_id bigint, _tie bigint"
 
 LAST_ID = 2**63 - 1
 
+# A key sets one bit of one 64-bit word of a Bloom filter for each of these places in its hash.
+_BIT_PLACES = (40, 46, 52, 58)
+_KEYS_PER_WORD = 4
+
 
 def sortable_id(id_column: str) -> Column:
     """The first column of ``KEY``: the id, with null after all others."""
@@ -42,3 +47,23 @@ def attach(rows: DataFrame, findings: DataFrame | Snapshot, how: str = "inner",
     Only a row that is repeated whole can make a key hot, and Spark's skew join splits that.
     """
     return rows.join(as_snapshot(findings).frame.hint("merge"), on, how)
+
+
+def screen(rows: DataFrame, findings: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a finding, and those that surely have none, told apart without a shuffle.
+
+    A Bloom filter of the findings is broadcast. It has no more rows than a task may hold; beyond that it only lets
+    more of the other rows through.
+    """
+    n_words = min(findings.n_rows // _KEYS_PER_WORD + 1, sizing.task_rows(rows.sparkSession))
+    word = F.pmod("_tie", F.lit(n_words)).alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_tie, {place}) & 63))" for place in _BIT_PLACES))
+    bloom = findings.frame.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    is_suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(is_suspect).select(rows.columns), marked.where(~is_suspect).select(rows.columns)
+
+
+def fetch(rows: DataFrame, findings: Snapshot) -> DataFrame:
+    """An inner :func:`attach` that shuffles hardly any rows but those that have a finding."""
+    return attach(screen(rows, findings)[0], findings)

@@ -4,7 +4,7 @@ Documents with equal n-gram sets are joined once, as one set. The chosen-path se
 must be compared. Sets that lie close together are then put in the same tile, and any two tiles that
 hold a candidate pair are compared in full and exactly. Every set has one tile, so a link is found once,
 and links can be counted and merged into classes inside the task without being listed. Within a large
-group of close variants of one text, they follow from the triangle inequality without any comparison.
+group of variants of one text, only their differences from its consensus are kept, and compared where needed.
 
 No link is ever false. One at the threshold is found with at least the probability ``recall``, and
 closer ones almost surely.
@@ -13,26 +13,26 @@ closer ones almost surely.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftline.functions.kernels import link_to_smallest
-from weftline.llm.batches import binary_array, blocks, equal_runs, prefer_small_batches, whole_groups
+from weftline.llm.batches import binary_array, blocks, prefer_small_batches, release_memory
 from weftline.llm.chosen_paths import candidate_cells
-from weftline.llm.keys import KEY, KEY_SCHEMA, attach, keyed
-from weftline.llm.shingles import N_HASHES, SHINGLING_BYTES, jaccard_matrix, shingle_sets, signatures
-from weftline.llm.tiles import clique_links, tile_pairs, tiled_texts, with_cliques
+from weftline.llm.keys import KEY, KEY_SCHEMA, attach, keyed, screen
+from weftline.llm.overlaps import Tile, connect, similarities
+from weftline.llm.shingles import N_HASHES, SHINGLING_BYTES, shingle_sets, signatures
+from weftline.llm.tiles import Tiling
 from weftline.operators.graph.components import merge_roots
 from weftline.plans.joins import lookup
 from weftline.plans.snapshots import Snapshot, snapshot
 
 _SKETCHES = f"{KEY_SCHEMA}, doc_id bigint, digest binary, n_shingles bigint, signature binary, sketch binary"
+_TILE_PAIRS_PER_BATCH = 32
 
 
 @dataclass(frozen=True)
@@ -58,23 +58,26 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     A class is what chains of links connect, and is named by its smallest id, which is null only if all
     its ids are. ``n_links`` counts the other rows that are similar to this one, copies and repeated rows
-    included. A null or empty text is a class of its own.
+    included. A null or empty text is a class of its own. A text counts with all its n-grams, however long it is.
     """
     return _classes(docs, similarity).select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first row of each of the :func:`duplicate_classes`. Of a repeated row, one stays."""
-    later = _classes(docs, similarity).where("first._id != _id OR first._tie != _tie").select(*KEY).distinct()
-    return attach(keyed(docs).select(*KEY, "row").dropDuplicates(KEY), later, "anti").select("row.*")
+    is_later = F.expr("first._id != _id OR first._tie != _tie").alias("is_later")
+    counted = _classes(docs, similarity).groupBy(*KEY, is_later).count()
+    surplus = snapshot(counted.where("is_later OR count > 1"))
+    suspects, single = screen(keyed(docs).select(*KEY, "row"), surplus)
+    return attach(suspects.dropDuplicates(KEY), surplus.where("is_later"), "anti").union(single).select("row.*")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_a, doc_b, jaccard`` for each link between different n-gram sets, named by their first documents."""
     sets = _distinct_sets(_sketches(docs, similarity))
     cells = candidate_cells(sets, similarity.threshold, similarity.recall, similarity.bucket_size)
-    pairs = tile_pairs(tiled_texts(docs, sets, cells), cells)
-    return pairs.mapInArrow(partial(_list_links, similarity), "doc_a bigint, doc_b bigint, jaccard double")
+    pairs = Tiling(docs, sets, cells, similarity.threshold, similarity.n_words).pairs(settled=["loner"])
+    return pairs.mapInArrow(partial(_list_links, similarity.threshold), "doc_a bigint, doc_b bigint, jaccard double")
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -103,10 +106,10 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _link_summaries(docs: DataFrame, sets: Snapshot, similarity: Similarity) -> Snapshot:
     """``set, root, n``: a set reaches each of its roots, and its ``n`` add up to the documents that it is linked to."""
     cells = candidate_cells(sets, similarity.threshold, similarity.recall, similarity.bucket_size)
-    texts = with_cliques(tiled_texts(docs, sets, cells), similarity.threshold, similarity.n_words)
-    summarise = partial(_summarise_links, similarity)
-    compared = tile_pairs(texts, cells).mapInArrow(summarise, "set bigint, root bigint, n bigint")
-    return snapshot(compared.union(clique_links(texts)) if texts.metrics["n_in_cliques"] else compared)
+    tiling = Tiling(docs, sets, cells, similarity.threshold, similarity.n_words)
+    summarise = partial(_summarise_links, similarity.threshold)
+    compared = tiling.pairs(settled=["clique", "loner"]).mapInArrow(summarise, "set bigint, root bigint, n bigint")
+    return snapshot(compared.union(tiling.clique_links()) if tiling.has_cliques else compared)
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> Snapshot:
@@ -143,38 +146,38 @@ def _sketch(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         )
 
 
-def _links(
-    similarity: Similarity, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of whole tile pairs, each with the earlier row, the later row and the similarity of its links."""
-    for block in whole_groups(blocks(batches, "text", SHINGLING_BYTES), "pair"):
-        sets = shingle_sets(block["text"], similarity.n_words)
-        tile, left_tile, right_tile = (block[name].to_numpy() for name in ("tile", "left", "right"))
-        found = []
-        for start, stop in pairwise(equal_runs(left_tile, right_tile)):
-            left, right = (np.flatnonzero(tile[start:stop] == side[start]) for side in (left_tile, right_tile))
-            jaccard = jaccard_matrix(sets[start:stop], left, right)
-            if left_tile[start] == right_tile[start]:
-                jaccard = np.triu(jaccard, 1)
-            one, other = np.nonzero(jaccard >= similarity.threshold)
-            found.append((start + left[one], start + right[other], jaccard[one, other]))
-        one, other, jaccard = map(np.concatenate, zip(*found))
-        yield block, np.minimum(one, other), np.maximum(one, other), jaccard
-
-
-def _list_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, earlier, later, jaccard in _links(similarity, batches):
-        ids = block["doc_id"]
-        yield pa.record_batch({"doc_a": ids.take(earlier), "doc_b": ids.take(later), "jaccard": jaccard})
-
-
-def _summarise_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set with links in a pair of tiles: how many documents they lead to, and one set that they reach."""
-    for block, earlier, later, _ in _links(similarity, batches):
-        member, n_copies = block["set"].to_numpy(), block["n_copies"].to_numpy()
-        n_partners = np.zeros(block.num_rows, np.int64)
-        np.add.at(n_partners, earlier, n_copies[later])
-        np.add.at(n_partners, later, n_copies[earlier])
-        linked = link_to_smallest(pd.DataFrame({"src": earlier, "dst": later}))
-        row, root = linked["vertex"].to_numpy(), linked["root"].to_numpy()
-        yield pa.record_batch({"set": member[row], "root": member[root], "n": n_partners[row]})
+def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Tile]]:
+    """The two tiles of each pair, or the one that is paired with itself."""
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for _, pair in groupby(rows, lambda row: (row["left"].as_py(), row["right"].as_py())):
+        yield [Tile(row) for row in pair]
+    release_memory()
+
+
+def _list_links(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tiles in _tile_pairs(batches):
+        sets = pa.concat_arrays([tile.sets for tile in tiles])
+        order = np.lexsort([sets.field(name).to_numpy() for name in reversed(KEY)])
+        ids, place = sets.field("doc_id").take(order), np.argsort(order)
+        for rows, jaccard in similarities(tiles[0], tiles[-1]):
+            one, other = np.nonzero(jaccard >= threshold)
+            earlier, later = map(ids.take, np.sort([place[rows[one]], place[other - len(tiles[-1])]], axis=0))
+            yield pa.record_batch({"doc_a": earlier, "doc_b": later, "jaccard": jaccard[one, other]})
+
+
+def _summarise_links(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for summaries in batched(map(partial(_summary, threshold), _tile_pairs(batches)), _TILE_PAIRS_PER_BATCH):
+        yield pa.record_batch(list(np.hstack(summaries)), names=["set", "root", "n"])
+
+
+def _summary(threshold: float, tiles: list[Tile]) -> np.ndarray:
+    """Each set with links in a pair of tiles, one set that they reach, and how many documents they lead to."""
+    member, n_copies = (np.concatenate([tile[name] for tile in tiles]) for name in ("set", "n_copies"))
+    root, n_partners = np.arange(len(member)), np.zeros_like(n_copies)
+    columns = np.arange(len(member) - len(tiles[-1]), len(member))
+    for rows, jaccard in similarities(tiles[0], tiles[-1]):
+        is_link = jaccard >= threshold
+        n_partners[rows] += is_link @ n_copies[columns]
+        n_partners[columns] += n_copies[rows] @ is_link
+        root = connect(root, rows, columns, is_link)
+    return np.stack([member, member[root], n_partners])[:, n_partners > 0]

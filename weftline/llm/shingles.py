@@ -3,11 +3,10 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weftline.llm.batches import bounds_of, equal_runs, owners
+from weftline.llm.batches import bounds_of, equal_runs
 from weftline.llm.words import hash_strings, split_words, window_hashes
 
 N_HASHES = 128
@@ -15,7 +14,6 @@ N_HASHES = 128
 SHINGLING_BYTES = 1 << 19
 
 _MULTIPLIERS = hash_strings(pa.array(map(str, range(N_HASHES)))) | np.uint64(1)
-_CELLS_PER_PRODUCT = 1 << 21
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -52,34 +50,6 @@ def plausible_pairs(buckets: np.ndarray, sketches: np.ndarray, min_agreeing: int
     return np.concatenate(pairs)
 
 
-def jaccard_matrix(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of each of the ``left`` sets to each other one on the ``right``."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    tokens = pd.factorize(np.concatenate(sets))[0]
-    is_shared = np.bincount(tokens) > 1
-    holder, column = owners(sizes)[is_shared[tokens]], (np.cumsum(is_shared) - 1)[tokens[is_shared[tokens]]]
-    common = np.zeros((len(left), len(right)))
-    n_shared, width = int(is_shared.sum()), -(-_CELLS_PER_PRODUCT // len(sets))
-    for first in range(0, n_shared, width):
-        inside = (column >= first) & (column < first + width)
-        holds = np.zeros((len(sets), min(width, n_shared - first)), np.float32)
-        holds[holder[inside], column[inside] - first] = 1
-        common += holds[left] @ holds[right].T
-    return common / (sizes[left, None] + sizes[right] - common)
-
-
-def consensus(sets: list[np.ndarray]) -> np.ndarray:
-    """The shingles that more than half of the sets hold."""
-    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-    return shingles[2 * counts > len(sets)]
-
-
-def jaccard_distance(one: np.ndarray, other: np.ndarray) -> float:
-    """One less the similarity of two sets, which must not both be empty."""
-    n_common = len(np.intersect1d(one, other, assume_unique=True))
-    return 1 - n_common / (len(one) + len(other) - n_common)
-
-
 def fewest_agreeing(threshold: float, risk: float) -> int:
     """The number of agreeing hashes that a pair at the threshold falls short of with at most this risk."""
     return int(np.searchsorted(np.cumsum(_chances_of_agreeing(threshold)), risk, "right"))

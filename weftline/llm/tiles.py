@@ -1,133 +1,168 @@
-"""Which texts the n-gram Jaccard join compares exactly, laid out in tiles that fit a task.
+"""Which sets the n-gram Jaccard join compares exactly, laid out in tiles that fit a task.
 
 A set's *home* is the smallest set that it shares a cell with. The sets of a home are dealt to as many
 tiles as they need, and two tiles are compared if they meet in a cell.
 
-That is quadratic for a home of very many near copies. But the Jaccard distance is a metric, so all sets
-within half the allowed distance of one centre are linked to each other. Such a *clique* is found in one
-pass, and its tiles are compared only with those outside it.
+A crowded home holds variants of one text. Its sets are kept as their *difference* from the consensus, so a
+tile takes thousands of them, and most need no comparing at all. At threshold ``t``, give a set of ``n``
+shingles the *allowance* ``n * (1 - t) / (1 + t)``. Two sets are linked exactly if they differ in no more
+shingles than their two allowances. That settles two groups:
+
+- the *clique*, whose differences are within their allowances, so that all of them are linked;
+- the *loners*, who exceed their allowances by differences that nobody shares, so that none of them are.
 """
 
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftline.llm.batches import blocks, equal_runs, whole_groups
-from weftline.llm.keys import KEY, attach, keyed
-from weftline.llm.shingles import SHINGLING_BYTES, consensus, jaccard_distance, shingle_sets
+from weftline.llm.batches import blocks, bounds_of
+from weftline.llm.keys import KEY, fetch, keyed
+from weftline.llm.shingles import SHINGLING_BYTES, shingle_sets
 from weftline.plans import sizing
 from weftline.plans.joins import lookup, pair_join, restrict
 from weftline.plans.snapshots import Snapshot, snapshot
 
-# A set weighs at least this many shingles in a tile, which bounds the number of sets there too.
-_LEAST_WEIGHT = 1000
-# A clique's radius is smaller by this much, so that rounding cannot let a false link in.
-_ROUNDING = 1e-9
-_PLACE = ["n_sets", "n_tiles", "slot", "tile"]
+# A whole set, and a difference, weigh at least this many shingles in a tile, which bounds their number there too.
+_LEAST_SET_WEIGHT = 1000
+_LEAST_DIFFERENCE_WEIGHT = 50
+# A group is settled only with this much to spare, so that rounding cannot decide a link.
+_ROUNDING = 1e-6
+_SET = [*KEY, "doc_id", "set", "n_copies", "n_shingles"]
 
 
-def tiled_texts(docs: DataFrame, sets: Snapshot, cells: Snapshot) -> Snapshot:
-    """The first document of each set that lies in a cell, with its ``home``, its ``tile`` and a null ``clique``."""
-    homes = cells.frame.groupBy("set").agg(F.min("smallest").alias("home"))
-    housed = snapshot(sets.frame.select("set", "first.*", "n_copies", "n_shingles").join(homes.hint("merge"), "set"))
-    members = _with_tiles(housed, "home").drop("doc_id").withColumn("clique", F.lit(None).cast("bigint"))
-    texts = attach(keyed(docs).drop("row"), members).dropDuplicates(KEY)
-    return snapshot(texts, n_crowded=F.count_if(F.col("n_tiles") > 1), n_in_cliques=F.count("clique"))
+class Tiling:
+    """The sets that lie in some cell, each in one tile.
 
+    ``members`` has a row per set with its ``tile``, its ``kind``, and the ``part`` of its home that is of that kind.
+    """
 
-def with_cliques(texts: Snapshot, threshold: float, n_words: int) -> Snapshot:
-    """In each home of several tiles, make a ``clique`` of the sets near its centre, with tiles of its own.
+    def __init__(self, docs: DataFrame, sets: Snapshot, cells: Snapshot, threshold: float, n_words: int):
+        self._cells = cells
+        whole = _whole_sets(docs, sets, cells, n_words)
+        self.members, self._centres = whole.view(_as_members), None
+        if whole.metrics["n_crowded"]:
+            crowded = whole.where("n_tiles > 1")
+            self._centres = snapshot(_centres(crowded))
+            judged = _judged(crowded, self._centres, threshold)
+            retiled = judged.view(lambda _: _as_members(_with_tiles(judged, _LEAST_DIFFERENCE_WEIGHT)))
+            self.members = replace(whole.where("n_tiles = 1").view(_as_members).union(retiled), metrics=judged.metrics)
+
+    def pairs(self, settled: list[str]) -> DataFrame:
+        """One row per tile of each ``left, right`` to be compared, in order: its ``centre`` and its ``sets``.
+
+        Two tiles of one part are left out if it is of a ``settled`` kind.
+        """
+        marks = "tile", F.when(F.col("kind").isin(settled), F.col("part")).alias("settled")
+        placed = lookup(self._cells, self.members.frame.select("set", *marks), "set")
+        met = snapshot(placed.select("cell", "tile", "settled").distinct(), n_settled=F.count("settled"))
+        asking = _outside_largest_settled(met) if met.metrics["n_settled"] else met
+        pairs = (
+            pair_join(asking, met.select("cell", other="tile", other_settled="settled"), "cell")
+            .where("settled IS NULL OR NOT settled <=> other_settled")
+            .selectExpr("least(tile, other) AS left", "greatest(tile, other) AS right")
+            .distinct()
+        )
+        sides = pairs.selectExpr("left", "right", "explode(array_distinct(array(left, right))) AS tile")
+        rows = pair_join(snapshot(self._tiles()), sides, "tile")
+        dealt = rows.repartition(sizing.parallelism(rows.sparkSession), "left", "right")
+        return dealt.sortWithinPartitions("left", "right", "tile")
+
+    def clique_links(self) -> DataFrame:
+        """``set, root, n`` for each set of a clique: the smallest set there, and the documents of all the others."""
+        members = self.members.where("kind = 'clique'").select("part", "set", "n_copies")
+        cliques = members.grouped("part", root=F.min("set"), n_sets=F.count("*"), n_docs=F.sum("n_copies"))
+        return lookup(members, cliques, "part", load="n_sets").selectExpr("set", "root", "n_docs - n_copies AS n")
+
+    @property
+    def has_cliques(self) -> bool:
+        """Whether :meth:`clique_links` has any rows."""
+        return bool(self.members.metrics.get("n_in_cliques"))
+
+    def _tiles(self) -> DataFrame:
+        own_centre = F.when(F.col("kind") != "whole", F.col("home")).alias("home")
+        packed = F.collect_list(F.struct(*_SET, "difference")).alias("sets")
+        tiles = self.members.frame.groupBy("tile", own_centre).agg(packed)
+        centre = F.array().cast("array<bigint>")
+        if self._centres:
+            tiles, centre = lookup(tiles, self._centres, "home", "left"), F.coalesce("centre", centre)
+        return tiles.select("tile", centre.alias("centre"), "sets")
+
+
+def _whole_sets(docs: DataFrame, sets: Snapshot, cells: Snapshot, n_words: int) -> Snapshot:
+    """Each set with its home and its tile there. With no centre yet, its ``difference`` is all of its shingles."""
+    homes = cells.frame.groupBy("set").agg(F.min("smallest").alias("home"))
+    housed = sets.frame.select("set", "first.*", "n_copies", "n_shingles").join(homes.hint("merge"), "set")
+    weighed = snapshot(housed.withColumns({"kind": F.lit("whole"), "weight": F.col("n_shingles")}))
+    members = snapshot(_with_tiles(weighed, _LEAST_SET_WEIGHT))
+    texts = fetch(keyed(docs).select(*KEY, "text"), members).dropDuplicates(KEY)
+    schema = texts.drop("text").withColumn("difference", F.lit(None).cast("array<bigint>")).schema
+    return snapshot(texts.mapInArrow(partial(_shingle, n_words), schema), n_crowded=F.count_if(F.col("n_tiles") > 1))
 
-    The centre is the consensus of the home's first tile. Any centre gives right results; a poor one only
-    leaves more to compare.
-    """
-    if not texts.metrics["n_crowded"]:
-        return texts
-    radius = (1 - threshold) / 2 - _ROUNDING
-
-    @F.arrow_udf("boolean")
-    def is_near(text: pa.Array, centre: pa.Array) -> pa.Array:
-        batch = pa.record_batch({"text": text, "centre": centre.fill_null(b"")})
-        return pa.array(np.fromiter(_distances(n_words, batch), float) <= radius)
-
-    crowded = texts.where("n_tiles > 1")
-    first_tiles = crowded.frame.where("slot = 0").select("home", "n_sets", "text")
-    centres = (
-        first_tiles.repartition(sizing.parallelism(first_tiles.sparkSession), "home")
-        .sortWithinPartitions("home")
-        .mapInArrow(partial(_centres, n_words), "home bigint, n_sets bigint, centre binary")
-    )
-    judged = snapshot(
-        lookup(crowded.frame.drop(*_PLACE), centres, "home", "left", load="n_sets")
-        .withColumn("clique", F.when(is_near("text", "centre"), F.col("home")))
-        .withColumn("part", F.xxhash64("home", F.isnull("clique")))
-        .drop("n_sets", "centre"),
-        n_in_cliques=F.count("clique"),
-    )
-    retiled = judged.view(lambda _: _with_tiles(judged, "part").drop("part"))
-    return replace(texts.where("n_tiles = 1").union(retiled), metrics=judged.metrics)
-
-
-def clique_links(texts: Snapshot) -> DataFrame:
-    """``set, root, n`` for each set of a clique: the smallest set there, and the documents of all the others."""
-    members = texts.where("clique IS NOT NULL").select("clique", "set", "n_copies")
-    cliques = members.grouped("clique", root=F.min("set"), n_sets=F.count("*"), n_docs=F.sum("n_copies"))
-    return lookup(members, cliques, "clique", load="n_sets").selectExpr("set", "root", "n_docs - n_copies AS n")
-
-
-def tile_pairs(texts: Snapshot, cells: Snapshot) -> DataFrame:
-    """The texts of both tiles of each ``pair`` that must be compared, with the rows of a pair together."""
-    placed = lookup(cells, texts.frame.select("set", "tile", "clique"), "set")
-    met = snapshot(placed.select("cell", "tile", "clique").distinct())
-    asking = _outside_largest_cliques(met) if texts.metrics["n_in_cliques"] else met
-    pairs = (
-        pair_join(asking, met.select("cell", other="tile", other_clique="clique"), "cell")
-        .where("clique IS NULL OR NOT clique <=> other_clique")
-        .selectExpr("least(tile, other) AS left", "greatest(tile, other) AS right")
-        .distinct()
-    )
-    sides = pairs.selectExpr(
-        "xxhash64(left, right) AS pair", "left", "right", "explode(array_distinct(array(left, right))) AS tile"
+
+def _shingle(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, "text", SHINGLING_BYTES):
+        sets = shingle_sets(block["text"], n_words)
+        bounds = bounds_of([len(shingles) for shingles in sets]).astype(np.int32)
+        shingles = pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
+        yield block.drop_columns("text").append_column("difference", shingles)
+
+
+def _centres(crowded: Snapshot) -> DataFrame:
+    """The shingles that most sets of each home's first tile hold. A poor centre only leaves more to compare."""
+    first_tiles = crowded.where("slot = 0")
+    sizes = first_tiles.grouped(["home", "n_sets"], n_drawn=F.count("*"))
+    counts = first_tiles.frame.select("home", F.explode("difference").alias("shingle")).groupBy("home", "shingle")
+    agreed = lookup(counts.count(), sizes, "home", load="n_drawn").where("2 * count > n_drawn")
+    return agreed.groupBy("home", "n_sets").agg(F.collect_list("shingle").alias("centre"))
+
+
+def _judged(crowded: Snapshot, centres: Snapshot, threshold: float) -> Snapshot:
+    """The sets of crowded homes with their kinds. One stays whole if its difference would be no smaller."""
+    allowance = F.col("n_shingles") * ((1 - threshold) / (1 + threshold))
+    apart = F.concat(F.array_except("difference", "centre"), F.array_except("centre", "difference"))
+    n_apart = F.array_size("apart")
+    is_centred = n_apart < F.col("n_shingles")
+    kind = F.when(n_apart <= allowance - _ROUNDING, "clique").when(is_centred, "variant").otherwise("whole")
+    centred = snapshot(
+        lookup(crowded.frame.select(*_SET, "home", "difference"), centres, "home", "left", load="n_sets")
+        .withColumn("apart", apart)
+        .withColumns({"kind": kind, "difference": F.when(is_centred, F.col("apart")).otherwise(F.col("difference"))})
+        .select(*_SET, "home", "kind", "difference")
     )
-    rows = pair_join(texts.select(*KEY, "doc_id", "text", "set", "n_copies", "tile"), sides, "tile")
-    dealt = rows.repartition(sizing.parallelism(rows.sparkSession), "pair")
-    return dealt.sortWithinPartitions("pair", "left", "right", *KEY)
+
+    changes = centred.frame.where("kind = 'variant'").select("home", "set", F.explode("difference").alias("shingle"))
+    holders = changes.groupBy("home", "shingle").agg(F.count("*").alias("n"), F.min("set").alias("set"))
+    unshared = holders.where("n = 1").groupBy("set").agg(F.count("*").alias("n_unshared"))
+    kind = F.when(F.col("n_unshared") > allowance + _ROUNDING, "loner").otherwise(F.col("kind"))
+    judged = centred.frame.join(unshared.hint("merge"), "set", "left")
+    weighed = judged.withColumns({"kind": kind, "weight": F.size("difference")})
+    return snapshot(weighed, n_in_cliques=F.count_if(F.col("kind") == "clique"))
 
 
-def _with_tiles(members: Snapshot, group: str) -> DataFrame:
-    """Deal the sets of each ``group`` to ``n_tiles`` tiles, which ``slot`` numbers."""
-    tile_weight = max(sizing.task_rows(members.frame.sparkSession) // 2, 4 * _LEAST_WEIGHT)
-    n_tiles = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))) / tile_weight)
-    sizes = members.grouped(group, n_sets=F.count("*"), n_tiles=n_tiles)
+def _with_tiles(members: Snapshot, least_weight: int) -> DataFrame:
+    """Deal the sets of each ``part`` to ``n_tiles`` tiles, which ``slot`` numbers."""
+    tile_weight = max(sizing.task_rows(members.frame.sparkSession) // 2, 4 * _LEAST_SET_WEIGHT)
+    n_tiles = F.ceil(F.sum(F.greatest("weight", F.lit(least_weight))) / tile_weight)
+    parted = members.select("*", F.xxhash64("home", "kind").alias("part"))
     return (
-        lookup(members, sizes, group, load="n_sets")
+        lookup(parted, parted.grouped("part", n_sets=F.count("*"), n_tiles=n_tiles), "part", load="n_sets")
         .withColumn("slot", F.pmod(F.xxhash64("set"), F.col("n_tiles")))
-        .withColumn("tile", F.xxhash64(group, "slot"))
+        .withColumn("tile", F.xxhash64("part", "slot"))
     )
 
 
-def _outside_largest_cliques(met: Snapshot) -> Snapshot:
-    """Each cell's tiles but those of its largest clique. Every pair that must be compared holds one of them."""
-    sizes = met.frame.where("clique IS NOT NULL").groupBy("cell", "clique").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("cell").agg(F.max(F.struct("n", "clique")).alias("largest")).select("cell", "largest.*")
-    return restrict(met, largest, ["cell", "clique"], "anti")
-
-
-def _centres(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in whole_groups(blocks(batches, "text", SHINGLING_BYTES), "home"):
-        sets = shingle_sets(block["text"], n_words)
-        bounds = equal_runs(block["home"].to_numpy())
-        centres = pa.array([consensus(sets[start:stop]).tobytes() for start, stop in pairwise(bounds)], pa.binary())
-        yield block.drop_columns("text").take(bounds[:-1]).append_column("centre", centres)
+def _as_members(tiled: DataFrame) -> DataFrame:
+    return tiled.select(*_SET, "home", "kind", "part", "tile", "difference")
 
 
-def _distances(n_words: int, batch: pa.RecordBatch) -> Iterator[float]:
-    for block in blocks([batch], "text", SHINGLING_BYTES):
-        for shingles, centre in zip(shingle_sets(block["text"], n_words), block["centre"]):
-            yield jaccard_distance(shingles, np.frombuffer(centre.as_py(), np.uint64))
+def _outside_largest_settled(met: Snapshot) -> Snapshot:
+    """Each cell's tiles but those of its largest settled part. Every pair that must be compared holds one of them."""
+    sizes = met.frame.where("settled IS NOT NULL").groupBy("cell", "settled").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("cell").agg(F.max(F.struct("n", "settled")).alias("largest")).select("cell", "largest.*")
+    return restrict(met, largest, ["cell", "settled"], "anti")
