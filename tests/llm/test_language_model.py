@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.helpers import rows
 from tests.llm import brute_force
 from tests.llm.samples import documents, prose
-from weftline.llm import interpolation
+from weftline.llm import interpolation, tallies
 from weftline.llm.language_model import score_documents
+from weftline.plans import sizing
 
 
 def chained_words(seed):
@@ -29,6 +30,15 @@ def events(text):
     return [([tuple(padded[at - n : at]) for n in range(3)], padded[at]) for at in range(2, len(padded))]
 
 
+def likeliest_weights(deleted):
+    """Expectation-maximisation over single events, with one more credited to every component."""
+    events, weights = np.array(deleted), np.full(len(deleted[0]), 1 / len(deleted[0]))
+    for _ in range(2000):
+        credits = (events * weights / (events @ weights)[:, None]).sum(axis=0) + 1
+        weights = credits / credits.sum()
+    return weights
+
+
 def plain_scores(training, texts):
     def counts_of(some):
         seen = [(context, token) for text in some for contexts, token in events(text) for context in contexts]
@@ -37,19 +47,22 @@ def plain_scores(training, texts):
     def components(text, ngrams, contexts):
         for own, token in events(text):
             known = [context for context in own if contexts[context]]
-            bucket = len(known) * interpolation.LEVELS + contexts[known[-1]].bit_length() - 1
+            bucket = len(known), contexts[known[-1]].bit_length()
             yield bucket, [ngrams[context, token] / contexts[context] for context in known]
 
     uniform = 1 / (len({token for text in training for token in brute_force.tokens(text)}) + 1)
     deleted = defaultdict(list)
     for number, text in enumerate(training):
         for bucket, estimates in components(text, *counts_of(training[:number] + training[number + 1 :])):
-            deleted[bucket].append([uniform, *(p and 2 ** (round(2 * math.log2(p)) / 2) for p in estimates)])
-    fit = interpolation.expectation_maximisation
-    weights = interpolation.weight_table({b: fit(np.array(own).T, np.ones(len(own))) for b, own in deleted.items()}, 3)
+            deleted[bucket].append([uniform, *estimates])
+    learned = {bucket: likeliest_weights(own) for bucket, own in deleted.items()}
+
+    def weights(length, level):
+        return learned[min(learned, key=lambda other: (other[0] != length, abs(other[1] - level), other))]
+
     counts = counts_of(training)
     return [
-        sum(math.log10(np.dot(weights[b][: len(own) + 1], [uniform, *own])) for b, own in components(text, *counts))
+        sum(math.log10(weights(*bucket) @ [uniform, *estimates]) for bucket, estimates in components(text, *counts))
         for text in texts
     ]
 
@@ -58,11 +71,30 @@ def test_scores_equal_the_plain_model_and_beat_unigrams_on_held_out_text(spark):
     docs = [(number, chained_words(number)) for number in range(80)]
     scored = rows(score_documents(documents(spark, docs), held_out=F.col("doc_id") >= 60))
     texts = [text for _, text in docs]
-    expected = zip(brute_force.add_one_scores(docs, lambda doc_id: doc_id >= 60), plain_scores(texts[:60], texts))
-    assert scored == [pytest.approx((*base, score), rel=1e-6) for base, score in expected]
+    base = brute_force.add_one_scores(docs, lambda doc_id: doc_id >= 60)
+    assert [row[:6] for row in scored] == [pytest.approx(row, rel=1e-6) for row in base]
+    # The library learns its weights from rounded estimates, and the plain model does not.
+    assert [row[6] for row in scored] == pytest.approx(plain_scores(texts[:60], texts), rel=0.02)
+    assert [row[7] for row in scored] == [row[6] / row[2] for row in scored]
     assert sum(row[6] for row in scored[60:]) > 0.85 * sum(row[5] for row in scored[60:])
 
 
+def test_routes_of_several_levels_and_tasks_of_several_shards_change_nothing(spark, monkeypatch):
+    docs = documents(spark, [(number, chained_words(number)) for number in range(80)])
+    direct = rows(score_documents(docs, order=2))
+    monkeypatch.setattr(tallies, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(tallies, "_WAVES", 1)
+    monkeypatch.setattr(sizing, "tasks_for", lambda *_: 27)
+    assert rows(score_documents(docs, order=2)) == direct
+
+
+def test_a_block_writes_few_messages_however_many_shards_there_are():
+    routes = tallies.Routes.to_at_least(500_000)
+    keys = np.random.default_rng(1).integers(2**64, size=300_000, dtype=np.uint64)
+    messages = routes.messages(7 << 32, routes.in_order(keys, np.arange(0))[0], np.ones(len(keys), np.int64))
+    assert routes.n_shards >= 500_000 and messages.num_rows == 708
+
+
 def test_the_weights_of_a_known_mixture_are_recovered():
     components = np.array([[0.7, 0.2, 0.1], [0.1, 0.1, 0.8]])
     observed = 1e6 * (np.array([0.25, 0.75]) @ components)
@@ -79,7 +111,8 @@ def test_odd_rows(spark):
 
 
 def test_without_training_documents_all_scores_are_zero(spark):
-    assert rows(score_documents(documents(spark, [(1, "a")]), F.lit(True), order=2)) == [(1, True, 2, 0, 0, 0.0, 0.0)]
+    scored = score_documents(documents(spark, [(1, "a")]), F.lit(True), order=2)
+    assert rows(scored) == [(1, True, 2, 0, 0, 0.0, 0.0, 0.0)]
 
 
 def test_an_empty_table(spark):

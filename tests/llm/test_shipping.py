@@ -16,6 +16,7 @@ from weftline.llm import (
     quality,
     site_templates,
     suffix_dedup,
+    tallies,
     tiles,
     token_files,
     warc,
@@ -24,7 +25,7 @@ from weftline.llm import (
 TASK_CODE = {
     chosen_paths: "_finish",
     hard_negatives: "grow_tree _search",
-    language_model: "_tokenise _request _answer _deleted_events _score",
+    language_model: "_tokenise _request _deleted_events _score",
     lexical_search: "_item_terms _restrict _search _Searches",
     near_duplicates: "_sketch _list_links _summarise_links",
     neighbours: "_build _search _graph_proposer _exact_proposer",
@@ -32,7 +33,8 @@ TASK_CODE = {
     quality: "_tally _measure",
     site_templates: "_fingerprint _extract",
     suffix_dedup: "_route _judge _cut_out",
-    tiles: "_centres _distances",
+    tallies: "_answer _merge _pass_on _hand_back",
+    tiles: "_shingle",
     token_files: "_tokenise _write_blocks _read_blocks",
     warc: "_write_shards _read_files",
 }

@@ -1,9 +1,8 @@
 """Score documents with an n-gram model of their own corpus, smoothed by deleted interpolation.
 
 The counts cover every n-gram of the training documents and are never gathered in one place. Documents
-are tokenised in blocks. A block sends each of its distinct n-grams, with its own count, to the shard
-that the n-gram's hash picks, and the shard answers with the corpus-wide count. So the commonest word
-reaches its shard once per block, and no context is ever a join key.
+are tokenised in blocks. A block sends off its distinct n-grams with its own counts, and gets back the
+corpus-wide ones (see :mod:`weftline.llm.tallies`). So no word or context is ever a join key.
 
 N-grams are told apart by 64-bit hashes.
 """
@@ -21,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.llm import interpolation
-from weftline.llm.batches import binary_array, blocks, bounds_of, prefer_small_batches, raw_bytes, totals
+from weftline.llm.batches import blocks, bounds_of, prefer_small_batches, totals
 from weftline.llm.integers import pack_integers, unpack_integers
 from weftline.llm.interpolation import LEVELS, MAX_ORDER, Tokens
+from weftline.llm.tallies import MESSAGES, Routes, sum_counts
 from weftline.llm.words import hash_strings, split_words
 from weftline.plans import sizing
 from weftline.plans.snapshots import Snapshot, snapshot
@@ -36,8 +36,6 @@ _BLOCKS = (
     "block bigint, doc_ids array<bigint>, is_training array<boolean>, lengths binary, vocabulary binary, "
     "tokens binary, n_tokens bigint, n_training_tokens bigint, n_training_docs bigint"
 )
-_REQUESTS = "shard int, block bigint, keys binary, counts binary"
-_ANSWERS = "shard int, block bigint, counts binary, n_types bigint"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -49,18 +47,19 @@ class _Corpus:
     """The totals of the training documents, and how their counts are laid out."""
 
     order: int
-    n_shards: int
+    routes: Routes
     n_tokens: int
     n_docs: int
     n_types: int
 
 
 def score_documents(docs: DataFrame, held_out: Column | None = None, order: int = 3) -> DataFrame:
-    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
+    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, score_per_token`` for every row.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token,
-    which is all that a null text has. ``score`` is the log10 probability of the text. ``base_score`` is
-    that under an add-one unigram model, and ``n_known`` counts the tokens that were seen in training.
+    Tokens are all words between ASCII white space, however many, with A to Z in lower case, and then one end
+    token, which is all that a null text has. ``score`` is the log10 probability of the text; texts of different
+    lengths compare by ``score_per_token``. ``base_score`` is the score under an add-one unigram model, and
+    ``n_known`` counts the tokens that were seen in training.
 
     Nothing is learned from rows for which ``held_out`` is true. All others are training documents,
     each copy of a repeated row too. The mixture weights come from deleting each training document from
@@ -76,28 +75,26 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
     sums = {name: F.zeroifnull(F.sum(name)) for name in ("n_tokens", "n_training_tokens", "n_training_docs")}
     tokenised = snapshot(texts.mapInArrow(_tokenise, _BLOCKS), **sums)
     sizes = tokenised.metrics
-    n_shards = sizing.tasks_for(docs.sparkSession, sizes["n_tokens"])
+    routes = Routes.to_at_least(sizing.tasks_for(docs.sparkSession, sizes["n_tokens"]))
 
     # The longest n-grams need the most room, so they go first.
-    answers = [_count(tokenised.frame, length, n_shards) for length in range(order, 0, -1)]
-    n_types = answers[-1].metrics["n_types"]
-    corpus = _Corpus(order, n_shards, sizes["n_training_tokens"], sizes["n_training_docs"], n_types)
+    answers = {length: _count(tokenised.frame, length, routes) for length in range(order, 0, -1)}
+    corpus = _Corpus(order, routes, sizes["n_training_tokens"], sizes["n_training_docs"], answers[1].metrics["n_keys"])
+    labelled = reduce(DataFrame.union, (own.frame.withColumn("length", F.lit(n)) for n, own in answers.items()))
     answer = F.struct("length", "shard", "counts")
-    gathered = reduce(Snapshot.union, answers).frame.groupBy("block").agg(F.collect_list(answer).alias("answers"))
+    gathered = labelled.groupBy(F.col("sender").alias("block")).agg(F.collect_list(answer).alias("answers"))
     counted = tokenised.frame.join(gathered.hint("merge"), "block")
 
     weights = _learn_weights(counted, corpus)
     scores = snapshot(counted.mapInArrow(partial(_score, corpus, weights), _SCORES))
-    for stored in [tokenised, *answers]:
+    for stored in [tokenised, *answers.values()]:
         stored.release()
-    return scores.frame
+    return scores.frame.withColumn("score_per_token", F.col("score") / F.col("n_tokens"))
 
 
-def _count(tokenised: DataFrame, length: int, n_shards: int) -> Snapshot:
+def _count(tokenised: DataFrame, length: int, routes: Routes) -> Snapshot:
     """For each block and shard, the corpus-wide counts of the block's n-grams of one length."""
-    requests = tokenised.drop("doc_ids").mapInArrow(partial(_request, length, n_shards), _REQUESTS)
-    answers = requests.repartitionById(n_shards, "shard").mapInArrow(_answer, _ANSWERS)
-    return snapshot(answers.withColumn("length", F.lit(length)), n_types=F.zeroifnull(F.sum("n_types")))
+    return sum_counts(tokenised.drop("doc_ids").mapInArrow(partial(_request, length, routes), MESSAGES), routes)
 
 
 def _learn_weights(counted: DataFrame, corpus: _Corpus) -> np.ndarray:
@@ -146,45 +143,16 @@ def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Struc
         yield row, Tokens(vocabulary, tokens, lengths, row["is_training"].values.to_numpy(zero_copy_only=False))
 
 
-def _distinct(tokens: Tokens, length: int, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct n-grams in order of their shards, those shards, and the n-gram's number at each place."""
+def _distinct(tokens: Tokens, length: int, routes: Routes) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct n-grams in the order in which they are sent, and the n-gram's number at each place."""
     numbers, keys = (tokens.tokens, tokens.vocabulary) if length == 1 else pd.factorize(tokens.ngrams(length))
-    shards = ((keys >> np.uint64(32)) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    by_shard = np.argsort(shards, kind="stable")
-    renumbered = np.empty_like(by_shard)
-    renumbered[by_shard] = np.arange(len(keys))
-    return keys[by_shard], shards[by_shard], renumbered[numbers]
+    return routes.in_order(keys, numbers)
 
 
-def _request(length: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _request(length: int, routes: Routes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, tokens in _stored_blocks(batches):
-        keys, shards, numbers = _distinct(tokens, length, n_shards)
-        counts = np.bincount(numbers[tokens.is_training], minlength=len(keys))
-        used, starts = np.unique(shards, return_index=True)
-        yield pa.record_batch(
-            {
-                "shard": used.astype(np.int32),
-                "block": pa.repeat(row["block"], len(used)),
-                "keys": binary_array(keys, np.append(starts, len(keys))),
-                "counts": [pack_integers(part) for part in np.split(counts, starts[1:])],
-            }
-        )
-
-
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the counts of one shard, whose size the number of shards bounds, and hand them back as they came."""
-    if received := list(batches):
-        requests = pa.concat_batches(received)
-        keys, bounds = raw_bytes(requests["keys"])
-        numbers = pd.factorize(keys.view(np.uint64))[0]
-        sums = np.zeros(numbers.max() + 1, np.int64)
-        np.add.at(sums, numbers, np.concatenate([unpack_integers(part) for part in requests["counts"].to_pylist()]))
-        n_types = np.zeros(requests.num_rows, np.int64)
-        n_types[0] = np.count_nonzero(sums)
-        counts = [pack_integers(part) for part in np.split(sums[numbers], bounds[1:-1] // 8)]
-        yield pa.record_batch(
-            {"shard": requests["shard"], "block": requests["block"], "counts": counts, "n_types": n_types}
-        )
+        keys, numbers = _distinct(tokens, length, routes)
+        yield routes.messages(row["block"].as_py(), keys, np.bincount(numbers[tokens.is_training], minlength=len(keys)))
 
 
 def _counted_blocks(
@@ -195,7 +163,7 @@ def _counted_blocks(
         answers = sorted(zip(*(field.to_pylist() for field in row["answers"].values.flatten())))
         numbers, counts = [], []
         for length in range(1, corpus.order + 1):
-            numbers.append(_distinct(tokens, length, corpus.n_shards)[2])
+            numbers.append(_distinct(tokens, length, corpus.routes)[1])
             parts = [unpack_integers(part) for own_length, _, part in answers if own_length == length]
             counts.append(np.concatenate(parts)[numbers[-1]])
         yield row, tokens, numbers, counts
