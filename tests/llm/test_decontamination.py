@@ -27,8 +27,8 @@ def test_contamination_equals_brute_force(spark, any_size, stored_plans):
 @pytest.mark.parametrize("slop, n_lists", [(0, 1), (2, 3)])
 def test_phrases_are_found_in_a_stored_index(spark, tmp_path, slop, n_lists):
     docs, phrases = texts(3, 30, longest=40), texts(4, 12, longest=6)
-    decontamination.positional_index(documents(spark, docs)).write.parquet(str(tmp_path / "index"))
-    index = spark.read.parquet(str(tmp_path / "index"))
+    decontamination.write_index(documents(spark, docs), str(tmp_path / "index"))
+    index = decontamination.read_index(spark, str(tmp_path / "index"))
     found = decontamination.find_phrases(documents(spark, docs), frame(spark, phrases, ITEMS), slop, n_lists, index)
     assert rows(found) == sorted(
         (doc_id, item_id, positions[0], positions)
@@ -39,6 +39,26 @@ def test_phrases_are_found_in_a_stored_index(spark, tmp_path, slop, n_lists):
     )
 
 
+def test_a_search_scans_the_postings_once_and_names_its_terms_to_the_reader(spark, tmp_path, stored_plans):
+    docs = documents(spark, [(number, prose(number, 300)) for number in range(30)])
+    decontamination.write_index(docs, str(tmp_path / "index"))
+    index, phrase = decontamination.read_index(spark, str(tmp_path / "index")), " ".join(prose(7, 300).split()[50:56])
+    stored_plans.clear()
+    found = decontamination.find_phrases(docs, frame(spark, [(1, phrase)], ITEMS), index=index)
+    assert rows(found.drop("positions")) == [(7, 1, 50)]
+    scans = [line for plan in stored_plans for line in plan.splitlines() if "<term:bigint,doc_id" in line]
+    assert len(scans) == 1 and "EqualTo(term" in scans[0]
+
+
+def test_a_long_text_that_matches_throughout(spark):
+    words = [f"w{number}" for number in range(150_000)]
+    items = [(start, " ".join(words[start : start + 50_000])) for start in range(0, len(words), 50_000)]
+    docs = [(1, " ".join(words)), (2, " ".join(words[::-1])), (3, "la " * 100_000)]
+    found = decontamination.contamination(documents(spark, docs), frame(spark, [*items, (7, "La " * 12)], ITEMS))
+    throughout = (1, 150_000, 150_000, ("0", "100000", "50000"))
+    assert rows(found) == [throughout, (2, 150_000, 0, ()), (3, 100_000, 100_000, ("7",))]
+
+
 def test_odd_rows(spark):
     long = prose(1, 60_000)
     docs = [(None, "Zz yy"), (1, None), (2, ""), (3, "zz, YY"), (3, "zz, YY"), (4, "qq"), (4, "zz x yy"), (5, long)]

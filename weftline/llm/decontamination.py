@@ -1,53 +1,80 @@
 """Find benchmark passages in training documents through a positional inverted index.
 
-The index is partitioned by document and sorted by term within each file, so building it needs no
-shuffle and a common word burdens no single task. A search reads only the lists of each phrase's rarest
-terms, and checks the places where those agree against the documents themselves.
+The index is the postings of all words and a table of their counts. A search picks each phrase's rarest terms
+from the counts, fetches all of their lists in one scan of the postings, and stores them. It intersects them,
+each moved back by its offset, and checks the places where they agree against the documents themselves.
+
+Postings are partitioned by document, so building them needs no shuffle and a common word burdens no single
+task. :func:`write_index` keeps them for many searches. A single search stores only the lists that it needs.
 
 Words are runs of digits, letters and characters beyond ASCII, with A to Z in lower case.
 Only built-in Spark functions are used.
 """
 
 import string
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftline.llm.keys import KEY, attach, keyed, sortable_id
+from weftline.functions.arrays import computed_once
+from weftline.llm.keys import KEY, attach, fetch, keyed, screen, sortable_id
+from weftline.llm.shards import commit_table
 from weftline.plans.joins import lookup, pair_join
 from weftline.plans.ranking import top_k
-from weftline.plans.snapshots import Snapshot, as_snapshot, snapshot
+from weftline.plans.snapshots import Snapshot, advance, snapshot
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Every row gets one posting of this non-word after its last word, whose position is the row's length.
 _END = ""
+# Up to this many terms are named to the reader of the postings, which then skips the pages of all others.
+_MOST_SEEKS = 64
+# Matches are checked against pieces of a document that start at least this many words apart.
+_PIECE_WORDS = 64
+
+
+@dataclass(frozen=True)
+class PositionalIndex:
+    """``postings`` of a hashed ``term``, a document and a ``position``, and ``term_counts`` of ``term, n``."""
+
+    postings: DataFrame
+    term_counts: DataFrame
 
 
-def words_of(text: str) -> Column:
-    """The words of a text column; null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+def positional_index(docs: DataFrame) -> PositionalIndex:
+    """The index of all words of ``docs``, derived from the texts whenever it is read."""
+    words = F.posexplode_outer(F.concat(_raw_words("text"), F.array(F.lit(_END)))).alias("position", "word")
+    term = F.xxhash64(_lowered(F.col("word"))).alias("term")
+    postings = keyed(docs).select("doc_id", "_tie", words).select(term, "doc_id", "_tie", "position")
+    return PositionalIndex(postings, _term_counts(postings))
 
 
-def positional_index(docs: DataFrame) -> DataFrame:
-    """The postings of all words: hashed ``term``, document and ``position``. Store them to search many times."""
-    words = F.posexplode_outer(F.concat(words_of("text"), F.array(F.lit(_END)))).alias("position", "word")
-    postings = keyed(docs).select("doc_id", "_tie", words)
-    return postings.select(F.xxhash64("word").alias("term"), "doc_id", "_tie", "position").sortWithinPartitions("term")
+def write_index(docs: DataFrame, path: str) -> None:
+    """Store the :func:`positional_index` in a new folder, with each file sorted by term. The counts come last."""
+    commit_table(positional_index(docs).postings.sortWithinPartitions("term"), f"{path}/postings")
+    commit_table(_term_counts(docs.sparkSession.read.parquet(f"{path}/postings")), f"{path}/term_counts")
+
+
+def read_index(spark: SparkSession, path: str) -> PositionalIndex:
+    """What :func:`write_index` stored. An unfinished index is refused."""
+    return PositionalIndex(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/term_counts"))
 
 
 def find_phrases(
-    docs: DataFrame, phrases: DataFrame, slop: int = 0, n_lists: int = 2, index: DataFrame | None = None
+    docs: DataFrame, phrases: DataFrame, slop: int = 0, n_lists: int = 2, index: PositionalIndex | None = None
 ) -> DataFrame:
     """``doc_id, item_id, start, positions`` for each place where the words of a phrase (``item_id, text``) begin.
 
     The words must follow in order, with at most ``slop`` other words between them in all; ``positions``
     are their earliest places. A phrase without words matches nothing, and repeated rows count once.
-    ``index`` may be a stored :func:`positional_index` of the documents. ``n_lists`` is the number of
-    rarest terms whose lists are intersected, which changes the cost only.
+    ``index`` may be the stored index of the documents. ``n_lists`` is the number of rarest terms whose
+    lists are intersected, which changes the cost only.
     """
     windows = _windows(phrases, width=None)
-    matches = _matches(docs, _stored(docs, index), windows, slop, n_lists)
+    matches, lists = _search(docs, index, windows, slop, n_lists)
+    lists.release()
     named = pair_join(matches, windows.select("phrase", "item_id"), "phrase")
     return named.select("doc_id", "item_id", F.col("positions")[0].alias("start"), "positions")
 
@@ -58,19 +85,18 @@ def contamination(
     window: int = 10,
     slop: int = 0,
     n_lists: int = 2,
-    index: DataFrame | None = None,
+    index: PositionalIndex | None = None,
 ) -> DataFrame:
     """``doc_id, n_words, n_hit, items`` for every row of ``docs``.
 
     Any ``window`` consecutive words of a benchmark item (``item_id, text``) are sought as in
     :func:`find_phrases`; a shorter item is sought whole. ``n_hit`` counts the document's words in any
     match, and ``items`` are the distinct ids of the matched items, as sorted strings. An item with a
-    null id hits words but is not listed. Each copy of a repeated row gets the same result.
+    null id hits words but is not listed. Each copy of a repeated row gets the same result. Texts of any
+    length are searched to their end, and a null text has no words.
     """
     windows = _windows(benchmark, window)
-    own_index = snapshot(positional_index(docs)) if index is None else None
-    index = own_index.frame if own_index else index
-    matches = _matches(docs, index, windows, slop, n_lists)
+    matches, lists = _search(docs, index, windows, slop, n_lists, with_ends=True)
 
     hit = matches.frame.select(*KEY, F.explode("positions").alias("position"))
     named = pair_join(matches.distinct(*KEY, "phrase"), windows.select("phrase", "item_id"), "phrase")
@@ -82,99 +108,136 @@ def contamination(
             F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
         )
     )
-    lengths = index.where(F.col("term") == F.xxhash64(F.lit(_END))).select("*", sortable_id("doc_id"))
-    report = snapshot(
-        attach(lengths, findings, "left").select(
-            "doc_id",
-            F.col("position").cast("bigint").alias("n_words"),
-            F.zeroifnull("n_hit").cast("bigint").alias("n_hit"),
-            F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        )
+    report = attach(lists.frame.where(F.col("term") == _end_term()), findings, "left").select(
+        "doc_id",
+        F.col("position").cast("bigint").alias("n_words"),
+        F.zeroifnull("n_hit").cast("bigint").alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
-    if own_index:
-        own_index.release()
-    return report.frame
+    return advance(lists, report).frame
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0, index: PositionalIndex | None = None
+) -> DataFrame:
     """The rows of ``docs`` in which :func:`contamination` hits no word."""
-    index = snapshot(positional_index(docs))
-    matches = _matches(docs, index.frame, _windows(benchmark, window), slop, n_lists=2)
-    index.release()
-    return attach(keyed(docs), matches.distinct(*KEY), "anti").select("row.*")
+    matches, lists = _search(docs, index, _windows(benchmark, window), slop, n_lists=2)
+    hit = advance(lists, matches.frame.select(*KEY).distinct())
+    suspects, clean = screen(keyed(docs).select(*KEY, "row"), hit)
+    return attach(suspects, hit, "anti").union(clean).select("row.*")
+
+
+def _raw_words(text: str) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+
+
+def _lowered(word: Column) -> Column:
+    """A to Z in lower case. For a word of ASCII alone, ``lower`` does that far more quickly."""
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)
+
 
+def _end_term() -> Column:
+    return F.xxhash64(F.lit(_END))
 
-def _stored(docs: DataFrame, index: DataFrame | None) -> DataFrame:
-    return snapshot(positional_index(docs)).frame if index is None else index
+
+def _term_counts(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("term").agg(F.count("*").alias("n"))
 
 
 def _windows(items: DataFrame, width: int | None) -> Snapshot:
-    """The distinct ``item_id, phrase, words`` of each item's windows, or of its whole text."""
+    """The distinct ``item_id, phrase, words`` of each item's windows, or of its whole text, and the ``longest``."""
     if width is not None and width < 1:
         raise ValueError("a window must have at least one word")
-    windows = items.select("item_id", words_of("text").alias("words")).where(F.size("words") > 0)
+    windows = items.select("item_id", F.transform(_raw_words("text"), _lowered).alias("words")).where("size(words) > 0")
     if width:
-        starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
-        windows = windows.withColumn("start", starts).withColumn("words", F.slice("words", F.col("start"), width))
-    return snapshot(windows.select("item_id", F.xxhash64("words").alias("phrase"), "words").distinct())
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
+        windows = windows.withColumn("words", F.explode(F.transform(starts, lambda at: F.slice("words", at, width))))
+    distinct = windows.select("item_id", F.xxhash64("words").alias("phrase"), "words").distinct()
+    return snapshot(distinct, longest=F.zeroifnull(F.max(F.size("words"))))
 
 
-def _matches(docs: DataFrame, index: DataFrame, windows: Snapshot, slop: int, n_lists: int) -> Snapshot:
-    """``KEY, doc_id, phrase, positions`` of every occurrence."""
+def _search(
+    docs: DataFrame, index: PositionalIndex | None, windows: Snapshot, slop: int, n_lists: int, with_ends: bool = False
+) -> tuple[Snapshot, Snapshot]:
+    """``KEY, doc_id, phrase, positions`` of every occurrence, and the postings that were fetched."""
     if slop < 0 or n_lists < 1:
         raise ValueError("slop must not be negative and n_lists must be positive")
-    phrases = windows.distinct("phrase", "words")
-    postings = index.select("term", sortable_id("doc_id"), "_tie", "position")
-    agreeing = _intersect(postings, _rarest_terms(postings, phrases, n_lists), n_lists, slop)
-    candidates = lookup(agreeing, phrases, "phrase")
-    per_document = candidates.groupBy(*KEY).agg(F.collect_set(F.struct("phrase", "words", "start")).alias("sought"))
-
-    def follow(words: Column, sought: Column) -> Column:
-        def step(found: Column, at: Column) -> Column:
-            is_next = F.get(words, at) == F.get(sought["words"], F.size(found))
-            return F.when(is_next, F.array_append(found, at)).otherwise(found)
-
-        places = F.sequence(sought["start"], sought["start"] + F.size(sought["words"]) + (slop - 1))
-        positions = F.aggregate(places, F.array().cast("array<int>"), step).alias("positions")
-        n_words = F.size(sought["words"]).alias("n_words")
-        return F.struct(sought["phrase"].alias("phrase"), sought["start"].alias("start"), n_words, positions)
-
-    # The outer transform has the document split once, however many places are checked in it.
-    followed = F.transform(F.array(words_of("text")), lambda words: F.transform("sought", lambda s: follow(words, s)))
-    checked = attach(keyed(docs), per_document).select(*KEY, "doc_id", F.inline(F.flatten(followed)))
-    found = checked.where("size(positions) = n_words AND get(positions, 0) = start")
-    return snapshot(found.select(*KEY, "doc_id", "phrase", "positions").distinct())
-
-
-def _rarest_terms(postings: DataFrame, phrases: Snapshot, n_lists: int) -> Snapshot:
+    index, phrases = index or positional_index(docs), windows.distinct("phrase", "words")
+    probes = _rarest_terms(index.term_counts, phrases, n_lists)
+    lists = snapshot(_lists(index.postings, probes, with_ends))
+    stride = max(windows.metrics["longest"] + slop, _PIECE_WORDS)
+    agreeing = _intersect(lists, probes, n_lists, slop)
+    candidates = snapshot(agreeing.withColumn("origin", F.col("start") - F.col("start") % stride))
+    pieces = _pieces(docs, candidates, stride + windows.metrics["longest"] + slop)
+    placed = lookup(candidates, phrases, "phrase").join(pieces.hint("merge"), [*KEY, "origin"])
+    return advance(candidates, _verified(placed, slop)), lists
+
+
+def _rarest_terms(term_counts: DataFrame, phrases: Snapshot, n_lists: int) -> Snapshot:
     """Each ``phrase`` with its rarest words as ``probes``. One with a word that no document has is left out."""
     terms = phrases.frame.select("phrase", F.posexplode(F.transform("words", lambda word: F.xxhash64(word))))
     terms = terms.toDF("phrase", "offset", "term")
-    lengths = postings.groupBy("term").agg(F.count("*").alias("n"))
-    counted = lookup(terms, lookup(lengths, terms.select("term").distinct(), "term", "semi"), "term", "left")
+    counted = lookup(terms, lookup(term_counts, terms.select("term").distinct(), "term", "semi"), "term", "left")
     rarest = top_k(counted.fillna(0, "n"), ["phrase"], ["n", "offset"], n_lists)
     probes = rarest.groupBy("phrase").agg(F.sort_array(F.collect_list(F.struct("n", "offset", "term"))).alias("probes"))
     return snapshot(probes.where(F.col("probes")[0]["n"] > 0))
 
 
-def _intersect(postings: DataFrame, phrases: Snapshot, n_lists: int, slop: int) -> DataFrame:
+def _lists(postings: DataFrame, probes: Snapshot, with_ends: bool) -> DataFrame:
+    """The postings of all terms that some phrase probes for, and if asked for, those that end the documents."""
+    sought = probes.frame.select(F.inline("probes")).select("term", "n").distinct()
+    if with_ends:
+        # ``n`` only steers the salting of hot terms, and this list may be as long as all others together.
+        sought = sought.union(sought.select(_end_term(), F.zeroifnull(F.sum("n")) + 1))
+    terms = snapshot(sought)
+    if terms.n_rows <= _MOST_SEEKS:
+        lists = postings.where(reduce(or_, (F.col("term") == row.term for row in terms.frame.collect()), F.lit(False)))
+    else:
+        lists = lookup(postings, terms, "term", "semi", load="n")
+    return lists.select("term", sortable_id("doc_id"), "_tie", "doc_id", "position")
+
+
+def _intersect(lists: Snapshot, phrases: Snapshot, n_lists: int, slop: int) -> DataFrame:
     """``KEY, phrase, start`` where the lists of all probes agree, once each is moved back by its offset."""
     slack = F.explode(F.sequence(F.lit(0), F.lit(slop)))
 
     def probe(rank: int) -> Column:
         return F.element_at("probes", F.least(F.lit(rank + 1), F.size("probes")))
 
-    def lists(rank: int) -> DataFrame:
-        terms = phrases.frame.select(probe(rank).alias("probe")).select("probe.term", "probe.n").distinct()
-        return lookup(postings, terms, "term", "semi", load="n")
-
     anchors = phrases.view(lambda rows: rows.withColumn("term", probe(0)["term"]))
-    anchored = pair_join(as_snapshot(lists(0)), anchors, "term").withColumn("slack", slack)
+    anchored = pair_join(lists, anchors, "term").withColumn("slack", slack)
     start = F.col("position") - probe(0)["offset"] - F.col("slack")
     candidates = anchored.select(*KEY, "phrase", "probes", start.alias("start")).where("start >= 0")
     for rank in range(1, n_lists):
         posting = {"term": probe(rank)["term"], "position": F.col("start") + probe(rank)["offset"] + F.col("slack")}
         expected = candidates.withColumn("slack", slack).withColumns(posting)
-        agreeing = expected.join(lists(rank).hint("merge"), [*KEY, "position", "term"], "semi")
+        agreeing = expected.join(lists.frame.hint("merge"), [*KEY, "position", "term"], "semi")
         candidates = agreeing.select(candidates.columns)
     return candidates.drop("probes")
+
+
+def _pieces(docs: DataFrame, candidates: Snapshot, length: int) -> DataFrame:
+    """``KEY, doc_id, origin, piece``: ``length`` words of a document from each origin that a candidate names."""
+    wanted = snapshot(candidates.frame.groupBy(*KEY).agg(F.collect_set("origin").alias("origins")))
+
+    def cut(words: Column) -> Column:
+        return F.transform("origins", lambda at: F.struct(at, F.transform(F.slice(words, at + 1, length), _lowered)))
+
+    # The outer transform has the document split once, however many pieces are cut from it.
+    pieces = F.inline(F.flatten(F.transform(F.array(_raw_words("text")), cut))).alias("origin", "piece")
+    texts = fetch(keyed(docs).drop("row"), wanted)
+    return texts.select(*KEY, "doc_id", pieces).dropDuplicates([*KEY, "origin"])
+
+
+def _verified(placed: DataFrame, slop: int) -> DataFrame:
+    """The candidates whose ``words`` follow one another in their ``piece`` from their ``start`` on."""
+
+    def step(found: Column, at: Column) -> Column:
+        is_next = F.get("piece", at - F.col("origin")) == F.get("words", F.size(found))
+        return F.when(is_next, F.array_append(found, at)).otherwise(found)
+
+    places = F.sequence("start", F.col("start") + F.size("words") + (slop - 1))
+    followed = computed_once(placed, "positions", F.aggregate(places, F.array().cast("array<int>"), step))
+    found = followed.where("size(positions) = size(words) AND get(positions, 0) = start")
+    return found.select(*KEY, "doc_id", "phrase", "positions").distinct()
