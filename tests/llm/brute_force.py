@@ -1,5 +1,7 @@
 """The corpus operators' definitions in the plainest Python, on lists of ``(doc_id, text)``."""
 
+import base64
+import hashlib
 import math
 import re
 import string
@@ -82,6 +84,17 @@ def base_counts(text):
     return len(own), sum(map(len, own)), n_symbols, len(lines) - len(set(lines)), n_repeats, failed
 
 
+def archive_records(pages, min_revisit_bytes=0):
+    """``page_id, payload_bytes, payload_digest, record_type, refers_to`` from rows that end with the HTML."""
+    payloads = {page_id: (html or "").encode() for page_id, *_, html in pages}
+    records = []
+    for page_id, payload in sorted(payloads.items()):
+        holder = max(other for other in payloads if payloads[other] == payload)
+        kind = ("revisit", holder) if holder != page_id and len(payload) >= min_revisit_bytes else ("response", None)
+        records.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    return records
+
+
 def similar_pairs(docs, threshold=0.8, width=5):
     """The Jaccard similarity of every linked pair of documents with distinct ids."""
     sets = {}

@@ -13,7 +13,6 @@ from tests.helpers import rows
 from tests.llm import brute_force
 from tests.llm.samples import token_ids
 from weftline.llm import queries, queries_sql
-from weftline.llm.warc_records import sha1_base32
 
 
 @pytest.fixture
@@ -72,8 +71,7 @@ def test_stored_token_ids(spark, folder, docs, byte_tokenizer):
 
 
 def test_archived_pages(spark, folder, pages):
-    expected = [(page_id, len(markup.encode()), sha1_base32(markup.encode())) for page_id, markup in pages]
-    assert [row[:3] for row in rows(queries.archived_pages(spark, folder))] == expected
+    assert rows(queries.archived_pages(spark, folder)) == brute_force.archive_records(pages)
 
 
 def test_near_duplicate_classes(spark, folder, docs):

@@ -3,12 +3,14 @@
 import gzip
 import hashlib
 import io
+import random
 import re
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.helpers import frame, rows
+from tests.llm import brute_force
 from tests.llm.samples import PAGES, documents, prose
 from weftline.llm import shards, warc, warc_records
 
@@ -33,6 +35,21 @@ def test_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path, any_
     assert rows(records.select("refers_to_record").dropna().distinct()) == rows(response)
 
 
+def test_random_pages_get_the_records_that_plain_python_gives_them(spark, tmp_path):
+    draw = random.Random(3)
+    payloads = [None, "", "a", "é", "ab", *(prose(seed, 5) for seed in range(40))]
+    pages = [(page_id, "http://made.up", draw.choice(payloads)) for page_id in draw.sample(range(-300, 300), 120)]
+    warc.write_warc(documents(spark, pages, PAGES), str(tmp_path / "out"), min_revisit_bytes=2)
+    records = warc.read_warc(spark, str(tmp_path / "out"))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert rows(records.select(columns)) == brute_force.archive_records(pages, min_revisit_bytes=2)
+
+
+def test_large_payloads_are_read_back_a_few_at_a_time():
+    pages = [{"payload": bytes(1_500_000)}] * 5 + [{"payload": None}] * 3
+    assert list(map(len, warc._in_batches(iter(pages)))) == [2, 2, 4]
+
+
 def test_restored_pages_equal_the_archived_ones(spark, tmp_path, any_size):
     pages = [*SITE, SITE[1], (None, "http://x.test", "<p>copy"), (1, "http://x.test", ""), (2, "http://x.test", None)]
     warc.write_warc(documents(spark, pages, PAGES), str(tmp_path / "out"))

@@ -9,7 +9,7 @@ import io
 import json
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from weftline.llm.batches import prefer_small_batches
+from weftline.llm.batches import BLOCK_BYTES, prefer_small_batches
 from weftline.llm.keys import KEY, KEY_SCHEMA, key_columns
 from weftline.llm.shards import ShardFolder, commit_shards, open_shards
 from weftline.llm.warc_records import info_record, page_record, read_pages
@@ -26,7 +26,8 @@ from weftline.plans.joins import adaptive_lookup, lookup
 from weftline.plans.snapshots import snapshot
 
 _KEYS_PER_SHARD = 100
-_RECORDS_PER_BATCH = 256
+# What a record counts towards a batch besides its payload.
+_HEADER_BYTES = 4096
 
 _MANIFEST = pa.schema(
     {
@@ -189,8 +190,20 @@ def _read_files(folder: ShardFolder, batches: Iterator[pa.RecordBatch]) -> Itera
     for entry in (row for batch in batches for row in batch.to_pylist()):
         n_records = 0
         with folder.open(entry["file"]) as stream, gzip.open(io.BufferedReader(stream, 1 << 20)) as records:
-            for pages in batched(read_pages(records), _RECORDS_PER_BATCH):
+            for pages in _in_batches(read_pages(records)):
                 n_records += len(pages)
-                yield pa.RecordBatch.from_pylist(list(pages), _RECORDS)
+                yield pa.RecordBatch.from_pylist(pages, _RECORDS)
         if n_records != entry["n_records"]:
             raise ValueError(f"{entry['file']} has {n_records} records, but its manifest says {entry['n_records']}")
+
+
+def _in_batches(pages: Iterator[dict]) -> Iterator[list[dict]]:
+    held, n_bytes = [], 0
+    for page in pages:
+        held.append(page)
+        n_bytes += _HEADER_BYTES + len(page["payload"] or b"")
+        if n_bytes >= BLOCK_BYTES:
+            yield held
+            held, n_bytes = [], 0
+    if held:
+        yield held
