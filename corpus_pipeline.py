@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its result
 is written as Parquet and read again by the next. All but the last return the columns of their input.
 
+Every stage reads whole texts, however long, and turns an empty table into an empty one. Columns other than
+``doc_id``, ``text``, ``lang`` and ``n_chars`` are handed on as they are, nulls too, whatever they are named.
+
     spark-submit corpus_pipeline.py TABLES OUTPUT [--stages FOLDER]
 """
 
@@ -18,36 +21,56 @@ from weftline.llm.packing import pack_documents
 from weftline.llm.quality import keep_good
 from weftline.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_corpus_table, tokenizer_file
 from weftline.llm.shards import commit_table
+from weftline.llm.text_profiles import MIN_WORDS
 from weftline.plans.snapshots import scratch_folder, scratch_scope, write_snapshot
 from weftline.session import get_session
 from weftline.sources import files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, among them null and empty texts."""
+    """Drop the documents that the quality rules reject, among them null and empty texts.
+
+    A null ``lang`` is held against the nearest language. Repeated rows share their verdict, and a very long text
+    is measured whole.
+    """
     return keep_good(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line, and documents left without any. ``n_chars`` follows suit."""
-    shortened = drop_repeated_lines(docs, max_edits=1)
+    """Remove lines within one edit of an earlier line. ``n_chars`` follows suit.
+
+    A document goes if this cuts it to fewer words than the quality rules ask for. Null and empty texts have no
+    line to lose and stay. Null ids come last, repeated rows take no lines from each other, and very long lines
+    are compared whole.
+    """
+    shortened = drop_repeated_lines(docs, max_edits=1, min_words=MIN_WORDS)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of a repeated row."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of a repeated row.
+
+    A null id comes last, null and empty texts resemble nothing, and a very long text counts with all its n-grams.
+    """
     return drop_near_duplicates(docs, Similarity(threshold=0.8, n_words=5))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter item.
+
+    Null and empty texts match nothing, repeated rows stay or go together, and a very long text is searched to its end.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark", spread=False), window=10)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every document, and return its pieces with their ids and their places in the sequences."""
+    """Tokenise every document, and return its pieces with their ids and their places in the sequences.
+
+    A null or empty text is the end id alone, and a very long one fills several sequences. Repeated rows and null
+    ids are packed like any others. No other column is kept.
+    """
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

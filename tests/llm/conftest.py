@@ -1,17 +1,33 @@
 """Tokenizer files for the tests of the corpus operators."""
 
 import os
+import string
 
 import pytest
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from weftline.llm import queries
 
 
+def tiny_tokenizer():
+    """A made-up byte-level tokenizer that knows a letter after a space, and nothing longer."""
+    merges = [("Ġ", letter) for letter in string.ascii_lowercase]
+    tokens = ["<pad>", "<s>", "</s>", *sorted(pre_tokenizers.ByteLevel.alphabet()), *map("".join, merges)]
+    tokenizer = Tokenizer(models.BPE({token: number for number, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    return tokenizer
+
+
 @pytest.fixture(scope="session")
-def tokenizer_dir():
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizer files")
-    return os.environ["TOKENIZER_DIR"]
+def tokenizer_dir(tmp_path_factory):
+    """The folder that ``TOKENIZER_DIR`` names. If it names none, tiny stand-ins take the place of its files."""
+    with pytest.MonkeyPatch.context() as patch:
+        if "TOKENIZER_DIR" not in os.environ:
+            folder = tmp_path_factory.mktemp("tokenizers")
+            for name in (queries.PACKING_TOKENIZER, queries.STORAGE_TOKENIZER):
+                tiny_tokenizer().save(str(folder / name))
+            patch.setenv("TOKENIZER_DIR", str(folder))
+        yield os.environ["TOKENIZER_DIR"]
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """The corpus pipeline on made-up documents with one planted case for each stage."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ PLANTED = {
     34: f"{prose(34, 100)}\n{CLEAN[2].splitlines()[0]}!",
     35: CLEAN[3].replace("\n", " some more\n") + " at the end",
     36: f"{prose(36, 80)} {LEAK} {prose(37, 80)}",
+    37: f"{CLEAN[4]}\n{prose(38, 19)}",
+    38: f"{CLEAN[5]}\n{prose(39, 20)}",
 }
 
 
@@ -33,17 +37,27 @@ def test_each_stage_takes_out_its_own_case(spark, folder, word_tokenizer):
     values = [(doc_id, text, "en", None, text and len(text) or None) for doc_id, text in (CLEAN | PLANTED).items()]
     docs = original = documents(spark, [*values, values[0], (None, prose(40, 99), None, None, None)], COLUMNS)
     left = {None, *CLEAN, *PLANTED}
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{30, 31, 32}, {33}, {35}, {36}]):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{30, 31, 32}, {33, 37}, {35}, {36}]):
         docs, left = snapshot(stage(spark, docs, folder)).frame, left - gone
         assert docs.dtypes == original.dtypes
         assert {doc_id for (doc_id,) in rows(docs.select("doc_id"))} == left
 
-    texts = {None: prose(40, 99), **CLEAN, 34: prose(34, 100)}
+    texts = {None: prose(40, 99), **CLEAN, 34: prose(34, 100), 38: prose(39, 20)}
     assert rows(docs.select("doc_id", "text", "n_chars")) == [(key, text, len(text)) for key, text in texts.items()]
     packed = corpus_pipeline.pack(spark, docs, folder).orderBy("doc_id", "start").collect()
     assert b"".join(piece.ids for piece in packed) == b"".join(token_ids(word_tokenizer, texts.values()))
 
 
+def test_a_whole_run_packs_exactly_what_should_stay(spark, folder, word_tokenizer):
+    values = [(doc_id, text, "en", "made up", len(text or "")) for doc_id, text in (CLEAN | PLANTED).items()]
+    frame(spark, values * 2, COLUMNS).write.parquet(f"{folder}/documents.parquet")
+    packed = defaultdict(bytes)
+    for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
+        packed[piece.doc_id] += piece.ids
+    staying = {**CLEAN, 34: prose(34, 100), 38: prose(39, 20)}
+    assert packed == dict(zip(staying, token_ids(word_tokenizer, staying.values())))
+
+
 def test_a_stopped_run_goes_on_from_its_last_stage_unless_the_input_changed(spark, folder, monkeypatch):
     started = []
 

@@ -5,7 +5,8 @@ and ``embedding``. Unless an operator says otherwise:
 
 - A null text is an empty one, and an empty table gives an empty result with the usual columns.
 - Rows are ordered by id. Null ids come last, and rows that share an id are ordered by a hash of their
-  content, so no result depends on the order in which rows are read.
+  content, so no result depends on the order in which rows are read. Only packing follows the partitions.
+- A text is processed whole, however long it is.
 - Other columns are ignored whatever their names. Filters hand them on unchanged.
 """
 

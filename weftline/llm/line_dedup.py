@@ -11,6 +11,7 @@ remainder are the deletions inside that stretch emitted. This loses no match.
 Only built-in Spark functions are used.
 """
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -35,14 +36,20 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) -> Dat
     resemble another by their length.
 
     Blank lines always stay and are not counted, and a null text stays null. Rows of equal id and text
-    are one document delivered twice: they do not take lines from each other.
+    are one document delivered twice: they do not take lines from each other. Texts and lines of any
+    length are compared whole.
     """
     return _rewritten(docs, max_edits, min_chars).select("doc_id", "text", "n_lines", "n_exact", "n_near")
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) -> DataFrame:
-    """``docs`` with the texts that :func:`dedup_lines` leaves, and without those that lose all their lines."""
-    left = _rewritten(docs, max_edits, min_chars).where("n_lines = 0 OR n_exact + n_near < n_lines")
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10, min_words: int = 1) -> DataFrame:
+    """``docs`` with the texts that :func:`dedup_lines` leaves, but for those that it cuts to under ``min_words``.
+
+    A document that loses no line stays, however short it is.
+    """
+    is_enough = F.size(F.split(F.btrim("text", F.lit(string.whitespace)), r"[\x20\x09-\x0D]+", min_words)) >= min_words
+    is_left = F.expr("n_exact + n_near = 0") | (F.expr("n_exact + n_near < n_lines") & is_enough)
+    left = _rewritten(docs, max_edits, min_chars).where(is_left)
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 

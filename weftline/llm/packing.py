@@ -35,7 +35,10 @@ def pack_documents(
     alone. Every row is packed, also if it is repeated or its id is null.
 
     A document is cut only at multiples of ``capacity``, unless its pool would then need a share of more
-    than ``max_padding`` above the fewest sequences possible.
+    than ``max_padding`` above the fewest sequences possible. So a very long text fills whole sequences.
+
+    Which pieces share a sequence follows the partitions of ``docs``, and each partition can leave one sequence
+    partly empty. Partitions of a few megabytes or more make that negligible; coalesce smaller ones first.
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive and max_padding must not be negative")

@@ -53,7 +53,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     ``kept`` the other bytes. ``text`` is ``kept`` with U+FFFD for what is left of a split character.
 
     A null text is empty. Rows of equal id and text share their place: they stay or go together with
-    ``keep_first``, and are copies of each other without it.
+    ``keep_first``, and are copies of each other without it. A very long text is spread over tasks in
+    overlapping pieces, which changes no result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
