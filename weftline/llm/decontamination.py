@@ -185,17 +185,17 @@ def _rarest_terms(term_counts: DataFrame, phrases: Snapshot, n_lists: int) -> Sn
 
 
 def _lists(postings: DataFrame, probes: Snapshot, with_ends: bool) -> DataFrame:
-    """The postings of all terms that some phrase probes for, and if asked for, those that end the documents."""
-    sought = probes.frame.select(F.inline("probes")).select("term", "n").distinct()
-    if with_ends:
-        # ``n`` only steers the salting of hot terms, and this list may be as long as all others together.
-        sought = sought.union(sought.select(_end_term(), F.zeroifnull(F.sum("n")) + 1))
-    terms = snapshot(sought)
+    """The postings of all terms that some phrase probes for, and if asked for, those that end the documents.
+
+    No posting is shuffled to find them, however many the terms are. A few other lists may come along.
+    """
+    sought = probes.frame.select(F.explode("probes.term").alias("term")).distinct()
+    terms = snapshot(sought.union(sought.sparkSession.range(0, 1, 1, 1).select(_end_term())) if with_ends else sought)
     if terms.n_rows <= _MOST_SEEKS:
         lists = postings.where(reduce(or_, (F.col("term") == row.term for row in terms.frame.collect()), F.lit(False)))
     else:
-        lists = lookup(postings, terms, "term", "semi", load="n")
-    return lists.select("term", sortable_id("doc_id"), "_tie", "doc_id", "position")
+        lists, _ = screen(postings, terms, "term")
+    return lists.select("*", sortable_id("doc_id"))
 
 
 def _intersect(lists: Snapshot, phrases: Snapshot, n_lists: int, slop: int) -> DataFrame:
@@ -205,14 +205,19 @@ def _intersect(lists: Snapshot, phrases: Snapshot, n_lists: int, slop: int) -> D
     def probe(rank: int) -> Column:
         return F.element_at("probes", F.least(F.lit(rank + 1), F.size("probes")))
 
-    anchors = phrases.view(lambda rows: rows.withColumn("term", probe(0)["term"]))
-    anchored = pair_join(lists, anchors, "term").withColumn("slack", slack)
+    def probing(rank: int) -> Snapshot:
+        return phrases.view(lambda rows: rows.withColumn("term", probe(rank)["term"]))
+
+    def lists_at(rank: int) -> Snapshot:
+        return lists.view(lambda rows: screen(rows, probing(rank), "term")[0].drop("doc_id"))
+
+    anchored = pair_join(lists_at(0), probing(0), "term").withColumn("slack", slack)
     start = F.col("position") - probe(0)["offset"] - F.col("slack")
     candidates = anchored.select(*KEY, "phrase", "probes", start.alias("start")).where("start >= 0")
     for rank in range(1, n_lists):
         posting = {"term": probe(rank)["term"], "position": F.col("start") + probe(rank)["offset"] + F.col("slack")}
         expected = candidates.withColumn("slack", slack).withColumns(posting)
-        agreeing = expected.join(lists.frame.hint("merge"), [*KEY, "position", "term"], "semi")
+        agreeing = expected.join(lists_at(rank).frame.hint("merge"), [*KEY, "position", "term"], "semi")
         candidates = agreeing.select(candidates.columns)
     return candidates.drop("probes")
 

@@ -49,15 +49,15 @@ def attach(rows: DataFrame, findings: DataFrame | Snapshot, how: str = "inner",
     return rows.join(as_snapshot(findings).frame.hint("merge"), on, how)
 
 
-def screen(rows: DataFrame, findings: Snapshot) -> tuple[DataFrame, DataFrame]:
+def screen(rows: DataFrame, findings: Snapshot, on: str = "_tie") -> tuple[DataFrame, DataFrame]:
     """The rows that may have a finding, and those that surely have none, told apart without a shuffle.
 
-    A Bloom filter of the findings is broadcast. It has no more rows than a task may hold; beyond that it only lets
-    more of the other rows through.
+    ``on`` is a column of 64-bit hashes. A Bloom filter of those of the findings is broadcast. It has no more rows
+    than a task may hold; beyond that it only lets more of the other rows through.
     """
     n_words = min(findings.n_rows // _KEYS_PER_WORD + 1, sizing.task_rows(rows.sparkSession))
-    word = F.pmod("_tie", F.lit(n_words)).alias("_word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_tie, {place}) & 63))" for place in _BIT_PLACES))
+    word = F.pmod(on, F.lit(n_words)).alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({on}, {place}) & 63))" for place in _BIT_PLACES))
     bloom = findings.frame.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
     marked = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
     is_suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
