@@ -26,7 +26,8 @@ from weftline.plans.joins import lookup, pair_join
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, advance, snapshot
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, which is several times as fast as testing ranges.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # Every row gets one posting of this non-word after its last word, whose position is the row's length.
 _END = ""
 # Up to this many terms are named to the reader of the postings, which then skips the pages of all others.
