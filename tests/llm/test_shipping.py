@@ -1,10 +1,13 @@
 """The code that runs in tasks travels with them."""
 
+import pickle
 import subprocess
 import sys
 
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 
+from tests.helpers import TEXTS, frame
+from tests.llm.samples import ITEMS, prose
 from weftline.llm import (
     chosen_paths,
     hard_negatives,
@@ -26,7 +29,7 @@ TASK_CODE = {
     chosen_paths: "_finish",
     hard_negatives: "grow_tree _search",
     language_model: "_tokenise _request _deleted_events _score",
-    lexical_search: "_item_terms _restrict _search _Searches",
+    lexical_search: "_item_terms _restrict _search",
     near_duplicates: "_sketch _list_links _summarise_links",
     neighbours: "_build _search _graph_proposer _exact_proposer",
     packing: "SharedTokenizer plan_pool",
@@ -40,7 +43,27 @@ TASK_CODE = {
 }
 
 
+def load_without_the_package(pickled):
+    program = "import pickle, sys; sys.modules['weftline'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=pickled, check=True)
+
+
 def test_it_loads_where_the_package_cannot_be_imported():
     shipped = [getattr(module, name) for module, names in TASK_CODE.items() for name in names.split()]
-    program = "import pickle, sys; sys.modules['weftline'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(shipped), check=True)
+    load_without_the_package(cloudpickle.dumps(shipped))
+
+
+def test_so_do_the_values_that_are_broadcast(spark, monkeypatch, word_tokenizer):
+    values, broadcast = [], SparkContext.broadcast
+
+    def recording(context, value):
+        values.append(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", recording)
+    docs = frame(spark, [(1, prose(1, 50))], TEXTS)
+    lexical_search.rank_documents(docs, frame(spark, [(1, "the")], ITEMS))
+    quality.keep_good(docs)
+    packing.pack_documents(docs, word_tokenizer, end_id=2)
+    assert len(values) >= 4
+    load_without_the_package(pickle.dumps(values))

@@ -106,7 +106,7 @@ def _rank_for_block(docs: DataFrame, block: pa.Table, k: int, scoring: Bm25) ->
     counted = vectors.frame.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     df = np.zeros(len(encoded.dictionary), np.int64)
     df[counted["term"].to_numpy()] = counted["count"].to_numpy()
-    plan = context.broadcast(_Searches(block["search"].to_numpy(), encoded.indices.to_numpy(), df, n_docs))
+    plan = context.broadcast(_planned(block["search"].to_numpy(), encoded.indices.to_numpy(), df, n_docs))
 
     relative_length = quotient(F.col("n").cast("decimal(19)") * (scoring.b_percent * n_docs), max(n_terms, 1))
     m = (100 - scoring.b_percent + relative_length).alias("m")
@@ -122,16 +122,16 @@ def _rank_for_block(docs: DataFrame, block: pa.Table, k: int, scoring: Bm25) ->
     return ranking.frame
 
 
-class _Searches:
-    """A block of items as tasks see it. Terms are renumbered by ``rank``, commonest first."""
+def _planned(search: np.ndarray, term: np.ndarray, df: np.ndarray, n_docs: int) -> tuple[np.ndarray, ...]:
+    """Each term's rank, commonest first, the weights by rank, and the items' numbers, lengths and ranked terms.
 
-    def __init__(self, search: np.ndarray, term: np.ndarray, df: np.ndarray, n_docs: int):
-        commonest_first = np.argsort(-df, kind="stable")
-        self.rank = np.argsort(commonest_first)
-        weights = [math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for n in df[commonest_first].tolist()]
-        self.weights = np.array(weights, np.int64)
-        self.numbers, lengths = np.unique(search, return_counts=True)
-        self.lists = TermLists(lengths, self.rank[term][np.lexsort((self.rank[term], search))])
+    They are plain arrays, since a broadcast cannot carry this package's classes to workers that lack it.
+    """
+    commonest_first = np.argsort(-df, kind="stable")
+    rank = np.argsort(commonest_first)
+    weights = [math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for n in df[commonest_first].tolist()]
+    numbers, lengths = np.unique(search, return_counts=True)
+    return rank, np.array(weights, np.int64), numbers, lengths, rank[term][np.lexsort((rank[term], search))]
 
 
 def _split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -163,18 +163,18 @@ def _restrict(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _search(plan: Broadcast, k: int, k1_tenths: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search one tree after another. What an item has found in the earlier ones prunes the later."""
-    searches: _Searches = plan.value
-    leaders = Leaders(len(searches.numbers), k)
+    rank, weights, numbers, *sought = plan.value
+    leaders = Leaders(len(numbers), k)
 
     def gain(term: np.ndarray, tf: np.ndarray, m: np.ndarray) -> np.ndarray:
-        return searches.weights[term] * (10**9 * tf // (1000 * tf + k1_tenths * m))
+        return weights[term] * (10**9 * tf // (1000 * tf + k1_tenths * m))
 
     holding = (batch.filter(pc.greater(batch["terms"].value_lengths(), 0)) for batch in batches)
     for block in blocks(holding, "terms", _TREE_BYTES):
         lengths = block["terms"].value_lengths().to_numpy().astype(np.int64)
-        terms = searches.rank[block["terms"].flatten().to_numpy()]
-        order = np.argsort(owners(lengths) * len(searches.rank) + terms)
+        terms = rank[block["terms"].flatten().to_numpy()]
+        order = np.argsort(owners(lengths) * len(rank) + terms)
         tfs, m, ids = block["tfs"].flatten().to_numpy()[order], block["m"].to_numpy(), block["_id"].to_numpy()
-        DocumentTree(TermLists(lengths, terms[order]), tfs, m, ids).search(searches.lists, gain, leaders)
+        DocumentTree(TermLists(lengths, terms[order]), tfs, m, ids).search(TermLists(*sought), gain, leaders)
     search, score, doc_id = leaders.found()
-    yield pa.record_batch({"search": searches.numbers[search], "doc_id": doc_id, "score": score})
+    yield pa.record_batch({"search": numbers[search], "doc_id": doc_id, "score": score})
