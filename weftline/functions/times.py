@@ -14,6 +14,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def time_units(length: timedelta | int) -> int:
+    """A length of time in the units of :func:`instant`."""
+    return micros(length) if isinstance(length, timedelta) else length
+
+
 def period_number(instant_micros: Column, span: timedelta) -> Column:
     """The number of whole periods of length ``span`` between the epoch and an instant."""
     length = micros(span)

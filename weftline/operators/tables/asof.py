@@ -5,19 +5,28 @@ right rows before it. No two rows are ever paired, so the work is that of a sort
 rows on both sides. Times are timestamps, dates or integers. A row with a null key or time matches nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.columns import all_present, check_disjoint, named, stable_hash
-from weftline.functions.times import instant, micros
+from weftline.functions.times import instant, time_units
 from weftline.plans.snapshots import Snapshot, as_frame, as_snapshot
 from weftline.plans.sweeps import running
 
 BACKWARD = "backward"
 FORWARD = "forward"
+NEAREST = "nearest"
+
+
+class Aggregate(NamedTuple):
+    """A ``value`` of each row, and how to ``combine`` them: by ``sum``, ``min``, ``max`` or the like."""
+
+    combine: Callable[[str], Column]
+    value: Column
 
 
 def asof_join(
@@ -35,16 +44,21 @@ def asof_join(
     The nearest is the latest one before it, or going ``FORWARD``, the earliest one after it. One at the very
     same time counts if ``inclusive``, and one further away than ``tolerance`` never does. Of several at one
     time, the smallest wins, compared column by column with nulls first.
+
+    ``NEAREST`` looks both ways, at the cost of a second sweep. Of two rows equally far away, the earlier wins.
     """
     fetched = [name for name in as_frame(right).columns if name not in on]
     check_disjoint(as_frame(left).columns, fetched)
-    lead = F.bitwise_not(_position(as_frame(right), right_time, direction))
-    offer = F.struct(lead.alias("_lead"), *map(named, fetched))
-    joined = asof_aggregate(left, right, on, left_time, right_time, F.min, offer, "_match", direction, inclusive)
-    match = F.col("_match")
+    joined, right, gaps = left, as_snapshot(right), {}
+    for way in (BACKWARD, FORWARD) if direction == NEAREST else (direction,):
+        lead, found = F.bitwise_not(_position(right.frame, right_time, way)), f"_{way}"
+        offer = F.struct(lead.alias("_lead"), *map(named, fetched))
+        joined = asof_aggregate(joined, right, on, left_time, right_time, F.min, offer, found, way, inclusive)
+        gaps[found] = _position(joined, left_time, way).cast("decimal(20)") - F.bitwise_not(F.col(found)["_lead"])
+    gap = F.array_min(F.array(*gaps.values()))
+    match = F.coalesce(*(F.when(own_gap == gap, F.col(found)) for found, own_gap in gaps.items()))
     if tolerance is not None:
-        gap = F.try_subtract(_position(joined, left_time, direction), F.bitwise_not(match["_lead"]))
-        match = F.when(gap <= (micros(tolerance) if isinstance(tolerance, timedelta) else tolerance), match)
+        match = F.when(gap <= time_units(tolerance), match)
     return joined.select(*map(named, as_frame(left).columns), *(match[name].alias(name) for name in fetched))
 
 
@@ -65,9 +79,27 @@ def asof_aggregate(
     ``combine`` is ``sum``, ``min``, ``max`` or another aggregate that can be applied to its own results.
     The result is null where there is no such row. ``direction`` and ``inclusive`` are as in :func:`asof_join`.
     """
+    wanted = {name: Aggregate(combine, value)}
+    return asof_aggregates(left, right, on, left_time, right_time, wanted, direction, inclusive)
+
+
+def asof_aggregates(
+    left: DataFrame | Snapshot,
+    right: DataFrame | Snapshot,
+    on: Sequence[str],
+    left_time: str,
+    right_time: str,
+    aggregates: Mapping[str, Aggregate],
+    direction: str = BACKWARD,
+    inclusive: bool = True,
+) -> DataFrame:
+    """:func:`asof_aggregate` for several named aggregates, all in one sweep."""
     if direction not in (BACKWARD, FORWARD):
         raise ValueError(f"the direction is {BACKWARD} or {FORWARD}, not {direction}")
     keys = {f"_key{number}": named(key) for number, key in enumerate(on)}
+    slots = {f"_value{number}": aggregate for number, aggregate in enumerate(aggregates.values())}
+    values = {slot: aggregate.value for slot, aggregate in slots.items()}
+    combines = {slot: aggregate.combine for slot, aggregate in slots.items()}
 
     def on_time_line(rows: DataFrame, time: str, **columns: Column) -> DataFrame:
         columns = keys | {"_at": _position(rows, time, direction)} | columns
@@ -78,14 +110,15 @@ def asof_aggregate(
 
     def facts(rows: DataFrame) -> DataFrame:
         usable = rows.where(all_present(*on, right_time))
-        return on_time_line(usable, right_time, _is_after=F.lit(not inclusive), _tie=stable_hash(rows), _value=value)
+        return on_time_line(usable, right_time, _is_after=F.lit(not inclusive), _tie=stable_hash(rows), **values)
 
     asked, told = as_snapshot(left).view(questions), as_snapshot(right).view(facts)
     merged = asked.frame.unionByName(told.frame, allowMissingColumns=True)
     time_line = Snapshot(merged, asked.n_rows + told.n_rows, asked.n_bytes + told.n_bytes)
     # The hash orders nothing that matters. It lets even the rows of a single instant be cut into slices.
-    swept = running(time_line, list(keys), ["_at", "_is_after", "_tie"], "_value", combine)
-    return swept.where(F.col("_is_after") == inclusive).select("_row.*", F.col("_value").alias(name))
+    swept = running(time_line, list(keys), ["_at", "_is_after", "_tie"], combines)
+    results = (F.col(slot).alias(name) for slot, name in zip(slots, aggregates))
+    return swept.where(F.col("_is_after") == inclusive).select("_row.*", *results)
 
 
 def _position(rows: DataFrame, time: str, direction: str) -> Column:

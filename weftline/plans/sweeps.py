@@ -5,9 +5,9 @@ consecutive slices, and each slice is told what the earlier ones come to. Other
 all rows are shuffled just once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weftline.functions.arrays import computed_once
@@ -64,19 +64,24 @@ class Slices:
 
 
 def running(
-    rows: Snapshot, keys: Sequence[str], order: Sequence[str], value: str, combine: Callable[[str], Column]
+    rows: Snapshot, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
-    """Replace column ``value`` with its aggregate over the group's rows up to this one, equals included.
+    """Replace each column in ``values`` with its aggregate over the group's rows up to this one, equals included.
 
-    ``combine`` must be an aggregate that can be applied to its own results, such as ``sum`` or ``min``.
+    Each aggregate must be one that can be applied to its own results, such as ``sum`` or ``min``.
     """
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: combine(name).over(window) for name, combine in values.items()}
+
     slices = Slices(rows, keys, order)
     sliced = slices.number(rows.frame)
     swept = sliced.withColumn("_is_row", F.lit(True))
     if slices:
-        totals = sliced.where(F.col(SLICE).isNotNull()).groupBy(*keys, SLICE).agg(combine(value).alias(value))
+        combined = (combine(name).alias(name) for name, combine in values.items())
+        totals = sliced.where(F.col(SLICE).isNotNull()).groupBy(*keys, SLICE).agg(*combined)
         earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         # What is carried into a slice has no place of its own, so it sorts before all rows there.
-        swept = swept.unionByName(totals.withColumn(value, combine(value).over(earlier)), allowMissingColumns=True)
-    so_far = combine(value).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    return swept.withColumn(value, so_far).where("_is_row").drop(SLICE, "_is_row")
+        swept = swept.unionByName(totals.withColumns(over(earlier)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    return swept.withColumns(over(so_far)).where("_is_row").drop(SLICE, "_is_row")
