@@ -9,8 +9,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftline.operators.tables.asof import FORWARD, asof_join
+from weftline.operators.tables.asof import FORWARD, NEAREST, asof_join
 from weftline.operators.tables.intervals import Span, count_overlaps, interval_join
+from weftline.operators.tables.timelines import merge_spans, peak_overlap
 from weftline.plans.snapshots import snapshot
 
 _IS_EVENT = "src != dst AND created_at IS NOT NULL"
@@ -47,6 +48,27 @@ def unanswered(edges: DataFrame, patience: timedelta) -> DataFrame:
     return asked.where("answered_at IS NULL").select("src", "dst", "created_at", due_at)
 
 
+def nearest_returns(edges: DataFrame) -> DataFrame:
+    """Each event with ``returned_at``: the nearest time, before or after it, of an event in the opposite direction.
+
+    Of two that are equally far away, the earlier wins. It is null if the edge never ran the other way.
+    """
+    events = snapshot(edge_events(edges))
+    returns = events.select(src="dst", dst="src", returned_at="created_at")
+    return asof_join(events, returns, ["src", "dst"], "created_at", "returned_at", NEAREST)
+
+
+def peak_load(edges: DataFrame) -> DataFrame:
+    """``vertex_id, n_edges, peak, peak_at``: the most edges into a vertex that were active at once, and when."""
+    peaks = peak_overlap(edge_spans(edges), ["dst"], _ACTIVE)
+    return peaks.withColumnsRenamed({"dst": "vertex_id", "n_spans": "n_edges"})
+
+
+def busy_periods(edges: DataFrame) -> DataFrame:
+    """``vertex_id, opened_at, closed_at, n_edges``: the stretches in which a vertex always had an active edge in."""
+    return merge_spans(edge_spans(edges), ["dst"], _ACTIVE).toDF("vertex_id", "opened_at", "closed_at", "n_edges")
+
+
 def span_overlaps(edges: DataFrame) -> DataFrame:
     """The :func:`edge_spans` with ``n_overlaps``: how many other edges into the same vertex were active meanwhile."""
     spans = snapshot(edge_spans(edges))

@@ -92,6 +92,21 @@ def edge_span_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return activity.span_overlaps(edges(spark, folder))
 
 
+def edge_nearest_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each edge event with the nearest event in the opposite direction, to show how promptly links become mutual."""
+    return activity.nearest_returns(edges(spark, folder))
+
+
+def vertex_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vertex, the most incoming edges that were active at one instant, and the first such instant."""
+    return activity.peak_load(edges(spark, folder))
+
+
+def vertex_busy_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vertex's unbroken periods of activity, merged from the overlapping spans of its incoming edges."""
+    return activity.busy_periods(edges(spark, folder))
+
+
 def concurrent_relays(spark: SparkSession, folder: str) -> DataFrame:
     """The routes of two edges that were active at the same time, and so could have relayed something."""
     return activity.concurrent_relays(edges(spark, folder))

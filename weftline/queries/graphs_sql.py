@@ -87,6 +87,31 @@ SELECT a.src, dst, make_timestamp(a.first_t) AS first_created, make_timestamp(a.
        count(*) - 1 AS n_overlaps
 FROM spans a JOIN spans b USING (dst) WHERE a.first_t <= b.last_t AND b.first_t <= a.last_t GROUP BY ALL"""
 
+EDGE_NEAREST_RETURNS = f"""
+WITH {_EVENTS}
+SELECT e.src, e.dst, make_timestamp(e.t) AS created_at, make_timestamp(r.t) AS returned_at
+FROM events e LEFT JOIN events r ON e.src = r.dst AND e.dst = r.src
+QUALIFY row_number() OVER (PARTITION BY e.src, e.dst, e.t ORDER BY abs(e.t - r.t), r.t) = 1"""
+
+VERTEX_PEAK_LOAD = f"""
+WITH {_EVENTS},
+loads AS (
+    SELECT a.src, dst, a.first_t, count(*) AS n_active
+    FROM spans a JOIN spans b USING (dst) WHERE a.first_t BETWEEN b.first_t AND b.last_t GROUP BY ALL)
+SELECT dst AS vertex_id, count(*) AS n_edges, max(n_active) AS peak,
+       make_timestamp(first(first_t ORDER BY n_active DESC, first_t)) AS peak_at
+FROM loads GROUP BY dst"""
+
+VERTEX_BUSY_PERIODS = f"""
+WITH {_EVENTS},
+marked AS (
+    SELECT *, coalesce(first_t > max(last_t) OVER earlier, true) AS opens FROM spans
+    WINDOW earlier AS (PARTITION BY dst ORDER BY first_t, src ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY dst ORDER BY first_t) AS period FROM marked)
+SELECT dst AS vertex_id, make_timestamp(min(first_t)) AS opened_at, make_timestamp(max(last_t)) AS closed_at,
+       count(*) AS n_edges
+FROM numbered GROUP BY dst, period"""
+
 CONCURRENT_RELAYS = f"""
 WITH {_EVENTS}
 SELECT a.src, a.dst AS via, b.dst, make_timestamp(greatest(a.first_t, b.first_t)) AS opened_at,

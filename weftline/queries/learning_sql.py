@@ -56,3 +56,10 @@ judged AS (
 SELECT make_timestamp(epoch_us(written_at))::DATE AS day, count(*) AS n_cases, count(is_correct) AS n_predicted,
        count(*) FILTER (is_correct) AS n_correct, n_correct / n_cases AS accuracy
 FROM judged GROUP BY day"""
+
+RATING_RECENT_FEATURES = """
+SELECT *, count(*) OVER week AS n_recent, min(stars) OVER week AS lowest, max(stars) OVER week AS highest,
+       avg(stars) OVER week AS mean
+FROM (SELECT DISTINCT rating_id, item_id, stars, rated_at FROM user_ratings WHERE stars BETWEEN 1 AND 5)
+WINDOW week AS (
+    PARTITION BY item_id ORDER BY epoch_us(rated_at) RANGE BETWEEN 604800000000 PRECEDING AND 1 PRECEDING)"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.functions.arrays import joined
+from weftline.jobs import index_history
 from weftline.jobs.arrival_delays import ArrivalDelays
 from weftline.jobs.batches import arrival_period
 from weftline.jobs.cycle_table import CycleTable
@@ -51,6 +52,17 @@ def index_change_set(spark: SparkSession, folder: str) -> DataFrame:
     return publish_changes(texts, edits, scratch_folder(spark, "changes").path)
 
 
+def document_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text that a document has had and when it was in force, to rebuild the corpus of any past instant."""
+    texts, edits = read_table(spark, folder, "corpus_docs", spread=True), read_table(spark, folder, "doc_edits")
+    return index_history.versions(texts, edits)
+
+
+def document_frequency_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change that the edits made to a term's document frequency, to explain why its weights moved."""
+    return index_history.frequency_changes(document_versions(spark, folder))
+
+
 def index_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored index of ``corpus_docs`` after ``doc_edits`` were merged into it."""
     stored = EditableIndex(spark, scratch_folder(spark, "index").path)

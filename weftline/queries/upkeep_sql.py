@@ -1,6 +1,13 @@
 """What validation and the stored tables must come to, computed afresh in plain DuckDB SQL."""
 
-from weftline.queries.fragments_sql import HISTORY_END_LITERAL, cycles_of, occurrences_in, overlaps_of, postings_of
+from weftline.queries.fragments_sql import (
+    HISTORY_END_LITERAL,
+    cycles_of,
+    occurrences_in,
+    overlaps_of,
+    postings_of,
+    terms_of,
+)
 
 CLASSIFIED_LINES = r"""
 WITH raw AS (
@@ -45,6 +52,24 @@ FROM (SELECT *, 'added' AS change FROM (FROM after EXCEPT ALL FROM before)
       UNION ALL SELECT *, 'removed' FROM (FROM before EXCEPT ALL FROM after))
 GROUP BY ALL"""
 
+DOCUMENT_VERSIONS = """
+WITH changes AS (
+    SELECT * FROM doc_edits WHERE edit_kind IN ('put', 'delete')
+    QUALIFY row_number() OVER (PARTITION BY doc_id, edited_at ORDER BY edit_id DESC) = 1)
+SELECT doc_id, edit_id, text, edited_at AS valid_from,
+       lead(edited_at) OVER (PARTITION BY doc_id ORDER BY edited_at) AS valid_to
+FROM changes QUALIFY edit_kind = 'put'
+UNION ALL
+SELECT doc_id, NULL, text, NULL, (SELECT min(edited_at) FROM changes c WHERE c.doc_id = d.doc_id) FROM corpus_docs d"""
+
+DOCUMENT_FREQUENCY_HISTORY = f"""
+WITH held AS (SELECT unnest(list_distinct({terms_of("text")})) AS term, * FROM ({DOCUMENT_VERSIONS})),
+steps AS (
+    SELECT term, valid_from AS changed_at, 1 AS step FROM held
+    UNION ALL SELECT term, valid_to, -1 FROM held WHERE valid_to IS NOT NULL)
+SELECT *, (sum(growth) OVER (PARTITION BY term ORDER BY changed_at NULLS FIRST))::BIGINT AS df
+FROM (SELECT term, changed_at, sum(step)::BIGINT AS growth FROM steps GROUP BY ALL) WHERE growth != 0"""
+
 _VERTEX_SETS = """
 SELECT array_to_string(list_sort(route), ',') AS vertices, count(*) AS n_cycles
 FROM cycles WHERE k = 4 GROUP BY ALL"""
