@@ -40,6 +40,23 @@ def test_one_graph_finds_nine_in_ten_of_the_nearest(kind):
             assert 0 < len(held) == len(set(held) - {node}) and max(held) < len(layer)
 
 
+def test_searches_in_step_find_what_each_would_find_alone():
+    queries, points = np.split(sample_vectors("spread evenly", 700), [100])
+    graph = SmallWorld(points, degree=4)
+    graph.insert_all(12)
+
+    def alone(query, width):
+        beam, distance = [0], -points @ query
+        for layer in reversed(graph.layers):
+            followed = set()
+            while waiting := [node for node in beam if node not in followed]:
+                followed.add(waiting[0])
+                beam = sorted({*beam, *layer[waiting[0]].tolist()} - {-1}, key=distance.item)[:width]
+        return beam
+
+    assert graph.nearest(queries, 12).tolist() == [alone(query, 12) for query in queries]
+
+
 def test_many_shards_and_blocks_with_a_group_of_copies_give_exact_scores_in_order(spark):
     vectors = sample_vectors("spread evenly", 2400)[:, :12].copy()
     vectors[::3] = vectors[0]

@@ -126,10 +126,11 @@ def _search(proposer: Proposer, k: int, queries: Arrays, shards: Iterator[Arrays
     for shard in shards:
         vectors = shard["vectors"].reshape(-1, asked.shape[1])
         propose, first_id = proposer(shard, vectors), bounds_of(shard["n_ids"])
+        components = np.ascontiguousarray(vectors.T)
         for start in range(0, len(asked), _QUERIES_AT_ONCE):
             some = asked[start : start + _QUERIES_AT_ONCE]
             nodes = propose(some)
-            scores = sum(held[nodes] * wanted[:, None] for held, wanted in zip(vectors.T, some.T))
+            scores = sum(held.take(nodes) * wanted[:, None] for held, wanted in zip(components, some.T))
             row, place = np.nonzero(nodes >= 0)
             # A node's ids are in order, so beyond the query's own and k others none can be among the best.
             n_ids = np.minimum(shard["n_ids"][nodes[row, place]], k + 1)

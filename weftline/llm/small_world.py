@@ -7,11 +7,15 @@ Nearness is the inner product itself (Morozov and Babenko, 2018). Where norms di
 the true neighbours than a graph of distances between vectors that were brought to one norm.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from weftline.llm.batches import bounds_of, equal_runs, owners, ranges
 
 _WAVE = 256
+# Vectors are gathered this many numbers at a time, so that they are multiplied while still in the processor's cache.
+_CACHED_VALUES = 1 << 15
 # The beam in layers that a search only passes through. With one node, it often ends in the wrong cluster.
 _ROUTING_WIDTH = 12
 # A search's beam is a sorted row of keys. A key is a distance, then a node, then whether its links were followed.
@@ -81,25 +85,34 @@ class SmallWorld:
             if (is_done := nearest & 1 == 1).any():
                 beams[walking[is_done]] = beam[is_done]
                 walking, beam, nearest = walking[~is_done], beam[~is_done], nearest[~is_done]
-            neighbours = layer[_nodes(nearest)]
-            row, column = np.nonzero(~seen[walking[:, None], neighbours])
-            walker, node = walking[row], neighbours[row, column]
-            seen[walker, node] = True
-            met = np.full(neighbours.shape, _VACANT)
-            met[row, column] = _keys(np.einsum("ij,ij->i", self.points.take(node, 0), queries.take(walker, 0)), node)
-            beam = np.sort(np.hstack([beam, met]))[:, :width]
+            neighbours = layer.take(_nodes(nearest), 0)
+            # Unused room leads to the spare last mark of the row before, which is always set.
+            marks = (walking * seen.shape[1])[:, None] + neighbours
+            fresh = np.flatnonzero(~seen.take(marks))
+            seen.put(marks.take(fresh), True)
+            row, node = fresh // layer.shape[1], neighbours.take(fresh)
+            _admit(beam, row, _keys(self._products(node, queries, walking[row]), node))
         return beams
 
+    def _products(self, node: np.ndarray, queries: np.ndarray, walker: np.ndarray) -> np.ndarray:
+        """The inner product of each node with the query of its walker."""
+        products = np.empty(len(node))
+        for some in _chunks(len(node), queries.shape[1]):
+            np.einsum("ij,ij->i", self.points.take(node[some], 0), queries.take(walker[some], 0), out=products[some])
+        return products
+
     def _spread_out(self, nodes: np.ndarray, candidates: np.ndarray, n: int) -> np.ndarray:
         """Choose ``n`` neighbours for each node. One that is nearer to a chosen one than to the node comes last."""
-        rows = np.arange(len(nodes))[:, None]
-        nearness = np.einsum("ijk,ik->ij", self.points[candidates], self.points[nodes])
+        rows, n_candidates = np.arange(len(nodes))[:, None], candidates.shape[1]
+        nearness = self._products(candidates.ravel(), self.points, nodes.repeat(n_candidates)).reshape(candidates.shape)
         order = np.argsort(np.where(candidates < 0, np.inf, -nearness), kind="stable")
         candidates, nearness = candidates[rows, order], nearness[rows, order]
-        placed = self.points[candidates]
-        hides = placed @ placed.transpose(0, 2, 1) > nearness[:, None, :]
+        hides = np.empty((*candidates.shape, n_candidates), bool)
+        for some in _chunks(len(nodes), n_candidates * self.points.shape[1]):
+            placed = self.points.take(candidates[some], 0)
+            np.greater(placed @ placed.transpose(0, 2, 1), nearness[some, None, :], out=hides[some])
         is_hidden = candidates < 0
-        for place in range(candidates.shape[1] - 1):
+        for place in range(n_candidates - 1):
             is_hidden[:, place + 1 :] |= hides[:, place, place + 1 :] & ~is_hidden[:, place, None]
         return candidates[rows, np.argsort(is_hidden, kind="stable")[:, :n]]
 
@@ -122,6 +135,23 @@ class SmallWorld:
             layer[targets[some]] = self._spread_out(targets[some], offered[some, : n_offered[some[0]]], room)
 
 
+def _admit(beam: np.ndarray, row: np.ndarray, keys: np.ndarray) -> None:
+    """Merge keys into their rows of a beam. Most are further than all that it holds, and cost no sorting."""
+    is_nearer = keys < beam[row, -1]
+    n_new, width = np.bincount(row[is_nearer]), beam.shape[1]
+    changed = np.flatnonzero(n_new)
+    widened = np.full((len(changed), width + n_new.max(initial=0)), _VACANT)
+    widened[:, :width] = beam[changed]
+    widened[owners(n_new[changed]), ranges(width, n_new[changed])] = keys[is_nearer]
+    widened.sort(kind="stable")
+    beam[changed] = widened[:, :width]
+
+
+def _chunks(n_rows: int, row_values: int) -> Iterator[slice]:
+    step = max(_CACHED_VALUES // row_values, 1)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
 def _keys(nearness: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
     distance = ((2.0 - nearness.astype(np.float64)) * 2.0 ** (_DISTANCE_BITS - 2)).astype(np.int64)
     return (distance << _NODE_BITS | nodes) << 1
