@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftline.llm.keys import KEY, attach, digest, keyed
+from weftline.llm.keys import KEY, attach, digest, fetch, keyed
 from weftline.plans.joins import lookup
 from weftline.plans.snapshots import Snapshot, advance, snapshot
 
@@ -133,7 +133,7 @@ def _shared(rows: DataFrame) -> DataFrame:
 def _suspects(docs: DataFrame, distinct: DataFrame) -> Snapshot:
     """``place, line`` for the first occurrence of each line that shares a segment with another."""
     places = _shared(distinct.select("first.*", F.explode("segments").alias("key")))
-    wanted = attach(docs, places.groupBy(*KEY).agg(F.collect_set("number").alias("numbers")))
+    wanted = fetch(docs, snapshot(places.groupBy(*KEY).agg(F.collect_set("number").alias("numbers"))))
     lines = wanted.withColumn("lines", F.split("text", "\n")).withColumn("number", F.explode("numbers"))
     line = F.col("lines")[F.col("number")]
     return snapshot(lines.select(F.struct(*KEY, "number").alias("place"), line.alias("line")).distinct())
