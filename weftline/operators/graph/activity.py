@@ -9,10 +9,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftline.operators.graph.ancestry import roots
 from weftline.operators.tables.asof import FORWARD, NEAREST, asof_join
+from weftline.operators.tables.coverage import load_per_period, overlap_lengths, subtract_spans
 from weftline.operators.tables.intervals import Span, count_overlaps, interval_join
 from weftline.operators.tables.timelines import merge_spans, peak_overlap
-from weftline.plans.snapshots import snapshot
+from weftline.plans.snapshots import Snapshot, snapshot
 
 _IS_EVENT = "src != dst AND created_at IS NOT NULL"
 _ACTIVE = Span("first_created", "last_created")
@@ -35,10 +37,29 @@ def predecessors(edges: DataFrame, max_age: timedelta | None = None) -> DataFram
     Of several at one instant, the lowest source wins. Both are null if there is none, or none within ``max_age``.
     """
     events = snapshot(edge_events(edges))
-    incoming = events.select(src="dst", prev_src="src", prev_created_at="created_at")
+    return preceded_by(events, events, max_age)
+
+
+def preceded_by(events: Snapshot, candidates: Snapshot, max_age: timedelta | None = None) -> DataFrame:
+    """The :func:`predecessors` of some events, sought among the events in ``candidates``."""
+    incoming = candidates.select(src="dst", prev_src="src", prev_created_at="created_at")
     return asof_join(events, incoming, ["src"], "created_at", "prev_created_at", inclusive=False, tolerance=max_age)
 
 
+def origins(edges: DataFrame, max_age: timedelta | None = None) -> DataFrame:
+    """Each event with ``origin_src, origin_dst, origin_created_at``: where its chain of :func:`predecessors` began.
+
+    ``n_steps`` is the number of predecessors in that chain. An event that has none is its own origin.
+    """
+    earlier = F.expr("named_struct('src', prev_src, 'dst', src, 'created_at', prev_created_at)")
+    chained = predecessors(edges, max_age).select(
+        F.struct("src", "dst", "created_at").alias("node"),
+        F.when(F.col("prev_src").isNotNull(), earlier).alias("parent"),
+    )
+    origin = (F.col("root")[name].alias(f"origin_{name}") for name in ("src", "dst", "created_at"))
+    return roots(chained).select("node.*", *origin, F.col("depth").alias("n_steps"))
+
+
 def unanswered(edges: DataFrame, patience: timedelta) -> DataFrame:
     """``src, dst, created_at, due_at`` for the events with no event back from then until ``due_at``, both included."""
     events = snapshot(edge_events(edges))
@@ -76,6 +97,36 @@ def span_overlaps(edges: DataFrame) -> DataFrame:
     return counted.withColumn("n_overlaps", F.col("n_overlaps") - 1)
 
 
+def shared_time(edges: DataFrame) -> DataFrame:
+    """The :func:`edge_spans` with ``shared_seconds``: the summed overlap with the other edges into the same vertex."""
+    spans = snapshot(edge_spans(edges))
+    own_length = F.unix_micros(_ACTIVE.last) - F.unix_micros(_ACTIVE.first)
+    shared = (F.col("overlap") - own_length).cast("double") / 1e6
+    return overlap_lengths(spans, spans, ["dst"], _ACTIVE, _ACTIVE).withColumn("shared_seconds", shared).drop("overlap")
+
+
+def daily_load(edges: DataFrame) -> DataFrame:
+    """``vertex_id, day, mean_load``: how many edges into a vertex were active, averaged over each UTC day.
+
+    A vertex has every day from its first incoming event to its last, also the idle ones.
+    """
+    loads = load_per_period(edge_spans(edges), ["dst"], _ACTIVE, timedelta(days=1))
+    return loads.selectExpr("dst AS vertex_id", "date_from_unix_date(int(period)) AS day", "load AS mean_load")
+
+
+def unfed_periods(edges: DataFrame) -> DataFrame:
+    """``src, dst, opened_at, closed_at``: the stretches in which an edge was active, but no edge into its source."""
+    spans = snapshot(edge_spans(edges))
+    feeds = spans.select(*_ACTIVE, src="dst")
+    return subtract_spans(spans, feeds, ["src"], _ACTIVE, _ACTIVE).toDF("src", "dst", "opened_at", "closed_at")
+
+
+def dead_ends(edges: DataFrame) -> DataFrame:
+    """The :func:`edge_spans` during which no edge out of their target was active."""
+    spans = snapshot(edge_spans(edges))
+    return interval_join(spans, spans.select(*_ACTIVE, dst="src"), ["dst"], _ACTIVE, _ACTIVE, "anti")
+
+
 def concurrent_relays(edges: DataFrame) -> DataFrame:
     """``src, via, dst, opened_at, closed_at``: routes over three vertices while both of their edges were active."""
     spans = snapshot(edge_spans(edges))

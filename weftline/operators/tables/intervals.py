@@ -6,9 +6,12 @@ with a null key or end, or whose span ends before it starts, matches nothing.
 Counting needs no pairs at all: it is two sweeps along the time line. Listing pairs is an equi-join on bins,
 where each span chooses a width of bin that suits its length, so that spans of a second and of a year can
 lie in one table.
+
+The joins take ``how``: ``inner``, ``left``, ``full``, ``semi`` or ``anti``. Whether a row has a partner is read
+off a sweep as well, so semi and anti joins cost a sort even where every span meets every other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +25,7 @@ from weftline.plans.snapshots import Snapshot, as_snapshot, snapshot
 
 # Each width of bin is two to this power times the one before, so a span lies in at most nine bins.
 _BITS_PER_SCALE = 3
+_KINDS = ("inner", "left", "full", "semi", "anti")
 
 
 class Span(NamedTuple):
@@ -30,6 +34,11 @@ class Span(NamedTuple):
     first: str
     last: str
 
+    @property
+    def is_sound(self) -> Column:
+        """Whether a row has both ends, in the right order."""
+        return named(self.first) <= named(self.last)
+
 
 def count_overlaps(
     left: DataFrame | Snapshot,
@@ -43,26 +52,96 @@ def count_overlaps(
 
     Those are the spans that have begun by its end, less the ones that were over before its start.
     """
-    spans, one = as_snapshot(right).where(_is_sound(right_span)), F.lit(1).cast("bigint")
+    spans, one = as_snapshot(right).where(right_span.is_sound), F.lit(1).cast("bigint")
     begun = asof_aggregate(left, spans, on, left_span.last, right_span.first, F.sum, one, "_begun")
     both = asof_aggregate(begun, spans, on, left_span.first, right_span.last, F.sum, one, "_over", inclusive=False)
-    n_overlaps = F.when(_is_sound(left_span), F.zeroifnull("_begun") - F.zeroifnull("_over")).otherwise(0)
+    n_overlaps = F.when(left_span.is_sound, F.zeroifnull("_begun") - F.zeroifnull("_over")).otherwise(0)
     return both.withColumn(name, n_overlaps).drop("_begun", "_over")
 
 
 def range_join(
-    points: DataFrame | Snapshot, spans: DataFrame | Snapshot, on: Sequence[str], time: str, span: Span
+    points: DataFrame | Snapshot,
+    spans: DataFrame | Snapshot,
+    on: Sequence[str],
+    time: str,
+    span: Span,
+    how: str = "inner",
 ) -> DataFrame:
     """Every pair of a point and a span with equal keys, where the point's ``time`` lies in the span.
 
     A span's bins are no wider than itself, so it meets only the points that lie less than its own length
     outside it. A point is looked up once for each width that some span has chosen.
     """
-    points, spans = as_snapshot(points), as_snapshot(spans)
+
+    def pairs(points: Snapshot, spans: Snapshot) -> DataFrame:
+        return _points_in_spans(points, spans, on, time, span)
+
+    return _joined(points, spans, on, Span(time, time), span, how, pairs)
+
+
+def interval_join(
+    left: DataFrame | Snapshot,
+    right: DataFrame | Snapshot,
+    on: Sequence[str],
+    left_span: Span,
+    right_span: Span,
+    how: str = "inner",
+) -> DataFrame:
+    """Every pair of a left and a right row with equal keys whose spans share an instant.
+
+    Of two such spans, the one that starts later starts within the other. So each pair is found by exactly one
+    of two range joins, and none has to be removed as a repeat.
+    """
+
+    def pairs(left: Snapshot, right: Snapshot) -> DataFrame:
+        left, right = left.where(left_span.is_sound), right.where(right_span.is_sound)
+        left_later = _points_in_spans(left, right, on, left_span.first, right_span)
+        right_later = _points_in_spans(right, left, on, right_span.first, left_span)
+        starts_apart = instant(right_later, left_span.first) != instant(right_later, right_span.first)
+        return left_later.unionByName(right_later.where(starts_apart))
+
+    return _joined(left, right, on, left_span, right_span, how, pairs)
+
+
+def _joined(
+    left: DataFrame | Snapshot,
+    right: DataFrame | Snapshot,
+    on: Sequence[str],
+    left_span: Span,
+    right_span: Span,
+    how: str,
+    pairs: Callable[[Snapshot, Snapshot], DataFrame],
+) -> DataFrame:
+    """One kind of join, from the inner join's ``pairs`` and the rows that have no partner."""
+    if how not in _KINDS:
+        raise ValueError(f"a join is one of {', '.join(_KINDS)}, not {how}")
+    left, right = as_snapshot(left), as_snapshot(right)
+    if how in ("semi", "anti"):
+        return _by_partner(left, right, on, left_span, right_span, has_one=how == "semi")
+    joined = pairs(left, right)
+    if how != "inner":
+        joined = joined.unionByName(_by_partner(left, right, on, left_span, right_span), allowMissingColumns=True)
+    if how == "full":
+        joined = joined.unionByName(_by_partner(right, left, on, right_span, left_span), allowMissingColumns=True)
+    return joined
+
+
+def _by_partner(
+    rows: Snapshot, others: Snapshot, on: Sequence[str], span: Span, other_span: Span, has_one: bool = False
+) -> DataFrame:
+    """The rows with a partner, or without. One of the spans that have begun by a row's end must reach its start."""
+    others = others.where(other_span.is_sound)
+    reach = instant(others.frame, other_span.last)
+    swept = asof_aggregate(rows, others, on, span.last, other_span.first, F.max, reach, "_reach")
+    is_reached = span.is_sound & (F.col("_reach") >= instant(swept, span.first))
+    return swept.where(is_reached.eqNullSafe(True) == has_one).drop("_reach")
+
+
+def _points_in_spans(points: Snapshot, spans: Snapshot, on: Sequence[str], time: str, span: Span) -> DataFrame:
     columns = _joined_columns(points, spans, on)
     first, last = instant(spans.frame, span.first), instant(spans.frame, span.last)
     length = last.cast("decimal(20)") - first + 1
-    scaled = spans.frame.where(all_present(*on) & _is_sound(span)).withColumn(
+    scaled = spans.frame.where(all_present(*on) & span.is_sound).withColumn(
         "_shift", (F.floor(F.log2(length) / _BITS_PER_SCALE) * _BITS_PER_SCALE).cast("int")
     )
     bins = F.explode(F.sequence(_bin(first), _bin(last)))
@@ -79,25 +158,6 @@ def range_join(
     return met.where(instant(met, time).between(first, last)).select(*columns)
 
 
-def interval_join(
-    left: DataFrame | Snapshot, right: DataFrame | Snapshot, on: Sequence[str], left_span: Span, right_span: Span
-) -> DataFrame:
-    """Every pair of a left and a right row with equal keys whose spans share an instant.
-
-    Of two such spans, the one that starts later starts within the other. So each pair is found by exactly one
-    of two range joins, and none has to be removed as a repeat.
-    """
-    left, right = as_snapshot(left).where(_is_sound(left_span)), as_snapshot(right).where(_is_sound(right_span))
-    left_later = range_join(left, right, on, left_span.first, right_span)
-    right_later = range_join(right, left, on, right_span.first, left_span)
-    starts_apart = instant(right_later, left_span.first) != instant(right_later, right_span.first)
-    return left_later.unionByName(right_later.where(starts_apart))
-
-
-def _is_sound(span: Span) -> Column:
-    return named(span.first) <= named(span.last)
-
-
 def _bin(time: Column) -> Column:
     return F.call_function("shiftright", time, F.col("_shift"))
 

@@ -34,7 +34,9 @@ class Slices:
 
     def __init__(self, rows: Snapshot, keys: Sequence[str], order: Sequence[str]):
         spark = rows.frame.sparkSession
-        self._group, self._place = F.struct(F.lit(0), *keys), F.struct(*order)
+        # Without keys the one group is named by a zero that Spark cannot fold, or the join would be a nested loop.
+        self._group = F.struct(*keys) if keys else F.pmod(F.hash(order[0]), F.lit(1))
+        self._place = F.struct(*order)
         self._most_cuts = 0
         size = max(rows.n_rows / (2 * sizing.parallelism(spark)), smallest_slice(spark))
         if rows.n_rows <= size:

@@ -107,6 +107,31 @@ def vertex_busy_periods(spark: SparkSession, folder: str) -> DataFrame:
     return activity.busy_periods(edges(spark, folder))
 
 
+def edge_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Each edge event traced back through its predecessors to the event that began the chain, however long it is."""
+    return activity.origins(edges(spark, folder))
+
+
+def edge_shared_time(spark: SparkSession, folder: str) -> DataFrame:
+    """For how long each edge competed with the other edges into its vertex, summed over those."""
+    return activity.shared_time(edges(spark, folder))
+
+
+def vertex_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vertex's time-weighted number of active incoming edges, day by day and without gaps."""
+    return activity.daily_load(edges(spark, folder))
+
+
+def edge_unfed_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """When each edge was active although nothing led into its source, which so cannot have been relaying."""
+    return activity.unfed_periods(edges(spark, folder))
+
+
+def dead_end_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges whose target passed nothing on for as long as they were active."""
+    return activity.dead_ends(edges(spark, folder))
+
+
 def concurrent_relays(spark: SparkSession, folder: str) -> DataFrame:
     """The routes of two edges that were active at the same time, and so could have relayed something."""
     return activity.concurrent_relays(edges(spark, folder))

@@ -112,6 +112,47 @@ SELECT dst AS vertex_id, make_timestamp(min(first_t)) AS opened_at, make_timesta
        count(*) AS n_edges
 FROM numbered GROUP BY dst, period"""
 
+EDGE_ORIGINS = f"""
+WITH RECURSIVE chained AS MATERIALIZED ({EDGE_PREDECESSORS}),
+traced AS (
+    SELECT src, dst, created_at, src AS origin_src, dst AS origin_dst, created_at AS origin_created_at,
+           0::BIGINT AS n_steps
+    FROM chained WHERE prev_src IS NULL
+    UNION ALL
+    SELECT c.src, c.dst, c.created_at, origin_src, origin_dst, origin_created_at, n_steps + 1
+    FROM traced p JOIN chained c ON (c.prev_src, c.src, c.prev_created_at) = (p.src, p.dst, p.created_at))
+FROM traced"""
+
+EDGE_SHARED_TIME = f"""
+WITH {_EVENTS}
+SELECT a.src, dst, make_timestamp(a.first_t) AS first_created, make_timestamp(a.last_t) AS last_created,
+       sum(if(a.src = b.src, 0, least(a.last_t, b.last_t) - greatest(a.first_t, b.first_t))) / 1e6 AS shared_seconds
+FROM spans a JOIN spans b USING (dst) WHERE a.first_t <= b.last_t AND b.first_t <= a.last_t GROUP BY ALL"""
+
+_DAY = 86_400_000_000
+
+VERTEX_DAILY_LOAD = f"""
+WITH {_EVENTS},
+days AS (SELECT dst, unnest(range(min(first_t) // {_DAY}, max(last_t) // {_DAY} + 1)) AS n FROM spans GROUP BY dst)
+SELECT dst AS vertex_id, DATE '1970-01-01' + n::INT AS day,
+       sum(greatest(least(last_t, (n + 1) * {_DAY}) - greatest(first_t, n * {_DAY}), 0)) / {_DAY} AS mean_load
+FROM days JOIN spans USING (dst) GROUP BY dst, n"""
+
+EDGE_UNFED_PERIODS = f"""
+WITH {_EVENTS},
+starts AS (
+    SELECT src, dst, last_t, first_t AS t FROM spans
+    UNION
+    SELECT e.src, e.dst, e.last_t, f.last_t FROM spans e JOIN spans f ON f.dst = e.src AND f.last_t > e.first_t)
+SELECT s.src, s.dst, make_timestamp(s.t) AS opened_at, make_timestamp(least(s.last_t, min(f.first_t))) AS closed_at
+FROM starts s LEFT JOIN spans f ON f.dst = s.src AND f.last_t > s.t
+GROUP BY s.src, s.dst, s.t, s.last_t HAVING opened_at < closed_at"""
+
+DEAD_END_EDGES = f"""
+WITH {_EVENTS}
+SELECT src, dst, make_timestamp(first_t) AS first_created, make_timestamp(last_t) AS last_created
+FROM spans a ANTI JOIN spans b ON b.src = a.dst AND a.first_t <= b.last_t AND b.first_t <= a.last_t"""
+
 CONCURRENT_RELAYS = f"""
 WITH {_EVENTS}
 SELECT a.src, a.dst AS via, b.dst, make_timestamp(greatest(a.first_t, b.first_t)) AS opened_at,
