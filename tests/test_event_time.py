@@ -6,14 +6,17 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.helpers import at, frame, in_hours, rows, settings
 from weftline.sources.tables import SCHEMAS, read_stream
 from weftline.streaming.answers import UnansweredEdges
 from weftline.streaming.backfill import backfill
 from weftline.streaming.event_time import SET_ASIDE, SETTLED
+from weftline.streaming.predecessors import LATEST, EdgePredecessors
 from weftline.streaming.sessions import RatingSessions
 from weftline.streaming.silences import SilentItems
+from weftline.streaming.windows import RatingWindows
 
 MICROSECOND = 1 / 3.6e9
 DELAYS = [0, 0, 0, 0.5, 11, 24, 24, 24.25, -0.25]
@@ -166,3 +169,45 @@ def test_a_timer_raises_the_alert_of_an_item_that_is_never_seen_again(spark, tmp
     state = deliver(job, rating_table(spark, [(99, None, 99, 73.25, 0)]), "user_ratings")[-1]
     assert rows(in_hours(job.read(SETTLED))) == [(item, 1, 49, 1) for item in range(30)]
     assert [operator.numRowsTotal for operator in state] == [1, 1]
+
+
+def test_predecessors_of_any_age_equal_a_nested_loop_after_a_restart(spark, tmp_path):
+    draw = random.Random(5)
+    ends = [0] * 5 + [*range(1, 10)]
+    sent = [(draw.choice(ends), draw.choice(ends), draw.randrange(400) / 2, draw.choice(DELAYS)) for _ in range(300)]
+    long_ago, overtaking = [(21, 22, 0, 0), (20, 22, 0, 0), (22, 23, 200, 0)], [(30, 31, 99, 24), (31, 32, 100, 0)]
+    sent += [*sent[::10], *long_ago, *overtaking, (None, 1, 9, 0)]
+    job, preceded = after_a_stop(EdgePredecessors, spark, tmp_path, edge_table(spark, sent), committed=False)
+
+    timely = [(src, dst, t) for src, dst, t, delay in sent if src not in (None, dst) and 0 <= delay <= 24]
+
+    def last_into(vertex, before):
+        earlier = sorted((src, t) for src, dst, t in timely if dst == vertex and t < before)
+        return max(earlier, key=lambda event: event[1], default=(None, None))
+
+    assert preceded == [(src, dst, t, *last_into(src, t)) for src, dst, t in sorted(set(timely))]
+    assert rows(in_hours(job.read(SETTLED))) == [row for row in preceded if row[2] < 176]
+    latest = rows(in_hours(job.read(LATEST).select("dst", "src", "created_at")))
+    assert latest == sorted({(dst, *last_into(dst, 176)) for _, dst, t in timely if t < 176})
+    assert job.read(SET_ASIDE).count() == len(sent) - len(timely)
+
+
+def test_sliding_and_tumbling_windows_equal_a_batch_run_after_a_restart(spark, tmp_path):
+    ratings, hour = random_ratings(6, 400, n_users=3, n_items=5, hours=120), timedelta(hours=1)
+    history = rating_table(spark, ratings).withColumn("stars", F.expr("int(nullif(rating_id % 7, 0))"))
+    job, panes = after_a_stop(RatingWindows, spark, tmp_path, history, committed=True, pane=2 * hour)
+    counted = [(n, item, t) for n, _, item, t, delay in ratings if 1 <= n % 7 <= 5 and 0 <= delay <= 24]
+
+    for length, slide in [(6, 4), (24, 24)]:
+        stars = defaultdict(list)
+        for n, item, t in set(counted):
+            for start in range(-24, 120, slide):
+                stars[item, start, start + length] += [n % 7] * (start <= t < start + length)
+        expected = [(*key, len(own), min(own), max(own), sum(own) / len(own)) for key, own in stars.items() if own]
+        assert rows(in_hours(job.windows(length * hour, slide * hour))) == sorted(expected)
+
+    now = max(t for *_, t in counted)
+    assert rows(in_hours(job.read(SETTLED))) == [pane for pane in panes if pane[1] + 2 + 24 < now]
+    assert job.read(SET_ASIDE).count() == len(ratings) - len(counted)
+    with pytest.raises(ValueError, match="cannot be made of panes"):
+        job.windows(3 * hour)

@@ -1,5 +1,7 @@
 """Queries that run a streaming job over a table's history and return its final state."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weftline.plans.snapshots import scratch_folder
@@ -8,11 +10,13 @@ from weftline.sources.tables import read_table
 from weftline.streaming.answers import UnansweredEdges
 from weftline.streaming.backfill import backfill
 from weftline.streaming.graph import CycleAlerts, EdgeSightings, RecentCounts
+from weftline.streaming.predecessors import EdgePredecessors
 from weftline.streaming.ratings import RecommendationUpdates
 from weftline.streaming.sessions import RatingSessions
 from weftline.streaming.sets import MembershipFlags, WindowedSimilarityJoin
 from weftline.streaming.silences import SilentItems
 from weftline.streaming.text import IndexUpdates, LineSample, RelativeFrequencyUpdates, TrendingWords, VocabularyGrowth
+from weftline.streaming.windows import RatingWindows
 
 
 def stream_index_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,5 +93,17 @@ def stream_silent_items(spark: SparkSession, folder: str) -> DataFrame:
     return backfill(SilentItems(spark, _new_store(spark)), read_table(spark, folder, "user_ratings"))
 
 
+def stream_edge_predecessors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each streamed edge event with the latest earlier event into its source, even if that one arrived after it."""
+    return backfill(EdgePredecessors(spark, _new_store(spark)), edges(spark, folder))
+
+
+def stream_rating_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how well each item was rated in the week up to each midnight, from a stream with late ratings."""
+    job = RatingWindows(spark, _new_store(spark), pane=timedelta(days=1))
+    backfill(job, read_table(spark, folder, "user_ratings"))
+    return job.windows(timedelta(days=7), slide=timedelta(days=1))
+
+
 def _new_store(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream").path

@@ -70,3 +70,20 @@ SELECT src, dst, make_timestamp(t) AS created_at, make_timestamp(due) AS due_at
 FROM timely e
 WHERE due < (SELECT max(t) FROM timely)
   AND NOT EXISTS (FROM timely a WHERE a.src = e.dst AND a.dst = e.src AND a.t BETWEEN e.t AND e.due)"""
+
+STREAM_EDGE_PREDECESSORS = f"""
+WITH timely AS (
+    SELECT DISTINCT src, dst, epoch_us(created_at) AS t FROM graph_edges
+    WHERE src != dst AND epoch_us(arrived_at) - t BETWEEN 0 AND {24 * _HOUR}),
+arrivals AS (SELECT dst, t, min(src) AS src FROM timely GROUP BY dst, t)
+SELECT e.src, e.dst, make_timestamp(e.t) AS created_at, a.src AS prev_src, make_timestamp(a.t) AS prev_created_at
+FROM timely e ASOF LEFT JOIN arrivals a ON e.src = a.dst AND e.t > a.t"""
+
+STREAM_RATING_WINDOWS = f"""
+WITH ratings AS (
+    SELECT DISTINCT rating_id, item_id, stars, epoch_us(rated_at) AS t FROM user_ratings
+    WHERE stars BETWEEN 1 AND 5 AND epoch_us(arrived_at) - t BETWEEN 0 AND {24 * _HOUR}),
+placed AS (SELECT *, (t // {24 * _HOUR} - unnest(range(7))) * {24 * _HOUR} AS opening FROM ratings)
+SELECT item_id, make_timestamp(opening) AS opened_at, make_timestamp(opening + {7 * 24 * _HOUR}) AS closed_at,
+       count(*) AS n_ratings, min(stars) AS min_stars, max(stars) AS max_stars, avg(stars) AS mean_stars
+FROM placed GROUP BY item_id, opening"""

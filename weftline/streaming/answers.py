@@ -2,20 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftline.functions.times import duration
 from weftline.operators.graph.activity import unanswered
 from weftline.sources.store import Version
 from weftline.sources.tables import SCHEMAS
-from weftline.streaming.event_time import SET_ASIDE, SETTLED, EventTimeJob
+from weftline.streaming.event_time import SET_ASIDE, SETTLED, EdgeEventJob
 
 # The time that an event waits for its answer is cut into this many slots.
 _SLOTS = 24
 
 
-class UnansweredEdges(EventTimeJob):
+class UnansweredEdges(EdgeEventJob):
     """``src, dst, created_at, due_at`` for each event with no event from ``dst`` to ``src`` within ``patience``.
 
     An event is a distinct ``src, dst, created_at``. An answer may be created at the same instant or at
@@ -33,8 +33,6 @@ class UnansweredEdges(EventTimeJob):
         SETTLED: "src bigint, dst bigint, created_at timestamp, due_at timestamp",
         SET_ASIDE: f"{SCHEMAS['graph_edges']}, reason string",
     }
-    event_time = "created_at"
-    identity = ["src", "dst"]
 
     def __init__(
         self,
@@ -50,10 +48,6 @@ class UnansweredEdges(EventTimeJob):
         self.patience = patience
         self.lanes = lanes
 
-    def flaw(self) -> Column:
-        is_loop = F.col("src") == F.col("dst")
-        return F.when(is_loop.isNull(), "missing_end").when(is_loop, "self_loop")
-
     def settle(self, events: DataFrame) -> DataFrame:
         slot, created_at = self.patience / _SLOTS, F.col("created_at")
         lane = F.pmod(F.hash("created_at"), F.lit(self.lanes))

@@ -51,7 +51,7 @@ class EventTimeJob(StreamJob):
 
     @abstractmethod
     def settle(self, events: DataFrame) -> DataFrame:
-        """The stateful step, from distinct events with a watermark to the rows of table ``settled``."""
+        """The stateful step, from distinct events with a watermark to the rows that :meth:`record` stores."""
 
     @abstractmethod
     def pending(self, version: Version) -> DataFrame:
@@ -86,7 +86,11 @@ class EventTimeJob(StreamJob):
         if n_set_aside:
             self._append(transaction, SET_ASIDE, judged.where("reason IS NOT NULL"))
         if n_received < batch.n_rows:
-            self._append(transaction, SETTLED, settled)
+            self.record(settled, transaction)
+
+    def record(self, settled: DataFrame, transaction: Transaction) -> None:
+        """Store what :meth:`settle` gave in one batch."""
+        self._append(transaction, SETTLED, settled)
 
     def result(self) -> DataFrame:
         """What a batch run over the rows so far would give: the settled rows and the :meth:`pending` ones."""
@@ -104,3 +108,14 @@ class EventTimeJob(StreamJob):
         (number,) = operators.where(F.col("operatorName") == operator).select("operatorId").first()
         batch_id = version.properties["batch_id"]
         return self.spark.read.load(self.checkpoint, "statestore", batchId=batch_id, operatorId=number, **options)
+
+
+class EdgeEventJob(EventTimeJob):
+    """A job on distinct ``src, dst, created_at``. Rows with a ``missing_end`` or a ``self_loop`` are set aside."""
+
+    event_time = "created_at"
+    identity = ["src", "dst"]
+
+    def flaw(self) -> Column:
+        is_loop = F.col("src") == F.col("dst")
+        return F.when(is_loop.isNull(), "missing_end").when(is_loop, "self_loop")
