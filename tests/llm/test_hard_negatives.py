@@ -62,7 +62,8 @@ def test_many_shards_and_blocks_with_a_group_of_copies_equal_brute_force(spark):
     vectors[::3] = vectors[-1]
     values = [(n - 50, vector, n % 4) for n, vector in enumerate(vectors.tolist())]
     mining = Mining(n_positives=3, n_negatives=4, low_percent=50, high_percent=95)
-    mined = mine_hard_negatives(documents(spark, values, VECTORS), F.col("vec_id") % 20 == 0, mining, shard_values=5000)
+    table, is_anchor = documents(spark, values, VECTORS), F.col("vec_id") % 20 == 0
+    mined = mine_hard_negatives(table, is_anchor, mining, shard_values=5000, block_values=3000)
     assert rows(mined) == brute_force.hard_negatives(values, lambda vec_id: vec_id % 20 == 0, 3, 4, 50, 95) != []
 
 

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from tests.helpers import frame, plan_of, rows
+from tests.helpers import frame, rows
 from tests.llm import brute_force
 from tests.llm.samples import ODD_VECTORS, VECTORS, clustered_vectors, documents
-from weftline.llm import cli
-from weftline.llm.neighbours import GraphShape, build_index, exact_neighbours, nearest_neighbours
+from weftline.llm import cli, vector_shards
+from weftline.llm.neighbours import GraphShape, build_index, exact_neighbours, further_shards, nearest_neighbours
 from weftline.llm.small_world import SmallWorld
 
 
@@ -57,7 +57,7 @@ def test_searches_in_step_find_what_each_would_find_alone():
     assert graph.nearest(queries, 12).tolist() == [alone(query, 12) for query in queries]
 
 
-def test_many_shards_and_blocks_with_a_group_of_copies_give_exact_scores_in_order(spark):
+def test_many_shards_and_blocks_with_a_group_of_copies_give_exact_scores_in_order(spark, stored_plans):
     vectors = sample_vectors("spread evenly", 2400)[:, :12].copy()
     vectors[::3] = vectors[0]
     values = [(n - 50, vector) for n, vector in enumerate(vectors.tolist())]
@@ -67,11 +67,38 @@ def test_many_shards_and_blocks_with_a_group_of_copies_give_exact_scores_in_orde
 
     expected = brute_force.nearest_neighbours(values, lambda vec_id: vec_id % 40 == 0, k=5)
     assert rows(exact_neighbours(index, queries, k=5)) == expected
-    result = nearest_neighbours(index, queries, k=5, width=12, block_values=1000)
-    found = rows(result)
+    found = rows(nearest_neighbours(index, queries, k=5, width=12, block_values=1000))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert len({(row[0], *row[2:]) for row in found} & {(row[0], *row[2:]) for row in expected}) >= 0.9 * len(expected)
-    assert "Join" not in plan_of(result) and "Broadcast" not in plan_of(result)
+    assert not [plan for plan in stored_plans if "Join" in plan or "Broadcast" in plan]
+
+
+def test_no_shuffle_holds_more_than_two_copies_of_the_index(spark, monkeypatch):
+    values = list(enumerate(sample_vectors("norms differ", 50).tolist()))
+    table, copies, tiles = documents(spark, values, VECTORS), [], vector_shards._tiles
+
+    def counting(*arguments):
+        result = tiles(*arguments)
+        copies.append(result.where("is_shard").count() / index.count())
+        return result
+
+    index = build_index(table)
+    monkeypatch.setattr(vector_shards, "_tiles", counting)
+    found = nearest_neighbours(index, table, k=3, block_values=800)
+    assert rows(found) == brute_force.nearest_neighbours(values, lambda vec_id: True, k=3)
+    assert copies == [2, 2, 1]
+
+
+def test_an_extended_index_holds_each_id_once_with_its_first_vector(spark, tmp_path):
+    old, new, stored, extended = (str(tmp_path / name) for name in ("old", "new", "stored", "extended"))
+    values = list(enumerate(sample_vectors("norms differ", 60).tolist()))
+    frame(spark, values[:40], VECTORS).write.parquet(old)
+    frame(spark, [*values[30:], (0, values[1][1])], VECTORS).write.parquet(new)
+    assert cli.main(["index-vectors", old, stored]) == 0
+    assert cli.main(["index-vectors", new, extended, "--extend", stored]) == 0
+    index, table = spark.read.parquet(extended), documents(spark, values, VECTORS)
+    assert rows(nearest_neighbours(index, table, k=4)) == brute_force.nearest_neighbours(values, lambda _: True, k=4)
+    assert further_shards(index, table).count() == 0
 
 
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):

@@ -122,7 +122,11 @@ def _mine_negatives(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _index_vectors(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build the graphs that find a vector's nearest neighbours."""
-    return neighbours.build_index(spark.read.parquet(options.input))
+    embeddings = spark.read.parquet(options.input)
+    if not options.extend:
+        return neighbours.build_index(embeddings)
+    index = spark.read.parquet(options.extend)
+    return index.unionByName(neighbours.further_shards(index, embeddings))
 
 
 def _search_vectors(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -191,7 +195,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--negatives", type=int, default=5, help="negatives per positive")
     command.add_argument("--percent", type=int, nargs=2, default=(80, 100), help="bounds, of the positive's score")
 
-    add("index-vectors", _index_vectors)
+    command = add("index-vectors", _index_vectors)
+    command.add_argument("--extend", help="a stored index to take the graphs from; only other ids are indexed")
+
     command = add("search-vectors", _search_vectors)
     command.add_argument("--queries", required=True, help="a table with vec_id and embedding")
     command.add_argument("--k", type=int, default=20)

@@ -21,7 +21,7 @@ from weftline.llm import vector_shards
 from weftline.llm.cover_trees import TREE_ARRAYS, Descent, grow_tree
 from weftline.llm.keys import attach
 from weftline.llm.leaders import Leaders
-from weftline.llm.vector_shards import SHARD_VALUES, Arrays
+from weftline.llm.vector_shards import BLOCK_VALUES, SHARD_VALUES, Arrays
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, snapshot
 
@@ -49,7 +49,11 @@ class Mining:
 
 
 def mine_hard_negatives(
-    embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining(), shard_values: int = SHARD_VALUES
+    embeddings: DataFrame,
+    is_anchor: Column,
+    mining: Mining = Mining(),
+    shard_values: int = SHARD_VALUES,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """``anchor_id, positive_id, rank, negative_id, positive_score, negative_score`` from ``vec_id, embedding, label``.
 
@@ -70,8 +74,8 @@ def mine_hard_negatives(
     def best_within(windows: DataFrame, k: int, low: Column, high: Column, wants_same: bool) -> DataFrame:
         wishes = {"low": low, "high": high, "wants_same": F.lit(wants_same)}
         bounded = vector_shards.measured(windows.withColumns(wishes))
-        found = vector_shards.search_shards(trees, bounded, partial(_search, k), _MATCHES, shard_values)
-        return top_k(found, ["vec_id", "positive_id"], [F.desc("score"), "match"], k)
+        best = partial(top_k, keys=["vec_id", "positive_id"], order=[F.desc("score"), "match"], k=k)
+        return vector_shards.search_shards(trees, bounded, partial(_search, k), _MATCHES, best, block_values)
 
     unpaired = anchors.frame.withColumns({"positive_id": F.col("vec_id"), "positive_score": F.lit(_BEYOND_SCORES)})
     positives = best_within(unpaired, mining.n_positives, F.lit(-_BEYOND_SCORES), F.lit(_BEYOND_SCORES), True)

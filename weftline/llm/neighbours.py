@@ -19,7 +19,7 @@ from weftline.llm import vector_shards
 from weftline.llm.batches import bounds_of, ranges
 from weftline.llm.leaders import Leaders
 from weftline.llm.small_world import SmallWorld
-from weftline.llm.vector_shards import SHARD_VALUES, Arrays
+from weftline.llm.vector_shards import BLOCK_VALUES, SHARD_VALUES, Arrays
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, advance
 
@@ -55,8 +55,19 @@ def build_index(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> Data
     return advance(rows, vector_shards.build_shards(rows, partial(_build, shape), _ARRAYS, shape.shard_values)).frame
 
 
+def further_shards(index: DataFrame, embeddings: DataFrame, shape: GraphShape = GraphShape()) -> DataFrame:
+    """The shards to append to an index so that it also holds some ``embeddings``. No stored graph is built again.
+
+    Rows count as in :func:`build_index`. An id that is indexed already keeps its vector, so rows that are offered
+    a second time add nothing.
+    """
+    indexed = index.select(F.explode("ids").alias("vec_id"))
+    fresh = embeddings.select("vec_id", "embedding").join(indexed.hint("merge"), "vec_id", "anti")
+    return build_index(fresh, shape).withColumn("shard", F.col("shard") + vector_shards.count_shards(index))
+
+
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 20, width: int = 96, block_values: int = SHARD_VALUES
+    index: DataFrame, queries: DataFrame, k: int = 20, width: int = 96, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` rows of largest inner product that are found for each query.
 
@@ -72,7 +83,7 @@ def nearest_neighbours(
 
 def exact_neighbours(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """What :func:`nearest_neighbours` would give if it missed nothing. Each query is multiplied with every vector."""
-    return _merged(index, queries, partial(_exact_proposer, 2 * k + 2), k, SHARD_VALUES)
+    return _merged(index, queries, partial(_exact_proposer, 2 * k + 2), k, BLOCK_VALUES)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> DataFrame:
@@ -90,8 +101,10 @@ def _usable(embeddings: DataFrame) -> Snapshot:
 def _merged(index: DataFrame, queries: DataFrame, proposer: Proposer, k: int, block_values: int) -> DataFrame:
     if k < 1:
         raise ValueError(f"at least one neighbour must be asked for, not {k}")
-    found = vector_shards.search_shards(index, _usable(queries), partial(_search, proposer, k), _MATCHES, block_values)
-    return top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    search = partial(_search, proposer, k)
+    best = partial(top_k, keys=["query_id"], order=[F.desc("score"), "vec_id"], k=k)
+    found = vector_shards.search_shards(index, _usable(queries), search, _MATCHES, best, block_values)
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def _build(shape: GraphShape, rows: Arrays) -> Arrays:

@@ -5,9 +5,13 @@ vectors or their labels are like. A shard's index is one stored row of flat arra
 
 A search is a grid of tiles. Each holds one bounded block of queries in memory, streams some of the shards past
 it, and gives out only the best matches of them all. Nothing is broadcast, and nothing passes through the driver.
+
+Every block needs its own copy of the shards. So the blocks go in waves, and a wave's shuffle files are freed once
+its matches are stored. The disks then hold a fixed number of copies of the index, however many queries there are.
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -21,11 +25,13 @@ from weftline.plans import sizing
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, snapshot
 
-# A shard, and a block of queries, holds about this many numbers. Each row counts some more than its components.
+# A shard and a block of queries hold about this many numbers. Each row counts some more than its components.
 SHARD_VALUES = 1 << 20
+BLOCK_VALUES = 1 << 22
 _ROW_VALUES = 32
 # Even a small table gets this many shards. The number does not follow the cluster, so neither does any result.
 _FEWEST_SHARDS = 8
+_BLOCKS_PER_WAVE = 2
 
 Arrays = Mapping[str, np.ndarray]
 
@@ -75,22 +81,25 @@ def build_shards(
     return ordered.mapInArrow(build_each, from_arrow_schema(schema))
 
 
+def count_shards(shards: DataFrame) -> int:
+    """One more than the highest number of a shard."""
+    return shards.agg(F.zeroifnull(F.max("shard")) + 1).first()[0]
+
+
 def search_shards(
     shards: DataFrame,
     queries: Snapshot,
     search: Callable[[Arrays, Iterator[Arrays]], Arrays],
     schema: pa.Schema,
+    merge: Callable[[DataFrame], DataFrame],
     block_values: int,
 ) -> DataFrame:
     """What ``search`` finds for each block of some :func:`measured` queries in each of some disjoint lots of shards.
 
-    A query meets only vectors of its own length.
+    ``merge`` gets all matches of some queries, and keeps the best. A query meets only vectors of its own length.
     """
-    spark = shards.sparkSession
-    prefer_small_batches(spark)
-    n_shards = shards.agg(F.zeroifnull(F.max("shard")) + 1).first()[0]
-    n_blocks = max(-(-queries.metrics["n_values"] // block_values), 1)
-    n_lots = min(-(-sizing.parallelism(spark) // n_blocks), n_shards)
+    prefer_small_batches(shards.sparkSession)
+    n_shards, n_blocks = count_shards(shards), max(-(-queries.metrics["n_values"] // block_values), 1)
 
     def search_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = held_key = None
@@ -102,18 +111,28 @@ def search_shards(
                 yield pa.record_batch(search(block, indexes)).cast(schema)
         release_memory()
 
+    number = F.pmod(F.xxhash64(*queries.frame.columns), F.lit(n_blocks))
+    waves = []
+    for first in range(0, n_blocks, _BLOCKS_PER_WAVE):
+        tiles = _tiles(shards, n_shards, queries.frame, number - first, min(n_blocks - first, _BLOCKS_PER_WAVE))
+        waves.append(snapshot(merge(tiles.mapInArrow(search_each, from_arrow_schema(schema)))))
+    return reduce(Snapshot.union, waves).frame
+
+
+def _tiles(shards: DataFrame, n_shards: int, queries: DataFrame, block: Column, n_blocks: int) -> DataFrame:
+    """One sorted partition for each lot of shards and each ``block`` of queries from 0 to ``n_blocks - 1``."""
+    n_lots = min(-(-sizing.parallelism(shards.sparkSession) // n_blocks), n_shards)
+
     def in_tiles(rows: DataFrame, first: Column, step: int, n: int, *columns: Column | str) -> DataFrame:
         tiles = F.sequence(first, first + step * (n - 1), F.lit(step)).cast("array<int>")
         return rows.select(F.explode(tiles).alias("tile"), *columns)
 
-    block_start = F.pmod(F.xxhash64(*queries.frame.columns), F.lit(n_blocks)) * n_lots
     query = F.size("vector").alias("dimensions"), F.lit(False).alias("is_shard"), F.struct("*").alias("query")
     index = F.lit(True).alias("is_shard"), F.struct(*shards.drop("shard", "dimensions").columns).alias("index")
-    both = in_tiles(queries.frame, block_start, 1, n_lots, *query).unionByName(
+    both = in_tiles(queries.where(block.between(0, n_blocks - 1)), block * n_lots, 1, n_lots, *query).unionByName(
         in_tiles(shards, F.col("shard") % n_lots, n_lots, n_blocks, "dimensions", *index), allowMissingColumns=True
     )
-    ordered = both.repartitionById(n_blocks * n_lots, "tile").sortWithinPartitions("tile", "dimensions", "is_shard")
-    return ordered.mapInArrow(search_each, from_arrow_schema(schema))
+    return both.repartitionById(n_blocks * n_lots, "tile").sortWithinPartitions("tile", "dimensions", "is_shard")
 
 
 def _groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[list, Iterator[pa.RecordBatch]]]:
