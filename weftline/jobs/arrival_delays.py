@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from weftline.functions.times import period_number, utc_day
 from weftline.jobs.maintained import MaintainedTables
 from weftline.operators.tables import quantiles
+from weftline.operators.tables.selection import exact_percentiles
 from weftline.sources.store import Version
 
 PERCENTILES = (50, 90, 95, 99)
@@ -36,8 +37,7 @@ class ArrivalDelays(MaintainedTables):
         """
         if self.store.latest().has_applied(f"events/{batch}"):
             return
-        delay = period_number(F.unix_micros("arrived_at") - F.unix_micros(event_time), _SECOND)
-        delays = events.select(utc_day("arrived_at").alias("day"), delay.alias("delay"))
+        delays = _by_day(events, event_time)
         with self.transaction(f"events/{batch}") as transaction:
             self._append(transaction, "days", quantiles.summarise(delays, ["day"], "delay", self.k))
 
@@ -75,5 +75,18 @@ class ArrivalDelays(MaintainedTables):
         return quantiles.merge(days, [])
 
 
+def exact_daily_delays(
+    events: DataFrame, percentiles: Sequence[float] = PERCENTILES, event_time: str = "created_at"
+) -> DataFrame:
+    """``day, percentile, n_rows, delay_seconds``: what :class:`ArrivalDelays` estimates for single days, exactly."""
+    exact = exact_percentiles(_by_day(events, event_time), ["day"], "delay", percentiles)
+    return exact.withColumnRenamed("value", "delay_seconds")
+
+
+def _by_day(events: DataFrame, event_time: str) -> DataFrame:
+    delay = period_number(F.unix_micros("arrived_at") - F.unix_micros(event_time), _SECOND)
+    return events.select(utc_day("arrived_at").alias("day"), delay.alias("delay"))
+
+
 def _delays(summaries: DataFrame, keys: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
     return quantiles.percentiles(summaries, keys, percentiles).withColumnRenamed("estimate", "delay_seconds")

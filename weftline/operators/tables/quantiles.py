@@ -33,14 +33,19 @@ def percentiles(summaries: DataFrame, keys: Sequence[str], wanted: Sequence[floa
 
     Estimates never fall as the percentile rises, and those for 0 and 100 are exact.
     """
-    if not wanted or not all(0 <= percent <= 100 for percent in wanted):
-        raise ValueError(f"percentiles from 0 to 100 are needed, not {list(wanted)}")
+    check_percentiles(wanted)
     estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in wanted]))
     pairs = F.arrays_zip(F.lit(list(wanted)).alias("percentile"), estimates.alias("estimate"))
     estimate = F.expr("CASE percentile WHEN 0 THEN smallest WHEN 100 THEN largest ELSE estimate END AS estimate")
     return summaries.select("*", F.inline(pairs)).select(*keys, "percentile", "n_rows", estimate)
 
 
+def check_percentiles(wanted: Sequence[float]) -> None:
+    """Refuse an empty list of percentiles, or one that lies outside 0 to 100."""
+    if not wanted or not all(0 <= percent <= 100 for percent in wanted):
+        raise ValueError(f"percentiles from 0 to 100 are needed, not {list(wanted)}")
+
+
 def share_up_to(limit: int) -> Column:
     """About what share of a summary's values is at most ``limit``."""
     return F.kll_sketch_get_rank_bigint("sketch", F.lit(limit).cast("bigint"))

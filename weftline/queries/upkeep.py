@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weftline.functions.arrays import joined
 from weftline.jobs import index_history
-from weftline.jobs.arrival_delays import ArrivalDelays
+from weftline.jobs.arrival_delays import ArrivalDelays, exact_daily_delays
 from weftline.jobs.batches import arrival_period
 from weftline.jobs.cycle_table import CycleTable
 from weftline.jobs.editable_index import EditableIndex
@@ -46,6 +46,11 @@ def approx_watermark_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return _edge_delays(spark, folder).coverage(waits)
 
 
+def exact_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's exact percentiles of how late edge events arrived, for reports in which an estimate will not do."""
+    return exact_daily_delays(edges(spark, folder), percentiles=(50, 90, 95, 99))
+
+
 def index_change_set(spark: SparkSession, folder: str) -> DataFrame:
     """The postings that ``doc_edits`` adds and removes, checked against the whole index and published."""
     texts, edits = read_table(spark, folder, "corpus_docs", spread=True), read_table(spark, folder, "doc_edits")

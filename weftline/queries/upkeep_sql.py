@@ -86,3 +86,12 @@ _CURRENT_SETS = """(
 SIMILAR_PAIRS_UPSERT = f"""
 WITH {overlaps_of(_CURRENT_SETS.format("left_sets"), _CURRENT_SETS.format("right_sets"))}
 SELECT r_id, s_id, sim FROM overlap WHERE sim >= 0.5"""
+
+EXACT_ARRIVAL_DELAYS = """
+WITH delays AS (
+    SELECT make_timestamp(epoch_us(arrived_at))::DATE AS day,
+           floor((epoch_us(arrived_at) - epoch_us(created_at)) / 1e6)::BIGINT AS delay
+    FROM graph_edges WHERE delay IS NOT NULL),
+days AS (SELECT day, count(*) AS n_rows, list(delay ORDER BY delay) AS rising FROM delays GROUP BY day)
+SELECT day, percentile, n_rows, rising[(percentile * n_rows + 99) // 100] AS delay_seconds
+FROM days, unnest([50, 90, 95, 99]) AS wanted(percentile)"""
