@@ -35,7 +35,9 @@ def exact_percentiles(
     quantiles.check_percentiles(wanted)
     check_disjoint(keys, ["percentile", "n_rows", "value"])
     group = F.struct(F.lit(0).alias("all"), *(named(key).alias(f"key{number}") for number, key in enumerate(keys)))
-    values = snapshot(rows.select(group.alias("group"), named(value).cast("bigint").alias("value")).dropna())
+    present = rows.select(group.alias("group"), named(value).cast("bigint").alias("value")).dropna()
+    # The stored number lets a join spread even the rows of a group that all have one value.
+    values = snapshot(present.withColumn("number", F.monotonically_increasing_id()))
     sought = snapshot(quantiles.summarise(values.frame, ["group"], "value", k))
     percents, margin, found = sorted(set(wanted)), _MARGIN / k, []
     while True:
