@@ -62,7 +62,7 @@ def further_shards(index: DataFrame, embeddings: DataFrame, shape: GraphShape =
     a second time add nothing.
     """
     indexed = index.select(F.explode("ids").alias("vec_id"))
-    fresh = embeddings.select("vec_id", "embedding").join(indexed.hint("merge"), "vec_id", "anti")
+    fresh = embeddings.select("vec_id", "embedding").dropna().join(indexed.hint("merge"), "vec_id", "anti")
     return build_index(fresh, shape).withColumn("shard", F.col("shard") + vector_shards.count_shards(index))
 
 
