@@ -4,9 +4,12 @@ Terms are put in bands from rare to common. Say ``rest`` is the length of the pa
 that lies in a given band or later. By Cauchy-Schwarz, those bands add at most ``a_rest * b_rest`` to
 a dot product. So only the early bands, where that product is large, need to be joined, and common
 terms never are. Vectors stay in rows throughout, and of equal ones only the first is compared.
+
+Documents that share one term by chance grow in number with the square of the corpus. Bitmaps of their
+terms rule out most of them inside the join, before anything is shuffled.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftline.functions.arrays import group_fingerprint
@@ -18,13 +21,17 @@ _BANDS_PER_DOUBLING = 4
 # The join reaches this much further than it must, so that a chance shared term is not enough to
 # make a pair a candidate.
 _MARGIN = 0.125
+# The 64-bit words of a document's bitmaps.
+_WORDS = range(4)
+_BITMAPS = [f"{kind}{word}" for kind in ("held", "heavy") for word in _WORDS]
 
 
 def similar_documents(postings: DataFrame, threshold: float) -> DataFrame:
     """``doc_a, doc_b, cosine`` for all ``doc_a < doc_b`` whose rounded cosine reaches ``threshold``."""
     bound = pruning_bound(threshold)
     band = F.floor(F.log2("df") * _BANDS_PER_DOUBLING).alias("band")
-    banded = snapshot(postings.where("weight > 0").select("doc_id", "term", "weight", band))
+    # Stored by document, so that whatever is summed per document shrinks before it is shuffled.
+    banded = snapshot(postings.where("weight > 0").select("doc_id", "term", "weight", band).repartition("doc_id"))
     copies = snapshot(_with_first_copy(banded), largest_group=F.max("n_copies"))
     originals = copies.where("doc_id = first_id")
 
@@ -45,30 +52,60 @@ def _with_first_copy(banded: Snapshot) -> DataFrame:
 
 
 def _early_terms(banded: Snapshot, documents: Snapshot, min_rest: float) -> DataFrame:
-    """The postings of some documents in bands with enough ``rest``, with the vector's ``length``."""
+    """The postings of some documents in bands with enough ``rest``, with the vector's ``length`` and bitmaps.
+
+    Each term is hashed to a bit. ``held`` has the bits of all terms, and ``heavy`` those that each stand for
+    at least the share ``floor`` of the squared length. That is chosen so that they account for most of it.
+    """
     document = Window.partitionBy("doc_id")
-    total = F.sum("mass").over(document)
-    from_band = F.sum("mass").over(document.orderBy(F.desc("band")))
-    early_bands = (
-        lookup(banded, documents, "doc_id", "semi")
-        .groupBy("doc_id", "band")
-        .agg(F.expr("sum(weight * weight) AS mass"), F.count("*").alias("n_terms"))
-        .select("doc_id", "band", "n_terms", F.sqrt(total).alias("length"), F.sqrt(from_band / total).alias("rest"))
-        .where(F.col("rest") >= min_rest)
+    mass, bit = F.expr("sum(weight * weight)"), F.pmod(F.hash("term"), F.lit(64 * len(_WORDS)))
+    shares = (
+        lookup(banded, documents.select("doc_id"), "doc_id", "semi")
+        .withColumns({"bit": bit, "total": mass.over(document)})
+        .withColumn("rest", F.sqrt(mass.over(document.orderBy(F.desc("band"))) / F.col("total")))
+        .withColumn("share", mass.over(document.orderBy("bit").rangeBetween(0, 0)) / F.col("total"))
+        .withColumn("place", F.dense_rank().over(document.orderBy(F.desc("share"), "bit")))
+        # The two heaviest bits do not count, as they may be just those that a pair has in common.
+        .withColumn("floor", F.expr("max_by(share, share * (place - 2))").over(document))
     )
-    return lookup(banded, early_bands, ["doc_id", "band"], load="n_terms").drop("band", "n_terms")
+    bitmaps = (
+        F.expr(f"bit_or(if(bit div 64 = {word} AND {counts}, shiftleft(1L, bit % 64), 0L))").over(document)
+        for counts in ("true", "share >= floor")
+        for word in _WORDS
+    )
+    described = shares.withColumns({"length": F.sqrt("total"), **dict(zip(_BITMAPS, bitmaps))})
+    return described.where(F.col("rest") >= min_rest).drop("band", "bit", "total", "share", "place")
 
 
 def _candidates(early: Snapshot, bound: float, unseen: float) -> DataFrame:
     """The pairs that could reach ``bound`` if the bands left out of the join added all of ``unseen``."""
-    seen = pair_join(
-        early.select("term", a_key="doc_id", a_weight="weight", a_length="length", a_rest="rest"),
-        early.select("term", b_key="doc_id", b_weight="weight", b_length="length", b_rest="rest"),
-        "term",
-    ).where((F.col("a_key") < F.col("b_key")) & (F.col("a_rest") * F.col("b_rest") >= unseen))
+
+    def as_role(entries: Snapshot, role: str) -> Snapshot:
+        return entries.select("term", **{f"{role}_{name}": name for name in early.frame.columns if name != "term"})
+
+    # The document with more rest comes first. Its own square must reach ``unseen``, which fewer terms do.
+    met = pair_join(as_role(early.where(F.expr("rest * rest") >= unseen), "a"), as_role(early, "b"), "term")
+    seen = (
+        met.where(F.col("a_rest") * F.col("b_rest") >= unseen)
+        .where("a_rest > b_rest OR (a_rest = b_rest AND a_doc_id < b_doc_id)")
+        .where(_most_shared("a", "b") * _most_shared("b", "a") >= bound**2)
+        .selectExpr(
+            "least(a_doc_id, b_doc_id) AS a_key",
+            "greatest(a_doc_id, b_doc_id) AS b_key",
+            "a_length * b_length AS lengths",
+            "a_weight",
+            "b_weight",
+        )
+    )
     return _summed_up(seen).where(F.col("cosine") + unseen >= bound).drop("cosine")
 
 
+def _most_shared(own: str, other: str) -> Column:
+    """The largest share of one document's squared length that can lie in terms of the other."""
+    n_missing = " + ".join(f"bit_count({own}_heavy{word} & ~{other}_held{word})" for word in _WORDS)
+    return F.expr(f"greatest(1 - {own}_floor * ({n_missing}), 0D)")
+
+
 def _cosines(candidates: Snapshot, banded: Snapshot) -> DataFrame:
     first = pair_join(banded.select("term", a_key="doc_id", a_weight="weight"), candidates, "a_key")
     second = restrict(banded.select("term", b_key="doc_id", b_weight="weight"), candidates.distinct("b_key"), "b_key")
@@ -76,5 +113,5 @@ def _cosines(candidates: Snapshot, banded: Snapshot) -> DataFrame:
 
 
 def _summed_up(shared_terms: DataFrame) -> DataFrame:
-    pairs = shared_terms.groupBy("a_key", "b_key", "a_length", "b_length")
-    return pairs.agg(F.expr("sum(a_weight * b_weight) / (a_length * b_length) AS cosine"))
+    pairs = shared_terms.groupBy("a_key", "b_key", "lengths")
+    return pairs.agg(F.expr("sum(a_weight * b_weight) / lengths AS cosine"))
