@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from weftline.operators.graph.components import component_labels
 from weftline.operators.graph.structure import neighbour_counts, neighbour_pairs
+from weftline.plans import sizing
 from weftline.plans.joins import RepeatedLookup, lookup
 from weftline.plans.snapshots import Snapshot, advance, snapshot
 
 _ROUNDS_PER_COLLAPSE = 6
+# Once less than this share of the bounds falls in a round, only their surroundings are looked at again.
+_FEW_FALLEN = 0.1
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -21,24 +24,51 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     links = snapshot(neighbour_pairs(edges))
     state = snapshot(neighbour_counts(edges, links).withColumnRenamed("degree", "bound"))
+    n_tasks = sizing.tasks_for(edges.sparkSession, links.n_rows)
+    # Each hub has more than a task's share of the links, so there are fewer hubs than tasks.
+    hubs = snapshot(state.frame.where(F.col("bound") > links.n_rows / n_tasks).select("src"))
+    falls = [state.n_rows]
+    n_fallen = F.count_if(F.expr("bound < before"))
     with RepeatedLookup(links, "dst") as neighbours:
         for number in count(1):
-            heard = neighbours.join(state.select(dst="src", level="bound"))
-            state = advance(state, _lowered(state.frame, heard), n_fallen=F.count_if(F.expr("bound < before")))
-            if not state.metrics["n_fallen"]:
+            if links.is_small or falls[-1] >= _FEW_FALLEN * state.n_rows:
+                lowered = _lowered(state.frame, neighbours.join(state.select(dst="src", level="bound")), hubs)
+            else:
+                lowered = _lowered_near_falls(state, neighbours, hubs)
+            state = advance(state, lowered, n_fallen=n_fallen)
+            falls.append(state.metrics["n_fallen"])
+            if not falls[-1]:
                 return state.frame.selectExpr("src AS vertex_id", "int(bound) AS core_number")
-            if number % _ROUNDS_PER_COLLAPSE == 0:
-                state = advance(state, _collapsed(state, links))
+            # Falls that run along chains do not die down by themselves.
+            if number % _ROUNDS_PER_COLLAPSE == 0 and 2 * falls[-1] > falls[-_ROUNDS_PER_COLLAPSE]:
+                state = advance(state, _collapsed(state, links), n_fallen=n_fallen)
 
 
-def _lowered(state: DataFrame, heard: DataFrame) -> DataFrame:
+def _lowered_near_falls(state: Snapshot, neighbours: RepeatedLookup, hubs: Snapshot) -> DataFrame:
+    """:func:`_lowered`, worked out only for vertices that have just fallen, or seen a neighbour fall below them."""
+    fallen = state.where("bound < before", n_rows=state.metrics["n_fallen"])
+    news = neighbours.join(fallen.select(dst="src", level="bound", was="before")).drop("dst")
+    weakened = lookup(news, state.select("src", "bound"), "src").where("level < bound AND bound <= was")
+    suspects = snapshot(weakened.select("src", "bound").union(fallen.frame.select("src", "bound")).distinct())
+    asked = neighbours.join(suspects.select(dst="src")).selectExpr("dst AS src", "src AS dst")
+    heard = lookup(asked, state.select(dst="src", level="bound"), "dst")
+    others = lookup(state, suspects.select("src"), "src", "anti").withColumn("before", F.col("bound"))
+    return _lowered(suspects.frame, heard, hubs).unionByName(others)
+
+
+def _lowered(state: DataFrame, heard: DataFrame, hubs: Snapshot) -> DataFrame:
     """The new ``bound``, the one ``before``, and whether that one had no neighbour to spare.
 
-    Neighbours are counted by level first, so that a hub's window holds few rows.
+    A hub's neighbours are counted by level first, so that its task gets few rows.
     """
+    counted = heard.select("src", "level", F.lit(1).alias("n"))
+    if hubs.n_rows:
+        at_hubs, elsewhere = (counted.join(F.broadcast(hubs.frame), "src", how) for how in ("semi", "anti"))
+        counted = elsewhere.union(at_hubs.groupBy("src", "level").count())
     levels = (
-        heard.select("src", "level", F.lit(1).alias("n"), F.lit(None).alias("own"))
+        counted.withColumn("own", F.lit(None))
         .union(state.select("src", "bound", F.lit(0), "bound"))
+        .repartition("src")
         .groupBy("src", "level")
         .agg(F.sum("n").alias("n"), F.max("own").alias("own"))
         .withColumn("support", F.sum("n").over(Window.partitionBy("src").orderBy(F.desc("level"))))
@@ -57,6 +87,6 @@ def _collapsed(state: Snapshot, links: Snapshot) -> DataFrame:
     clusters = snapshot(component_labels(lookup(from_fragile, fragile.select("before", dst="src"), ["dst", "before"])))
     members = snapshot(lookup(state, clusters.select("label", src="vertex"), "src", "left"))
     falling = members.where("bound < before").distinct("label").select("*", F.lit(1).alias("fall"))
-    bound = F.least("bound", F.col("before") - F.col("fall")).alias("bound")
-    in_clusters = lookup(members.where("label IS NOT NULL"), falling, "label", "left").select("src", bound)
-    return in_clusters.union(members.frame.where("label IS NULL").select("src", "bound"))
+    bound = F.least("bound", F.col("before") - F.col("fall"))
+    in_clusters = lookup(members.where("label IS NOT NULL"), falling, "label", "left").withColumn("bound", bound)
+    return in_clusters.drop("fall").unionByName(members.frame.where("label IS NULL")).drop("label")
