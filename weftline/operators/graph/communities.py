@@ -1,13 +1,13 @@
 """Communities: groups of vertices that link far more to one another than chance would have it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftline.functions.numbers import uniform
 from weftline.operators.graph.components import as_components
 from weftline.operators.graph.structure import neighbour_counts, neighbour_pairs
-from weftline.plans.joins import RepeatedLookup, lookup
-from weftline.plans.snapshots import advance, snapshot
+from weftline.plans.joins import Lanes, RepeatedLookup, lookup
+from weftline.plans.snapshots import Snapshot, advance, snapshot
 
 # If all vertices moved at once, neighbours would swap their labels for ever.
 _MOVING_SHARE = 0.7
@@ -23,24 +23,55 @@ def communities(edges: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """
     links = snapshot(neighbour_pairs(edges))
     total = max(links.n_rows, 1)
-    state = snapshot(neighbour_counts(edges, links).withColumn("label", F.xxhash64("src")))
-    fits = []
+    state = stored = snapshot(neighbour_counts(edges, links).withColumn("label", F.col("src")))
+    lanes, fits = Lanes(state.frame, "src", F.col("degree"), links.n_rows), []
+    chance = F.zeroifnull(F.sum(F.col("degree") / total * F.col("volume")))
     with RepeatedLookup(links, "dst") as neighbours:
         while len(fits) <= _PATIENCE or fits[-1] - fits[-1 - _PATIENCE] >= tolerance:
-            heard = neighbours.join(state.select("label", dst="src")).select("src", "label", F.lit(1).alias("n"))
-            ties = heard.union(state.frame.select("src", "label", F.lit(0))).groupBy("src", "label").sum("n")
-            ties = lookup(ties, state.grouped("label", volume=F.sum("degree")), "label", load="volume")
-            ties = lookup(ties, state.select("src", "degree", own="label"), "src", load="degree")
-
-            is_own, share = F.col("label") == F.col("own"), F.col("degree") / total
-            surplus = F.col("sum(n)") - share * F.col("volume")
-            gain = surplus + F.when(is_own, share * F.col("degree")).otherwise(0)
-            choices = ties.groupBy("src", "degree", "own").agg(
-                F.max(F.struct(gain, "label"))["label"].alias("best"), F.max(F.when(is_own, surplus)).alias("surplus")
-            )
-            label = F.when(uniform("src", F.lit(len(fits))) < _MOVING_SHARE, F.col("best")).otherwise(F.col("own"))
-            moved = choices.select("src", "degree", label.alias("label"), "surplus")
-            state = advance(state, moved, modularity=F.round(F.zeroifnull(F.sum("surplus")) / total, 6))
-            fits.append(state.metrics["modularity"])
+            # A label travels with its community's volume, so that the links are shuffled only once per round.
+            volumes = state.grouped("label", volume=F.sum("degree"), size=F.count("*"))
+            members = advance(stored, lookup(state, volumes, "label", load="size").drop("size"), chance=chance)
+            volumes.release()
+            heard = neighbours.join(members.select("label", "volume", dst="src")).select("src", "label", "volume")
+            is_moving = uniform("src", F.lit(len(fits))) < _MOVING_SHARE
+            modularity = F.round((F.zeroifnull(F.sum("n_inside")) - members.metrics["chance"]) / total, 6)
+            stored = advance(members, _choices(members, heard, lanes, is_moving, total), modularity=modularity)
+            state = stored.view(_best_of_lanes)
+            fits.append(stored.metrics["modularity"])
     named = as_components(state.frame.select(F.col("src").alias("vertex"), "label"))
     return named.toDF("vertex_id", "community_id", "community_size")
+
+
+def _choices(members: Snapshot, heard: DataFrame, lanes: Lanes, is_moving: Column, total: int) -> DataFrame:
+    """Per vertex and lane, the next ``label``, with its ``gain`` if other lanes compete, and the ties ``n_inside``."""
+    ties = lanes.deal(heard, by="label").groupBy(*lanes.keys, "label", "volume").agg(F.count("*").alias("n"))
+    vertices = lanes.copy(members.select("src", "degree", own="label", own_volume="volume").frame)
+
+    def option(label: str, n_ties: Column, volume: str) -> Column:
+        share = F.col("degree") / total
+        itself = F.when(F.col(label) == F.col("own"), share * F.col("degree")).otherwise(0)
+        return _ranked(n_ties - share * F.col(volume) + itself, label)
+
+    best = F.max(F.greatest(option("label", F.col("n"), "volume"), option("own", F.lit(0), "own_volume")))
+    return (
+        vertices.join(ties.hint("merge"), lanes.keys, "left")
+        .groupBy(*lanes.keys)
+        .agg(
+            F.max("degree").alias("degree"),
+            F.when(is_moving, best["label"]).otherwise(F.max("own")).alias("label"),
+            F.when(F.max("n_lanes") > 1, best["gain"]).alias("gain"),
+            F.expr("sum(if(label = own, n, 0)) AS n_inside"),
+        )
+    )
+
+
+def _best_of_lanes(choices: DataFrame) -> DataFrame:
+    """``src, degree, label`` with one row per vertex."""
+    best = F.max(_ranked(F.col("gain"), "label"))["label"]
+    hubs = choices.where("gain IS NOT NULL").groupBy("src", "degree").agg(best)
+    return choices.where("gain IS NULL").select("src", "degree", "label").union(hubs)
+
+
+def _ranked(gain: Column, label: str) -> Column:
+    """Equal gains are ordered by hashed label, so that no end of the range of ids is favoured."""
+    return F.struct(gain.alias("gain"), F.xxhash64(label).alias("draw"), F.col(label).alias("label"))
