@@ -4,12 +4,12 @@ An item is the vector of its ratings minus their mean, and two items are as simi
 their vectors. They are neighbours if that is positive and enough users rated both.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftline.functions.numbers import rounded
 from weftline.operators.ratings.history import within_scale
-from weftline.plans.joins import adaptive_lookup, lookup, pair_join
+from weftline.plans.joins import Lanes, adaptive_lookup, lookup, pair_join
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, snapshot
 
@@ -46,9 +46,12 @@ def item_based_predictions(ratings: DataFrame, wanted: DataFrame, k: int = 10, m
 class _ItemSpace:
     """Centred ratings and the similarities between items.
 
-    A user contributes a term to every pair of their items. But neighbours need ``min_common`` users, so
-    each item can leave its ``min_common - 1`` busiest raters out of the join and still meet them all.
-    Those ratings are kept with the item as its ``tail``, and added to the pairs that the others give.
+    A user contributes a term to every pair of their items. The terms are shuffled once, to the less rated
+    item of the pair, where the many pairs with too few users in common end.
+
+    As neighbours need ``min_common`` users, an item can leave its ``min_common - 1`` busiest raters out of
+    the join and still meet them all. It does so with those who are busier than all its others together.
+    Their ratings are its *tail*, and are added to the pairs that the others give.
     """
 
     def __init__(self, ratings: DataFrame, min_common: int):
@@ -63,44 +66,57 @@ class _ItemSpace:
         )
         comparable = self.items.where(F.col("n_ratings") >= min_common).where("length > 0")
         centred = lookup(ratings, comparable, "item_id", load="n_ratings")
-        self.centred = snapshot(centred.selectExpr("user_id", "item_id", "stars - mean AS value", "length"))
+        self.centred = snapshot(centred.selectExpr("user_id", "item_id", "stars - mean AS value", "n_ratings"))
 
     def similarities(self) -> DataFrame:
         """``item_id, neighbour_id, n_common, sim`` for all neighbours, in both directions."""
-        ranked = lookup(self.centred, self.centred.grouped("user_id", load=F.count("*")), "user_id", load="load")
-        rater = F.struct("load", "user_id", "value")
-        busiest = top_k(ranked, ["item_id"], [F.desc("load"), F.desc("user_id")], self._min_common)
-        tail = F.sort_array(F.collect_list(F.when(F.col("rank") < self._min_common, rater))).alias("tail")
-        details = snapshot(busiest.groupBy("item_id").agg(F.max("length").alias("length"), tail))
-        with_tails = adaptive_lookup(ranked, details.select("item_id", "tail"), "item_id")
-        joined = snapshot(with_tails.where("NOT array_contains(tail.user_id, user_id)").drop("tail", "length", "load"))
-
-        sides = (joined.select("user_id", **{end: "item_id", f"value_{end}": "value"}) for end in "ab")
-        pairs = (
-            pair_join(*sides, "user_id")
-            .where("a < b")
-            .groupBy("a", "b")
-            .agg(F.count("*").alias("n"), F.expr("sum(value_a * value_b) AS dot"))
-        )
+        pairs = self._dot_products().where(F.col("n_common") >= self._min_common).where("dot > 0")
         for end in "ab":
-            own = details.select(**{end: "item_id", f"length_{end}": "length", f"tail_{end}": "tail"})
-            pairs = adaptive_lookup(pairs, own, end)
-        # All common raters that the join missed are in the tail that begins with the less busy user.
-        pairs = pairs.selectExpr("*", "least(tail_a, tail_b) AS tail", "if(tail_a <= tail_b, b, a) AS item_id")
-        n_common, dot = F.col("n"), F.col("dot")
-        for place in range(self._min_common - 1):
-            theirs = self.centred.select("user_id", "item_id", **{f"other_{place}": "value"})
-            asking = pairs.withColumn("user_id", F.col("tail")[place]["user_id"])
-            pairs = adaptive_lookup(asking, theirs, ["user_id", "item_id"], "left")
-            product = F.col("tail")[place]["value"] * F.col(f"other_{place}")
-            n_common, dot = n_common + product.isNotNull().cast("int"), dot + F.zeroifnull(product)
-        sim = rounded(dot / (F.col("length_a") * F.col("length_b")))
+            pairs = adaptive_lookup(pairs, self.items.select(**{end: "item_id", f"length_{end}": "length"}), end)
         return (
-            pairs.select("a", "b", n_common.alias("n_common"), sim.alias("sim"))
-            .where((F.col("n_common") >= self._min_common) & (F.col("sim") > 0))
+            pairs.withColumn("sim", rounded(F.expr("try_divide(dot, length_a * length_b)")))
+            .where("sim > 0")
             .selectExpr("stack(2, a, b, b, a) AS (item_id, neighbour_id)", "n_common", "sim")
         )
 
+    def _dot_products(self) -> DataFrame:
+        """``a, b, n_common, dot``, once for each pair of items that may have enough users in common."""
+        n_terms = F.zeroifnull(F.sum("load"))
+        loads = self.centred.grouped("user_id", load=F.count("*"))
+        ranked = snapshot(lookup(self.centred, loads, "user_id", load="load"), n_terms=n_terms)
+        work = ranked.grouped("item_id", work=F.sum("load")).select("work", a="item_id")
+        own = ranked.select("user_id", "load", a="item_id", value_a="value", n_a="n_ratings")
+        theirs = self.centred.select("user_id", b="item_id", value_b="value", n_b="n_ratings")
+        tails = snapshot(self._tails(own.frame, work), n_terms=n_terms)
+
+        heads = lookup(own, tails.select("user_id", "a"), ["user_id", "a"], "anti").drop("load")
+        heads = adaptive_lookup(heads, tails.grouped("a", n_tail=F.count("*")), "a", "left")
+        lanes = Lanes(work.frame, "a", F.col("work"), (ranked.metrics["n_terms"] - tails.metrics["n_terms"]) // 2)
+        terms = (
+            pair_join(own.view(lambda _: heads) if tails.is_small else heads, theirs, "user_id", lanes.n_tasks)
+            .where("n_a < n_b OR (n_a = n_b AND a < b)")
+            .selectExpr("a", "coalesce(n_tail, 0) AS n_tail", "b", "value_a * value_b AS product")
+        )
+        summed = (
+            lanes.deal(terms, by="b")
+            .groupBy(*lanes.keys, "b", "n_tail")
+            .agg(F.count("*").alias("n_common"), F.sum("product").alias("dot"))
+        )
+        pairs = snapshot(summed.where(F.col("n_common") + F.col("n_tail") >= self._min_common)).frame
+        whole, partial = (pairs.where(has).select("a", "b", "n_common", "dot") for has in ("n_tail = 0", "n_tail > 0"))
+        if not tails.n_rows:
+            return whole
+        missed = lookup(adaptive_lookup(partial.select("a", "b"), tails, "a"), theirs, ["user_id", "b"])
+        completed = partial.union(missed.selectExpr("a", "b", "1", "value_a * value_b")).groupBy("a", "b")
+        return whole.union(completed.sum("n_common", "dot"))
+
+    def _tails(self, ratings: DataFrame, work: Snapshot) -> DataFrame:
+        """``user_id, load, a, value_a`` for the ratings to leave out. An item's ``work`` sums its raters' ``load``."""
+        busiest = top_k(ratings, ["a"], [F.desc("load"), F.desc("user_id")], self._min_common - 1)
+        together = busiest.withColumn("spared", F.sum("load").over(Window.partitionBy("a")))
+        worthwhile = adaptive_lookup(together, work, "a").where("load > work - spared")
+        return worthwhile.select("user_id", "load", "a", "value_a")
+
 
 def _rated_neighbours(wanted: DataFrame, centred: Snapshot, similarities: Snapshot) -> DataFrame:
     """For each wanted pair, the item's neighbours that the user rated, with ``sim`` and ``value``.
