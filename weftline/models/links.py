@@ -12,14 +12,15 @@ entries plus k from each list gives the exact top k, and the neighbours of a hub
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftline.functions.numbers import quotient
 from weftline.operators.graph.structure import both_ways
-from weftline.plans.joins import adaptive_lookup, lookup, pair_join
+from weftline.plans import sizing
+from weftline.plans.joins import Lanes, adaptive_lookup, lookup, pair_join
 from weftline.plans.ranking import first_places, top_k, with_place
-from weftline.plans.snapshots import Snapshot, snapshot
+from weftline.plans.snapshots import Snapshot, advance, snapshot
 
 # Rules are numbered: one for answering, a range for places in the chart and a range for shared neighbours.
 _ANSWER = 0
@@ -31,6 +32,8 @@ _SHARED_RULE = f"{_SHARED} * tie + int(log2(degree))"
 _OUTGOING, _INCOMING = 1, 2
 # Lists of neighbours are fetched this many entries at a time.
 _PAGE = 16
+# A vertex is a hub if its neighbours take more than this share of what one task can hold.
+_HUB_SHARE = 0.1
 
 
 def predict_links(edges: DataFrame, k: int = 5, replayed_share: float = 0.15) -> DataFrame:
@@ -42,14 +45,18 @@ def predict_links(edges: DataFrame, k: int = 5, replayed_share: float = 0.15) ->
 
     rates = _hit_rates(known.select("src", "dst", is_recent.alias("came_true")))
     rate = F.try_element_at(F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values()))), F.col("rule"))
+    ties, vertices = _ties_and_vertices(known.frame)
+    lanes = Lanes(vertices.select("degree", src="dst").frame, "src", F.col("degree"), ties.n_rows * (k + 1))
+    offers = _candidates(ties, vertices, k, lanes.n_tasks)
+    # Candidates are merged and cut to the best in the same tasks. A present edge is a row without a rule.
     scores = (
-        _candidates(known.frame, k)
-        .unionByName(known.frame, allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(F.zeroifnull(F.max(rate)).alias("score"), F.max("fans").alias("fans"), F.count("time").alias("n_known"))
-        .where("n_known = 0")
+        lanes.deal(offers.unionByName(known.frame.drop("time"), allowMissingColumns=True), by="dst")
+        .groupBy(*lanes.keys, "dst")
+        .agg(F.zeroifnull(F.max(rate)).alias("score"), F.max("fans").alias("fans"), F.expr("any(rule IS NULL) is_old"))
+        .where("NOT is_old")
     )
-    return top_k(scores, ["src"], [F.desc("score"), F.desc("fans"), "dst"], k).select("src", "rank", "dst", "score")
+    order = [F.desc("score"), F.desc("fans"), "dst"]
+    return top_k(top_k(scores, lanes.keys, order, k), ["src"], order, k).select("src", "rank", "dst", "score")
 
 
 def _ties_and_vertices(edges: DataFrame) -> tuple[Snapshot, Snapshot]:
@@ -61,18 +68,20 @@ def _ties_and_vertices(edges: DataFrame) -> tuple[Snapshot, Snapshot]:
         F.count_if(F.col("tie") != _OUTGOING).alias("fans"),
         F.count_if(F.col("tie") != _INCOMING).alias("n_targets"),
     )
-    vertices = snapshot(with_place(snapshot(counted), [], [F.desc("fans"), "dst"]))
+    placed = with_place(snapshot(counted), [], [F.desc("fans"), "dst"])
+    vertices = snapshot(placed, most_targets=F.max("n_targets"), top_degree=F.max("degree"))
     degrees = vertices.select("degree", src="dst")
-    return ties.view(lambda rows: lookup(rows, degrees, "src", load="degree")), vertices
+    sized = ties.view(lambda rows: lookup(rows, degrees, "src", load="degree"))
+    return sized if degrees.is_small else advance(ties, sized.frame), vertices
 
 
-def _candidates(edges: DataFrame, k: int) -> DataFrame:
+def _candidates(ties: Snapshot, vertices: Snapshot, k: int, n_tasks: int) -> DataFrame:
     """``src, dst, rule, fans``, where ``fans`` is the target's in-degree. Present edges may be among them."""
-    ties, vertices = _ties_and_vertices(edges)
-    chart = vertices.select("dst", "fans", "place")
+    n_charted = min((vertices.metrics["most_targets"] or 0) + k + 1, vertices.n_rows)
+    chart = vertices.where(F.col("place") < n_charted, n_rows=n_charted).select("dst", "fans", "place")
+    top_degree = vertices.metrics["top_degree"] or 0
     vertices = vertices.select("dst", "fans", (F.col("n_targets") + k + 1).alias("n_needed"), load="degree")
-    neighbours = lookup(ties, vertices, "dst", load="load").drop("load")
-    lists = snapshot(with_place(neighbours, ["src"], [F.desc("fans"), "dst"]))
+    lists = snapshot(_neighbour_lists(ties, vertices, top_degree))
 
     answers = lists.frame.where(F.col("tie") == _INCOMING).withColumn("rule", F.lit(_ANSWER))
     readers = first_places(vertices.select(src="dst", n="n_needed").frame, F.col("n"))
@@ -81,9 +90,9 @@ def _candidates(edges: DataFrame, k: int) -> DataFrame:
         F.collect_list(F.struct("place", "dst", "fans")).alias("entries"), F.max("degree").alias("n_readers")
     )
     visits = lists.frame.selectExpr("src AS middle", "dst AS src", "tie", "degree", "least(n_needed, degree) AS n")
-    reading = first_places(visits, F.ceil(F.col("n") / _PAGE)).withColumnRenamed("place", "page")
+    reading = visits.withColumn("page", F.explode(F.sequence(F.lit(0), quotient(F.col("n") - 1, _PAGE))))
     shared = (
-        lookup(reading, pages, ["middle", "page"], load="n_readers")
+        lookup(reading, pages, ["middle", "page"], load="n_readers", n_tasks=n_tasks)
         .select("src", "n", F.expr(_SHARED_RULE).alias("rule"), F.inline("entries"))
         .where("place < n")
     )
@@ -91,6 +100,20 @@ def _candidates(edges: DataFrame, k: int) -> DataFrame:
     return answers.select(columns).union(popular.select(columns)).union(shared.select(columns)).where("src != dst")
 
 
+def _neighbour_lists(ties: Snapshot, vertices: Snapshot, top_degree: int) -> DataFrame:
+    """The ties with what is known of ``dst``, and its ``place`` by popularity. Only hubs are ranked by ranges."""
+
+    def described(some: Snapshot) -> DataFrame:
+        return lookup(some, vertices, "dst", load="load").drop("load")
+
+    order, limit = [F.desc("fans"), "dst"], sizing.task_rows(ties.frame.sparkSession) * _HUB_SHARE
+    place = F.row_number().over(Window.partitionBy("src").orderBy(*order)).cast("bigint") - 1
+    ordinary = described(ties.where(F.col("degree") <= limit)).withColumn("place", place)
+    if top_degree <= limit:
+        return ordinary
+    return ordinary.unionByName(with_place(described(ties.where(F.col("degree") > limit)), ["src"], order))
+
+
 def _hit_rates(edges: Snapshot) -> dict[int, float]:
     """Of all new edges that each rule suggests on the earlier graph, the share that ``came_true``.
 
@@ -104,6 +127,7 @@ def _hit_rates(edges: Snapshot) -> dict[int, float]:
     near, far = (F.expr(f"if(src_degree <= dst_degree, {ends})") for ends in ("src, dst", "dst, src"))
     oriented = sized.select("src", "came_true", near.alias("near"), far.alias("far"))
     wedges = pair_join(oriented, ties.select("degree", middle="src", near="dst", near_tie="tie"), "near")
+    wedges = wedges.where("middle != far AND degree > 1")
     closed = adaptive_lookup(wedges, ties.select(middle="src", far="dst", far_tie="tie"), ["middle", "far"])
     closed = closed.withColumn("tie", F.expr("if(near = src, near_tie, far_tie)"))
     unanswered = ties.where(F.col("tie") == _INCOMING).select("src", "dst")
