@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from weftline.functions.columns import all_present, check_disjoint, named
 from weftline.functions.times import instant
 from weftline.operators.tables.asof import asof_aggregate
-from weftline.plans.joins import pair_join
+from weftline.plans.joins import lookup, pair_join
 from weftline.plans.snapshots import Snapshot, as_snapshot, snapshot
 
 # Each width of bin is two to this power times the one before, so a span lies in at most nine bins.
 _BITS_PER_SCALE = 3
+# With more widths in use than this, it pays to find out which of them each key has.
+_FEW_SCALES = 3
 _KINDS = ("inner", "left", "full", "semi", "anti")
 
 
@@ -147,17 +149,23 @@ def _points_in_spans(points: Snapshot, spans: Snapshot, on: Sequence[str], time:
     bins = F.explode(F.sequence(_bin(first), _bin(last)))
     binned = snapshot(scaled.withColumn("_bin", bins), shifts=F.collect_set("_shift"))
 
-    shifts = sorted(binned.metrics["shifts"])
-    probes = (
-        points.frame.where(all_present(*on, time))
-        .withColumn("_shift", F.explode(F.lit(shifts).cast("array<int>")))
-        .withColumn("_bin", _bin(instant(points.frame, time)))
-    )
-    sized = Snapshot(probes, points.n_rows * len(shifts), points.n_bytes * len(shifts), points.n_files)
-    met = pair_join(sized, binned, [*on, "_shift", "_bin"])
+    met = pair_join(_probes(points.where(all_present(*on, time)), binned, on, time), binned, [*on, "_shift", "_bin"])
     return met.where(instant(met, time).between(first, last)).select(*columns)
 
 
+def _probes(points: Snapshot, binned: Snapshot, on: Sequence[str], time: str) -> Snapshot:
+    """Each point with its ``_bin`` at every ``_shift`` in use; if both sides are shuffled, in use for its own key."""
+    shifts = sorted(binned.metrics["shifts"])
+    wanted, n_probes = F.lit(shifts).cast("array<int>"), points.n_rows * len(shifts)
+    if on and len(shifts) > _FEW_SCALES and not (binned.is_small or points.is_small):
+        used = binned.grouped(list(on), _scales=F.expr(f"bit_or(shiftleft(1, int(_shift div {_BITS_PER_SCALE})))"))
+        points = snapshot(lookup(points, used, on), n_probes=F.zeroifnull(F.sum(F.bit_count("_scales"))))
+        wanted = F.filter(wanted, lambda shift: F.getbit("_scales", (shift / _BITS_PER_SCALE).cast("int")) == 1)
+        n_probes = points.metrics["n_probes"]
+    probes = points.frame.withColumn("_shift", F.explode(wanted)).withColumn("_bin", _bin(instant(points.frame, time)))
+    return Snapshot(probes.drop("_scales"), n_probes, points.n_bytes * n_probes // (points.n_rows or 1), points.n_files)
+
+
 def _bin(time: Column) -> Column:
     return F.call_function("shiftright", time, F.col("_shift"))
 
