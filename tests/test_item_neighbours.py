@@ -7,7 +7,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from tests.helpers import frame, rows
+from tests.helpers import frame, record_sizes, rows
 from weftline.operators.ratings import neighbours
 
 
@@ -28,3 +28,14 @@ def test_pairs_are_summed_at_one_item_and_completed_from_its_busiest_raters(spar
     found = neighbours.item_neighbours(frame(spark, ratings, "user_id bigint, item_id bigint, stars int"), k=30)
     assert rows(found.drop("rank")) == expected
     assert re.search(r"hashpartitioning\(a#\w+, lane#", "".join(stored_plans))
+
+
+def test_predictions_carry_on_only_the_pairs_with_enough_raters(spark, monkeypatch):
+    """Items 0 and 1 have the same three raters. Each of the others shares at most two with any item."""
+    carried = record_sizes(monkeypatch, neighbours._ItemSpace, "_dot_products")
+    raters = [(0, 1, 2), *((first, first + 1, first + 2) for first in range(20))]
+    ratings = [(user, item, stars) for item, users in enumerate(raters) for user, stars in zip(users, (1, 3, 5))]
+    known = frame(spark, ratings, "user_id bigint, item_id bigint, stars int")
+    predicted = neighbours.item_based_predictions(known, frame(spark, [(2, 0)], "user_id bigint, item_id bigint"))
+    assert rows(predicted) == [(2, 0, 1, pytest.approx(5))]
+    assert sum(carried) < 10
