@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.helpers import SETS, frame, plan_of, rows
+from tests.helpers import SETS, at, frame, plan_of, rows
 from weftline.operators.sets import similarity
+from weftline.streaming.sets import WindowedSimilarityJoin
 
 BY_DIGEST = re.compile(r"windowspecdefinition\(set_key#|hashpartitioning\(a_key#\w+, b_key#")
 
@@ -15,3 +16,11 @@ def test_weights_are_summed_by_set_number(spark, as_if_large, stored_plans):
     found = similarity.weighted_similarity_join(r, s, 0.6)
     assert rows(found) == [(1, 5, pytest.approx(0.6))]
     assert not BY_DIGEST.search("".join([*stored_plans, plan_of(found)]))
+
+
+def test_a_batch_of_a_stream_is_joined_by_set_number(spark, tmp_path, stored_plans):
+    records = frame(spark, [(1, [1, 2, 3], at(0))], f"{SETS}, arrived_at timestamp")
+    job = WindowedSimilarityJoin(spark, str(tmp_path))
+    job.apply(job.prepare(records, records), 0)
+    assert rows(job.result().drop("matched_at")) == [(1, 1, 1.0)]
+    assert not BY_DIGEST.search("".join(stored_plans))
