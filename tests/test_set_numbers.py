@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.helpers import SETS, at, frame, plan_of, rows
+from weftline.jobs.similar_pairs_table import SimilarPairsTable
 from weftline.operators.sets import similarity
 from weftline.streaming.sets import WindowedSimilarityJoin
 
@@ -24,3 +25,11 @@ def test_a_batch_of_a_stream_is_joined_by_set_number(spark, tmp_path, stored_pla
     job.apply(job.prepare(records, records), 0)
     assert rows(job.result().drop("matched_at")) == [(1, 1, 1.0)]
     assert not BY_DIGEST.search("".join(stored_plans))
+
+
+def test_an_upserted_batch_is_joined_by_set_number(spark, tmp_path, stored_plans):
+    records = frame(spark, [(1, [1, 2, 3], at(0))], f"{SETS}, arrived_at timestamp")
+    table = SimilarPairsTable(spark, str(tmp_path), 0.5)
+    table.apply(records, records, "first")
+    assert rows(table.pairs()) == [(1, 1, 1.0)]
+    assert not BY_DIGEST.search("".join(stored_plans))
