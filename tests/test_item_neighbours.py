@@ -7,7 +7,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from tests.helpers import frame, record_sizes, rows
+from tests.helpers import AS_IF_LARGE, frame, plan_of, record_sizes, rows, settings
 from weftline.operators.ratings import neighbours
 
 
@@ -39,3 +39,17 @@ def test_predictions_carry_on_only_the_pairs_with_enough_raters(spark, monkeypat
     predicted = neighbours.item_based_predictions(known, frame(spark, [(2, 0)], "user_id bigint, item_id bigint"))
     assert rows(predicted) == [(2, 0, 1, pytest.approx(5))]
     assert sum(carried) < 10
+
+
+def test_candidate_neighbours_are_joined_in_tasks_of_bounded_size(spark, stored_plans):
+    draw = random.Random(1)
+    ratings = [(user, item, draw.randint(1, 5)) for user in range(30) for item in draw.sample(range(12), 8)]
+    known = frame(spark, ratings, "user_id bigint, item_id bigint, stars int")
+    wanted = frame(spark, [(user, item) for user in range(30) for item in range(12)], "user_id bigint, item_id bigint")
+    expected = [(*row[:3], pytest.approx(row[3])) for row in rows(neighbours.item_based_predictions(known, wanted))]
+    with settings(spark, AS_IF_LARGE):
+        predicted = neighbours.item_based_predictions(known, wanted)
+        widths = re.findall(r"hashpartitioning\(user_id#\w+, neighbour_id#[^)]*, (\d+)\)", plan_of(predicted))
+        assert rows(predicted) == expected
+    assert max(map(int, widths)) > 25
+    assert re.search(r"partial_sum\(\(value_a#\d+ \* cast\(stars_b#", "".join(stored_plans))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weftline.functions.numbers import rounded
 from weftline.operators.ratings.history import within_scale
+from weftline.plans import sizing
 from weftline.plans.joins import Lanes, adaptive_lookup, lookup, pair_join
 from weftline.plans.ranking import top_k
 from weftline.plans.snapshots import Snapshot, snapshot
@@ -47,7 +48,9 @@ class _ItemSpace:
     """Centred ratings and the similarities between items.
 
     A user contributes a term to every pair of their items. The terms are shuffled once, to the less rated
-    item of the pair, where the many pairs with too few users in common end.
+    item of the pair, where the many pairs with too few users in common end. A term travels as two factors
+    that compress well, which their product does not: this item's centred rating, and the other item's plain
+    stars. The other item's mean is taken off after summing.
 
     As neighbours need ``min_common`` users, an item can leave its ``min_common - 1`` busiest raters out of
     the join and still meet them all. It does so with those who are busier than all its others together.
@@ -66,27 +69,31 @@ class _ItemSpace:
         )
         comparable = self.items.where(F.col("n_ratings") >= min_common).where("length > 0")
         centred = lookup(ratings, comparable, "item_id", load="n_ratings")
-        self.centred = snapshot(centred.selectExpr("user_id", "item_id", "stars - mean AS value", "n_ratings"))
+        self.centred = snapshot(centred.selectExpr("user_id", "item_id", "stars", "stars - mean AS value", "n_ratings"))
 
     def similarities(self) -> DataFrame:
         """``item_id, neighbour_id, n_common, sim`` for all neighbours, in both directions."""
-        pairs = self._dot_products().where(F.col("n_common") >= self._min_common).where("dot > 0")
-        for end in "ab":
-            pairs = adaptive_lookup(pairs, self.items.select(**{end: "item_id", f"length_{end}": "length"}), end)
+        pairs = self._dot_products().where(F.col("n_common") >= self._min_common)
+        pairs = adaptive_lookup(pairs, self.items.select(b="item_id", length_b="length", mean_b="mean"), "b")
+        pairs = pairs.withColumn("dot", F.expr("dot - sum_a * mean_b")).where("dot > 0")
         return (
-            pairs.withColumn("sim", rounded(F.expr("try_divide(dot, length_a * length_b)")))
+            adaptive_lookup(pairs, self.items.select(a="item_id", length_a="length"), "a")
+            .withColumn("sim", rounded(F.expr("try_divide(dot, length_a * length_b)")))
             .where("sim > 0")
             .selectExpr("stack(2, a, b, b, a) AS (item_id, neighbour_id)", "n_common", "sim")
         )
 
     def _dot_products(self) -> DataFrame:
-        """``a, b, n_common, dot``, once for each pair of items that may have enough users in common."""
+        """``a, b, n_common, dot, sum_a``, once for each pair of items that may have enough users in common.
+
+        Over those users, ``sum_a`` adds up the centred ratings of ``a``, and ``dot`` those times the stars of ``b``.
+        """
         n_terms = F.zeroifnull(F.sum("load"))
         loads = self.centred.grouped("user_id", load=F.count("*"))
         ranked = snapshot(lookup(self.centred, loads, "user_id", load="load"), n_terms=n_terms)
         work = ranked.grouped("item_id", work=F.sum("load")).select("work", a="item_id")
         own = ranked.select("user_id", "load", a="item_id", value_a="value", n_a="n_ratings")
-        theirs = self.centred.select("user_id", b="item_id", value_b="value", n_b="n_ratings")
+        theirs = self.centred.select("user_id", b="item_id", stars_b="stars", n_b="n_ratings")
         tails = snapshot(self._tails(own.frame, work), n_terms=n_terms)
 
         heads = lookup(own, tails.select("user_id", "a"), ["user_id", "a"], "anti").drop("load")
@@ -95,20 +102,21 @@ class _ItemSpace:
         terms = (
             pair_join(own.view(lambda _: heads) if tails.is_small else heads, theirs, "user_id", lanes.n_tasks)
             .where("n_a < n_b OR (n_a = n_b AND a < b)")
-            .selectExpr("a", "coalesce(n_tail, 0) AS n_tail", "b", "value_a * value_b AS product")
+            .selectExpr("a", "coalesce(n_tail, 0) AS n_tail", "value_a", "stars_b", "b")
         )
         summed = (
             lanes.deal(terms, by="b")
             .groupBy(*lanes.keys, "b", "n_tail")
-            .agg(F.count("*").alias("n_common"), F.sum("product").alias("dot"))
+            .agg(*map(F.expr, ["count(*) AS n_common", "sum(value_a * stars_b) AS dot", "sum(value_a) AS sum_a"]))
         )
         pairs = snapshot(summed.where(F.col("n_common") + F.col("n_tail") >= self._min_common)).frame
-        whole, partial = (pairs.where(has).select("a", "b", "n_common", "dot") for has in ("n_tail = 0", "n_tail > 0"))
+        sums = ["n_common", "dot", "sum_a"]
+        whole, partial = (pairs.where(has).select("a", "b", *sums) for has in ("n_tail = 0", "n_tail > 0"))
         if not tails.n_rows:
             return whole
         missed = lookup(adaptive_lookup(partial.select("a", "b"), tails, "a"), theirs, ["user_id", "b"])
-        completed = partial.union(missed.selectExpr("a", "b", "1", "value_a * value_b")).groupBy("a", "b")
-        return whole.union(completed.sum("n_common", "dot"))
+        completed = partial.union(missed.selectExpr("a", "b", "1", "value_a * stars_b", "value_a")).groupBy("a", "b")
+        return whole.union(completed.sum(*sums))
 
     def _tails(self, ratings: DataFrame, work: Snapshot) -> DataFrame:
         """``user_id, load, a, value_a`` for the ratings to leave out. An item's ``work`` sums its raters' ``load``."""
@@ -130,6 +138,14 @@ def _rated_neighbours(wanted: DataFrame, centred: Snapshot, similarities: Snapsh
     sized = snapshot(lookup(with_user, similar.grouped("item_id", n_similar=F.count("*")), "item_id"))
     users_items = pair_join(sized.where("n_rated <= n_similar"), rated, "user_id")
     items_neighbours = pair_join(sized.where("n_rated > n_similar"), similar, "item_id")
-    by_user = lookup(users_items, similar, ["item_id", "neighbour_id"])
-    by_item = lookup(items_neighbours, rated, ["user_id", "neighbour_id"])
-    return by_user.unionByName(by_item).drop("n_rated", "n_similar")
+    by_user = _confirmed(users_items, similar, ["item_id", "neighbour_id"])
+    return by_user.unionByName(_confirmed(items_neighbours, rated, ["user_id", "neighbour_id"]))
+
+
+def _confirmed(candidates: DataFrame, table: Snapshot, on: list[str]) -> DataFrame:
+    """The ``candidates`` that ``table`` holds. They far outnumber the ratings, so they decide the number of tasks."""
+    candidates = candidates.drop("n_rated", "n_similar")
+    if table.is_small:
+        return lookup(candidates, table, on)
+    stored = snapshot(candidates)
+    return lookup(stored, table, on, n_tasks=sizing.tasks_for(candidates.sparkSession, stored.n_rows))
