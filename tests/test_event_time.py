@@ -211,3 +211,22 @@ def test_sliding_and_tumbling_windows_equal_a_batch_run_after_a_restart(spark, t
     assert job.read(SET_ASIDE).count() == len(ratings) - len(counted)
     with pytest.raises(ValueError, match="cannot be made of panes"):
         job.windows(3 * hour)
+
+
+def test_waiting_events_lie_in_a_table_until_they_are_judged(spark, tmp_path):
+    job = UnansweredEdges(spark, str(tmp_path))
+    state = deliver(job, edge_table(spark, [(1, 2, 0, 0), (1, 2, 0, 1), (3, 4, 1, 0), (4, 3, 20, 0)]), "graph_edges")
+    assert [operator.operatorName for operator in state[-1]] == ["dedupe"]
+    assert rows(in_hours(job.read("waiting"))) == [(1, 2, 0), (3, 4, 1), (4, 3, 20)]
+    deliver(job, edge_table(spark, [(5, 6, 60, 0)]), "graph_edges")
+    assert rows(in_hours(job.read(SETTLED))) == [(1, 2, 0, 24)]
+    assert rows(in_hours(job.read("waiting"))) == [(4, 3, 20), (5, 6, 60)]
+
+
+def test_an_answer_that_is_read_out_of_order_but_not_set_aside_still_counts(spark, tmp_path):
+    job, landing = UnansweredEdges(spark, str(tmp_path / "store")), str(tmp_path / "landing")
+    for event in [(1, 2, 100, 0), (5, 6, 300, 0), (2, 1, 110, 0)]:
+        edge_table(spark, [event]).coalesce(1).write.mode("append").parquet(landing)
+    job.start(read_stream(spark, landing, "graph_edges", files_per_batch=1)).awaitTermination()
+    assert rows(job.read(SET_ASIDE)) == []
+    assert rows(in_hours(job.result())) == [(2, 1, 110, 134)]

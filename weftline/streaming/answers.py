@@ -1,16 +1,19 @@
-"""Edge events that get no edge back in time, found by an outer join of the stream with itself."""
+"""Edge events that get no edge back in time, found by an anti join of the recent events with themselves."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftline.functions.times import duration
+from weftline.functions.times import micros, period_number
 from weftline.operators.graph.activity import unanswered
-from weftline.sources.store import Version
+from weftline.plans.snapshots import Snapshot
+from weftline.sources.store import Transaction, Version
 from weftline.sources.tables import SCHEMAS
 from weftline.streaming.event_time import SET_ASIDE, SETTLED, EdgeEventJob
 
+WAITING = "waiting"
+
 # The time that an event waits for its answer is cut into this many slots.
 _SLOTS = 24
 
@@ -19,12 +22,15 @@ class UnansweredEdges(EdgeEventJob):
     """``src, dst, created_at, due_at`` for each event with no event from ``dst`` to ``src`` within ``patience``.
 
     An event is a distinct ``src, dst, created_at``. An answer may be created at the same instant or at
-    ``due_at``, and may arrive first. An event is reported once, when the watermark expires it from the join's
-    state. One whose ``due_at`` the stream has not passed is still waiting, and is not part of the result.
+    ``due_at``, and may arrive first. An event is reported once, when the watermark shows that no answer can
+    come. One whose ``due_at`` the stream has not passed is still waiting, and is not part of the result.
     Rows with a ``missing_end`` and rows that are a ``self_loop`` are set aside.
 
-    Answers are first reduced to the first and the last of each slot of time. So an event meets some two dozen
-    rows however busy its two vertices are, and its report comes at most one slot later. The join's key is
+    Spark's state only drops repeated events. Events lie in table ``waiting`` until they are judged, all of a
+    batch in one join. They are then forgotten, since an event answers none that is later than itself.
+
+    Answers are first reduced to the first and the last of each slot of time. So an event meets one row per
+    slot however busy its two vertices are, and its report comes at most one slot later. The join's key is
     the pair, which spreads a hub. If a single pair can outgrow a task, its events can be dealt into several
     ``lanes``, each of which gets all the answers.
     """
@@ -32,7 +38,9 @@ class UnansweredEdges(EdgeEventJob):
     schemas = {
         SETTLED: "src bigint, dst bigint, created_at timestamp, due_at timestamp",
         SET_ASIDE: f"{SCHEMAS['graph_edges']}, reason string",
+        WAITING: "src bigint, dst bigint, created_at timestamp",
     }
+    merges_empty_batches = True
 
     def __init__(
         self,
@@ -47,32 +55,47 @@ class UnansweredEdges(EdgeEventJob):
         super().__init__(spark, root, max_delay, patience=patience.total_seconds(), lanes=lanes)
         self.patience = patience
         self.lanes = lanes
+        self._slot = patience / _SLOTS
 
     def settle(self, events: DataFrame) -> DataFrame:
-        slot, created_at = self.patience / _SLOTS, F.col("created_at")
-        lane = F.pmod(F.hash("created_at"), F.lit(self.lanes))
-        questions = events.select("src", "dst", "created_at", (created_at + self.patience).alias("due_at"))
+        return events.select("src", "dst", "created_at")
+
+    def record(self, settled: DataFrame, transaction: Transaction) -> None:
+        self._append(transaction, WAITING, settled)
+
+    def merge(self, batch: Snapshot, transaction: Transaction) -> None:
+        super().merge(batch, transaction)
+        # Later batches still accept whatever is after the watermark that this one started with.
+        watermark = self._watermark(transaction.properties["clock"]["before"])
+        if watermark <= transaction.properties.get("judged_by", 0):
+            return
+        transaction.properties["judged_by"] = watermark
+        waiting, time = transaction.read(WAITING), F.unix_micros("created_at")
+        is_ripe = time <= watermark - micros(self.patience + self._slot)
+        if not waiting.where(is_ripe).isEmpty():
+            reports = self._without_answer(waiting.where(is_ripe), waiting.where(time <= watermark))
+            self._append(transaction, SETTLED, reports)
+            transaction.replace(WAITING, waiting.where(~is_ripe))
+
+    def pending(self, version: Version) -> DataFrame:
+        """The events that are overdue, though a delayed answer may still come.
+
+        Whatever answers a waiting event is no older than it, and so is waiting as well.
+        """
+        return unanswered(version.read(WAITING), self.patience).where(F.col("due_at") < self._now(version))
+
+    def _without_answer(self, asked: DataFrame, events: DataFrame) -> DataFrame:
+        """The ``asked`` events that none of ``events`` answers, with their ``due_at``."""
+        questions = asked.withColumn("due_at", F.col("created_at") + self.patience)
         answers = (
-            events.groupBy("src", "dst", F.window("created_at", duration(slot)))
+            events.groupBy("src", "dst", period_number(F.unix_micros("created_at"), self._slot))
             .agg(F.min("created_at").alias("first_answer"), F.max("created_at").alias("last_answer"))
             .withColumnsRenamed({"src": "answerer", "dst": "asker"})
-            .withColumns({"slot_end": F.window_time("window"), "lane": F.explode(F.lit(list(range(self.lanes))))})
-            .drop("window")
+            .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
         )
         is_answer = [
             F.expr("src = asker AND dst = answerer"),
-            lane == F.col("lane"),
-            # From these two bounds Spark works out when a row of either side can be forgotten.
-            F.col("slot_end") >= created_at,
-            F.col("slot_end") <= created_at + (self.patience + slot),
+            F.pmod(F.hash("created_at"), F.lit(self.lanes)) == F.col("lane"),
             F.greatest("created_at", "first_answer") <= F.least("due_at", "last_answer"),
         ]
-        return questions.join(answers, is_answer, "left").where("asker IS NULL").select(questions.columns)
-
-    def pending(self, version: Version) -> DataFrame:
-        """The events that are overdue, though a delayed answer may still come.
-
-        Whatever answers a waiting event is no older than it, and so is waiting in the state as well.
-        """
-        waiting = self._state(version, "symmetricHashJoin", joinSide="left").select("value.*")
-        return unanswered(waiting, self.patience).where(F.col("due_at") < self._now(version))
+        return questions.join(answers.hint("merge"), is_answer, "anti")

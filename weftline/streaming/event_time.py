@@ -77,7 +77,7 @@ class EventTimeJob(StreamJob):
         clock = transaction.properties.get("clock", {"batch_id": -1, "before": 0, "now": 0})
         # Spark drops rows by the watermark that the previous batch started with.
         passed = clock["before"] if clock["batch_id"] == batch_id - 1 else clock["now"]
-        watermark = max(passed - passed % micros(_TICK) - micros(self._lag), 0)
+        watermark = self._watermark(passed)
         judged = received.withColumn("reason", F.coalesce("reason", F.when(time <= watermark, "overtaken")))
         latest = F.max(F.when(F.col("reason").isNull(), time))
         n_received, n_set_aside, now = judged.agg(F.count("*"), F.count("reason"), F.zeroifnull(latest)).first()
@@ -98,6 +98,10 @@ class EventTimeJob(StreamJob):
         settled = version.read(SETTLED)
         return settled.unionByName(self.pending(version)) if "clock" in version.properties else settled
 
+    def _watermark(self, latest: int) -> int:
+        """Spark's watermark after an event at time ``latest``, both in microseconds."""
+        return max(latest - latest % micros(_TICK) - micros(self._lag), 0)
+
     def _now(self, version: Version) -> Column:
         """The time of the latest event that took part."""
         return F.timestamp_micros(F.lit(version.properties["clock"]["now"]))

@@ -1,6 +1,7 @@
 """The frame of every streaming job: one store transaction per micro-batch."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,9 @@ class StreamJob(MaintainedTables, ABC):
     time and reflects whole batches only.
     """
 
+    # Whether the job has work in the batches without rows that Spark runs after the watermark has moved.
+    merges_empty_batches: ClassVar[bool] = False
+
     @property
     def checkpoint(self) -> str:
         """The folder in which Spark keeps the stream's offsets and state."""
@@ -31,7 +35,7 @@ class StreamJob(MaintainedTables, ABC):
 
     @abstractmethod
     def merge(self, batch: Snapshot, transaction: Transaction) -> None:
-        """Write the changes that a non-empty batch makes."""
+        """Write the changes that a batch makes. It has rows, unless the job ``merges_empty_batches``."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -53,7 +57,7 @@ class StreamJob(MaintainedTables, ABC):
         with scratch_scope(self.spark):
             # Even a repeated batch has to be run, or stateful steps upstream would not save their state.
             batch = snapshot(rows).in_session(self.spark)
-            if batch.n_rows and not self.store.latest().has_applied(_SOURCE, batch_id):
+            if (batch.n_rows or self.merges_empty_batches) and not self.store.latest().has_applied(_SOURCE, batch_id):
                 with self.transaction(_SOURCE, batch_id) as transaction:
                     transaction.properties["batch_id"] = batch_id
                     self.merge(batch, transaction)
