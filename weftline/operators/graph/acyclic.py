@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from weftline.functions.numbers import uniform
 from weftline.operators.graph.strong import strong_components
 from weftline.operators.graph.structure import both_ways, simple_edges
-from weftline.plans.joins import RepeatedLookup, lookup
+from weftline.plans.joins import RepeatedLookup, lookup, restrict
 from weftline.plans.snapshots import Snapshot, advance, snapshot
 
 # The row has this many slots, which bounds the rows of a hub's window. A slot is ordered by hashed id.
 _SLOTS = 1 << 14
+# A vertex with more arcs than this is a hub.
+_HUB_ARCS = _SLOTS
 # If all vertices moved at once, neighbours would overtake each other in both directions.
 _MOVING_SHARE = 0.6
 
@@ -43,24 +45,31 @@ def break_cycles(edges: DataFrame, tolerance: float = 0.03) -> DataFrame:
 
 
 def _arrange(arcs: Snapshot, tolerance: float) -> Snapshot:
-    """``src, slot``. Vertices begin in order of their share of incoming edges, and then move to their best gaps."""
+    """``src, slot``. Vertices begin in order of their share of incoming edges, and then move to their best gaps.
+
+    A round shuffles the arcs once, to their vertex. Only those of hubs are summed per slot beforehand.
+    """
     incoming = F.avg((~F.col("is_forward")).cast("int")) * 0.99 + uniform("src") * 0.01
-    state = snapshot(arcs.frame.groupBy("src").agg(F.floor(incoming * _SLOTS).alias("slot")))
+    state = snapshot(arcs.frame.groupBy("src").agg(F.floor(incoming * _SLOTS).alias("slot"), F.count("*").alias("n")))
+    hubs = snapshot(state.frame.where(F.col("n") > _HUB_ARCS).select("src"))
+    # Of the rows of one slot, only the last has a gap behind it, and its running cost includes the others.
     in_order, costs = Window.partitionBy("src").orderBy("slot"), []
-    with RepeatedLookup(arcs, "dst") as neighbours:
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    of_others, of_hubs = (RepeatedLookup(restrict(arcs, hubs, "src", how), "dst") for how in ("anti", "semi"))
+    with of_others, of_hubs:
         while len(costs) < 2 or costs[-1] < costs[-2] * (1 - tolerance):
-            heard = neighbours.join(state.select("slot", dst="src")).select("src", "slot", "is_forward")
-            gaps = (
-                heard.unionByName(state.frame.selectExpr("src", "-1L AS slot", "slot AS own"), allowMissingColumns=True)
-                .groupBy("src", "slot")
-                .agg(*map(F.expr, ["count_if(is_forward) AS n_out", "count(is_forward) AS n", "max(own) AS own"]))
-                .withColumns(
-                    {
-                        "cost": F.sum(2 * F.col("n_out") - F.col("n")).over(in_order),
-                        "width": F.lead("slot", 1, _SLOTS).over(in_order) - F.col("slot") - 1,
-                        "own": F.max("own").over(in_order),
-                    }
-                )
+            slots = state.select("slot", dst="src")
+            heard = of_others.join(slots).selectExpr("src", "slot", "bigint(is_forward) AS n_out", "1L AS n")
+            if hubs.n_rows:
+                crowds = of_hubs.join(slots).groupBy("src", "slot")
+                heard = heard.union(crowds.agg(F.count_if("is_forward"), F.count("*")))
+            own = state.frame.selectExpr("src", "-1L AS slot", "0L AS n_out", "0L AS n", "slot AS own")
+            gaps = heard.unionByName(own, allowMissingColumns=True).withColumns(
+                {
+                    "cost": F.sum(2 * F.col("n_out") - F.col("n")).over(so_far),
+                    "width": F.lead("slot", 1, _SLOTS).over(in_order) - F.col("slot") - 1,
+                    "own": F.max("own").over(so_far),
+                }
             )
             draw = uniform("src", "slot", F.lit(len(costs)))
             inside = (F.col("slot") + 1 + F.floor(F.col("width") * (0.25 + draw / 2))).alias("slot")
