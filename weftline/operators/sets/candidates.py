@@ -8,6 +8,9 @@ indexed under a few more tokens instead, and must meet that many more times (Wan
 
 Sets are replaced by their numbers and tokens by their hashes throughout. A collision can only add a
 candidate.
+
+Ranking a large vocabulary would shuffle every token of every set twice. Short sets gain little by it among
+their rare tokens, so those are ordered by hash alone. The few sets under each of them meet in one group.
 """
 
 from functools import reduce
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from weftline.operators.sets.bitmaps import Bitmaps
 from weftline.operators.sets.catalog import LEFT, RIGHT, SetCatalog
+from weftline.plans import sizing
 from weftline.plans.joins import lookup, pair_join
 from weftline.plans.snapshots import Snapshot, snapshot
 
@@ -24,6 +28,8 @@ from weftline.plans.snapshots import Snapshot, snapshot
 _EXTENSION = 0.025
 # Sets of more tokens than this carry no bitmap.
 _MAX_BITMAP_TOKENS = 128
+# A token of up to this many sets is rare.
+_RARE_SETS = 32
 
 
 def jaccard_candidates(
@@ -44,12 +50,21 @@ def jaccard_candidates(
     def extension(size: Column) -> Column:
         return F.lit(0) if weights else F.floor(size * (_EXTENSION * bound))
 
-    size = F.col("size")
-    reach = F.col("rest") + extension(size)
-    entries = snapshot(_entries(catalog, two_sided, weights, is_extended=not weights).where(reach >= bound * size))
+    def reaches(share: float, role: str = "") -> Column:
+        size = F.col(f"{role}size")
+        return F.col(f"{role}rest") + extension(size) >= share * size
+
+    ranking = _token_costs(catalog, two_sided)
+    skips_rare = not weights and not ranking.is_small and 2 * catalog.mean_size <= _MAX_BITMAP_TOKENS
+    if skips_rare:
+        ranking = ranking.where(F.col("n_sets") > _RARE_SETS, n_rows=ranking.metrics["n_common"])
+    prefixes = _entries(catalog, ranking, weights, is_extended=not weights).where(reaches(bound))
+    entries = snapshot(prefixes.where(F.col("is_ranked") | F.lit(skips_rare)), n_ranked=F.count_if("is_ranked"))
+    ranked = entries.where("is_ranked", n_rows=entries.metrics["n_ranked"])
     # The smaller set of a pair must share a larger part of itself, so a shorter prefix will do for it.
-    smaller = as_role(entries.where(reach >= 2 * bound / (1 + bound) * size), "b")
-    larger = as_role(entries, "a")
+    smaller_share = 2 * bound / (1 + bound)
+    smaller = as_role(ranked.where(reaches(smaller_share)), "b")
+    larger = as_role(ranked, "a")
     keys = ["hash"]
     if two_sided:
         larger = larger.select("*", (F.col("a_side") == LEFT).alias("left_is_larger"))
@@ -61,10 +76,19 @@ def jaccard_candidates(
         smaller = reduce(Snapshot.union, nearby)
         keys.append(period)
 
+    met = pair_join(larger, smaller, keys)
+    if skips_rare:
+        few = _all_meetings(entries.where("NOT is_ranked")).where(reaches(smaller_share, "b_"))
+        if two_sided:
+            few = few.where("a_side != b_side")
+        if period:
+            few = few.where(F.abs(F.col(f"a_{period}") - F.col(f"b_{period}")) <= 1)
+        met = met.select(few.columns).union(few)
+
     a_no, b_no, a_size, b_size = map(F.col, ("a_set_no", "b_set_no", "a_size", "b_size"))
     is_ordered = (a_size > b_size) | ((a_size == b_size) & (a_no > b_no))
     may_qualify = _overlap_bound(catalog, extension(b_size)) >= bound / (1 + bound) * (a_size + b_size)
-    pairs = pair_join(larger, smaller, keys).where(may_qualify & is_ordered)
+    pairs = met.where(may_qualify & is_ordered)
     if condition is not None:
         pairs = pairs.where(condition)
     swap = F.col("a_side") == RIGHT
@@ -79,7 +103,8 @@ def jaccard_candidates(
 def containment_candidates(catalog: SetCatalog, bound: float) -> DataFrame:
     """``a_no, b_no`` where the right set may hold a share of at least ``bound`` of the left one."""
     is_left = F.col("side") == LEFT
-    entries = snapshot(_entries(catalog, True, None).where(~is_left | (F.col("rest") >= bound * F.col("size"))))
+    shared = _entries(catalog, _token_costs(catalog, True), None).where("is_ranked")
+    entries = snapshot(shared.where(~is_left | (F.col("rest") >= bound * F.col("size"))))
     pairs = pair_join(as_role(entries.where(~is_left), "b"), as_role(entries.where(is_left), "a"), "hash")
     likely = pairs.where(_overlap_bound(catalog) >= bound * F.col("a_size"))
     return likely.select("a_set_no", "b_set_no").toDF("a_no", "b_no").distinct()
@@ -90,18 +115,38 @@ def as_role(entries: Snapshot, role: str) -> Snapshot:
     return entries.select("hash", **{f"{role}_{name}": name for name in entries.frame.columns if name != "hash"})
 
 
-def _entries(catalog: SetCatalog, two_sided: bool, weights: Snapshot | None, is_extended: bool = False) -> DataFrame:
-    """A row per set and token that some partner could share, with what the filters need to know."""
-    token_hash = F.shiftright(F.xxhash64("token"), 32).cast("int").alias("hash")
+def _all_meetings(entries: Snapshot) -> DataFrame:
+    """Every two entries of one ``hash`` in the roles ``a`` and ``b``, by one shuffle. A hash may have only few."""
+    names = entries.frame.drop("hash", "is_ranked").columns
+    dealt = entries.frame.repartition(sizing.tasks_for(entries.frame.sparkSession, entries.n_rows), "hash")
+    met = dealt.groupBy("hash").agg(F.collect_list(F.struct(*names)).alias("entries")).where("size(entries) > 1")
+    for role in "ab":
+        met = met.select("*", F.inline("entries").alias(*(f"{role}_{name}" for name in names)))
+    return met.drop("entries")
+
+
+def _token_hash() -> Column:
+    return F.shiftright(F.xxhash64("token"), 32).cast("int").alias("hash")
+
+
+def _token_costs(catalog: SetCatalog, two_sided: bool) -> Snapshot:
+    """``hash, n_sets, cost`` for the tokens at which sets could meet, and for all ``n_common`` that are not rare."""
     n_sets, n_left = F.count("*"), F.count_if(F.col("side") == LEFT)
     n_meetings = n_left.cast("double") * (n_sets - n_left) if two_sided else n_sets - 1
-    costs = catalog.held_tokens().groupBy(token_hash).agg(n_sets.alias("n_sets"), n_meetings.alias("cost"))
-    shared = snapshot(costs.where("cost > 0"))
+    costs = catalog.held_tokens().groupBy(_token_hash()).agg(n_sets.alias("n_sets"), n_meetings.alias("cost"))
+    is_common = F.col("n_sets") > _RARE_SETS
+    return snapshot(costs.where((F.col("cost") > 0) | is_common), n_common=F.count_if(is_common))
+
 
-    held = catalog.held_tokens(by_set=shared.is_small, key="set_no")
+def _entries(catalog: SetCatalog, ranking: Snapshot, weights: Snapshot | None, is_extended: bool = False) -> DataFrame:
+    """A row per set and token, with what the filters need to know, unless ``ranking`` shows that it meets none.
+
+    A token ``is_ranked`` if ``ranking`` has its cost. The others count as the rarest.
+    """
+    held = catalog.held_tokens(by_set=ranking.is_small, key="set_no")
     held = lookup(held, weights, "token", load="n_holders") if weights else held.withColumn("weight", F.lit(1))
-    hashed = held.select("side", "set_no", *catalog.apart, "weight", token_hash)
-    ranked = lookup(hashed, shared, "hash", "left", load="n_sets")
+    hashed = held.select("side", "set_no", *catalog.apart, "weight", _token_hash())
+    ranked = lookup(hashed, ranking, "hash", "left", load="n_sets")
 
     commonest_first = Window.partitionBy("set_no").orderBy(F.desc_nulls_last("cost"), "hash")
     whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -117,7 +162,7 @@ def _entries(catalog: SetCatalog, two_sided: bool, weights: Snapshot | None, is_
         F.min("weight").over(whole_set).alias("lightest"),
         *(F.when(has_bitmap, word.over(whole_set)).alias(name) for name, word in Bitmaps(catalog).aggregates().items()),
     )
-    return entries.where(F.col("cost").isNotNull()).drop("cost")
+    return entries.withColumn("is_ranked", F.col("cost").isNotNull()).where("cost > 0 OR NOT is_ranked").drop("cost")
 
 
 def _overlap_bound(catalog: SetCatalog, n_earlier: Column | int = 0) -> Column:
