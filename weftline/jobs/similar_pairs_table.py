@@ -8,7 +8,7 @@ from weftline.jobs.maintained import MaintainedTables, not_superseded
 from weftline.operators.sets.catalog import LEFT, RIGHT, both_sides
 from weftline.operators.sets.incremental import pairs_with_new_records
 from weftline.plans.joins import lookup
-from weftline.plans.snapshots import snapshot
+from weftline.plans.snapshots import Snapshot, snapshot
 from weftline.sources.store import Version
 
 _RECORD = ["side", "id"]
@@ -40,7 +40,7 @@ class SimilarPairsTable(MaintainedTables):
             stamp = F.lit(transaction.number).alias("version")
             changed = snapshot(self._changes(both_sides(r, s, "arrived_at"), transaction).select("*", stamp))
             self._append(transaction, "replaced", changed.frame.where("was_stored"))
-            unchanged = transaction.table("records").view(lambda rows: self.fold("records", rows, transaction))
+            unchanged = self._records(transaction)
             found = pairs_with_new_records(
                 unchanged.select(*_RECORD, "tokens"), changed.select(*_RECORD, "tokens"), self.threshold
             )
@@ -62,9 +62,19 @@ class SimilarPairsTable(MaintainedTables):
             rows = not_superseded(rows, on_side, [end])
         return rows
 
+    def _records(self, version: Version) -> Snapshot:
+        return version.table("records").view(lambda rows: self.fold("records", rows, version))
+
+    def _contested(self, offered: DataFrame, version: Version) -> DataFrame:
+        """The stored records whose ids are offered. Those older than the whole batch have lost, and show no tokens."""
+        has_lost = F.col("arrived_at") < offered.agg(F.min("arrived_at")).scalar()
+        tokens = F.when(has_lost, None).otherwise(F.col("tokens"))
+        records = self._records(version).view(lambda rows: rows.withColumn("tokens", tokens))
+        return lookup(records, offered.select(_RECORD).distinct(), _RECORD, "semi")
+
     def _changes(self, offered: DataFrame, version: Version) -> DataFrame:
         """The new current set of each id for which the batch brings a row that is not outdated."""
-        stored = lookup(self.read("records", version), offered.select(_RECORD).distinct(), _RECORD, "semi")
+        stored = self._contested(offered, version)
         is_stored = F.col("version").isNotNull()
         recency = F.rank().over(Window.partitionBy(*_RECORD).orderBy(F.desc("arrived_at")))
         latest = offered.withColumn("recency", recency).where("recency = 1")
